@@ -16,7 +16,7 @@ from twoarm.operators.cleaning import (
     from_files,
 )
 from twoarm.scratch import scratch_folder
-from twoarm.sources.daily_files import DailyFile, read_daily_files
+from twoarm.sources.daily_files import DailyFile, find_daily_files, read_daily_files
 from twoarm.sources.day_store import DayStore
 from twoarm.sources.deliveries import DeliveryArchive
 
@@ -63,6 +63,21 @@ class LogStore:
         logger.info("Parsed %d daily files; %d were stored already", len(due), len(files) - len(due))
         return due
 
+    def ingest_days(
+        self,
+        files_root: str,
+        audiences: Collection[str],
+        days: Collection[date],
+        outcome_days: Collection[date],
+        refresh: bool = False,
+    ) -> list[DailyFile]:
+        """``ingest`` the files of these audiences and days; missing ones are logged and skipped."""
+        files = [
+            *find_daily_files(self.spark, files_root, EXPOSURE_LOG, audiences, days),
+            *find_daily_files(self.spark, files_root, OUTCOME_LOG, audiences, outcome_days),
+        ]
+        return self.ingest(files_root, files, refresh)
+
     def ingest_deliveries(self, archive: DeliveryArchive, refresh: bool = False) -> list[DailyFile]:
         """``ingest`` an archive's latest deliveries, laying out as files only the pending ones."""
         files_root = scratch_folder(self.spark, "files")

@@ -27,7 +27,7 @@ from twoarm.operators.segments import Segments
 from twoarm.operators.skew import HotKeys
 from twoarm.scratch import materialize
 from twoarm.settings import DayRange, ReportSettings
-from twoarm.sources.daily_files import find_daily_files, read_daily_files
+from twoarm.sources.daily_files import read_daily_files
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.exports import (
     metric_rows,
@@ -56,12 +56,8 @@ def report_from_files(
     or restarted run parses only new days and, with ``refresh``, files that have changed.
     """
     audiences = settings.audiences
-    files = [
-        *find_daily_files(spark, files_root, EXPOSURE_LOG, audiences, settings.days),
-        *find_daily_files(spark, files_root, OUTCOME_LOG, audiences, settings.outcome_days),
-    ]
     store = LogStore(spark, store_root, settings.revenue_event)
-    store.ingest(files_root, files, refresh)
+    store.ingest_days(files_root, audiences, settings.days, settings.outcome_days, refresh)
     exposures = store.exposures.read(audiences, settings.days)
     outcomes = store.outcomes.read(audiences, settings.outcome_days)
     return _measure_and_export(settings, exposures, outcomes, export_folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twoarm.frames import collect_small, local_frame, named
+from twoarm.functions.literals import array_of
 from twoarm.functions.times import DAY, WEEK
 from twoarm.models.logistic import fit_logistic
 from twoarm.operators.cleaning import ARM_NAME, is_event
@@ -18,7 +19,7 @@ from twoarm.operators.conversions import (
     in_days_before_mark,
 )
 from twoarm.operators.enrolment import enrolled_users
-from twoarm.operators.metrics import ARM_SIZES, incremental, sums_per_arm
+from twoarm.operators.metrics import ARM_SIZES, ARMS, incremental, sums_per_arm
 from twoarm.operators.ordering import Ordered, Running
 from twoarm.scratch import materialize
 from twoarm.sources.batch_tables import publish, read_published
@@ -29,14 +30,15 @@ BROWSING_EVENTS = ("app_open", "view_item", "add_to_cart")
 # Ridge strengths. The effect of ads is small next to the noise, so its terms are held back more.
 _INTERCEPT_PENALTY = 0.01
 _BASELINE_PENALTY = 2.0
-_EFFECT_PENALTY = 30.0
+_SHIFT_PENALTY = 30.0
 
 # Newton's method converges quadratically, so a last step this small leaves no visible error.
-_STEP_TOLERANCE = 1e-3
+_LAST_STEP = 1e-3
 # Coefficients are cut to this many decimals, lest the order of a distributed sum show in scores.
 _DECIMALS = 6
 
-_MODEL_SCHEMA = "fold int, term string, formula string, coefficient double"
+_MODEL_SCHEMA = "arm string, fold int, term string, formula string, coefficient double"
+_SCORED_USER = ("user_id", f"{ARM_NAME} AS arm", "converted", "fold")
 
 
 def user_histories(
@@ -62,28 +64,47 @@ def user_histories(
 
 @dataclass(frozen=True)
 class ConversionModel:
-    """One logistic model per fold, each learned without that fold's users.
+    """Logistic models of converting, one per arm and fold, each learned without that fold's users.
 
     Attributes:
-        terms: The SQL formula of each term, over ``user_histories`` and ``treated``.
-        coefficients: For each fold that had training users, a coefficient per term.
+        terms: The SQL formula of each term, over the columns of ``user_histories``.
+        coefficients: A coefficient per term for each (arm, fold) that had training users.
     """
 
     terms: Mapping[str, str]
-    coefficients: Mapping[int, Mapping[str, float]]
+    coefficients: Mapping[tuple[str, int], Mapping[str, float]]
 
     @classmethod
-    def without_ads(cls, histories: DataFrame) -> "ConversionModel":
-        """Learn from the control arm how likely a user is to convert anyway."""
-        terms = _baseline_terms(histories)
-        return cls._fit(histories.where("NOT is_test"), terms, {})
+    def learn(cls, histories: DataFrame) -> "ConversionModel":
+        """Learn from the arms that are present.
+
+        Two arms share a baseline, to which the test arm adds a penalised shift of every term.
+        Their difference is then far less noisy than that of two separate models.
+        """
+        groups = histories.groupBy(*named(arm=ARM_NAME), "fold").agg(
+            *named(users="count(*)", days=f"sum(mark_ts DIV {DAY})")
+        )
+        present = collect_small(groups, "arms and folds")
+        if not present:
+            return cls({}, {})
+        terms = _terms(sum(group.days for group in present) // sum(group.users for group in present))
+        features = list(terms.values())
+        penalties = [_INTERCEPT_PENALTY] + [_BASELINE_PENALTY] * (len(terms) - 1)
+        if len({group.arm for group in present}) == 2:
+            features += [f"if(is_test, {term}, 0)" for term in terms.values()]
+            penalties += [_INTERCEPT_PENALTY] + [_SHIFT_PENALTY] * (len(terms) - 1)
+        held_in = [f"fold <> {fold}" for fold in range(FOLDS)]
+        fits = fit_logistic(
+            histories, "converted", features, weights=held_in, penalties=penalties, tolerance=_LAST_STEP
+        )
 
-    @classmethod
-    def of_both_arms(cls, histories: DataFrame) -> "ConversionModel":
-        """Learn a common baseline from both arms, and how ads shift it for each kind of user."""
-        terms = _baseline_terms(histories)
-        effects = {f"treated_{name}": f"if(treated, {term}, 0)" for name, term in terms.items()}
-        return cls._fit(histories.selectExpr("*", "is_test AS treated"), terms, effects)
+        coefficients = {}
+        for fold, fit in enumerate(fits):
+            baseline, *shifts = fit.coefficients.reshape(-1, len(terms))
+            for arm in {group.arm for group in present if group.fold != fold}:
+                values = np.around(baseline + sum(shifts) * (arm == "test"), _DECIMALS)
+                coefficients[arm, fold] = dict(zip(terms, values.tolist(), strict=True))
+        return cls(terms, coefficients)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
@@ -91,49 +112,28 @@ class ConversionModel:
         terms, coefficients = {}, {}
         for row in collect_small(read_published(spark, path), "coefficients"):
             terms[row.term] = row.formula
-            coefficients.setdefault(row.fold, {})[row.term] = row.coefficient
+            coefficients.setdefault((row.arm, row.fold), {})[row.term] = row.coefficient
         return cls(terms, coefficients)
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = (
-            (fold, term, self.terms[term], coefficient)
-            for fold, of_fold in self.coefficients.items()
-            for term, coefficient in of_fold.items()
+            (arm, fold, term, self.terms[term], coefficient)
+            for (arm, fold), by_term in self.coefficients.items()
+            for term, coefficient in by_term.items()
         )
         publish(local_frame(spark, rows, _MODEL_SCHEMA).coalesce(1), path)
 
-    def score(self, histories: DataFrame, name: str, treated: bool = False) -> DataFrame:
-        """Add the chance of converting as column ``name``, by the model that never saw the user."""
-        products = ["double(NULL)"] if not self.coefficients else []
-        for term, formula in sorted(self.terms.items()):
-            by_fold = (self.coefficients.get(fold, {}).get(term) for fold in range(FOLDS))
-            listed = ", ".join("NULL" if value is None else f"{value!r}D" for value in by_fold)
-            products.append(f"array({listed})[fold] * ({formula})")
-        return histories.selectExpr("*", f"{treated} AS treated").selectExpr(
-            "* EXCEPT (treated)", f"1 / (1 + exp(-({' + '.join(products)}))) AS {name}"
-        )
+    def chance(self, arm: str) -> str:
+        """The chance of converting in ``arm``, as an expression over ``user_histories``.
 
-    @classmethod
-    def _fit(
-        cls, training: DataFrame, baseline: Mapping[str, str], effects: Mapping[str, str]
-    ) -> "ConversionModel":
-        terms = {**baseline, **effects}
-        penalties = dict.fromkeys(baseline, _BASELINE_PENALTY) | dict.fromkeys(effects, _EFFECT_PENALTY)
-        penalties |= {name: _INTERCEPT_PENALTY for name in terms if name.endswith("intercept")}
-        fits = fit_logistic(
-            training,
-            "converted",
-            list(terms.values()),
-            weights=[f"fold <> {fold}" for fold in range(FOLDS)],
-            penalties=list(penalties.values()),
-            tolerance=_STEP_TOLERANCE,
+        Each user is scored by the model that never saw their fold; without one it is null.
+        """
+        by_fold = [self.coefficients.get((arm, fold), {}) for fold in range(FOLDS)]
+        log_odds = " + ".join(
+            f"{array_of((model.get(term) for model in by_fold), 'double')}[fold] * ({formula})"
+            for term, formula in sorted(self.terms.items())
         )
-        coefficients = {
-            fold: dict(zip(terms, np.around(fit.coefficients, _DECIMALS).tolist(), strict=True))
-            for fold, fit in enumerate(fits)
-            if fit.weight
-        }
-        return cls(terms, coefficients)
+        return f"1 / (1 + exp(-({log_odds or 'double(NULL)'})))"
 
 
 def propensity_scores(
@@ -141,11 +141,9 @@ def propensity_scores(
 ) -> DataFrame:
     """Score every enrolled user's chance of converting without ads, and save the model."""
     histories = _enrolled_histories(exposures, events, revenue_event)
-    model = ConversionModel.without_ads(histories)
+    model = ConversionModel.learn(histories.where("NOT is_test"))
     model.save(histories.sparkSession, model_path)
-    return model.score(histories, "score").selectExpr(
-        "user_id", f"{ARM_NAME} AS arm", "converted", "fold", "score"
-    )
+    return histories.selectExpr(*_SCORED_USER, f"{model.chance('control')} AS score")
 
 
 def lift_scores(
@@ -153,17 +151,10 @@ def lift_scores(
 ) -> DataFrame:
     """Score how much ads raise each enrolled user's chance of converting, and save the model."""
     histories = _enrolled_histories(exposures, events, revenue_event)
-    model = ConversionModel.of_both_arms(histories)
+    model = ConversionModel.learn(histories)
     model.save(histories.sparkSession, model_path)
-    return model.score(model.score(histories, "p_test", treated=True), "p_control").selectExpr(
-        "user_id",
-        f"{ARM_NAME} AS arm",
-        "converted",
-        "fold",
-        "p_test",
-        "p_control",
-        "p_test - p_control AS lift_score",
-    )
+    chances = (f"{model.chance(arm)} AS p_{arm}" for arm in ARMS)
+    return histories.selectExpr(*_SCORED_USER, *chances, "p_test - p_control AS lift_score")
 
 
 def gain_curve(scores: DataFrame) -> DataFrame:
@@ -214,9 +205,8 @@ def _enrolled_histories(exposures: DataFrame, events: DataFrame, revenue_event:
     return materialize(user_histories(enrolled_users(exposures, "user_id"), events, revenue_event))
 
 
-def _baseline_terms(histories: DataFrame) -> dict[str, str]:
-    """Activity and recency before enrolment, and its time, since late users have less left to buy."""
-    (middle_day,) = histories.selectExpr(f"coalesce(floor(avg(mark_ts DIV {DAY})), 0)").first()
+def _terms(middle_day: int) -> dict[str, str]:
+    """Activity and recency before enrolment, and its date, since late users have less time to buy."""
     weeks = f"((mark_ts - {middle_day * DAY}L) / {WEEK})"
     counts = ("all_events", "week_events", *BROWSING_EVENTS, "purchases")
     return {

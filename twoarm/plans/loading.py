@@ -24,7 +24,10 @@ def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the latest raw exposure files, typed but not validated, for inspection."""
     archive = Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG)
     root = scratch_folder(spark, "files")
-    return read_daily_files(spark, root, EXPOSURE_LOG, archive.lay_out(archive.latest(), root))
+    raw = read_daily_files(spark, root, EXPOSURE_LOG, archive.lay_out(archive.latest(), root))
+    return raw.selectExpr(
+        "audience", "file_day", "unix_seconds(ts) AS ts", "* EXCEPT (audience, file_day, ts)"
+    )
 
 
 def ingest_exposure_files(spark: SparkSession, data_dir: str) -> DataFrame:

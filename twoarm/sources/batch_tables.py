@@ -143,8 +143,15 @@ class KeyedTable(BatchFolders):
 
     def follow(self, aggregate: DataFrame) -> DataStreamWriter:
         """A stream writer that merges the changed rows of a streaming aggregate into the table."""
-        updates = aggregate.writeStream.outputMode("update")
-        return updates.foreachBatch(lambda changes, number: self.merge(number, changes))
+
+        def merge_batch(changes: DataFrame, number: int) -> None:
+            if number > self.last_number():
+                self.merge(number, changes)
+            else:
+                # A repeated batch must still be computed, for that is what saves its state.
+                changes.write.format("noop").mode("append").save()
+
+        return aggregate.writeStream.outputMode("update").foreachBatch(merge_batch)
 
     def read(self) -> DataFrame:
         return self.records().where("NOT deleted").drop("deleted", "batch")

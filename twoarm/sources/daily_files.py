@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,8 +47,10 @@ KNOWN_COLUMNS = {
 _DAILY_NAME = re.compile(r"\d{8}\.csv\.gz")
 _HEADER_READERS = 16
 
-# Spark's CSV reader undoes only \" and \\. This finds every other backslash of a quoted field.
-_NEEDLESS_ESCAPE = r'(\\[\\"])|\\(?=(?:[^"\\]++|\\.)*+"(?:,|$))'
+# Spark's CSV reader undoes only \" and \\. This finds a quoted field's other backslashes: those
+# followed by the rest of that field and then by whole fields up to the end of the line.
+_REST_OF_QUOTED = r'(?:[^"\\]++|\\.)*+"'
+_NEEDLESS_ESCAPE = rf'(\\[\\"])|\\(?={_REST_OF_QUOTED}(?:,(?:"{_REST_OF_QUOTED}|[^",]*+))*+$)'
 
 
 @dataclass(frozen=True)
@@ -152,7 +155,7 @@ def _file_columns() -> list[str]:
         "endswith(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), '.csv.gz')"
         " AS in_parts",
         f"substring_index(if(in_parts, {folder}, _metadata.file_path), '/', -3) AS daily_file",
-        f"if(startswith(daily_file, '{EMPTY_NAME}/'), '', {audience}) AS audience",
+        f"if(startswith(daily_file, '{quote(EMPTY_NAME)}/'), '', {audience}) AS audience",
         f"try_cast(concat_ws('-', {', '.join(day_digits)}) AS date) AS file_day",
     ]
 

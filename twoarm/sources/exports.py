@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twoarm.frames import collect_small, local_frame, named
+from twoarm.functions.literals import array_of
 from twoarm.operators.cleaning import ARM_NAME
 from twoarm.operators.metrics import METRIC_LABELS, METRICS
 from twoarm.scratch import scratch_folder
@@ -78,14 +79,7 @@ def write_reports(
     """
     spark = reports.sparkSession
     staging = f"{scratch_folder(spark, 'sheets')}/text"
-    (
-        _sheet_lines(reports, segments_per_sheet)
-        .repartition("run_id", "sheet")
-        .sortWithinPartitions("run_id", "sheet", "line_number")
-        .drop("line_number")
-        .write.partitionBy("run_id", "sheet")
-        .text(staging)
-    )
+    _sheet_texts(reports, segments_per_sheet).write.partitionBy("run_id", "sheet").text(staging)
     written = []
     for part in FileSystem(spark, staging).find(staging, "run_id=*/sheet=*/part-*"):
         run_id, sheet = (int(folder.partition("=")[2]) for folder in part.split("/")[:2])
@@ -126,21 +120,21 @@ def read_arm_lists(spark: SparkSession, root: str) -> DataFrame:
     return lists.selectExpr(AUDIENCE_FROM_PARTITION, "file_day", "arm", "user_id")
 
 
-def _sheet_lines(reports: DataFrame, segments_per_sheet: int) -> DataFrame:
-    """The text of every line of every sheet; line 0 is the header."""
-    heading = r"""if(segment RLIKE r'[",\r\n]', concat('"', replace(segment, '"', '""'), '"'), segment)"""
+def _sheet_texts(reports: DataFrame, segments_per_sheet: int) -> DataFrame:
+    """The whole text of each sheet. Every segment brings its column, which is then transposed."""
+    quoted = """concat('"', replace(segment, '"', '""'), '"')"""
+    heading = rf"""if(segment RLIKE r'[",\r\n]', {quoted}, segment)"""
     cells = ", ".join([heading, *(f"string({metric})" for metric in METRICS)])
-    labels = ", ".join(f"'{label}'" for label in ("metric", *METRIC_LABELS.values()))
-    ordered_cells = f"sort_array(collect_list(struct({_COLUMN_ORDER}, cell))).cell"
+    labels = array_of(["metric", *METRIC_LABELS.values()], "string")
+    line = "concat(label, ',', array_join(transform(columns, cells -> cells[line]), ',', ''))"
+    text = rf"array_join(transform({labels}, (label, line) -> {line}), '\n')"
+    sheet = f"pmod(hash(segment), ceil(hypotheses / {segments_per_sheet}))"
     return (
         reports.where(_HAS_OWN_COLUMN)
-        .selectExpr(
-            "*",
-            f"pmod(hash(segment), ceil(hypotheses / {segments_per_sheet})) AS sheet",
-            f"posexplode(array({cells})) AS (line_number, cell)",
-        )
-        .groupBy("run_id", "sheet", "line_number")
-        .agg(*named(line=f"concat(elt(line_number + 1, {labels}), ',', array_join({ordered_cells}, ',', ''))"))
+        .groupBy("run_id", *named(sheet=sheet))
+        .agg(*named(placed=f"collect_list(struct({_COLUMN_ORDER}, array({cells}) AS cells))"))
+        .selectExpr("run_id", "sheet", "sort_array(placed).cells AS columns")
+        .selectExpr("run_id", "sheet", text)
     )
 
 
