@@ -15,7 +15,6 @@ def spark():
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import named, with_constants
-from twoarm.functions.statistics import exact
 from twoarm.functions.times import DAY, WEEK, utc_date, week_start
 from twoarm.operators.cleaning import ARM_NAME, IS_SPEND, is_event
 from twoarm.operators.conversions import (
@@ -24,21 +23,16 @@ from twoarm.operators.metrics import (
     ARMS,
     HAS_BOTH_ARMS,
     HEADLINE_METRICS,
+    INCREMENTAL_COLUMNS,
     TOTAL_SPEND,
     arm_totals,
-    in_units,
-    incremental,
     lift_metrics,
-    sums_per_arm,
+    micros_per_arm,
+    per_arm,
 )
 from twoarm.operators.skew import join_to_users
 from twoarm.scratch import materialize
 
-INCREMENTAL_COLUMNS = (
-    f"{incremental('conversions')} AS incremental_conversions",
-    f"{in_units(incremental('micros'))} AS incremental_revenue",
-)
-
 
 def by_audience(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Headline metrics of each audience as a test of its own, from its own rows of both logs."""
@@ -90,7 +84,7 @@ def by_enrolment_week(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
         join_to_users(outcomes, users)
         .where(AFTER_MARK)
         .groupBy("cohort_week", *named(age_weeks=f"int((ts - mark_ts) DIV {WEEK})"))
-        .agg(*named(**sums_per_arm(conversions="1", micros=exact("revenue_micros"))))
+        .agg(*named(**per_arm(conversions="count(*)"), **micros_per_arm()))
         .join(users.groupBy("cohort_week").agg(*named(**ARM_SIZES)), "cohort_week")
         .selectExpr("cohort_week", "age_weeks", *ARM_COUNTS, *INCREMENTAL_COLUMNS)
     )
@@ -139,7 +133,7 @@ def top_spenders(exposures: DataFrame, outcomes: DataFrame, places: int = 100) -
     converters = materialize(users.where("conversions > 0"))
     ranking = (F.col("revenue_micros").desc(), "user_id")
     test, control = (converters.where(arm).orderBy(*ranking).limit(places) for arm in ARMS.values())
-    arm_revenue = converters.agg(*named(**sums_per_arm(micros=exact("revenue_micros"))))
+    arm_revenue = converters.agg(*named(**micros_per_arm()))
     return with_constants(test.union(control), arm_revenue).selectExpr(
         f"{ARM_NAME} AS arm",
         "row_number() OVER (PARTITION BY is_test ORDER BY revenue_micros DESC, user_id) position",

@@ -5,13 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from twoarm.frames import named
-from twoarm.functions.statistics import exact
+from twoarm.functions.money import in_units, total_micros
 from twoarm.functions.times import WEEK
 from twoarm.models.shrinkage import shrink
 from twoarm.operators.cleaning import IS_SPEND
 from twoarm.operators.components import connected_components
 from twoarm.operators.conversions import conversion_rows
-from twoarm.operators.metrics import in_units
 from twoarm.operators.ordering import Ordered, Running
 from twoarm.operators.overlaps import close_overlaps, overlaps
 from twoarm.operators.report import campaign_report
@@ -111,7 +110,7 @@ def last_touch_comparison(
     credits = (
         with_last_touch(conversions, touches, lookback_seconds, details=["campaign_id"])
         .groupBy("campaign_id")
-        .agg(*named(conversions="sum(conversions)", micros=f"sum({exact('revenue_micros')})"))
+        .agg(*named(conversions="sum(conversions)", micros=total_micros("revenue_micros")))
     )
     return (
         campaign_report(exposures, outcomes)

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from twoarm.analysis.breakdowns import INCREMENTAL_COLUMNS, with_recency
-from twoarm.frames import collect_small, local_frame, named, with_constants
-from twoarm.functions.statistics import cross_difference, exact
+from twoarm.analysis.breakdowns import with_recency
+from twoarm.frames import collect_small, local_frame, named, sums, with_constants
+from twoarm.functions.money import in_units
+from twoarm.functions.statistics import exact
 from twoarm.functions.times import DAY
 from twoarm.operators.cleaning import ARM_NAME, IS_TOUCH, revenue_events
 from twoarm.operators.conversions import (
@@ -24,10 +25,11 @@ from twoarm.operators.metrics import (
     ARM_SIZES,
     ARMS,
     HAS_BOTH_ARMS,
+    INCREMENTAL_COLUMNS,
     INCREMENTALS,
     TOTALS,
+    arm_gap,
     arm_totals,
-    in_units,
     incremental,
     per_arm,
     sums_per_arm,
@@ -156,12 +158,11 @@ def stratified(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     belongs to the audience of their first mark; audiences lacking an arm are left out.
     """
     users = with_conversions(enrolled_users(exposures, stratum=FIRST_AUDIENCE), outcomes)
-    sums = {column: f"sum({column})" for column in (*TOTALS, *INCREMENTALS)}
     return (
         arm_totals(users, ["stratum"])
         .where(HAS_BOTH_ARMS)
         .selectExpr("*", *INCREMENTAL_COLUMNS)
-        .agg(*named(strata="count(*)", **sums))
+        .agg(*named(strata="count(*)"), *sums(*TOTALS, *INCREMENTALS))
         .where("strata > 0")
         .selectExpr(
             "strata",
@@ -207,17 +208,14 @@ def per_reached_user(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The effect per user whom the ads really reached: the lift divided by the gap in reach."""
     touched = users_with_spend(exposures, last_touch_ts=f"max(ts) FILTER (WHERE {IS_TOUCH})")
     users = with_conversions(touched.drop("spend_micros"), outcomes)
-
-    def gap(total: str) -> str:
-        return cross_difference(f"test_{total}", "test_users", f"control_{total}", "control_users")
-
+    reach_gap = arm_gap("reached")
     return (
         arm_totals(users, **sums_per_arm(reached="int(last_touch_ts >= mark_ts)"))
         .where(HAS_BOTH_ARMS)
         .selectExpr(
             *(f"{arm}_reached / {arm}_users AS {arm}_reach" for arm in ARMS),
-            f"try_divide({gap('conversions')}, {gap('reached')}) AS conversions_per_reached",
-            f"try_divide({in_units(gap('micros'))}, {gap('reached')}) AS revenue_per_reached",
+            f"try_divide({arm_gap('conversions')}, {reach_gap}) AS conversions_per_reached",
+            f"try_divide({in_units(arm_gap('micros'))}, {reach_gap}) AS revenue_per_reached",
         )
     )
 

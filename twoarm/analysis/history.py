@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from twoarm.frames import named
-from twoarm.functions.statistics import exact
+from twoarm.functions.money import total_micros
 from twoarm.operators.cleaning import IS_MARK, IS_SPEND
 from twoarm.operators.conversions import AFTER_MARK
 from twoarm.operators.enrolment import EXPOSURE_SUMMARY, with_standing
@@ -19,6 +19,7 @@ from twoarm.operators.metrics import (
     HEADLINE_METRICS,
     TOTALS,
     lift_metrics,
+    micros_per_arm,
     sums_per_arm,
 )
 from twoarm.operators.skew import join_to_users
@@ -57,9 +58,9 @@ def report_by_file_day(
                     users="sign * users",
                     conversions="sign * conversions",
                     converters="sign * converters",
-                    micros=exact("sign * revenue_micros"),
                 ),
-                spend_micros=f"coalesce(sum({exact('sign * spend_micros')}), 0)",
+                **micros_per_arm("sign * revenue_micros"),
+                spend_micros=total_micros("sign * spend_micros"),
             )
         )
     )

@@ -11,18 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from twoarm.frames import named, shuffle_partitions, with_constants
+from twoarm.frames import named, shuffle_partitions, sums, with_constants
+from twoarm.functions.money import in_units
 from twoarm.functions.statistics import exact
 from twoarm.operators.conversions import with_conversions
 from twoarm.operators.enrolment import enrolled_users, users_with_spend
-from twoarm.operators.metrics import (
-    ARM_SIZES,
-    ARMS,
-    HAS_BOTH_ARMS,
-    TOTAL_SPEND,
-    in_units,
-    incremental,
-)
+from twoarm.operators.metrics import ARM_SIZES, ARMS, HAS_BOTH_ARMS, TOTAL_SPEND, incremental
 from twoarm.scratch import materialize
 
 _DRAWS_PER_BLOCK = 1_000_000
@@ -147,5 +141,5 @@ def _redraw(cells: DataFrame, draw: Draw, replicates: int, seed: int) -> DataFra
         .groupBy("pool", "stream")
         .applyInPandas(draw_block, "pool string, replicate bigint, users bigint, micros double")
         .groupBy("pool", "replicate")
-        .agg(*named(users="sum(users)", micros="sum(micros)"))
+        .agg(*sums("users", "micros"))
     )

@@ -16,6 +16,11 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, for ``agg``."""
+    return named(**{column: f"sum({column})" for column in columns})
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Build a table from Python rows. Spark knows its size and needs no job to read it."""
     fields = StructType.fromDDL(schema)

@@ -4,8 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.frames import broadcast_if_small, collect_small, local_frame, named
 from twoarm.functions.literals import array_of, is_in, lookup
@@ -23,7 +22,7 @@ from twoarm.operators.cleaning import (
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.metrics import DEFAULT_ALPHA, METRICS
 from twoarm.operators.report import lift_report
-from twoarm.operators.segments import Segments
+from twoarm.operators.segments import GROUP_SCHEMA, Segments, group_entries
 from twoarm.operators.skew import HotKeys
 from twoarm.scratch import materialize
 from twoarm.settings import DayRange, ReportSettings
@@ -39,8 +38,6 @@ from twoarm.sources.exports import (
 
 logger = logging.getLogger(__name__)
 
-_GROUP_SCHEMA = "group_name string, campaign_id bigint"
-
 
 def report_from_files(
     spark: SparkSession,
@@ -125,9 +122,9 @@ def reports_for_runs(
     """
     spark = exposures.sparkSession
 
-    def per_run(option: str, default: bool | float) -> Column:
+    def per_run(option: str, default: bool | float) -> str:
         values = {run_id: getattr(settings, option) for run_id, settings in runs.items()}
-        return F.expr(lookup("run_id", values, default))
+        return lookup("run_id", values, default)
 
     chosen_exposures = _rows_of_runs(exposures, runs, lambda settings: settings.days)
     outcomes = (
@@ -135,12 +132,12 @@ def reports_for_runs(
         .where(is_in("partner_event", {s.revenue_event for s in runs.values()}))
         .where("partner_event = revenue_event")
     )
-    entries = [(run_id, *entry) for run_id, s in runs.items() for entry in s.group_entries()]
+    entries = [(run_id, *entry) for run_id, s in runs.items() for entry in group_entries(s.groups)]
     reports = lift_report(
         chosen_exposures,
         _deduplicate_runs(outcomes, runs),
         Segments(
-            local_frame(spark, entries, f"run_id bigint, {_GROUP_SCHEMA}"),
+            local_frame(spark, entries, f"run_id bigint, {GROUP_SCHEMA}"),
             per_run("per_campaign", False),
         ),
         use_converters=per_run("use_converters", False),
@@ -205,16 +202,13 @@ def restatement(archive: DeliveryArchive, revenue_event: str, files_root: str) -
 def _measure_and_export(
     settings: ReportSettings, exposures: DataFrame, outcomes: DataFrame, export_folder: str
 ) -> DataFrame:
-    groups = None
-    if settings.groups:
-        groups = local_frame(exposures.sparkSession, settings.group_entries(), _GROUP_SCHEMA)
     hot = HotKeys.find(outcomes, "user_key")
     if settings.deduplication:
         outcomes = REPEAT_RULES[settings.deduplication](outcomes)
     report = lift_report(
         exposures,
         outcomes,
-        Segments(groups, settings.per_campaign),
+        Segments.of(exposures.sparkSession, settings.groups, settings.per_campaign),
         use_converters=settings.use_converters,
         remove_contaminated=settings.remove_contaminated,
         alpha=settings.alpha,

@@ -10,15 +10,20 @@ just the users it mentions, and rereads only the old outcomes that are later tha
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, named
+from twoarm.frames import SMALL_TABLE_ROWS, named
+from twoarm.functions.literals import literal
 from twoarm.functions.times import week_start
 from twoarm.operators.cleaning import IS_MARK, IS_SPEND
 from twoarm.operators.conversions import AFTER_MARK, aggregate_events, conversion_totals
 from twoarm.operators.enrolment import EXPOSURE_SUMMARY, IN_BOTH_ARMS, MARK_TS, with_standing
 from twoarm.operators.skew import HotKeys
+from twoarm.scratch import scratch_folder
 from twoarm.sources.batch_tables import BatchTable, KeyedTable
+from twoarm.sources.filesystem import FileSystem, literal_path
 
+_OUTCOME_COLUMNS = ("user_id", "ts", "revenue_micros")
 _OUTCOME_SCHEMA = "user_id string, ts bigint, revenue_micros bigint"
 _USER_COLUMNS = (
     *EXPOSURE_SUMMARY,
@@ -29,7 +34,9 @@ _USER_COLUMNS = (
     "changed_in",
 )
 _USER_SCHEMA = ", ".join(["user_id string", *(f"{column} bigint" for column in _USER_COLUMNS)])
-_DAY_ZERO = date(1, 1, 1)
+_IS_OUTCOME = "event_type IS NULL"
+# A week's batch number is the days from here to its Monday.
+_DAY_ZERO = date.min
 
 
 class UserLedger:
@@ -61,12 +68,15 @@ class UserLedger:
         """Take in a batch of cleaned rows. Merging the same batch again changes nothing."""
         if batch <= self.last_batch():
             return
-        exposures = exposures.where(f"{IS_MARK} OR {IS_SPEND}")
-        arrived = self._outcomes.append(batch, outcomes.selectExpr("user_id", "ts", "revenue_micros"))
+        arrived = self._outcomes.append(batch, outcomes.selectExpr(*_OUTCOME_COLUMNS))
+        mentions = exposures.where(f"{IS_MARK} OR {IS_SPEND}").unionByName(
+            arrived.selectExpr("user_id"), allowMissingColumns=True
+        )
+        stored, reopened = self._affected_by(batch, mentions)
         uncounted = f"{AFTER_MARK} AND (is_new OR (ts > old_mark_ts) IS NOT TRUE)"
         gains = aggregate_events(
-            self._mentioned_users(exposures, arrived),
-            self._outcomes_to_judge(batch, exposures, arrived),
+            _with_new_marks(mentions, stored),
+            arrived.selectExpr("*", "true AS is_new").union(reopened.selectExpr("*", "false")),
             conversion_totals(uncounted, "_gained")
             | {"first_gained_ts": f"min(ts) FILTER (WHERE {uncounted})"},
             "user_id",
@@ -84,57 +94,69 @@ class UserLedger:
         )
         self._users.merge(batch, updated, deleted=IN_BOTH_ARMS)
 
-    def _mentioned_users(self, exposures: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The stored rows of a batch's users, with its marks and spend already taken in."""
-        mentions = exposures.unionByName(arrived.selectExpr("user_id"), allowMissingColumns=True)
-        news = mentions.groupBy("user_id").agg(
-            *named(**{f"new_{name}": summary for name, summary in EXPOSURE_SUMMARY.items()})
-        )
-        stored = self._users.records(among=news)
-        return (
-            news.join(stored, "user_id", "left")
-            .selectExpr(
-                "user_id",
-                "conversions",
-                "first_conversion_ts",
-                "added_in",
-                "changed_in",
-                "revenue_micros AS old_revenue_micros",
-                f"{MARK_TS} AS old_mark_ts",
-                "least(first_test_ts, new_first_test_ts) AS first_test_ts",
-                "least(first_control_ts, new_first_control_ts) AS first_control_ts",
-                "coalesce(spend_micros, 0) + new_spend_micros AS spend_micros",
-                "new_spend_micros <> 0 AS has_spent",
-            )
-            .selectExpr("*", f"{MARK_TS} AS mark_ts")
-            .where("mark_ts IS NOT NULL OR has_spent")
+    def _affected_by(self, batch: int, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored users that a batch may change, and the old outcomes that its marks precede."""
+        earlier = self._outcomes.read(before=batch)
+        if self.last_batch() < 0:
+            return self._users.records(), earlier
+        size, first_mark = mentions.selectExpr("count(*)", f"min(if({IS_MARK}, ts, NULL))").first()
+        # A small batch picks out its users during the scan. A large one meets them in a shuffle.
+        among = F.broadcast(mentions.selectExpr("user_id")) if size <= SMALL_TABLE_ROWS else None
+        return self._users.records(among), earlier.where(f"ts > {literal(first_mark)}")
+
+
+def _with_new_marks(mentions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of a batch's users, with its marks and spend taken in."""
+    news = mentions.groupBy("user_id").agg(
+        *named(**{f"new_{name}": summary for name, summary in EXPOSURE_SUMMARY.items()})
+    )
+    return (
+        news.join(stored, "user_id", "left")
+        .selectExpr(
+            "user_id",
+            "conversions",
+            "first_conversion_ts",
+            "added_in",
+            "changed_in",
+            "revenue_micros AS old_revenue_micros",
+            f"{MARK_TS} AS old_mark_ts",
+            "least(first_test_ts, new_first_test_ts) AS first_test_ts",
+            "least(first_control_ts, new_first_control_ts) AS first_control_ts",
+            "coalesce(spend_micros, 0) + new_spend_micros AS spend_micros",
+            "new_spend_micros <> 0 AS has_spent",
         )
-
-    def _outcomes_to_judge(self, batch: int, exposures: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The batch's outcomes, and the earlier ones that its marks could turn into conversions."""
-        outcomes = arrived.selectExpr("*", "true AS is_new")
-        if self._outcomes.batches(before=batch):
-            (earliest_mark,) = exposures.where(IS_MARK).selectExpr("min(ts)").first()
-            if earliest_mark is not None:
-                reopened = self._outcomes.read(before=batch).where(f"ts > {earliest_mark}")
-                outcomes = outcomes.union(reopened.selectExpr("*", "false"))
-        return outcomes
+        .selectExpr("*", f"{MARK_TS} AS mark_ts")
+        .where("mark_ts IS NOT NULL OR has_spent")
+    )
 
 
 def merge_weeks(ledger: UserLedger, exposures: DataFrame, outcomes: DataFrame) -> list[date]:
     """Merge each week of file days that follows the last one merged; return their Mondays.
 
     Weeks run from Monday to Sunday and are merged once, so pass only weeks that are complete.
+    However many are due, the logs are read once, condensed and filed by week.
     """
-    days = exposures.selectExpr("file_day").union(outcomes.selectExpr("file_day"))
-    weeks = collect_small(days.selectExpr(week_start("file_day")).distinct(), "weeks")
-    done = ledger.last_batch()
-    due = sorted(monday for (monday,) in weeks if _batch_of(monday) > done)
-    hot = HotKeys.find(outcomes, "user_id")
-    for monday in due:
-        in_week = f"file_day BETWEEN DATE '{monday}' AND DATE '{monday + timedelta(days=6)}'"
-        ledger.merge(_batch_of(monday), exposures.where(in_week), outcomes.where(in_week), hot)
-    return due
+    spark = exposures.sparkSession
+    batch = f"datediff({week_start('file_day')}, {literal(_DAY_ZERO)})"
+    is_due = f"{batch} > {ledger.last_batch()}"
+    purchases = outcomes.where(is_due).selectExpr(f"{batch} AS batch", *_OUTCOME_COLUMNS)
+    condensed = (
+        exposures.where(f"{is_due} AND ({IS_MARK} OR {IS_SPEND})")
+        .groupBy(*named(batch=batch), "user_id", "event_type", "is_test")
+        .agg(*named(ts="min(ts)", cost_micros="sum(cost_micros)"))
+        .unionByName(purchases, allowMissingColumns=True)
+    )
+    folder = f"{scratch_folder(spark, 'weeks')}/rows"
+    condensed.write.partitionBy("batch").parquet(folder)
+
+    reader = spark.read.schema(condensed.drop("batch").schema)
+    weeks = FileSystem(spark, folder).find(folder, "batch=*")
+    numbers = sorted(int(week.removeprefix("batch=")) for week in weeks)
+    hot = HotKeys.find(reader.parquet(literal_path(folder)).where(_IS_OUTCOME), "user_id")
+    for number in numbers:
+        rows = reader.parquet(literal_path(f"{folder}/batch={number}"))
+        ledger.merge(number, rows, rows.where(_IS_OUTCOME), hot)
+    return [_DAY_ZERO + timedelta(days=number) for number in numbers]
 
 
 def weekly_users(ledger: UserLedger) -> DataFrame:
@@ -144,11 +166,7 @@ def weekly_users(ledger: UserLedger) -> DataFrame:
         .where("mark_ts IS NOT NULL")
         .selectExpr(
             "*",
-            f"date_add(DATE '{_DAY_ZERO}', int(added_in)) AS added_week",
-            f"date_add(DATE '{_DAY_ZERO}', int(changed_in)) AS changed_week",
+            f"date_add({literal(_DAY_ZERO)}, int(added_in)) AS added_week",
+            f"date_add({literal(_DAY_ZERO)}, int(changed_in)) AS changed_week",
         )
     )
-
-
-def _batch_of(monday: date) -> int:
-    return (monday - _DAY_ZERO).days

@@ -9,11 +9,12 @@ randomised between cohorts, so a proposal is a hypothesis for the next test, and
 import numpy as np
 from pyspark.sql import DataFrame
 
-from twoarm.frames import collect_small, named
+from twoarm.frames import collect_small, named, sums
+from twoarm.functions.literals import array_of
+from twoarm.functions.money import in_units
 from twoarm.functions.times import utc_date, week_start
 from twoarm.models.shrinkage import shrink
-from twoarm.operators.enrolment import FIRST_MARK_IS_TEST, MARK_TS
-from twoarm.operators.metrics import HAS_BOTH_ARMS, TOTALS, arm_totals, in_units, incremental
+from twoarm.operators.metrics import HAS_BOTH_ARMS, TOTALS, arm_totals, incremental
 from twoarm.operators.segments import campaign_outcomes
 from twoarm.scratch import materialize
 
@@ -32,13 +33,13 @@ def reallocate_budget(
     """
     users = (
         campaign_outcomes(exposures, outcomes)
-        .where("NOT contaminated AND campaign_id IS NOT NULL")
-        .selectExpr("*", f"{FIRST_MARK_IS_TEST} is_test", f"{week_start(utc_date(MARK_TS))} cohort")
+        .where("campaign_id IS NOT NULL")
+        .selectExpr("*", f"{week_start(utc_date('mark_ts'))} AS cohort")
     )
     squares = f"sum(pow({in_units('revenue_micros')}, 2))"
     cohorts = materialize(arm_totals(users, ["campaign_id", "cohort"], squares=squares))
     noise = _revenue_variance(cohorts)
-    whole = cohorts.groupBy("campaign_id").agg(*named(**{t: f"sum({t})" for t in TOTALS}))
+    whole = cohorts.groupBy("campaign_id").agg(*sums(*TOTALS))
     returns = _returns(whole, noise)
     measured = "variance > 0"
     elasticity = learn_elasticity(_returns(cohorts, noise).where(measured))
@@ -69,7 +70,7 @@ def learn_elasticity(cohorts: DataFrame) -> float:
     shape = "pow(spend_per_user, elasticity - 1)"
     explained = f"pow(sum(estimate * {shape} / variance), 2) / sum(pow({shape}, 2) / variance)"
     fits = (
-        cohorts.selectExpr("*", f"explode({_doubles(_ELASTICITIES)}) AS elasticity")
+        cohorts.selectExpr("*", f"explode({array_of(_ELASTICITIES, 'double')}) AS elasticity")
         .groupBy("elasticity", "campaign_id")
         .agg(*named(explained=explained))
         .groupBy("elasticity")
@@ -101,7 +102,7 @@ def split_budget(campaigns: DataFrame, elasticity: float, max_change: float) ->
         return campaigns.selectExpr("*", "1D AS factor")
     low, high = least - log_limit, most + log_limit
     for _ in range(_LEVEL_PASSES):
-        levels = _doubles(np.linspace(low, high, _LEVELS_PER_PASS))
+        levels = array_of(np.linspace(low, high, _LEVELS_PER_PASS), "double")
         spends = (
             campaigns.selectExpr("*", f"explode({levels}) AS level")
             .groupBy("level")
@@ -135,7 +136,3 @@ def _revenue_variance(cohorts: DataFrame) -> float:
     mean = f"try_divide({in_units('sum(test_micros + control_micros)')}, {users})"
     (variance,) = cohorts.selectExpr(f"try_divide(sum(squares), {users}) - pow({mean}, 2)").first()
     return variance or 0.0
-
-
-def _doubles(values: np.ndarray) -> str:
-    return f"array({', '.join(f'{value!r}D' for value in values.tolist())})"

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from twoarm.frames import named
-from twoarm.functions.statistics import chi2_tail, cross_difference, exact, pearson_chi2
+from twoarm.functions.money import in_units, total_micros
+from twoarm.functions.statistics import chi2_tail, cross_difference, pearson_chi2
 
 DEFAULT_ALPHA = 0.05
-MICROS_PER_UNIT = "1e6"
 ARMS = {"test": "is_test", "control": "NOT is_test"}
 HAS_BOTH_ARMS = "(test_users > 0 AND control_users > 0)"
 
@@ -45,12 +44,16 @@ METRIC_LABELS = {
 }
 METRICS = tuple(METRIC_LABELS)
 ARM_COUNTS = ("test_users", "control_users", "test_conversions", "control_conversions")
-_METRIC_TYPES = dict.fromkeys(METRICS, "double") | {"significant": "boolean"}
-_METRIC_TYPES |= dict.fromkeys((*ARM_COUNTS, "test_converters", "control_converters"), "bigint")
-METRICS_SCHEMA = ", ".join(f"{metric} {kind}" for metric, kind in _METRIC_TYPES.items())
 INCREMENTALS = ("incremental_conversions", "incremental_revenue")
 HEADLINE_METRICS = (*ARM_COUNTS, "ad_spend", *INCREMENTALS, "cvr_lift", "iroas", "p_value")
 
+_METRIC_TYPES = {
+    **dict.fromkeys(METRICS, "double"),
+    **dict.fromkeys((*ARM_COUNTS, "test_converters", "control_converters"), "bigint"),
+    "significant": "boolean",
+}
+METRICS_SCHEMA = ", ".join(f"{metric} {kind}" for metric, kind in _METRIC_TYPES.items())
+
 
 def per_arm(**aggregates: str) -> dict[str, str]:
     """Split each aggregate function call into a ``test_`` and a ``control_`` one."""
@@ -67,29 +70,46 @@ def sums_per_arm(**values: str) -> dict[str, str]:
     return {name: f"coalesce({total}, 0)" for name, total in sums.items()}
 
 
+def micros_per_arm(amount: str = "revenue_micros") -> dict[str, str]:
+    """The aggregates ``test_micros`` and ``control_micros``."""
+    return {f"{arm}_micros": total_micros(amount, in_arm) for arm, in_arm in ARMS.items()}
+
+
 ARM_SIZES = per_arm(users="count(*)")
-ARM_OUTCOMES = sums_per_arm(
-    conversions="conversions", converters="int(conversions > 0)", micros=exact("revenue_micros")
-)
-TOTAL_SPEND = {"spend_micros": f"coalesce(sum({exact('spend_micros')}), 0)"}
+ARM_OUTCOMES = {
+    **sums_per_arm(conversions="conversions", converters="int(conversions > 0)"),
+    **micros_per_arm(),
+}
+TOTAL_SPEND = {"spend_micros": total_micros("spend_micros")}
 TOTALS = (*ARM_SIZES, *ARM_OUTCOMES, *TOTAL_SPEND)
 
 
 def arm_totals(users: DataFrame, by: Sequence[str] = (), **extra: str) -> DataFrame:
-    """Sum per-user rows into the ``TOTALS`` of each ``by`` value; without spend, spend is 0."""
+    """Sum per-user rows into the ``TOTALS`` of each ``by`` value.
+
+    Spend is 0 if the rows have no such column. ``extra`` adds aggregates or replaces some.
+    """
     spend = TOTAL_SPEND if "spend_micros" in users.columns else {"spend_micros": "0"}
-    return users.groupBy(*by).agg(*named(**ARM_SIZES, **ARM_OUTCOMES, **spend, **extra))
+    return users.groupBy(*by).agg(*named(**ARM_SIZES | ARM_OUTCOMES | spend | extra))
+
+
+def arm_gap(total: str) -> str:
+    """The test less the control mean of a total, times both arms' sizes so that it is exact."""
+    return cross_difference(f"test_{total}", "test_users", f"control_{total}", "control_users")
 
 
 def incremental(total: str) -> str:
     """The test arm's total less the control arm's scaled to its size; null if an arm is empty."""
-    difference = cross_difference(
-        f"test_{total}", "test_users", f"control_{total}", "control_users"
-    )
-    return f"if({HAS_BOTH_ARMS}, {difference} / control_users, NULL)"
+    return f"if({HAS_BOTH_ARMS}, {arm_gap(total)} / control_users, NULL)"
+
+
+INCREMENTAL_COLUMNS = (
+    f"{incremental('conversions')} AS incremental_conversions",
+    f"{in_units(incremental('micros'))} AS incremental_revenue",
+)
 
 
-def with_p_value(totals: DataFrame, use_converters: bool | Column = False) -> DataFrame:
+def with_p_value(totals: DataFrame, use_converters: bool | str = False) -> DataFrame:
     """Add ``chi2`` and ``p_value`` for the difference between the arms' success rates.
 
     Successes are conversions. They are converters, in both arms, if ``use_converters`` holds
@@ -97,41 +117,32 @@ def with_p_value(totals: DataFrame, use_converters: bool | Column = False) -> Da
     """
     outnumbered = "test_conversions > test_users OR control_conversions > control_users"
     test, control = (f"if(on_converters, {arm}_converters, {arm}_conversions)" for arm in ARMS)
-    return (
-        totals.withColumn("converters_asked", F.lit(use_converters))
-        .selectExpr(
-            "* EXCEPT (converters_asked)",
-            f"converters_asked OR {outnumbered} AS on_converters",
-            f"{pearson_chi2(test, 'test_users', control, 'control_users')} AS chi2",
-        )
-        .selectExpr("*", f"{chi2_tail('chi2')} AS p_value")
-    )
+    return totals.selectExpr(
+        "*",
+        f"({use_converters}) OR {outnumbered} AS on_converters",
+        f"{pearson_chi2(test, 'test_users', control, 'control_users')} AS chi2",
+    ).selectExpr("*", f"{chi2_tail('chi2')} AS p_value")
 
 
 def lift_metrics(
     totals: DataFrame,
     keys: Sequence[str] = (),
     metrics: Sequence[str] = METRICS,
-    use_converters: bool | Column = False,
-    alpha: float | Column = DEFAULT_ALPHA,
+    use_converters: bool | str = False,
+    alpha: float | str = DEFAULT_ALPHA,
 ) -> DataFrame:
     """Return ``keys`` and the chosen ``metrics`` for each row of arm totals.
 
     A row lacking an arm has null metrics, as has a ratio whose divisor is 0. If ``hypotheses``
     is among the keys, ``alpha`` is divided by it (Bonferroni); ``p_value`` is never adjusted.
+    The two options may be SQL expressions over the row.
     """
-    formulas = _formulas("hypotheses" if "hypotheses" in keys else "1")
+    formulas = _formulas(f"double({alpha}) / {'hypotheses' if 'hypotheses' in keys else 1}")
     figures = (f"if({HAS_BOTH_ARMS}, {formulas[name]}, NULL) AS {name}" for name in metrics)
-    tested = with_p_value(totals, use_converters).withColumn("alpha", F.lit(alpha))
-    return tested.selectExpr(*keys, *figures)
-
-
-def in_units(micros: str) -> str:
-    """Money in currency units."""
-    return f"(double({micros}) / {MICROS_PER_UNIT})"
+    return with_p_value(totals, use_converters).selectExpr(*keys, *figures)
 
 
-def _formulas(hypotheses: str) -> dict[str, str]:
+def _formulas(level: str) -> dict[str, str]:
     spend = in_units("spend_micros")
     ratio = "(test_users / control_users)"
     extra_conversions = incremental("conversions")
@@ -152,7 +163,7 @@ def _formulas(hypotheses: str) -> dict[str, str]:
         "icpa": f"try_divide({spend}, {extra_conversions})",
         "chi2": "chi2",
         "p_value": "p_value",
-        "significant": f"p_value < alpha / {hypotheses}",
+        "significant": f"p_value < {level}",
     }
     for arm in ARMS:
         users, conversions, converters = f"{arm}_users", f"{arm}_conversions", f"{arm}_converters"

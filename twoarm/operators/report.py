@@ -3,14 +3,12 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, named
-from twoarm.operators.conversions import with_conversions
-from twoarm.operators.enrolment import roster
-from twoarm.operators.metrics import DEFAULT_ALPHA, HAS_BOTH_ARMS, arm_totals, lift_metrics
-from twoarm.operators.segments import SEGMENT_KEYS, SEGMENT_NAME, Segments, segment_outcomes
+from twoarm.frames import collect_small, local_frame, named
+from twoarm.operators.metrics import DEFAULT_ALPHA, HAS_BOTH_ARMS, lift_metrics
+from twoarm.operators.segments import Segments, segment_totals
 from twoarm.operators.skew import HotKeys
 from twoarm.scratch import materialize
 
@@ -24,9 +22,9 @@ def lift_report(
     outcomes: DataFrame,
     segments: Segments | None = None,
     *,
-    use_converters: bool | Column = False,
-    remove_contaminated: bool | Column = True,
-    alpha: float | Column = DEFAULT_ALPHA,
+    use_converters: bool | str = False,
+    remove_contaminated: bool | str = True,
+    alpha: float | str = DEFAULT_ALPHA,
     scope: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -44,20 +42,35 @@ def lift_report(
         use_converters: Test distinct converters even where conversions could be tested.
         remove_contaminated: Drop users marked in both arms, with their spend. Otherwise they
             take the arm of their first mark in each segment.
-        scope: Columns of both logs that separate independent reports. The other options may
-            then be Columns over them, to differ from report to report.
+        alpha: Significance level of each family.
+        scope: Columns of both logs that separate independent reports. The options above may
+            then be SQL expressions over them, to differ from report to report.
         hot: The flooding users of ``outcomes``, if already known.
     """
-    segments = segments or Segments()
     totals = materialize(
-        _segment_totals(exposures, outcomes, segments, remove_contaminated, scope, hot)
+        segment_totals(exposures, outcomes, segments or Segments(), remove_contaminated, scope, hot)
     )
-    families = _families(totals, scope)
-    _log_findings(totals, collect_small(families, "families of tests"), scope)
-    # Collecting the families has just shown that they are few enough to broadcast.
-    sizes = families.where("reportable").selectExpr(*scope, "segment_kind", "hypotheses")
-    rows = totals.where("segment IS NOT NULL").join(F.broadcast(sizes), [*scope, "segment_kind"])
-    keys = [*scope, "segment_kind", "segment", "campaign_id", "hypotheses"]
+    family = [*scope, "segment_kind"]
+    summary = totals.groupBy(*family).agg(
+        *named(
+            hypotheses="count(*)",
+            lacking=f"count(segment) FILTER (WHERE NOT {HAS_BOTH_ARMS})",
+            seen_users="sum(seen_users)",
+            removed_users="sum(removed_users)",
+        )
+    )
+    families = collect_small(summary, "families of tests")
+    _log_totals([row for row in families if row.segment_kind == "total"], scope)
+
+    unreportable = {f[: len(scope)] for f in families if f.segment_kind == "total" and f.lacking}
+    reportable = {f[: len(scope)] for f in families if f.segment_kind == "total"} - unreportable
+    reported = [row for row in families if row[: len(scope)] in reportable]
+    # Collecting the families has shown that they are few enough to broadcast.
+    sizes = F.broadcast(local_frame(totals.sparkSession, reported, summary.schema.toDDL()))
+    rows = totals.where("segment IS NOT NULL").join(sizes.select(*family, "hypotheses"), family)
+    _warn_of_lacking_arms(rows, sum(row.lacking for row in reported), scope)
+
+    keys = [*family, "segment", "campaign_id", "hypotheses"]
     return lift_metrics(rows, keys, use_converters=use_converters, alpha=alpha)
 
 
@@ -67,86 +80,31 @@ def campaign_report(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     return report.where("segment_kind = 'campaign'").drop("segment_kind")
 
 
-def _segment_totals(
-    exposures: DataFrame,
-    outcomes: DataFrame,
-    segments: Segments,
-    remove_contaminated: bool | Column,
-    scope: Sequence[str],
-    hot: HotKeys | None,
-) -> DataFrame:
-    if segments.only_total:
-        everyone = with_conversions(roster(exposures, scope=scope), outcomes, scope=scope, hot=hot)
-        total = named(segment_kind="'total'", group_name="string(NULL)", campaign_id="bigint(NULL)")
-        users = everyone.select("*", *total)
-    else:
-        users = segment_outcomes(exposures, outcomes, segments, scope, hot)
-    # Removed users stay in the total, without arm or spend, only to be counted for the log.
-    users = (
-        users.withColumn("removing", F.lit(remove_contaminated))
-        .selectExpr(
-            *scope,
-            *SEGMENT_KEYS,
-            "contaminated AND removing AS removed",
-            "if(removed, NULL, is_test) AS is_test",
-            "if(removed, 0, spend_micros) AS spend_micros",
-            "conversions",
-            "revenue_micros",
+def _log_totals(totals: Sequence[Row], scope: Sequence[str]) -> None:
+    if not totals:
+        logger.warning("The test or the control arm is empty: no report")
+    for total in totals:
+        place = _place(total, scope)
+        logger.info(
+            "Removed %d of %d users (%.5f%%) for being marked in both arms%s",
+            total.removed_users,
+            total.seen_users,
+            100 * total.removed_users / total.seen_users,
+            place,
         )
-        .where("NOT removed OR segment_kind = 'total'")
-    )
-    if segments.groups is not None:
-        declared = segments.groups.selectExpr(*scope, "'group' AS segment_kind", "group_name")
-        users = users.unionByName(declared, allowMissingColumns=True)
-    totals = arm_totals(
-        users, [*scope, *SEGMENT_KEYS], seen_users="count(*)", removed_users="count_if(removed)"
-    )
-    return totals.selectExpr("*", f"{SEGMENT_NAME} AS segment")
+        if total.lacking:
+            logger.warning("The test or the control arm is empty: no report%s", place)
 
 
-def _families(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per scope and kind of segment: how many there are and how many lack an arm."""
-    counts = ", ".join(
-        f"""struct('{kind}' AS segment_kind,
-                   count_if(segment_kind = '{kind}') AS hypotheses,
-                   count(segment) FILTER (WHERE segment_kind = '{kind}' AND NOT {HAS_BOTH_ARMS})
-                       AS lacking)"""
-        for kind in ("total", "group", "campaign")
-    )
-    summaries = totals.groupBy(*scope).agg(
-        *named(
-            reportable=f"count_if(segment_kind = 'total' AND {HAS_BOTH_ARMS}) > 0",
-            seen_users="sum(seen_users) FILTER (WHERE segment_kind = 'total')",
-            removed_users="sum(removed_users)",
-            families=f"array({counts})",
-        )
-    )
-    return summaries.selectExpr("* EXCEPT (families)", "inline(families)")
-
-
-def _log_findings(totals: DataFrame, families: list[Row], scope: Sequence[str]) -> None:
-    def place(row: Row) -> str:
-        return "".join(f" ({column} {row[column]})" for column in scope)
-
-    for total in (family for family in families if family.segment_kind == "total"):
-        if total.seen_users:
-            logger.info(
-                "Removed %d of %d users (%.5f%%) for being marked in both arms%s",
-                total.removed_users,
-                total.seen_users,
-                100 * total.removed_users / total.seen_users,
-                place(total),
-            )
-        if not total.reportable:
-            logger.warning("The test or the control arm is empty: no report%s", place(total))
-
-    lacking = sum(family.lacking for family in families if family.segment_kind != "total")
+def _warn_of_lacking_arms(rows: DataFrame, lacking: int, scope: Sequence[str]) -> None:
     if lacking:
-        examples = totals.where(
-            f"segment_kind <> 'total' AND segment IS NOT NULL AND NOT {HAS_BOTH_ARMS}"
-        ).take(_NAMES_PER_WARNING)
+        some = rows.where(f"NOT {HAS_BOTH_ARMS}").take(_NAMES_PER_WARNING)
         logger.warning(
             "%d segments lack test or control users and have no metrics, among them %s",
             lacking,
-            ", ".join(f"{row.segment_kind} {row.segment!r}{place(row)}" for row in examples),
+            ", ".join(f"{row.segment_kind} {row.segment!r}{_place(row, scope)}" for row in some),
         )
+
+
+def _place(row: Row, scope: Sequence[str]) -> str:
+    return "".join(f" ({column} {row[column]})" for column in scope)

@@ -3,29 +3,40 @@
 Each segment finds its users' first marks anew, while purchases belong to no campaign. One purchase
 can therefore count in several segments, and segments do not add up to the total.
 
-However many segments there are, each log is read once. Exposures shrink to one row per user and
+However many segments there are, the logs are joined once. Exposures shrink to one row per user and
 campaign, those rows are credited with conversions, and only then are they copied to segments.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import broadcast_if_small, named
+from twoarm.frames import broadcast_if_small, local_frame, named, sums
+from twoarm.functions.money import total_micros
 from twoarm.operators.cleaning import IS_MARK
+from twoarm.operators.conversions import with_conversions
 from twoarm.operators.enrolment import (
     COMBINED_SUMMARY,
     EXPOSURE_SUMMARY,
     FIRST_MARK_IS_TEST,
     MARK_TS,
+    roster,
 )
+from twoarm.operators.metrics import arm_totals, sums_per_arm
 from twoarm.operators.skew import HotKeys
 
-SEGMENT_KEYS = ("segment_kind", "group_name", "campaign_id")
-SEGMENT_NAME = """CASE segment_kind WHEN 'total' THEN 'total' WHEN 'group' THEN group_name
-                                    ELSE concat('c_', campaign_id) END"""
+GROUP_SCHEMA = "group_name string, campaign_id bigint"
+SEGMENT_KINDS = ("total", "group", "campaign")
+
+_SEGMENT_KEYS = ("segment_kind", "group_name", "campaign_id")
+_SEGMENT_NAME = """CASE segment_kind WHEN 'total' THEN 'total' WHEN 'group' THEN group_name
+                                     ELSE concat('c_', campaign_id) END"""
+
+
+def group_entries(groups: Mapping[str, Sequence[int]]) -> list[tuple[str, int | None]]:
+    """List (group name, campaign id) pairs; an empty group has one entry without an id."""
+    return [(name, id_) for name, ids in groups.items() for id_ in list(ids) or [None]]
 
 
 @dataclass(frozen=True)
@@ -33,43 +44,54 @@ class Segments:
     """The segments to report besides the total.
 
     Attributes:
-        groups: Rows of ``group_name`` and ``campaign_id``, after any scope columns. Groups may
-            overlap, and an entry without an id declares a group without adding a campaign.
-        per_campaign: Whether every campaign is a segment; a Column decides it for each scope.
+        groups: Rows of ``GROUP_SCHEMA``, with any scope columns. Groups may overlap, and an
+            entry without an id declares a group without adding a campaign.
+        per_campaign: Whether every campaign is a segment, or a SQL condition over the scope.
     """
 
     groups: DataFrame | None = None
-    per_campaign: bool | Column = False
+    per_campaign: bool | str = False
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, groups: Mapping[str, Sequence[int]], per_campaign: bool = False
+    ) -> "Segments":
+        """Build from lists of campaign ids by group name."""
+        entries = local_frame(spark, group_entries(groups), GROUP_SCHEMA) if groups else None
+        return cls(entries, per_campaign)
 
     @property
     def only_total(self) -> bool:
-        return self.groups is None and self.per_campaign is False
+        return self.groups is None and not self.per_campaign
 
     def expand(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """Copy each row to every segment that holds its campaign, named by ``SEGMENT_KEYS``."""
-        if self.groups is None:
-            rows = rows.selectExpr("*", "CAST(NULL AS array<string>) AS group_names")
-        else:
+        """Copy each row to every segment that holds its ``campaign_id``.
+
+        The segment is told by ``segment_kind``, ``group_name`` and ``campaign_id``, of which the
+        last two are null except for their own kind.
+        """
+        own_campaign = _segment("campaign", campaign="campaign_id")
+        lists = [
+            f"array({_segment('total')})",
+            f"if({self.per_campaign}, array({own_campaign}), array())",
+        ]
+        if self.groups is not None:
             listings = self.groups.groupBy(*scope, "campaign_id").agg(
-                *named(group_names="collect_set(group_name)")
+                *named(in_groups=f"collect_set({_segment('group', name='group_name')})")
             )
             rows = rows.join(broadcast_if_small(listings), [*scope, "campaign_id"], "left")
-        segments = f"""concat(
-            array({_segment("total")}),
-            transform(coalesce(group_names, array()), name -> {_segment("group", name="name")}),
-            if(per_campaign, array({_segment("campaign", campaign="campaign_id")}), array()))"""
-        return rows.withColumn("per_campaign", F.lit(self.per_campaign)).selectExpr(
-            "* EXCEPT (campaign_id, group_names, per_campaign)", f"inline({segments})"
-        )
+            lists.append("coalesce(in_groups, array())")
+        segments = f"inline(concat({', '.join(lists)}))"
+        return rows.selectExpr("* EXCEPT (campaign_id)", segments).drop("in_groups")
 
 
 def campaign_members(exposures: DataFrame, user: str = "user_key") -> DataFrame:
     """One row per enrolled user and campaign that marked them, the null campaign included."""
     return (
         _campaign_summaries(exposures.where(IS_MARK), [user])
-        .selectExpr("*", f"{_in_both_arms_anywhere([user])} AS contaminated")
+        .selectExpr("*", f"{_in_both_arms(f'OVER (PARTITION BY {user})')} AS contaminated")
         .where("NOT contaminated")
-        .selectExpr(user, "campaign_id", f"{FIRST_MARK_IS_TEST} AS is_test", f"{MARK_TS} AS mark_ts")
+        .select(user, "campaign_id", *named(is_test=FIRST_MARK_IS_TEST, mark_ts=MARK_TS))
     )
 
 
@@ -77,28 +99,81 @@ def segment_members(exposures: DataFrame, segments: Segments, user: str = "user_
     """One row per segment and user enrolled in it, with the arm and the first mark there."""
     return (
         segments.expand(campaign_members(exposures, user))
-        .groupBy(user, "is_test", *SEGMENT_KEYS)
+        .groupBy(user, "is_test", *_SEGMENT_KEYS)
         .agg(*named(mark_ts="min(mark_ts)"))
-        .selectExpr("segment_kind", f"{SEGMENT_NAME} AS segment", user, "is_test", "mark_ts")
+        .selectExpr("segment_kind", f"{_SEGMENT_NAME} AS segment", user, "is_test", "mark_ts")
         .where("segment IS NOT NULL")
     )
 
 
-def segment_outcomes(
+def campaign_outcomes(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per campaign and uncontaminated user seen in it: arm, spend and conversions there."""
+    return (
+        _credited_summaries(exposures, outcomes, (), HotKeys.find(outcomes, "user_key"))
+        .where("NOT contaminated")
+        .groupBy("user_key", "campaign_id", *named(is_test=FIRST_MARK_IS_TEST, mark_ts=MARK_TS))
+        .agg(*sums("spend_micros", "conversions", "revenue_micros"))
+    )
+
+
+def segment_totals(
     exposures: DataFrame,
     outcomes: DataFrame,
     segments: Segments,
+    remove_contaminated: bool | str = True,
     scope: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """One row per segment and user seen in it: arm, spend and conversions within the segment.
+    """The arm totals of every segment, also of those that lack an arm or have no rows at all.
 
-    ``contaminated`` looks beyond the segment, at all of the user's marks in the scope.
+    Rows without a campaign form a campaign whose ``segment`` is null. The total also counts
+    all ``seen_users`` and the ``removed_users`` among them, who were marked in both arms.
     """
-    credited = campaign_outcomes(exposures, outcomes, scope, hot)
+    if segments.only_total:
+        everyone = with_conversions(roster(exposures, scope=scope), outcomes, scope=scope, hot=hot)
+        users = everyone.selectExpr("*", f"inline(array({_segment('total')}))", "1 AS users")
+    else:
+        users = _segment_users(exposures, outcomes, segments, scope, hot)
+    counted = users.selectExpr(
+        *scope,
+        *_SEGMENT_KEYS,
+        "users",
+        "conversions",
+        "revenue_micros",
+        f"contaminated AND ({remove_contaminated}) AS removed",
+        "if(removed, NULL, is_test) AS is_test",
+        "if(removed, 0, spend_micros) AS spend_micros",
+    ).where("NOT removed OR segment_kind = 'total'")
+    if segments.groups is not None:
+        declared = segments.groups.selectExpr(*scope, "'group' AS segment_kind", "group_name")
+        counted = counted.unionByName(declared, allowMissingColumns=True)
+    totals = arm_totals(
+        counted,
+        [*scope, *_SEGMENT_KEYS],
+        **sums_per_arm(users="users", converters="if(conversions > 0, users, 0)"),
+        seen_users="sum(users)",
+        removed_users="sum(if(removed, users, 0))",
+    )
+    return totals.selectExpr("* EXCEPT (group_name)", f"{_SEGMENT_NAME} AS segment")
+
+
+def _segment_users(
+    exposures: DataFrame,
+    outcomes: DataFrame,
+    segments: Segments,
+    scope: Sequence[str],
+    hot: HotKeys | None,
+) -> DataFrame:
+    """Each segment's users, summed into rows of ``users`` who all converted or all did not.
+
+    An ordinary user's rows are all in one task, which can sum them up at once. Only the parts of
+    hot users have to meet before it is known whether they converted, so little is shuffled.
+    """
+    hot = hot or HotKeys.find(outcomes, "user_key")
+    is_split = hot.is_hot()
     return (
-        segments.expand(credited, scope)
-        .groupBy(*scope, "user_key", "contaminated", *SEGMENT_KEYS)
+        segments.expand(_credited_summaries(exposures, outcomes, scope, hot), scope)
+        .groupBy(*hot.with_part([*scope, "user_key"]), "contaminated", *_SEGMENT_KEYS)
         .agg(
             *named(
                 **COMBINED_SUMMARY,
@@ -106,55 +181,65 @@ def segment_outcomes(
                 revenue_micros=f"min_by(revenue_micros, {MARK_TS})",
             )
         )
-        .selectExpr("*", f"{FIRST_MARK_IS_TEST} AS is_test")
+        .groupBy(
+            *scope,
+            "contaminated",
+            *_SEGMENT_KEYS,
+            *named(
+                is_test=FIRST_MARK_IS_TEST,
+                split_user=f"if({is_split}, user_key, NULL)",
+                converted=f"if({is_split}, NULL, conversions > 0)",
+            ),
+        )
+        .agg(
+            *named(
+                users=f"count_if({hot.is_first_part()})",
+                conversions="sum(conversions)",
+                revenue_micros=total_micros("revenue_micros"),
+                spend_micros=total_micros("spend_micros"),
+            )
+        )
     )
 
 
-def campaign_outcomes(
-    exposures: DataFrame, outcomes: DataFrame, scope: Sequence[str] = (), hot: HotKeys | None = None
+def _credited_summaries(
+    exposures: DataFrame, outcomes: DataFrame, scope: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     """One exposure summary per user and campaign, with the conversions after its first mark.
 
     A join would pair each of a user's campaigns with each of their purchases. Instead both go on
-    one timeline, latest first, where a running sum gives every mark what came after it.
+    one timeline, latest first, where a running sum gives every mark what came after it. A hot
+    user has one such timeline per part, and their spend and conversions add up over the parts.
+    ``contaminated`` looks beyond the campaign, at all of the user's marks.
     """
-    hot = hot or HotKeys.find(outcomes, "user_key")
     user = [*scope, "user_key"]
-    summaries = _campaign_summaries(exposures, user).selectExpr(
-        "*", f"{MARK_TS} AS ts", "false AS is_outcome"
-    )
+    summaries = _campaign_summaries(exposures, user).selectExpr("*", f"{MARK_TS} AS ts")
     purchases = outcomes.selectExpr(*user, "ts", "revenue_micros", "true AS is_outcome")
     timeline = hot.replicate(summaries).unionByName(
         hot.scatter(purchases), allowMissingColumns=True
     )
-    later = f"""OVER (PARTITION BY {", ".join(hot.with_part(user))}
-                      ORDER BY ts DESC NULLS FIRST, is_outcome ROWS UNBOUNDED PRECEDING)"""
-    columns = [*user, "campaign_id", *EXPOSURE_SUMMARY]
-    credited = (
-        timeline.selectExpr(
-            *columns,
-            "is_outcome",
-            f"count_if(is_outcome) {later} AS conversions",
-            f"coalesce(sum(revenue_micros) {later}, 0) AS revenue_micros",
-            f"{_in_both_arms_anywhere(hot.with_part(user))} AS contaminated",
-        )
-        .where("NOT is_outcome")
-        .drop("is_outcome")
-    )
-    if not hot.parts:
-        return credited
-    return credited.groupBy(*columns, "contaminated").agg(
-        *named(conversions="sum(conversions)", revenue_micros="sum(revenue_micros)")
-    )
+    in_order = f"PARTITION BY {', '.join(hot.with_part(user))} ORDER BY ts DESC, is_outcome"
+    later = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    anywhere = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return timeline.selectExpr(
+        *hot.with_part(user),
+        "campaign_id",
+        "first_test_ts",
+        "first_control_ts",
+        "is_outcome",
+        f"if({hot.is_first_part()}, spend_micros, 0) AS spend_micros",
+        f"count(is_outcome) {later} AS conversions",
+        f"sum(revenue_micros) {later} AS revenue_micros",
+        f"{_in_both_arms(anywhere)} AS contaminated",
+    ).where("is_outcome IS NULL")
 
 
 def _campaign_summaries(exposures: DataFrame, user: Sequence[str]) -> DataFrame:
     return exposures.groupBy(*user, "campaign_id").agg(*named(**EXPOSURE_SUMMARY))
 
 
-def _in_both_arms_anywhere(user: Sequence[str]) -> str:
-    anywhere = f"OVER (PARTITION BY {', '.join(user)})"
-    return f"count(first_test_ts) {anywhere} > 0 AND count(first_control_ts) {anywhere} > 0"
+def _in_both_arms(window: str) -> str:
+    return f"count(first_test_ts) {window} > 0 AND count(first_control_ts) {window} > 0"
 
 
 def _segment(kind: str, name: str = "NULL", campaign: str = "NULL") -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import shuffle_partitions
-from twoarm.functions.literals import lookup
+from twoarm.functions.literals import is_in, lookup
 
 HOT_ROWS_SETTING = "spark.twoarm.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -79,6 +79,14 @@ class HotKeys:
         """The columns on which scattered and replicated rows meet."""
         return [*keys, "part"] if self.parts else list(keys)
 
+    def is_hot(self) -> str:
+        """The condition that a row belongs to a hot key."""
+        return is_in(self.column, self.parts)
+
+    def is_first_part(self) -> str:
+        """The condition that holds for exactly one copy of each replicated row."""
+        return "part = 0" if self.parts else "true"
+
     def _part_count(self) -> str:
         return f"int({lookup(self.column, self.parts, default=1)})"
 

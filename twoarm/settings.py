@@ -73,11 +73,3 @@ class ReportSettings:
         object.__setattr__(self, "audiences", tuple(dict.fromkeys(self.audiences)))
         if self.outcome_days is None:
             object.__setattr__(self, "outcome_days", self.days)
-
-    def group_entries(self) -> list[tuple[str, int | None]]:
-        """List (group name, campaign id) pairs; an empty group has one entry without an id."""
-        return [
-            (name, campaign)
-            for name, campaigns in self.groups.items()
-            for campaign in (campaigns if len(campaigns) else [None])
-        ]

@@ -7,21 +7,20 @@ that name holding several gzip parts that all start with the same header.
 
 import csv
 import logging
-import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.frames import collect_small, local_frame, named
-from twoarm.functions.parsing import parse_flag, parse_integer, parse_time
+from twoarm.functions.literals import is_in, literal
+from twoarm.functions.parsing import parse_flag, parse_integer, parse_time, split_record
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
-from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, literal_path, safe_name
+from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, for_each_file, literal_path, safe_name
 
 logger = logging.getLogger(__name__)
 
@@ -44,14 +43,6 @@ KNOWN_COLUMNS = {
     },
 }
 
-_DAILY_NAME = re.compile(r"\d{8}\.csv\.gz")
-_HEADER_READERS = 16
-
-# Spark's CSV reader undoes only \" and \\. This finds a quoted field's other backslashes: those
-# followed by the rest of that field and then by whole fields up to the end of the line.
-_REST_OF_QUOTED = r'(?:[^"\\]++|\\.)*+"'
-_NEEDLESS_ESCAPE = rf'(\\[\\"])|\\(?={_REST_OF_QUOTED}(?:,(?:"{_REST_OF_QUOTED}|[^",]*+))*+$)'
-
 
 @dataclass(frozen=True)
 class DailyFile:
@@ -70,7 +61,7 @@ class DailyFile:
 
 def daily_path(audience: str, log_name: str, day: date) -> str:
     """Where a day's file lies below the root."""
-    return f"{safe_name(audience)}/{log_name}/{day.isoformat().replace('-', '')}.csv.gz"
+    return f"{safe_name(audience)}/{log_name}/{day.year:04d}{day:%m%d}.csv.gz"
 
 
 def find_daily_files(
@@ -81,14 +72,17 @@ def find_daily_files(
     days: Collection[date],
 ) -> list[DailyFile]:
     """List the requested files that exist, and warn about each one that does not."""
-    present = set(FileSystem(spark, root).find(root, f"*/{log_name}"))
-    folders = sorted(present & {f"{safe_name(audience)}/{log_name}" for audience in audiences})
-    files = [file for file in _list_folders(spark, root, log_name, folders) if file.day in days]
-    found = {(file.audience, file.day) for file in files}
-    for audience in audiences:
-        for day in days:
-            if (audience, day) not in found:
-                logger.warning("Missing file, skipped: %s", daily_path(audience, log_name, day))
+    requested = {f"{safe_name(audience)}/{log_name}" for audience in audiences}
+    folders = requested.intersection(FileSystem(spark, root).find(root, f"*/{log_name}"))
+    present = _list_daily_files(spark, [f"{root}/{folder}" for folder in folders])
+    files = []
+    for audience in dict.fromkeys(audiences):
+        for day in dict.fromkeys(days):
+            path = daily_path(audience, log_name, day)
+            if path in present:
+                files.append(DailyFile(audience, log_name, day, *present[path]))
+            else:
+                logger.warning("Missing file, skipped: %s", path)
     return files
 
 
@@ -98,94 +92,88 @@ def read_daily_files(
     """Read those of ``files`` that belong to one log into typed raw rows, like the parsed log's.
 
     Fields are matched by each file's own header, so columns may come in any order; absent,
-    empty and unreadable fields are null. Files that share a header share one scan.
+    empty and unreadable fields are null. Files of the same layout share one scan.
     """
+    file_system = FileSystem(spark, root)
+
+    def header_of(file: DailyFile) -> str | None:
+        path = f"{root}/{file.relative_path}"
+        if file.in_parts:
+            path = f"{path}/{file_system.find(path, '*.gz')[0]}"
+        return file_system.first_gzip_line(path)
+
     files = [file for file in files if file.log_name == log_name]
-    paths_by_header = defaultdict(list)
-    for file, header in zip(files, _read_headers(spark, root, files), strict=True):
+    paths_by_layout = defaultdict(list)
+    for file, header in zip(files, for_each_file(header_of, files), strict=True):
         if header is not None:
-            paths_by_header[header].append(literal_path(f"{root}/{file.relative_path}"))
-    layouts = [
-        _parse(spark.read.text(paths).selectExpr("value", *_file_columns()), log_name, header)
-        for header, paths in paths_by_header.items()
-    ]
-    if not layouts:
+            path = literal_path(f"{root}/{file.relative_path}")
+            paths_by_layout[header, file.in_parts].append(path)
+    if not paths_by_layout:
         no_lines = local_frame(spark, [], "value string, audience string, file_day date")
         return _parse(no_lines, log_name, ",".join(KNOWN_COLUMNS[log_name]))
-    return reduce(DataFrame.union, layouts)
+    scans = (
+        _parse(_read_lines(spark, paths, in_parts), log_name, header)
+        for (header, in_parts), paths in paths_by_layout.items()
+    )
+    return reduce(DataFrame.union, scans)
 
 
-def _list_folders(
-    spark: SparkSession, root: str, log_name: str, folders: Sequence[str]
-) -> list[DailyFile]:
+def _list_daily_files(spark: SparkSession, folders: Sequence[str]) -> dict[str, tuple[str, bool]]:
+    """The version of each daily file in these folders and whether it is in parts, by its path."""
     if not folders:
-        return []
+        return {}
     # Listing through this source runs on the cluster and opens no file.
     listing = spark.read.load(
-        [literal_path(f"{root}/{folder}") for folder in folders],
+        [literal_path(folder) for folder in folders],
         format="binaryFile",
         recursiveFileLookup=True,
         pathGlobFilter="*.gz",
     )
     days = (
-        listing.selectExpr("length", "modificationTime", *_file_columns())
-        .where(f"daily_file RLIKE r'/{log_name}/{_DAILY_NAME.pattern}$' AND file_day IS NOT NULL")
-        .groupBy("audience", "file_day", "in_parts")
+        listing.selectExpr(
+            "length",
+            "modificationTime",
+            r"_metadata.file_path RLIKE r'\.csv\.gz/[^/]+$' AS in_parts",
+            f"if(in_parts, {_daily_uri(in_parts=True)}, {_daily_uri(in_parts=False)}) AS uri",
+        )
+        .groupBy("uri", "in_parts")
         .agg(*named(version="concat(max(unix_millis(modificationTime)), '-', sum(length))"))
     )
-    return [
-        DailyFile(day.audience, log_name, day.file_day, day.version, day.in_parts)
-        for day in sorted(collect_small(days, "daily files"))
-    ]
-
-
-def _file_columns() -> list[str]:
-    """Expressions that tell from a file source's metadata which daily file a row belongs to."""
-    folder = "left(_metadata.file_path, length(_metadata.file_path) - length(file_name) - 1)"
-    audience = "substring_index(daily_file, '/', 1)"
-    # The folder name was encoded twice: by ``safe_name`` and as a part of the file's URI.
-    for _ in range(2):
-        audience = f"url_decode(replace({audience}, '+', '%2B'))"
-    day_digits = (
-        f"try_cast(substr(daily_file, {start}, {size}) AS int)"
-        for start, size in ((-15, 4), (-11, 2), (-9, 2))
+    rows = collect_small(days, "daily files")
+    return {unquote(row.uri): (row.version, row.in_parts) for row in rows}
+
+
+def _daily_uri(in_parts: bool) -> str:
+    """The URI-encoded ``daily_path`` of the file that a row was read from."""
+    if in_parts:
+        return "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+    return "substring_index(_metadata.file_path, '/', -3)"
+
+
+def _read_lines(spark: SparkSession, paths: list[str], in_parts: bool) -> DataFrame:
+    # An audience's name is encoded twice, by ``safe_name`` and in the URI.
+    decoded = "url_decode(replace(url_decode(replace(folder, '+', '%2B')), '+', '%2B'))"
+    audience = f"replace({decoded}, url_decode({literal(EMPTY_NAME)}))"
+    return spark.read.text(paths).selectExpr(
+        "value",
+        f"substring_index({_daily_uri(in_parts)}, '/', 1) AS folder",
+        f"int(left(substring_index({_daily_uri(in_parts)}, '/', -1), 8)) AS digits",
+        f"if(contains(folder, '%'), {audience}, folder) AS audience",
+        "make_date(digits DIV 10000, digits DIV 100 % 100, digits % 100) AS file_day",
     )
-    return [
-        "_metadata.file_name AS file_name",
-        "endswith(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), '.csv.gz')"
-        " AS in_parts",
-        f"substring_index(if(in_parts, {folder}, _metadata.file_path), '/', -3) AS daily_file",
-        f"if(startswith(daily_file, '{quote(EMPTY_NAME)}/'), '', {audience}) AS audience",
-        f"try_cast(concat_ws('-', {', '.join(day_digits)}) AS date) AS file_day",
-    ]
-
-
-def _read_headers(spark: SparkSession, root: str, files: Iterable[DailyFile]) -> list[str | None]:
-    file_system = FileSystem(spark, root)
-
-    def header(file: DailyFile) -> str | None:
-        path = f"{root}/{file.relative_path}"
-        if file.in_parts:
-            path = f"{path}/{file_system.find(path, '*.gz')[0]}"
-        return file_system.first_gzip_line(path)
-
-    with ThreadPoolExecutor(_HEADER_READERS) as readers:
-        return list(readers.map(header, files))
 
 
 def _parse(lines: DataFrame, log_name: str, header: str) -> DataFrame:
     names = next(csv.reader([header], escapechar="\\"))
-    fields = ", ".join(f"field_{index} string" for index in range(len(names)))
-    record = rf"""if(contains(value, '\\'), regexp_replace(value, r'{_NEEDLESS_ESCAPE}', '$1'), value)"""
-    split = rf"from_csv({record}, '{fields}', map('escape', '\\'))"
+    fields = [f"field_{index}" for index in range(len(names))]
     typed = (
-        f"{convert(f'field_{names.index(name)}' if name in names else 'string(NULL)')} AS {name}"
+        f"{convert(fields[names.index(name)] if name in names else 'string(NULL)')} AS {name}"
         for name, convert in KNOWN_COLUMNS[log_name].items()
     )
     # Going through ``inline`` splits each line once. Later filters would otherwise be pushed
     # into the projection and split it again for every field that they test.
     return (
-        lines.where(~lines["value"].isin("", header))
-        .selectExpr(f"inline(array({split}))", "audience", "file_day")
+        lines.where(f"NOT {is_in('value', ['', header])}")
+        .selectExpr(f"inline(array({split_record('value', fields)}))", "audience", "file_day")
         .selectExpr(*typed, "audience", "file_day")
     )

@@ -5,7 +5,6 @@ same audience, log and day replaces the earlier one.
 """
 
 from collections.abc import Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -16,10 +15,9 @@ from twoarm.frames import collect_small, local_frame, named, shuffle_partitions
 from twoarm.functions.literals import array_of, is_in
 from twoarm.operators.cleaning import LOG_NAMES
 from twoarm.sources.daily_files import DailyFile
-from twoarm.sources.filesystem import FileSystem
+from twoarm.sources.filesystem import FileSystem, for_each_file
 
-LINES_PER_PART = 250_000
-_MOVERS = 16
+LINES_PER_PART = 100_000
 
 
 @dataclass(frozen=True)
@@ -94,8 +92,7 @@ class DeliveryArchive:
 
         for folder in {file.relative_path.rpartition("/")[0] for file in chosen}:
             file_system.make_folder(f"{root}/{folder}")
-        with ThreadPoolExecutor(_MOVERS) as movers:
-            return list(movers.map(put_in_place, chosen))
+        return for_each_file(put_in_place, chosen)
 
     def _one_per_day(self, pick: str) -> list[DailyFile]:
         days = (
@@ -132,5 +129,6 @@ class DeliveryArchive:
             .sortWithinPartitions("file_id", "part", "line_id")
             .drop("line_id")
             .write.partitionBy("file_id", "part")
+            .option("zlib.compress.level", "BEST_SPEED")
             .text(folder, compression="gzip")
         )

@@ -1,11 +1,14 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
 import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 _UNSAFE_IN_NAME = re.compile(r"[%/:\\*?\[\]{}\x00-\x1f]|^[._]")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_CONCURRENT_REQUESTS = 16
 EMPTY_NAME = "%00"
 
 
@@ -19,6 +22,14 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def for_each_file[File, Result](
+    request: Callable[[File], Result], files: Iterable[File]
+) -> list[Result]:
+    """Make one small request per file, several at a time, since each mostly waits for storage."""
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, files))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 
