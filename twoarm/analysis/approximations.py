@@ -5,15 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import named
+from twoarm.frames import in_lanes, named
+from twoarm.functions.hashing import user_key
+from twoarm.functions.literals import array_of, literal
 from twoarm.operators.cleaning import ARM_NAME, EXPOSURE_LOG, IS_MARK, OUTCOME_LOG
 from twoarm.operators.conversions import conversion_rows, with_conversions
 from twoarm.operators.enrolment import enrolled_users
 from twoarm.sources.batch_tables import KeyedTable, publish
 
-# Theta sketches keep 2^n hashes and err by about 2^(-n/2): 1.1% for reach, 0.4% for overlaps.
+# Theta sketches keep 2^n hashes and err by about 2^(-n/2): 1.1% for reach, 0.55% for overlaps.
 REACH_PRECISION = 13
-OVERLAP_PRECISION = 16
+OVERLAP_PRECISION = 15
 QUANTILE_ACCURACY = 10_000
 
 _SAMPLE_BUCKETS = 2**20
@@ -37,17 +39,13 @@ class ReachSummaries:
 
     def update(self, exposures: DataFrame) -> None:
         """Summarise whole file days, replacing any earlier summary of the same day and arm."""
-        summaries = (
-            exposures.where(IS_MARK)
-            .selectExpr("*", f"{ARM_NAME} AS arm")
-            .groupBy(*self._KEYS)
-            .agg(*named(marks="count(*)", sketch=f"theta_sketch_agg(user_key, {REACH_PRECISION})"))
-        )
+        marks = exposures.where(IS_MARK).selectExpr("*", f"{ARM_NAME} AS arm")
+        summaries = _sketch_users(marks, self._KEYS, REACH_PRECISION, count_as="marks")
         self._table.merge(self._table.last_number() + 1, summaries)
 
     def between(self, first: date, last: date) -> DataFrame:
         """Marks and estimated distinct users per audience and arm over a range of file days."""
-        days = self._table.read().where(f"file_day BETWEEN DATE '{first}' AND DATE '{last}'")
+        days = self._table.read().where(f"file_day BETWEEN {literal(first)} AND {literal(last)}")
         return days.groupBy("audience", "arm").agg(*named(**self._TOTALS))
 
     def rolling(self, days: int = 7) -> DataFrame:
@@ -64,12 +62,9 @@ class ReachSummaries:
 
 def audience_overlap(members: DataFrame) -> DataFrame:
     """Estimate the ids in either and in both of every two audience lists, from one sketch each."""
-    listed = members.where("user_id IS NOT NULL")
-    # Hashing first makes the empty id count, which a sketch of text would skip.
-    sketches = (
-        listed.groupBy("audience")
-        .agg(*named(sketch=f"theta_sketch_agg(xxhash64(user_id), {OVERLAP_PRECISION})"))
-        .selectExpr("*", "row_number() OVER (ORDER BY audience) AS place")
+    listed = members.where("user_id IS NOT NULL").select("*", *named(user_key=user_key("user_id")))
+    sketches = _sketch_users(listed, ["audience"], OVERLAP_PRECISION).selectExpr(
+        "*", "row_number() OVER (ORDER BY audience) AS place"
     )
     first = sketches.selectExpr("place", "audience AS audience_a", "sketch AS sketch_a")
     second = sketches.where("place > 1").selectExpr(
@@ -88,8 +83,8 @@ def order_value_quantiles(
     exposures: DataFrame, outcomes: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Percentiles of the known conversion amounts per arm, within 0.01% of the exact rank."""
-    listed = f"array({', '.join(map(str, percentiles))})"
-    shares = f"array({', '.join(f'{percentile} / 100' for percentile in percentiles)})"
+    listed = array_of(percentiles, "int")
+    shares = array_of((percentile / 100 for percentile in percentiles), "double")
     return (
         conversion_rows(exposures, outcomes.where("revenue_micros IS NOT NULL"))
         .groupBy(*named(arm=ARM_NAME))
@@ -129,3 +124,15 @@ def converter_rates(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     return users.groupBy(*named(arm=ARM_NAME)).agg(
         *named(users="count(*)", converter_rate="count_if(conversions > 0) / count(*)")
     )
+
+
+def _sketch_users(
+    rows: DataFrame, keys: Sequence[str], precision: int, count_as: str = "row_count"
+) -> DataFrame:
+    """Per group, the number of rows and a theta ``sketch`` of their ``user_key``."""
+    return (
+        in_lanes(rows, *keys)
+        .agg(*named(size="count(*)", sketch=f"theta_sketch_agg(user_key, {precision})"))
+        .groupBy(*keys)
+        .agg(*named(**{count_as: "sum(size)"}, sketch=f"theta_union_agg(sketch, {precision})"))
+    )

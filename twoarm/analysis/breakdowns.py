@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twoarm.frames import named, with_constants
 from twoarm.functions.times import DAY, WEEK, utc_date, week_start
-from twoarm.operators.cleaning import ARM_NAME, IS_SPEND, is_event
+from twoarm.operators.cleaning import ARM_NAME, IS_SPEND, PURCHASE, is_event
 from twoarm.operators.conversions import (
     AFTER_MARK,
     BEFORE_MARK,
@@ -90,7 +90,7 @@ def by_enrolment_week(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(users: DataFrame, events: DataFrame, revenue_event: str = "purchase") -> DataFrame:
+def with_recency(users: DataFrame, events: DataFrame, revenue_event: str = PURCHASE) -> DataFrame:
     """Add each user's conversions and ``recency``, how lately they were active when enrolled."""
     measures = conversion_totals(f"{AFTER_MARK} AND {is_event(revenue_event)}")
     measures["idle_seconds"] = f"mark_ts - max(ts) FILTER (WHERE {BEFORE_MARK})"
@@ -102,7 +102,7 @@ def with_recency(users: DataFrame, events: DataFrame, revenue_event: str = "purc
 
 
 def by_recency(
-    exposures: DataFrame, events: DataFrame, revenue_event: str = "purchase"
+    exposures: DataFrame, events: DataFrame, revenue_event: str = PURCHASE
 ) -> DataFrame:
     """The lift among users last active within a day, a week, earlier or never before enrolment."""
     users = with_recency(enrolled_users(exposures), events, revenue_event)

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from twoarm.frames import named
+from twoarm.frames import broadcast_if_small, named
 from twoarm.functions.money import in_units, total_micros
 from twoarm.functions.times import WEEK
 from twoarm.models.shrinkage import shrink
@@ -47,7 +47,7 @@ def linked_clusters(exposures: DataFrame, min_jaccard: Fraction = Fraction(1, 10
     )
     sizes = campaigns.groupBy("cluster_id").agg(*named(cluster_campaigns="count(*)"))
     users = (
-        members.join(campaigns, "item")
+        members.join(broadcast_if_small(campaigns), "item")
         .groupBy("cluster_id")
         .agg(*named(cluster_users="count(DISTINCT user_key)"))
     )

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from twoarm.frames import named, with_constants
+from twoarm.frames import in_lanes, named, with_constants
 from twoarm.functions.hashing import user_key
 from twoarm.functions.statistics import cross_difference, exact
 from twoarm.functions.times import utc_date
@@ -136,16 +136,17 @@ def heavy_devices(raw_logs: Mapping[str, DataFrame], one_in: int = 1000) -> Data
     A frequent-items sketch finds them without shuffling the ids. It misses none, and its counts
     are too high by less than half the threshold, so no id below half the threshold is reported.
     """
-    sketch = f"approx_top_k(user_id, {2 * one_in}, {12 * one_in})"
-    findings = (
-        log.where(f"length(user_id) = {USER_ID_LENGTH}")
-        .selectExpr("count(*) AS log_rows", f"{sketch} AS frequent")
-        .selectExpr("log_rows", "inline(frequent) AS (user_id, estimated_rows)")
+    tracked = 12 * one_in
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})"
+    ids = _stack(raw_logs, "user_id").where(f"length(user_id) = {USER_ID_LENGTH}")
+    return (
+        in_lanes(ids, "log_name")
+        .agg(*named(row_count="count(*)", sketch=f"approx_top_k_accumulate(user_id, {tracked})"))
+        .groupBy("log_name")
+        .agg(*named(frequent=frequent, log_rows="sum(row_count)"))
+        .selectExpr("log_name", "inline(frequent) AS (user_id, estimated_rows)", "log_rows")
         .where(f"estimated_rows * {one_in} > log_rows")
-        .selectExpr(f"'{name}' AS log_name", "user_id", "estimated_rows", "log_rows")
-        for name, log in raw_logs.items()
     )
-    return reduce(DataFrame.union, findings)
 
 
 def pre_mark_balance(

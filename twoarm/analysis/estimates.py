@@ -11,7 +11,7 @@ from twoarm.frames import collect_small, local_frame, named, sums, with_constant
 from twoarm.functions.money import in_units
 from twoarm.functions.statistics import exact
 from twoarm.functions.times import DAY
-from twoarm.operators.cleaning import ARM_NAME, IS_TOUCH, revenue_events
+from twoarm.operators.cleaning import ARM_NAME, IS_TOUCH, PURCHASE, revenue_events
 from twoarm.operators.conversions import (
     AFTER_MARK,
     BASELINE_DAYS,
@@ -175,7 +175,7 @@ def stratified(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def raked(
-    exposures: DataFrame, events: DataFrame, revenue_event: str = "purchase", sweeps: int = 20
+    exposures: DataFrame, events: DataFrame, revenue_event: str = PURCHASE, sweeps: int = 20
 ) -> DataFrame:
     """The conversion lift with control users reweighted to the test arm's audiences and recency.
 
@@ -221,7 +221,7 @@ def per_reached_user(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def time_to_conversion(
-    exposures: DataFrame, events: DataFrame, revenue_event: str = "purchase"
+    exposures: DataFrame, events: DataFrame, revenue_event: str = PURCHASE
 ) -> DataFrame:
     """Each arm's Kaplan-Meier curve of days from the first mark to the first conversion.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from twoarm.frames import named, shuffle_partitions, sums, with_constants
+from twoarm.frames import broadcast_if_small, named, shuffle_partitions, sums, with_constants
 from twoarm.functions.money import in_units
 from twoarm.functions.statistics import exact
 from twoarm.operators.conversions import with_conversions
@@ -85,7 +85,7 @@ def revenue_randomisation_test(
     amounts = materialize(
         users.groupBy(*named(pool="audience"), "revenue_micros").agg(*named(**ARM_SIZES))
     )
-    observed = (
+    observed = broadcast_if_small(
         amounts.groupBy("pool")
         .agg(*named(**_HISTOGRAM_TOTALS))
         .where(HAS_BOTH_ARMS)

@@ -14,6 +14,7 @@ from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files
 from twoarm.jobs.upgrade import upgrade_store
 from twoarm.operators.assignment import assign_arms
+from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, PURCHASE
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.metrics import DEFAULT_ALPHA
 from twoarm.plans.catalog import QUERIES
@@ -79,8 +80,8 @@ def assign(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def upgrade(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite exposure tables of earlier layouts into one compact store."""
-    upgrade_store([spark.read.parquet(table) for table in options.tables], options.store)
+    """Rewrite stored tables of earlier layouts into one compact store."""
+    upgrade_store(map(spark.read.parquet, options.tables), options.store, options.log)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     upgrading = add(upgrade)
     upgrading.add_argument("tables", nargs="+", help="Parquet tables, each in one layout")
     upgrading.add_argument("--store", required=True, help="folder of the compact store")
+    upgrading.add_argument("--log", choices=LOG_NAMES, default=EXPOSURE_LOG)
 
     summaries = (f"{name}\n    {inspect.getdoc(plan)}" for name, plan in QUERIES.items())
     querying = add(
@@ -136,7 +138,7 @@ def _add_file_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--audiences", required=True, nargs="+")
     parser.add_argument("--days", required=True, help="file days of the exposure log", **days)
     parser.add_argument("--outcome-days", help="file days of the outcome log, if others", **days)
-    parser.add_argument("--revenue-event", default="purchase", help="the event that converts")
+    parser.add_argument("--revenue-event", default=PURCHASE, help="the event that converts")
     parser.add_argument("--refresh", action="store_true", help="parse changed files again")
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 200_000
+_TASKS_PER_LANE = 512
 
 
 def named(**formulas: str) -> list[Column]:
@@ -33,6 +34,13 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_lanes(frame: DataFrame, *keys: str) -> GroupedData:
+    """Group for the first of two aggregations, lest one task merge the sketches of all others."""
+    return frame.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_LANE} AS lane").groupBy(
+        *keys, "lane"
+    )
+
+
 def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
     """Fetch settings or a summary whole, and fail clearly if it is too large to be either."""
     rows = frame.take(max_rows + 1)

@@ -11,6 +11,7 @@ from twoarm.frames import local_frame, named
 from twoarm.operators.cleaning import (
     EXPOSURE_LOG,
     OUTCOME_LOG,
+    PURCHASE,
     clean_exposures,
     clean_outcomes,
     from_files,
@@ -29,7 +30,7 @@ _MONEY_COLUMNS = {EXPOSURE_LOG: "cost_micros", OUTCOME_LOG: "revenue_micros"}
 class LogStore:
     """The cleaned days of both logs below ``root``; outcomes are kept for one revenue event."""
 
-    def __init__(self, spark: SparkSession, root: str, revenue_event: str = "purchase"):
+    def __init__(self, spark: SparkSession, root: str, revenue_event: str = PURCHASE):
         self.spark = spark
         self.revenue_event = revenue_event
         self.exposures = DayStore.of_exposures(spark, root)

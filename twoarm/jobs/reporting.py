@@ -11,9 +11,7 @@ from twoarm.functions.literals import array_of, is_in, lookup
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.upgrade import combine_layouts
 from twoarm.operators.cleaning import (
-    EXPOSURE_LOG,
     LOG_NAMES,
-    OUTCOME_LOG,
     clean_exposures,
     clean_outcomes,
     from_files,

@@ -1,6 +1,6 @@
-"""Bring exposure days that were stored in older layouts to one compact schema.
+"""Bring days that were stored in older layouts to one compact schema per log.
 
-Their raw files are gone and most hold only hashed ids, so the compact schema has no ``user_id``.
+Their raw files are gone and most hold only hashed ids, so the compact schemas have no ``user_id``.
 """
 
 from collections.abc import Iterable
@@ -10,56 +10,70 @@ from pyspark.sql import DataFrame
 
 from twoarm.functions.hashing import user_key
 from twoarm.functions.parsing import parse_time
+from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.sources.day_store import DayStore
 
-COMPACT_SCHEMA = """audience string, file_day date, ts bigint, user_key bigint, is_test boolean,
-    campaign_id bigint, cost_micros bigint, event_type string"""
-
 _NUMBER = dict.fromkeys(("int", "bigint", "double"), "try_cast({} AS bigint)".format)
+_TIME = {
+    "string": lambda text: f"unix_seconds({parse_time(text)})",
+    "timestamp": "unix_seconds({})".format,
+    **_NUMBER,
+}
+_ARM = {"string": "{} <=> 'test'".format, "boolean": str}
 
 # For each compact column: the names it was stored under, and how to convert each stored type.
-_HISTORY = {
+_SHARED_COLUMNS = {
     "audience": (["audience"], {"string": str}),
     "file_day": (["file_day"], {"date": str}),
-    "ts": (
-        ["ts"],
-        {
-            "string": lambda text: f"unix_seconds({parse_time(text)})",
-            "timestamp": "unix_seconds({})".format,
-            **_NUMBER,
-        },
-    ),
+    "ts": (["ts"], _TIME),
     "user_key": (["user_key", "user_hash", "user_id"], {"string": user_key, "bigint": str}),
-    "is_test": (["is_test", "ab_test_group"], {"string": "{} <=> 'test'".format, "boolean": str}),
-    "campaign_id": (["campaign_id"], _NUMBER),
-    "cost_micros": (["cost_micros", "cost_eur"], _NUMBER),
-    "event_type": (["event_type"], {"string": str}),
 }
+_COMPACT_COLUMNS = {
+    EXPOSURE_LOG: {
+        **_SHARED_COLUMNS,
+        "is_test": (["is_test", "ab_test_group"], _ARM),
+        "campaign_id": (["campaign_id"], _NUMBER),
+        "cost_micros": (["cost_micros", "cost_eur"], _NUMBER),
+        "event_type": (["event_type"], {"string": str}),
+    },
+    OUTCOME_LOG: {
+        **_SHARED_COLUMNS,
+        "revenue_micros": (["revenue_micros", "revenue_eur"], _NUMBER),
+        "upstream_deduped": (
+            ["upstream_deduped", "appsflyer_deduplicated"],
+            {"boolean": "{} IS TRUE".format},
+        ),
+    },
+}
+_IF_ABSENT = {"upstream_deduped": "false"}
 
 
-def to_compact_layout(stored: DataFrame) -> DataFrame:
+def to_compact_layout(stored: DataFrame, log_name: str = EXPOSURE_LOG) -> DataFrame:
     """Convert by the stored schema, column by column; keep every row and drop unknown columns.
 
     A table that is compact already comes back as it is: a hash is never hashed again.
     """
     types = dict(stored.dtypes)
     columns = []
-    for target, (names, conversions) in _HISTORY.items():
-        source = next((name for name in names if types.get(name) in conversions), None)
-        if source is None:
+    for target, (names, conversions) in _COMPACT_COLUMNS[log_name].items():
+        found = (conversions[types[name]](name) for name in names if types.get(name) in conversions)
+        value = next(found, _IF_ABSENT.get(target))
+        if value is None:
             raise ValueError(f"unknown layout: nothing in {stored.dtypes} gives {target}")
-        columns.append(f"{conversions[types[source]](source)} AS {target}")
+        columns.append(f"{value} AS {target}")
     return stored.selectExpr(*columns)
 
 
-def combine_layouts(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of stored tables of any mix of layouts, as ``COMPACT_SCHEMA``."""
-    return reduce(DataFrame.union, map(to_compact_layout, tables))
+def combine_layouts(tables: Iterable[DataFrame], log_name: str = EXPOSURE_LOG) -> DataFrame:
+    """All rows of one log's stored tables, of any mix of layouts, in the compact schema."""
+    return reduce(DataFrame.union, (to_compact_layout(table, log_name) for table in tables))
 
 
-def upgrade_store(tables: Iterable[DataFrame], root: str) -> DataFrame:
+def upgrade_store(
+    tables: Iterable[DataFrame], root: str, log_name: str = EXPOSURE_LOG
+) -> DataFrame:
     """Write the tables to a compact store by audience and day, and return what it holds."""
-    rows = combine_layouts(tables)
-    store = DayStore(rows.sparkSession, root, COMPACT_SCHEMA)
+    rows = combine_layouts(tables, log_name)
+    store = DayStore(rows.sparkSession, root, rows.schema.toNullable().toDDL())
     store.write(rows)
     return store.read()

@@ -58,10 +58,15 @@ class UserLedger:
         """
         return with_standing(self._users.read())
 
-    def users_merged_in(self, batch: int) -> DataFrame:
-        """The ``users`` whose rows the last batch wrote."""
+    def users_written_in(self, batch: int) -> DataFrame:
+        """The rows that the last batch put into ``users``."""
         return with_standing(self._users.changes(batch).where("NOT deleted"))
 
+    def users_replaced_in(self, batch: int) -> DataFrame:
+        """The rows of ``users`` that the last batch updated or deleted, as they were before."""
+        previous = self._users.records(among=self._users.changes(batch), before=batch)
+        return with_standing(previous.where("NOT deleted"))
+
     def merge(
         self, batch: int, exposures: DataFrame, outcomes: DataFrame, hot: HotKeys | None = None
     ) -> None:

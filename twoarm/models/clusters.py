@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import collect_small, named
 from twoarm.models.conversion import BROWSING_EVENTS
-from twoarm.operators.cleaning import ARM_NAME, is_event
+from twoarm.operators.cleaning import ARM_NAME, PURCHASE, is_event
 from twoarm.operators.conversions import AFTER_MARK, aggregate_events, in_days_before_mark
 from twoarm.operators.enrolment import enrolled_users
 from twoarm.operators.metrics import per_arm
@@ -17,7 +17,7 @@ _SETTLED_SHARE = 0.005
 
 
 def behaviour_clusters(
-    exposures: DataFrame, events: DataFrame, revenue_event: str = "purchase", clusters: int = 5
+    exposures: DataFrame, events: DataFrame, revenue_event: str = PURCHASE, clusters: int = 5
 ) -> DataFrame:
     """Give every enrolled user a ``cluster_id`` and that cluster's lift in the converter share.
 
@@ -55,11 +55,13 @@ def k_means(rows: DataFrame, axes: Sequence[str], start: str) -> str:
     summary = named(centre=centre, size="sum(weight)", joined="sum(if(stayed, 0, weight))")
     previous, current = "NULL", start
     for _ in range(_MAX_PASSES):
-        grouped = points.selectExpr("*", f"{current} AS cluster", f"cluster <=> {previous} AS stayed")
+        grouped = points.select("*", *named(cluster=current, stayed=f"cluster <=> {previous}"))
         groups = collect_small(grouped.groupBy("cluster").agg(*summary), "clusters")
-        moved, everyone = sum(group.joined for group in groups), sum(group.size for group in groups)
-        if moved <= _SETTLED_SHARE * everyone:
+        if not groups:
             break
+        # Whoever has just moved was not nearest to their own centre in the previous grouping.
+        if sum(g.joined for g in groups) <= _SETTLED_SHARE * sum(g.size for g in groups):
+            return previous
         previous, current = current, _nearest({g.cluster: g.centre for g in groups}, axes)
     return current
 

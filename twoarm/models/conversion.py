@@ -11,7 +11,7 @@ from twoarm.frames import collect_small, local_frame, named
 from twoarm.functions.literals import array_of
 from twoarm.functions.times import DAY, WEEK
 from twoarm.models.logistic import fit_logistic
-from twoarm.operators.cleaning import ARM_NAME, is_event
+from twoarm.operators.cleaning import ARM_NAME, PURCHASE, is_event
 from twoarm.operators.conversions import (
     AFTER_MARK,
     BEFORE_MARK,
@@ -42,7 +42,7 @@ _SCORED_USER = ("user_id", f"{ARM_NAME} AS arm", "converted", "fold")
 
 
 def user_histories(
-    users: DataFrame, events: DataFrame, revenue_event: str = "purchase"
+    users: DataFrame, events: DataFrame, revenue_event: str = PURCHASE
 ) -> DataFrame:
     """Add model inputs to rows of ``user_id`` and ``mark_ts``.
 
@@ -137,7 +137,7 @@ class ConversionModel:
 
 
 def propensity_scores(
-    exposures: DataFrame, events: DataFrame, model_path: str, revenue_event: str = "purchase"
+    exposures: DataFrame, events: DataFrame, model_path: str, revenue_event: str = PURCHASE
 ) -> DataFrame:
     """Score every enrolled user's chance of converting without ads, and save the model."""
     histories = _enrolled_histories(exposures, events, revenue_event)
@@ -147,7 +147,7 @@ def propensity_scores(
 
 
 def lift_scores(
-    exposures: DataFrame, events: DataFrame, model_path: str, revenue_event: str = "purchase"
+    exposures: DataFrame, events: DataFrame, model_path: str, revenue_event: str = PURCHASE
 ) -> DataFrame:
     """Score how much ads raise each enrolled user's chance of converting, and save the model."""
     histories = _enrolled_histories(exposures, events, revenue_event)
@@ -174,7 +174,7 @@ def gain_curve(scores: DataFrame) -> DataFrame:
 
 
 def adjusted_odds_ratios(
-    exposures: DataFrame, events: DataFrame, revenue_event: str = "purchase"
+    exposures: DataFrame, events: DataFrame, revenue_event: str = PURCHASE
 ) -> DataFrame:
     """How much ads raise the odds of converting when activity before enrolment is held constant."""
     prior, purchase = in_days_before_mark(), is_event(revenue_event)

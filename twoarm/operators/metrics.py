@@ -82,6 +82,9 @@ ARM_OUTCOMES = {
 }
 TOTAL_SPEND = {"spend_micros": total_micros("spend_micros")}
 TOTALS = (*ARM_SIZES, *ARM_OUTCOMES, *TOTAL_SPEND)
+TOTALS_SCHEMA = ", ".join(
+    f"{total} {'decimal(38, 0)' if total.endswith('micros') else 'bigint'}" for total in TOTALS
+)
 
 
 def arm_totals(users: DataFrame, by: Sequence[str] = (), **extra: str) -> DataFrame:

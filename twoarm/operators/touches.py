@@ -1,4 +1,4 @@
-"""Match purchases to the last paid touch before them: an as-of join."""
+"""Find the last paid touch before a moment: an as-of join."""
 
 from collections.abc import Sequence
 
@@ -9,21 +9,21 @@ from twoarm.functions.times import period
 
 
 def with_last_touch(
-    purchases: DataFrame,
+    moments: DataFrame,
     touches: DataFrame,
     lookback_seconds: int,
     user: str = "user_key",
     details: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the purchases with a touch 1 to ``lookback_seconds`` earlier, and add the latest one.
+    """Keep the moments with a touch 1 to ``lookback_seconds`` earlier, and add the latest one.
 
-    The touch comes as ``touch_ts`` and its ``details`` columns, which take their least value
-    among the touches of that second.
+    ``moments`` has one row per user and second. The touch comes as ``touch_ts`` and its
+    ``details`` columns, which take their least value among the touches of that second.
 
-    No purchase is paired with more than one touch. Both are sorted onto one timeline per user
-    and period of the lookback's length, and touches are entered in the next period too. Touches
-    are first reduced to one per second, so even a flooding id has a timeline of bounded length
-    as long as the caller has summed identical purchases.
+    No moment is paired with more than one touch. Both are sorted onto one timeline per user and
+    period of the lookback's length, where touches are entered in the next period too. Touches
+    are first reduced to one per second, so the lookback alone bounds the length of a timeline,
+    however many rows a flooding id has.
     """
     own_period = period("ts", lookback_seconds)
     touch = ", ".join(["ts AS touch_ts", *(f"min({column}) AS {column}" for column in details)])
@@ -32,12 +32,12 @@ def with_last_touch(
         .agg(*named(touch=f"struct({touch})"))
         .selectExpr("*", f"explode(array({own_period}, {own_period} + 1)) AS period")
     )
-    timeline = purchases.selectExpr("*", f"{own_period} AS period").unionByName(
+    timeline = moments.selectExpr("*", f"{own_period} AS period").unionByName(
         entries, allowMissingColumns=True
     )
     earlier = f"PARTITION BY {user}, period ORDER BY ts, touch IS NOT NULL ROWS UNBOUNDED PRECEDING"
     return (
         timeline.selectExpr("*", f"last(touch) IGNORE NULLS OVER ({earlier}) AS latest")
         .where(f"touch IS NULL AND ts - latest.touch_ts <= {lookback_seconds}")
-        .selectExpr(*purchases.columns, "latest.*")
+        .selectExpr(*moments.columns, "latest.*")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.analysis import approximations
-from twoarm.operators.cleaning import revenue_events
+from twoarm.operators.cleaning import PURCHASE, revenue_events
 from twoarm.scratch import scratch_folder
 from twoarm.sources.tables import Tables
 
@@ -32,5 +32,5 @@ def sampled_lift_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     exposures, events = approximations.write_user_sample(
         tables.exposures(), tables.events(), scratch_folder(spark, "sample"), share=0.1
     )
-    rates = approximations.converter_rates(exposures, revenue_events(events, "purchase"))
+    rates = approximations.converter_rates(exposures, revenue_events(events, PURCHASE))
     return rates.withColumnRenamed("users", "sampled_users")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twoarm.jobs.ingestion import DAY_KEYS, LogStore
 from twoarm.jobs.quarantine import quarantine
 from twoarm.jobs.upgrade import upgrade_store
-from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, clean_events
+from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, PURCHASE, clean_events
 from twoarm.operators.dedup import collapse_repeats, drop_close_repeats
 from twoarm.operators.enrolment import of_marked_users
 from twoarm.scratch import scratch_folder
@@ -88,7 +88,7 @@ def load_exposures(
 def load_outcomes(
     spark: SparkSession,
     data_dir: str,
-    revenue_event: str = "purchase",
+    revenue_event: str = PURCHASE,
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store everyone's cleaned revenue events, and return those of users marked in any audience."""

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.jobs import reporting
-from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
+from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, PURCHASE
 from twoarm.operators.metrics import METRICS
 from twoarm.operators.report import campaign_report, lift_report
 from twoarm.operators.segments import Segments
 from twoarm.scratch import scratch_folder
 from twoarm.settings import DayRange, ReportSettings
 from twoarm.sources import exports
-from twoarm.sources.tables import PURCHASE, Tables
+from twoarm.sources.tables import Tables
 
 # The tables hold one customer's logs and do not name the customer.
 CUSTOMER = "advertiser"

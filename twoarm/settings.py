@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from twoarm.operators.cleaning import PURCHASE
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.metrics import DEFAULT_ALPHA
 
@@ -53,7 +54,7 @@ class ReportSettings:
     customer: str
     audiences: Sequence[str]
     days: DayRange
-    revenue_event: str = "purchase"
+    revenue_event: str = PURCHASE
     outcome_days: DayRange | None = None
     groups: Mapping[str, Sequence[int]] = field(default_factory=dict)
     per_campaign: bool = False

@@ -156,12 +156,12 @@ class KeyedTable(BatchFolders):
     def read(self) -> DataFrame:
         return self.records().where("NOT deleted").drop("deleted", "batch")
 
-    def records(self, among: DataFrame | None = None) -> DataFrame:
+    def records(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Each key's last row, also if it was ``deleted``, and the ``batch`` that wrote it.
 
         ``among`` narrows the keys, none of them null, before the latest rows are picked.
         """
-        current = self.batches()
+        current = self.batches(before)
         rows = self._scan(current, self._stored_schema)
         if among is not None:
             rows = rows.join(among, self.keys, "left_semi")

@@ -8,6 +8,7 @@ from twoarm.operators.cleaning import (
     EXPOSURE_LOG,
     LOG_NAMES,
     OUTCOME_LOG,
+    PURCHASE,
     clean_events,
     clean_exposures,
     clean_outcomes,
@@ -35,7 +36,6 @@ SCHEMAS = {
 }
 
 STORED_EXPOSURE_TABLES = ("stored_marks_old", "stored_marks")
-PURCHASE = "purchase"
 _BYTES_PER_CORE_AND_TRIGGER = 256 * 1024**2
 
 

@@ -116,7 +116,7 @@ class ControlLeaks(StreamingJob):
             touches = rows.where(IS_TOUCH).selectExpr("*", "cost_micros AS revenue_micros")
             ledger = UserLedger(rows.sparkSession, f"{self.root}/ledger")
             ledger.merge(batch, rows.where(control_mark), touches)
-            leaking = ledger.users_merged_in(batch).where(f"changed_in = {batch} AND conversions > 0")
+            leaking = ledger.users_written_in(batch).where(f"changed_in = {batch} AND conversions > 0")
             alerts = leaking.selectExpr(
                 "user_id",
                 "mark_ts AS control_ts",

@@ -17,7 +17,7 @@ class StreamingJob(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, *logs: DataFrame, every: str = "1 minute") -> StreamingQuery:
+    def start(self, *logs: DataFrame, every: str = "15 minutes") -> StreamingQuery:
         """Keep running, taking in new rows at the given interval."""
         return self._resumable(*logs).trigger(processingTime=every).start()
 

@@ -3,38 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from twoarm.frames import sums
 from twoarm.jobs.user_ledger import UserLedger
-from twoarm.operators.cleaning import IS_MARK, IS_SPEND, clean_exposures, clean_outcomes
-from twoarm.operators.metrics import HAS_BOTH_ARMS, METRICS_SCHEMA, arm_totals, lift_metrics
+from twoarm.operators.cleaning import IS_MARK, IS_SPEND, PURCHASE, clean_exposures, clean_outcomes
+from twoarm.operators.metrics import (
+    HAS_BOTH_ARMS,
+    METRICS_SCHEMA,
+    TOTALS,
+    TOTALS_SCHEMA,
+    arm_totals,
+    lift_metrics,
+)
 from twoarm.sources.batch_tables import BatchTable
 from twoarm.streaming.job import StreamingJob
 
 
 class LiftMonitor(StreamingJob):
-    """Merges each batch into a ``UserLedger`` and stores the report that follows from it.
+    """Merges each batch into a ``UserLedger`` and moves the stored report by what changed.
 
     A purchase may arrive before its user's mark, a late mark may move the first one, and a mark
     in the other arm withdraws the user with their conversions and spend.
     """
 
-    def __init__(self, spark: SparkSession, root: str, revenue_event: str = "purchase"):
+    def __init__(self, spark: SparkSession, root: str, revenue_event: str = PURCHASE):
         super().__init__(spark, root)
         self.revenue_event = revenue_event
-        self._reports = BatchTable(spark, f"{root}/report", METRICS_SCHEMA)
+        self._ledger = UserLedger(spark, f"{root}/ledger")
+        self._totals = BatchTable(spark, f"{root}/totals", TOTALS_SCHEMA)
+        self._report = BatchTable(spark, f"{root}/report", METRICS_SCHEMA)
 
     def writer(self, exposure_log: DataFrame, outcome_log: DataFrame) -> DataStreamWriter:
-        exposures = clean_exposures(exposure_log).where(f"{IS_MARK} OR {IS_SPEND}")
+        exposures = (
+            clean_exposures(exposure_log)
+            .where(f"{IS_MARK} OR {IS_SPEND}")
+            .selectExpr("user_id", "ts", "is_test", "event_type", "cost_micros")
+        )
         outcomes = clean_outcomes(outcome_log, self.revenue_event)
-        feed = exposures.selectExpr("user_id", "ts", "is_test", "event_type", "cost_micros").unionByName(
+        feed = exposures.unionByName(
             outcomes.selectExpr("user_id", "ts", "revenue_micros"), allowMissingColumns=True
         )
         return feed.writeStream.foreachBatch(self._refresh)
 
     def report(self) -> DataFrame:
         """The latest report: one row of 27 metrics, or none while an arm is empty."""
-        return self._reports.read()
+        return self._report.read()
 
     def _refresh(self, rows: DataFrame, batch: int) -> None:
-        ledger = UserLedger(rows.sparkSession, f"{self.root}/ledger")
-        ledger.merge(batch, rows.where("event_type IS NOT NULL"), rows.where("event_type IS NULL"))
-        self._reports.replace(batch, lift_metrics(arm_totals(ledger.users()).where(HAS_BOTH_ARMS)))
+        self._ledger.merge(batch, rows, rows.where("event_type IS NULL"))
+        gained = arm_totals(self._ledger.users_written_in(batch))
+        lost = arm_totals(self._ledger.users_replaced_in(batch))
+        terms = (
+            self._totals.read(before=batch)
+            .unionByName(gained)
+            .unionByName(lost.selectExpr(*(f"-{total} AS {total}" for total in TOTALS)))
+        )
+        self._totals.replace(batch, terms.agg(*sums(*TOTALS)))
+        self._report.replace(batch, lift_metrics(self._totals.read().where(HAS_BOTH_ARMS)))

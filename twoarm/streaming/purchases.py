@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from twoarm.frames import named
 from twoarm.functions.times import DAY, period, utc_date
-from twoarm.operators.cleaning import IS_SPEND, clean_exposures, clean_outcomes
+from twoarm.operators.cleaning import IS_SPEND, PURCHASE, clean_exposures, clean_outcomes
 from twoarm.operators.dedup import GapRule
 from twoarm.operators.skew import repeat_rows
 from twoarm.operators.touches import with_last_touch
@@ -28,7 +28,7 @@ class PurchaseDedup(StreamingJob):
         self,
         spark: SparkSession,
         root: str,
-        revenue_event: str = "purchase",
+        revenue_event: str = PURCHASE,
         rule: GapRule | None = None,
     ):
         super().__init__(spark, root)
@@ -97,7 +97,7 @@ class TouchMatcher(StreamingJob):
         self,
         spark: SparkSession,
         root: str,
-        revenue_event: str = "purchase",
+        revenue_event: str = PURCHASE,
         lookback_seconds: int = DAY,
     ):
         super().__init__(spark, root)
@@ -126,10 +126,9 @@ class TouchMatcher(StreamingJob):
         purchases, touches = arrived.where("NOT is_touch"), arrived.where("is_touch")
         if self._feed.batches(before=batch):
             purchases, touches = self._affected_by(arrived)
-        matches = with_last_touch(
-            purchases.drop("is_touch"), touches, self.lookback_seconds, "user_id"
-        )
-        self._matches.merge(batch, matches)
+        moments = purchases.selectExpr("user_id", "ts").distinct()
+        touched = with_last_touch(moments, touches, self.lookback_seconds, "user_id")
+        self._matches.merge(batch, purchases.drop("is_touch").join(touched, ["user_id", "ts"]))
 
     def _affected_by(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All purchases whose match the new rows could change, and all touches they could match."""
