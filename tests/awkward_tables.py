@@ -45,7 +45,13 @@ COLUMNS = {
         **_SPEND,
         **_FILE,
     },
-    "stored_marks": {"ts": pa.int32(), "user_hash": _LONG, "ab_test_group": _FLAG, **_SPEND, **_FILE},
+    "stored_marks": {
+        "ts": pa.int32(),
+        "user_hash": _LONG,
+        "ab_test_group": _FLAG,
+        **_SPEND,
+        **_FILE,
+    },
     "audience_members": {"user_id": _TEXT, "audience": _TEXT},
     "audience_settings": {
         "setting_id": _LONG,
@@ -77,7 +83,8 @@ FILE_DAYS = [date(2020, 9, number) for number in (6, 10, 13, 14, 23)]
 AUDIENCES = ["plain", "plain", "007", "", "_a b+c/é=[1]*%20:'${x}'"]
 CAMPAIGNS = [1, 1, 2, 2, 3, 4, -5, 2**40, None]
 GROUPS = ["total", "North", "north", 'Vidéo, "premium"', "", " padded ", "two\nlines"]
-EVENTS = [*["purchase"] * 8, "app_open", "view_item", "add_to_cart", "subscribe", "Purchase", "", None]
+OTHER_EVENTS = ["app_open", "view_item", "add_to_cart", "subscribe", "Purchase", "", None]
+EVENTS = ["purchase"] * 8 + OTHER_EVENTS
 AMOUNTS = [*[5 * EURO] * 4, 7 * EURO, 990_000, 0, -5 * EURO, 10**13, None]
 FLOODER = device(1)
 ODD_VALID_IDS = [
@@ -260,12 +267,14 @@ class Inventor(random.Random):
             case bool():
                 return self.choice((str(value), str(value).lower(), str(value).upper()))
             case int():
-                return self.sometimes(f"{value}{self.choice(('', '.0'))}", "tbd", "1.5", " 1", "9" * 20)
+                digits = f"{value}{self.choice(('', '.0'))}"
+                return self.sometimes(digits, "tbd", "1.5", " 1", "9" * 20)
             case datetime():
                 spellings = (
                     value.isoformat().replace("+00:00", "Z"),
                     value.replace(tzinfo=None).isoformat(" "),
                     value.astimezone(timezone(timedelta(hours=-3.5))).isoformat(),
                 )
-                return self.sometimes(self.choice(spellings), "pending", "2020", "2020-09-31T25:61:00Z")
+                unreadable = ("pending", "2020", "2020-09-31T25:61:00Z")
+                return self.sometimes(self.choice(spellings), *unreadable)
         return value or ""

@@ -90,7 +90,8 @@ def snapshot(folder):
 
 def rows_of(frame, *columns):
     """A result as a sorted list of tuples."""
-    return _sorted(tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect())
+    chosen = frame.selectExpr(*columns) if columns else frame
+    return _sorted(map(tuple, chosen.collect()))
 
 
 def by_key(frame, key):

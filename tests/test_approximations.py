@@ -91,7 +91,8 @@ def test_order_value_quantiles(spark, data_dir):
 
 def test_heavy_devices_among_far_more_ids_than_the_sketch_tracks(spark):
     rows_per_id = {-1: 300_000, -2: 1_001, -3: 499}
-    number = "CASE WHEN id < 300000 THEN -1 WHEN id < 301001 THEN -2 WHEN id < 301500 THEN -3 ELSE id END"
+    number = """CASE WHEN id < 300000 THEN -1 WHEN id < 301001 THEN -2
+                     WHEN id < 301500 THEN -3 ELSE id END"""
     ids = spark.range(1_000_000).selectExpr(f"lpad({number}, 36, ' ') AS user_id").repartition(8)
     log = ids.union(spark.range(5_000).selectExpr("'too short'"))
 
@@ -102,7 +103,7 @@ def test_heavy_devices_among_far_more_ids_than_the_sketch_tracks(spark):
         assert 0 <= row.estimated_rows - rows_per_id[number] <= 500
 
 
-def test_a_sample_keeps_whole_histories_of_the_same_users_in_both_logs(spark, awkward_dir, tmp_path):
+def test_a_sample_keeps_whole_histories_in_both_logs(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     logs = tables.exposures(), tables.events()
     samples = write_user_sample(*logs, str(tmp_path), share=0.3)
@@ -129,8 +130,8 @@ def test_the_bootstrap_agrees_with_plain_resampling_and_repeats(spark, strained_
     (total,) = run_sql(data_dir, LIFT_REPORT_TOTAL).to_pylist()
     generator = np.random.default_rng(0)
     means = {
-        arm: generator.choice(np.sort(members.revenue_micros) / EURO, (10_000, len(members))).mean(1)
-        for arm, members in users.groupby("arm")
+        arm: generator.choice(np.sort(revenue) / EURO, (10_000, len(revenue))).mean(axis=1)
+        for arm, revenue in users.groupby("arm").revenue_micros
     }
     values = (means["test"] - means["control"]) * total["test_users"] / total["ad_spend"]
 
@@ -139,12 +140,14 @@ def test_the_bootstrap_agrees_with_plain_resampling_and_repeats(spark, strained_
     assert found.std_error == pytest.approx(values.std(), rel=0.15)
     assert 0.005 < (values < found.iroas_low).mean() < 0.06
     assert 0.94 < (values < found.iroas_high).mean() < 0.995
-    assert inference.bootstrap_iroas(strained_spark, data_dir).first() == pytest.approx(found, rel=1e-12)
+    again = inference.bootstrap_iroas(strained_spark, data_dir).first()
+    assert again == pytest.approx(found, rel=1e-12)
 
 
 def test_the_bootstrap_needs_both_arms_and_spend_but_no_more(spark):
     def interval(rows):
-        return rows_of(bootstrap_iroas(exposures_of(spark, rows), purchases_of(spark, [event(1, 5)])))
+        logs = exposures_of(spark, rows), purchases_of(spark, [event(1, 5)])
+        return rows_of(bootstrap_iroas(*logs))
 
     rows = [mark(2, "control"), mark(1, "test"), touch(1, "test", 0, 2 * EURO)]
     assert interval(rows) == [(500, 2.0, 0.5, 0.0, 0.5, 0.5)]
@@ -164,8 +167,8 @@ def test_the_randomisation_test_agrees_with_all_relabellings(spark):
         for user, revenue in enumerate(test + control):
             marks.append(mark(user, "test" if user < len(test) else "control", audience=name))
             purchases.append(event(user, 1, int(revenue * EURO), audience=name))
-    tests = revenue_randomisation_test(exposures_of(spark, marks), purchases_of(spark, purchases), 20_000)
-    found = by_key(tests, "audience")
+    logs = exposures_of(spark, marks), purchases_of(spark, purchases)
+    found = by_key(revenue_randomisation_test(*logs, replicates=20_000), "audience")
 
     assert set(found) == set(audiences) - {"one arm"}
     for name, row in found.items():

@@ -90,8 +90,9 @@ def test_invalid_settings_are_reported_and_skipped(spark, caplog):
         (6, "a", RESHUFFLE, 0.2, date(2600, 1, 1), None),
     ]
     members = local_frame(spark, [(device(1), "a")] * 2, SCHEMAS["audience_members"])
+    table = local_frame(spark, rows, SCHEMAS["audience_settings"])
     with caplog.at_level(logging.WARNING, "twoarm"):
-        assigned = assign_by_setting(members, local_frame(spark, rows, SCHEMAS["audience_settings"]))
+        assigned = assign_by_setting(members, table)
 
     score = plain_score(device(1), choose_salt(beyond_signed_range))
     assert rows_of(assigned, "setting_id", "score") == [(1, score)]

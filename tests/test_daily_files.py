@@ -114,7 +114,8 @@ def test_the_latest_delivery_is_laid_out_line_for_line(spark, tmp_path):
 
 
 def test_a_large_delivery_is_written_and_read_in_parts(spark, tmp_path):
-    archive = archive_of(spark, [(0, 0, [f"x,{number}" for number in range(100)]), (1, 0, ["y,100"])])
+    many_lines = [f"x,{number}" for number in range(100)]
+    archive = archive_of(spark, [(0, 0, many_lines), (1, 0, ["y,100"])])
     archive.lay_out(archive.latest(), str(tmp_path), lines_per_part=30)
 
     assert len(list(tmp_path.glob(f"a/{OUTCOME_LOG}/20190101.csv.gz/*.gz"))) == 4

@@ -48,7 +48,8 @@ def test_times_are_read_as_utc_in_any_session_zone(strained_spark):
         "1969-12-31T23:59:59.5Z": -1,
     }
     unreadable = ["", "pending", "2020", "2020-09-31T25:61:00Z", " 2020-09-03T12:00:00Z", None]
-    assert_maps(strained_spark, f"unix_seconds({parse_time('x')})", cases | dict.fromkeys(unreadable))
+    cases |= dict.fromkeys(unreadable)
+    assert_maps(strained_spark, f"unix_seconds({parse_time('x')})", cases)
 
 
 def test_integers_may_end_in_a_zero_fraction(spark):

@@ -27,10 +27,10 @@ from twoarm.sources.tables import Tables
 
 BEHAVIOUR = ["app_open", "view_item", "add_to_cart", "purchase"]
 _RECENT = "ts >= mark_ts - 14 * 86400"
+_COUNTS = (f"count(ts) FILTER ({_RECENT} AND partner_event = '{e}') AS {e}" for e in BEHAVIOUR)
 HISTORIES = f"""
     SELECT u.user_id, is_test, conversions > 0 AS has_converted, count(ts) AS history_rows,
-           count(ts) FILTER ({_RECENT}) AS prior_rows,
-           {", ".join(f"count(ts) FILTER ({_RECENT} AND partner_event = '{e}') {e}" for e in BEHAVIOUR)}
+           count(ts) FILTER ({_RECENT}) AS prior_rows, {", ".join(_COUNTS)}
     FROM {USERS} u LEFT JOIN {EVENTS} e ON e.user_id = u.user_id AND ts < mark_ts GROUP BY ALL"""
 
 
@@ -41,8 +41,8 @@ def with_histories(result, data_dir):
 
 
 def area_under_roc(scores, labels):
-    positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].mean() - (positives + 1) / 2) / negatives
 
 
 def persuadable_test(users=4000):
@@ -63,17 +63,20 @@ def test_odds_ratios_are_the_maximum_likelihood_fit(spark, sample_dir, awkward_d
     users = run_sql(data_dir, HISTORIES).to_pandas()
     fit = targeting.adjusted_odds_ratio(spark, data_dir).toPandas()
 
-    x = np.column_stack([np.ones(len(users)), users.is_test, np.log1p(users[["prior_rows", "purchase"]])])
+    activity = np.log1p(users[["prior_rows", "purchase"]])
+    x = np.column_stack([np.ones(len(users)), users.is_test, activity])
     chance = 1 / (1 + np.exp(-x @ fit.coefficient))
     information = x.T * (chance * (1 - chance)) @ x
     assert list(fit.term) == ["intercept", "is_test", "prior_events", "prior_purchases"]
     assert x.T @ (users.has_converted - chance) == pytest.approx(0, abs=1e-8)
-    assert list(fit.std_error) == pytest.approx(np.sqrt(np.diag(np.linalg.inv(information))), rel=1e-7)
+    variances = np.diag(np.linalg.inv(information))
+    assert list(fit.std_error) == pytest.approx(np.sqrt(variances), rel=1e-7)
     assert list(fit.odds_ratio) == pytest.approx(np.exp(fit.coefficient))
 
 
 def test_models_fitted_together_do_not_affect_each_other(spark):
-    rows = local_frame(spark, [(0, 1, 3), (0, 0, 1), (1, 1, 1), (1, 0, 9)], "fold int, y int, n int")
+    counts = [(0, 1, 3), (0, 0, 1), (1, 1, 1), (1, 0, 9)]
+    rows = local_frame(spark, counts, "fold int, y int, n int")
     fits = fit_logistic(rows, "y", ["1"], weights=["n * (1 - fold)", "n * fold", "0"])
     assert [fit.coefficients[0] for fit in fits] == pytest.approx([np.log(3), -np.log(9), 0])
     assert [fit.weight for fit in fits] == [4, 10, 0]
@@ -87,7 +90,8 @@ def test_propensity_is_calibrated_and_beats_counting_events(spark, sample_dir):
     assert (users.converted == users.has_converted).all()
     assert list(users.fold.value_counts(normalize=True)) == pytest.approx([0.2] * 5, abs=0.01)
     assert control.score.mean() == pytest.approx(control.converted.mean(), abs=0.005)
-    learned, counted = (area_under_roc(control[c], control.converted) for c in ("score", "history_rows"))
+    learned = area_under_roc(control.score, control.converted)
+    counted = area_under_roc(control.history_rows, control.converted)
     assert learned > counted
 
 
@@ -111,7 +115,8 @@ def test_lift_scores_find_the_persuadable_and_a_saved_model_scores_alike(spark,
     new_users = enrolled_users(exposures, "user_id").select("user_id", "mark_ts")
     model = conversion.ConversionModel.load(spark, str(tmp_path))
     histories = conversion.user_histories(new_users, events)
-    assert rows_of(histories, "user_id", model.chance("test")) == rows_of(scores, "user_id", "p_test")
+    rescored = rows_of(histories, "user_id", model.chance("test"))
+    assert rescored == rows_of(scores, "user_id", "p_test")
 
 
 def test_a_propensity_never_depends_on_its_own_fold_or_on_the_test_arm(spark, tmp_path):
@@ -162,7 +167,8 @@ def test_the_gain_curve_equals_cutting_a_sorted_list(strained_spark, size):
         expected.append((percent, len(top), len(test), len(control), sum(test), sum(control), gain))
 
     schema = "user_id string, lift_score double, arm string, converted boolean"
-    assert_same_rows(rows_of(conversion.gain_curve(local_frame(strained_spark, users, schema))), expected)
+    curve = conversion.gain_curve(local_frame(strained_spark, users, schema))
+    assert_same_rows(rows_of(curve), expected)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -183,7 +189,8 @@ def test_behaviour_clusters_are_settled_and_tighter_than_activity_bands(
     assert scatter(users.cluster_id) < scatter(users[BEHAVIOUR].sum(axis=1).clip(upper=4))
     assert users.groupby(BEHAVIOUR).cluster_id.nunique().max() == 1
     for _, cluster in users.groupby("cluster_id"):
-        test, control = (cluster.has_converted[arm].mean() for arm in (cluster.is_test, ~cluster.is_test))
+        test = cluster.has_converted[cluster.is_test].mean()
+        control = cluster.has_converted[~cluster.is_test].mean()
         assert cluster.cluster_lift.to_numpy() == pytest.approx(test - control, nan_ok=True)
 
 
@@ -192,7 +199,7 @@ def test_behaviour_clusters_are_settled_and_tighter_than_activity_bands(
     [([0.3], 0), ([0.1, 0.1, 0.11], 0), ([-1.0, 0.0, 1.0], 0.99), ([0.0, 2e4], 2e8 - 0.01)],
 )
 def test_shrinkage_with_equal_variances_has_a_closed_form(spark, estimates, between):
-    rows = local_frame(spark, [(value, 0.01) for value in estimates], "estimate double, variance double")
+    rows = local_frame(spark, [(e, 0.01) for e in estimates], "estimate double, variance double")
     mean = float(np.mean(estimates))
     expected = [(between, mean, mean + (e - mean) * between / (between + 0.01)) for e in estimates]
     assert_same_rows(rows_of(shrink(rows), "between_variance", "common", "shrunk"), expected)

@@ -15,18 +15,15 @@ from tests.support import (
     touch,
 )
 from twoarm.frames import local_frame
-from twoarm.operators.metrics import METRICS, TOTALS, lift_metrics
+from twoarm.operators.metrics import ARMS, METRICS, TOTALS, lift_metrics
 from twoarm.operators.report import lift_report
 from twoarm.operators.segments import Segments
-from twoarm.sources.tables import SCHEMAS
 
 
 def report(spark, exposures=example.EXPOSURES, events=example.EVENTS, groups=None, **options):
-    segments = None
-    if groups is not None:
-        entries = [(name, campaign) for name, listed in groups.items() for campaign in listed]
-        segments = Segments(local_frame(spark, entries, SCHEMAS["campaign_groups"]), True)
-    return lift_report(exposures_of(spark, exposures), purchases_of(spark, events), segments, **options)
+    segments = None if groups is None else Segments.of(spark, groups, per_campaign=True)
+    logs = exposures_of(spark, exposures), purchases_of(spark, events)
+    return lift_report(*logs, segments, **options)
 
 
 def metrics_of(spark, hypotheses=1, use_converters=False, **totals):
@@ -36,8 +33,7 @@ def metrics_of(spark, hypotheses=1, use_converters=False, **totals):
 
 
 def arms(**pairs):
-    sides = ("test", "control")
-    return {f"{arm}_{name}": value for name, pair in pairs.items() for arm, value in zip(sides, pair)}
+    return {f"{arm}_{name}": n for name, pair in pairs.items() for arm, n in zip(ARMS, pair)}
 
 
 def test_all_metrics_of_the_worked_example(spark, caplog):
@@ -56,20 +52,24 @@ def test_segments_of_the_worked_example(spark, caplog):
 
 
 def test_a_group_of_all_campaigns_equals_the_total(spark):
-    rows = by_key(report(spark, groups={"all": [1, 2, 3, 3], "none": [None]}), "segment")
+    rows = by_key(report(spark, groups={"all": [1, 2, 3, 3], "none": []}), "segment")
     assert [rows["all"][metric] for metric in METRICS] == [rows["total"][m] for m in METRICS]
     assert rows["all"].hypotheses == 2
     assert {rows["none"][metric] for metric in METRICS} == {None}
 
 
 def test_the_campaign_family_counts_spend_only_and_null_campaigns_but_not_removed_ones(spark):
-    extra = [touch(1, "test", 0, 5, campaign=8), mark(1, "test", campaign=None), mark(7, "test", 0, 9)]
+    extra = [
+        touch(1, "test", 0, 5, campaign=8),
+        mark(1, "test", campaign=None),
+        mark(7, "test", campaign=9),
+    ]
     campaigns = report(spark, example.EXPOSURES + extra, groups={}).where("campaign_id > 2")
     assert rows_of(campaigns, "segment", "hypotheses") == [("c_3", 5), ("c_8", 5)]
 
 
 @pytest.mark.parametrize("groups", [None, example.GROUPS])
-@pytest.mark.parametrize("exposures", [[], [mark(1, "test")], [mark(1, "test"), mark(1, "control")]])
+@pytest.mark.parametrize("exposures", [[], [mark(1, "test")], [mark(1, arm) for arm in ARMS]])
 def test_no_report_without_both_arms(spark, caplog, exposures, groups):
     with caplog.at_level(logging.WARNING, "twoarm"):
         assert report(spark, exposures, groups=groups).isEmpty()

@@ -101,7 +101,9 @@ def test_runs_in_one_pass_equal_the_same_runs_alone(spark, tmp_path, caplog):
     runs = {
         1: replace(SETTINGS, deduplication="gap", outcome_days=longer, alpha=0.9),
         2: replace(SETTINGS, audiences=["a", "b"], groups={}, per_campaign=False),
-        3: replace(SETTINGS, deduplication="collapse", outcome_days=longer, remove_contaminated=False),
+        3: replace(
+            SETTINGS, deduplication="collapse", outcome_days=longer, remove_contaminated=False
+        ),
         4: replace(SETTINGS, revenue_event="app_open", use_converters=True),
         5: replace(SETTINGS, audiences=["nobody"]),
     }
@@ -131,8 +133,10 @@ def test_awkward_segment_names_survive_the_export(spark, tmp_path):
 
 
 def test_a_report_too_wide_for_one_sheet_is_spread_over_several(spark, tmp_path):
-    rows = [mark(user, arm, campaign=c) for user, arm in enumerate(("test", "control")) for c in range(20)]
-    report = lift_report(exposures_of(spark, rows), purchases_of(spark, []), Segments(per_campaign=True))
+    arms = {1: "test", 2: "control"}
+    rows = [mark(user, arm, campaign=number) for user, arm in arms.items() for number in range(20)]
+    logs = exposures_of(spark, rows), purchases_of(spark, [])
+    report = lift_report(*logs, Segments(per_campaign=True))
     paths = exports.write_report(report, str(tmp_path / "wide.csv"), segments_per_sheet=8)
 
     assert paths == [str(tmp_path / name) for name in ("wide.csv", "wide.2.csv", "wide.3.csv")]

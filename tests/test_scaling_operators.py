@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate, combinations
 
 import pytest
 
 from tests.support import rows_of
-from twoarm.frames import broadcast_if_small, collect_small, local_frame
+from twoarm.frames import broadcast_if_small, collect_small, estimated_bytes, local_frame
 from twoarm.operators.components import connected_components
 from twoarm.operators.ordering import Ordered, Running
 from twoarm.operators.overlaps import close_overlaps, overlaps
@@ -45,14 +46,23 @@ def test_a_user_with_a_third_of_the_rows_is_spread_over_tasks(unaided, hot_time)
 
 
 def test_only_keys_that_matter_are_hot(unaided):
-    events = unaided.range(600_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    events = unaided.range(600_000).selectExpr(key)
     assert list(HotKeys.find(events, "key").parts) == [7]
     assert not HotKeys.find(events.limit(3000), "key").parts
     assert not HotKeys.find(events.limit(0), "key").parts
 
 
+def test_hot_keys_are_sought_however_large_an_input_is_thought_to_be(unaided):
+    numbers = unaided.range(200_000)
+    joined = reduce(lambda a, b: a.join(b, "id"), [numbers] * 4).selectExpr("id DIV 999999 AS key")
+    assert estimated_bytes(joined) > 2**64
+    assert list(HotKeys.find(joined, "key").parts) == [0]
+
+
 def test_counted_rows_are_repeated_by_several_tasks(unaided):
-    counted = local_frame(unaided, [("many", 100_001), ("one", 1), ("none", 0)], "x string, n bigint")
+    counts = [("many", 100_001), ("one", 1), ("none", 0)]
+    counted = local_frame(unaided, counts, "x string, n bigint")
     repeated = repeat_rows(counted, "n")
     assert rows_of(repeated.groupBy("x").count()) == [("many", 100_001), ("one", 1)]
     assert largest_share(repeated) < 1 / 4
@@ -92,13 +102,13 @@ def test_running_totals_cross_bands(strained_spark):
 
 
 def test_the_last_touch_equals_a_search_through_all_touches(spark):
-    chance = random.Random(0)
-    touches = [(chance.randrange(3), chance.randrange(-150, 150), chance.randrange(3)) for _ in range(90)]
+    pick = random.Random(0).randrange
+    touches = [(pick(3), pick(-150, 150), pick(3)) for _ in range(90)]
     purchases = [(user, second) for user in range(4) for second in range(-160, 160)]
 
     expected = []
     for user, second in purchases:
-        near = [(-ts, campaign) for by, ts, campaign in touches if by == user and 1 <= second - ts <= 10]
+        near = [(-ts, id_) for by, ts, id_ in touches if by == user and 1 <= second - ts <= 10]
         if near:
             expected.append((user, second, -min(near)[0], min(near)[1]))
 
@@ -113,7 +123,8 @@ def test_the_last_touch_equals_a_search_through_all_touches(spark):
 
 def test_overlaps_are_exact_when_bots_are_in_every_set(spark):
     chance = random.Random(0)
-    sets = {item: set(chance.sample(range(10, 300), chance.choice((0, 1, 8, 30)))) for item in range(30)}
+    sizes = (0, 1, 8, 30)
+    sets = {item: set(chance.sample(range(10, 300), chance.choice(sizes))) for item in range(30)}
     for item, users in sets.items():
         users.update({1, 2} if item % 3 else {1})
     expected = [

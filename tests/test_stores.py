@@ -127,18 +127,21 @@ def test_outcomes_are_stored_per_revenue_event(spark, tmp_path):
     stores = [LogStore(spark, str(tmp_path), name) for name in ("purchase", "sub/scribe")]
     for store in stores:
         store.load(OUTCOME_LOG, raw)
-    assert [rows_of(store.outcomes.read(), "revenue_micros") for store in stores] == [[(5,)], [(7,)]]
+    amounts = [rows_of(store.outcomes.read(), "revenue_micros") for store in stores]
+    assert amounts == [[(5,)], [(7,)]]
 
 
 def test_every_stored_layout_upgrades_to_the_same_rows(spark, tmp_path):
+    time = "2019-01-01 10:00:00.9"
     layouts = {
-        "ts string, user_id string, ab_test_group string": ("2019-01-01 10:00:00.9", device(1), "test"),
+        "ts string, user_id string, ab_test_group string": (time, device(1), "test"),
         "ts int, user_hash bigint, ab_test_group boolean": (epoch(0), KEY_OF_DEVICE_1, True),
         "ts int, user_id bigint, ab_test_group boolean": (epoch(0), KEY_OF_DEVICE_1, True),
     }
     rest = "campaign_id int, cost_eur double, event_type string, audience string, file_day date"
+    others = (3, 5.0, "mark", "a", day(0), "stray")
     tables = [
-        local_frame(spark, [(*row, 3, 5.0, "mark", "a", day(0), "x")], f"{start}, {rest}, stray string")
+        local_frame(spark, [row + others], f"{start}, {rest}, stray string")
         for start, row in layouts.items()
     ]
     upgraded = upgrade_store(tables, str(tmp_path))
@@ -149,6 +152,15 @@ def test_every_stored_layout_upgrades_to_the_same_rows(spark, tmp_path):
         to_compact_layout(upgraded.drop("ts"))
 
 
+def test_stored_outcomes_upgrade_with_or_without_the_flag(spark, tmp_path):
+    schema = "ts int, user_id string, revenue_eur double, audience string, file_day date"
+    plain = local_frame(spark, [(epoch(0), device(1), float("nan"), "a", day(0))], schema)
+    flagged = plain.selectExpr("*", "true AS appsflyer_deduplicated")
+    assert rows_of(upgrade_store([plain, flagged], str(tmp_path), OUTCOME_LOG)) == [
+        ("a", day(0), epoch(0), KEY_OF_DEVICE_1, None, flag) for flag in (False, True)
+    ]
+
+
 def test_a_batch_is_appended_once_and_only_when_complete(spark, tmp_path):
     def numbers(*values):
         return local_frame(spark, ([value] for value in values), "n int")

@@ -37,7 +37,10 @@ from twoarm.streaming.purchases import PurchaseDedup, TouchMatcher
 JOBS = {
     ExposureIngest: (
         [EXPOSURE_LOG],
-        {"daily_summary": streams_sql.STREAM_INGEST_EXPOSURES, "exposures": loading_sql.LOAD_EXPOSURES},
+        {
+            "daily_summary": streams_sql.STREAM_INGEST_EXPOSURES,
+            "exposures": loading_sql.LOAD_EXPOSURES,
+        },
     ),
     EnrolmentRegister: ([EXPOSURE_LOG], {"users": streams_sql.STREAM_ENROLMENT}),
     HourlySpend: ([EXPOSURE_LOG], {"hours": streams_sql.STREAM_HOURLY_SPEND}),
@@ -74,7 +77,8 @@ class Feed:
         return self.job_class(self.spark, str(self.folder / "job"))
 
     def streams(self):
-        return [Tables(self.spark, str(self.folder)).stream(name) for name in JOBS[self.job_class][0]]
+        log_names, _ = JOBS[self.job_class]
+        return [Tables(self.spark, str(self.folder)).stream(name) for name in log_names]
 
     def run(self, exposures=None, events=None):
         for name, rows in zip(LOG_NAMES, (exposures, events)):
@@ -171,7 +175,11 @@ def test_weekly_merges_insert_update_delete_resume_and_repeat(spark, tmp_path):
         return weeks, rows_of(weekly_users(ledger), *columns)
 
     assert merge(until=second) == ([first], [(device(user), 0, first, first) for user in (1, 2, 3)])
-    final = [(device(1), 1, first, second), (device(3), 0, first, first), (device(4), 1, third, third)]
+    final = [
+        (device(1), 1, first, second),
+        (device(3), 0, first, first),
+        (device(4), 1, third, third),
+    ]
     assert merge(until=date.max) == ([second, third], final)
 
     before = snapshot(tmp_path)

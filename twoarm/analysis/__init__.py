@@ -1,5 +1,5 @@
 """Questions around the report: can it be trusted, where does the lift come from, how sure is it?
 
-Unless a function says otherwise, ``exposures`` is the cleaned exposure log, ``outcomes`` the cleaned
-revenue events and ``events`` the cleaned app events of every kind.
+Unless a function says otherwise, ``exposures`` is the cleaned exposure log, ``outcomes`` the
+cleaned revenue events and ``events`` the cleaned app events of every kind.
 """

@@ -140,5 +140,6 @@ def top_spenders(exposures: DataFrame, outcomes: DataFrame, places: int = 100) -
         "user_id",
         "conversions",
         "revenue_micros",
-        "try_divide(revenue_micros, double(if(is_test, test_micros, control_micros))) revenue_share",
+        """try_divide(revenue_micros, double(if(is_test, test_micros, control_micros)))
+           AS revenue_share""",
     )

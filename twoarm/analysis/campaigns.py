@@ -57,7 +57,7 @@ def linked_clusters(exposures: DataFrame, min_jaccard: Fraction = Fraction(1, 10
 
 
 def adjusted_p_values(report: DataFrame) -> DataFrame:
-    """Adjust the p-values of a ``campaign_report`` after Bonferroni, Holm and Benjamini-Hochberg."""
+    """Adjust a ``campaign_report``'s p-values after Bonferroni, Holm and Benjamini-Hochberg."""
     tested = report.where("p_value IS NOT NULL").selectExpr("campaign_id", "p_value", "hypotheses")
     return (
         Ordered.by(tested, "p_value", "campaign_id")
@@ -77,7 +77,7 @@ def adjusted_p_values(report: DataFrame) -> DataFrame:
 
 
 def shrunk_lifts(report: DataFrame) -> DataFrame:
-    """Pull each lift of a ``campaign_report`` towards the common one, the more the noisier it is."""
+    """Pull each lift of a ``campaign_report`` towards the common one, noisy ones the most."""
     lifts = report.selectExpr(
         "campaign_id",
         "(test_converters + control_converters) / (test_users + control_users) AS pooled",
@@ -96,7 +96,7 @@ def shrunk_lifts(report: DataFrame) -> DataFrame:
 def last_touch_comparison(
     exposures: DataFrame, outcomes: DataFrame, lookback_seconds: int = WEEK
 ) -> DataFrame:
-    """Per campaign, the revenue that last-touch attribution claims and the part that is incremental.
+    """Per campaign, the revenue that last-touch attribution claims and the incremental part.
 
     Each test-arm conversion is credited to at most one campaign, that of the latest paid touch.
     """

@@ -185,10 +185,11 @@ def cleaning_sensitivity(exposures: DataFrame, outcomes: DataFrame) -> DataFrame
     measures = {}
     for mode in versions:
         measures |= conversion_totals(f"{AFTER_MARK} AND dedup_mode = '{mode}'", f"_{mode}")
-    per_mode = ", ".join(f"'{mode}', conversions_{mode}, revenue_micros_{mode}" for mode in versions)
+    per_mode = ", ".join(f"'{m}', conversions_{m}, revenue_micros_{m}" for m in versions)
     choices = ("dedup_mode", "both_arm_users")
+    hot = HotKeys.find(outcomes, "user_key")
     users = (
-        aggregate_events(roster(exposures), tagged, measures, hot=HotKeys.find(outcomes, "user_key"))
+        aggregate_events(roster(exposures), tagged, measures, hot=hot)
         .selectExpr(
             "*", f"stack({len(versions)}, {per_mode}) AS (dedup_mode, conversions, revenue_micros)"
         )

@@ -200,7 +200,8 @@ def raked(
         control_cvr = cells.control_conversions.sum() / cells.control_users.sum()
         weighted_cvr = weight.dot(cells.control_conversions) / mass.sum()
         lift = test_cvr / weighted_cvr - 1 if weighted_cvr else 0.0
-        figures.append((test_cvr, control_cvr, weighted_cvr, lift, mass.sum() ** 2 / weight.dot(mass)))
+        effective_users = mass.sum() ** 2 / weight.dot(mass)
+        figures.append((test_cvr, control_cvr, weighted_cvr, lift, effective_users))
     return local_frame(exposures.sparkSession, figures, _RAKED_SCHEMA)
 
 

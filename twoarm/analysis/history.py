@@ -8,19 +8,24 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twoarm.frames import named
+from twoarm.functions.literals import literal
 from twoarm.functions.money import total_micros
 from twoarm.operators.cleaning import IS_MARK, IS_SPEND
 from twoarm.operators.conversions import AFTER_MARK
 from twoarm.operators.enrolment import EXPOSURE_SUMMARY, with_standing
 from twoarm.operators.metrics import (
+    DEFAULT_ALPHA,
     HAS_BOTH_ARMS,
     HEADLINE_METRICS,
     TOTALS,
+    incremental,
     lift_metrics,
     micros_per_arm,
     sums_per_arm,
+    with_p_value,
 )
 from twoarm.operators.skew import join_to_users
 from twoarm.scratch import materialize
@@ -29,7 +34,47 @@ from twoarm.scratch import materialize
 def report_by_file_day(
     exposures: DataFrame, outcomes: DataFrame, logs: Iterable[DataFrame] = ()
 ) -> DataFrame:
-    """Headline metrics from only the files up to each ``as_of_day``, for days with both arms.
+    """The headline metrics of ``totals_by_file_day``."""
+    totals = totals_by_file_day(exposures, outcomes, logs)
+    return lift_metrics(totals, ["as_of_day"], HEADLINE_METRICS)
+
+
+def sequential_test(
+    daily_totals: DataFrame, expected_gap: float = 0.02, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """A p-value for the gap in converter shares that stays valid however often it is looked at.
+
+    Stopping a test on the first day that the ordinary p-value is small finds far too many effects.
+    This is the mixture sequential probability ratio test (Johari et al., 2017), which is most
+    sensitive to gaps of about ``expected_gap``. That value must be chosen before the test starts.
+    """
+    pooled = "(test_converters + control_converters) / (test_users + control_users)"
+    prior = literal(expected_gap**2)
+    log_evidence = f"""if(variance > 0, (gap * gap * {prior} / (variance * (variance + {prior}))
+                                         - log1p({prior} / variance)) / 2, 0D)"""
+    strongest = f"max(greatest({log_evidence}, 0D)) OVER (ORDER BY as_of_day)"
+    return (
+        with_p_value(daily_totals, use_converters=True)
+        .selectExpr(
+            "as_of_day",
+            "p_value",
+            f"{incremental('converters')} / test_users AS gap",
+            f"{pooled} * (1 - {pooled}) * (1 / test_users + 1 / control_users) AS variance",
+        )
+        .selectExpr(
+            "as_of_day",
+            "gap AS converter_share_gap",
+            "p_value AS single_look_p",
+            f"exp(-{strongest}) AS always_valid_p",
+        )
+        .selectExpr("*", f"always_valid_p < {literal(alpha)} AS may_stop")
+    )
+
+
+def totals_by_file_day(
+    exposures: DataFrame, outcomes: DataFrame, logs: Iterable[DataFrame] = ()
+) -> DataFrame:
+    """The arm totals from only the files up to each ``as_of_day``, for days with both arms.
 
     A user counts until the day that a mark in the other arm arrives, and a late row can move
     their first mark. Every file day of ``logs`` gets a row, even if nothing changed on it.
@@ -65,8 +110,7 @@ def report_by_file_day(
         )
     )
     so_far = (f"sum({total}) OVER (ORDER BY as_of_day) AS {total}" for total in TOTALS)
-    totals = changes.selectExpr("as_of_day", *so_far).where(HAS_BOTH_ARMS)
-    return lift_metrics(totals, ["as_of_day"], HEADLINE_METRICS)
+    return changes.selectExpr("as_of_day", *so_far).where(HAS_BOTH_ARMS)
 
 
 def _standings(exposures: DataFrame) -> DataFrame:
@@ -104,7 +148,8 @@ def _conversions(enrolments: DataFrame, outcomes: DataFrame) -> DataFrame:
     return (
         join_to_users(outcomes, enrolments)
         .where(f"{AFTER_MARK} AND (file_day >= end_day) IS NOT TRUE")
-        .groupBy("user_key", "is_test", "end_day", *named(first_day="greatest(first_day, file_day)"))
+        .withColumn("first_day", F.greatest("first_day", "file_day"))
+        .groupBy("user_key", "is_test", "first_day", "end_day")
         .agg(*named(conversions="count(*)", revenue_micros="sum(revenue_micros)"))
         .selectExpr("* EXCEPT (user_key)", f"int({first_gain}) AS converters")
     )

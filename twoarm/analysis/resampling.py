@@ -16,18 +16,27 @@ from twoarm.functions.money import in_units
 from twoarm.functions.statistics import exact
 from twoarm.operators.conversions import with_conversions
 from twoarm.operators.enrolment import enrolled_users, users_with_spend
-from twoarm.operators.metrics import ARM_SIZES, ARMS, HAS_BOTH_ARMS, TOTAL_SPEND, incremental
+from twoarm.operators.metrics import (
+    ARM_SIZES,
+    ARMS,
+    HAS_BOTH_ARMS,
+    TOTAL_SPEND,
+    incremental,
+    per_arm,
+)
 from twoarm.scratch import materialize
 
 _DRAWS_PER_BLOCK = 1_000_000
 _TIE_TOLERANCE = 1e-9
 
-_HISTOGRAM_TOTALS = {
+# Each arm's users and revenue, from its number of users per amount.
+_ARM_TOTALS_OF_AMOUNTS = {
     **{f"{arm}_micros": f"sum({exact('revenue_micros')} * {arm}_users)" for arm in ARMS},
     **{f"{arm}_users": f"sum({arm}_users)" for arm in ARMS},
 }
 
-Draw = Callable[[np.random.Generator, pd.DataFrame, tuple[int, int]], np.ndarray]
+# Given a block of cells, how many users each replicate (rows) takes from each cell (columns).
+Draw = Callable[[np.random.Generator, pd.DataFrame], np.ndarray]
 
 
 def bootstrap_iroas(
@@ -38,30 +47,33 @@ def bootstrap_iroas(
     Users are resampled within each arm by the Poisson bootstrap, where each is taken an
     independent Poisson(1) number of times (Hanley and MacGibbon, 2006). Spend stays fixed.
     """
+
+    def draw(generator: np.random.Generator, cells: pd.DataFrame) -> np.ndarray:
+        return generator.poisson(cells["users"], (replicates, len(cells)))
+
     users = with_conversions(users_with_spend(exposures), outcomes)
     amounts = materialize(users.groupBy("revenue_micros").agg(*named(**ARM_SIZES, **TOTAL_SPEND)))
-    cells = amounts.selectExpr(
+    by_arm = amounts.selectExpr(
         "revenue_micros", "stack(2, 'test', test_users, 'control', control_users) AS (pool, users)"
-    ).where("users > 0")
-
-    def draw(generator: np.random.Generator, block: pd.DataFrame, shape: tuple[int, int]):
-        return generator.poisson(block["users"], shape)
-
-    # A tiny arm may draw nobody; that replicate keeps the arm's observed mean.
-    test, control = (
-        f"coalesce({arm}_mean, double({arm}_micros) / {arm}_users)" for arm in ARMS
     )
-    means = {f"{arm}_mean": f"max(try_divide(micros, users)) FILTER (WHERE pool = '{arm}')" for arm in ARMS}
-    redrawn = _redraw(cells, draw, replicates, seed).groupBy("replicate").agg(*named(**means))
+    means = (
+        _redraw(by_arm.where("users > 0"), draw, replicates, seed)
+        .selectExpr("*", "pool = 'test' AS is_test")
+        .groupBy("replicate")
+        .agg(*named(**per_arm(mean="max(try_divide(micros, users))")))
+    )
+    # A tiny arm may draw nobody; that replicate keeps the arm's observed mean.
+    test, control = (f"coalesce({arm}_mean, double({arm}_micros) / {arm}_users)" for arm in ARMS)
     return (
-        with_constants(redrawn, amounts.agg(*named(**_HISTOGRAM_TOTALS, **TOTAL_SPEND)))
+        with_constants(means, amounts.agg(*named(**_ARM_TOTALS_OF_AMOUNTS, **TOTAL_SPEND)))
         .where(f"{HAS_BOTH_ARMS} AND spend_micros <> 0")
         .selectExpr(
+            f"{replicates} AS replicates",
             f"{in_units('spend_micros')} AS ad_spend",
             f"try_divide({incremental('micros')}, double(spend_micros)) AS iroas",
             f"({test} - {control}) * test_users / double(spend_micros) AS value",
         )
-        .groupBy(*named(replicates=f"int({replicates})"), "ad_spend", "iroas")
+        .groupBy("replicates", "ad_spend", "iroas")
         .agg(
             *named(
                 std_error="stddev(value)",
@@ -80,6 +92,10 @@ def revenue_randomisation_test(
     ``p_value`` is the share of the draws with both arms, the real one included, whose absolute
     difference is at least the observed one.
     """
+
+    def draw(generator: np.random.Generator, cells: pd.DataFrame) -> np.ndarray:
+        return generator.binomial(cells["users"], cells["control_share"], (replicates, len(cells)))
+
     scope = ["audience"]
     users = with_conversions(enrolled_users(exposures, scope=scope), outcomes, scope=scope)
     amounts = materialize(
@@ -87,7 +103,7 @@ def revenue_randomisation_test(
     )
     observed = broadcast_if_small(
         amounts.groupBy("pool")
-        .agg(*named(**_HISTOGRAM_TOTALS))
+        .agg(*named(**_ARM_TOTALS_OF_AMOUNTS))
         .where(HAS_BOTH_ARMS)
         .selectExpr(
             "pool",
@@ -97,17 +113,13 @@ def revenue_randomisation_test(
             f"{incremental('micros')} / test_users AS gap",
         )
     )
-    cells = amounts.join(observed, "pool").selectExpr(
+    by_audience = amounts.join(observed, "pool").selectExpr(
         "pool", "revenue_micros", "test_users + control_users AS users", "control_share"
     )
-
-    def draw(generator: np.random.Generator, block: pd.DataFrame, shape: tuple[int, int]):
-        return generator.binomial(block["users"], block["control_share"], shape)
-
     drawn_gap = "try_divide(all_micros - micros, all_users - users) - try_divide(micros, users)"
     as_large = f"abs({drawn_gap}) >= abs(gap) * (1 - {_TIE_TOLERANCE})"
     return (
-        _redraw(cells, draw, replicates, seed)
+        _redraw(by_audience, draw, replicates, seed)
         .join(observed, "pool")
         .groupBy(*named(audience="pool", difference=in_units("gap")))
         .agg(*named(p_value=f"(1 + count_if({as_large})) / (1 + count({drawn_gap}))"))
@@ -124,8 +136,7 @@ def _redraw(cells: DataFrame, draw: Draw, replicates: int, seed: int) -> DataFra
 
     def draw_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("revenue_micros")
-        generator = np.random.default_rng([seed, int(block["stream"].iloc[0]) % 2**64])
-        taken = draw(generator, block, (replicates, len(block)))
+        taken = draw(np.random.default_rng([seed, int(block["stream"].iloc[0]) % 2**64]), block)
         return pd.DataFrame(
             {
                 "pool": block["pool"].iloc[0],
@@ -137,7 +148,7 @@ def _redraw(cells: DataFrame, draw: Draw, replicates: int, seed: int) -> DataFra
 
     return (
         cells.selectExpr("*", f"xxhash64(pool, pmod(hash(revenue_micros), {blocks})) AS stream")
-        .repartition(shuffle_partitions(cells), "pool", "stream")
+        .repartition(min(blocks, shuffle_partitions(cells)), "pool", "stream")
         .groupBy("pool", "stream")
         .applyInPandas(draw_block, "pool string, replicate bigint, users bigint, micros double")
         .groupBy("pool", "replicate")

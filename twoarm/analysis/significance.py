@@ -14,6 +14,21 @@ from twoarm.operators.metrics import HAS_BOTH_ARMS, arm_totals, with_p_value
 from twoarm.operators.ordering import Running
 
 
+def with_both_p_values(totals: DataFrame) -> DataFrame:
+    """Add the report's test to arm totals twice: as it is by default, and always on converters.
+
+    ``default_basis`` says what the first one counts as successes.
+    """
+    by_default = with_p_value(totals).selectExpr(
+        *totals.columns,
+        "if(on_converters, 'converters', 'conversions') AS default_basis",
+        "p_value AS p_default",
+    )
+    return with_p_value(by_default, use_converters=True).selectExpr(
+        *by_default.columns, "p_value AS p_converters"
+    )
+
+
 def revenue_rank_test(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The Mann-Whitney test of revenue per user, with ties, which no single big spender can swing.
 
@@ -65,8 +80,7 @@ def placebo_splits(
         .selectExpr("* EXCEPT (is_test)", f"{score_under('salt')} > {share!r}D AS is_test")
     )
     totals = arm_totals(sides, ["salt"]).where(HAS_BOTH_ARMS)
-    by_default = with_p_value(totals).selectExpr(*totals.columns, "p_value AS p_default")
-    return with_p_value(by_default, use_converters=True).selectExpr(
+    return with_both_p_values(totals).selectExpr(
         "salt",
         *(
             f"{arm}_{total} AS {side}_{total}"
@@ -74,5 +88,5 @@ def placebo_splits(
             for side, arm in (("a", "control"), ("b", "test"))
         ),
         "p_default",
-        "p_value AS p_converters",
+        "p_converters",
     )

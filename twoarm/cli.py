@@ -72,7 +72,8 @@ def assign(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.table:
         devices = spark.read.parquet(options.table)
     else:
-        devices = local_frame(spark, ([id_] for id_ in options.ids), f"`{options.id_column}` string")
+        rows = ([id_] for id_ in options.ids)
+        devices = local_frame(spark, rows, f"`{options.id_column}` string")
     assigned = assign_arms(
         devices, options.control_share, options.reshuffle_date, options.salt, options.id_column
     )
@@ -102,7 +103,7 @@ def _group(text: str) -> tuple[str, list[int]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="twoarm", description="Measure ad lift from holdout tests.")
+    parser = argparse.ArgumentParser(prog="twoarm", description="Measure the lift of ads.")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True)
 

@@ -22,6 +22,19 @@ def sums(*columns: str) -> list[Column]:
     return named(**{column: f"sum({column})" for column in columns})
 
 
+def in_lanes(frame: DataFrame, *keys: str) -> GroupedData:
+    """Group for the first of two aggregations, so that no task merges the sketches of all."""
+    laned = frame.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_LANE} AS lane")
+    return laned.groupBy(*keys, "lane")
+
+
+def with_constants(frame: DataFrame, summary: DataFrame) -> DataFrame:
+    """Compute a one-row ``summary`` now and repeat its columns on every row of ``frame``."""
+    values = zip(summary.schema, summary.first(), strict=True)
+    constants = {field.name: F.lit(value).cast(field.dataType) for field, value in values}
+    return frame.withColumns(constants)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Build a table from Python rows. Spark knows its size and needs no job to read it."""
     fields = StructType.fromDDL(schema)
@@ -30,15 +43,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions, for work that is heavier than its bytes suggest."""
+    """The session's number of shuffle partitions, to spread work that outweighs its bytes."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_lanes(frame: DataFrame, *keys: str) -> GroupedData:
-    """Group for the first of two aggregations, lest one task merge the sketches of all others."""
-    return frame.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_LANE} AS lane").groupBy(
-        *keys, "lane"
-    )
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a table's size, from its files. Use it only to tune speed."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
@@ -52,9 +63,3 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS)
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it is small; a larger one joins by shuffle."""
     return F.broadcast(frame) if frame.offset(max_rows).isEmpty() else frame
-
-
-def with_constants(frame: DataFrame, summary: DataFrame) -> DataFrame:
-    """Compute a one-row ``summary`` now and repeat its columns on every row of ``frame``."""
-    values = zip(summary.schema, summary.first(), strict=True)
-    return frame.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in values})

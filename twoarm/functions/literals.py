@@ -1,4 +1,4 @@
-"""Python values as Spark SQL text. Whatever comes from a caller or the data must go through here."""
+"""Python values as Spark SQL text. All text from a caller or the data must go through here."""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -7,7 +7,7 @@ from numbers import Integral, Real
 
 Value = str | bool | int | float | date | None
 
-# Quotes and backslashes end or escape a string, and "$" can start a variable reference.
+# Quotes and backslashes end or escape a string, and "$" can start a substitution.
 _SPECIAL = re.compile(r"['\\$]")
 
 

@@ -61,7 +61,7 @@ class LogStore:
                 raw = read_daily_files(self.spark, files_root, log_name, of_log)
                 versions = {(file.audience, file.day): file.version for file in of_log}
                 store.write(self._clean(log_name, raw), versions)
-        logger.info("Parsed %d daily files; %d were stored already", len(due), len(files) - len(due))
+        logger.info("Parsed %d daily files and reused %d", len(due), len(files) - len(due))
         return due
 
     def ingest_days(
@@ -92,9 +92,11 @@ class LogStore:
         audiences: Collection[str] | None = None,
         days: Collection[date] | None = None,
     ) -> DataFrame:
-        """Clean and store some audiences and days of a parsed log, by default all; read them back."""
+        """Clean, store and read back some audiences and days of a parsed log, by default all."""
         store = self._stores[log_name]
-        asked = None if audiences is None or days is None else dict.fromkeys(product(audiences, days))
+        asked = None
+        if audiences is not None and days is not None:
+            asked = dict.fromkeys(product(audiences, days))
         store.write(self._clean(log_name, from_files(parsed, audiences, days)), asked)
         return store.read(audiences, days)
 

@@ -1,13 +1,13 @@
 """Whole report runs: from settings and logs to an exported file."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.frames import broadcast_if_small, collect_small, local_frame, named
-from twoarm.functions.literals import array_of, is_in, lookup
+from twoarm.functions.literals import array_of, is_in, literal, lookup
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.upgrade import combine_layouts
 from twoarm.operators.cleaning import (
@@ -124,15 +124,11 @@ def reports_for_runs(
         values = {run_id: getattr(settings, option) for run_id, settings in runs.items()}
         return lookup("run_id", values, default)
 
-    chosen_exposures = _rows_of_runs(exposures, runs, lambda settings: settings.days)
-    outcomes = (
-        _rows_of_runs(events, runs, lambda settings: settings.outcome_days)
-        .where(is_in("partner_event", {s.revenue_event for s in runs.values()}))
-        .where("partner_event = revenue_event")
-    )
+    revenue = events.where(is_in("partner_event", {s.revenue_event for s in runs.values()}))
+    outcomes = _rows_of_runs(revenue, runs, "outcome_days").where("partner_event = revenue_event")
     entries = [(run_id, *entry) for run_id, s in runs.items() for entry in group_entries(s.groups)]
     reports = lift_report(
-        chosen_exposures,
+        _rows_of_runs(exposures, runs, "days"),
         _deduplicate_runs(outcomes, runs),
         Segments(
             local_frame(spark, entries, f"run_id bigint, {GROUP_SCHEMA}"),
@@ -142,7 +138,7 @@ def reports_for_runs(
         remove_contaminated=per_run("remove_contaminated", True),
         alpha=per_run("alpha", DEFAULT_ALPHA),
         scope=["run_id"],
-        hot=HotKeys.find(outcomes, "user_key"),
+        hot=HotKeys.find(revenue, "user_key"),
     )
 
     paths = {
@@ -179,9 +175,8 @@ def restatement(archive: DeliveryArchive, revenue_event: str, files_root: str) -
         side = f"explode({array_of(sides, 'string')}) AS side"
         raw_exposures, raw_events = (read_daily_files(spark, root, log, files) for log in LOG_NAMES)
         exposures.append(clean_exposures(raw_exposures).selectExpr("*", side))
-        outcomes.append(
-            clean_outcomes(raw_events, revenue_event).selectExpr("user_key", "ts", "revenue_micros", side)
-        )
+        revenue = clean_outcomes(raw_events, revenue_event)
+        outcomes.append(revenue.selectExpr("user_key", "ts", "revenue_micros", side))
 
     # The report reads its outcomes twice, and parsing them is the costly part.
     parsed_outcomes = materialize(reduce(DataFrame.union, outcomes))
@@ -218,25 +213,27 @@ def _measure_and_export(
     return report
 
 
-def _rows_of_runs(
-    log: DataFrame, runs: Mapping[int, ReportSettings], days: Callable[[ReportSettings], DayRange]
-) -> DataFrame:
-    """Copy each log row to the runs that ask for its audience and file day."""
+def _rows_of_runs(log: DataFrame, runs: Mapping[int, ReportSettings], days: str) -> DataFrame:
+    """Copy each log row to the runs that ask for its audience and, by setting ``days``, its day."""
+    ranges = {run_id: getattr(settings, days) for run_id, settings in runs.items()}
     requests = local_frame(
         log.sparkSession,
         (
-            (run_id, audience, days(settings).first, days(settings).last, settings.revenue_event)
+            (run_id, audience, ranges[run_id].first, ranges[run_id].last, settings.revenue_event)
             for run_id, settings in runs.items()
             for audience in settings.audiences
         ),
         "run_id bigint, audience string, first_day date, last_day date, revenue_event string",
     )
-    if runs:
-        first = min(days(settings).first for settings in runs.values())
-        last = max(days(settings).last for settings in runs.values())
-        log = log.where(f"file_day BETWEEN DATE '{first}' AND DATE '{last}'")
-    paired = log.join(broadcast_if_small(requests), "audience")
-    return paired.where("file_day BETWEEN first_day AND last_day")
+    # Plain filters for all runs together reach the scan, which the join's conditions do not.
+    whole = DayRange.spanning(day for span in ranges.values() for day in (span.first, span.last))
+    audiences = {audience for settings in runs.values() for audience in settings.audiences}
+    return (
+        from_files(log, audiences)
+        .where(f"file_day BETWEEN {literal(whole.first)} AND {literal(whole.last)}")
+        .join(broadcast_if_small(requests), "audience")
+        .where("file_day BETWEEN first_day AND last_day")
+    )
 
 
 def _deduplicate_runs(outcomes: DataFrame, runs: Mapping[int, ReportSettings]) -> DataFrame:

@@ -165,7 +165,7 @@ def merge_weeks(ledger: UserLedger, exposures: DataFrame, outcomes: DataFrame) -
 
 
 def weekly_users(ledger: UserLedger) -> DataFrame:
-    """The enrolled users of a ledger kept by ``merge_weeks``, with the weeks in place of batches."""
+    """The enrolled users of a ledger kept by ``merge_weeks``, with their batches as weeks."""
     return (
         ledger.users()
         .where("mark_ts IS NOT NULL")

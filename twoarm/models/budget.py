@@ -44,7 +44,8 @@ def reallocate_budget(
     measured = "variance > 0"
     elasticity = learn_elasticity(_returns(cohorts, noise).where(measured))
 
-    expected = shrink(returns.where(measured)).selectExpr("*", "greatest(shrunk, 0D) expected_iroas")
+    shrunk = shrink(returns.where(measured))
+    expected = shrunk.selectExpr("*", "greatest(shrunk, 0D) AS expected_iroas")
     return (
         split_budget(expected, elasticity, max_change)
         .unionByName(returns.where(f"({measured}) IS NOT TRUE"), allowMissingColumns=True)
@@ -97,7 +98,8 @@ def split_budget(campaigns: DataFrame, elasticity: float, max_change: float) ->
     def factor_at(level: str) -> str:
         return f"exp(least(greatest({merit} - ({level}), -{log_limit!r}D), {log_limit!r}D))"
 
-    budget, least, most = campaigns.selectExpr("sum(spend)", f"min({merit})", f"max({merit})").first()
+    extent = campaigns.selectExpr("sum(spend)", f"min({merit})", f"max({merit})")
+    budget, least, most = extent.first()
     if budget is None:
         return campaigns.selectExpr("*", "1D AS factor")
     low, high = least - log_limit, most + log_limit

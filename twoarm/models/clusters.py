@@ -30,7 +30,8 @@ def behaviour_clusters(
     }
     converted = f"int(count_if({AFTER_MARK} AND {is_event(revenue_event)}) > 0)"
     enrolled = enrolled_users(exposures, "user_id")
-    users = materialize(aggregate_events(enrolled, events, axes | {"converted": converted}, "user_id"))
+    measures = axes | {"converted": converted}
+    users = materialize(aggregate_events(enrolled, events, measures, "user_id"))
 
     activity = f"rint({' + '.join(f'expm1({axis})' for axis in axes)})"
     assignment = k_means(users, list(axes), start=f"int(least({activity}, {clusters - 1}))")
@@ -68,7 +69,9 @@ def k_means(rows: DataFrame, axes: Sequence[str], start: str) -> str:
 
 def _nearest(centres: Mapping[int, Sequence[float]], axes: Sequence[str]) -> str:
     def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({axis} - {at:.9e}, 2)" for axis, at in zip(axes, centre, strict=True))
+        # Ten digits hide the order in which a centre was summed, so that reruns agree.
+        squares = (f"pow({axis} - {at:.9e}, 2)" for axis, at in zip(axes, centre, strict=True))
+        return " + ".join(squares)
 
     options = (f"struct({distance(at)} AS distance, {name} AS id)" for name, at in centres.items())
     return f"array_min(array({', '.join(options)})).id"

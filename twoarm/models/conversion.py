@@ -87,16 +87,15 @@ class ConversionModel:
         present = collect_small(groups, "arms and folds")
         if not present:
             return cls({}, {})
-        terms = _terms(sum(group.days for group in present) // sum(group.users for group in present))
+        users = sum(group.users for group in present)
+        terms = _terms(middle_day=sum(group.days for group in present) // users)
         features = list(terms.values())
         penalties = [_INTERCEPT_PENALTY] + [_BASELINE_PENALTY] * (len(terms) - 1)
         if len({group.arm for group in present}) == 2:
             features += [f"if(is_test, {term}, 0)" for term in terms.values()]
             penalties += [_INTERCEPT_PENALTY] + [_SHIFT_PENALTY] * (len(terms) - 1)
         held_in = [f"fold <> {fold}" for fold in range(FOLDS)]
-        fits = fit_logistic(
-            histories, "converted", features, weights=held_in, penalties=penalties, tolerance=_LAST_STEP
-        )
+        fits = fit_logistic(histories, "converted", features, held_in, penalties, _LAST_STEP)
 
         coefficients = {}
         for fold, fit in enumerate(fits):
@@ -206,7 +205,7 @@ def _enrolled_histories(exposures: DataFrame, events: DataFrame, revenue_event:
 
 
 def _terms(middle_day: int) -> dict[str, str]:
-    """Activity and recency before enrolment, and its date, since late users have less time to buy."""
+    """Activity and recency before enrolment, and its date: late users have less time to buy."""
     weeks = f"((mark_ts - {middle_day * DAY}L) / {WEEK})"
     counts = ("all_events", "week_events", *BROWSING_EVENTS, "purchases")
     return {

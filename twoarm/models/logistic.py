@@ -33,7 +33,6 @@ def fit_logistic(
     rows: DataFrame,
     label: str,
     features: Sequence[str],
-    *,
     weights: Sequence[str] = ("1",),
     penalties: Sequence[float] | None = None,
     tolerance: float = _STEP_TOLERANCE,

@@ -65,11 +65,12 @@ def score_under(salt: str) -> str:
 
 
 def arm_of(score: str, control_share: str) -> str:
-    return f"CASE WHEN {score} <= {control_share} THEN 'control' WHEN {score} > {control_share} THEN 'test' END"
+    """The name of the arm for a score, null for a null score."""
+    return f"CASE {score} <= {control_share} WHEN true THEN 'control' WHEN false THEN 'test' END"
 
 
 def check_settings(settings: DataFrame) -> DataFrame:
-    """Add to each assignment setting its ``effective_salt`` and, if it is invalid, the ``problem``."""
+    """Add to each setting its ``effective_salt`` and, if it is invalid, the ``problem``."""
     return settings.selectExpr(
         "*",
         f"""coalesce(CAST(salt AS decimal(38, 0)),
@@ -87,7 +88,7 @@ def check_settings(settings: DataFrame) -> DataFrame:
 
 
 def valid_settings(settings: DataFrame) -> DataFrame:
-    """The usable settings, each with one ``salt`` as a long. Every other one is logged and left out."""
+    """The usable settings, each with one ``salt`` as a long. The others are logged."""
     checked = check_settings(settings)
     for refused in checked.where("problem IS NOT NULL").toLocalIterator():
         logger.warning(

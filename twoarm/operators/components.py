@@ -11,7 +11,7 @@ from twoarm.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of a two-column edge table with ``component``, its least connected node."""
+    """Give each ``node`` of a two-column edge table its least connected node as ``component``."""
     one, other = edges.columns
     links = edges.where(f"{one} <> {other}").selectExpr(
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS neighbour"

@@ -16,7 +16,7 @@ ITEMS_PER_CHUNK = 128
 
 
 def overlaps(members: DataFrame, chunk_size: int = ITEMS_PER_CHUNK) -> DataFrame:
-    """Every pair of sets with a common user: ``item_a`` < ``item_b``, their sizes and ``shared``."""
+    """Each pair of sets with a common user: ``item_a`` < ``item_b``, sizes and ``shared``."""
     chunks = materialize(_chunks(members, chunk_size))
     return _with_sizes(_count_pairs(chunks), _sizes(chunks))
 
@@ -65,8 +65,8 @@ def _count_pairs(chunks: DataFrame) -> DataFrame:
     owned = chunks.where("owner IS NOT NULL").selectExpr(
         "owner", "chunk", "items", "explode(sequence(0, chunks - 1)) AS other"
     )
-    lower = owned.where("chunk < other").selectExpr("owner", "chunk low", "other high", "items lows")
-    upper = owned.where("chunk > other").selectExpr("owner", "other low", "chunk high", "items highs")
+    lower = owned.where("chunk < other").toDF("owner", "low", "lows", "high")
+    upper = owned.where("chunk > other").toDF("owner", "high", "highs", "low")
     across = (
         lower.join(upper, ["owner", "low", "high"])
         .repartition(shuffle_partitions(chunks))

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import shuffle_partitions
+from twoarm.frames import estimated_bytes, shuffle_partitions
 from twoarm.functions.literals import is_in, lookup
 
 HOT_ROWS_SETTING = "spark.twoarm.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
+_BYTES_PER_ROW = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PARTS_PER_PARTITION = 2
 _COPIES_PER_ROW = 10_000
@@ -39,9 +40,12 @@ class HotKeys:
         """Find, from a sample, the keys that would each fill half a shuffle partition or more.
 
         There are at most twice as many of those as partitions. Keys with fewer rows than the
-        session's ``spark.twoarm.hotKeyRows`` are never worth cutting.
+        session's ``spark.twoarm.hotKeyRows`` are never worth cutting, and an input too small to
+        hold such a key is not even sampled.
         """
         least_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
+            return cls(column, {})
         all_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
         counts = dict(

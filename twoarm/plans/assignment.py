@@ -48,7 +48,7 @@ def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_arm_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the distinct test and control ids of each audience and day; return what was written."""
+    """Export the distinct test and control ids of each audience and day, and read them back."""
     root = scratch_folder(spark, "lists")
     write_arm_lists(Tables(spark, data_dir).exposures(), root)
     return read_arm_lists(spark, root)

@@ -25,7 +25,8 @@ ASSIGN_ARMS = f"""
     FROM {with_score("(SELECT *, epoch_ns(DATE '2020-10-25') AS salt FROM audience_members)")}"""
 
 ASSIGN_ARMS_BY_SETTING = f"""
-    SELECT setting_id, audience, user_id, score, if(score <= control_share, 'control', 'test') AS arm
+    SELECT setting_id, audience, user_id, score,
+           if(score <= control_share, 'control', 'test') AS arm
     FROM {with_score(f"(FROM {_SETTINGS} JOIN {_MEMBERS} USING (audience))")}"""
 
 RESHUFFLE_TRANSITIONS = f"""
@@ -72,4 +73,5 @@ SAMPLE_RATIO_CHECK = f"""
     SELECT *, p_value < 0.05 / count(*) OVER () AS mismatch
     FROM (SELECT *, {chi2_tail("chi2")} AS p_value FROM splits)"""
 
-EXPORT_ARM_USER_LISTS = f"SELECT DISTINCT audience, file_day, {ARM} AS arm, user_id FROM {EXPOSURES}"
+EXPORT_ARM_USER_LISTS = f"""
+    SELECT DISTINCT audience, file_day, {ARM} AS arm, user_id FROM {EXPOSURES}"""

@@ -13,6 +13,14 @@ def cumulative_daily_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.report_by_file_day(tables.exposures(), tables.purchases(), logs)
 
 
+def sequential_lift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file day, whether the test could have been stopped then without cheating."""
+    tables = Tables(spark, data_dir)
+    logs = tables.logs().values()
+    daily_totals = history.totals_by_file_day(tables.exposures(), tables.purchases(), logs)
+    return history.sequential_test(daily_totals)
+
+
 def lift_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audience reported as a test of its own."""
     tables = Tables(spark, data_dir)

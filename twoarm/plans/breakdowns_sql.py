@@ -22,10 +22,21 @@ def _per_part(parts: str, belongs: str = "true") -> str:
 
 
 _FILE_DAYS = "SELECT file_day FROM marks_and_spend UNION SELECT file_day FROM attributions"
-
-CUMULATIVE_DAILY_LIFT = f"""
-    SELECT part AS as_of_day, {HEADLINE}
-    FROM {metrics(_per_part(_FILE_DAYS, "file_day <= part"), PURCHASES, "p.file_day <= part")}"""
+_UP_TO_EACH_DAY = (_per_part(_FILE_DAYS, "file_day <= part"), PURCHASES, "p.file_day <= part")
+
+CUMULATIVE_DAILY_LIFT = f"SELECT part AS as_of_day, {HEADLINE} FROM {metrics(*_UP_TO_EACH_DAY)}"
+
+# The likelihood ratio is the gap's density without an effect over its density under the mixture.
+SEQUENTIAL_LIFT_TEST = f"""
+    SELECT part AS as_of_day, gap AS converter_share_gap, p_value AS single_look_p,
+           min(least(ratio, 1)) OVER (ORDER BY part) AS always_valid_p,
+           always_valid_p < 0.05 AS may_stop
+    FROM (SELECT *, test_converters / test_users - control_converters / control_users AS gap,
+                 (test_converters + control_converters) / (test_users + control_users) AS pooled,
+                 nullif(pooled * (1 - pooled) * (1 / test_users + 1 / control_users), 0) AS v,
+                 v + 0.0004 AS mixed,
+                 sqrt(mixed / v) * exp(gap * gap / 2 * (1 / mixed - 1 / v)) AS ratio
+          FROM {metrics(*_UP_TO_EACH_DAY, on_converters="true")})"""
 
 _AUDIENCES = "SELECT DISTINCT audience FROM marks_and_spend"
 
@@ -72,8 +83,9 @@ LIFT_BY_RECENCY = f"SELECT recency, {ARM_COMPARISON} FROM {USERS_WITH_RECENCY} G
 
 FREQUENCY_RESPONSE = f"""
     SELECT least(coalesce(n, 0), 10)::INT AS touches, count(*) AS users,
-           count(*) FILTER (u.conversions > 0) AS converters, sum(u.conversions)::BIGINT conversions,
-           sum(revenue_micros)::BIGINT AS revenue_micros, coalesce(sum(cost), 0)::BIGINT spend_micros
+           count(*) FILTER (u.conversions > 0) AS converters,
+           sum(u.conversions)::BIGINT AS conversions, sum(revenue_micros)::BIGINT AS revenue_micros,
+           coalesce(sum(cost), 0)::BIGINT AS spend_micros
     FROM {USERS} u
     LEFT JOIN (SELECT user_id, count(*) AS n, sum(cost_micros) AS cost FROM {TOUCHES}
                WHERE is_test GROUP BY user_id) USING (user_id)

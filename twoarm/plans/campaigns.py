@@ -28,6 +28,6 @@ def shrunk_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_touch_vs_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that last-touch attribution credits to each campaign, and what it really caused."""
+    """The revenue that last-touch attribution credits to each campaign, and what it caused."""
     tables = Tables(spark, data_dir)
     return campaigns.last_touch_comparison(tables.exposures(), tables.purchases())

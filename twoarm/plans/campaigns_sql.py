@@ -11,7 +11,8 @@ _MEMBERS = f"""(
 
 CAMPAIGN_OVERLAP = f"""
     SELECT a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, a.size AS users_a,
-           b.size AS users_b, count(*) AS shared_users, count(*) / (a.size + b.size - count(*)) jaccard
+           b.size AS users_b, count(*) AS shared_users,
+           count(*) / (a.size + b.size - count(*)) AS jaccard
     FROM {_MEMBERS} a JOIN {_MEMBERS} b USING (user_id)
     WHERE a.campaign_id < b.campaign_id GROUP BY 1, 2, 3, 4"""
 

@@ -90,7 +90,10 @@ def with_user_key(rows: str) -> str:
     by_one = w.times(w.rotated(f"xor(acc, {w.times(word(1), p[5])})", 11), p[1])
     steps = [
         w.wrap(merged),
-        *(w.plus(w.times(f"xor(h, {stir(zero, f'lanes[{i}]')})", p[1]), p[4]) for i in (1, 2, 3, 4)),
+        *(
+            w.plus(w.times(f"xor(h, {stir(zero, f'lanes[{i}]')})", p[1]), p[4])
+            for i in (1, 2, 3, 4)
+        ),
         w.wrap(f"if(n < 32, {p[5]}::UHUGEINT, h) + n::UHUGEINT"),
         over("range(n // 32 * 32, n // 8 * 8, 8)", "h", by_eight),
         over("range(n // 8 * 8, n // 4 * 4, 4)", "h", by_four),

@@ -55,7 +55,7 @@ def minimum_detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether test users spend more than control users, by ranks, so that outliers do not decide."""
+    """Whether test users spend more than control users, by ranks, lest outliers decide."""
     tables = Tables(spark, data_dir)
     return significance.revenue_rank_test(tables.exposures(), tables.purchases())
 

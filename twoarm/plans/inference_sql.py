@@ -40,7 +40,7 @@ VARIANCE_REDUCED_LIFT = f"""
     WITH revenues AS (
         SELECT is_test, revenue_micros / 1e6 AS y,
                (SELECT coalesce(sum(p.revenue_micros), 0) / 1e6 FROM {PURCHASES} p
-                WHERE p.user_id = u.user_id AND ts BETWEEN mark_ts - 14 * 86400 AND mark_ts - 1) AS x
+                WHERE p.user_id = u.user_id AND mark_ts - ts BETWEEN 1 AND 14 * 86400) AS x
         FROM {USERS} u),
     methods AS (
         SELECT 'adjusted' AS method, if(min(x) = max(x), 0, covar_pop(x, y) / var_pop(x)) AS theta
@@ -85,13 +85,14 @@ RAKED_CONTROL_LIFT = f"""
         FROM {USERS_WITH_RECENCY} JOIN {_STRATA} USING (user_id)
         UNION ALL
         SELECT step + 1, is_test, stratum, recency, conversions,
-               coalesce(weight * sum(is_test::INT) OVER margin / nullif(sum(weight) OVER margin, 0), 0)
+               coalesce(weight * sum(is_test::INT) OVER margin
+                        / nullif(sum(weight) OVER margin, 0), 0)
         FROM weighted WHERE step < 40
         WINDOW margin AS (PARTITION BY if(step % 2 = 0, stratum, recency)))
     SELECT avg(conversions) FILTER (is_test) AS test_cvr,
            avg(conversions) FILTER (NOT is_test) AS control_cvr,
            sum(weight * conversions) / sum(weight) AS weighted_control_cvr,
-           if(weighted_control_cvr = 0, 0, test_cvr / weighted_control_cvr - 1) AS weighted_cvr_lift,
+           coalesce(test_cvr / nullif(weighted_control_cvr, 0) - 1, 0) AS weighted_cvr_lift,
            pow(sum(weight), 2) / sum(weight * weight) AS effective_control_users
     FROM weighted WHERE step = 40 HAVING sum(weight) > 0"""
 
@@ -111,10 +112,11 @@ TIME_TO_CONVERSION = f"""
     WITH observed AS (
         SELECT *, (SELECT min(ts) FROM {PURCHASES} p WHERE p.user_id = u.user_id AND ts > mark_ts)
                       AS bought_ts,
-               (SELECT max(ts) FROM (SELECT ts FROM {EXPOSURES} UNION SELECT ts FROM {EVENTS})) end_ts
+               (SELECT max(ts) FROM (FROM {EXPOSURES} UNION ALL BY NAME FROM {EVENTS})) AS end_ts
         FROM {USERS} u),
     exits AS (
-        SELECT {ARM} AS arm, ((coalesce(bought_ts, end_ts) - mark_ts) // 86400)::INT AS elapsed_days,
+        SELECT {ARM} AS arm,
+               ((coalesce(bought_ts, end_ts) - mark_ts) // 86400)::INT AS elapsed_days,
                sum(count(*)) OVER (PARTITION BY arm ORDER BY elapsed_days DESC)::BIGINT AS at_risk,
                count(bought_ts) AS converted, count(*) - count(bought_ts) AS censored
         FROM observed GROUP BY 1, 2)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from twoarm.jobs.ingestion import DAY_KEYS, LogStore
 from twoarm.jobs.quarantine import quarantine
 from twoarm.jobs.upgrade import upgrade_store
-from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, PURCHASE, clean_events
+from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG, PURCHASE, clean_events
 from twoarm.operators.dedup import collapse_repeats, drop_close_repeats
 from twoarm.operators.enrolment import of_marked_users
 from twoarm.scratch import scratch_folder
 from twoarm.settings import DayRange
-from twoarm.sources.daily_files import read_daily_files
+from twoarm.sources import daily_files
 from twoarm.sources.tables import Tables
 
 TEST_PERIOD = DayRange(date(2020, 9, 1), date(2020, 9, 28))
@@ -24,12 +24,22 @@ def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the latest raw exposure files, typed but not validated, for inspection."""
     archive = Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG)
     root = scratch_folder(spark, "files")
-    raw = read_daily_files(spark, root, EXPOSURE_LOG, archive.lay_out(archive.latest(), root))
+    files = archive.lay_out(archive.latest(), root)
+    raw = daily_files.read_daily_files(spark, root, EXPOSURE_LOG, files)
     return raw.selectExpr(
         "audience", "file_day", "unix_seconds(ts) AS ts", "* EXCEPT (audience, file_day, ts)"
     )
 
 
+def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times, amounts, campaigns and flags in the latest raw files that cannot be read."""
+    archive = Tables(spark, data_dir).deliveries()
+    root = scratch_folder(spark, "files")
+    files = archive.lay_out(archive.latest(), root)
+    first, second = (daily_files.unreadable_fields(spark, root, log, files) for log in LOG_NAMES)
+    return first.union(second)
+
+
 def ingest_exposure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the latest raw exposure files, whatever their headers, into the cleaned store."""
     store = _new_store(spark)
@@ -115,7 +125,7 @@ def upgrade_stored_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the rows that cleaning drops, and account for all rows by daily file and verdict."""
+    """Set aside the rows that cleaning drops; account for all rows by daily file and verdict."""
     return quarantine(Tables(spark, data_dir).logs(), scratch_folder(spark, "quarantine"))
 
 

@@ -9,6 +9,8 @@ from twoarm.plans.shared_sql import (
     deliveries,
     file_exposures,
     file_purchases,
+    file_records,
+    integer_from_text,
     raw_file_exposures,
     seconds_from_text,
     with_repeat_verdicts,
@@ -20,6 +22,19 @@ _OUTCOME_COLUMNS = "audience, file_day, ts, user_id, user_key, revenue_micros, u
 
 SCAN_DAILY_CSV = f"SELECT * EXCLUDE file_id FROM {raw_file_exposures(deliveries())}"
 
+UNREADABLE_FIELDS = f"""
+    SELECT audience, log_name, file_day, column_name, count(*) AS unreadable, min(text) AS example
+    FROM (SELECT file_id, unnest(names) AS column_name, unnest(fields) AS text
+          FROM (FROM {file_records(deliveries(), "marks_and_spend")}
+                UNION ALL FROM {file_records(deliveries(), "attributions")}))
+    JOIN log_files USING (file_id)
+    WHERE text IS NOT NULL AND CASE
+        WHEN column_name = 'ts' THEN {seconds_from_text("text")} IS NULL
+        WHEN column_name = 'appsflyer_deduplicated' THEN lower(text) NOT IN ('true', 'false')
+        WHEN column_name IN ('campaign_id', 'cost_eur', 'revenue_eur')
+            THEN {integer_from_text("text")} IS NULL END
+    GROUP BY ALL"""
+
 INGEST_EXPOSURE_FILES = f"""
     SELECT {_EXPOSURE_COLUMNS} FROM {with_user_key(file_exposures(deliveries()))}"""
 
@@ -36,7 +51,7 @@ _TWO_RUNS = f"""
     days AS (
         SELECT audience, log_name, file_day, early.file_id AS early_id, late.file_id AS late_id
         FROM {deliveries()} late
-        LEFT JOIN {deliveries(condition="delivered_at < TIMESTAMPTZ '2020-09-15 00:00:00+00'")} early
+        LEFT JOIN {deliveries(condition="delivered_at < '2020-09-15 00:00:00+00'")} early
             USING (audience, log_name, file_day))"""
 
 RESUME_INGEST = f"""{_TWO_RUNS}
@@ -56,7 +71,8 @@ REFRESH_REDELIVERED_DAYS = f"""{_TWO_RUNS}
 MISSING_DAYS = """
     SELECT *, audience || '/' || log_name || strftime(file_day, '/%Y%m%d.csv.gz') AS path
     FROM (SELECT audience, name AS log_name, DATE '2020-09-01' + later::INT AS file_day
-          FROM log_files, unnest(['marks_and_spend', 'attributions']) logs(name), range(28) days(later)
+          FROM log_files, unnest(['marks_and_spend', 'attributions']) logs(name),
+               range(28) days(later)
           EXCEPT SELECT audience, log_name, file_day FROM log_files)"""
 
 LOAD_EXPOSURES = f"SELECT {_EXPOSURE_COLUMNS} FROM {with_user_key(EXPOSURES)}"
@@ -88,7 +104,8 @@ QUARANTINE_INVALID_ROWS = """
                  coalesce(ab_test_group, '') IN ('test', 'control') AS has_arm
           FROM marks_and_spend
           UNION ALL
-          SELECT 'attributions', audience, file_day, user_id, ts, revenue_eur, true FROM attributions)
+          SELECT 'attributions', audience, file_day, user_id, ts, revenue_eur, true
+          FROM attributions)
     GROUP BY ALL"""
 
 _JUDGED_PURCHASES = f"""

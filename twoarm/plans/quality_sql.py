@@ -20,8 +20,8 @@ CONTAMINATED_USERS = f"""
     SELECT user_id, min(ts) FILTER (event_type = 'mark' AND is_test) AS first_test_ts,
            min(ts) FILTER (event_type = 'mark' AND NOT is_test) AS first_control_ts,
            count(*) AS removed_rows,
-           coalesce(sum(cost_micros) FILTER (event_type = 'buying_conversion' AND is_test), 0)::BIGINT
-               AS removed_spend_micros
+           coalesce(sum(cost_micros) FILTER (event_type = 'buying_conversion' AND is_test), 0)
+               ::BIGINT AS removed_spend_micros
     FROM {EXPOSURES} WHERE user_id IN {_IN_BOTH_ARMS} GROUP BY user_id"""
 
 CONTAMINATION_RATE = f"""
@@ -83,7 +83,8 @@ _CLEANING_CHOICES = f"""(
     FROM unnest(['none', 'gap', 'collapse']) modes(dedup_mode),
          (SELECT 'kept' AS both_arm_users, * FROM {EXPOSURES}
           UNION ALL SELECT 'removed', * FROM {uncontaminated(EXPOSURES)}))"""
-_SURVIVES = "CASE part[1] WHEN 'gap' THEN kept_by_gap WHEN 'collapse' THEN kept_by_collapse ELSE true END"
+_SURVIVES = """CASE part[1] WHEN 'gap' THEN kept_by_gap WHEN 'collapse' THEN kept_by_collapse
+                            ELSE true END"""
 
 CLEANING_SENSITIVITY = f"""
     SELECT part[1] AS dedup_mode, part[2] AS both_arm_users, {HEADLINE}

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twoarm.analysis.significance import with_both_p_values
 from twoarm.jobs import reporting
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, PURCHASE
-from twoarm.operators.metrics import METRICS
+from twoarm.operators.metrics import HAS_BOTH_ARMS, METRICS, TOTALS
 from twoarm.operators.report import campaign_report, lift_report
-from twoarm.operators.segments import Segments
+from twoarm.operators.segments import Segments, segment_totals
 from twoarm.scratch import scratch_folder
 from twoarm.settings import DayRange, ReportSettings
 from twoarm.sources import exports
@@ -44,6 +45,20 @@ def lift_report_all_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.in_display_order(report).selectExpr(*_SEGMENT_COLUMNS)
 
 
+def segment_arm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's users, outcomes and spend, also of segments that lack an arm."""
+    totals = _all_segment_totals(Tables(spark, data_dir))
+    return totals.selectExpr("segment_kind", "segment", *(f"bigint({t}) AS {t}" for t in TOTALS))
+
+
+def significance_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's p-value by default and on converters, which ignores repeat purchases."""
+    totals = _all_segment_totals(Tables(spark, data_dir)).where(HAS_BOTH_ARMS)
+    return with_both_p_values(totals).selectExpr(
+        "segment_kind", "segment", "default_basis", "p_default", "p_converters"
+    )
+
+
 def lift_reports_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested report under its own settings, each also exported to a file."""
     tables = Tables(spark, data_dir)
@@ -54,7 +69,7 @@ def lift_reports_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole measurement, from the latest raw daily files to an exported report of all segments."""
+    """The whole measurement, from the latest raw daily files to an export of all segments."""
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "report")
     archive = tables.deliveries()
@@ -85,7 +100,8 @@ def export_report_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     bounds = tables.read(EXPOSURE_LOG).selectExpr("min(file_day)", "max(file_day)").first()
     name = exports.report_file_name(CUSTOMER, DayRange.spanning(filter(None, bounds)))
-    sheets = exports.write_report(_group_report(tables), f"{scratch_folder(spark, 'export')}/{name}")
+    path = f"{scratch_folder(spark, 'export')}/{name}"
+    sheets = exports.write_report(_group_report(tables), path)
     return exports.read_report(spark, sheets)
 
 
@@ -103,3 +119,9 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def _group_report(tables: Tables) -> DataFrame:
     groups = Segments(tables.read("campaign_groups"))
     return lift_report(tables.exposures(), tables.purchases(), groups)
+
+
+def _all_segment_totals(tables: Tables) -> DataFrame:
+    segments = Segments(tables.read("campaign_groups"), per_campaign=True)
+    totals = segment_totals(tables.exposures(), tables.purchases(), segments)
+    return totals.where("segment IS NOT NULL")

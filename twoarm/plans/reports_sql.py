@@ -13,6 +13,7 @@ from twoarm.plans.shared_sql import (
     full_report,
     segment_reports,
     total_report,
+    uncontaminated,
     with_repeat_verdicts,
 )
 
@@ -22,11 +23,49 @@ LIFT_REPORT_BY_GROUP = f"""
     SELECT * EXCLUDE segment_kind FROM {full_report()} WHERE segment_kind = 'group'"""
 
 LIFT_REPORT_BY_CAMPAIGN = f"""
-    SELECT segment, TRY_CAST(segment[3:] AS BIGINT) AS campaign_id, * EXCLUDE (segment_kind, segment)
+    SELECT segment, TRY_CAST(segment[3:] AS BIGINT) AS campaign_id,
+           * EXCLUDE (segment_kind, segment)
     FROM {full_report()} WHERE segment_kind = 'campaign'"""
 
 LIFT_REPORT_ALL_SEGMENTS = f"FROM {full_report()}"
 
+SEGMENT_ARM_TOTALS = f"""
+    WITH kept AS {uncontaminated(EXPOSURES)},
+    segment_rows AS (
+        SELECT 'total' AS segment_kind, 'total' AS segment, * FROM kept
+        UNION ALL BY NAME SELECT 'total' AS segment_kind, 'total' AS segment FROM {EXPOSURES}
+        UNION ALL SELECT 'group', group_name, kept.*
+                  FROM (SELECT DISTINCT * FROM campaign_groups) g
+                  LEFT JOIN kept ON g.campaign_id = kept.campaign_id
+        UNION ALL SELECT 'campaign', 'c_' || campaign_id, * FROM kept),
+    users AS (
+        SELECT segment_kind, segment, user_id, is_test,
+               min(ts) FILTER (event_type = 'mark') AS mark_ts,
+               sum(cost_micros) FILTER (event_type = 'buying_conversion' AND is_test) AS cost
+        FROM segment_rows WHERE segment IS NOT NULL GROUP BY ALL),
+    credited AS (
+        SELECT users.*, count(ts) AS k, sum(revenue_micros) AS r
+        FROM users LEFT JOIN {PURCHASES} p ON p.user_id = users.user_id AND ts > mark_ts
+        GROUP BY ALL)
+    SELECT segment_kind, segment,
+           count(mark_ts) FILTER (is_test) AS test_users,
+           count(mark_ts) FILTER (NOT is_test) AS control_users,
+           coalesce(sum(k) FILTER (is_test), 0)::BIGINT AS test_conversions,
+           count(*) FILTER (is_test AND k > 0) AS test_converters,
+           coalesce(sum(k) FILTER (NOT is_test), 0)::BIGINT AS control_conversions,
+           count(*) FILTER (NOT is_test AND k > 0) AS control_converters,
+           coalesce(sum(r) FILTER (is_test), 0)::BIGINT AS test_micros,
+           coalesce(sum(r) FILTER (NOT is_test), 0)::BIGINT AS control_micros,
+           coalesce(sum(cost), 0)::BIGINT AS spend_micros
+    FROM credited GROUP BY ALL"""
+
+SIGNIFICANCE_BY_BASIS = f"""
+    SELECT segment_kind, segment,
+           if(greatest(d.test_cvr, d.control_cvr) > 1, 'converters', 'conversions') default_basis,
+           d.p_value AS p_default, c.p_value AS p_converters
+    FROM {full_report()} d JOIN {full_report(use_converters=True)} c USING (segment_kind, segment)
+    WHERE d.p_value IS NOT NULL"""
+
 _RUNS = """(
     SELECT run_id, group_names, coalesce(per_campaign_results, false) AS per_campaign,
            coalesce(use_converters_for_significance, false) AS use_converters

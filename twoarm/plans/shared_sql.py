@@ -15,10 +15,11 @@ def day_of(epoch_seconds: str) -> str:
 
 def seconds_from_text(text: str) -> str:
     local = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+    zoned = rf"{local}(Z|[+-]\d\d(:?\d\d)?)"
     return seconds(
-        rf"""TRY_CAST(CASE WHEN regexp_full_match({text}, '{local}') THEN {text} || 'Z'
-                           WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d(:?\d\d)?)') THEN {text}
-                      END AS TIMESTAMPTZ)"""
+        f"""TRY_CAST(CASE WHEN regexp_full_match({text}, '{local}') THEN {text} || 'Z'
+                          WHEN regexp_full_match({text}, '{zoned}') THEN {text}
+                     END AS TIMESTAMPTZ)"""
     )
 
 
@@ -41,7 +42,7 @@ EXPOSURES = f"""(
 
 EVENTS = f"""(
     SELECT audience, file_day, {seconds("ts")} AS ts, user_id, partner_event,
-           revenue_eur AS revenue_micros, coalesce(appsflyer_deduplicated, false) AS upstream_deduped
+           revenue_eur AS revenue_micros, appsflyer_deduplicated IS TRUE AS upstream_deduped
     FROM attributions raw
     WHERE raw.ts IS NOT NULL AND length(user_id) = 36)"""
 
@@ -67,7 +68,8 @@ USERS = users()
 def uncontaminated(exposures: str, keys: str = "user_id") -> str:
     return f"""(
         FROM {exposures}
-        QUALIFY count(DISTINCT is_test) FILTER (event_type = 'mark') OVER (PARTITION BY {keys}) < 2)"""
+        QUALIFY count(DISTINCT is_test) FILTER (event_type = 'mark')
+                    OVER (PARTITION BY {keys}) < 2)"""
 
 
 def with_repeat_verdicts(purchases: str, keys: str = "user_id") -> str:
@@ -80,7 +82,9 @@ def with_repeat_verdicts(purchases: str, keys: str = "user_id") -> str:
         FROM {purchases})"""
 
 
-def metrics(exposures: str, purchases: str, match: str = "true", on_converters: str = "false") -> str:
+def metrics(
+    exposures: str, purchases: str, match: str = "true", on_converters: str = "false"
+) -> str:
     """All metrics but ``significant`` for each ``part`` of the exposures that has both arms.
 
     A purchase ``p`` counts for a first mark ``m`` if it is later and ``match`` holds.
@@ -165,7 +169,7 @@ def segment_reports(runs: str, exposures: str, purchases: str) -> str:
                 WHEN 'total' THEN true
                 WHEN 'campaign' THEN segment = 'c_' || campaign_id
                 ELSE EXISTS (FROM campaign_groups g
-                             WHERE g.group_name = segment AND g.campaign_id = kept.campaign_id) END),
+                             WHERE group_name = segment AND g.campaign_id = kept.campaign_id) END),
         measured AS MATERIALIZED
             {metrics("segment_rows", purchases, run_purchases, "part.use_converters")}
         SELECT run_id, segment_kind, segment,
@@ -176,10 +180,12 @@ def segment_reports(runs: str, exposures: str, purchases: str) -> str:
         QUALIFY segment IS NOT NULL)"""
 
 
-def full_report(exposures: str = EXPOSURES, purchases: str = PURCHASES) -> str:
+def full_report(
+    exposures: str = EXPOSURES, purchases: str = PURCHASES, use_converters: bool = False
+) -> str:
     """The total, all groups and all campaigns."""
-    one_run = """(SELECT 0 AS run_id, list(group_name) AS group_names, true AS per_campaign,
-                         false AS use_converters FROM campaign_groups)"""
+    one_run = f"""(SELECT 0 AS run_id, list(group_name) AS group_names, true AS per_campaign,
+                          {use_converters} AS use_converters FROM campaign_groups)"""
     of_run = "(SELECT 0 AS run_id, * FROM {})".format
     reports = segment_reports(one_run, of_run(exposures), of_run(purchases))
     return f"(SELECT * EXCLUDE run_id FROM {reports})"
@@ -194,7 +200,7 @@ def deliveries(newest: bool = True, condition: str = "true") -> str:
                                    ORDER BY delivered_at {direction}, file_id {direction}) = 1)"""
 
 
-def _records(files: str, log_name: str) -> str:
+def file_records(files: str, log_name: str) -> str:
     return rf"""(
         SELECT audience, file_day, file_id, line_text, header_text,
                string_split(header_text, ',') AS names,
@@ -209,8 +215,12 @@ def _text(name: str) -> str:
     return f"fields[list_position(names, '{name}')]"
 
 
+def integer_from_text(text: str) -> str:
+    return rf"TRY_CAST(regexp_extract({text}, '^([+-]?\d+)(\.0+)?$', 1) AS BIGINT)"
+
+
 def _integer(name: str) -> str:
-    return rf"TRY_CAST(regexp_extract({_text(name)}, '^([+-]?\d+)(\.0+)?$', 1) AS BIGINT)"
+    return integer_from_text(_text(name))
 
 
 def raw_file_exposures(files: str) -> str:
@@ -219,7 +229,7 @@ def raw_file_exposures(files: str) -> str:
                {_text("user_id")} AS user_id, {_text("ab_test_group")} AS ab_test_group,
                {_integer("campaign_id")} AS campaign_id, {_integer("cost_eur")} AS cost_eur,
                {_text("event_type")} AS event_type
-        FROM {_records(files, "marks_and_spend")})"""
+        FROM {file_records(files, "marks_and_spend")})"""
 
 
 def file_exposures(files: str) -> str:
@@ -234,6 +244,6 @@ def file_purchases(files: str) -> str:
     return f"""(
         SELECT file_id, audience, file_day, {seconds_from_text(_text("ts"))} AS ts,
                {_text("user_id")} AS user_id, {_integer("revenue_eur")} AS revenue_micros,
-               coalesce(lower({_text("appsflyer_deduplicated")}) = 'true', false) AS upstream_deduped
-        FROM {_records(files, "attributions")}
+               (lower({_text("appsflyer_deduplicated")}) = 'true') IS TRUE AS upstream_deduped
+        FROM {file_records(files, "attributions")}
         WHERE ts IS NOT NULL AND length(user_id) = 36 AND {_text("partner_event")} = 'purchase')"""

@@ -12,7 +12,8 @@ from twoarm.plans.shared_sql import (
 
 STREAM_INGEST_EXPOSURES = """
     SELECT audience, file_day, count(*) FILTER (stored) AS stored_rows,
-           count(*) - stored_rows AS rejected_rows, count(DISTINCT user_id) FILTER (stored) AS users,
+           count(*) - stored_rows AS rejected_rows,
+           count(DISTINCT user_id) FILTER (stored) AS users,
            coalesce(sum(cost_eur) FILTER (stored), 0)::BIGINT AS cost_micros
     FROM (SELECT *, ts IS NOT NULL AND length(user_id) = 36
                     AND ab_test_group IN ('test', 'control') AS stored
@@ -46,7 +47,8 @@ STREAM_DEDUP_OUTCOMES = f"""
 STREAM_TOUCH_CONVERSIONS = f"""
     FROM (SELECT user_id, ts, revenue_micros,
                  (SELECT max(t.ts) FROM {TOUCHES} t
-                  WHERE t.user_id = p.user_id AND is_test AND p.ts - t.ts BETWEEN 1 AND 86400) touch_ts
+                  WHERE t.user_id = p.user_id AND is_test AND p.ts - t.ts BETWEEN 1 AND 86400)
+                     AS touch_ts
           FROM {PURCHASES} p)
     WHERE touch_ts IS NOT NULL"""
 

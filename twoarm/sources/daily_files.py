@@ -91,8 +91,39 @@ def read_daily_files(
 ) -> DataFrame:
     """Read those of ``files`` that belong to one log into typed raw rows, like the parsed log's.
 
-    Fields are matched by each file's own header, so columns may come in any order; absent,
-    empty and unreadable fields are null. Files of the same layout share one scan.
+    Absent, empty and unreadable fields are null.
+    """
+    typed = (f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items())
+    return read_fields(spark, root, log_name, files).selectExpr(*typed, "audience", "file_day")
+
+
+def unreadable_fields(
+    spark: SparkSession, root: str, log_name: str, files: Sequence[DailyFile]
+) -> DataFrame:
+    """Count, per daily file and column, the values that ``read_daily_files`` turns into null.
+
+    A row with an unreadable amount or campaign still counts, so nothing else shows the loss.
+    """
+    checks = ", ".join(
+        f"struct('{name}' AS column_name, {name} AS text, ({convert(name)}) IS NULL AS is_lost)"
+        for name, convert in KNOWN_COLUMNS[log_name].items()
+    )
+    return (
+        read_fields(spark, root, log_name, files)
+        .selectExpr("audience", f"'{log_name}' AS log_name", "file_day", f"inline(array({checks}))")
+        .where("is_lost AND text IS NOT NULL")
+        .groupBy("audience", "log_name", "file_day", "column_name")
+        .agg(*named(unreadable="count(*)", example="min(text)"))
+    )
+
+
+def read_fields(
+    spark: SparkSession, root: str, log_name: str, files: Sequence[DailyFile]
+) -> DataFrame:
+    """Read the known columns of one log's files as text, with ``audience`` and ``file_day``.
+
+    Fields are matched by each file's own header, so columns may come in any order. Files of the
+    same layout share one scan.
     """
     file_system = FileSystem(spark, root)
 
@@ -110,9 +141,9 @@ def read_daily_files(
             paths_by_layout[header, file.in_parts].append(path)
     if not paths_by_layout:
         no_lines = local_frame(spark, [], "value string, audience string, file_day date")
-        return _parse(no_lines, log_name, ",".join(KNOWN_COLUMNS[log_name]))
+        return _split(no_lines, log_name, ",".join(KNOWN_COLUMNS[log_name]))
     scans = (
-        _parse(_read_lines(spark, paths, in_parts), log_name, header)
+        _split(_read_lines(spark, paths, in_parts), log_name, header)
         for (header, in_parts), paths in paths_by_layout.items()
     )
     return reduce(DataFrame.union, scans)
@@ -163,17 +194,17 @@ def _read_lines(spark: SparkSession, paths: list[str], in_parts: bool) -> DataFr
     )
 
 
-def _parse(lines: DataFrame, log_name: str, header: str) -> DataFrame:
+def _split(lines: DataFrame, log_name: str, header: str) -> DataFrame:
     names = next(csv.reader([header], escapechar="\\"))
     fields = [f"field_{index}" for index in range(len(names))]
-    typed = (
-        f"{convert(fields[names.index(name)] if name in names else 'string(NULL)')} AS {name}"
-        for name, convert in KNOWN_COLUMNS[log_name].items()
+    known = (
+        f"{fields[names.index(name)] if name in names else 'string(NULL)'} AS {name}"
+        for name in KNOWN_COLUMNS[log_name]
     )
     # Going through ``inline`` splits each line once. Later filters would otherwise be pushed
     # into the projection and split it again for every field that they test.
     return (
         lines.where(f"NOT {is_in('value', ['', header])}")
         .selectExpr(f"inline(array({split_record('value', fields)}))", "audience", "file_day")
-        .selectExpr(*typed, "audience", "file_day")
+        .selectExpr(*known, "audience", "file_day")
     )

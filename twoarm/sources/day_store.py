@@ -19,13 +19,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from twoarm.frames import local_frame
+from twoarm.frames import estimated_bytes, local_frame, shuffle_partitions
 from twoarm.functions.literals import is_in
 from twoarm.operators.cleaning import EXPOSURE_LOG, EXPOSURE_SCHEMA, OUTCOME_LOG, OUTCOME_SCHEMA
-from twoarm.sources.filesystem import FileSystem, literal_path, safe_name
+from twoarm.sources.filesystem import FileSystem, for_each_file, literal_path, safe_name
 
 Day = tuple[str, date]
 
+_SMALL_WRITE_BYTES = 8 * 1024**2
+
 # Spark files an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 AUDIENCE_FROM_PARTITION = "coalesce(audience, '') AS audience"
@@ -39,9 +41,14 @@ class StoredDay(NamedTuple):
 
 
 def by_day(rows: DataFrame, *finer: str) -> DataFrameWriter:
-    """A writer that partitions by audience and day, with few files per day and large days split."""
+    """A writer that partitions by audience and day into few files, splitting large days."""
     columns = ("audience", "file_day", *finer)
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
+        # Rebalancing would leave so few bytes to one task, which then creates every file in turn.
+        spread = rows.repartition(shuffle_partitions(rows), *columns)
+    else:
+        spread = rows.hint("rebalance", *columns)
+    return spread.write.partitionBy(*columns)
 
 
 def read_by_day(
@@ -79,30 +86,31 @@ class DayStore:
 
     def days(self) -> dict[Day, StoredDay]:
         """Every stored day, with or without rows."""
-        stored = {}
-        for load in self._loads():
-            listed = json.loads(self._files.read_text(f"{self.root}/_loads/{load}.json"))
-            for audience, day, version in listed:
-                stored[audience, date.fromisoformat(day)] = StoredDay(load, version)
-        return stored
+        loads = self._loads()
+        texts = for_each_file(self._files.read_text, map(self._list_of, loads))
+        return {
+            (audience, date.fromisoformat(day)): StoredDay(load, version)
+            for load, text in zip(loads, texts, strict=True)
+            for audience, day, version in json.loads(text)
+        }
 
     def write(self, rows: DataFrame, versions: Mapping[Day, str | None] | None = None) -> None:
         """Replace some days and leave the others untouched.
 
-        The days are the keys of ``versions``, even those without rows, or else the days of ``rows``.
+        The days are the keys of ``versions``, even those without rows, or else those of ``rows``.
         """
         load = f"{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/load={load}"
         by_day(rows).parquet(folder)
         if versions is None:
             versions = dict.fromkeys(self._days_in(folder))
-        listed = [[audience, day.isoformat(), version] for (audience, day), version in versions.items()]
-        self._files.publish_text(f"{self.root}/_loads/{load}.json", json.dumps(listed))
+        listed = [[audience, str(day), version] for (audience, day), version in versions.items()]
+        self._files.publish_text(self._list_of(load), json.dumps(listed))
 
     def read(
         self, audiences: Collection[str] | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
-        """The current rows of these audiences and days, by default all. Only their files are read."""
+        """The current rows of these audiences and days, by default all; no other file is read."""
         wanted = {
             (audience, day): stored.load
             for (audience, day), stored in self.days().items()
@@ -111,7 +119,8 @@ class DayStore:
         folders = [f"{self.root}/load={load}" for load in sorted(set(wanted.values()))]
         partitions = [f"{load}/{day}/{audience}" for (audience, day), load in wanted.items()]
         partition = "concat(load, '/', string(file_day), '/', coalesce(audience, ''))"
-        return read_by_day(self.spark, self.root, folders, self.schema, is_in(partition, partitions))
+        is_current = is_in(partition, partitions)
+        return read_by_day(self.spark, self.root, folders, self.schema, is_current)
 
     def unused_folders(self) -> list[str]:
         """Load folders that no day is read from any more, for a retention job to clear."""
@@ -123,6 +132,9 @@ class DayStore:
         lists = self._files.find(f"{self.root}/_loads", "*.json")
         return [name.removesuffix(".json") for name in lists]
 
+    def _list_of(self, load: str) -> str:
+        return f"{self.root}/_loads/{load}.json"
+
     def _days_in(self, folder: str) -> list[Day]:
         days = []
         for partition in self._files.find(folder, "audience=*/file_day=*"):

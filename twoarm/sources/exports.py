@@ -11,6 +11,7 @@ from twoarm.frames import collect_small, local_frame, named
 from twoarm.functions.literals import array_of
 from twoarm.operators.cleaning import ARM_NAME
 from twoarm.operators.metrics import METRIC_LABELS, METRICS
+from twoarm.operators.segments import SEGMENT_KINDS
 from twoarm.scratch import scratch_folder
 from twoarm.settings import DayRange
 from twoarm.sources.batch_tables import WHOLE, BatchFolders
@@ -24,7 +25,8 @@ SEGMENTS_PER_SHEET = 7_500
 
 CELL_SCHEMA = "position int, metric string, segment string, metric_value double"
 
-_COLUMN_ORDER = "array_position(array('total', 'group', 'campaign'), segment_kind), campaign_id, segment"
+_COLUMN_ORDER = f"""
+    array_position({array_of(SEGMENT_KINDS, "string")}, segment_kind), campaign_id, segment"""
 _HAS_OWN_COLUMN = "segment_kind <> 'group' OR segment <> 'total'"
 _STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -75,7 +77,7 @@ def write_reports(
 
     Rows are the labelled metrics. Columns are the total, the groups by name and the campaigns
     by id; a group named ``total`` gets none. A family of more than ``segments_per_sheet``
-    segments is spread over further files, ``<name>.2.csv`` and so on. An empty report gives no file.
+    segments is spread over further files, ``<name>.2.csv`` and so on. An empty report gives none.
     """
     spark = reports.sparkSession
     staging = f"{scratch_folder(spark, 'sheets')}/text"
@@ -140,10 +142,13 @@ def _sheet_texts(reports: DataFrame, segments_per_sheet: int) -> DataFrame:
 
 def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
     # A multi-line CSV file is read by one task from top to bottom, so its row ids are line numbers.
-    sheet = spark.read.options(multiLine=True, lineSep="\n", **_STANDARD_CSV).csv(literal_path(path))
+    reader = spark.read.options(multiLine=True, lineSep="\n", **_STANDARD_CSV)
+    sheet = reader.csv(literal_path(path))
     label, *segments = sheet.columns
     cells = sheet.selectExpr("int(monotonically_increasing_id()) AS position", "*").selectExpr(
-        "position", f"{label} AS label", f"posexplode(array({', '.join(segments)})) AS (place, cell)"
+        "position",
+        f"{label} AS label",
+        f"posexplode(array({', '.join(segments)})) AS (place, cell)",
     )
     headings = cells.where("position = 0").selectExpr("place", "coalesce(cell, '') AS segment")
     names = " ".join(f"WHEN '{text}' THEN '{metric}'" for metric, text in METRIC_LABELS.items())
@@ -154,6 +159,6 @@ def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
             "position",
             f"CASE label {names} END AS metric",
             "segment",
-            "CASE cell WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE double(cell) END AS metric_value",
+            "if(cell IN ('true', 'false'), double(boolean(cell)), double(cell)) AS metric_value",
         )
     )

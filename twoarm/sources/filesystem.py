@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,9 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _CONCURRENT_REQUESTS = 16
 EMPTY_NAME = "%00"
 
+File = TypeVar("File")
+Result = TypeVar("Result")
+
 
 def safe_name(text: str) -> str:
     """Make free text one visible file or folder name by percent-encoding only what must be."""
@@ -22,9 +26,7 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
-def for_each_file[File, Result](
-    request: Callable[[File], Result], files: Iterable[File]
-) -> list[Result]:
+def for_each_file(request: Callable[[File], Result], files: Iterable[File]) -> list[Result]:
     """Make one small request per file, several at a time, since each mostly waits for storage."""
     with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
         return list(pool.map(request, files))

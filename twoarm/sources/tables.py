@@ -62,7 +62,7 @@ class Tables:
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     def stored_exposures(self) -> list[DataFrame]:
-        """The exposure days stored in earlier layouts, each with the schema that it was stored in."""
+        """The exposure days stored in earlier layouts, each with the schema it was stored in."""
         paths = (literal_path(self.path(name)) for name in STORED_EXPOSURE_TABLES)
         return [self.spark.read.parquet(path) for path in paths]
 

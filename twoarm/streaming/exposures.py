@@ -23,12 +23,13 @@ from twoarm.streaming.job import StreamingJob
 
 
 class ExposureIngest(StreamingJob):
-    """Cleans arriving exposure rows into a store by audience and day, and keeps the rejected ones."""
+    """Cleans arriving exposure rows into a store by audience and day, and keeps rejected ones."""
 
     def writer(self, exposure_log: DataFrame) -> DataStreamWriter:
         def store(raw: DataFrame, batch: int) -> None:
             self._cleaned().append(batch, clean_exposures(raw))
-            self._rejected().append(batch, with_verdict(raw, EXPOSURE_LOG).where("verdict <> 'valid'"))
+            judged = with_verdict(raw, EXPOSURE_LOG)
+            self._rejected().append(batch, judged.where("verdict <> 'valid'"))
 
         return exposure_log.writeStream.foreachBatch(store)
 
@@ -83,7 +84,7 @@ class EnrolmentRegister(StreamingJob):
 
 
 class HourlySpend(StreamingJob):
-    """Keeps test-arm spend per campaign and UTC hour; a late row corrects the hour it belongs to."""
+    """Keeps test-arm spend per campaign and UTC hour; a late row corrects its own hour."""
 
     def writer(self, exposure_log: DataFrame) -> DataStreamWriter:
         hours = (
@@ -116,7 +117,8 @@ class ControlLeaks(StreamingJob):
             touches = rows.where(IS_TOUCH).selectExpr("*", "cost_micros AS revenue_micros")
             ledger = UserLedger(rows.sparkSession, f"{self.root}/ledger")
             ledger.merge(batch, rows.where(control_mark), touches)
-            leaking = ledger.users_written_in(batch).where(f"changed_in = {batch} AND conversions > 0")
+            changed = ledger.users_written_in(batch).where(f"changed_in = {batch}")
+            leaking = changed.where("conversions > 0")
             alerts = leaking.selectExpr(
                 "user_id",
                 "mark_ts AS control_ts",
