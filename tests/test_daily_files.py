@@ -32,7 +32,7 @@ def archive_of(spark, deliveries):
     )
 
 
-def test_fields_are_matched_by_each_files_own_header(spark, tmp_path):
+def test_fields_are_matched_by_each_files_own_header(spark, tmp_path, caplog):
     layouts = [
         ["ts,user_id,partner_event,revenue_eur", f"{TIME},{device(1)},purchase,5"],
         ["revenue_eur,extra,user_id,appsflyer_deduplicated,ts", f"5.0,x,{device(1)},True,{TIME}"],
@@ -47,6 +47,10 @@ def test_fields_are_matched_by_each_files_own_header(spark, tmp_path):
         (day(1), epoch(0), device(1), 5, True),
         (day(2), epoch(0), device(1), None, None),
     ]
+    assert [message.partition(";")[0] for message in caplog.messages] == [
+        "Some attributions files lack partner_event",
+        "Some attributions files lack partner_event, revenue_eur",
+    ]
 
 
 @pytest.mark.parametrize(
@@ -113,11 +117,20 @@ def test_the_latest_delivery_is_laid_out_line_for_line(spark, tmp_path):
         archive.lay_out(archive.earliest(), str(tmp_path))
 
 
+def test_a_single_delivery_still_starts_with_its_header(spark, tmp_path):
+    archive = archive_of(spark, [(0, 0, [f"x,{number}" for number in range(50)])])
+    archive.lay_out(archive.latest(), str(tmp_path))
+    assert [row.revenue_eur for row in scan(spark, tmp_path).collect()] == list(range(50))
+
+
 def test_a_large_delivery_is_written_and_read_in_parts(spark, tmp_path):
     many_lines = [f"x,{number}" for number in range(100)]
     archive = archive_of(spark, [(0, 0, many_lines), (1, 0, ["y,100"])])
     archive.lay_out(archive.latest(), str(tmp_path), lines_per_part=30)
 
-    assert len(list(tmp_path.glob(f"a/{OUTCOME_LOG}/20190101.csv.gz/*.gz"))) == 4
+    parts = tmp_path.glob(f"a/{OUTCOME_LOG}/20190101.csv.gz/*.gz")
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in parts]
+    assert len(texts) > 1 and all(text.startswith("user_id,") for text in texts)
+    assert "".join(texts).count("user_id,") == 4
     expected = [*((day(0), number) for number in range(100)), (day(1), 100)]
     assert rows_of(scan(spark, tmp_path), "file_day", "revenue_eur") == expected

@@ -21,7 +21,8 @@ from tests.support import (
     write_daily_file,
 )
 from twoarm import cli
-from twoarm.jobs.reporting import report_from_files, report_from_logs, reports_for_runs
+from twoarm.jobs.reporting import report_from_files, report_from_logs
+from twoarm.jobs.runs import reports_for_runs
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.operators.metrics import METRIC_LABELS, METRICS
 from twoarm.operators.report import lift_report

@@ -95,6 +95,7 @@ def test_a_half_written_day_does_not_count_as_stored(ingestion, monkeypatch):
         ingestion.run()
     assert list(ingestion.root.rglob("*.parquet"))
     assert ingestion.campaigns() == []
+    assert ingestion.store().exposures.unused_folders() == []
 
     assert ingestion.run() == [day(0)]
     assert ingestion.campaigns() == [1]
@@ -191,7 +192,8 @@ def test_a_keyed_table_inserts_updates_and_deletes_across_rewrites(spark, tmp_pa
 
     assert table.read().count() == 3
     assert len(table.batches()) == 1
-    assert len(table.unused_folders()) == 4
+    first_two = sorted(map(str, tmp_path.iterdir()))[:2]
+    assert table.unused_folders() == first_two
 
 
 def test_publishing_replaces_a_table_without_removing_files(spark, tmp_path):

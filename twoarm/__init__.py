@@ -1,7 +1,8 @@
 """Measure what advertising causes, from holdout tests with a test and a control arm, on Spark."""
 
 from twoarm.jobs.ingestion import LogStore
-from twoarm.jobs.reporting import report_from_files, report_from_logs, reports_for_runs
+from twoarm.jobs.reporting import report_from_files, report_from_logs
+from twoarm.jobs.runs import reports_for_runs
 from twoarm.operators.assignment import assign_arms
 from twoarm.operators.cleaning import clean_events, clean_exposures, clean_outcomes
 from twoarm.operators.dedup import GapRule, collapse_repeats, drop_close_repeats

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import in_lanes, named
+from twoarm.frames import collect_small, in_lanes, named
 from twoarm.functions.hashing import user_key
 from twoarm.functions.literals import array_of, literal
 from twoarm.operators.cleaning import ARM_NAME, EXPOSURE_LOG, IS_MARK, OUTCOME_LOG
 from twoarm.operators.conversions import conversion_rows, with_conversions
 from twoarm.operators.enrolment import enrolled_users
+from twoarm.scratch import materialize
 from twoarm.sources.batch_tables import KeyedTable, publish
 
 # Theta sketches keep 2^n hashes and err by about 2^(-n/2): 1.1% for reach, 0.55% for overlaps.
@@ -63,14 +64,15 @@ class ReachSummaries:
 def audience_overlap(members: DataFrame) -> DataFrame:
     """Estimate the ids in either and in both of every two audience lists, from one sketch each."""
     listed = members.where("user_id IS NOT NULL").select("*", *named(user_key=user_key("user_id")))
-    sketches = _sketch_users(listed, ["audience"], OVERLAP_PRECISION).selectExpr(
-        "*", "row_number() OVER (ORDER BY audience) AS place"
+    sketches = materialize(_sketch_users(listed, ["audience"], OVERLAP_PRECISION))
+    names = (row.audience for row in collect_small(sketches.selectExpr("audience"), "audiences"))
+    first = sketches.selectExpr(
+        "audience AS audience_a",
+        "sketch AS sketch_a",
+        f"explode(filter({array_of(names, 'string')}, name -> name > audience)) AS audience_b",
     )
-    first = sketches.selectExpr("place", "audience AS audience_a", "sketch AS sketch_a")
-    second = sketches.where("place > 1").selectExpr(
-        "explode(sequence(1, place - 1)) AS place", "audience AS audience_b", "sketch AS sketch_b"
-    )
-    return first.join(second, "place").selectExpr(
+    second = sketches.selectExpr("audience AS audience_b", "sketch AS sketch_b")
+    return first.join(second, "audience_b").selectExpr(
         "audience_a",
         "audience_b",
         f"theta_sketch_estimate(theta_union(sketch_a, sketch_b, {OVERLAP_PRECISION})) union_users",

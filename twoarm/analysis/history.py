@@ -109,6 +109,7 @@ def totals_by_file_day(
             )
         )
     )
+    # One row per day is left, so this window needs no partitions.
     so_far = (f"sum({total}) OVER (ORDER BY as_of_day) AS {total}" for total in TOTALS)
     return changes.selectExpr("as_of_day", *so_far).where(HAS_BOTH_ARMS)
 

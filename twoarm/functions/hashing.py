@@ -26,17 +26,22 @@ def user_key(user_id: str) -> str:
     return f"if({user_id} IS NULL, NULL, xxhash64({_RESET_SEED_TO_ZERO}L, {user_id}))"
 
 
-def absorb_digest(digest: str) -> str:
-    """The XXH32 state after the 20 bytes of a hex SHA-1 digest. It is the same for every salt."""
-    lane_offsets = (_PRIME_1 + _PRIME_2, _PRIME_2, 0, -_PRIME_1)
-    lane_rotations = (1, 7, 12, 18)
+def digest_as_longs(digest: str) -> list[str]:
+    """A hex SHA-1 digest as three big-endian numbers of 8, 8 and 4 bytes."""
+    return [f"bigint(conv(substr({digest}, {start}, 16), 16, -10))" for start in (1, 17, 33)]
+
+
+def absorb_digest(first: str, second: str, last: str) -> str:
+    """The XXH32 state after the three ``digest_as_longs``. It is the same for every salt."""
+    words = [_swap_bytes(number, shift) for number in (first, second) for shift in (32, 0)]
+    offsets = (_PRIME_1 + _PRIME_2, _PRIME_2, 0, -_PRIME_1)
+    rotations = (1, 7, 12, 18)
     lanes = []
-    for index, (offset, rotation) in enumerate(zip(lane_offsets, lane_rotations, strict=True)):
+    for word, offset, rotation in zip(words, offsets, rotations, strict=True):
         start = f"{(ASSIGNMENT_SEED + offset) & _MAX_WORD}L"
-        lane = _mix(start, _digest_word(digest, index), _PRIME_2, 13, _PRIME_1)
-        lanes.append(_rotate(lane, rotation))
+        lanes.append(_rotate(_mix(start, word, _PRIME_2, 13, _PRIME_1), rotation))
     input_bytes = 28
-    return _absorb_word(f"{' + '.join(lanes)} + {input_bytes}", _digest_word(digest, 4))
+    return _absorb_word(f"{' + '.join(lanes)} + {input_bytes}", _swap_bytes(last, 0))
 
 
 def absorb_salt(state: str, salt: str) -> str:
@@ -51,9 +56,13 @@ def unit_score(state: str) -> str:
     return f"{_fold(value, 16)} / {_MAX_WORD}D"
 
 
-def _digest_word(digest: str, index: int) -> str:
-    pairs = (f"substr({digest}, {8 * index + 2 * byte + 1}, 2)" for byte in (3, 2, 1, 0))
-    return f"bigint(conv(concat({', '.join(pairs)}), 16, 10))"
+def _swap_bytes(number: str, shift: int) -> str:
+    """The four bytes of a long that lie above bit ``shift``, in reverse order."""
+    moved = (
+        f"shiftleft(shiftright({number}, {shift + bit}) & 255, {24 - bit})"
+        for bit in range(0, 32, 8)
+    )
+    return f"({' | '.join(moved)})"
 
 
 def _absorb_word(state: str, word: str) -> str:

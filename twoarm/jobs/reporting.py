@@ -1,40 +1,19 @@
-"""Whole report runs: from settings and logs to an exported file."""
+"""One whole report, from raw files, cleaned logs or stored days."""
 
-import logging
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import broadcast_if_small, collect_small, local_frame, named
-from twoarm.functions.literals import array_of, is_in, literal, lookup
+from twoarm.frames import collect_small
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.upgrade import combine_layouts
-from twoarm.operators.cleaning import (
-    LOG_NAMES,
-    clean_exposures,
-    clean_outcomes,
-    from_files,
-    revenue_events,
-)
+from twoarm.operators.cleaning import from_files, revenue_events
 from twoarm.operators.dedup import REPEAT_RULES
-from twoarm.operators.metrics import DEFAULT_ALPHA, METRICS
 from twoarm.operators.report import lift_report
-from twoarm.operators.segments import GROUP_SCHEMA, Segments, group_entries
+from twoarm.operators.segments import Segments
 from twoarm.operators.skew import HotKeys
-from twoarm.scratch import materialize
-from twoarm.settings import DayRange, ReportSettings
-from twoarm.sources.daily_files import read_daily_files
-from twoarm.sources.deliveries import DeliveryArchive
-from twoarm.sources.exports import (
-    metric_rows,
-    report_file_name,
-    write_arm_lists,
-    write_report,
-    write_reports,
-)
-
-logger = logging.getLogger(__name__)
+from twoarm.settings import ReportSettings
+from twoarm.sources.exports import report_file_name, write_arm_lists, write_report
 
 
 def report_from_files(
@@ -78,120 +57,6 @@ def report_from_stored_days(stored: Iterable[DataFrame], outcomes: DataFrame) ->
     return lift_report(exposures, from_files(outcomes, [row.audience for row in present]))
 
 
-def read_groups(campaign_groups: DataFrame) -> dict[str, list[int]]:
-    """Turn a table of group entries into lists of campaign ids by group name."""
-    groups = {}
-    for entry in collect_small(campaign_groups, "group entries"):
-        campaigns = groups.setdefault(entry.group_name, [])
-        if entry.campaign_id is not None:
-            campaigns.append(entry.campaign_id)
-    return groups
-
-
-def read_runs(requests: DataFrame, campaign_groups: DataFrame) -> dict[int, ReportSettings]:
-    """Turn a table of requested reports into settings by run id. Unknown groups are empty."""
-    campaigns = read_groups(campaign_groups)
-    return {
-        run.run_id: ReportSettings(
-            customer=run.customer_name,
-            audiences=[audience for audience in run.audiences if audience is not None],
-            days=DayRange(run.first_date, run.last_date),
-            revenue_event=run.revenue_event,
-            outcome_days=DayRange(
-                run.outcome_first_date or run.first_date, run.outcome_last_date or run.last_date
-            ),
-            groups={
-                name: campaigns.get(name, []) for name in run.group_names or [] if name is not None
-            },
-            per_campaign=bool(run.per_campaign_results),
-            use_converters=bool(run.use_converters_for_significance),
-            deduplication="gap" if run.use_deduplication else None,
-        )
-        for run in collect_small(requests, "report runs")
-    }
-
-
-def reports_for_runs(
-    runs: Mapping[int, ReportSettings], exposures: DataFrame, events: DataFrame, export_folder: str
-) -> DataFrame:
-    """Run many reports in one pass over the cleaned logs; each is measured as if it were alone.
-
-    Files go to ``<export_folder>/run-<id>/``. A run without a report is logged and skipped.
-    """
-    spark = exposures.sparkSession
-
-    def per_run(option: str, default: bool | float) -> str:
-        values = {run_id: getattr(settings, option) for run_id, settings in runs.items()}
-        return lookup("run_id", values, default)
-
-    revenue = events.where(is_in("partner_event", {s.revenue_event for s in runs.values()}))
-    outcomes = _rows_of_runs(revenue, runs, "outcome_days").where("partner_event = revenue_event")
-    entries = [(run_id, *entry) for run_id, s in runs.items() for entry in group_entries(s.groups)]
-    reports = lift_report(
-        _rows_of_runs(exposures, runs, "days"),
-        _deduplicate_runs(outcomes, runs),
-        Segments(
-            local_frame(spark, entries, f"run_id bigint, {GROUP_SCHEMA}"),
-            per_run("per_campaign", False),
-        ),
-        use_converters=per_run("use_converters", False),
-        remove_contaminated=per_run("remove_contaminated", True),
-        alpha=per_run("alpha", DEFAULT_ALPHA),
-        scope=["run_id"],
-        hot=HotKeys.find(revenue, "user_key"),
-    )
-
-    paths = {
-        run_id: f"{export_folder}/run-{run_id}/{report_file_name(s.customer, s.days)}"
-        for run_id, s in runs.items()
-    }
-    written = write_reports(reports, paths)
-    for run_id, settings in runs.items():
-        if paths[run_id] not in written:
-            logger.warning("Run %d has no report: it lacks test or control users", run_id)
-        if settings.export_user_ids:
-            of_run = from_files(exposures, settings.audiences, settings.days)
-            write_arm_lists(of_run, f"{export_folder}/run-{run_id}/user_ids")
-    return reports
-
-
-def restatement(archive: DeliveryArchive, revenue_event: str, files_root: str) -> DataFrame:
-    """Set each total metric from the first deliveries beside the one from the latest deliveries.
-
-    There is always one row per metric, with ``reported``, ``restated`` and their ``difference``.
-    A file that was delivered only once serves both sides and is parsed once.
-    """
-    spark = archive.files.sparkSession
-    earliest, latest = set(archive.earliest()), set(archive.latest())
-    files_by_sides = {
-        ("reported", "restated"): earliest & latest,
-        ("reported",): earliest - latest,
-        ("restated",): latest - earliest,
-    }
-    exposures, outcomes = [], []
-    for sides, chosen in files_by_sides.items():
-        root = f"{files_root}/{'-'.join(sides)}"
-        files = archive.lay_out(list(chosen), root)
-        side = f"explode({array_of(sides, 'string')}) AS side"
-        raw_exposures, raw_events = (read_daily_files(spark, root, log, files) for log in LOG_NAMES)
-        exposures.append(clean_exposures(raw_exposures).selectExpr("*", side))
-        revenue = clean_outcomes(raw_events, revenue_event)
-        outcomes.append(revenue.selectExpr("user_key", "ts", "revenue_micros", side))
-
-    # The report reads its outcomes twice, and parsing them is the costly part.
-    parsed_outcomes = materialize(reduce(DataFrame.union, outcomes))
-    reports = lift_report(reduce(DataFrame.union, exposures), parsed_outcomes, scope=["side"])
-    figures = metric_rows(reports, keys=["side"])
-    every_metric = local_frame(spark, ([metric] for metric in METRICS), "metric string")
-    of_side = "max(metric_value) FILTER (WHERE side = '{}')".format
-    return (
-        figures.unionByName(every_metric, allowMissingColumns=True)
-        .groupBy("metric")
-        .agg(*named(reported=of_side("reported"), restated=of_side("restated")))
-        .selectExpr("*", "restated - reported AS difference")
-    )
-
-
 def _measure_and_export(
     settings: ReportSettings, exposures: DataFrame, outcomes: DataFrame, export_folder: str
 ) -> DataFrame:
@@ -211,39 +76,3 @@ def _measure_and_export(
     if settings.export_user_ids:
         write_arm_lists(exposures, f"{export_folder}/user_ids")
     return report
-
-
-def _rows_of_runs(log: DataFrame, runs: Mapping[int, ReportSettings], days: str) -> DataFrame:
-    """Copy each log row to the runs that ask for its audience and, by setting ``days``, its day."""
-    ranges = {run_id: getattr(settings, days) for run_id, settings in runs.items()}
-    requests = local_frame(
-        log.sparkSession,
-        (
-            (run_id, audience, ranges[run_id].first, ranges[run_id].last, settings.revenue_event)
-            for run_id, settings in runs.items()
-            for audience in settings.audiences
-        ),
-        "run_id bigint, audience string, first_day date, last_day date, revenue_event string",
-    )
-    # Plain filters for all runs together reach the scan, which the join's conditions do not.
-    whole = DayRange.spanning(day for span in ranges.values() for day in (span.first, span.last))
-    audiences = {audience for settings in runs.values() for audience in settings.audiences}
-    return (
-        from_files(log, audiences)
-        .where(f"file_day BETWEEN {literal(whole.first)} AND {literal(whole.last)}")
-        .join(broadcast_if_small(requests), "audience")
-        .where("file_day BETWEEN first_day AND last_day")
-    )
-
-
-def _deduplicate_runs(outcomes: DataFrame, runs: Mapping[int, ReportSettings]) -> DataFrame:
-    def of_runs_with(rule: str | None) -> list[int]:
-        return [run_id for run_id, settings in runs.items() if settings.deduplication == rule]
-
-    keys = ("run_id", "user_key")
-    kept = outcomes.where(is_in("run_id", of_runs_with(None)))
-    kept = kept.selectExpr(*keys, "ts", "revenue_micros", "upstream_deduped")
-    for rule, drop_repeats in REPEAT_RULES.items():
-        if run_ids := of_runs_with(rule):
-            kept = kept.union(drop_repeats(outcomes.where(is_in("run_id", run_ids)), keys))
-    return kept

@@ -105,9 +105,12 @@ class UserLedger:
         if self.last_batch() < 0:
             return self._users.records(), earlier
         size, first_mark = mentions.selectExpr("count(*)", f"min(if({IS_MARK}, ts, NULL))").first()
-        # A small batch picks out its users during the scan. A large one meets them in a shuffle.
-        among = F.broadcast(mentions.selectExpr("user_id")) if size <= SMALL_TABLE_ROWS else None
-        return self._users.records(among), earlier.where(f"ts > {literal(first_mark)}")
+        reopened = earlier.where(f"ts > {literal(first_mark)}")
+        if size > SMALL_TABLE_ROWS:
+            return self._users.records(), reopened
+        # A small batch picks out its users during the scans, so that no others are shuffled.
+        among = F.broadcast(mentions.selectExpr("user_id"))
+        return self._users.records(among), reopened.join(among, "user_id", "left_semi")
 
 
 def _with_new_marks(mentions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twoarm.frames import collect_small, local_frame, named
 from twoarm.functions.literals import array_of
@@ -158,10 +157,11 @@ def lift_scores(
 
 def gain_curve(scores: DataFrame) -> DataFrame:
     """The incremental converters among the top 10%, 20% ... 100% of users by ``lift_score``."""
-    users = scores.selectExpr("user_id", "lift_score", "converted", "arm = 'test' AS is_test")
+    order = {"unscored": "lift_score IS NULL", "shortfall": "-lift_score", "user_id": "user_id"}
+    users = scores.select(*named(**order, is_test="arm = 'test'"), "converted")
     counts = {**ARM_SIZES, **sums_per_arm(converters="int(converted)")}
     return (
-        Ordered.by(users, F.col("lift_score").desc_nulls_last(), "user_id")
+        Ordered.by(users, *order)
         .with_running(place=Running("sum", "1"), everyone=Running("sum", "1", "all"))
         .rows.groupBy(*named(tenth="int(10 * (place - 1) DIV everyone) + 1"))
         .agg(*named(**counts))

@@ -10,8 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from twoarm.frames import broadcast_if_small
-from twoarm.functions.hashing import absorb_digest, absorb_salt, unit_score
+from twoarm.frames import broadcast_if_small, named
+from twoarm.functions.hashing import absorb_digest, absorb_salt, digest_as_longs, unit_score
 from twoarm.functions.times import DAY
 
 logger = logging.getLogger(__name__)
@@ -52,10 +52,14 @@ def assign_arms(
 
 def with_id_state(devices: DataFrame, id_column: str = "user_id") -> DataFrame:
     """Add ``id_state``, the costly part of the hash, from which a score under any salt is cheap."""
+    parts = dict(zip(("_first", "_second", "_last"), digest_as_longs("_digest"), strict=True))
     # Exploding a one-element array pins the value. A plain column would be inlined into later
-    # filters, repeating the SHA-1 for each of the dozens of places that use it.
-    return devices.selectExpr("*", f"sha1(`{id_column}`) AS id_digest").selectExpr(
-        "* EXCEPT (id_digest)", f"explode(array({absorb_digest('id_digest')})) AS id_state"
+    # filters, repeating the SHA-1 for each of the many places that use it.
+    return (
+        devices.selectExpr("*", f"sha1(`{id_column}`) AS _digest")
+        .select("*", *named(**parts))
+        .selectExpr("*", f"explode(array({absorb_digest(*parts)})) AS id_state")
+        .drop("_digest", *parts)
     )
 
 

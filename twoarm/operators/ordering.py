@@ -1,15 +1,25 @@
 """Running totals over a whole table, without the single task that a global window would use."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from decimal import localcontext
+from itertools import accumulate
+from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twoarm.frames import collect_small, local_frame, named
 from twoarm.scratch import materialize
 
-_FIRST, _CURRENT, _LAST = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+# How two partial results of each function combine, in Python and in SQL.
+_COMBINE = {
+    "sum": (operator.add, "coalesce({}, 0) + coalesce({}, 0)"),
+    "min": (min, "least({}, {})"),
+    "max": (max, "greatest({}, {})"),
+}
+_DECIMAL_DIGITS = 38
 
 
 @dataclass(frozen=True)
@@ -20,6 +30,34 @@ class Running:
     value: str
     span: Literal["so_far", "onward", "all"] = "so_far"
 
+    @property
+    def aggregate(self) -> str:
+        return f"{self.function}({self.value})"
+
+    def within_band(self, order: Sequence[str]) -> str:
+        """The part of the result that comes from the row's own band."""
+        if self.span == "all":
+            return "NULL"
+        # Spark recomputes a frame that shrinks for every row, so "onward" grows one backwards.
+        direction = "DESC" if self.span == "onward" else "ASC"
+        ordering = ", ".join(f"{column} {direction}" for column in order)
+        window = f"PARTITION BY band ORDER BY {ordering} ROWS UNBOUNDED PRECEDING"
+        return f"{self.aggregate} OVER ({window})"
+
+    def carries(self, band_totals: Sequence[Any]) -> list[Any]:
+        """For each band in order, the rest of the result."""
+        combine, _ = _COMBINE[self.function]
+
+        def step(so_far: Any, total: Any) -> Any:
+            if so_far is None or total is None:
+                return total if so_far is None else so_far
+            return combine(so_far, total)
+
+        direction = -1 if self.span == "onward" else 1
+        with localcontext(prec=_DECIMAL_DIGITS):
+            *before_each, whole = accumulate([None, *band_totals[::direction]], step)
+        return [whole] * len(band_totals) if self.span == "all" else before_each[::direction]
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -30,46 +68,33 @@ class Ordered:
     """
 
     rows: DataFrame
-    order: Sequence[str | Column]
+    order: Sequence[str]
 
     @classmethod
-    def by(cls, rows: DataFrame, *order: str | Column) -> "Ordered":
-        """Order by columns that tell all rows apart; count equal values beforehand."""
+    def by(cls, rows: DataFrame, *order: str) -> "Ordered":
+        """Order, ascending, by columns that tell all rows apart; count equal values beforehand."""
         banded = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS band")
         # Band limits come from a sample, so they are fixed before anything relies on them twice.
         return cls(materialize(banded), order)
 
     def with_running(self, **measures: Running) -> "Ordered":
         """Add one column per measure."""
-        other_bands = {
-            "so_far": "UNBOUNDED PRECEDING AND 1 PRECEDING",
-            "onward": "1 FOLLOWING AND UNBOUNDED FOLLOWING",
-            "all": "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+        inner = {f"inner_{name}": m.within_band(self.order) for name, m in measures.items()}
+        combined = {
+            name: _COMBINE[measure.function][1].format(f"inner_{name}", f"outer_{name}")
+            for name, measure in measures.items()
         }
-        own_band = {"so_far": (_FIRST, _CURRENT), "onward": (_CURRENT, _LAST)}
-        in_band = Window.partitionBy("band").orderBy(*self.order)
-
-        totals, carries, inner, combined = [], [], [], []
-        for name, measure in measures.items():
-            aggregate = f"{measure.function}({measure.value})"
-            totals.append(F.expr(f"{aggregate} AS {name}"))
-            carries.append(
-                f"""{measure.function}({name})
-                    OVER (ORDER BY band ROWS BETWEEN {other_bands[measure.span]}) AS outer_{name}"""
-            )
-            if measure.span == "all":
-                combined.append(f"outer_{name} AS {name}")
-            else:
-                frame = in_band.rowsBetween(*own_band[measure.span])
-                inner.append(F.expr(aggregate).over(frame).alias(f"inner_{name}"))
-                combined.append(f"{_combine(measure.function, name)} AS {name}")
-
-        carried = self.rows.groupBy("band").agg(*totals).selectExpr("band", *carries)
-        joined = self.rows.select("*", *inner).join(F.broadcast(carried), "band")
-        return Ordered(joined.selectExpr(*self.rows.columns, *combined), self.order)
-
-
-def _combine(function: str, name: str) -> str:
-    if function == "sum":
-        return f"coalesce(inner_{name}, 0) + coalesce(outer_{name}, 0)"
-    return f"{'least' if function == 'min' else 'greatest'}(inner_{name}, outer_{name})"
+        joined = self.rows.select("*", *named(**inner)).join(self._carries(measures), "band")
+        return Ordered(joined.select(*self.rows.columns, *named(**combined)), self.order)
+
+    def _carries(self, measures: Mapping[str, Running]) -> DataFrame:
+        """One row per band, with what the other bands add to each measure."""
+        aggregates = {f"outer_{name}": measure.aggregate for name, measure in measures.items()}
+        totals = self.rows.groupBy("band").agg(*named(**aggregates))
+        bands = sorted(collect_small(totals, "bands"))
+        columns = (
+            measure.carries([band[f"outer_{name}"] for band in bands])
+            for name, measure in measures.items()
+        )
+        rows = zip((band.band for band in bands), *columns, strict=True)
+        return F.broadcast(local_frame(totals.sparkSession, rows, totals.schema.toDDL()))

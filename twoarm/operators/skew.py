@@ -96,14 +96,19 @@ class HotKeys:
 
 
 def join_to_users(
-    events: DataFrame, users: DataFrame, user: str = "user_key", how: str = "inner"
+    events: DataFrame,
+    users: DataFrame,
+    user: str = "user_key",
+    how: str = "inner",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Join timed events to their user's rows, with hot users cut into parts.
+    """Join timed events to their user's rows of the same ``scope``, with hot users cut into parts.
 
     ``how`` is any join that is decided event by event: inner, left, left_semi or left_anti.
     """
     hot = HotKeys.find(events, user)
-    return hot.scatter(events).join(hot.replicate(users), hot.with_part([user]), how).drop("part")
+    keys = hot.with_part([*scope, user])
+    return hot.scatter(events).join(hot.replicate(users), keys, how).drop("part")
 
 
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:

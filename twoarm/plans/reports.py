@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.analysis.significance import with_both_p_values
-from twoarm.jobs import reporting
+from twoarm.jobs.reporting import report_from_files, report_from_stored_days
+from twoarm.jobs.restatement import restatement
+from twoarm.jobs.runs import read_groups, read_runs, reports_for_runs
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, PURCHASE
 from twoarm.operators.metrics import HAS_BOTH_ARMS, METRICS, TOTALS
 from twoarm.operators.report import campaign_report, lift_report
@@ -62,9 +64,9 @@ def significance_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_reports_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested report under its own settings, each also exported to a file."""
     tables = Tables(spark, data_dir)
-    runs = reporting.read_runs(tables.read("report_runs"), tables.read("campaign_groups"))
+    runs = read_runs(tables.read("report_runs"), tables.read("campaign_groups"))
     export_folder = scratch_folder(spark, "reports")
-    reports = reporting.reports_for_runs(runs, tables.exposures(), tables.events(), export_folder)
+    reports = reports_for_runs(runs, tables.exposures(), tables.events(), export_folder)
     return reports.selectExpr("run_id", *_SEGMENT_COLUMNS)
 
 
@@ -79,10 +81,10 @@ def lift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         audiences=[file.audience for file in files],
         days=DayRange.spanning(file.day for file in files if file.log_name == EXPOSURE_LOG),
         outcome_days=DayRange.spanning(file.day for file in files if file.log_name == OUTCOME_LOG),
-        groups=reporting.read_groups(tables.read("campaign_groups")),
+        groups=read_groups(tables.read("campaign_groups")),
         per_campaign=True,
     )
-    report = reporting.report_from_files(
+    report = report_from_files(
         spark, settings, f"{folder}/files", f"{folder}/store", f"{folder}/export"
     )
     return report.selectExpr(*_SEGMENT_COLUMNS)
@@ -91,7 +93,7 @@ def lift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total report from stored exposure days of both layouts, joined on hashed ids."""
     tables = Tables(spark, data_dir)
-    report = reporting.report_from_stored_days(tables.stored_exposures(), tables.purchases())
+    report = report_from_stored_days(tables.stored_exposures(), tables.purchases())
     return report.selectExpr(*METRICS)
 
 
@@ -112,8 +114,7 @@ def report_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total metric as the first deliveries gave it and as the latest ones give it."""
-    archive = Tables(spark, data_dir).deliveries()
-    return reporting.restatement(archive, PURCHASE, scratch_folder(spark, "restatement"))
+    return restatement(Tables(spark, data_dir).deliveries(), PURCHASE)
 
 
 def _group_report(tables: Tables) -> DataFrame:

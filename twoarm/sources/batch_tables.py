@@ -38,12 +38,11 @@ class BatchFolders:
         """The batches that make up the table, now or as it was ``before`` a batch number."""
         current = []
         for marker in self._files.find(self.root, "attempt=*/_SUCCESS"):
-            folder = marker.partition("/")[0]
-            number, kind, _ = folder.removeprefix("attempt=").split("-")
-            if before is None or int(number) < before:
-                if kind == WHOLE:
+            batch = self._batch_in(marker.removesuffix("/_SUCCESS"))
+            if before is None or batch.number < before:
+                if batch.kind == WHOLE:
                     current.clear()
-                current.append(Batch(int(number), kind, f"{self.root}/{folder}"))
+                current.append(batch)
         return current
 
     def latest(self) -> Batch:
@@ -58,10 +57,14 @@ class BatchFolders:
         return max((batch.number for batch in self.batches()), default=-1)
 
     def unused_folders(self) -> list[str]:
-        """Folders of obsolete batches and failed attempts, for a retention job to clear."""
-        in_use = {batch.path for batch in self.batches()}
-        present = (f"{self.root}/{folder}" for folder in self._files.find(self.root, "attempt=*"))
-        return [path for path in present if path not in in_use]
+        """Folders of obsolete batches and failed attempts, for a retention job to clear.
+
+        It spares a write that may be under way, and what a repeat of the last batch would read.
+        """
+        last = self.last_number()
+        in_use = {*self.batches(), *self.batches(before=last)}
+        attempts = map(self._batch_in, self._files.find(self.root, "attempt=*"))
+        return [batch.path for batch in attempts if batch.number <= last and batch not in in_use]
 
     def save(self, number: int, kind: str, writer: DataFrameWriter, form: str = "parquet") -> str:
         """Run ``writer`` into a new folder for this batch and return that folder."""
@@ -69,6 +72,10 @@ class BatchFolders:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path, form)
         return path
 
+    def _batch_in(self, folder: str) -> Batch:
+        number, kind, _ = folder.removeprefix("attempt=").split("-")
+        return Batch(int(number), kind, f"{self.root}/{folder}")
+
     def _scan(self, batches: Sequence[Batch], schema: str) -> DataFrame:
         if not batches:
             return local_frame(self.spark, [], schema)
@@ -89,10 +96,12 @@ class BatchTable(BatchFolders):
         return self._scan([b for b in self.batches() if b.number == number], self.schema)
 
     def replace(self, number: int, rows: DataFrame) -> None:
+        """Make a batch's rows the whole table, unless that was done before."""
         if number > self.last_number():
             self.save(number, WHOLE, self._writer(rows))
 
     def read(self, before: int | None = None) -> DataFrame:
+        """All rows, now or as they were ``before`` a batch number."""
         return self._scan(self.batches(before), self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -154,6 +163,7 @@ class KeyedTable(BatchFolders):
         return aggregate.writeStream.outputMode("update").foreachBatch(merge_batch)
 
     def read(self) -> DataFrame:
+        """The current row of every key that is not deleted."""
         return self.records().where("NOT deleted").drop("deleted", "batch")
 
     def records(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:

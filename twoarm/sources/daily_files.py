@@ -42,6 +42,7 @@ KNOWN_COLUMNS = {
         "appsflyer_deduplicated": parse_flag,
     },
 }
+OPTIONAL_COLUMN = "appsflyer_deduplicated"
 
 
 @dataclass(frozen=True)
@@ -196,6 +197,8 @@ def _read_lines(spark: SparkSession, paths: list[str], in_parts: bool) -> DataFr
 
 def _split(lines: DataFrame, log_name: str, header: str) -> DataFrame:
     names = next(csv.reader([header], escapechar="\\"))
+    if absent := sorted(KNOWN_COLUMNS[log_name].keys() - {*names, OPTIONAL_COLUMN}):
+        logger.warning("Some %s files lack %s; header: %s", log_name, ", ".join(absent), header)
     fields = [f"field_{index}" for index in range(len(names))]
     known = (
         f"{fields[names.index(name)] if name in names else 'string(NULL)'} AS {name}"

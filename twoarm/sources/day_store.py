@@ -123,10 +123,18 @@ class DayStore:
         return read_by_day(self.spark, self.root, folders, self.schema, is_current)
 
     def unused_folders(self) -> list[str]:
-        """Load folders that no day is read from any more, for a retention job to clear."""
-        in_use = {f"load={stored.load}" for stored in self.days().values()}
-        present = self._files.find(self.root, "load=*")
-        return [f"{self.root}/{folder}" for folder in present if folder not in in_use]
+        """Load folders that no day is read from any more, for a retention job to clear.
+
+        It spares folders numbered beyond the last complete load, which may be being written.
+        """
+        complete = len(self._loads())
+        in_use = {stored.load for stored in self.days().values()}
+        loads = (folder.removeprefix("load=") for folder in self._files.find(self.root, "load=*"))
+        return [
+            f"{self.root}/load={load}"
+            for load in loads
+            if load not in in_use and int(load.partition("-")[0]) <= complete
+        ]
 
     def _loads(self) -> list[str]:
         lists = self._files.find(f"{self.root}/_loads", "*.json")

@@ -4,6 +4,7 @@
 same audience, log and day replaces the earlier one.
 """
 
+import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -62,8 +63,8 @@ class DeliveryArchive:
     ) -> list[DailyFile]:
         """Write the chosen deliveries as gzip files below ``root``, which must not hold them yet.
 
-        A delivery with more than ``lines_per_part`` lines becomes a folder of parts, so that
-        neither writing nor reading it falls to a single task.
+        A delivery that has more than ``lines_per_part`` lines, and more than a task's share of
+        them all, becomes a folder of parts, so that neither writing nor reading it is one task.
         """
         if not chosen:
             return []
@@ -74,21 +75,14 @@ class DeliveryArchive:
         self._write_parts(plan, incoming)
 
         split = {str(file_id) for file_id, _, parts in plan if parts > 1}
-        written = {
-            path.split("/")[0].removeprefix("file_id="): path
-            for path in file_system.find(incoming, "file_id=*/part=0/*.gz")
-        }
 
         def put_in_place(file: DailyFile) -> DailyFile:
-            target = f"{root}/{file.relative_path}"
+            written = f"{incoming}/file_id={file.version}"
             if file.version not in split:
-                file_system.rename(f"{incoming}/{written[file.version]}", target)
-                return file
-            file_system.make_folder(target)
-            parts = file_system.find(incoming, f"file_id={file.version}/part=*/*.gz")
-            for number, part in enumerate(parts):
-                file_system.rename(f"{incoming}/{part}", f"{target}/part-{number:05d}.gz")
-            return replace(file, in_parts=True)
+                (only_part,) = file_system.find(written, "*.gz")
+                written = f"{written}/{only_part}"
+            file_system.rename(written, f"{root}/{file.relative_path}")
+            return replace(file, in_parts=file.version in split)
 
         for folder in {file.relative_path.rpartition("/")[0] for file in chosen}:
             file_system.make_folder(f"{root}/{folder}")
@@ -104,11 +98,12 @@ class DeliveryArchive:
 
     def _plan_parts(self, file_ids: set[int], lines_per_part: int) -> list[tuple[int, str, int]]:
         """The id, header and number of parts of each delivery."""
-        sizes = self.lines.groupBy("file_id").count()
-        plan = self.files.join(sizes, "file_id", "left").selectExpr(
-            "file_id", "header_text", f"int(ceil(coalesce(count, 1) / {lines_per_part}))"
-        )
-        return [tuple(row) for row in collect_small(plan, "deliveries") if row.file_id in file_ids]
+        sizes = self.files.join(self.lines.groupBy("file_id").count(), "file_id", "left")
+        listed = sizes.selectExpr("file_id", "header_text", "coalesce(count, 1) AS lines")
+        chosen = [row for row in collect_small(listed, "deliveries") if row.file_id in file_ids]
+        half_a_task = sum(row.lines for row in chosen) / (2 * shuffle_partitions(sizes))
+        part_size = max(lines_per_part, half_a_task)
+        return [(id_, header, math.ceil(lines / part_size)) for id_, header, lines in chosen]
 
     def _write_parts(self, plan: list[tuple[int, str, int]], folder: str) -> None:
         spark = self.files.sparkSession
@@ -127,8 +122,9 @@ class DeliveryArchive:
             headers.union(body)
             .repartition(shuffle_partitions(body), "file_id", "part")
             .sortWithinPartitions("file_id", "part", "line_id")
-            .drop("line_id")
-            .write.partitionBy("file_id", "part")
+            .drop("part", "line_id")
+            .write.partitionBy("file_id")
+            .option("maxRecordsPerFile", 0)
             .option("zlib.compress.level", "BEST_SPEED")
             .text(folder, compression="gzip")
         )

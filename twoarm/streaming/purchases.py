@@ -7,7 +7,7 @@ from twoarm.frames import named
 from twoarm.functions.times import DAY, period, utc_date
 from twoarm.operators.cleaning import IS_SPEND, PURCHASE, clean_exposures, clean_outcomes
 from twoarm.operators.dedup import GapRule
-from twoarm.operators.skew import repeat_rows
+from twoarm.operators.skew import join_to_users, repeat_rows
 from twoarm.operators.touches import with_last_touch
 from twoarm.sources.batch_tables import BatchTable, KeyedTable
 from twoarm.streaming.job import StreamingJob
@@ -144,7 +144,7 @@ class TouchMatcher(StreamingJob):
         def in_periods(rows: DataFrame, back: int) -> DataFrame:
             periods = f"sequence({own_period} - {back}, {own_period} + int(is_touch))"
             affected = arrived.selectExpr("user_id", f"explode({periods}) AS period").distinct()
-            return rows.join(affected, ["user_id", "period"], "left_semi")
+            return join_to_users(rows, affected, "user_id", "left_semi", scope=["period"])
 
         purchases = in_periods(nearby.where("NOT is_touch"), back=0)
         return (
