@@ -28,6 +28,11 @@ from twoarm.plans.shared_sql import ARM, MARKS
 from twoarm.sources.tables import Tables
 
 
+@pytest.fixture(autouse=True)
+def merge_sketches_in_several_lanes(monkeypatch):
+    monkeypatch.setattr("twoarm.frames.TASKS_PER_LANE", 2)
+
+
 @pytest.fixture(params=["large", "awkward"])
 def data_dir(request, sample_dir, awkward_dir):
     return sample_dir("sf0.1") if request.param == "large" else awkward_dir

@@ -1,5 +1,4 @@
 import gzip
-import logging
 
 import pytest
 
@@ -7,7 +6,7 @@ from tests.support import at, day, device, epoch, rows_of, write_daily_file
 from twoarm.frames import local_frame
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.settings import DayRange
-from twoarm.sources.daily_files import KNOWN_COLUMNS, find_daily_files, read_daily_files
+from twoarm.sources.daily_files import KNOWN_COLUMNS, RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.tables import SCHEMAS
 
@@ -15,9 +14,9 @@ DAYS = DayRange(day(0), day(2))
 TIME = "2019-01-01T10:00:00Z"
 
 
-def scan(spark, root, audiences=("a",), log_name=OUTCOME_LOG):
-    files = find_daily_files(spark, str(root), log_name, audiences, DAYS)
-    return read_daily_files(spark, str(root), log_name, files)
+def scan(spark, root, audiences=("a",), log_name=OUTCOME_LOG, multi_line=False):
+    logs = RawLogs(spark, str(root), multi_line)
+    return logs.read(log_name, logs.find(log_name, audiences, DAYS))
 
 
 def archive_of(spark, deliveries):
@@ -77,16 +76,31 @@ def test_blank_lines_and_repeated_headers_are_no_records(spark, tmp_path):
     assert found == [("x", 1), ("y", None), ("z", None)]
 
 
-def test_missing_files_are_reported_and_skipped(spark, tmp_path, caplog):
+def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
+    # The first record is deliberately corrupted.
+    write_daily_file(tmp_path, "a", OUTCOME_LOG, 0, ["user_id,revenue_eur", '"x,1', "y,2"])
+    assert rows_of(scan(spark, tmp_path), "revenue_eur") == [(None,), (2,)]
+
+
+def test_quoted_fields_may_span_lines_if_that_is_asked_for(spark, tmp_path):
+    lines = ["note,user_id,revenue_eur", r'"first \"line\",', 'second line",x,1', ",y"]
+    write_daily_file(tmp_path, "a", OUTCOME_LOG, 1, lines)
+    records = scan(spark, tmp_path, multi_line=True)
+    assert rows_of(records, "file_day", "user_id", "revenue_eur") == [
+        (day(1), "x", 1),
+        (day(1), "y", None),
+    ]
+
+
+def test_only_requested_files_are_read_and_some_may_be_missing(spark, tmp_path):
     root = tmp_path / "a [root] of 100%"
+    lines = ["ts,user_id,partner_event,revenue_eur", f"{TIME},x,purchase,5"]
     for audience, file_day in [("a", 0), ("a", 2), ("b/c", 0), ("b/c", 1), ("b/c", 2), ("a", 3)]:
-        write_daily_file(root, audience, OUTCOME_LOG, file_day, ["user_id", "x"])
-    write_daily_file(root, "not asked for", OUTCOME_LOG, 0, ["user_id", "x"])
+        write_daily_file(root, audience, OUTCOME_LOG, file_day, lines)
+    write_daily_file(root, "not asked for", OUTCOME_LOG, 0, lines)
 
-    with caplog.at_level(logging.WARNING, "twoarm"):
-        rows = scan(spark, root, ["a", "b/c"])
+    rows = scan(spark, root, ["a", "b/c"])
     assert rows_of(rows.groupBy("audience").count()) == [("a", 2), ("b/c", 3)]
-    assert caplog.messages == ["Missing file, skipped: a/attributions/20190102.csv.gz"]
 
 
 @pytest.mark.parametrize("log_name", [EXPOSURE_LOG, OUTCOME_LOG])
@@ -111,8 +125,8 @@ def test_the_latest_delivery_is_laid_out_line_for_line(spark, tmp_path):
 
     assert text_of("20190101.csv.gz").splitlines() == ["user_id,revenue_eur", *lines]
     assert text_of("20190102.csv.gz") == "user_id,revenue_eur\n"
-    assert [file.version for file in archive.earliest()] == ["2", "3"]
-    assert [file.version for file in archive.before(at(5)).latest()] == ["3"]
+    assert [file.version.number for file in archive.earliest()] == [2, 3]
+    assert [file.version.number for file in archive.before(at(5)).latest()] == [3]
     with pytest.raises(FileExistsError):
         archive.lay_out(archive.earliest(), str(tmp_path))
 

@@ -1,12 +1,13 @@
 """Every query that SQL can state must give the rows of its independent DuckDB version."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
-from twoarm.plans.catalog import QUERIES
+from tests.support import assert_same_table, run_sql, snapshot
+from twoarm.plans.catalog import QUERIES, stores_anything
 
 
 def stated_sql(name):
@@ -15,19 +16,77 @@ def stated_sql(name):
 
 
 STATED = [name for name in QUERIES if stated_sql(name)]
+# These two describe what their own run did to the store, which a repeat rightly changes.
+RUN_ACCOUNTS = ["refresh_redelivered_days", "resume_ingest"]
+RESUMABLE = [name for name in STATED if stores_anything(name) and name not in RUN_ACCOUNTS]
 
 
-def assert_matches_sql(spark, name, data_dir):
+@pytest.fixture(scope="module")
+def in_background(request):
+    """Starts a function for each selected case of a test; small queries mostly wait for Spark."""
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(test, run):
+            cases = (item for item in request.session.items if item.function is test)
+            names = (case.callspec.params["name"] for case in cases)
+            return {name: pool.submit(run, name) for name in names}
+
+        yield start
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_samples(in_background, spark, sample_dir):
+    def run(name):
+        return QUERIES[name](spark, sample_dir("sf0.01")).toArrow()
+
+    return in_background(test_on_the_sample_tables, run)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(in_background, strained_spark, awkward_dir):
+    def run(name):
+        return QUERIES[name](strained_spark, awkward_dir).toArrow()
+
+    return in_background(test_on_awkward_tables_with_a_flooding_device, run)
+
+
+@pytest.fixture(scope="module")
+def run_twice(in_background, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("work")
+
+    def run(name):
+        QUERIES[name](spark, awkward_dir, str(folder / name))
+        assert snapshot(folder / name)
+        return QUERIES[name](spark, awkward_dir, str(folder / name)).toArrow()
+
+    return in_background(test_a_second_run_in_the_same_folder_gives_the_same_rows, run)
+
+
+def assert_matches_sql(results, name, data_dir):
     expected = run_sql(data_dir, stated_sql(name))
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir("sf0.01"))
+def test_on_the_sample_tables(on_samples, sample_dir, name):
+    assert_matches_sql(on_samples, name, sample_dir("sf0.01"))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_a_flooding_device(strained_spark, awkward_dir, name):
-    assert_matches_sql(strained_spark, name, awkward_dir)
+def test_on_awkward_tables_with_a_flooding_device(on_awkward, awkward_dir, name):
+    assert_matches_sql(on_awkward, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_a_second_run_in_the_same_folder_gives_the_same_rows(run_twice, awkward_dir, name):
+    assert_matches_sql(run_twice, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", RUN_ACCOUNTS)
+def test_further_ingestion_runs_leave_the_store_untouched(spark, awkward_dir, tmp_path, name):
+    QUERIES[name](spark, awkward_dir, str(tmp_path))
+    stored = snapshot(tmp_path)
+    QUERIES[name](spark, awkward_dir, str(tmp_path))
+    assert stored and snapshot(tmp_path) == stored

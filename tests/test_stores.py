@@ -18,6 +18,7 @@ from twoarm.jobs.upgrade import to_compact_layout, upgrade_store
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.settings import DayRange
 from twoarm.sources.batch_tables import BatchTable, KeyedTable, publish, read_published
+from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.filesystem import FileSystem
 
 DAYS = DayRange(day(0), day(2))
@@ -31,15 +32,16 @@ class Ingestion:
         self.spark, self.files, self.root = spark, folder / "files", folder / "store"
 
     def deliver(self, file_day, campaigns):
-        lines = [f"2019-01-01T10:00:00Z,{device(1)},test,{campaign}" for campaign in campaigns]
-        header = "ts,user_id,ab_test_group,campaign_id"
-        write_daily_file(self.files, "a", EXPOSURE_LOG, file_day, [header, *lines])
+        lines = [f"2019-01-01T10:00:00Z,{device(1)},test,{id_},,mark" for id_ in campaigns]
+        header = "ts,user_id,ab_test_group,campaign_id,cost_eur,event_type"
+        return write_daily_file(self.files, "a", EXPOSURE_LOG, file_day, [header, *lines])
 
     def store(self):
         return LogStore(self.spark, str(self.root))
 
     def run(self, refresh=False):
-        parsed = self.store().ingest_days(str(self.files), ["a"], DAYS, DAYS, refresh)
+        logs = RawLogs(self.spark, str(self.files))
+        parsed = self.store().ingest_days(logs, ["a"], DAYS, DAYS, refresh)
         return [file.day for file in parsed]
 
     def campaigns(self):
@@ -68,6 +70,20 @@ def test_a_later_run_parses_only_new_days_even_if_old_ones_changed(ingestion):
     assert snapshot(ingestion.root) == after
 
 
+def test_a_day_is_missing_only_if_it_is_neither_delivered_nor_stored(ingestion, caplog):
+    expiring = ingestion.deliver(0, [1])
+    ingestion.run()
+    expiring.unlink()
+    ingestion.deliver(2, [3])
+
+    caplog.clear()
+    ingestion.run()
+    assert ingestion.campaigns() == [1, 3]
+    assert [message for message in caplog.messages if EXPOSURE_LOG in message] == [
+        "Missing file, skipped: a/marks_and_spend/20190102.csv.gz"
+    ]
+
+
 def test_a_refresh_replaces_redelivered_days_whole_even_by_nothing(ingestion):
     for file_day in range(3):
         ingestion.deliver(file_day, [file_day, file_day])

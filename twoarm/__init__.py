@@ -11,6 +11,7 @@ from twoarm.operators.report import lift_report
 from twoarm.operators.segments import Segments
 from twoarm.session import build_session
 from twoarm.settings import DayRange, ReportSettings
+from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.exports import report_matrix, write_report
 
 __version__ = "0.1.0"
@@ -19,6 +20,7 @@ __all__ = [
     "DayRange",
     "GapRule",
     "LogStore",
+    "RawLogs",
     "ReportSettings",
     "Segments",
     "assign_arms",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import broadcast_if_small, collect_small, named
-from twoarm.functions.literals import array_of
+from twoarm.functions.literals import array_of, literal
 from twoarm.functions.statistics import chi2_tail
 from twoarm.functions.times import utc_date
 from twoarm.operators.assignment import distinct_members, score_under, valid_settings, with_id_state
@@ -70,7 +70,7 @@ def sample_ratios(
                 AS chi2""",
         )
         .selectExpr("*", f"{chi2_tail('chi2')} AS p_value")
-        .selectExpr("*", f"p_value < {alpha!r}D / count(*) OVER () AS mismatch")
+        .selectExpr("*", f"p_value < {literal(alpha)} / count(*) OVER () AS mismatch")
     )
 
 

@@ -13,6 +13,7 @@ from twoarm.operators.conversions import (
     BEFORE_MARK,
     aggregate_events,
     conversion_totals,
+    with_conversion_variants,
     with_conversions,
 )
 from twoarm.operators.enrolment import enrolled_users, users_with_spend
@@ -65,15 +66,10 @@ def by_conversion_window(
     exposures: DataFrame, outcomes: DataFrame, windows: Sequence[int] = (1, 7, 14, 28)
 ) -> DataFrame:
     """Headline metrics counting only conversions within so many days of the first mark."""
-    measures = {}
-    for days in windows:
-        measures |= conversion_totals(f"{AFTER_MARK} AND ts <= mark_ts + {days * DAY}", f"_{days}")
-    per_window = ", ".join(f"{days}, conversions_{days}, revenue_micros_{days}" for days in windows)
-    users = aggregate_events(users_with_spend(exposures), outcomes, measures).selectExpr(
-        "*", f"stack({len(windows)}, {per_window}) AS (window_days, conversions, revenue_micros)"
-    )
-    totals = arm_totals(users, ["window_days"]).where(HAS_BOTH_ARMS)
-    return lift_metrics(totals, ["window_days"], HEADLINE_METRICS)
+    limits = {days: f"ts <= mark_ts + {days * DAY}" for days in windows}
+    users = with_conversion_variants(users_with_spend(exposures), outcomes, "days", limits)
+    totals = arm_totals(users, ["days"]).selectExpr("*", "int(days) AS window_days")
+    return lift_metrics(totals.where(HAS_BOTH_ARMS), ["window_days"], HEADLINE_METRICS)
 
 
 def by_enrolment_week(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -136,7 +132,8 @@ def top_spenders(exposures: DataFrame, outcomes: DataFrame, places: int = 100) -
     arm_revenue = converters.agg(*named(**micros_per_arm()))
     return with_constants(test.union(control), arm_revenue).selectExpr(
         f"{ARM_NAME} AS arm",
-        "row_number() OVER (PARTITION BY is_test ORDER BY revenue_micros DESC, user_id) position",
+        """row_number() OVER (PARTITION BY is_test ORDER BY revenue_micros DESC, user_id)
+           AS position""",
         "user_id",
         "conversions",
         "revenue_micros",

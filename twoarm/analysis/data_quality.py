@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import in_lanes, named, with_constants
 from twoarm.functions.hashing import user_key
-from twoarm.functions.statistics import cross_difference, exact
+from twoarm.functions.statistics import exact
 from twoarm.functions.times import utc_date
 from twoarm.operators.cleaning import (
     EXPOSURE_LOG,
@@ -17,11 +17,9 @@ from twoarm.operators.cleaning import (
     is_valid,
 )
 from twoarm.operators.conversions import (
-    AFTER_MARK,
     BASELINE_DAYS,
-    aggregate_events,
-    conversion_totals,
     in_days_before_mark,
+    with_conversion_variants,
 )
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.enrolment import (
@@ -33,7 +31,6 @@ from twoarm.operators.enrolment import (
 )
 from twoarm.operators.metrics import (
     ARM_SIZES,
-    ARMS,
     HAS_BOTH_ARMS,
     HEADLINE_METRICS,
     arm_totals,
@@ -58,7 +55,7 @@ def contamination_rate(exposures: DataFrame) -> DataFrame:
             f"count_if({IN_BOTH_ARMS}) AS contaminated",
             "count_if(in_one_audience) AS within_audience",
         )
-        .selectExpr("*", "coalesce(try_divide(100 * contaminated, users), 0D) contaminated_percent")
+        .selectExpr("*", "100 * contaminated / greatest(users, 1) AS contaminated_percent")
     )
 
 
@@ -166,39 +163,37 @@ def pre_mark_balance(
         .groupBy("partner_event")
         .agg(*named(**sums_per_arm(total="times", squares=f"{exact('times')} * times")))
     )
-    variances = (
-        f"""try_divide({cross_difference(f"{arm}_squares", *[f"{arm}_total"] * 2, f"{arm}_users")},
-                       double({arm}_users) * ({arm}_users - 1))"""
-        for arm in ARMS
-    )
+    deviation = f"sqrt(({_sample_variance('test')} + {_sample_variance('control')}) / 2)"
     return with_constants(sums, users.agg(*named(**ARM_SIZES))).selectExpr(
         "partner_event",
-        *(f"try_divide({arm}_total, {arm}_users) AS {arm}_mean" for arm in ARMS),
-        f"try_divide(test_mean - control_mean, sqrt(({' + '.join(variances)}) / 2)) std_difference",
+        "try_divide(test_total, test_users) AS test_mean",
+        "try_divide(control_total, control_users) AS control_mean",
+        f"try_divide(test_mean - control_mean, {deviation}) AS std_difference",
     )
 
 
 def cleaning_sensitivity(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The headline metrics under every rule for repeats, with and without users in both arms."""
     versions = {"none": outcomes} | {name: rule(outcomes) for name, rule in REPEAT_RULES.items()}
-    tagged = _stack(versions, "user_key", "ts", "revenue_micros", label="dedup_mode")
-    measures = {}
-    for mode in versions:
-        measures |= conversion_totals(f"{AFTER_MARK} AND dedup_mode = '{mode}'", f"_{mode}")
-    per_mode = ", ".join(f"'{m}', conversions_{m}, revenue_micros_{m}" for m in versions)
+    tagged = _stack(versions, "user_key", "ts", "revenue_micros", label="version")
+    modes = {mode: f"version = '{mode}'" for mode in versions}
     choices = ("dedup_mode", "both_arm_users")
     hot = HotKeys.find(outcomes, "user_key")
     users = (
-        aggregate_events(roster(exposures), tagged, measures, hot=hot)
-        .selectExpr(
-            "*", f"stack({len(versions)}, {per_mode}) AS (dedup_mode, conversions, revenue_micros)"
-        )
+        with_conversion_variants(roster(exposures), tagged, "dedup_mode", modes, hot)
         .selectExpr("*", "explode(array('kept', 'removed')) AS both_arm_users")
         .where("both_arm_users = 'kept' OR NOT contaminated")
     )
     return lift_metrics(arm_totals(users, choices).where(HAS_BOTH_ARMS), choices, HEADLINE_METRICS)
 
 
+def _sample_variance(arm: str) -> str:
+    """From an arm's sum and sum of squares, in integers so that no spread gives exactly 0."""
+    users, total, squares = f"{arm}_users", f"{arm}_total", f"{arm}_squares"
+    scatter = f"double({squares} * {users} - {exact(total)} * {total})"
+    return f"try_divide({scatter}, double({users}) * ({users} - 1))"
+
+
 def _stack(frames: Mapping[str, DataFrame], *columns: str, label: str = "log_name") -> DataFrame:
     parts = (frame.selectExpr(f"'{name}' AS {label}", *columns) for name, frame in frames.items())
     return reduce(DataFrame.union, parts)

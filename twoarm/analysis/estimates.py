@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from twoarm.analysis.breakdowns import with_recency
 from twoarm.frames import collect_small, local_frame, named, sums, with_constants
+from twoarm.functions.literals import array_of, literal, lookup
 from twoarm.functions.money import in_units
-from twoarm.functions.statistics import exact
 from twoarm.functions.times import DAY
 from twoarm.operators.cleaning import ARM_NAME, IS_TOUCH, PURCHASE, revenue_events
 from twoarm.operators.conversions import (
@@ -33,6 +33,7 @@ from twoarm.operators.metrics import (
     incremental,
     per_arm,
     sums_per_arm,
+    totals_of_amounts,
 )
 from twoarm.operators.ordering import Ordered, Running
 
@@ -60,8 +61,8 @@ def confidence_intervals(exposures: DataFrame, outcomes: DataFrame, z: float = Z
             "test_mean - control_mean AS difference",
             "sqrt(test_variance / test_users + control_variance / control_users) AS std_error",
             "difference * test_users AS incremental",
-            f"(difference - {z!r}D * std_error) * test_users AS incremental_low",
-            f"(difference + {z!r}D * std_error) * test_users AS incremental_high",
+            f"(difference - {literal(z)} * std_error) * test_users AS incremental_low",
+            f"(difference + {literal(z)} * std_error) * test_users AS incremental_high",
         )
     )
 
@@ -117,40 +118,40 @@ def winsorized(
     exposures: DataFrame, outcomes: DataFrame, per_mille: Sequence[int] = (950, 990, 999)
 ) -> DataFrame:
     """Incremental revenue with users' revenue capped at exact quantiles of the positive amounts."""
-    payers = "if(revenue_micros > 0, test_users + control_users, 0)"
-    running = {"payers_so_far": Running("sum", payers), "all_payers": Running("sum", payers, "all")}
-    capped = []
-    for arm in ARMS:
-        running |= {
-            f"{arm}_so_far": Running("sum", f"{arm}_users"),
-            f"{arm}_size": Running("sum", f"{arm}_users", "all"),
-            f"{arm}_below": Running("sum", f"{exact('revenue_micros')} * {arm}_users"),
-        }
-        above = f"({arm}_size - {arm}_so_far)"
-        capped += [
-            f"{arm}_size AS {arm}_users",
-            f"{arm}_below + {exact('revenue_micros')} * {above} AS {arm}_micros",
-        ]
+    amounts = revenue_distribution(exposures, outcomes)
+    caps = _positive_quantiles(amounts, per_mille)
+    above_cap = "sum(if(revenue_micros > cap_micros, test_users + control_users, 0))"
+    capped = totals_of_amounts("least(revenue_micros, cap_micros)")
     return (
-        revenue_distribution(exposures, outcomes)
-        .with_running(**running)
-        .rows.selectExpr("*", f"explode(array({', '.join(map(str, per_mille))})) AS per_mille")
-        .where(
-            f"""(all_payers * per_mille + 999) DIV 1000
-                BETWEEN payers_so_far - {payers} + 1 AND payers_so_far"""
-        )
-        .selectExpr("per_mille", "revenue_micros", "all_payers - payers_so_far AS above", *capped)
+        amounts.rows.selectExpr("*", f"explode({array_of(caps, 'int')}) AS per_mille")
+        .select("*", *named(cap_micros=lookup("per_mille", caps, default=0)))
+        .groupBy("per_mille", "cap_micros")
+        .agg(*named(capped_users=above_cap, **capped))
         .where(HAS_BOTH_ARMS)
         .selectExpr(
             "per_mille",
-            "revenue_micros AS cap_micros",
-            "above AS capped_users",
-            *(f"{in_units(f'{arm}_micros')} AS {arm}_revenue" for arm in ARMS),
+            "cap_micros",
+            "capped_users",
+            f"{in_units('test_micros')} AS test_revenue",
+            f"{in_units('control_micros')} AS control_revenue",
             f"{in_units(incremental('micros'))} AS incremental_revenue",
         )
     )
 
 
+def _positive_quantiles(amounts: Ordered, per_mille: Sequence[int]) -> dict[int, int]:
+    """For each level, the least amount that so many thousandths of paying users do not exceed."""
+    payers = "if(revenue_micros > 0, test_users + control_users, 0)"
+    quantiles = (
+        amounts.with_running(so_far=Running("sum", payers), everyone=Running("sum", payers, "all"))
+        .rows.selectExpr("*", f"explode({array_of(per_mille, 'int')}) AS per_mille")
+        .where("revenue_micros > 0 AND 1000 * so_far >= per_mille * everyone")
+        .groupBy("per_mille")
+        .min("revenue_micros")
+    )
+    return dict(collect_small(quantiles, "quantiles"))
+
+
 def stratified(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The lift summed over audiences, next to the pooled lift of the same users.
 
@@ -187,6 +188,7 @@ def raked(
     totals = arm_totals(users, margins)
     cells = pd.DataFrame(collect_small(totals, "raking cells"), columns=totals.columns)
 
+    # A cell's mass is the summed weight of its control users.
     mass = cells.control_users.astype(float)
     for margin in margins * sweeps:
         target = cells.test_users.groupby(cells[margin]).transform("sum")
@@ -232,12 +234,12 @@ def time_to_conversion(
     users = aggregate_events(
         enrolled_users(exposures), revenue_events(events, revenue_event), first_conversion
     )
-    log_end = exposures.selectExpr("ts").union(events.selectExpr("ts")).selectExpr("max(ts) end_ts")
+    times = exposures.selectExpr("ts").union(events.selectExpr("ts"))
     elapsed = f"int((coalesce(converted_ts, end_ts) - mark_ts) DIV {DAY})"
     by_day = "PARTITION BY arm ORDER BY elapsed_days"
     unconverted = f"exp(sum(ln(1 - converted / at_risk)) OVER ({by_day}))"
     return (
-        with_constants(users, log_end)
+        with_constants(users, times.selectExpr("max(ts) AS end_ts"))
         .groupBy(*named(arm=ARM_NAME, elapsed_days=elapsed))
         .agg(*named(converted="count(converted_ts)", censored="count_if(converted_ts IS NULL)"))
         .selectExpr(
@@ -263,7 +265,7 @@ def detectable_lift(
         .where("control_users > 0")
         .selectExpr(
             "audience",
-            f"explode(array({', '.join(map(str, control_percents))})) AS control_percent",
+            f"explode({array_of(control_percents, 'int')}) AS control_percent",
             "test_users + control_users AS users",
             "control_converters / control_users AS base_rate",
         )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import broadcast_if_small, named, shuffle_partitions, sums, with_constants
 from twoarm.functions.money import in_units
-from twoarm.functions.statistics import exact
 from twoarm.operators.conversions import with_conversions
 from twoarm.operators.enrolment import enrolled_users, users_with_spend
 from twoarm.operators.metrics import (
@@ -23,18 +22,13 @@ from twoarm.operators.metrics import (
     TOTAL_SPEND,
     incremental,
     per_arm,
+    totals_of_amounts,
 )
 from twoarm.scratch import materialize
 
 _DRAWS_PER_BLOCK = 1_000_000
 _TIE_TOLERANCE = 1e-9
 
-# Each arm's users and revenue, from its number of users per amount.
-_ARM_TOTALS_OF_AMOUNTS = {
-    **{f"{arm}_micros": f"sum({exact('revenue_micros')} * {arm}_users)" for arm in ARMS},
-    **{f"{arm}_users": f"sum({arm}_users)" for arm in ARMS},
-}
-
 # Given a block of cells, how many users each replicate (rows) takes from each cell (columns).
 Draw = Callable[[np.random.Generator, pd.DataFrame], np.ndarray]
 
@@ -65,7 +59,7 @@ def bootstrap_iroas(
     # A tiny arm may draw nobody; that replicate keeps the arm's observed mean.
     test, control = (f"coalesce({arm}_mean, double({arm}_micros) / {arm}_users)" for arm in ARMS)
     return (
-        with_constants(means, amounts.agg(*named(**_ARM_TOTALS_OF_AMOUNTS, **TOTAL_SPEND)))
+        with_constants(means, amounts.agg(*named(**totals_of_amounts(), **TOTAL_SPEND)))
         .where(f"{HAS_BOTH_ARMS} AND spend_micros <> 0")
         .selectExpr(
             f"{replicates} AS replicates",
@@ -103,7 +97,7 @@ def revenue_randomisation_test(
     )
     observed = broadcast_if_small(
         amounts.groupBy("pool")
-        .agg(*named(**_ARM_TOTALS_OF_AMOUNTS))
+        .agg(*named(**totals_of_amounts()))
         .where(HAS_BOTH_ARMS)
         .selectExpr(
             "pool",

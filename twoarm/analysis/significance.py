@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.analysis.estimates import revenue_distribution
 from twoarm.frames import named
+from twoarm.functions.literals import array_of, literal
 from twoarm.functions.statistics import chi2_tail
 from twoarm.operators.assignment import score_under, with_id_state
 from twoarm.operators.conversions import with_conversions
@@ -76,8 +77,8 @@ def placebo_splits(
     control = enrolled_users(exposures, "user_id").where("NOT is_test")
     sides = (
         with_id_state(with_conversions(control, outcomes, "user_id"))
-        .selectExpr("*", f"explode(array({', '.join(f'{salt}L' for salt in salts)})) AS salt")
-        .selectExpr("* EXCEPT (is_test)", f"{score_under('salt')} > {share!r}D AS is_test")
+        .selectExpr("*", f"explode({array_of(salts, 'bigint')}) AS salt")
+        .selectExpr("* EXCEPT (is_test)", f"{score_under('salt')} > {literal(share)} AS is_test")
     )
     totals = arm_totals(sides, ["salt"]).where(HAS_BOTH_ARMS)
     return with_both_p_values(totals).selectExpr(

@@ -17,15 +17,17 @@ from twoarm.operators.assignment import assign_arms
 from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, PURCHASE
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.metrics import DEFAULT_ALPHA
-from twoarm.plans.catalog import QUERIES
+from twoarm.plans.catalog import QUERIES, stores_anything
 from twoarm.session import build_session
 from twoarm.settings import DayRange, ReportSettings
+from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.exports import report_matrix
 
 _SHOWN_ROWS = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; the arguments default to those of the process."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -51,6 +53,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
         remove_contaminated=not options.keep_contaminated,
         export_user_ids=options.export_user_ids,
         alpha=options.alpha,
+        multi_line=options.multi_line,
     )
     result = report_from_files(
         spark, settings, options.files, options.store, options.export, options.refresh
@@ -62,9 +65,9 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Parse the raw daily files that are not in the store yet."""
     store = LogStore(spark, options.store, options.revenue_event)
     outcome_days = DayRange(*(options.outcome_days or options.days))
-    store.ingest_days(
-        options.files, options.audiences, DayRange(*options.days), outcome_days, options.refresh
-    )
+    logs = RawLogs(spark, options.files, options.multi_line)
+    days = DayRange(*options.days)
+    store.ingest_days(logs, options.audiences, days, outcome_days, options.refresh)
 
 
 def assign(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,7 +90,10 @@ def upgrade(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    _deliver(QUERIES[options.name](spark, options.tables), options.output)
+    if options.work_dir and not stores_anything(options.name):
+        raise ValueError(f"{options.name} stores nothing and takes no --work-dir")
+    lasting = {"work_dir": options.work_dir} if options.work_dir else {}
+    _deliver(QUERIES[options.name](spark, options.tables, **lasting), options.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -128,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     querying.add_argument("--tables", required=True, help="folder of the Parquet tables")
+    querying.add_argument("--work-dir", help="keeps what the query stores, to resume from")
     querying.add_argument("--output", help="new Parquet folder; without it, first rows are shown")
     return parser
 
@@ -141,6 +148,7 @@ def _add_file_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--outcome-days", help="file days of the outcome log, if others", **days)
     parser.add_argument("--revenue-event", default=PURCHASE, help="the event that converts")
     parser.add_argument("--refresh", action="store_true", help="parse changed files again")
+    parser.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
 
 
 def _add_report_options(parser: argparse.ArgumentParser) -> None:

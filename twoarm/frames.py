@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 200_000
-_TASKS_PER_LANE = 512
+TASKS_PER_LANE = 512
 
 
 def named(**formulas: str) -> list[Column]:
@@ -24,7 +24,7 @@ def sums(*columns: str) -> list[Column]:
 
 def in_lanes(frame: DataFrame, *keys: str) -> GroupedData:
     """Group for the first of two aggregations, so that no task merges the sketches of all."""
-    laned = frame.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_LANE} AS lane")
+    laned = frame.selectExpr("*", f"spark_partition_id() DIV {TASKS_PER_LANE} AS lane")
     return laned.groupBy(*keys, "lane")
 
 

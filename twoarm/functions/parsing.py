@@ -3,8 +3,6 @@
 The patterns come first because a plain cast also accepts padding, bare years and fractions.
 """
 
-from collections.abc import Sequence
-
 ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 WHOLE_NUMBER = r"^[+-]?\d+(\.0+)?\z"
 
@@ -14,11 +12,10 @@ _REST_OF_QUOTED = r'(?:[^"\\]++|\\.)*+"'
 _OTHER_ESCAPE = rf'(\\[\\"])|\\(?={_REST_OF_QUOTED}(?:,(?:"{_REST_OF_QUOTED}|[^",]*+))*+$)'
 
 
-def split_record(line: str, fields: Sequence[str]) -> str:
-    """A comma-separated line as a struct of text fields; within quotes, a backslash escapes."""
+def split_record(line: str, schema: str) -> str:
+    """A comma-separated line as a struct of ``schema``; within quotes, a backslash escapes."""
     has_others = rf"""contains(replace(replace({line}, '\\\\'), '\\"'), '\\')"""
     plain = f"if({has_others}, regexp_replace({line}, r'{_OTHER_ESCAPE}', '$1'), {line})"
-    schema = ", ".join(f"{field} string" for field in fields)
     return rf"from_csv({plain}, '{schema}', map('escape', '\\'))"
 
 

@@ -17,7 +17,7 @@ from twoarm.operators.cleaning import (
     from_files,
 )
 from twoarm.scratch import scratch_folder
-from twoarm.sources.daily_files import DailyFile, find_daily_files, read_daily_files
+from twoarm.sources.daily_files import DailyFile, RawLogs, daily_path
 from twoarm.sources.day_store import DayStore
 from twoarm.sources.deliveries import DeliveryArchive
 
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 DAY_KEYS = ("audience", "log_name", "file_day")
 _MONEY_COLUMNS = {EXPOSURE_LOG: "cost_micros", OUTCOME_LOG: "revenue_micros"}
+_INVENTORY_SCHEMA = """audience string, log_name string, file_day date,
+    version struct<delivered_at: bigint, number: bigint>"""
 
 
 class LogStore:
@@ -38,17 +40,19 @@ class LogStore:
         self._stores = {EXPOSURE_LOG: self.exposures, OUTCOME_LOG: self.outcomes}
 
     def pending(self, files: Sequence[DailyFile], refresh: bool = False) -> list[DailyFile]:
-        """The files whose day is not stored yet and, with ``refresh``, those delivered anew."""
+        """The files whose day is not stored yet or, with ``refresh``, is from an older delivery."""
         stored = {name: store.days() for name, store in self._stores.items()}
 
         def is_due(file: DailyFile) -> bool:
             held = stored[file.log_name].get((file.audience, file.day))
-            return held is None or (refresh and held.source_version != file.version)
+            if held is None:
+                return True
+            return refresh and (held.version is None or file.version > held.version)
 
         return [file for file in files if is_due(file)]
 
     def ingest(
-        self, files_root: str, files: Sequence[DailyFile], refresh: bool = False
+        self, logs: RawLogs, files: Sequence[DailyFile], refresh: bool = False
     ) -> list[DailyFile]:
         """Parse, clean and store the ``pending`` files, and return them.
 
@@ -58,32 +62,38 @@ class LogStore:
         for log_name, store in self._stores.items():
             of_log = [file for file in due if file.log_name == log_name]
             if of_log:
-                raw = read_daily_files(self.spark, files_root, log_name, of_log)
                 versions = {(file.audience, file.day): file.version for file in of_log}
-                store.write(self._clean(log_name, raw), versions)
+                store.write(self._clean(log_name, logs.read(log_name, of_log)), versions)
         logger.info("Parsed %d daily files and reused %d", len(due), len(files) - len(due))
         return due
 
     def ingest_days(
         self,
-        files_root: str,
+        logs: RawLogs,
         audiences: Collection[str],
         days: Collection[date],
         outcome_days: Collection[date],
         refresh: bool = False,
     ) -> list[DailyFile]:
-        """``ingest`` the files of these audiences and days; missing ones are logged and skipped."""
-        files = [
-            *find_daily_files(self.spark, files_root, EXPOSURE_LOG, audiences, days),
-            *find_daily_files(self.spark, files_root, OUTCOME_LOG, audiences, outcome_days),
-        ]
-        return self.ingest(files_root, files, refresh)
+        """``ingest`` the files of these audiences and days.
+
+        A day that has no file and is not in the store either is logged and skipped.
+        """
+        files = []
+        for log_name, requested in ((EXPOSURE_LOG, days), (OUTCOME_LOG, outcome_days)):
+            found = logs.find(log_name, audiences, requested)
+            at_hand = {(file.audience, file.day) for file in found}
+            at_hand.update(self._stores[log_name].days())
+            for audience, day in sorted(set(product(audiences, requested)) - at_hand):
+                logger.warning("Missing file, skipped: %s", daily_path(audience, log_name, day))
+            files += found
+        return self.ingest(logs, files, refresh)
 
     def ingest_deliveries(self, archive: DeliveryArchive, refresh: bool = False) -> list[DailyFile]:
         """``ingest`` an archive's latest deliveries, laying out as files only the pending ones."""
-        files_root = scratch_folder(self.spark, "files")
-        files = archive.lay_out(self.pending(archive.latest(), refresh), files_root)
-        return self.ingest(files_root, files, refresh)
+        logs = RawLogs(self.spark, scratch_folder(self.spark, "files"))
+        files = archive.lay_out(self.pending(archive.latest(), refresh), logs.root)
+        return self.ingest(logs, files, refresh)
 
     def load(
         self,
@@ -101,18 +111,14 @@ class LogStore:
         return store.read(audiences, days)
 
     def inventory(self) -> DataFrame:
-        """One row per stored day: ``source_version``, ``stored_rows`` and their ``stored_micros``.
+        """One row per stored day: its file's ``version``, ``stored_rows`` and ``stored_micros``.
 
         The result describes the store as it is now, even if it is evaluated after further writes.
         """
-        listed = local_frame(
-            self.spark,
-            (
-                (audience, log_name, day, held.source_version)
-                for log_name, store in self._stores.items()
-                for (audience, day), held in store.days().items()
-            ),
-            "audience string, log_name string, file_day date, source_version string",
+        days = (
+            (audience, log_name, day, held.version)
+            for log_name, store in self._stores.items()
+            for (audience, day), held in store.days().items()
         )
         exposures, outcomes = (
             store.read().selectExpr(
@@ -125,11 +131,15 @@ class LogStore:
             .groupBy(*DAY_KEYS)
             .agg(*named(row_count="count(*)", micros="sum(micros)"))
         )
-        return listed.join(sizes, list(DAY_KEYS), "left").selectExpr(
-            *DAY_KEYS,
-            "source_version",
-            "coalesce(row_count, 0) AS stored_rows",
-            "coalesce(micros, 0) AS stored_micros",
+        return (
+            local_frame(self.spark, days, _INVENTORY_SCHEMA)
+            .join(sizes, list(DAY_KEYS), "left")
+            .selectExpr(
+                *DAY_KEYS,
+                "version",
+                "coalesce(row_count, 0) AS stored_rows",
+                "coalesce(micros, 0) AS stored_micros",
+            )
         )
 
     def _clean(self, log_name: str, raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from twoarm.operators.report import lift_report
 from twoarm.operators.segments import Segments
 from twoarm.operators.skew import HotKeys
 from twoarm.settings import ReportSettings
+from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.exports import report_file_name, write_arm_lists, write_report
 
 
@@ -31,7 +32,8 @@ def report_from_files(
     """
     audiences = settings.audiences
     store = LogStore(spark, store_root, settings.revenue_event)
-    store.ingest_days(files_root, audiences, settings.days, settings.outcome_days, refresh)
+    logs = RawLogs(spark, files_root, settings.multi_line)
+    store.ingest_days(logs, audiences, settings.days, settings.outcome_days, refresh)
     exposures = store.exposures.read(audiences, settings.days)
     outcomes = store.outcomes.read(audiences, settings.outcome_days)
     return _measure_and_export(settings, exposures, outcomes, export_folder)

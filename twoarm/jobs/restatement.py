@@ -10,7 +10,7 @@ from twoarm.operators.cleaning import LOG_NAMES, clean_exposures, clean_outcomes
 from twoarm.operators.metrics import METRICS
 from twoarm.operators.report import lift_report
 from twoarm.scratch import materialize, scratch_folder
-from twoarm.sources.daily_files import read_daily_files
+from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.exports import metric_rows
 
@@ -45,10 +45,10 @@ def _both_sides(archive: DeliveryArchive, revenue_event: str) -> tuple[DataFrame
     }
     exposures, outcomes = [], []
     for sides, chosen in files_by_sides.items():
-        root = scratch_folder(spark, "files")
-        files = archive.lay_out(list(chosen), root)
+        logs = RawLogs(spark, scratch_folder(spark, "files"))
+        files = archive.lay_out(list(chosen), logs.root)
         side = f"explode({array_of(sides, 'string')}) AS side"
-        raw_exposures, raw_events = (read_daily_files(spark, root, log, files) for log in LOG_NAMES)
+        raw_exposures, raw_events = (logs.read(log_name, files) for log_name in LOG_NAMES)
         exposures.append(clean_exposures(raw_exposures).selectExpr("*", side))
         revenue = clean_outcomes(raw_events, revenue_event)
         outcomes.append(revenue.selectExpr("user_key", "ts", "revenue_micros", side))

@@ -4,7 +4,7 @@
     <root>/outcomes   every outcome seen so far, because a mark may arrive after its conversions
 
 A first mark can only move earlier, so conversions are only ever added. A batch therefore rewrites
-just the users it mentions, and rereads only the old outcomes that are later than one of its marks.
+just the users it changes, and rereads only the old outcomes that are later than one of its marks.
 """
 
 from datetime import date, timedelta
@@ -34,6 +34,7 @@ _USER_COLUMNS = (
     "changed_in",
 )
 _USER_SCHEMA = ", ".join(["user_id string", *(f"{column} bigint" for column in _USER_COLUMNS)])
+_FIRST_MARKS = ("first_test_ts", "first_control_ts")
 _IS_OUTCOME = "event_type IS NULL"
 # A week's batch number is the days from here to its Monday.
 _DAY_ZERO = date.min
@@ -88,7 +89,7 @@ class UserLedger:
             hot=hot,
         )
         changed = "conversions_gained > 0 OR mark_ts IS DISTINCT FROM old_mark_ts"
-        updated = gains.selectExpr(
+        updated = gains.where("has_news OR conversions_gained > 0").selectExpr(
             "user_id",
             *EXPOSURE_SUMMARY,
             "coalesce(conversions, 0) + conversions_gained AS conversions",
@@ -118,23 +119,25 @@ def _with_new_marks(mentions: DataFrame, stored: DataFrame) -> DataFrame:
     news = mentions.groupBy("user_id").agg(
         *named(**{f"new_{name}": summary for name, summary in EXPOSURE_SUMMARY.items()})
     )
+    first_marks = {name: f"least({name}, new_{name})" for name in _FIRST_MARKS}
+    moved = " OR ".join(f"{name} IS DISTINCT FROM {first}" for name, first in first_marks.items())
     return (
         news.join(stored, "user_id", "left")
-        .selectExpr(
+        .select(
             "user_id",
             "conversions",
             "first_conversion_ts",
             "added_in",
             "changed_in",
-            "revenue_micros AS old_revenue_micros",
-            f"{MARK_TS} AS old_mark_ts",
-            "least(first_test_ts, new_first_test_ts) AS first_test_ts",
-            "least(first_control_ts, new_first_control_ts) AS first_control_ts",
-            "coalesce(spend_micros, 0) + new_spend_micros AS spend_micros",
-            "new_spend_micros <> 0 AS has_spent",
+            *named(
+                old_revenue_micros="revenue_micros",
+                old_mark_ts=MARK_TS,
+                has_news=f"{moved} OR new_spend_micros <> 0",
+                spend_micros="coalesce(spend_micros, 0) + new_spend_micros",
+                **first_marks,
+            ),
         )
         .selectExpr("*", f"{MARK_TS} AS mark_ts")
-        .where("mark_ts IS NOT NULL OR has_spent")
     )
 
 

@@ -6,14 +6,16 @@ user varies with the spend per user between a campaign's weekly enrolment cohort
 randomised between cohorts, so a proposal is a hypothesis for the next test, and moves are limited.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from twoarm.frames import collect_small, named, sums
-from twoarm.functions.literals import array_of
+from twoarm.functions.literals import array_of, literal
 from twoarm.functions.money import in_units
 from twoarm.functions.times import utc_date, week_start
-from twoarm.models.shrinkage import shrink
+from twoarm.models.shrinkage import posterior_mean, posterior_spread, shrink
 from twoarm.operators.metrics import HAS_BOTH_ARMS, TOTALS, arm_totals, incremental
 from twoarm.operators.segments import campaign_outcomes
 from twoarm.scratch import materialize
@@ -28,33 +30,26 @@ def reallocate_budget(
 ) -> DataFrame:
     """One row per campaign with spend: its return, and its current and proposed budget.
 
-    No budget is multiplied or divided by more than ``max_change``. A campaign whose return
-    cannot be measured keeps its budget. The proposed budgets add up to the current ones.
+    ``expected_iroas`` is the observed return pulled towards the common one, lest budget chase
+    noise. No budget is multiplied or divided by more than ``max_change``, and a campaign whose
+    return cannot be measured keeps its own. The proposed budgets add up to the current ones.
     """
-    users = (
-        campaign_outcomes(exposures, outcomes)
-        .where("campaign_id IS NOT NULL")
-        .selectExpr("*", f"{week_start(utc_date('mark_ts'))} AS cohort")
-    )
-    squares = f"sum(pow({in_units('revenue_micros')}, 2))"
-    cohorts = materialize(arm_totals(users, ["campaign_id", "cohort"], squares=squares))
+    cohorts = materialize(_cohort_totals(exposures, outcomes))
     noise = _revenue_variance(cohorts)
-    whole = cohorts.groupBy("campaign_id").agg(*sums(*TOTALS))
-    returns = _returns(whole, noise)
-    measured = "variance > 0"
-    elasticity = learn_elasticity(_returns(cohorts, noise).where(measured))
+    elasticity = learn_elasticity(_returns(cohorts, noise).where("is_measured"))
 
-    shrunk = shrink(returns.where(measured))
+    returns = _returns(cohorts.groupBy("campaign_id").agg(*sums(*TOTALS)), noise)
+    shrunk = shrink(returns.where("is_measured"), posterior_spread)
     expected = shrunk.selectExpr("*", "greatest(shrunk, 0D) AS expected_iroas")
     return (
         split_budget(expected, elasticity, max_change)
-        .unionByName(returns.where(f"({measured}) IS NOT TRUE"), allowMissingColumns=True)
+        .unionByName(returns.where("NOT is_measured"), allowMissingColumns=True)
         .selectExpr(
             "campaign_id",
             "spend AS current_spend",
             "estimate AS observed_iroas",
             "expected_iroas",
-            f"{elasticity!r}D AS elasticity",
+            f"{literal(elasticity)} AS elasticity",
             "spend * coalesce(factor, 1) AS proposed_spend",
             "spend * expected_iroas AS current_incremental_revenue",
             "current_incremental_revenue * pow(factor, elasticity) AS proposed_incremental_revenue",
@@ -70,17 +65,14 @@ def learn_elasticity(cohorts: DataFrame) -> float:
     """
     shape = "pow(spend_per_user, elasticity - 1)"
     explained = f"pow(sum(estimate * {shape} / variance), 2) / sum(pow({shape}, 2) / variance)"
-    fits = (
+    likelihoods = (
         cohorts.selectExpr("*", f"explode({array_of(_ELASTICITIES, 'double')}) AS elasticity")
         .groupBy("elasticity", "campaign_id")
         .agg(*named(explained=explained))
         .groupBy("elasticity")
         .agg(*named(log_likelihood="sum(explained) / 2"))
     )
-    scored = sorted(collect_small(fits, "elasticities")) or [(_ELASTICITIES.mean(), 0.0)]
-    candidates, log_likelihood = np.array(scored).T
-    mean = np.average(candidates, weights=np.exp(log_likelihood - log_likelihood.max()))
-    return float(f"{mean:.6f}")
+    return posterior_mean(likelihoods, default=float(_ELASTICITIES.mean()))
 
 
 def split_budget(campaigns: DataFrame, elasticity: float, max_change: float) -> DataFrame:
@@ -91,18 +83,18 @@ def split_budget(campaigns: DataFrame, elasticity: float, max_change: float) ->
     """
     if max_change <= 1:
         raise ValueError("max_change must be greater than 1")
-    log_limit = float(np.log(max_change))
+    limit = math.log(max_change)
     # The log of a campaign's factor is its merit less the level, within the limits.
-    merit = f"ln(greatest(expected_iroas, 1e-9)) / {1 - elasticity!r}D"
+    merit = f"ln(greatest(expected_iroas, 1e-9)) / {literal(1 - elasticity)}"
 
     def factor_at(level: str) -> str:
-        return f"exp(least(greatest({merit} - ({level}), -{log_limit!r}D), {log_limit!r}D))"
+        return f"exp(least(greatest({merit} - {level}, {literal(-limit)}), {literal(limit)}))"
 
     extent = campaigns.selectExpr("sum(spend)", f"min({merit})", f"max({merit})")
     budget, least, most = extent.first()
     if budget is None:
         return campaigns.selectExpr("*", "1D AS factor")
-    low, high = least - log_limit, most + log_limit
+    low, high = least - limit, most + limit
     for _ in range(_LEVEL_PASSES):
         levels = array_of(np.linspace(low, high, _LEVELS_PER_PASS), "double")
         spends = (
@@ -115,20 +107,41 @@ def split_budget(campaigns: DataFrame, elasticity: float, max_change: float) ->
         (low, spend_at_low), (high, spend_at_high) = grid[over_budget : over_budget + 2]
     # Blending the two nearest splits meets the budget exactly.
     spread = spend_at_low - spend_at_high
-    blend = (budget - spend_at_high) / spread if spread > 0 else 0.0
-    factor = f"{blend!r}D * {factor_at(f'{low!r}D')} + {1 - blend!r}D * {factor_at(f'{high!r}D')}"
+    blend = literal((budget - spend_at_high) / spread if spread > 0 else 0.0)
+    factor = f"{blend} * {factor_at(literal(low))} + (1 - {blend}) * {factor_at(literal(high))}"
     return campaigns.selectExpr("*", f"{factor} AS factor")
 
 
+def _cohort_totals(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Arm totals per campaign and enrolment week.
+
+    In both arms a user's revenue is shared among the campaigns that marked them. The report
+    gives each of them all of it, which flatters a cheap campaign beside an expensive one.
+    """
+    sharing = "greatest(count(mark_ts) OVER (PARTITION BY user_key), 1)"
+    users = (
+        campaign_outcomes(exposures, outcomes)
+        .where("campaign_id IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (revenue_micros)",
+            f"revenue_micros DIV {sharing} AS revenue_micros",
+            f"{week_start(utc_date('mark_ts'))} AS cohort",
+        )
+    )
+    squares = f"sum(pow({in_units('revenue_micros')}, 2))"
+    return arm_totals(users, ["campaign_id", "cohort"], squares=squares)
+
+
 def _returns(totals: DataFrame, revenue_variance: float) -> DataFrame:
     """The return on spend of each row of arm totals, with the variance that sampling gives it."""
-    spread = f"{revenue_variance!r}D * (1 / test_users + 1 / control_users)"
+    spread = f"{literal(revenue_variance)} * (1 / test_users + 1 / control_users)"
     return totals.where("spend_micros > 0").selectExpr(
         "campaign_id",
         f"{in_units('spend_micros')} AS spend",
         "try_divide(spend, test_users) AS spend_per_user",
-        f"{in_units(incremental('micros'))} / spend AS estimate",
-        f"if({HAS_BOTH_ARMS}, {spread} / pow(spend_per_user, 2), NULL) AS variance",
+        f"try_divide({in_units(incremental('micros'))}, spend) AS estimate",
+        f"if({HAS_BOTH_ARMS}, try_divide({spread}, pow(spend_per_user, 2)), NULL) AS variance",
+        "(variance > 0) IS TRUE AS is_measured",
     )
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twoarm.frames import collect_small, named
 from twoarm.models.conversion import BROWSING_EVENTS
@@ -40,7 +41,7 @@ def behaviour_clusters(
     shares = assigned.groupBy("cluster_id").agg(*named(**per_arm(share="avg(converted)")))
     lifts = shares.selectExpr("cluster_id", "test_share - control_share AS cluster_lift")
     # There are at most ``clusters`` lifts.
-    return assigned.join(lifts.hint("broadcast"), "cluster_id").selectExpr(
+    return assigned.join(F.broadcast(lifts), "cluster_id").selectExpr(
         "user_id", f"{ARM_NAME} AS arm", "cluster_id", "cluster_lift"
     )
 

@@ -114,6 +114,7 @@ class ConversionModel:
         return cls(terms, coefficients)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a small table that takes the place of any saved there before."""
         rows = (
             (arm, fold, term, self.terms[term], coefficient)
             for (arm, fold), by_term in self.coefficients.items()

@@ -1,57 +1,93 @@
-"""Random-effects shrinkage of many noisy estimates towards their common value."""
+"""Random-effects shrinkage of many noisy estimates towards their common value.
 
+Each row has an ``estimate`` and its sampling ``variance``. How far it is pulled depends on the
+variance between the true values, for which there are two estimators here.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from twoarm.frames import named
+from twoarm.frames import collect_small, named, with_constants
+from twoarm.functions.literals import array_of, literal
 from twoarm.scratch import materialize
 
 _TOLERANCE = 1e-11
 _MAX_PASSES = 100
+# Candidates for the between-variance, as logs of its ratio to a typical sampling variance.
+_LOG_RATIOS = np.linspace(math.log(1e-2), math.log(1e6), 81)
 
 
-def shrink(estimates: DataFrame) -> DataFrame:
-    """Add ``between_variance``, ``common`` and ``shrunk`` to rows of ``estimate`` and ``variance``.
+def paule_mandel_spread(estimates: DataFrame) -> float:
+    """The between-variance at which the weighted scatter equals its degrees of freedom.
 
-    The variance between the true values is that of Paule and Mandel (1982): the one at which the
-    weighted scatter of the estimates equals its degrees of freedom.
+    Paule and Mandel (1982). It is found by Newton's method on the reciprocal of the scatter,
+    which is nearly linear. Errors are taken from the last weighted mean to keep the sums precise.
     """
-    estimates = materialize(estimates)
-    between, common = _paule_mandel(estimates)
-    return estimates.selectExpr(
-        "*",
-        f"{between!r}D AS between_variance",
-        f"{common!r}D AS common",
-        "common + (estimate - common) * between_variance / (between_variance + variance) AS shrunk",
-    )
-
-
-def _paule_mandel(estimates: DataFrame) -> tuple[float, float]:
-    """Solve by Newton's method on the reciprocal of the scatter, which is nearly linear."""
-    sums = named(
-        count="count(*)",
-        **{
-            f"w{power}_e{moment}": f"sum(pow(weight, {power}) * pow(error, {moment}))"
-            for power in (1, 2)
-            for moment in (0, 1, 2)
-        },
-    )
-    between = common = too_small = 0.0
+    moments = {
+        f"w{power}_e{moment}": f"sum(pow(weight, {power}) * pow(error, {moment}))"
+        for power in (1, 2)
+        for moment in (0, 1, 2)
+    }
+    aggregates = named(freedom="count(*) - 1", **moments)
+    between = mean = too_small = 0.0
     for _ in range(_MAX_PASSES):
-        terms = (f"1 / (variance + {between!r}D) AS weight", f"estimate - ({common!r}D) AS error")
-        total = estimates.selectExpr(*terms).agg(*sums).first()
-        if not total["count"]:
-            return 0.0, 0.0
-        freedom = total["count"] - 1
-        shift = total.w1_e1 / total.w1_e0
-        common += shift
-        scatter = total.w1_e2 - shift * total.w1_e1
-        if not freedom or (between == 0 and scatter <= freedom):
-            return 0.0, common
-        if abs(scatter - freedom) <= _TOLERANCE * freedom:
-            return between, common
-        if scatter > freedom:
+        terms = named(
+            weight=f"1 / (variance + {literal(between)})", error=f"estimate - {literal(mean)}"
+        )
+        sums = estimates.select(*terms).agg(*aggregates).first()
+        if sums.freedom < 1:
+            return 0.0
+        shift = sums.w1_e1 / sums.w1_e0
+        scatter = sums.w1_e2 - shift * sums.w1_e1
+        excess = scatter - sums.freedom
+        if abs(excess) <= _TOLERANCE * sums.freedom or (between == 0 and excess < 0):
+            return between
+        if excess > 0:
             too_small = between
-        descent = total.w2_e2 - 2 * shift * total.w2_e1 + shift**2 * total.w2_e0
-        proposed = between + scatter / freedom * (scatter - freedom) / descent
+        descent = sums.w2_e2 - 2 * shift * sums.w2_e1 + shift**2 * sums.w2_e0
+        proposed = between + scatter / sums.freedom * excess / descent
         between = proposed if proposed > too_small else (between + too_small) / 2
+        mean += shift
     raise ArithmeticError(f"the between-variance did not settle in {_MAX_PASSES} passes")
+
+
+def posterior_spread(estimates: DataFrame) -> float:
+    """The between-variance by restricted likelihood, averaged over a flat prior on its log.
+
+    It is never exactly 0, and a crowd of estimates too noisy to say anything does not dilute it.
+    """
+    (typical,) = estimates.selectExpr("1 / avg(1 / variance)").first()
+    if typical is None:
+        return 0.0
+    scatter = "sum(weight * estimate * estimate) - pow(sum(weight * estimate), 2) / sum(weight)"
+    likelihoods = (
+        estimates.selectExpr("*", f"explode({array_of(_LOG_RATIOS, 'double')}) AS log_ratio")
+        .selectExpr("*", f"1 / (variance + {literal(typical)} * exp(log_ratio)) AS weight")
+        .groupBy("log_ratio")
+        .agg(*named(log_likelihood=f"(sum(ln(weight)) - ln(sum(weight)) - ({scatter})) / 2"))
+    )
+    return typical * math.exp(posterior_mean(likelihoods, default=0.0))
+
+
+def shrink(
+    estimates: DataFrame, spread: Callable[[DataFrame], float] = paule_mandel_spread
+) -> DataFrame:
+    """Add ``between_variance``, the ``common`` value and each row's ``shrunk`` estimate."""
+    estimates = materialize(estimates)
+    rows = estimates.selectExpr("*", f"{literal(spread(estimates))} AS between_variance")
+    weight = "(1 / (variance + between_variance))"
+    common = rows.selectExpr(f"sum(estimate * {weight}) / sum({weight}) AS common")
+    shrunk = f"common + (estimate - common) * between_variance * {weight} AS shrunk"
+    return with_constants(rows, common).selectExpr("*", shrunk)
+
+
+def posterior_mean(likelihoods: DataFrame, default: float) -> float:
+    """The mean of equally likely candidates, given rows of (candidate, log likelihood)."""
+    scored = sorted(collect_small(likelihoods, "candidates"))
+    if not scored:
+        return default
+    candidates, log_likelihood = np.array(scored).T
+    return float(np.average(candidates, weights=np.exp(log_likelihood - log_likelihood.max())))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import broadcast_if_small, named
 from twoarm.functions.hashing import absorb_digest, absorb_salt, digest_as_longs, unit_score
+from twoarm.functions.literals import literal
 from twoarm.functions.times import DAY
 
 logger = logging.getLogger(__name__)
@@ -45,8 +46,8 @@ def assign_arms(
     signed_salt = (choose_salt(reshuffle_date, salt) + 2**63) % _SALT_RANGE - 2**63
     return with_id_state(devices, id_column).selectExpr(
         "* EXCEPT (id_state)",
-        f"{score_under(f'{signed_salt}L')} AS score",
-        f"{arm_of('score', f'{float(control_share)!r}D')} AS arm",
+        f"{score_under(literal(signed_salt))} AS score",
+        f"{arm_of('score', literal(control_share))} AS arm",
     )
 
 

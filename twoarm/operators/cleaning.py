@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from twoarm.functions.hashing import user_key
 from twoarm.functions.literals import is_in, literal
 
+# The names under which the two logs are delivered, and the length of an advertising id (a UUID).
 EXPOSURE_LOG = "marks_and_spend"
 OUTCOME_LOG = "attributions"
 LOG_NAMES = (EXPOSURE_LOG, OUTCOME_LOG)
-
 USER_ID_LENGTH = 36
+
 PURCHASE = "purchase"
 
 EXPOSURE_SCHEMA = """audience string, file_day date, ts bigint, user_id string, user_key bigint,

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains of any length
-contract in a logarithmic number of passes, and no neighbourhood is ever gathered in one row.
+shrink in a logarithmic number of passes, and no neighbourhood is ever gathered in one row.
 """
 
 from pyspark.sql import DataFrame

@@ -4,11 +4,12 @@ A conversion is a revenue event in a later second than the user's first mark. Th
 limit, and it counts whether its revenue is positive, zero, negative or unknown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from twoarm.frames import named
+from twoarm.functions.literals import Value, literal
 from twoarm.functions.times import DAY
 from twoarm.operators.enrolment import enrolled_users, users_with_spend
 from twoarm.operators.skew import HotKeys, join_to_users
@@ -60,6 +61,28 @@ def with_conversions(
     return aggregate_events(users, outcomes, conversion_totals(), user, scope, hot)
 
 
+def with_conversion_variants(
+    users: DataFrame,
+    outcomes: DataFrame,
+    variant: str,
+    conditions: Mapping[Value, str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """``with_conversions`` under each of several further conditions, from one join.
+
+    Each user gets a row per condition, whose key is in the column named ``variant``.
+    """
+    measures, rows = {}, []
+    for number, (key, condition) in enumerate(conditions.items()):
+        totals = conversion_totals(f"{AFTER_MARK} AND {condition}", f"_{number}")
+        measures |= totals
+        rows += [literal(key), *totals]
+    stacked = f"stack({len(conditions)}, {', '.join(rows)})"
+    return aggregate_events(users, outcomes, measures, hot=hot).selectExpr(
+        *users.columns, f"{stacked} AS ({variant}, conversions, revenue_micros)"
+    )
+
+
 def user_outcomes(exposures: DataFrame, outcomes: DataFrame, user: str = "user_key") -> DataFrame:
     """The table behind the report: arm, first mark, spend and conversions of each enrolled user."""
     enrolled = users_with_spend(exposures, user).where("mark_ts IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import named
 from twoarm.functions.money import in_units, total_micros
-from twoarm.functions.statistics import chi2_tail, cross_difference, pearson_chi2
+from twoarm.functions.statistics import chi2_tail, cross_difference, exact, pearson_chi2
 
 DEFAULT_ALPHA = 0.05
 ARMS = {"test": "is_test", "control": "NOT is_test"}
@@ -75,6 +75,15 @@ def micros_per_arm(amount: str = "revenue_micros") -> dict[str, str]:
     return {f"{arm}_micros": total_micros(amount, in_arm) for arm, in_arm in ARMS.items()}
 
 
+def totals_of_amounts(amount: str = "revenue_micros") -> dict[str, str]:
+    """Each arm's users and micros, from rows that count each arm's users with the same amount."""
+    totals = {}
+    for arm in ARMS:
+        totals[f"{arm}_micros"] = f"sum({exact(amount)} * {arm}_users)"
+        totals[f"{arm}_users"] = f"sum({arm}_users)"
+    return totals
+
+
 ARM_SIZES = per_arm(users="count(*)")
 ARM_OUTCOMES = {
     **sums_per_arm(conversions="conversions", converters="int(conversions > 0)"),

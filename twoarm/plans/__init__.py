@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of tables. Each takes ``(spark, data_dir)``.
 
 They bind the library to the standard tables and settings. A query that stores or exports
-something does so in a scratch folder; the functions it calls take lasting paths instead.
+something also takes a ``work_dir`` for it, from which a later call resumes. Without one it works
+in a scratch folder that lasts until the application ends.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL for the tests.
 """

@@ -8,9 +8,11 @@ from twoarm.scratch import scratch_folder
 from twoarm.sources.tables import Tables
 
 
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Distinct marked users per audience and arm over the last seven file days, estimated."""
-    summaries = approximations.ReachSummaries(spark, scratch_folder(spark, "reach"))
+    summaries = approximations.ReachSummaries(spark, work_dir or scratch_folder(spark, "reach"))
     summaries.update(Tables(spark, data_dir).exposures())
     return summaries.rolling(days=7)
 
@@ -26,11 +28,12 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return approximations.order_value_quantiles(tables.exposures(), tables.purchases())
 
 
-def sampled_lift_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_lift_preview(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A preview from a stored tenth of the users that keeps each one's whole history."""
     tables = Tables(spark, data_dir)
-    exposures, events = approximations.write_user_sample(
-        tables.exposures(), tables.events(), scratch_folder(spark, "sample"), share=0.1
-    )
+    root = work_dir or scratch_folder(spark, "sample")
+    exposures, events = approximations.write_user_sample(tables.exposures(), tables.events(), root)
     rates = approximations.converter_rates(exposures, revenue_events(events, PURCHASE))
     return rates.withColumnRenamed("users", "sampled_users")

@@ -47,9 +47,11 @@ def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment_checks.sample_ratios(tables.exposures(), tables.read("audience_settings"))
 
 
-def export_arm_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_arm_user_lists(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Export the distinct test and control ids of each audience and day, and read them back."""
-    root = scratch_folder(spark, "lists")
+    root = work_dir or scratch_folder(spark, "lists")
     write_arm_lists(Tables(spark, data_dir).exposures(), root)
     return read_arm_lists(spark, root)
 

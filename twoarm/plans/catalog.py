@@ -39,3 +39,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def stores_anything(name: str) -> bool:
+    """Whether a query writes tables or files, and so takes a ``work_dir``."""
+    return "work_dir" in inspect.signature(QUERIES[name]).parameters

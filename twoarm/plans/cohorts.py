@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.jobs.user_ledger import UserLedger, merge_weeks, weekly_users
 from twoarm.operators import conversions, enrolment
-from twoarm.operators.cleaning import ARM_NAME
+from twoarm.operators.cleaning import ARM_NAME, IS_MARK
 from twoarm.operators.segments import Segments, segment_members
 from twoarm.scratch import scratch_folder
 from twoarm.sources.tables import Tables
@@ -45,11 +45,13 @@ def user_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.selectExpr(*_ENROLMENT, "conversions", "revenue_micros", "spend_micros")
 
 
-def merge_user_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_user_outcomes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The per-user table as merging each week's files leaves it, with the weeks that changed it."""
     tables = Tables(spark, data_dir)
-    ledger = UserLedger(spark, scratch_folder(spark, "ledger"))
-    merge_weeks(ledger, tables.exposures(), tables.purchases())
+    ledger = UserLedger(spark, work_dir or scratch_folder(spark, "ledger"))
+    merge_weeks(ledger, tables.exposures().where(IS_MARK), tables.purchases())
     return weekly_users(ledger).selectExpr(
         *_ENROLMENT, "conversions", "revenue_micros", "added_week", "changed_week"
     )

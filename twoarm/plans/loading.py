@@ -13,7 +13,7 @@ from twoarm.operators.dedup import collapse_repeats, drop_close_repeats
 from twoarm.operators.enrolment import of_marked_users
 from twoarm.scratch import scratch_folder
 from twoarm.settings import DayRange
-from twoarm.sources import daily_files
+from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.tables import Tables
 
 TEST_PERIOD = DayRange(date(2020, 9, 1), date(2020, 9, 28))
@@ -23,10 +23,9 @@ FIRST_RUN_AT = datetime(2020, 9, 15, tzinfo=UTC)
 def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the latest raw exposure files, typed but not validated, for inspection."""
     archive = Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG)
-    root = scratch_folder(spark, "files")
-    files = archive.lay_out(archive.latest(), root)
-    raw = daily_files.read_daily_files(spark, root, EXPOSURE_LOG, files)
-    return raw.selectExpr(
+    logs = RawLogs(spark, scratch_folder(spark, "files"))
+    files = archive.lay_out(archive.latest(), logs.root)
+    return logs.read(EXPOSURE_LOG, files).selectExpr(
         "audience", "file_day", "unix_seconds(ts) AS ts", "* EXCEPT (audience, file_day, ts)"
     )
 
@@ -34,44 +33,50 @@ def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times, amounts, campaigns and flags in the latest raw files that cannot be read."""
     archive = Tables(spark, data_dir).deliveries()
-    root = scratch_folder(spark, "files")
-    files = archive.lay_out(archive.latest(), root)
-    first, second = (daily_files.unreadable_fields(spark, root, log, files) for log in LOG_NAMES)
+    logs = RawLogs(spark, scratch_folder(spark, "files"))
+    files = archive.lay_out(archive.latest(), logs.root)
+    first, second = (logs.unreadable_fields(log_name, files) for log_name in LOG_NAMES)
     return first.union(second)
 
 
-def ingest_exposure_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_exposure_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Parse the latest raw exposure files, whatever their headers, into the cleaned store."""
-    store = _new_store(spark)
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
     store.ingest_deliveries(Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG))
     return store.exposures.read()
 
 
-def ingest_outcome_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_outcome_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Parse the latest raw app-event files and store their purchases, typed and cleaned."""
-    store = _new_store(spark)
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
     store.ingest_deliveries(Tables(spark, data_dir).deliveries().of_log(OUTCOME_LOG))
     return store.outcomes.read()
 
 
-def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest what had come by ``FIRST_RUN_AT``, then resume with only the days not stored yet."""
-    return _ingest_twice(spark, data_dir, refresh=False).selectExpr(
+    return _ingest_twice(spark, data_dir, work_dir, refresh=False).selectExpr(
         *DAY_KEYS,
-        "bigint(source_version) AS file_id",
+        "version.number AS file_id",
         "if(previous_version IS NULL, 2, 1) AS stored_in_run",
         "stored_rows",
         "stored_micros",
     )
 
 
-def refresh_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_redelivered_days(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Ingest what had come by ``FIRST_RUN_AT``, then add new days and replace redelivered ones."""
-    return _ingest_twice(spark, data_dir, refresh=True).selectExpr(
+    return _ingest_twice(spark, data_dir, work_dir, refresh=True).selectExpr(
         *DAY_KEYS,
-        "bigint(source_version) AS file_id",
+        "version.number AS file_id",
         """CASE WHEN previous_version IS NULL THEN 'added'
-                WHEN previous_version = source_version THEN 'kept'
+                WHEN previous_version = version THEN 'kept'
                 ELSE 'replaced' END AS action""",
         "previous_rows",
         "stored_rows",
@@ -87,23 +92,26 @@ def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_exposures(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     audiences: Sequence[str] | None = None,
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Clean the parsed exposure log, by default of all audiences and days, and store it."""
     parsed = Tables(spark, data_dir).read(EXPOSURE_LOG)
-    return _new_store(spark).load(EXPOSURE_LOG, parsed, audiences, days)
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
+    return store.load(EXPOSURE_LOG, parsed, audiences, days)
 
 
 def load_outcomes(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     revenue_event: str = PURCHASE,
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store everyone's cleaned revenue events, and return those of users marked in any audience."""
     tables = Tables(spark, data_dir)
-    store = LogStore(spark, scratch_folder(spark, "store"), revenue_event)
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"), revenue_event)
     stored = store.load(OUTCOME_LOG, tables.read(OUTCOME_LOG), days=days)
     return of_marked_users(stored, tables.exposures(), "user_id")
 
@@ -118,15 +126,20 @@ def load_with_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.drop("user_key", "upstream_deduped")
 
 
-def upgrade_stored_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_stored_days(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rewrite the stored exposure days of both layouts into one store with the compact schema."""
     stored = Tables(spark, data_dir).stored_exposures()
-    return upgrade_store(stored, scratch_folder(spark, "store"))
+    return upgrade_store(stored, work_dir or scratch_folder(spark, "store"))
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Set aside the rows that cleaning drops; account for all rows by daily file and verdict."""
-    return quarantine(Tables(spark, data_dir).logs(), scratch_folder(spark, "quarantine"))
+    logs = Tables(spark, data_dir).logs()
+    return quarantine(logs, work_dir or scratch_folder(spark, "quarantine"))
 
 
 def dedup_outcomes_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,19 +152,17 @@ def dedup_outcomes_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_repeats(Tables(spark, data_dir).purchases(), ["user_id"])
 
 
-def _new_store(spark: SparkSession) -> LogStore:
-    return LogStore(spark, scratch_folder(spark, "store"))
-
-
-def _ingest_twice(spark: SparkSession, data_dir: str, refresh: bool) -> DataFrame:
+def _ingest_twice(
+    spark: SparkSession, data_dir: str, work_dir: str | None, refresh: bool
+) -> DataFrame:
     """The store's days after two runs that share only its folder, with what the first left."""
     archive = Tables(spark, data_dir).deliveries()
-    root = scratch_folder(spark, "store")
+    root = work_dir or scratch_folder(spark, "store")
 
     first_run = LogStore(spark, root)
     first_run.ingest_deliveries(archive.before(FIRST_RUN_AT), refresh)
     previous = first_run.inventory().selectExpr(
-        *DAY_KEYS, "source_version AS previous_version", "stored_rows AS previous_rows"
+        *DAY_KEYS, "version AS previous_version", "stored_rows AS previous_rows"
     )
 
     second_run = LogStore(spark, root)

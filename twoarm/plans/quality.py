@@ -9,10 +9,12 @@ from twoarm.scratch import scratch_folder
 from twoarm.sources.tables import Tables
 
 
-def contaminated_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def contaminated_users(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The users marked in both arms and what goes with them; the remaining rows are stored."""
-    exposures = Tables(spark, data_dir).exposures()
-    return set_aside_contaminated(exposures, scratch_folder(spark, "uncontaminated")).removed_users
+    root = work_dir or scratch_folder(spark, "uncontaminated")
+    return set_aside_contaminated(Tables(spark, data_dir).exposures(), root).removed_users
 
 
 def contamination_rate(spark: SparkSession, data_dir: str) -> DataFrame:

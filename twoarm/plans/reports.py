@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.analysis.significance import with_both_p_values
+from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files, report_from_stored_days
 from twoarm.jobs.restatement import restatement
 from twoarm.jobs.runs import read_groups, read_runs, reports_for_runs
@@ -61,21 +62,26 @@ def significance_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lift_reports_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_reports_for_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every requested report under its own settings, each also exported to a file."""
     tables = Tables(spark, data_dir)
     runs = read_runs(tables.read("report_runs"), tables.read("campaign_groups"))
-    export_folder = scratch_folder(spark, "reports")
+    export_folder = work_dir or scratch_folder(spark, "reports")
     reports = reports_for_runs(runs, tables.exposures(), tables.events(), export_folder)
     return reports.selectExpr("run_id", *_SEGMENT_COLUMNS)
 
 
-def lift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_report_from_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The whole measurement, from the latest raw daily files to an export of all segments."""
     tables = Tables(spark, data_dir)
-    folder = scratch_folder(spark, "report")
-    archive = tables.deliveries()
-    files = archive.lay_out(archive.latest(), f"{folder}/files")
+    folder = work_dir or scratch_folder(spark, "report")
+    files_root, store_root = scratch_folder(spark, "files"), f"{folder}/store"
+    files = tables.deliveries().latest()
+    tables.deliveries().lay_out(LogStore(spark, store_root).pending(files), files_root)
     settings = ReportSettings(
         customer=CUSTOMER,
         audiences=[file.audience for file in files],
@@ -84,9 +90,7 @@ def lift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         groups=read_groups(tables.read("campaign_groups")),
         per_campaign=True,
     )
-    report = report_from_files(
-        spark, settings, f"{folder}/files", f"{folder}/store", f"{folder}/export"
-    )
+    report = report_from_files(spark, settings, files_root, store_root, f"{folder}/export")
     return report.selectExpr(*_SEGMENT_COLUMNS)
 
 
@@ -97,13 +101,15 @@ def lift_report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr(*METRICS)
 
 
-def export_report_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_matrix(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Export the total and the groups as a sheet of metrics by segments; return its cells."""
     tables = Tables(spark, data_dir)
     bounds = tables.read(EXPOSURE_LOG).selectExpr("min(file_day)", "max(file_day)").first()
     name = exports.report_file_name(CUSTOMER, DayRange.spanning(filter(None, bounds)))
-    path = f"{scratch_folder(spark, 'export')}/{name}"
-    sheets = exports.write_report(_group_report(tables), path)
+    folder = work_dir or scratch_folder(spark, "export")
+    sheets = exports.write_report(_group_report(tables), f"{folder}/{name}")
     return exports.read_report(spark, sheets)
 
 

@@ -10,45 +10,57 @@ from twoarm.streaming.monitor import LiftMonitor
 from twoarm.streaming.purchases import PurchaseDedup, TouchMatcher
 
 
-def stream_ingest_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_exposures(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Clean arriving exposure rows into the store exactly once; summarise it by daily file."""
-    job = ExposureIngest(spark, scratch_folder(spark, "ingest"))
+    job = ExposureIngest(spark, work_dir or scratch_folder(spark, "ingest"))
     return job.catch_up(Tables(spark, data_dir).stream(EXPOSURE_LOG)).daily_summary()
 
 
-def stream_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrolment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live register of each user's first mark and arm, flagging users seen in both arms."""
-    job = EnrolmentRegister(spark, scratch_folder(spark, "register"))
+    job = EnrolmentRegister(spark, work_dir or scratch_folder(spark, "register"))
     return job.catch_up(Tables(spark, data_dir).stream(EXPOSURE_LOG)).users()
 
 
-def stream_hourly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_spend(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Test-arm ad spend per campaign and hour, tracked while the campaigns run."""
-    job = HourlySpend(spark, scratch_folder(spark, "spend"))
+    job = HourlySpend(spark, work_dir or scratch_folder(spark, "spend"))
     return job.catch_up(Tables(spark, data_dir).stream(EXPOSURE_LOG)).hours()
 
 
-def stream_control_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_control_leaks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Alerts for control users who got paid ads after their enrolment."""
-    job = ControlLeaks(spark, scratch_folder(spark, "leaks"))
+    job = ControlLeaks(spark, work_dir or scratch_folder(spark, "leaks"))
     return job.catch_up(Tables(spark, data_dir).stream(EXPOSURE_LOG)).alerts()
 
 
-def stream_dedup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_outcomes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Daily totals of the live purchase feed, split into kept purchases and repeats."""
-    job = PurchaseDedup(spark, scratch_folder(spark, "dedup"))
+    job = PurchaseDedup(spark, work_dir or scratch_folder(spark, "dedup"))
     return job.catch_up(Tables(spark, data_dir).stream(OUTCOME_LOG)).daily_totals()
 
 
-def stream_touch_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_touch_conversions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The purchases made within a day of a paid touch, matched across the two live feeds."""
     tables = Tables(spark, data_dir)
-    job = TouchMatcher(spark, scratch_folder(spark, "touches"))
+    job = TouchMatcher(spark, work_dir or scratch_folder(spark, "touches"))
     return job.catch_up(tables.stream(EXPOSURE_LOG), tables.stream(OUTCOME_LOG)).matches()
 
 
-def stream_lift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lift_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The total report, kept current from both live logs."""
     tables = Tables(spark, data_dir)
-    job = LiftMonitor(spark, scratch_folder(spark, "monitor"))
+    job = LiftMonitor(spark, work_dir or scratch_folder(spark, "monitor"))
     return job.catch_up(tables.stream(EXPOSURE_LOG), tables.stream(OUTCOME_LOG)).report()

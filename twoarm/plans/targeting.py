@@ -13,15 +13,21 @@ def adjusted_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.adjusted_odds_ratios(tables.exposures(), tables.events())
 
 
-def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_propensity(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each user's chance of buying without ads, learned from other control users."""
-    tables, model_path = Tables(spark, data_dir), scratch_folder(spark, "model")
+    tables = Tables(spark, data_dir)
+    model_path = work_dir or scratch_folder(spark, "model")
     return conversion.propensity_scores(tables.exposures(), tables.events(), model_path)
 
 
-def individual_lift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def individual_lift_scores(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """How much ads raise each user's chance of buying, learned from other users."""
-    tables, model_path = Tables(spark, data_dir), scratch_folder(spark, "model")
+    tables = Tables(spark, data_dir)
+    model_path = work_dir or scratch_folder(spark, "model")
     return conversion.lift_scores(tables.exposures(), tables.events(), model_path)
 
 

@@ -49,6 +49,7 @@ class ReportSettings:
         remove_contaminated: Leave out users who were marked in both arms, with their spend.
         export_user_ids: Also export the ids of each arm by audience and day.
         alpha: Significance level of each family of tests.
+        multi_line: Let quoted fields of raw files hold line breaks.
     """
 
     customer: str
@@ -63,6 +64,7 @@ class ReportSettings:
     remove_contaminated: bool = True
     export_user_ids: bool = False
     alpha: float = DEFAULT_ALPHA
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.audiences, str):

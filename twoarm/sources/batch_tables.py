@@ -21,6 +21,8 @@ PARTIAL = "partial"
 
 
 class Batch(NamedTuple):
+    """One attempt's folder; ``kind`` is ``WHOLE`` or ``PARTIAL``."""
+
     number: int
     kind: str
     path: str
@@ -183,8 +185,8 @@ class KeyedTable(BatchFolders):
         return self._scan(written, self._stored_schema).where(f"batch = {number}")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch DESC)"
-        return rows.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+        is_latest = f"batch = max(batch) OVER (PARTITION BY {', '.join(self.keys)}) AS is_latest"
+        return rows.selectExpr("*", is_latest).where("is_latest").drop("is_latest")
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw daily log files: ``<root>/<audience>/<log name>/<YYYYMMDD>.csv.gz``.
 
-A file has a header and one comma-separated record per line. Within double quotes a backslash
-escapes the next character. Since gzip cannot be split, a large day may instead be a folder of
-that name holding several gzip parts that all start with the same header.
+A file has a header and comma-separated records. Within double quotes a backslash escapes the
+next character. Since gzip cannot be split, a large day may instead be a folder of that name
+holding several gzip parts that all start with the same header.
 """
 
 import csv
@@ -12,6 +12,8 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +47,26 @@ KNOWN_COLUMNS = {
 OPTIONAL_COLUMN = "appsflyer_deduplicated"
 
 
+class Version(NamedTuple):
+    """Orders the deliveries of one daily file.
+
+    Attributes:
+        delivered_at: Epoch microseconds; for a plain file, when it was last modified.
+        number: The delivery's id; for a plain file, its size.
+    """
+
+    delivered_at: int
+    number: int
+
+
 @dataclass(frozen=True)
 class DailyFile:
-    """One file that exists. ``version`` changes whenever the file is delivered anew."""
+    """One delivery of a day's file, which may be a folder of parts."""
 
     audience: str
     log_name: str
     day: date
-    version: str
+    version: Version
     in_parts: bool = False
 
     @property
@@ -65,114 +79,132 @@ def daily_path(audience: str, log_name: str, day: date) -> str:
     return f"{safe_name(audience)}/{log_name}/{day.year:04d}{day:%m%d}.csv.gz"
 
 
-def find_daily_files(
-    spark: SparkSession,
-    root: str,
-    log_name: str,
-    audiences: Collection[str],
-    days: Collection[date],
-) -> list[DailyFile]:
-    """List the requested files that exist, and warn about each one that does not."""
-    requested = {f"{safe_name(audience)}/{log_name}" for audience in audiences}
-    folders = requested.intersection(FileSystem(spark, root).find(root, f"*/{log_name}"))
-    present = _list_daily_files(spark, [f"{root}/{folder}" for folder in folders])
-    files = []
-    for audience in dict.fromkeys(audiences):
-        for day in dict.fromkeys(days):
-            path = daily_path(audience, log_name, day)
-            if path in present:
-                files.append(DailyFile(audience, log_name, day, *present[path]))
-            else:
-                logger.warning("Missing file, skipped: %s", path)
-    return files
-
-
-def read_daily_files(
-    spark: SparkSession, root: str, log_name: str, files: Sequence[DailyFile]
-) -> DataFrame:
-    """Read those of ``files`` that belong to one log into typed raw rows, like the parsed log's.
-
-    Absent, empty and unreadable fields are null.
-    """
-    typed = (f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items())
-    return read_fields(spark, root, log_name, files).selectExpr(*typed, "audience", "file_day")
+@dataclass(frozen=True)
+class RawLogs:
+    """Finds and reads the daily files below ``root``.
 
+    By default a record is one line, so a stray quote spoils only its own line. With
+    ``multi_line``, quoted fields may hold line breaks, and a backslash escapes only a quote or
+    another backslash.
+    """
 
-def unreadable_fields(
-    spark: SparkSession, root: str, log_name: str, files: Sequence[DailyFile]
-) -> DataFrame:
-    """Count, per daily file and column, the values that ``read_daily_files`` turns into null.
+    spark: SparkSession
+    root: str
+    multi_line: bool = False
+
+    def find(
+        self, log_name: str, audiences: Collection[str], days: Collection[date]
+    ) -> list[DailyFile]:
+        """List those of the requested files that exist."""
+        present = self._list({f"{safe_name(audience)}/{log_name}" for audience in audiences})
+        return [
+            DailyFile(audience, log_name, day, *present[path])
+            for audience, day in sorted(set(product(audiences, days)))
+            if (path := daily_path(audience, log_name, day)) in present
+        ]
+
+    def read(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+        """Read those of ``files`` that belong to one log into typed rows, like the parsed log's.
+
+        Absent, empty and unreadable fields are null.
+        """
+        typed = (f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items())
+        return self.read_text(log_name, files).selectExpr(*typed, "audience", "file_day")
+
+    def unreadable_fields(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+        """Count, per daily file and column, the values that ``read`` turns into null.
+
+        A row with an unreadable amount or campaign still counts, so nothing else shows the loss.
+        """
+        checks = ", ".join(
+            f"struct('{name}' AS column_name, {name} AS text, ({convert(name)}) IS NULL AS is_lost)"
+            for name, convert in KNOWN_COLUMNS[log_name].items()
+        )
+        return (
+            self.read_text(log_name, files)
+            .selectExpr("*", f"'{log_name}' AS log_name", f"inline(array({checks}))")
+            .where("is_lost AND text IS NOT NULL")
+            .groupBy("audience", "log_name", "file_day", "column_name")
+            .agg(*named(unreadable="count(*)", example="min(text)"))
+        )
 
-    A row with an unreadable amount or campaign still counts, so nothing else shows the loss.
-    """
-    checks = ", ".join(
-        f"struct('{name}' AS column_name, {name} AS text, ({convert(name)}) IS NULL AS is_lost)"
-        for name, convert in KNOWN_COLUMNS[log_name].items()
-    )
-    return (
-        read_fields(spark, root, log_name, files)
-        .selectExpr("audience", f"'{log_name}' AS log_name", "file_day", f"inline(array({checks}))")
-        .where("is_lost AND text IS NOT NULL")
-        .groupBy("audience", "log_name", "file_day", "column_name")
-        .agg(*named(unreadable="count(*)", example="min(text)"))
-    )
-
-
-def read_fields(
-    spark: SparkSession, root: str, log_name: str, files: Sequence[DailyFile]
-) -> DataFrame:
-    """Read the known columns of one log's files as text, with ``audience`` and ``file_day``.
-
-    Fields are matched by each file's own header, so columns may come in any order. Files of the
-    same layout share one scan.
-    """
-    file_system = FileSystem(spark, root)
-
-    def header_of(file: DailyFile) -> str | None:
-        path = f"{root}/{file.relative_path}"
-        if file.in_parts:
-            path = f"{path}/{file_system.find(path, '*.gz')[0]}"
-        return file_system.first_gzip_line(path)
-
-    files = [file for file in files if file.log_name == log_name]
-    paths_by_layout = defaultdict(list)
-    for file, header in zip(files, for_each_file(header_of, files), strict=True):
-        if header is not None:
-            path = literal_path(f"{root}/{file.relative_path}")
-            paths_by_layout[header, file.in_parts].append(path)
-    if not paths_by_layout:
-        no_lines = local_frame(spark, [], "value string, audience string, file_day date")
-        return _split(no_lines, log_name, ",".join(KNOWN_COLUMNS[log_name]))
-    scans = (
-        _split(_read_lines(spark, paths, in_parts), log_name, header)
-        for (header, in_parts), paths in paths_by_layout.items()
-    )
-    return reduce(DataFrame.union, scans)
-
-
-def _list_daily_files(spark: SparkSession, folders: Sequence[str]) -> dict[str, tuple[str, bool]]:
-    """The version of each daily file in these folders and whether it is in parts, by its path."""
-    if not folders:
-        return {}
-    # Listing through this source runs on the cluster and opens no file.
-    listing = spark.read.load(
-        [literal_path(folder) for folder in folders],
-        format="binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.gz",
-    )
-    days = (
-        listing.selectExpr(
-            "length",
-            "modificationTime",
-            r"_metadata.file_path RLIKE r'\.csv\.gz/[^/]+$' AS in_parts",
-            f"if(in_parts, {_daily_uri(in_parts=True)}, {_daily_uri(in_parts=False)}) AS uri",
+    def read_text(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+        """Read the known columns of one log's files as text, with ``audience`` and ``file_day``.
+
+        Fields are matched by each file's own header, so columns may come in any order. Files of
+        the same layout share one scan.
+        """
+        layouts = self._by_layout([file for file in files if file.log_name == log_name])
+        if not layouts:
+            schema = ", ".join(f"{name} string" for name in KNOWN_COLUMNS[log_name])
+            return local_frame(self.spark, [], f"{schema}, audience string, file_day date")
+        scans = (self._scan(log_name, paths, *layout) for layout, paths in layouts.items())
+        return reduce(DataFrame.union, scans)
+
+    def _list(self, folders: set[str]) -> dict[str, tuple[Version, bool]]:
+        """The version of each daily file in these folders and whether it is in parts, by path."""
+        existing = folders.intersection(FileSystem(self.spark, self.root).find(self.root, "*/*"))
+        if not existing:
+            return {}
+        # Listing through this source runs on the cluster and opens no file.
+        listing = self.spark.read.load(
+            [literal_path(f"{self.root}/{folder}") for folder in existing],
+            format="binaryFile",
+            recursiveFileLookup=True,
+            pathGlobFilter="*.gz",
+        )
+        days = (
+            listing.selectExpr(
+                "length",
+                "modificationTime",
+                r"_metadata.file_path RLIKE r'/\d{8}\.csv\.gz/[^/]+$' AS in_parts",
+                f"if(in_parts, {_daily_uri(in_parts=True)}, {_daily_uri(in_parts=False)}) AS uri",
+            )
+            .groupBy("uri", "in_parts")
+            .agg(*named(modified="max(unix_micros(modificationTime))", size="sum(length)"))
         )
-        .groupBy("uri", "in_parts")
-        .agg(*named(version="concat(max(unix_millis(modificationTime)), '-', sum(length))"))
-    )
-    rows = collect_small(days, "daily files")
-    return {unquote(row.uri): (row.version, row.in_parts) for row in rows}
+        rows = collect_small(days, "daily files")
+        return {unquote(row.uri): (Version(row.modified, row.size), row.in_parts) for row in rows}
+
+    def _by_layout(self, files: Sequence[DailyFile]) -> dict[tuple[str, bool], list[str]]:
+        """The paths of the files that are not empty, by header and whether they are in parts."""
+        file_system = FileSystem(self.spark, self.root)
+
+        def header_of(file: DailyFile) -> str | None:
+            path = f"{self.root}/{file.relative_path}"
+            if file.in_parts:
+                path = f"{path}/{file_system.find(path, '*.gz')[0]}"
+            return file_system.first_gzip_line(path)
+
+        layouts = defaultdict(list)
+        for file, header in zip(files, for_each_file(header_of, files), strict=True):
+            if header is not None:
+                path = literal_path(f"{self.root}/{file.relative_path}")
+                layouts[header, file.in_parts].append(path)
+        return layouts
+
+    def _scan(self, log_name: str, paths: list[str], header: str, in_parts: bool) -> DataFrame:
+        names = next(csv.reader([header], escapechar="\\"))
+        if absent := sorted(KNOWN_COLUMNS[log_name].keys() - {*names, OPTIONAL_COLUMN}):
+            logger.warning("Some %s files lack %s; header: %s", log_name, ", ".join(absent), header)
+        schema = ", ".join(f"field_{index} string" for index in range(len(names)))
+        if self.multi_line:
+            reader = self.spark.read.options(header=True, multiLine=True, escape="\\")
+            records = reader.csv(paths, schema).selectExpr("*", *_file_columns(in_parts))
+        else:
+            # Going through ``inline`` splits each line once. Later filters would otherwise be
+            # pushed into the projection and split it again for every field that they test.
+            records = (
+                self.spark.read.text(paths)
+                .selectExpr("*", *_file_columns(in_parts))
+                .where(f"NOT {is_in('value', ['', header])}")
+                .selectExpr("*", f"inline(array({split_record('value', schema)}))")
+            )
+        known = {
+            name: f"field_{names.index(name)}" if name in names else "string(NULL)"
+            for name in KNOWN_COLUMNS[log_name]
+        }
+        return records.select(*named(**known), "audience", "file_day")
 
 
 def _daily_uri(in_parts: bool) -> str:
@@ -182,32 +214,14 @@ def _daily_uri(in_parts: bool) -> str:
     return "substring_index(_metadata.file_path, '/', -3)"
 
 
-def _read_lines(spark: SparkSession, paths: list[str], in_parts: bool) -> DataFrame:
+def _file_columns(in_parts: bool) -> list[str]:
+    """Expressions that take ``audience`` and ``file_day`` from the path of a row's file."""
     # An audience's name is encoded twice, by ``safe_name`` and in the URI.
     decoded = "url_decode(replace(url_decode(replace(folder, '+', '%2B')), '+', '%2B'))"
     audience = f"replace({decoded}, url_decode({literal(EMPTY_NAME)}))"
-    return spark.read.text(paths).selectExpr(
-        "value",
+    return [
         f"substring_index({_daily_uri(in_parts)}, '/', 1) AS folder",
         f"int(left(substring_index({_daily_uri(in_parts)}, '/', -1), 8)) AS digits",
         f"if(contains(folder, '%'), {audience}, folder) AS audience",
         "make_date(digits DIV 10000, digits DIV 100 % 100, digits % 100) AS file_day",
-    )
-
-
-def _split(lines: DataFrame, log_name: str, header: str) -> DataFrame:
-    names = next(csv.reader([header], escapechar="\\"))
-    if absent := sorted(KNOWN_COLUMNS[log_name].keys() - {*names, OPTIONAL_COLUMN}):
-        logger.warning("Some %s files lack %s; header: %s", log_name, ", ".join(absent), header)
-    fields = [f"field_{index}" for index in range(len(names))]
-    known = (
-        f"{fields[names.index(name)] if name in names else 'string(NULL)'} AS {name}"
-        for name in KNOWN_COLUMNS[log_name]
-    )
-    # Going through ``inline`` splits each line once. Later filters would otherwise be pushed
-    # into the projection and split it again for every field that they test.
-    return (
-        lines.where(f"NOT {is_in('value', ['', header])}")
-        .selectExpr(f"inline(array({split_record('value', fields)}))", "audience", "file_day")
-        .selectExpr(*known, "audience", "file_day")
-    )
+    ]

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from twoarm.frames import estimated_bytes, local_frame, shuffle_partitions
 from twoarm.functions.literals import is_in
 from twoarm.operators.cleaning import EXPOSURE_LOG, EXPOSURE_SCHEMA, OUTCOME_LOG, OUTCOME_SCHEMA
+from twoarm.sources.daily_files import Version
 from twoarm.sources.filesystem import FileSystem, for_each_file, literal_path, safe_name
 
 Day = tuple[str, date]
@@ -37,7 +38,7 @@ class StoredDay(NamedTuple):
     """Where a day's rows are, and the version of the raw file that they came from, if any."""
 
     load: str
-    source_version: str | None
+    version: Version | None
 
 
 def by_day(rows: DataFrame, *finer: str) -> DataFrameWriter:
@@ -78,10 +79,12 @@ class DayStore:
 
     @classmethod
     def of_exposures(cls, spark: SparkSession, root: str) -> "DayStore":
+        """The exposure log's store within a customer's ``root``."""
         return cls(spark, f"{root}/{EXPOSURE_LOG}", EXPOSURE_SCHEMA)
 
     @classmethod
     def of_outcomes(cls, spark: SparkSession, root: str, revenue_event: str) -> "DayStore":
+        """The store of one revenue event within a customer's ``root``."""
         return cls(spark, f"{root}/{OUTCOME_LOG}/event={safe_name(revenue_event)}", OUTCOME_SCHEMA)
 
     def days(self) -> dict[Day, StoredDay]:
@@ -89,12 +92,12 @@ class DayStore:
         loads = self._loads()
         texts = for_each_file(self._files.read_text, map(self._list_of, loads))
         return {
-            (audience, date.fromisoformat(day)): StoredDay(load, version)
+            (audience, date.fromisoformat(day)): StoredDay(load, version and Version(*version))
             for load, text in zip(loads, texts, strict=True)
             for audience, day, version in json.loads(text)
         }
 
-    def write(self, rows: DataFrame, versions: Mapping[Day, str | None] | None = None) -> None:
+    def write(self, rows: DataFrame, versions: Mapping[Day, Version | None] | None = None) -> None:
         """Replace some days and leave the others untouched.
 
         The days are the keys of ``versions``, even those without rows, or else those of ``rows``.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from twoarm.frames import collect_small, local_frame, named, shuffle_partitions
 from twoarm.functions.literals import array_of, is_in
 from twoarm.operators.cleaning import LOG_NAMES
-from twoarm.sources.daily_files import DailyFile
+from twoarm.sources.daily_files import DailyFile, Version
 from twoarm.sources.filesystem import FileSystem, for_each_file
 
 LINES_PER_PART = 100_000
@@ -23,7 +23,7 @@ LINES_PER_PART = 100_000
 
 @dataclass(frozen=True)
 class DeliveryArchive:
-    """Chooses deliveries and lays them out as daily files. A file's version is its ``file_id``."""
+    """Chooses deliveries and lays them out as daily files, numbered by their ``file_id``."""
 
     files: DataFrame
     lines: DataFrame
@@ -38,11 +38,11 @@ class DeliveryArchive:
 
     def latest(self) -> list[DailyFile]:
         """The delivery in force for each audience, log and day."""
-        return self._one_per_day("max_by")
+        return self._one_per_day("max")
 
     def earliest(self) -> list[DailyFile]:
         """The first delivery of each audience, log and day."""
-        return self._one_per_day("min_by")
+        return self._one_per_day("min")
 
     def missing(self, days: Iterable[date], audiences: Collection[str] | None = None) -> DataFrame:
         """The daily files that never came; by default, of every audience that delivered any."""
@@ -51,12 +51,13 @@ class DeliveryArchive:
         else:
             names = ((audience,) for audience in set(audiences))
             senders = local_frame(self.files.sparkSession, names, "audience string")
-        requested = senders.selectExpr(
-            "*", f"explode({array_of(LOG_NAMES, 'string')}) AS log_name"
-        ).selectExpr("*", f"explode({array_of(days, 'date')}) AS file_day")
         path = "concat(audience, '/', log_name, '/', replace(string(file_day), '-'), '.csv.gz')"
-        absent = requested.join(self.files, ["audience", "log_name", "file_day"], "left_anti")
-        return absent.selectExpr("*", f"{path} AS path")
+        return (
+            senders.selectExpr("*", f"explode({array_of(LOG_NAMES, 'string')}) AS log_name")
+            .selectExpr("*", f"explode({array_of(days, 'date')}) AS file_day")
+            .join(self.files, ["audience", "log_name", "file_day"], "left_anti")
+            .selectExpr("*", f"{path} AS path")
+        )
 
     def lay_out(
         self, chosen: Sequence[DailyFile], root: str, lines_per_part: int = LINES_PER_PART
@@ -69,20 +70,21 @@ class DeliveryArchive:
         if not chosen:
             return []
         spark = self.files.sparkSession
-        plan = self._plan_parts({int(file.version) for file in chosen}, lines_per_part)
+        plan = self._plan_parts({file.version.number for file in chosen}, lines_per_part)
         file_system = FileSystem(spark, root)
         incoming = f"{root}/_incoming-{len(file_system.find(root, '_incoming-*'))}"
         self._write_parts(plan, incoming)
 
-        split = {str(file_id) for file_id, _, parts in plan if parts > 1}
+        split = {file_id for file_id, _, parts in plan if parts > 1}
 
         def put_in_place(file: DailyFile) -> DailyFile:
-            written = f"{incoming}/file_id={file.version}"
-            if file.version not in split:
+            file_id = file.version.number
+            written = f"{incoming}/file_id={file_id}"
+            if file_id not in split:
                 (only_part,) = file_system.find(written, "*.gz")
                 written = f"{written}/{only_part}"
             file_system.rename(written, f"{root}/{file.relative_path}")
-            return replace(file, in_parts=file.version in split)
+            return replace(file, in_parts=file_id in split)
 
         for folder in {file.relative_path.rpartition("/")[0] for file in chosen}:
             file_system.make_folder(f"{root}/{folder}")
@@ -92,9 +94,12 @@ class DeliveryArchive:
         days = (
             self.files.where(is_in("log_name", LOG_NAMES))
             .groupBy("audience", "log_name", "file_day")
-            .agg(*named(version=f"string({pick}(file_id, struct(delivered_at, file_id)))"))
+            .agg(*named(version=f"{pick}(struct(unix_micros(delivered_at), file_id))"))
         )
-        return [DailyFile(*day) for day in sorted(collect_small(days, "daily files"))]
+        return [
+            DailyFile(audience, log_name, day, Version(*version))
+            for audience, log_name, day, version in sorted(collect_small(days, "daily files"))
+        ]
 
     def _plan_parts(self, file_ids: set[int], lines_per_part: int) -> list[tuple[int, str, int]]:
         """The id, header and number of parts of each delivery."""

@@ -32,6 +32,7 @@ _STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailin
 
 
 def report_file_name(customer: str, days: DayRange) -> str:
+    """The name of a report's file: the customer and the first and last exposure day."""
     return f"{safe_name(customer)}_{days.first}_{days.last}.csv"
 
 

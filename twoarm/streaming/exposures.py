@@ -1,5 +1,7 @@
 """Streaming jobs over the exposure log alone."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,19 +29,19 @@ class ExposureIngest(StreamingJob):
 
     def writer(self, exposure_log: DataFrame) -> DataStreamWriter:
         def store(raw: DataFrame, batch: int) -> None:
-            self._cleaned().append(batch, clean_exposures(raw))
+            self._cleaned.append(batch, clean_exposures(raw))
             judged = with_verdict(raw, EXPOSURE_LOG)
-            self._rejected().append(batch, judged.where("verdict <> 'valid'"))
+            self._rejected.append(batch, judged.where("verdict <> 'valid'"))
 
         return exposure_log.writeStream.foreachBatch(store)
 
     def exposures(self) -> DataFrame:
         """The stored rows, each exactly as often as it arrived."""
-        return self._cleaned().read()
+        return self._cleaned.read()
 
     def rejected(self) -> DataFrame:
         """The raw rows that failed validation, with their ``verdict``."""
-        return self._rejected().read()
+        return self._rejected.read()
 
     def daily_summary(self) -> DataFrame:
         """What the store holds, and how much was rejected, per audience and file day."""
@@ -57,9 +59,11 @@ class ExposureIngest(StreamingJob):
             )
         )
 
+    @cached_property
     def _cleaned(self) -> DailyBatchTable:
         return DailyBatchTable(self.spark, f"{self.root}/exposures", EXPOSURE_SCHEMA)
 
+    @cached_property
     def _rejected(self) -> BatchTable:
         schema = f"{SCHEMAS[EXPOSURE_LOG]}, verdict string"
         return BatchTable(self.spark, f"{self.root}/rejected", schema)
@@ -73,11 +77,13 @@ class EnrolmentRegister(StreamingJob):
         users = roster(marks, "user_id", marks="count(*)").selectExpr(
             "user_id", f"if(contaminated, 'both', {ARM_NAME}) AS status", "mark_ts", "marks"
         )
-        return self._table().follow(users)
+        return self._table.follow(users)
 
     def users(self) -> DataFrame:
-        return self._table().read()
+        """The register as of the last batch."""
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = "user_id string, status string, mark_ts bigint, marks bigint"
         return KeyedTable(self.spark, f"{self.root}/register", schema, ["user_id"])
@@ -93,11 +99,13 @@ class HourlySpend(StreamingJob):
             .groupBy("campaign_id", *named(hour_ts=f"ts - pmod(ts, {HOUR})"))
             .agg(*named(touches="count(*)", spend_micros="coalesce(sum(cost_micros), 0)"))
         )
-        return self._table().follow(hours)
+        return self._table.follow(hours)
 
     def hours(self) -> DataFrame:
-        return self._table().read()
+        """Touches and spend of every campaign and hour, as of the last batch."""
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = "campaign_id bigint, hour_ts bigint, touches bigint, spend_micros bigint"
         return KeyedTable(self.spark, f"{self.root}/hours", schema, ["campaign_id", "hour_ts"])
@@ -126,15 +134,17 @@ class ControlLeaks(StreamingJob):
                 "conversions AS leaks",
                 "revenue_micros AS cost_micros",
             )
-            self._table().merge(batch, alerts)
+            self._table.merge(batch, alerts)
 
         relevant = clean_exposures(exposure_log).where(f"{control_mark} OR {IS_TOUCH}")
         narrow = relevant.selectExpr("user_id", "ts", "is_test", "event_type", "cost_micros")
         return narrow.writeStream.foreachBatch(raise_alerts)
 
     def alerts(self) -> DataFrame:
-        return self._table().read()
+        """One row per user with a leak: when it began, and how many touches at what cost."""
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = """user_id string, control_ts bigint, first_leak_ts bigint, leaks bigint,
             cost_micros bigint"""
