@@ -131,6 +131,15 @@ def test_the_latest_delivery_is_laid_out_line_for_line(spark, tmp_path):
         archive.lay_out(archive.earliest(), str(tmp_path))
 
 
+def test_an_audience_that_never_delivered_can_be_asked_for(spark):
+    missing = archive_of(spark, [(0, 0, [])]).missing([day(0)], audiences=["a", "silent"])
+    assert rows_of(missing, "path") == [
+        ("a/marks_and_spend/20190101.csv.gz",),
+        ("silent/attributions/20190101.csv.gz",),
+        ("silent/marks_and_spend/20190101.csv.gz",),
+    ]
+
+
 def test_a_single_delivery_still_starts_with_its_header(spark, tmp_path):
     archive = archive_of(spark, [(0, 0, [f"x,{number}" for number in range(50)])])
     archive.lay_out(archive.latest(), str(tmp_path))

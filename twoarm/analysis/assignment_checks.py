@@ -122,34 +122,34 @@ def score_uniformity(members: DataFrame, settings: DataFrame) -> DataFrame:
     scores = states.selectExpr("*", each_salt).selectExpr(
         "salt", f"{score_under('salt')} AS score", f"int(score * {8 * math.isqrt(users)}) AS cell"
     )
+    contenders = materialize(_cells_that_may_hold_the_largest_gap(scores, users))
+    rank = "in_lower_cells + row_number() OVER (PARTITION BY salt, cell ORDER BY score)"
+    gap = f"greatest(place / {users} - score, score - (place - 1) / {users})"
+    return (
+        scores.join(broadcast_if_small(contenders), ["salt", "cell"])
+        .selectExpr("*", f"{rank} AS place")
+        .groupBy("salt")
+        .agg(*named(users=literal(users), mean_score="max(mean_score)", max_gap=f"max({gap})"))
+    )
 
-    def gap(above: str, below: str) -> str:
-        return f"greatest(up_to / {users} - {above}, {below} - (up_to - size) / {users})"
 
+def _cells_that_may_hold_the_largest_gap(scores: DataFrame, users: int) -> DataFrame:
+    """The cells whose widest possible gap reaches the widest one known, at the edge of a cell."""
+    share_below, share_up_to = f"in_lower_cells / {users}", f"(in_lower_cells + size) / {users}"
+    certain = f"greatest({share_up_to} - high, low - {share_below})"
+    possible = f"greatest({share_up_to} - low, high - {share_below})"
+    up_to = "sum(size) OVER (PARTITION BY salt ORDER BY cell)"
     per_salt = "OVER (PARTITION BY salt)"
-    contenders = (
+    return (
         scores.groupBy("salt", "cell")
         .agg(*named(size="count(*)", total="sum(score)", low="min(score)", high="max(score)"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY salt ORDER BY cell) AS up_to")
+        .selectExpr("*", f"{up_to} - size AS in_lower_cells")
         .selectExpr(
             "salt",
             "cell",
-            "up_to - size AS in_lower_cells",
+            "in_lower_cells",
             f"sum(total) {per_salt} / {users} AS mean_score",
-            f"{gap('low', 'high')} >= max({gap('high', 'low')}) {per_salt} AS may_hold_maximum",
-        )
-        .where("may_hold_maximum")
-    )
-    rank = "in_lower_cells + row_number() OVER (PARTITION BY salt, cell ORDER BY score)"
-    return (
-        scores.join(broadcast_if_small(materialize(contenders)), ["salt", "cell"])
-        .selectExpr("*", f"{rank} AS up_to", "1 AS size")
-        .groupBy("salt")
-        .agg(
-            *named(
-                users=f"{users}L",
-                mean_score="max(mean_score)",
-                max_gap=f"max({gap('score', 'score')})",
-            )
+            f"{possible} >= max({certain}) {per_salt} AS is_contender",
         )
+        .where("is_contender")
     )

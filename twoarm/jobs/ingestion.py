@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.frames import local_frame, named
@@ -59,11 +61,17 @@ class LogStore:
         What is done is known from the store alone, so a stopped run is resumed by repeating it.
         """
         due = self.pending(files, refresh)
-        for log_name, store in self._stores.items():
-            of_log = [file for file in due if file.log_name == log_name]
-            if of_log:
-                versions = {(file.audience, file.day): file.version for file in of_log}
-                store.write(self._clean(log_name, logs.read(log_name, of_log)), versions)
+
+        @inheritable_thread_target(self.spark)
+        def store_log(log_name: str) -> None:
+            versions = {(f.audience, f.day): f.version for f in due if f.log_name == log_name}
+            if versions:
+                cleaned = self._clean(log_name, logs.read(log_name, due))
+                self._stores[log_name].write(cleaned, versions)
+
+        # Side by side, one log's tasks fill the slots that the other's last files leave idle.
+        with ThreadPoolExecutor(len(self._stores)) as pool:
+            list(pool.map(store_log, self._stores))
         logger.info("Parsed %d daily files and reused %d", len(due), len(files) - len(due))
         return due
 

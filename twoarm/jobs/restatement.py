@@ -43,10 +43,11 @@ def _both_sides(archive: DeliveryArchive, revenue_event: str) -> tuple[DataFrame
         ("reported",): earliest - latest,
         ("restated",): latest - earliest,
     }
+    roots = {sides: scratch_folder(spark, "files") for sides in files_by_sides}
+    placed = archive.lay_out_apart({roots[sides]: files for sides, files in files_by_sides.items()})
     exposures, outcomes = [], []
-    for sides, chosen in files_by_sides.items():
-        logs = RawLogs(spark, scratch_folder(spark, "files"))
-        files = archive.lay_out(list(chosen), logs.root)
+    for sides, root in roots.items():
+        logs, files = RawLogs(spark, root), placed[root]
         side = f"explode({array_of(sides, 'string')}) AS side"
         raw_exposures, raw_events = (logs.read(log_name, files) for log_name in LOG_NAMES)
         exposures.append(clean_exposures(raw_exposures).selectExpr("*", side))

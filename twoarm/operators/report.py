@@ -50,6 +50,19 @@ def lift_report(
     totals = materialize(
         segment_totals(exposures, outcomes, segments or Segments(), remove_contaminated, scope, hot)
     )
+    rows = _reportable_segments(totals, scope)
+    keys = [*scope, "segment_kind", "segment", "campaign_id", "hypotheses"]
+    return lift_metrics(rows, keys, use_converters=use_converters, alpha=alpha)
+
+
+def campaign_report(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rows of ``lift_report`` for single campaigns."""
+    report = lift_report(exposures, outcomes, Segments(per_campaign=True))
+    return report.where("segment_kind = 'campaign'").drop("segment_kind")
+
+
+def _reportable_segments(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The segments of every scope whose total has both arms, with the size of their family."""
     family = [*scope, "segment_kind"]
     summary = totals.groupBy(*family).agg(
         *named(
@@ -60,24 +73,16 @@ def lift_report(
         )
     )
     families = collect_small(summary, "families of tests")
-    _log_totals([row for row in families if row.segment_kind == "total"], scope)
+    whole_tests = [row for row in families if row.segment_kind == "total"]
+    _log_totals(whole_tests, scope)
 
-    unreportable = {f[: len(scope)] for f in families if f.segment_kind == "total" and f.lacking}
-    reportable = {f[: len(scope)] for f in families if f.segment_kind == "total"} - unreportable
-    reported = [row for row in families if row[: len(scope)] in reportable]
+    with_both_arms = {row[: len(scope)] for row in whole_tests if not row.lacking}
+    reported = [row for row in families if row[: len(scope)] in with_both_arms]
     # Collecting the families has shown that they are few enough to broadcast.
     sizes = F.broadcast(local_frame(totals.sparkSession, reported, summary.schema.toDDL()))
     rows = totals.where("segment IS NOT NULL").join(sizes.select(*family, "hypotheses"), family)
     _warn_of_lacking_arms(rows, sum(row.lacking for row in reported), scope)
-
-    keys = [*family, "segment", "campaign_id", "hypotheses"]
-    return lift_metrics(rows, keys, use_converters=use_converters, alpha=alpha)
-
-
-def campaign_report(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rows of ``lift_report`` for single campaigns."""
-    report = lift_report(exposures, outcomes, Segments(per_campaign=True))
-    return report.where("segment_kind = 'campaign'").drop("segment_kind")
+    return rows
 
 
 def _log_totals(totals: Sequence[Row], scope: Sequence[str]) -> None:

@@ -5,9 +5,11 @@ same audience, log and day replaces the earlier one.
 """
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,17 +69,23 @@ class DeliveryArchive:
         A delivery that has more than ``lines_per_part`` lines, and more than a task's share of
         them all, becomes a folder of parts, so that neither writing nor reading it is one task.
         """
-        if not chosen:
-            return []
-        spark = self.files.sparkSession
-        plan = self._plan_parts({file.version.number for file in chosen}, lines_per_part)
-        file_system = FileSystem(spark, root)
-        incoming = f"{root}/_incoming-{len(file_system.find(root, '_incoming-*'))}"
+        return self.lay_out_apart({root: chosen}, lines_per_part)[root]
+
+    def lay_out_apart(
+        self, chosen: Mapping[str, Collection[DailyFile]], lines_per_part: int = LINES_PER_PART
+    ) -> dict[str, list[DailyFile]]:
+        """``lay_out`` different deliveries below several roots of one file system, in one pass."""
+        file_ids = {file.version.number for files in chosen.values() for file in files}
+        if not file_ids:
+            return {root: [] for root in chosen}
+        plan = self._plan_parts(file_ids, lines_per_part)
+        incoming = f"{min(chosen)}/_incoming-{uuid.uuid4().hex[:8]}"
         self._write_parts(plan, incoming)
 
+        file_system = FileSystem(self.files.sparkSession, incoming)
         split = {file_id for file_id, _, parts in plan if parts > 1}
 
-        def put_in_place(file: DailyFile) -> DailyFile:
+        def put_in_place(root: str, file: DailyFile) -> DailyFile:
             file_id = file.version.number
             written = f"{incoming}/file_id={file_id}"
             if file_id not in split:
@@ -86,9 +94,12 @@ class DeliveryArchive:
             file_system.rename(written, f"{root}/{file.relative_path}")
             return replace(file, in_parts=file_id in split)
 
-        for folder in {file.relative_path.rpartition("/")[0] for file in chosen}:
-            file_system.make_folder(f"{root}/{folder}")
-        return for_each_file(put_in_place, chosen)
+        placed = {}
+        for root, files in chosen.items():
+            for folder in {file.relative_path.rpartition("/")[0] for file in files}:
+                file_system.make_folder(f"{root}/{folder}")
+            placed[root] = for_each_file(partial(put_in_place, root), files)
+        return placed
 
     def _one_per_day(self, pick: str) -> list[DailyFile]:
         days = (
