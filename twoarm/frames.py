@@ -60,6 +60,11 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS)
     return rows
 
 
+def is_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
+    """Whether a table has at most ``max_rows`` rows, found without reading further than that."""
+    return frame.offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it is small; a larger one joins by shuffle."""
-    return F.broadcast(frame) if frame.offset(max_rows).isEmpty() else frame
+    return F.broadcast(frame) if is_small(frame, max_rows) else frame

@@ -11,13 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import estimated_bytes, shuffle_partitions
+from twoarm.frames import SMALL_TABLE_ROWS, is_small, shuffle_partitions
 from twoarm.functions.literals import is_in, lookup
 
 HOT_ROWS_SETTING = "spark.twoarm.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-_BYTES_PER_ROW = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PARTS_PER_PARTITION = 2
 _COPIES_PER_ROW = 10_000
@@ -40,12 +39,10 @@ class HotKeys:
         """Find, from a sample, the keys that would each fill half a shuffle partition or more.
 
         There are at most twice as many of those as partitions. Keys with fewer rows than the
-        session's ``spark.twoarm.hotKeyRows`` are never worth cutting, and an input too small to
-        hold such a key is not even sampled.
+        session's ``spark.twoarm.hotKeyRows`` are never worth cutting. Every input is sampled:
+        a flood compresses so well that the size of its files says nothing.
         """
         least_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
-            return cls(column, {})
         all_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
         counts = dict(
@@ -62,15 +59,15 @@ class HotKeys:
         parts = {key: math.ceil(count / part_size) for key, count in counts.items()}
         return cls(column, {key: count for key, count in parts.items() if count > 1})
 
-    def scatter(self, events: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out to its parts.
+    def scatter(self, events: DataFrame, by: str = "ts") -> DataFrame:
+        """Deal the rows of each hot key out to its parts, ``by`` a value that varies among them.
 
         The input partition separates copies of one row. Nothing random is used, so a task that
         is run again deals its rows the same way.
         """
         if not self.parts:
             return events
-        part = f"pmod(hash(ts, spark_partition_id()), {self._part_count()})"
+        part = f"pmod(hash({by}, spark_partition_id()), {self._part_count()})"
         return events.selectExpr("*", f"{part} AS part")
 
     def replicate(self, users: DataFrame) -> DataFrame:
@@ -111,6 +108,28 @@ def join_to_users(
     return hot.scatter(events).join(hot.replicate(users), keys, how).drop("part")
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, dealing hot keys out ``by`` a value."""
+    hot = HotKeys.find(rows, key)
+    return hot.scatter(rows, by).join(hot.replicate(table), hot.with_part([key]), how).drop("part")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    by: str,
+    how: str = "inner",
+    max_rows: int = SMALL_TABLE_ROWS,
+) -> DataFrame:
+    """``join_salted``, but a narrow ``table`` of at most ``max_rows`` is broadcast instead."""
+    if is_small(table, max_rows):
+        return rows.join(F.broadcast(table), key, how)
+    return join_salted(rows, table, key, by, how)
+
+
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     """Undo a count: give each row ``copies`` times, sharing a very large count between tasks."""
     starts = f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_ROW})) AS first_copy"

@@ -1,8 +1,12 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,10 @@ from twoarm.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PACKAGE = Path(__file__).parent
+_SESSION_CHANGES = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -36,3 +44,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """``materialize``, and free the shuffle files at once, so that a loop does not pile them up."""
+    settings = frame.sparkSession.conf
+    with _SESSION_CHANGES:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            # Spark reads the setting when a DataFrame is made, so it holds for this one only.
+            releasing = frame.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(releasing)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, unless it was already submitted as an archive."""
+    context, name = spark.sparkContext, f"{_PACKAGE.name}.zip"
+    with _SESSION_CHANGES:
+        if _PACKAGE.is_dir() and not any(path.endswith(f"/{name}") for path in context.listFiles):
+            path = f"{scratch_folder(spark, 'library')}/{name}"
+            files = FileSystem(spark, path)
+            files.write_bytes(path, _zipped_library())
+            context.addPyFile(files.uri(path))
+
+
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()

@@ -41,6 +41,10 @@ class FileSystem:
         self._path = self._class("org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(self._configuration)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority."""
+        return self._files.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -83,14 +87,17 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Write a new small file that appears complete or not at all."""
-        draft = f"{path}.draft"
-        stream = self._files.create(self._path(draft))
+    def write_bytes(self, path: str, content: bytes) -> None:
+        stream = self._files.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new small file that appears complete or not at all."""
+        draft = f"{path}.draft"
+        self.write_bytes(draft, text.encode())
         self.rename(draft, path)
 
     def first_gzip_line(self, path: str) -> str | None:
