@@ -18,6 +18,10 @@ _TEXT, _LONG, _DATE, _FLAG = pa.string(), pa.int64(), pa.date32(), pa.bool_()
 _TIME = pa.timestamp("us", "UTC")
 _FILE = {"audience": _TEXT, "file_day": _DATE}
 _SPEND = {"campaign_id": _LONG, "cost_eur": _LONG, "event_type": _TEXT}
+_STORED = {"revenue_eur": _LONG, **_FILE, "revenue_event": _TEXT}
+_OLD_OUTCOME = {"ts": _TEXT, "user_id": _TEXT, **_STORED}
+_COMPACT_OUTCOME = {"ts": pa.int32(), "user_hash": _LONG, **_STORED}
+_TRIAL = {"ts": _TIME, "user_id": _TEXT, "file_day": _DATE}
 COLUMNS = {
     "marks_and_spend": {"ts": _TIME, "user_id": _TEXT, "ab_test_group": _TEXT, **_SPEND, **_FILE},
     "attributions": {
@@ -52,6 +56,12 @@ COLUMNS = {
         **_SPEND,
         **_FILE,
     },
+    "stored_outcomes_old": {**_OLD_OUTCOME, "appsflyer_deduplicated": _FLAG},
+    "stored_outcomes_old_noflag": {**_OLD_OUTCOME, "sdk_version": _TEXT},
+    "stored_outcomes": {**_COMPACT_OUTCOME, "appsflyer_deduplicated": _FLAG},
+    "stored_outcomes_noflag": {**_COMPACT_OUTCOME, "sdk_version": _TEXT},
+    "spend_trials": {**_TRIAL, "campaign_id": _LONG, "spend_eur": _LONG},
+    "trial_purchases": {**_TRIAL, "revenue_eur": _LONG},
     "audience_members": {"user_id": _TEXT, "audience": _TEXT},
     "audience_settings": {
         "setting_id": _LONG,
@@ -80,6 +90,7 @@ COLUMNS = {
 
 ORIGIN = datetime(2020, 9, 10, tzinfo=UTC)
 FILE_DAYS = [date(2020, 9, number) for number in (6, 10, 13, 14, 23)]
+LOST_DAY = date(2020, 9, 8)
 AUDIENCES = ["plain", "plain", "007", "", "_a b+c/é=[1]*%20:'${x}'"]
 CAMPAIGNS = [1, 1, 2, 2, 3, 4, -5, 2**40, None]
 GROUPS = ["total", "North", "north", 'Vidéo, "premium"', "", " padded ", "two\nlines"]
@@ -128,7 +139,7 @@ class Inventor(random.Random):
             return [make() for _ in range(int(count * scale))]
 
         files, lines = self.deliveries()
-        return {
+        tables = {
             "marks_and_spend": self.with_repeats(many(self.exposure, 700)),
             "attributions": self.with_repeats(many(self.app_event, 600)),
             "log_files": files,
@@ -139,7 +150,13 @@ class Inventor(random.Random):
             "audience_settings": [self.setting(number) for number in range(24)],
             "campaign_groups": self.group_entries(),
             "report_runs": [self.run(number) for number in range(-1, 6)],
+            "spend_trials": self.with_repeats(many(self.trial, 200)),
+            "trial_purchases": many(self.app_event, 300),
         }
+        tables["audience_members"] += many(lambda: self.member() | {"audience": "dormant_90d"}, 20)
+        half = {"audience": "dormant_90d", "control_share": 0.5, "reshuffle_date": None, "salt": 7}
+        tables["audience_settings"].append(self.setting(24) | half | {"valid_from": LOST_DAY})
+        return tables | self.stored_outcomes(tables["attributions"])
 
     def with_repeats(self, rows):
         return rows + self.sample(rows, len(rows) // 8)
@@ -196,6 +213,29 @@ class Inventor(random.Random):
             "ab_test_group": row["ab_test_group"] == "test",
         }
 
+    def stored_outcomes(self, events):
+        """Three days of the log over four layouts, of which the last is deliberately corrupted."""
+        layouts = {name: [] for name in COLUMNS if name.startswith("stored_outcomes")}
+        faults = [self.app_event() | {"file_day": day} for day in (FILE_DAYS[3], LOST_DAY) * 15]
+        for row in events + faults:
+            is_lost = row["file_day"] == FILE_DAYS[3] and self.random() < 0.3
+            if is_lost or row["file_day"] in FILE_DAYS[2::2] or row["partner_event"] is None:
+                continue
+            row = row | {"revenue_event": row["partner_event"], "sdk_version": "stray"}
+            flag = "_noflag" if row["appsflyer_deduplicated"] is None else ""
+            if row["ts"] and row["user_id"] and self.random() < 0.5:
+                key = int.from_bytes(xxhash.xxh64_digest(row["user_id"]), signed=True)
+                compact = {"ts": int(row["ts"].timestamp()), "user_hash": key}
+                layouts[f"stored_outcomes{flag}"].append(row | compact)
+            else:
+                text = {"ts": row["ts"] and row["ts"].isoformat()}
+                layouts[f"stored_outcomes_old{flag}"].append(row | text)
+        return layouts
+
+    def trial(self):
+        amount = self.sometimes(self.choice((0, EURO, 4 * EURO)), None, -1)
+        return self.logged() | {"campaign_id": self.choice(CAMPAIGNS), "spend_eur": amount}
+
     def setting(self, number):
         by_date = [(date(2020, 9, 1), None), (date(2020, 9, 15), None), (date(1969, 1, 1), None)]
         by_salt = [(None, salt) for salt in (0, 42, 1598918400 * 10**9, 2**63 - 1, -7, None)]
@@ -251,13 +291,17 @@ class Inventor(random.Random):
         return files, lines
 
     def line(self, header, row):
-        row["note"] = 'says "hi", then \\ leaves'
+        row["note"] = self.choice(('says "hi", then \\ leaves', "two\nlines", "\r\n\n,\r"))
         fields = [self.quoted(self.as_text(row[column])) for column in header.split(",")]
         return self.sometimes(",".join(fields), "", header, ",".join(fields[:-1]))
 
     def quoted(self, text):
-        if '"' not in text and "," not in text and self.random() < 0.9:
+        if not set(text) & set('",\\\r\n') and self.random() < 0.9:
             return text
+        if self.random() < 0.3:
+            return '"' + text.replace("\\", "\\\\").replace('"', '""') + '"'
+        if self.random() < 0.3:
+            return "".join("\\" * (letter in '",\\\r\n') + letter for letter in text)
         escaped = ("\\" * (letter in '"\\' or self.random() < 0.1) + letter for letter in text)
         return f'"{"".join(escaped)}"'
 
@@ -272,7 +316,7 @@ class Inventor(random.Random):
             case datetime():
                 spellings = (
                     value.isoformat().replace("+00:00", "Z"),
-                    value.replace(tzinfo=None).isoformat(" "),
+                    value.replace(tzinfo=None).isoformat(" ", self.choice(("auto", "minutes"))),
                     value.astimezone(timezone(timedelta(hours=-3.5))).isoformat(),
                 )
                 unreadable = ("pending", "2020", "2020-09-31T25:61:00Z")

@@ -3,6 +3,7 @@
 import gzip
 import math
 from datetime import UTC, date, datetime, timedelta
+from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -17,7 +18,7 @@ from twoarm.operators.cleaning import (
     clean_outcomes,
 )
 from twoarm.sources.daily_files import daily_path
-from twoarm.sources.tables import SCHEMAS, STORED_EXPOSURE_TABLES
+from twoarm.sources.tables import SCHEMAS, STORED_TABLES
 
 START = datetime(2019, 1, 1, 10, tzinfo=UTC)
 FIRST_DAY = START.date()
@@ -101,7 +102,7 @@ def by_key(frame, key):
 def run_sql(data_dir, sql) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in (*SCHEMAS, *STORED_EXPOSURE_TABLES):
+        for table in chain(SCHEMAS, *STORED_TABLES.values()):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table()
 

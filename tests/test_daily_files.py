@@ -1,21 +1,28 @@
 import gzip
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import at, day, device, epoch, rows_of, write_daily_file
 from twoarm.frames import local_frame
+from twoarm.jobs.quarantine import audit_records
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.settings import DayRange
+from twoarm.sources.batch_tables import read_published
 from twoarm.sources.daily_files import KNOWN_COLUMNS, RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
+from twoarm.sources.records import chunks_of, field_values
 from twoarm.sources.tables import SCHEMAS
 
 DAYS = DayRange(day(0), day(2))
 TIME = "2019-01-01T10:00:00Z"
 
 
-def scan(spark, root, audiences=("a",), log_name=OUTCOME_LOG, multi_line=False):
-    logs = RawLogs(spark, str(root), multi_line)
+def scan(spark, root, audiences=("a",), log_name=OUTCOME_LOG):
+    logs = RawLogs(spark, str(root))
     return logs.read(log_name, logs.find(log_name, audiences, DAYS))
 
 
@@ -41,11 +48,13 @@ def test_fields_are_matched_by_each_files_own_header(spark, tmp_path, caplog):
         write_daily_file(tmp_path, "a", OUTCOME_LOG, file_day, lines)
 
     columns = ("file_day", "unix_seconds(ts)", "user_id", "revenue_eur", "appsflyer_deduplicated")
-    assert rows_of(scan(spark, tmp_path), *columns) == [
+    logs = RawLogs(spark, str(tmp_path))
+    assert rows_of(logs.read(OUTCOME_LOG, logs.find(OUTCOME_LOG, ["a"], DAYS)), *columns) == [
         (day(0), epoch(0), device(1), 5, None),
         (day(1), epoch(0), device(1), 5, True),
         (day(2), epoch(0), device(1), None, None),
     ]
+    logs.log_findings(OUTCOME_LOG)
     assert [message.partition(";")[0] for message in caplog.messages] == [
         "Some attributions files lack partner_event",
         "Some attributions files lack partner_event, revenue_eur",
@@ -57,7 +66,10 @@ def test_fields_are_matched_by_each_files_own_header(spark, tmp_path, caplog):
     [
         (r'"say \"a, b\" \\"', 'say "a, b" \\'),
         (r'"\a\,b"', "a,b"),
-        (r"un\quoted", r"un\quoted"),
+        (r"x\,y", "x,y"),
+        ('"a ""b"", c"', 'a "b", c'),
+        ('"one\n\ntwo\r\nthree\r"', "one\n\ntwo\r\nthree\r"),
+        ('5" disk', '5" disk'),
         (" padded ", " padded "),
         ("#hash", "#hash"),
         ('""', None),
@@ -82,14 +94,60 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     assert rows_of(scan(spark, tmp_path), "revenue_eur") == [(None,), (2,)]
 
 
-def test_quoted_fields_may_span_lines_if_that_is_asked_for(spark, tmp_path):
-    lines = ["note,user_id,revenue_eur", r'"first \"line\",', 'second line",x,1', ",y"]
-    write_daily_file(tmp_path, "a", OUTCOME_LOG, 1, lines)
-    records = scan(spark, tmp_path, multi_line=True)
-    assert rows_of(records, "file_day", "user_id", "revenue_eur") == [
-        (day(1), "x", 1),
-        (day(1), "y", None),
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.text('a",\\\r\né'), min_size=2, max_size=3)),
+    st.sampled_from(["\n", "\r\n", "\r"]),
+    st.integers(1, 5),
+)
+def test_records_come_back_whole_wherever_the_batches_of_lines_end(table, ending, batch_size):
+    def quoted(value):
+        return '"' + value.replace("\\", "\\\\").replace('"', '""') + '"'
+
+    text = "".join(",".join(map(quoted, row)) + ending for row in [["x", "y", "z"], *table])
+    lines = [{"file": 0, "uri": "", "line": line} for line in text.removesuffix("\n").split("\n")]
+    chunks = list(chunks_of(pa.Table.from_pylist(lines).to_batches(batch_size), Mock()))
+    assert [field_values(r) for chunk in chunks for r in chunk["records"][0].as_py()] == table
+    assert not any(chunk["is_malformed"][0].as_py() for chunk in chunks)
+
+
+def test_every_record_is_accounted_for_and_rejects_are_kept_as_written(spark, tmp_path, caplog):
+    header = "note,ts,user_id,revenue_eur"
+    # All but the first three records are deliberately corrupted.
+    verdicts = {
+        f'"two\nlines",2019-01-01T10:00,{device(1)},5': "valid",
+        f'x\\,y,{TIME},"{device(1)}",7.0': "valid",
+        f",{TIME},{device(1)}": "valid",
+        f'"stray,{TIME},{device(1)},100': "malformed",
+        f'"a, b",{TIME},short,1': "bad_user_id",
+        f'"a"b,{TIME},{device(1)},100': "malformed",
+        f",{TIME},{device(1)},100,surplus": "malformed",
+        header: "bad_user_id",
+        f",soon,{device(1)},2": "no_time",
+        '"never closed': "malformed",
+    }
+    write_daily_file(tmp_path, "a", OUTCOME_LOG, 0, [header, "", *verdicts])
+    logs, root = RawLogs(spark, str(tmp_path)), str(tmp_path / "rejected")
+    files = logs.find(OUTCOME_LOG, ["a"], DAYS)
+
+    assert rows_of(audit_records(logs, files, root), "verdict", "records", "micros") == [
+        ("bad_user_id", 2, 1),
+        ("malformed", 4, 0),
+        ("no_time", 1, 2),
+        ("valid", 3, 12),
     ]
+    rejected = sorted(entry for entry in verdicts.items() if entry[1] != "valid")
+    assert rows_of(read_published(spark, root), "record", "verdict") == rejected
+    assert "4 malformed records in a/attributions/20190101.csv.gz" in caplog.messages
+    unreadable = logs.unreadable_fields(OUTCOME_LOG, files)
+    assert rows_of(unreadable, "column_name", "unreadable") == [("(record)", 4), ("ts", 1)]
+
+
+def test_one_large_file_is_split_by_several_tasks(spark, tmp_path):
+    write_daily_file(tmp_path, "a", OUTCOME_LOG, 0, ["revenue_eur", *range(40_000)])
+    totals = ("count(DISTINCT revenue_eur)", "count(DISTINCT task)")
+    rows = scan(spark, tmp_path).selectExpr("*", "spark_partition_id() AS task")
+    assert rows_of(rows, *totals) == [(40_000, 8)]
 
 
 def test_only_requested_files_are_read_and_some_may_be_missing(spark, tmp_path):
@@ -118,7 +176,7 @@ def test_no_files_and_empty_files_give_an_empty_typed_table(spark, tmp_path, log
 def test_the_latest_delivery_is_laid_out_line_for_line(spark, tmp_path):
     lines = [f"user {number},{number}" for number in range(30)]
     archive = archive_of(spark, [(0, 9, ["old,1"]), (0, 9, lines), (0, 5, ["older,1"]), (1, 0, [])])
-    archive.lay_out(archive.latest(), str(tmp_path))
+    archive.lay_out(archive.latest(), str(tmp_path), lines_per_part=None)
 
     def text_of(name):
         return gzip.decompress((tmp_path / "a" / OUTCOME_LOG / name).read_bytes()).decode()
@@ -155,5 +213,6 @@ def test_a_large_delivery_is_written_and_read_in_parts(spark, tmp_path):
     texts = [gzip.decompress(part.read_bytes()).decode() for part in parts]
     assert len(texts) > 1 and all(text.startswith("user_id,") for text in texts)
     assert "".join(texts).count("user_id,") == 4
+    assert (tmp_path / f"a/{OUTCOME_LOG}/20190102.csv.gz").is_dir()
     expected = [*((day(0), number) for number in range(100)), (day(1), 100)]
     assert rows_of(scan(spark, tmp_path), "file_day", "revenue_eur") == expected

@@ -45,6 +45,9 @@ def test_times_are_read_as_utc_in_any_session_zone(strained_spark):
         "2020-09-03T14:00:00+02:00": NOON,
         "2020-09-03T08:30:00.5-0330": NOON,
         "2020-09-03T13:00:00+01": NOON,
+        "2020-09-03T12:00": NOON,
+        "2020-09-03 12:00Z": NOON,
+        "2020-09-03T14:00+02:00": NOON,
         "1969-12-31T23:59:59.5Z": -1,
     }
     unreadable = ["", "pending", "2020", "2020-09-31T25:61:00Z", " 2020-09-03T12:00:00Z", None]

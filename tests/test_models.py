@@ -5,6 +5,8 @@ from tests.support import (
     DAY,
     EURO,
     assert_same_rows,
+    at,
+    day,
     device,
     event,
     events_of,
@@ -17,13 +19,14 @@ from tests.support import (
 )
 from twoarm.frames import local_frame
 from twoarm.models import conversion
-from twoarm.models.budget import reallocate_budget, split_budget
+from twoarm.models.budget import reallocate_budget, reallocate_trial_budget, split_budget
+from twoarm.models.clusters import k_means
 from twoarm.models.logistic import fit_logistic
 from twoarm.models.shrinkage import shrink
 from twoarm.operators.enrolment import enrolled_users
 from twoarm.plans import targeting
 from twoarm.plans.shared_sql import EVENTS, USERS
-from twoarm.sources.tables import Tables
+from twoarm.sources.tables import SCHEMAS, Tables
 
 BEHAVIOUR = ["app_open", "view_item", "add_to_cart", "purchase"]
 _RECENT = "ts >= mark_ts - 14 * 86400"
@@ -205,38 +208,84 @@ def test_shrinkage_with_equal_variances_has_a_closed_form(spark, estimates, betw
     assert_same_rows(rows_of(shrink(rows), "between_variance", "common", "shrunk"), expected)
 
 
+def test_fits_that_do_not_settle_say_so(spark):
+    points = spark.range(20).selectExpr("double(id) AS x")
+    (fit,) = fit_logistic(points.coalesce(1), "x > 9", ["1", "x"])
+    assert not fit.settled
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        k_means(points, ["x"], start="int(x > 0)", max_passes=2)
+
+
 def test_a_split_budget_equalises_marginal_returns_within_the_limits(spark):
-    campaigns = [(1, 100.0, 1.0), (2, 100.0, 1.2), (3, 10.0, 50.0), (4, 40.0, 0.0)]
-    table = local_frame(spark, campaigns, "campaign_id int, spend double, expected_iroas double")
-    _, spend, iroas, factor = np.array(rows_of(split_budget(table, elasticity=0.5, max_change=2))).T
+    rows = [(1, 100, 1.0, 0.6), (2, 100, 1.2, 0.4), (3, 10, 50.0, 0.5), (4, 40, 0.0, 0.5)]
+    schema = "campaign_id int, spend int, expected_iroas double, elasticity double"
+    split = split_budget(local_frame(spark, rows, schema), max_change=2)
+    _, spend, iroas, elasticity, factor = np.array(rows_of(split)).T
 
     assert spend @ factor == pytest.approx(250, rel=1e-12)
     assert factor[2:] == pytest.approx([2, 0.5])
-    assert iroas[0] / factor[0] ** 0.5 == pytest.approx(iroas[1] / factor[1] ** 0.5)
-
-
-def test_the_budget_model_recovers_a_known_response_curve(spark):
-    exposures, purchases = [touch(0, "test", 0, 5 * EURO, campaign=9)], []
-    for campaign, strength in ((1, 2.0), (2, 3.0)):
-        for week, spend in enumerate((1, 4, 16)):
-            for arm in ("test", "control") * 300:
-                user, second = len(exposures), week * 7 * DAY
-                exposures.append(mark(user, arm, second, campaign))
-                if arm == "test":
-                    exposures.append(touch(user, arm, second, spend * EURO, campaign))
-                    purchases.append(event(user, second + 1, int(strength * spend**0.3 * EURO)))
+    marginal = iroas * elasticity * factor ** (elasticity - 1)
+    assert marginal[0] == pytest.approx(marginal[1])
+
+
+def planned(spark, cohorts):
+    """Cohorts are (campaign, week, spend per test user, their extra euros by day since the mark)."""
+    exposures, purchases = [touch(0, "test", 0, 5 * EURO, campaign=9)], [event(0, 0, file_day=28)]
+    for campaign, week, spend, extra in cohorts:
+        for arm in ("test", "control") * 100:
+            user, second = len(exposures), week * 7 * DAY
+            exposures.append(mark(user, arm, second, campaign))
+            purchases.append(event(user, second + 1, user % 7 * EURO // 10 + week * EURO))
+            if arm == "test":
+                exposures.append(touch(user, arm, second, spend * EURO, campaign))
+                days = enumerate(extra)
+                purchases += [event(user, second + 1 + n * DAY, int(x * EURO)) for n, x in days]
     plan = reallocate_budget(exposures_of(spark, exposures), purchases_of(spark, purchases))
-    weak, strong, unmeasured = plan.orderBy("campaign_id").collect()
+    return plan.orderBy("campaign_id").collect()
+
 
-    assert weak.elasticity == pytest.approx(0.3, abs=0.01)
-    assert strong.proposed_spend / weak.proposed_spend == pytest.approx(1.5 ** (1 / 0.7), rel=0.03)
+def test_the_budget_model_recovers_each_campaigns_own_response(spark):
+    cohorts = [
+        (campaign, week, spend, [2 * spend**elasticity])
+        for campaign, elasticity in ((1, 0.3), (2, 0.7))
+        for week, spend in enumerate((1, 4, 16))
+    ]
+    flat, steep, unmeasured = planned(spark, cohorts)
+    assert (flat.elasticity, steep.elasticity) == pytest.approx((0.3, 0.7), abs=0.02)
+    assert max(flat.elasticity_error, steep.elasticity_error) < 0.03
+    assert flat.proposed_spend < flat.current_spend == steep.current_spend < steep.proposed_spend
     assert (unmeasured.proposed_spend, unmeasured.expected_iroas) == (5, None)
 
 
+def test_the_age_of_a_cohort_does_not_pass_for_a_response_to_spend(spark):
+    cohorts = [(1, week, spend, [0.1] * (28 - 7 * week)) for week, spend in enumerate((4, 2, 1))]
+    assert planned(spark, cohorts)[0].elasticity < 0.15
+
+
+def test_trials_recover_a_response_though_later_cohorts_get_more_and_buy_more(spark):
+    draw, trials, purchases = np.random.default_rng(0), [], [(at(0), device(0), 0, day(60))]
+    for user in range(1, 6000):
+        week, campaign = user % 3, user % 2
+        spend = int(draw.choice([0, 1, 4, 16], p=np.array([4 - week, 3, 2, 1 + week]) / 10))
+        euros = 5 * week + 2 * spend ** (0.3, 0.7)[campaign] + draw.normal()
+        trials += [(at(week * 7 * DAY), device(user), campaign, spend * EURO, day(0))] * 2
+        purchases.append((at(week * 7 * DAY + 1), device(user), int(euros * EURO), day(0)))
+        purchases.append((at((week * 7 + 15) * DAY), device(user), spend * EURO, day(0)))
+    plan = reallocate_trial_budget(
+        local_frame(spark, trials, SCHEMAS["spend_trials"]),
+        local_frame(spark, purchases, SCHEMAS["trial_purchases"]),
+    ).toPandas()
+    assert list(plan.sort_values("campaign_id").elasticity) == pytest.approx([0.3, 0.7], abs=0.03)
+    assert plan.current_spend.sum() == sum(row[3] for row in trials) / 2 / EURO
+
+
+@pytest.mark.parametrize("query", ["budget_reallocation", "trial_budget_reallocation"])
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_a_proposal_spends_the_same_and_expects_no_less(spark, sample_dir, awkward_dir, tables):
-    logs = Tables(spark, sample_dir("sf0.1") if tables == "sample" else awkward_dir)
-    plan = reallocate_budget(logs.exposures(), logs.purchases()).toPandas()
+def test_a_proposal_spends_the_same_and_expects_no_less(
+    spark, sample_dir, awkward_dir, tables, query
+):
+    data_dir = sample_dir("sf0.1") if tables == "sample" else awkward_dir
+    plan = getattr(targeting, query)(spark, data_dir).toPandas()
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum())
     assert (plan.proposed_spend / plan.current_spend).between(0.5 - 1e-9, 2 + 1e-9).all()
     gain = plan.proposed_incremental_revenue.sum() - plan.current_incremental_revenue.sum()

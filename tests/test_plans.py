@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from twoarm.jobs import runs
 from twoarm.operators.assignment import assign_arms
 from twoarm.operators.segments import Segments, segment_totals
 from twoarm.plans import loading
 from twoarm.plans.catalog import QUERIES
+from twoarm.scratch import materialize
 from twoarm.sources.tables import Tables
 
 
@@ -65,4 +67,21 @@ def test_removing_repeats_is_one_aggregation_without_a_sort(tables, name):
 def test_a_raw_line_is_split_once_however_it_is_filtered(tables):
     records = loading.scan_daily_csv(tables.spark, tables.root)
     plan = plan_of(records.where("ts > 0 AND campaign_id > 0 AND length(user_id) = 36"))
-    assert plan.count("from_csv(") == plan.count("FileScan text") > 0
+    assert plan.count("regexp_extract_all(") == plan.count("FileScan text") == 1
+
+
+def test_many_runs_scan_each_log_once_and_reduce_before_they_copy(tables, monkeypatch):
+    plans = []
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("twoarm.jobs.runs.materialize", recording)
+    monkeypatch.setattr("twoarm.operators.report.materialize", recording)
+    QUERIES["lift_reports_for_runs"](tables.spark, tables.root)
+    scanned = re.findall(r"(marks_and_spend|attributions)\.parquet", "".join(plans))
+    assert sorted(scanned) == ["attributions", "marks_and_spend"]
+
+    copied = runs.exposures_of_runs(tables.exposures(), runs.read_runs(tables.read("report_runs")))
+    assert "run_id" not in plan_of(copied).partition("HashAggregate")[2].partition("FileScan")[0]

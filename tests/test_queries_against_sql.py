@@ -4,8 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_tables import COLUMNS, write_tables
 from tests.support import assert_same_table, run_sql, snapshot
 from twoarm.plans.catalog import QUERIES, stores_anything
 
@@ -16,8 +18,8 @@ def stated_sql(name):
 
 
 STATED = [name for name in QUERIES if stated_sql(name)]
-# These two describe what their own run did to the store, which a repeat rightly changes.
-RUN_ACCOUNTS = ["refresh_redelivered_days", "resume_ingest"]
+# These describe what their own run did to the store, which a repeat rightly changes.
+RUN_ACCOUNTS = ["erase_devices", "refresh_redelivered_days", "resume_ingest"]
 RESUMABLE = [name for name in STATED if stores_anything(name) and name not in RUN_ACCOUNTS]
 
 
@@ -85,8 +87,30 @@ def test_a_second_run_in_the_same_folder_gives_the_same_rows(run_twice, awkward_
 
 
 @pytest.mark.parametrize("name", RUN_ACCOUNTS)
-def test_further_ingestion_runs_leave_the_store_untouched(spark, awkward_dir, tmp_path, name):
+def test_further_runs_leave_the_store_untouched(spark, awkward_dir, tmp_path, name):
     QUERIES[name](spark, awkward_dir, str(tmp_path))
     stored = snapshot(tmp_path)
     QUERIES[name](spark, awkward_dir, str(tmp_path))
     assert stored and snapshot(tmp_path) == stored
+
+
+@pytest.fixture(scope="module")
+def earlier_dir(awkward_dir, tmp_path_factory):
+    """The awkward tables before most redeliveries, with logs that end in the middle of a week."""
+    tables = {name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist() for name in COLUMNS}
+    tables["log_files"] = [row for row in tables["log_files"] if row["delivered_at"].day == 14]
+    for name in ("marks_and_spend", "attributions"):
+        tables[name] = [row for row in tables[name] if row["file_day"].day <= 10]
+    return write_tables(tmp_path_factory.mktemp("earlier"), tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ingest_exposure_files", "ingest_outcome_files", "lift_report_from_files", "merge_user_outcomes"],
+)
+def test_resuming_after_more_has_arrived_equals_a_fresh_run(
+    spark, earlier_dir, awkward_dir, tmp_path, name
+):
+    QUERIES[name](spark, earlier_dir, str(tmp_path))
+    resumed = QUERIES[name](spark, awkward_dir, str(tmp_path))
+    assert_same_table(resumed.toArrow(), run_sql(awkward_dir, stated_sql(name)))

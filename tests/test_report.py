@@ -48,7 +48,7 @@ def test_segments_of_the_worked_example(spark, caplog):
         segments = report(spark, groups=example.GROUPS)
     assert_same_rows(rows_of(segments, *example.SEGMENT_COLUMNS), example.SEGMENTS)
     (warning,) = caplog.messages
-    assert "campaign 'c_3'" in warning
+    assert rows_of(spark.read.parquet(warning.partition("see ")[2])) == [("campaign", "c_3")]
 
 
 def test_a_group_of_all_campaigns_equals_the_total(spark):

@@ -11,22 +11,21 @@ from tests.support import (
     assert_same_rows,
     day,
     device,
+    epoch,
     event,
     events_of,
     exposures_of,
     mark,
-    purchases_of,
     rows_of,
     snapshot,
     write_daily_file,
 )
 from twoarm import cli
+from twoarm.frames import local_frame
 from twoarm.jobs.reporting import report_from_files, report_from_logs
 from twoarm.jobs.runs import reports_for_runs
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.operators.metrics import METRIC_LABELS, METRICS
-from twoarm.operators.report import lift_report
-from twoarm.operators.segments import Segments
 from twoarm.settings import DayRange, ReportSettings
 from twoarm.sources import exports
 from twoarm.sources.daily_files import KNOWN_COLUMNS
@@ -126,24 +125,46 @@ def test_awkward_segment_names_survive_the_export(spark, tmp_path):
     report = report_from_logs(settings, *logs, str(tmp_path))
 
     assert sheet(tmp_path / FILE_NAME)[0] == ["metric", "total", *names]
-    matrix = exports.report_matrix(report)
+    matrix = exports.report_matrix(report, ["total", *names])
     assert matrix.columns == ["position", "metric", "total", *names]
     assert {row[1]: row.total for row in matrix.collect()} == pytest.approx(
         example.TOTAL | {"significant": 0}
     )
 
 
-def test_a_report_too_wide_for_one_sheet_is_spread_over_several(spark, tmp_path):
-    arms = {1: "test", 2: "control"}
-    rows = [mark(user, arm, campaign=number) for user, arm in arms.items() for number in range(20)]
-    logs = exposures_of(spark, rows), purchases_of(spark, [])
-    report = lift_report(*logs, Segments(per_campaign=True))
-    paths = exports.write_report(report, str(tmp_path / "wide.csv"), segments_per_sheet=8)
+def test_any_number_of_segments_gives_one_ordered_file(strained_spark, tmp_path):
+    report = strained_spark.range(20_000).selectExpr(
+        "CASE WHEN id = 0 THEN 'total' WHEN id < 3 THEN 'group' ELSE 'campaign' END segment_kind",
+        "coalesce(get(array('total', 'c_7', 'c_7 (group)'), int(id)), 'c_' || id) AS segment",
+        "if(id < 3, NULL, id) AS campaign_id",
+        *(f"double(nullif(id, 19999) + {n}) AS {metric}" for n, metric in enumerate(METRICS)),
+    )
+    path = exports.write_report(report.repartition(5), str(tmp_path / "wide.csv"))
+
+    header, *lines = sheet(path)
+    assert [file.name for file in tmp_path.glob("*.csv")] == ["wide.csv"]
+    assert header[:4] == ["metric", "total", "c_7 (group)", "c_7 (group) (group)"]
+    assert header[4:] == [f"c_{id_}" for id_ in range(3, 20_000)]
+    for n, (line, label) in enumerate(zip(lines, METRIC_LABELS.values(), strict=True)):
+        assert line == [label, *(f"{id_ + n}.0" for id_ in range(19_999)), ""]
+    assert exports.read_report(strained_spark, path).count() == 20_000 * len(METRICS)
+    assert exports.report_cells(report).count() == 20_000 * len(METRICS)
+
+
+def test_old_stored_days_outrank_raw_files_and_only_raw_rows_are_filtered(spark, folders):
+    def revenue(**options):
+        report = report_from_files(spark, SETTINGS, *folders, refresh=True, **options)
+        return report.where("segment_kind = 'total'").first().test_revenue
 
-    assert paths == [str(tmp_path / name) for name in ("wide.csv", "wide.2.csv", "wide.3.csv")]
-    cells = exports.read_report(spark, paths)
-    assert rows_of(cells) == rows_of(exports.metric_rows(report), *cells.columns)
-    assert cells.count() == 21 * len(METRICS)
+    header = "ts,user_id,partner_event,revenue_eur"
+    lines = [f"2019-01-02T10:00,{device(1)},purchase,{euros * EURO}" for euros in (1, 500)]
+    write_daily_file(folders[0], "a", OUTCOME_LOG, 1, [header, *lines])
+    schema = "ts int, user_id string, revenue_eur bigint, audience string, file_day date"
+    old = local_frame(spark, [(epoch(HOUR), device(1), 700 * EURO, "a", day(0))], schema)
+    cheap = {OUTCOME_LOG: lambda raw: raw.where(f"revenue_eur < {100 * EURO}")}
+
+    assert revenue(old_tables={OUTCOME_LOG: [old]}, keep=cheap) == 701
+    assert revenue() == 701
 
 
 def test_a_rerun_replaces_the_arm_lists(spark, tmp_path):
@@ -156,6 +177,14 @@ def test_a_rerun_replaces_the_arm_lists(spark, tmp_path):
     assert exports.read_arm_lists(spark, root).isEmpty()
 
 
+def test_a_rerun_replaces_the_suppression_lists_and_ids_come_back_unchanged(spark, tmp_path):
+    schema = "audience string, user_id string, control_audiences bigint, held_out_by string"
+    rows = [("a", id_, 1, "") for id_ in ("", " x ", "\ufeff#", 'q"\\', "two\r\nlines", "user_id")]
+    for listed in (rows + [("b", "x", 2, "a")], rows, []):
+        exports.write_suppression_lists(local_frame(spark, listed, schema), str(tmp_path))
+        assert rows_of(exports.read_suppression_lists(spark, str(tmp_path))) == sorted(listed)
+
+
 @pytest.mark.parametrize("change", [{"audiences": "a"}, {"deduplication": "yes"}, {"alpha": 5}])
 def test_senseless_settings_are_refused(change):
     with pytest.raises(ValueError):

@@ -3,17 +3,18 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate, combinations
 
 import pytest
 
 from tests.support import rows_of
+from twoarm.analysis.approximations import audience_overlap
+from twoarm.analysis.resampling import in_blocks
 from twoarm.frames import broadcast_if_small, collect_small, estimated_bytes, local_frame
 from twoarm.operators.components import connected_components
 from twoarm.operators.ordering import Ordered, Running
 from twoarm.operators.overlaps import close_overlaps, overlaps
-from twoarm.operators.skew import HotKeys, join_to_users, repeat_rows
+from twoarm.operators.skew import HotKeys, join_to_users, look_up, repeat_rows
 from twoarm.operators.touches import with_last_touch
 
 
@@ -53,11 +54,31 @@ def test_only_keys_that_matter_are_hot(unaided):
     assert not HotKeys.find(events.limit(0), "key").parts
 
 
-def test_hot_keys_are_sought_however_large_an_input_is_thought_to_be(unaided):
-    numbers = unaided.range(200_000)
-    joined = reduce(lambda a, b: a.join(b, "id"), [numbers] * 4).selectExpr("id DIV 999999 AS key")
-    assert estimated_bytes(joined) > 2**64
-    assert list(HotKeys.find(joined, "key").parts) == [0]
+def test_a_flood_is_found_however_well_it_compresses(unaided, tmp_path):
+    unaided.range(2_000_000).selectExpr("7L AS key").write.parquet(str(tmp_path / "flood"))
+    flood = unaided.read.parquet(str(tmp_path / "flood"))
+    assert estimated_bytes(flood) < 100_000
+    assert list(HotKeys.find(flood, "key").parts) == [7]
+
+
+def test_a_lookup_too_large_to_broadcast_is_salted(unaided):
+    rows = unaided.range(300_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = unaided.range(0, 300_000, 2).selectExpr("id AS key")
+    salted = look_up(rows, table, "key", by="id", max_rows=1000)
+    assert largest_share(salted) < 1 / 10
+    assert salted.count() == look_up(rows, table, "key", by="id").count() == 200_000
+
+
+def test_pairs_of_audiences_are_spread_over_tasks(spark):
+    members = spark.range(1000).selectExpr("string(id % 100) AS audience", "string(id) AS user_id")
+    pairs = audience_overlap(members)
+    assert pairs.count() == 4950 and largest_share(pairs) < 1 / 2
+
+
+def test_each_pool_gets_the_blocks_that_its_own_cells_need(spark):
+    pool = "if(id < 3000, 'large', string(id % 50)) AS pool"
+    cells = in_blocks(spark.range(8000).selectExpr(pool, "id AS revenue_micros"), replicates=1000)
+    assert cells.select("pool", "stream").distinct().count() == 3 + 50
 
 
 def test_counted_rows_are_repeated_by_several_tasks(unaided):

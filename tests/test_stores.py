@@ -1,6 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    DAY,
     day,
     device,
     epoch,
@@ -13,11 +15,13 @@ from tests.support import (
     write_daily_file,
 )
 from twoarm.frames import local_frame
+from twoarm.jobs.erasure import erase_devices
 from twoarm.jobs.ingestion import LogStore
+from twoarm.jobs.reconciliation import reconcile_outcomes
 from twoarm.jobs.upgrade import to_compact_layout, upgrade_store
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.settings import DayRange
-from twoarm.sources.batch_tables import BatchTable, KeyedTable, publish, read_published
+from twoarm.sources.batch_tables import BatchTable, History, KeyedTable, publish, read_published
 from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.filesystem import FileSystem
 
@@ -174,10 +178,95 @@ def test_stored_outcomes_upgrade_with_or_without_the_flag(spark, tmp_path):
     plain = local_frame(spark, [(epoch(0), device(1), float("nan"), "a", day(0))], schema)
     flagged = plain.selectExpr("*", "true AS appsflyer_deduplicated")
     assert rows_of(upgrade_store([plain, flagged], str(tmp_path), OUTCOME_LOG)) == [
-        ("a", day(0), epoch(0), KEY_OF_DEVICE_1, None, flag) for flag in (False, True)
+        ("a", day(0), "purchase", epoch(0), KEY_OF_DEVICE_1, None, flag) for flag in (False, True)
     ]
 
 
+@pytest.fixture
+def store_to_erase(spark, tmp_path):
+    """Device 1 shares the first day, is alone on the second and absent on the third."""
+    store = LogStore(spark, str(tmp_path), "sub/scribe")
+    marks = [mark(user, "test", file_day=n) for user, n in ((1, 0), (1, 0), (2, 0), (1, 1), (2, 2))]
+    for _ in range(2):
+        store.load(EXPOSURE_LOG, raw_exposures(spark, marks))
+    store.load(OUTCOME_LOG, raw_events(spark, [event(n, 0, 5, "sub/scribe") for n in (1, 2)]))
+    return store
+
+
+def erase_device_1(spark, root):
+    ids = [[device(1)], [device(1)], ["unknown"], [None]]
+    return erase_devices(str(root), local_frame(spark, ids, "id string"), "id")
+
+
+def files_with_device_1(root):
+    files = (path for path in root.rglob("*.parquet") if path.is_file())
+    return [f for f in files if KEY_OF_DEVICE_1 in pq.ParquetFile(f).read()["user_key"].to_pylist()]
+
+
+def test_erasing_leaves_no_row_in_any_file_and_other_days_untouched(spark, store_to_erase, tmp_path):
+    untouched = {f: t for f, t in snapshot(tmp_path).items() if f"file_day={day(2)}" in f.parts}
+    erasure = erase_device_1(spark, tmp_path)
+
+    assert rows_of(erasure.days) == [
+        (OUTCOME_LOG, "a", day(0), 1, 1, 1, 5),
+        (EXPOSURE_LOG, "a", day(0), 2, 1, 1, 0),
+        (EXPOSURE_LOG, "a", day(1), 1, 1, 0, 0),
+        (EXPOSURE_LOG, "a", day(2), 0, 0, 1, 0),
+    ]
+    assert not files_with_device_1(tmp_path) and not erasure.folders_to_clear
+    assert ("a", day(1)) in store_to_erase.exposures.days()
+    after = snapshot(tmp_path)
+    assert untouched and untouched.items() <= after.items()
+    assert erase_device_1(spark, tmp_path).days.where("erased_rows > 0").isEmpty()
+    assert snapshot(tmp_path) == after
+
+
+def test_erasing_lists_rather_than_deletes_the_files_of_earlier_runs(
+    spark, store_to_erase, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("twoarm.sources.day_store._own_loads", set())
+    folders = sorted({str(path.parent) for path in files_with_device_1(tmp_path)})
+    before = snapshot(tmp_path)
+
+    assert erase_device_1(spark, tmp_path).folders_to_clear == folders
+    assert before.items() <= snapshot(tmp_path).items()
+    assert rows_of(store_to_erase.exposures.read(), "user_id") == [(device(2),)] * 2
+
+
+def test_reconciling_pairs_repeats_one_to_one_and_stores_the_rest(spark, tmp_path):
+    schema = "ts int, user_id string, revenue_eur bigint, audience string, file_day date"
+    held = [(5, 0), (None, 0), (7, 1), (7, 1), (7, 1), (9, 2)]
+    stored = local_frame(spark, [(epoch(0), device(1), r, "a", day(n)) for r, n in held], schema)
+    logged = [event(1, 0.5, r, file_day=n) for r, n in [(5, 0), (None, 0), (7, 1), (1, 1)]]
+    days = reconcile_outcomes(
+        to_compact_layout(stored, OUTCOME_LOG), raw_events(spark, logged), str(tmp_path)
+    )
+    assert [row[3:] for row in rows_of(days)] == [
+        ("current", 2, 2, 0, 0, 0),
+        ("stale", 3, 2, 1, 2, -13),
+        ("no_source", 1, 0, 0, 1, -9),
+    ]
+    unpaired = rows_of(read_published(spark, str(tmp_path)), "side", "revenue_micros")
+    assert unpaired == [("source", 1), ("stored", 7), ("stored", 7)]
+
+
+def test_a_history_is_compacted_and_read_by_week(spark, tmp_path):
+    history = History(spark, str(tmp_path), "ts bigint", fan_in=2)
+    folders = []
+    for number in range(6):
+        for second in (number * 4 * DAY, -1):
+            stored = history.append(number, local_frame(spark, [[second]], "ts bigint"))
+        assert rows_of(stored) == [(number * 4 * DAY,)]
+        folders.append(len(history.batches()))
+
+    assert folders == [1, 1, 2, 1, 2, 2]
+    assert (history.read().count(), history.read(before=3).count()) == (6, 3)
+    # Deliberately corrupted files show that they are never opened.
+    for path in tmp_path.glob("*/week=0/*.parquet"):
+        path.write_text("not Parquet")
+    assert rows_of(history.read("week = 1")) == [(8 * DAY,), (12 * DAY,)]
+
+
 def test_a_batch_is_appended_once_and_only_when_complete(spark, tmp_path):
     def numbers(*values):
         return local_frame(spark, ([value] for value in values), "n int")

@@ -24,10 +24,11 @@ from tests.support import (
     snapshot,
     touch,
 )
+from twoarm.jobs import user_ledger
 from twoarm.jobs.user_ledger import UserLedger, merge_weeks, weekly_users
 from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG
 from twoarm.plans import loading_sql, streams_sql
-from twoarm.sources.batch_tables import BatchFolders
+from twoarm.sources.batch_tables import BatchFolders, KeyedTable
 from twoarm.sources.tables import Tables
 from twoarm.streaming.exposures import ControlLeaks, EnrolmentRegister, ExposureIngest, HourlySpend
 from twoarm.streaming.monitor import LiftMonitor
@@ -136,6 +137,45 @@ def test_a_late_purchase_displaces_the_one_that_was_kept(spark, tmp_path):
     assert rows_of(feed.run(events=[event(1, 10)]).kept_purchases(), "ts") == [(epoch(10),)]
 
 
+def test_purchases_that_are_never_compared_add_no_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PurchaseDedup)
+    after_cutoff = [event(1, 700 * DAY + second) for second in range(50)]
+    feed.deliver(OUTCOME_LOG, [*after_cutoff, event(1, 0, None), event(1, 0)])
+    query = feed.job().start(*feed.streams(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (state,) = query.recentProgress[0].stateOperators
+    finally:
+        query.stop()
+    assert state.numRowsTotal == 2 and "rocksdbGetCount" in state.customMetrics
+    assert feed.job().kept_purchases().count() == 52
+
+
+def test_a_batch_flooded_by_one_id_reads_no_other_users_back(spark, tmp_path, monkeypatch):
+    def logs(rows, user, mark_ts):
+        base = spark.range(rows).selectExpr(f"string({user}) AS user_id", "1L AS revenue_micros")
+        marking = ("true AS is_test", "'mark' AS event_type", "0L AS cost_micros")
+        return base.selectExpr("*", f"{mark_ts}L AS ts", *marking), base.selectExpr("*", "9L AS ts")
+
+    ledger = UserLedger(spark, str(tmp_path))
+    ledger.merge(0, *logs(5000, "id", mark_ts=10))
+    ledger.merge(1, *logs(5000, "id", mark_ts=10))
+    shuffled = []
+
+    def counting(function, place):
+        def counted(*arguments, **options):
+            shuffled.append(arguments[place].where("user_id <> '7'").count())
+            return function(*arguments, **options)
+
+        return counted
+
+    monkeypatch.setattr(KeyedTable, "_latest", counting(KeyedTable._latest, 1))
+    monkeypatch.setattr(user_ledger, "aggregate_events", counting(user_ledger.aggregate_events, 1))
+    ledger.merge(2, *logs(300_000, "7", mark_ts=0))
+    assert shuffled == [0, 0]
+    assert rows_of(ledger.users().where("conversions > 0"), "conversions") == [(300_002,)]
+
+
 def test_a_late_touch_creates_or_moves_the_match_of_an_old_purchase(spark, tmp_path):
     feed = Feed(spark, tmp_path, TouchMatcher)
     assert feed.run([touch(1, "test", -1, 0)], [event(1, DAY)]).matches().isEmpty()

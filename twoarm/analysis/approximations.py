@@ -1,24 +1,27 @@
 """Cheap answers from sketches and samples, with errors that are known in advance."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import collect_small, in_lanes, named
+from twoarm.frames import in_lanes, named, shuffle_partitions
 from twoarm.functions.hashing import user_key
 from twoarm.functions.literals import array_of, literal
 from twoarm.operators.cleaning import ARM_NAME, EXPOSURE_LOG, IS_MARK, OUTCOME_LOG
 from twoarm.operators.conversions import conversion_rows, with_conversions
 from twoarm.operators.enrolment import enrolled_users
+from twoarm.operators.metrics import ARMS, per_arm
+from twoarm.operators.ordering import Ordered, Running
 from twoarm.scratch import materialize
 from twoarm.sources.batch_tables import KeyedTable, publish
 
 # Theta sketches keep 2^n hashes and err by about 2^(-n/2): 1.1% for reach, 0.55% for overlaps.
 REACH_PRECISION = 13
 OVERLAP_PRECISION = 15
-QUANTILE_ACCURACY = 10_000
 
+_AUDIENCES_PER_BLOCK = 16
 _SAMPLE_BUCKETS = 2**20
 
 
@@ -62,17 +65,26 @@ class ReachSummaries:
 
 
 def audience_overlap(members: DataFrame) -> DataFrame:
-    """Estimate the ids in either and in both of every two audience lists, from one sketch each."""
+    """Estimate the ids in either and in both of every two audience lists, from one sketch each.
+
+    Audiences are dealt into blocks, and each pair of blocks is one unit of work. A sketch therefore
+    travels once per block, not once per audience.
+    """
     listed = members.where("user_id IS NOT NULL").select("*", *named(user_key=user_key("user_id")))
     sketches = materialize(_sketch_users(listed, ["audience"], OVERLAP_PRECISION))
-    names = (row.audience for row in collect_small(sketches.selectExpr("audience"), "audiences"))
-    first = sketches.selectExpr(
-        "audience AS audience_a",
-        "sketch AS sketch_a",
-        f"explode(filter({array_of(names, 'string')}, name -> name > audience)) AS audience_b",
-    )
-    second = sketches.selectExpr("audience AS audience_b", "sketch AS sketch_b")
-    return first.join(second, "audience_b").selectExpr(
+    blocks = max(1, math.ceil(sketches.count() / _AUDIENCES_PER_BLOCK))
+    pair = ["block_a", "block_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return sketches.selectExpr(
+            f"audience AS audience_{own}",
+            f"sketch AS sketch_{own}",
+            f"pmod(hash(audience), {blocks}) AS block_{own}",
+            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
+        ).repartition(min(blocks**2, shuffle_partitions(sketches)), *pair)
+
+    paired = side("a", "b").hint("shuffle_merge").join(side("b", "a"), pair)
+    return paired.where("audience_a < audience_b").selectExpr(
         "audience_a",
         "audience_b",
         f"theta_sketch_estimate(theta_union(sketch_a, sketch_b, {OVERLAP_PRECISION})) union_users",
@@ -84,20 +96,24 @@ def audience_overlap(members: DataFrame) -> DataFrame:
 def order_value_quantiles(
     exposures: DataFrame, outcomes: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the known conversion amounts per arm, within 0.01% of the exact rank."""
-    listed = array_of(percentiles, "int")
-    shares = array_of((percentile / 100 for percentile in percentiles), "double")
+    """Percentiles of the known conversion amounts per arm.
+
+    Equal amounts are counted first and then ranked in bands, which is exact and leaves no task
+    with a whole arm.
+    """
+    conversions = conversion_rows(exposures, outcomes.where("revenue_micros IS NOT NULL"))
+    amounts = conversions.groupBy("revenue_micros").agg(*named(**per_arm(count="count(*)")))
+    spans = ("so_far", "all")
+    measures = {f"{a}_{span}": Running("sum", f"{a}_count", span) for a in ARMS for span in spans}
+    by_arm = ", ".join(f"'{arm}', {arm}_count, {arm}_so_far, {arm}_all" for arm in ARMS)
     return (
-        conversion_rows(exposures, outcomes.where("revenue_micros IS NOT NULL"))
-        .groupBy(*named(arm=ARM_NAME))
-        .agg(
-            *named(
-                conversions="count(*)",
-                amounts=f"percentile_approx(revenue_micros, {shares}, {QUANTILE_ACCURACY})",
-            )
-        )
-        .selectExpr("*", "posexplode(amounts) AS (place, revenue_micros)")
-        .selectExpr("arm", f"{listed}[place] AS percentile", "conversions", "revenue_micros")
+        Ordered.by(amounts, "revenue_micros")
+        .with_running(**measures)
+        .rows.selectExpr("revenue_micros", f"stack(2, {by_arm}) AS (arm, here, up_to, conversions)")
+        .selectExpr("*", f"explode({array_of(percentiles, 'int')}) AS percentile")
+        .selectExpr("*", "greatest((conversions * percentile + 99) DIV 100, 1) AS place")
+        .where("place > up_to - here AND place <= up_to")
+        .select("arm", "percentile", "conversions", "revenue_micros")
     )
 
 

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import broadcast_if_small, collect_small, named
-from twoarm.functions.literals import array_of, literal
+from twoarm.frames import broadcast_if_small, named
+from twoarm.functions.literals import literal
 from twoarm.functions.statistics import chi2_tail
 from twoarm.functions.times import utc_date
 from twoarm.operators.assignment import distinct_members, score_under, valid_settings, with_id_state
@@ -114,12 +114,12 @@ def score_uniformity(members: DataFrame, settings: DataFrame) -> DataFrame:
     sorting them: a histogram bounds the gap inside each cell, and only the few cells that
     could hold the maximum are looked into.
     """
-    salts = collect_small(valid_settings(settings).selectExpr("salt").distinct(), "salts")
+    salts = valid_settings(settings).selectExpr("collect_set(salt)")
     ids = members.selectExpr("user_id").dropna().distinct()
     states = materialize(with_id_state(ids).selectExpr("id_state"))
     users = states.count()
-    each_salt = f"explode({array_of((row.salt for row in salts), 'bigint')}) AS salt"
-    scores = states.selectExpr("*", each_salt).selectExpr(
+    salted = states.withColumn("salts", salts.scalar()).selectExpr("*", "explode(salts) AS salt")
+    scores = salted.selectExpr(
         "salt", f"{score_under('salt')} AS score", f"int(score * {8 * math.isqrt(users)}) AS cell"
     )
     contenders = materialize(_cells_that_may_hold_the_largest_gap(scores, users))

@@ -100,6 +100,9 @@ def last_touch_comparison(
 
     Each test-arm conversion is credited to at most one campaign, that of the latest paid touch.
     """
+    narrow = ("user_key", "ts", "is_test", "campaign_id", "cost_micros", "event_type")
+    exposures = materialize(exposures.select(*narrow))
+    outcomes = materialize(outcomes.select("user_key", "ts", "revenue_micros"))
     conversions = (
         conversion_rows(exposures, outcomes)
         .where("is_test")

@@ -174,6 +174,7 @@ def pre_mark_balance(
 
 def cleaning_sensitivity(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The headline metrics under every rule for repeats, with and without users in both arms."""
+    outcomes = materialize(outcomes.select("user_key", "ts", "revenue_micros", "upstream_deduped"))
     versions = {"none": outcomes} | {name: rule(outcomes) for name, rule in REPEAT_RULES.items()}
     tagged = _stack(versions, "user_key", "ts", "revenue_micros", label="version")
     modes = {mode: f"version = '{mode}'" for mode in versions}

@@ -4,7 +4,6 @@ Users with the same revenue are interchangeable, so they are counted first and e
 draws how many of them it takes. That turns the many users without revenue into a single draw.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -120,13 +119,20 @@ def revenue_randomisation_test(
     )
 
 
+def in_blocks(cells: DataFrame, replicates: int) -> DataFrame:
+    """Add the ``stream`` of each cell's block. A pool gets as many blocks as its own cells need."""
+    blocks = f"ceil(count(*) * {replicates} / {_DRAWS_PER_BLOCK})"
+    pools = materialize(cells.groupBy("pool").agg(*named(blocks=blocks)))
+    stream = "xxhash64(pool, int(pmod(hash(revenue_micros), blocks))) AS stream"
+    return cells.join(broadcast_if_small(pools), "pool").selectExpr("*", stream)
+
+
 def _redraw(cells: DataFrame, draw: Draw, replicates: int, seed: int) -> DataFrame:
     """Per ``pool`` and ``replicate``, the ``users`` drawn from the cells and their ``micros``.
 
     Cells are hashed into blocks of bounded size, each with its own random stream, so the result
     does not depend on partitioning or on retried tasks.
     """
-    blocks = max(math.ceil(cells.count() * replicates / _DRAWS_PER_BLOCK), 1)
 
     def draw_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("revenue_micros")
@@ -141,8 +147,8 @@ def _redraw(cells: DataFrame, draw: Draw, replicates: int, seed: int) -> DataFra
         )
 
     return (
-        cells.selectExpr("*", f"xxhash64(pool, pmod(hash(revenue_micros), {blocks})) AS stream")
-        .repartition(min(blocks, shuffle_partitions(cells)), "pool", "stream")
+        in_blocks(cells, replicates)
+        .repartition(shuffle_partitions(cells), "pool", "stream")
         .groupBy("pool", "stream")
         .applyInPandas(draw_block, "pool string, replicate bigint, users bigint, micros double")
         .groupBy("pool", "replicate")

@@ -1,4 +1,4 @@
-"""The command line: ``twoarm report``, ``ingest``, ``assign``, ``upgrade`` and ``query``."""
+"""The command line: ``twoarm report``, ``ingest``, ``assign``, ``upgrade``, ``erase``, ``query``."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twoarm import __version__
 from twoarm.frames import local_frame
+from twoarm.jobs.erasure import erase_devices
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files
 from twoarm.jobs.upgrade import upgrade_store
@@ -53,19 +54,18 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
         remove_contaminated=not options.keep_contaminated,
         export_user_ids=options.export_user_ids,
         alpha=options.alpha,
-        multi_line=options.multi_line,
     )
     result = report_from_files(
         spark, settings, options.files, options.store, options.export, options.refresh
     )
-    _deliver(report_matrix(result.where("segment_kind = 'total'")), output=None)
+    _deliver(report_matrix(result), output=None)
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Parse the raw daily files that are not in the store yet."""
     store = LogStore(spark, options.store, options.revenue_event)
     outcome_days = DayRange(*(options.outcome_days or options.days))
-    logs = RawLogs(spark, options.files, options.multi_line)
+    logs = RawLogs(spark, options.files)
     days = DayRange(*options.days)
     store.ingest_days(logs, options.audiences, days, outcome_days, options.refresh)
 
@@ -84,10 +84,17 @@ def assign(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def upgrade(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite stored tables of earlier layouts into one compact store."""
+    """Rewrite stored tables of earlier layouts into a customer's store."""
     upgrade_store(map(spark.read.parquet, options.tables), options.store, options.log)
 
 
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase devices from a customer's store, and print the superseded folders left to delete."""
+    erasure = erase_devices(options.store, spark.read.parquet(options.table), options.id_column)
+    _deliver(erasure.days.where("erased_rows > 0"), options.output)
+    print(*erasure.folders_to_clear, sep="\n")
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     if options.work_dir and not stores_anything(options.name):
@@ -125,9 +132,15 @@ def _parser() -> argparse.ArgumentParser:
 
     upgrading = add(upgrade)
     upgrading.add_argument("tables", nargs="+", help="Parquet tables, each in one layout")
-    upgrading.add_argument("--store", required=True, help="folder of the compact store")
+    upgrading.add_argument("--store", required=True, help="folder of the customer's cleaned days")
     upgrading.add_argument("--log", choices=LOG_NAMES, default=EXPOSURE_LOG)
 
+    erasing = add(erase)
+    erasing.add_argument("table", help="Parquet table of the devices' raw ids")
+    erasing.add_argument("--store", required=True, help="folder of the customer's cleaned days")
+    erasing.add_argument("--id-column", default="user_id")
+    erasing.add_argument("--output", help="new Parquet folder; without it, first rows are shown")
+
     summaries = (f"{name}\n    {inspect.getdoc(plan)}" for name, plan in QUERIES.items())
     querying = add(
         query, epilog="\n".join(summaries), formatter_class=argparse.RawDescriptionHelpFormatter
@@ -148,7 +161,6 @@ def _add_file_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--outcome-days", help="file days of the outcome log, if others", **days)
     parser.add_argument("--revenue-event", default=PURCHASE, help="the event that converts")
     parser.add_argument("--refresh", action="store_true", help="parse changed files again")
-    parser.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
 
 
 def _add_report_options(parser: argparse.ArgumentParser) -> None:

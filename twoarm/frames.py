@@ -1,8 +1,11 @@
 """Small DataFrame helpers, among them the size checks on what is collected or broadcast."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -11,6 +14,11 @@ from pyspark.sql.types import StructType
 SMALL_TABLE_ROWS = 200_000
 TASKS_PER_LANE = 512
 
+_CONCURRENT_JOBS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def named(**formulas: str) -> list[Column]:
     """Turn ``name="SQL expression"`` pairs into columns for ``select`` or ``agg``."""
@@ -68,3 +76,13 @@ def is_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it is small; a larger one joins by shuffle."""
     return F.broadcast(frame) if is_small(frame, max_rows) else frame
+
+
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a Spark job per item side by side, so that one fills the slots that another leaves idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Each job is wrapped anew, because a wrapper shares one set of properties among its calls.
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]

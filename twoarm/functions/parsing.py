@@ -3,27 +3,41 @@
 The patterns come first because a plain cast also accepts padding, bare years and fractions.
 """
 
-ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 WHOLE_NUMBER = r"^[+-]?\d+(\.0+)?\z"
 
-# Spark's CSV parser undoes only \" and \\. This finds a quoted field's other backslashes: those
-# followed by the rest of that field and then by whole fields up to the end of the line.
-_REST_OF_QUOTED = r'(?:[^"\\]++|\\.)*+"'
-_OTHER_ESCAPE = rf'(\\[\\"])|\\(?={_REST_OF_QUOTED}(?:,(?:"{_REST_OF_QUOTED}|[^",]*+))*+$)'
+# The grammar of a CSV field. A backslash escapes the next character anywhere. Within quotes a
+# doubled quote is one quote, and commas and line breaks are data.
+IN_QUOTES = r'[^"\\]*(?:(?:\\.|"")[^"\\]*)*'
+UNQUOTED = r'(?:[^",\\\r\n]|\\.)[^,\\\r\n]*(?:\\.[^,\\\r\n]*)*'
+ANY_FIELD = f'"{IN_QUOTES}"|{UNQUOTED}|'
 
+# The same for a record that is known to be well formed, in a form that needs no backtracking.
+_FIELD_AND_COMMA = r'(?s)("(?:[^"\\]++|\\.|"")*+"|(?:[^,\\]++|\\.)*+),'
 
-def split_record(line: str, schema: str) -> str:
-    """A comma-separated line as a struct of ``schema``; within quotes, a backslash escapes."""
-    has_others = rf"""contains(replace(replace({line}, '\\\\'), '\\"'), '\\')"""
-    plain = f"if({has_others}, regexp_replace({line}, r'{_OTHER_ESCAPE}', '$1'), {line})"
-    return rf"from_csv({plain}, '{schema}', map('escape', '\\'))"
+
+def split_record(record: str) -> str:
+    """The fields of a well-formed record as they are written, quotes and escapes included."""
+    is_plain = rf"""NOT contains({record}, '"') AND NOT contains({record}, '\\')"""
+    fields = f"regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}')"
+    return f"if({is_plain}, split({record}, ','), {fields})"
+
+
+def field_value(field: str) -> str:
+    """The text that a field stands for, null if it is empty."""
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return rf"""CASE WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN regexp_replace({inside}, r'(?s)[\\"](.)', '$1')
+        WHEN contains({field}, '\\') THEN regexp_replace({field}, r'(?s)\\(.)', '$1')
+        ELSE {field} END"""
 
 
 def parse_time(text: str) -> str:
-    """An ISO 8601 time with ``T`` or a space; one without an offset is taken as UTC."""
-    offset = f"trim(LEADING '.0123456789' FROM substr({text}, 20))"
-    zoned = f"concat({text}, if({offset} = '', 'Z', ''))"
-    return f"CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN try_cast({zoned} AS timestamp_ltz) END"
+    """An ISO 8601 time with ``T`` or a space and optional seconds; without an offset it is UTC."""
+    seconds = f"if(substr({text}, 17, 1) = ':', '', ':00')"
+    zone = f"if(trim(LEADING ':.0123456789' FROM substr({text}, 17)) = '', 'Z', '')"
+    full = f"concat(left({text}, 16), {seconds}, substr({text}, 17), {zone})"
+    return f"CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN try_cast({full} AS timestamp_ltz) END"
 
 
 def parse_integer(text: str) -> str:

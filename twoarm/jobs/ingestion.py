@@ -1,19 +1,19 @@
 """Bring log rows into the store of cleaned days, from raw files or from parsed tables."""
 
 import logging
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import local_frame, named
+from twoarm.frames import in_parallel, local_frame, named
 from twoarm.operators.cleaning import (
     EXPOSURE_LOG,
+    MONEY_COLUMNS,
     OUTCOME_LOG,
     PURCHASE,
+    RawFilter,
     clean_exposures,
     clean_outcomes,
     from_files,
@@ -26,20 +26,32 @@ from twoarm.sources.deliveries import DeliveryArchive
 logger = logging.getLogger(__name__)
 
 DAY_KEYS = ("audience", "log_name", "file_day")
-_MONEY_COLUMNS = {EXPOSURE_LOG: "cost_micros", OUTCOME_LOG: "revenue_micros"}
 _INVENTORY_SCHEMA = """audience string, log_name string, file_day date,
     version struct<delivered_at: bigint, number: bigint>"""
 
 
 class LogStore:
-    """The cleaned days of both logs below ``root``; outcomes are kept for one revenue event."""
+    """The cleaned days of both logs below ``root``; outcomes are kept for one revenue event.
 
-    def __init__(self, spark: SparkSession, root: str, revenue_event: str = PURCHASE):
+    ``keep`` gives, by the name of a log, the caller's filter on its raw rows. It is applied before
+    they are validated and stored, so days that are stored already are not filtered again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        revenue_event: str = PURCHASE,
+        keep: Mapping[str, RawFilter] | None = None,
+    ):
         self.spark = spark
         self.revenue_event = revenue_event
         self.exposures = DayStore.of_exposures(spark, root)
         self.outcomes = DayStore.of_outcomes(spark, root, revenue_event)
         self._stores = {EXPOSURE_LOG: self.exposures, OUTCOME_LOG: self.outcomes}
+        self._keep = dict(keep or {})
+        if unknown := self._keep.keys() - self._stores.keys():
+            raise ValueError(f"filters are given for unknown logs: {sorted(unknown)}")
 
     def pending(self, files: Sequence[DailyFile], refresh: bool = False) -> list[DailyFile]:
         """The files whose day is not stored yet or, with ``refresh``, is from an older delivery."""
@@ -62,45 +74,46 @@ class LogStore:
         """
         due = self.pending(files, refresh)
 
-        @inheritable_thread_target(self.spark)
         def store_log(log_name: str) -> None:
             versions = {(f.audience, f.day): f.version for f in due if f.log_name == log_name}
             if versions:
                 cleaned = self._clean(log_name, logs.read(log_name, due))
                 self._stores[log_name].write(cleaned, versions)
+                logs.log_findings(log_name)
 
-        # Side by side, one log's tasks fill the slots that the other's last files leave idle.
-        with ThreadPoolExecutor(len(self._stores)) as pool:
-            list(pool.map(store_log, self._stores))
+        in_parallel(self.spark, store_log, self._stores)
         logger.info("Parsed %d daily files and reused %d", len(due), len(files) - len(due))
         return due
 
     def ingest_days(
         self,
-        logs: RawLogs,
+        source: RawLogs | DeliveryArchive,
         audiences: Collection[str],
         days: Collection[date],
         outcome_days: Collection[date],
         refresh: bool = False,
     ) -> list[DailyFile]:
-        """``ingest`` the files of these audiences and days.
+        """``ingest`` the files, or the latest deliveries, of these audiences and days.
 
         A day that has no file and is not in the store either is logged and skipped.
         """
-        files = []
-        for log_name, requested in ((EXPOSURE_LOG, days), (OUTCOME_LOG, outcome_days)):
-            found = logs.find(log_name, audiences, requested)
-            at_hand = {(file.audience, file.day) for file in found}
-            at_hand.update(self._stores[log_name].days())
-            for audience, day in sorted(set(product(audiences, requested)) - at_hand):
+        wanted = {EXPOSURE_LOG: days, OUTCOME_LOG: outcome_days}
+        if isinstance(source, DeliveryArchive):
+            parsed = self.ingest_deliveries(source.within(audiences, wanted), refresh)
+        else:
+            files = [file for log in wanted for file in source.find(log, audiences, wanted[log])]
+            parsed = self.ingest(source, files, refresh)
+        for log_name, store in self._stores.items():
+            missing = set(product(audiences, wanted[log_name])) - store.days().keys()
+            for audience, day in sorted(missing):
                 logger.warning("Missing file, skipped: %s", daily_path(audience, log_name, day))
-            files += found
-        return self.ingest(logs, files, refresh)
+        return parsed
 
     def ingest_deliveries(self, archive: DeliveryArchive, refresh: bool = False) -> list[DailyFile]:
         """``ingest`` an archive's latest deliveries, laying out as files only the pending ones."""
         logs = RawLogs(self.spark, scratch_folder(self.spark, "files"))
-        files = archive.lay_out(self.pending(archive.latest(), refresh), logs.root)
+        files = archive.latest()
+        archive.lay_out(self.pending(files, refresh), logs.root)
         return self.ingest(logs, files, refresh)
 
     def load(
@@ -130,7 +143,7 @@ class LogStore:
         )
         exposures, outcomes = (
             store.read().selectExpr(
-                "audience", f"'{name}' AS log_name", "file_day", f"{_MONEY_COLUMNS[name]} AS micros"
+                "audience", f"'{name}' AS log_name", "file_day", f"{MONEY_COLUMNS[name]} AS micros"
             )
             for name, store in self._stores.items()
         )
@@ -152,5 +165,5 @@ class LogStore:
 
     def _clean(self, log_name: str, raw: DataFrame) -> DataFrame:
         if log_name == EXPOSURE_LOG:
-            return clean_exposures(raw)
-        return clean_outcomes(raw, self.revenue_event)
+            return clean_exposures(raw, self._keep.get(log_name))
+        return clean_outcomes(raw, self.revenue_event, self._keep.get(log_name))

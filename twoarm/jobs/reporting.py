@@ -1,41 +1,65 @@
 """One whole report, from raw files, cleaned logs or stored days."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small
+from twoarm.frames import broadcast_if_small, in_parallel
 from twoarm.jobs.ingestion import LogStore
-from twoarm.jobs.upgrade import combine_layouts
-from twoarm.operators.cleaning import from_files, revenue_events
+from twoarm.jobs.upgrade import adopt_days, combine_layouts
+from twoarm.operators.cleaning import OUTCOME_LOG, RawFilter, from_files, revenue_events
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.report import lift_report
 from twoarm.operators.segments import Segments
 from twoarm.operators.skew import HotKeys
+from twoarm.scratch import materialize
 from twoarm.settings import ReportSettings
 from twoarm.sources.daily_files import RawLogs
+from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.exports import report_file_name, write_arm_lists, write_report
 
+# Upgraded days keep even the rows that no report can use.
+_IS_USABLE = "ts IS NOT NULL AND user_key IS NOT NULL"
+
 
 def report_from_files(
     spark: SparkSession,
     settings: ReportSettings,
-    files_root: str,
+    files: str | DeliveryArchive,
     store_root: str,
     export_folder: str,
     refresh: bool = False,
+    keep: Mapping[str, RawFilter] | None = None,
+    old_tables: Mapping[str, Iterable[DataFrame]] | None = None,
 ) -> DataFrame:
     """Run the whole measurement on one customer's raw daily files and return the report.
 
-    Missing files are logged and skipped. Cleaned days are kept below ``store_root``, so a later
-    or restarted run parses only new days and, with ``refresh``, files that have changed.
+    Days that are neither stored nor delivered are logged and skipped. Cleaned days are kept below
+    ``store_root``, so a later or restarted run parses only new days.
+
+    Args:
+        files: The root of the raw daily files, or an archive of their deliveries.
+        refresh: Also parse the files that have changed since their day was stored.
+        keep: The caller's filters on raw rows, by the name of the log; see ``LogStore``.
+        old_tables: Days stored in earlier layouts, by the name of the log. Those that the report
+            needs are upgraded into the store, where they take the place of any raw file.
     """
     audiences = settings.audiences
-    store = LogStore(spark, store_root, settings.revenue_event)
-    logs = RawLogs(spark, files_root, settings.multi_line)
-    store.ingest_days(logs, audiences, settings.days, settings.outcome_days, refresh)
-    exposures = store.exposures.read(audiences, settings.days)
-    outcomes = store.outcomes.read(audiences, settings.outcome_days)
+
+    def adopt(log_name: str) -> None:
+        rows, days = combine_layouts(old_tables[log_name], log_name), settings.days
+        if log_name == OUTCOME_LOG:
+            rows = rows.where(F.col("revenue_event") == settings.revenue_event)
+            days = settings.outcome_days
+        adopt_days([from_files(rows, audiences, days)], store_root, log_name)
+
+    in_parallel(spark, adopt, old_tables or {})
+    store = LogStore(spark, store_root, settings.revenue_event, keep)
+    source = files if isinstance(files, DeliveryArchive) else RawLogs(spark, files)
+    store.ingest_days(source, audiences, settings.days, settings.outcome_days, refresh)
+    exposures = store.exposures.read(audiences, settings.days).where(_IS_USABLE)
+    outcomes = store.outcomes.read(audiences, settings.outcome_days).where(_IS_USABLE)
     return _measure_and_export(settings, exposures, outcomes, export_folder)
 
 
@@ -54,9 +78,10 @@ def report_from_logs(
 
 def report_from_stored_days(stored: Iterable[DataFrame], outcomes: DataFrame) -> DataFrame:
     """Report on stored exposure tables of any layouts, with the outcomes of their audiences."""
-    exposures = combine_layouts(stored).where("ts IS NOT NULL AND user_key IS NOT NULL")
-    present = collect_small(exposures.selectExpr("audience").distinct(), "audiences")
-    return lift_report(exposures, from_files(outcomes, [row.audience for row in present]))
+    exposures = combine_layouts(stored).where(_IS_USABLE)
+    present = broadcast_if_small(materialize(exposures.selectExpr("audience").distinct()))
+    theirs = outcomes.join(present, "audience", "left_semi")
+    return lift_report(exposures, theirs, hot=HotKeys.find(outcomes, "user_key"))
 
 
 def _measure_and_export(
@@ -73,6 +98,7 @@ def _measure_and_export(
         remove_contaminated=settings.remove_contaminated,
         alpha=settings.alpha,
         hot=hot,
+        unmeasured_root=f"{export_folder}/unmeasured_segments",
     )
     write_report(report, f"{export_folder}/{report_file_name(settings.customer, settings.days)}")
     if settings.export_user_ids:

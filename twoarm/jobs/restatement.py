@@ -1,6 +1,8 @@
 """Check figures that were reported from first deliveries against the files as they are now."""
 
+from collections.abc import Mapping
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,8 @@ from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.exports import metric_rows
 
 _SIDES = ("reported", "restated")
+# The sides that a delivery can count for.
+_USES = (_SIDES, _SIDES[:1], _SIDES[1:])
 
 
 def restatement(archive: DeliveryArchive, revenue_event: str) -> DataFrame:
@@ -22,7 +26,11 @@ def restatement(archive: DeliveryArchive, revenue_event: str) -> DataFrame:
 
     There is always one row per metric, with ``reported``, ``restated`` and their ``difference``.
     """
-    reports = lift_report(*_both_sides(archive, revenue_event), scope=["side"])
+    spark = archive.files.sparkSession
+    readers = {sides: RawLogs(spark, scratch_folder(spark, "files")) for sides in _USES}
+    reports = lift_report(*_both_sides(archive, readers, revenue_event), scope=["side"])
+    for logs, log_name in product(readers.values(), LOG_NAMES):
+        logs.log_findings(log_name)
     figures = metric_rows(reports, keys=["side"])
     names = local_frame(figures.sparkSession, ([metric] for metric in METRICS), "metric string")
     sides = {side: f"max(metric_value) FILTER (WHERE side = '{side}')" for side in _SIDES}
@@ -34,20 +42,18 @@ def restatement(archive: DeliveryArchive, revenue_event: str) -> DataFrame:
     )
 
 
-def _both_sides(archive: DeliveryArchive, revenue_event: str) -> tuple[DataFrame, DataFrame]:
+def _both_sides(
+    archive: DeliveryArchive, readers: Mapping[tuple[str, ...], RawLogs], revenue_event: str
+) -> tuple[DataFrame, DataFrame]:
     """Exposures and outcomes by ``side``. A file delivered only once is parsed once for both."""
-    spark = archive.files.sparkSession
     earliest, latest = set(archive.earliest()), set(archive.latest())
-    files_by_sides = {
-        _SIDES: earliest & latest,
-        ("reported",): earliest - latest,
-        ("restated",): latest - earliest,
-    }
-    roots = {sides: scratch_folder(spark, "files") for sides in files_by_sides}
-    placed = archive.lay_out_apart({roots[sides]: files for sides, files in files_by_sides.items()})
+    files_by_sides = dict(
+        zip(_USES, (earliest & latest, earliest - latest, latest - earliest), strict=True)
+    )
+    archive.lay_out_apart({readers[sides].root: files for sides, files in files_by_sides.items()})
     exposures, outcomes = [], []
-    for sides, root in roots.items():
-        logs, files = RawLogs(spark, root), placed[root]
+    for sides in files_by_sides:
+        logs, files = readers[sides], list(files_by_sides[sides])
         side = f"explode({array_of(sides, 'string')}) AS side"
         raw_exposures, raw_events = (logs.read(log_name, files) for log_name in LOG_NAMES)
         exposures.append(clean_exposures(raw_exposures).selectExpr("*", side))

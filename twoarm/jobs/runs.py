@@ -1,17 +1,22 @@
 """Many requested reports, each with its own settings, from one pass over the logs."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from datetime import date
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from twoarm.frames import broadcast_if_small, collect_small, local_frame
+from twoarm.frames import broadcast_if_small, collect_small, local_frame, named
 from twoarm.functions.literals import Value, is_in, literal, lookup
-from twoarm.operators.cleaning import from_files
+from twoarm.operators.cleaning import IS_MARK, IS_SPEND, from_files
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.report import lift_report
 from twoarm.operators.segments import GROUP_SCHEMA, Segments, group_entries
 from twoarm.operators.skew import HotKeys
+from twoarm.scratch import materialize
 from twoarm.settings import DayRange, ReportSettings
 from twoarm.sources.exports import report_file_name, write_arm_lists, write_reports
 
@@ -19,56 +24,104 @@ logger = logging.getLogger(__name__)
 
 Runs = Mapping[int, ReportSettings]
 
+_OUTCOME = ("user_key", "ts", "revenue_micros", "upstream_deduped")
 
-def read_groups(campaign_groups: DataFrame) -> dict[str, list[int]]:
-    """Turn a table of group entries into lists of campaign ids by group name."""
-    groups = {}
-    for entry in collect_small(campaign_groups, "group entries"):
-        campaigns = groups.setdefault(entry.group_name, [])
-        if entry.campaign_id is not None:
-            campaigns.append(entry.campaign_id)
-    return groups
 
+def read_runs(requests: DataFrame) -> Runs:
+    """Turn a table of requested reports into settings by run id, with groups by name only.
 
-def read_runs(requests: DataFrame, campaign_groups: DataFrame) -> Runs:
-    """Turn a table of requested reports into settings by run id.
-
-    Null flags are off, a null outcome bound takes the exposure bound, and unknown groups are empty.
+    Null flags are off, and a null outcome bound takes the exposure bound.
     """
-    groups = read_groups(campaign_groups)
-    return {run.run_id: _settings(run, groups) for run in collect_small(requests, "report runs")}
+    return {run.run_id: _settings(run) for run in collect_small(requests, "report runs")}
 
 
 def reports_for_runs(
-    runs: Runs, exposures: DataFrame, events: DataFrame, export_folder: str
+    runs: Runs,
+    exposures: DataFrame,
+    events: DataFrame,
+    export_folder: str,
+    campaign_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Measure each run as if it were alone, and return all reports with their ``run_id``.
 
-    Files go to ``<export_folder>/run-<id>/``. A run without a report is logged and skipped.
+    The table ``campaign_groups`` adds its campaigns to each run's groups of the same name. Files go
+    to ``<export_folder>/run-<id>/``. A run without a report is logged and skipped.
     """
 
     def by_run(option: Callable[[ReportSettings], Value]) -> str:
         return lookup("run_id", {run_id: option(run) for run_id, run in runs.items()})
 
-    entries = [(id_, *entry) for id_, run in runs.items() for entry in group_entries(run.groups)]
-    groups = local_frame(exposures.sparkSession, entries, f"run_id bigint, {GROUP_SCHEMA}")
-    revenue = events.where(is_in("partner_event", {run.revenue_event for run in runs.values()}))
-    outcomes = _rows_of_runs(revenue, runs, lambda run: run.outcome_days)
+    wanted = events.where(is_in("partner_event", {run.revenue_event for run in runs.values()}))
+    selections = _Selections(exposures.sparkSession, runs, lambda run: run.outcome_days)
+    revenue = materialize(selections.label(wanted).select("selection", "partner_event", *_OUTCOME))
+    is_own_event = f"partner_event = {by_run(lambda run: run.revenue_event)}"
+    groups = _groups(exposures.sparkSession, runs, campaign_groups)
     reports = lift_report(
-        _rows_of_runs(exposures, runs, lambda run: run.days),
-        _without_repeats(outcomes.where("partner_event = revenue_event"), runs),
+        exposures_of_runs(exposures, runs),
+        _without_repeats(selections.copy_to_runs(revenue).where(is_own_event), runs),
         Segments(groups, by_run(lambda run: run.per_campaign)),
         use_converters=by_run(lambda run: run.use_converters),
         remove_contaminated=by_run(lambda run: run.remove_contaminated),
         alpha=by_run(lambda run: run.alpha),
         scope=["run_id"],
         hot=HotKeys.find(revenue, "user_key"),
+        unmeasured_root=f"{export_folder}/unmeasured_segments",
     )
     _export(runs, reports, exposures, export_folder)
     return reports
 
 
-def _settings(run: Row, groups: Mapping[str, list[int]]) -> ReportSettings:
+def exposures_of_runs(exposures: DataFrame, runs: Runs) -> DataFrame:
+    """Each run's first marks and spend per user and campaign, reduced before they are copied."""
+    selections = _Selections(exposures.sparkSession, runs, lambda run: run.days)
+    kind = named(event_type=f"if({IS_MARK} OR {IS_SPEND}, event_type, NULL)")
+    return selections.copy_to_runs(
+        selections.label(exposures)
+        .groupBy("selection", "user_key", "campaign_id", "is_test", *kind)
+        .agg(*named(ts="min(ts)", cost_micros=f"sum(cost_micros) FILTER (WHERE {IS_SPEND})"))
+    )
+
+
+class _Selections:
+    """Sorts daily files into numbered selections: all files that the same runs ask for."""
+
+    def __init__(
+        self, spark: SparkSession, runs: Runs, days_of: Callable[[ReportSettings], DayRange]
+    ):
+        spans = defaultdict(dict)
+        for run_id, run in runs.items():
+            days = days_of(run)
+            for audience in run.audiences:
+                spans[audience][run_id] = range(days.first.toordinal(), days.last.toordinal() + 1)
+        self._spark, self._numbers, self._stretches = spark, {}, []
+        for audience, asked in spans.items():
+            edges = sorted({edge for span in asked.values() for edge in (span.start, span.stop)})
+            for start, stop in pairwise(edges):
+                if run_ids := tuple(run_id for run_id, span in asked.items() if start in span):
+                    number = self._numbers.setdefault(run_ids, len(self._numbers))
+                    days = map(date.fromordinal, (start, stop - 1))
+                    self._stretches.append((number, audience, *days))
+
+    def label(self, log: DataFrame) -> DataFrame:
+        """The rows that some run asks for, each once, with its ``selection``."""
+        schema = "selection int, audience string, first_day date, last_day date"
+        # Plain filters for all runs together reach the scan, which the join's conditions do not.
+        days = DayRange.spanning(day for stretch in self._stretches for day in stretch[2:])
+        return (
+            from_files(log, {stretch[1] for stretch in self._stretches})
+            .where(f"file_day BETWEEN {literal(days.first)} AND {literal(days.last)}")
+            .join(broadcast_if_small(local_frame(self._spark, self._stretches, schema)), "audience")
+            .where("file_day BETWEEN first_day AND last_day")
+        )
+
+    def copy_to_runs(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to the ``run_id`` of every run that asks for its selection."""
+        pairs = [(number, id_) for run_ids, number in self._numbers.items() for id_ in run_ids]
+        askers = local_frame(self._spark, pairs, "selection int, run_id bigint")
+        return rows.join(broadcast_if_small(askers), "selection")
+
+
+def _settings(run: Row) -> ReportSettings:
     return ReportSettings(
         customer=run.customer_name,
         audiences=[audience for audience in run.audiences if audience is not None],
@@ -77,32 +130,27 @@ def _settings(run: Row, groups: Mapping[str, list[int]]) -> ReportSettings:
         outcome_days=DayRange(
             run.outcome_first_date or run.first_date, run.outcome_last_date or run.last_date
         ),
-        groups={name: groups.get(name, []) for name in run.group_names or [] if name is not None},
+        groups={name: [] for name in run.group_names or [] if name is not None},
         per_campaign=bool(run.per_campaign_results),
         use_converters=bool(run.use_converters_for_significance),
         deduplication="gap" if run.use_deduplication else None,
     )
 
 
-def _rows_of_runs(
-    log: DataFrame, runs: Runs, days_of: Callable[[ReportSettings], DayRange]
-) -> DataFrame:
-    """Copy each log row to the runs that ask for its audience and file day."""
-    requests = [
-        (run_id, audience, days_of(run).first, days_of(run).last, run.revenue_event)
-        for run_id, run in runs.items()
-        for audience in run.audiences
-    ]
-    schema = "run_id bigint, audience string, first_day date, last_day date, revenue_event string"
-    # Plain filters for all runs together reach the scan, which the join's conditions do not.
-    audiences = {audience for _, audience, *_ in requests}
-    days = DayRange.spanning(day for _, _, first, last, _ in requests for day in (first, last))
-    return (
-        from_files(log, audiences)
-        .where(f"file_day BETWEEN {literal(days.first)} AND {literal(days.last)}")
-        .join(broadcast_if_small(local_frame(log.sparkSession, requests, schema)), "audience")
-        .where("file_day BETWEEN first_day AND last_day")
-    )
+def _groups(spark: SparkSession, runs: Runs, campaign_groups: DataFrame | None) -> DataFrame:
+    """The group entries of all runs, with their ``run_id``."""
+    entries, tables = [], []
+    for run_id, run in runs.items():
+        if isinstance(run.groups, DataFrame):
+            tables.append(run.groups.selectExpr(literal(run_id), "group_name", "campaign_id"))
+        else:
+            entries += [(run_id, *entry) for entry in group_entries(run.groups)]
+    listed = local_frame(spark, entries, f"run_id bigint, {GROUP_SCHEMA}")
+    own = reduce(DataFrame.union, tables, listed)
+    if campaign_groups is None:
+        return own
+    names = own.select("run_id", "group_name")
+    return materialize(own.unionByName(names.join(campaign_groups, "group_name")))
 
 
 def _without_repeats(outcomes: DataFrame, runs: Runs) -> DataFrame:
@@ -112,8 +160,7 @@ def _without_repeats(outcomes: DataFrame, runs: Runs) -> DataFrame:
         return [run_id for run_id, run in runs.items() if run.deduplication == rule]
 
     keys = ("run_id", "user_key")
-    kept = outcomes.where(is_in("run_id", runs_with(None)))
-    kept = kept.selectExpr(*keys, "ts", "revenue_micros", "upstream_deduped")
+    kept = outcomes.where(is_in("run_id", runs_with(None))).select("run_id", *_OUTCOME)
     for rule, drop_repeats in REPEAT_RULES.items():
         if run_ids := runs_with(rule):
             kept = kept.union(drop_repeats(outcomes.where(is_in("run_id", run_ids)), keys))

@@ -6,12 +6,19 @@ Their raw files are gone and most hold only hashed ids, so the compact schemas h
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twoarm.frames import collect_small, in_parallel, local_frame
 from twoarm.functions.hashing import user_key
+from twoarm.functions.literals import literal
 from twoarm.functions.parsing import parse_time
-from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
-from twoarm.sources.day_store import DayStore
+from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, OUTCOME_SCHEMA, PURCHASE
+from twoarm.sources.daily_files import Version
+from twoarm.sources.day_store import Day, DayStore, outcome_stores
+
+# The version of an upgraded day. No delivery of a raw file is later, so none replaces it.
+UPGRADED = Version(2**63 - 1, 0)
 
 _NUMBER = dict.fromkeys(("int", "bigint", "double"), "try_cast({} AS bigint)".format)
 _TIME = {
@@ -22,22 +29,27 @@ _TIME = {
 _ARM = {"string": "{} <=> 'test'".format, "boolean": str}
 
 # For each compact column: the names it was stored under, and how to convert each stored type.
-_SHARED_COLUMNS = {
+_FILE_COLUMNS = {
     "audience": (["audience"], {"string": str}),
     "file_day": (["file_day"], {"date": str}),
+}
+_EVENT_COLUMNS = {
     "ts": (["ts"], _TIME),
     "user_key": (["user_key", "user_hash", "user_id"], {"string": user_key, "bigint": str}),
 }
 _COMPACT_COLUMNS = {
     EXPOSURE_LOG: {
-        **_SHARED_COLUMNS,
+        **_FILE_COLUMNS,
+        **_EVENT_COLUMNS,
         "is_test": (["is_test", "ab_test_group"], _ARM),
         "campaign_id": (["campaign_id"], _NUMBER),
         "cost_micros": (["cost_micros", "cost_eur"], _NUMBER),
         "event_type": (["event_type"], {"string": str}),
     },
     OUTCOME_LOG: {
-        **_SHARED_COLUMNS,
+        **_FILE_COLUMNS,
+        "revenue_event": (["revenue_event"], {"string": str}),
+        **_EVENT_COLUMNS,
         "revenue_micros": (["revenue_micros", "revenue_eur"], _NUMBER),
         "upstream_deduped": (
             ["upstream_deduped", "appsflyer_deduplicated"],
@@ -45,13 +57,14 @@ _COMPACT_COLUMNS = {
         ),
     },
 }
-_IF_ABSENT = {"upstream_deduped": "false"}
+_IF_ABSENT = {"upstream_deduped": "false", "revenue_event": literal(PURCHASE)}
 
 
 def to_compact_layout(stored: DataFrame, log_name: str = EXPOSURE_LOG) -> DataFrame:
     """Convert by the stored schema, column by column; keep every row and drop unknown columns.
 
-    A table that is compact already comes back as it is: a hash is never hashed again.
+    A table that is compact already comes back as it is: a hash is never hashed again. Outcomes
+    that do not say which event they were stored for are purchases.
     """
     types = dict(stored.dtypes)
     columns = []
@@ -72,8 +85,46 @@ def combine_layouts(tables: Iterable[DataFrame], log_name: str = EXPOSURE_LOG) -
 def upgrade_store(
     tables: Iterable[DataFrame], root: str, log_name: str = EXPOSURE_LOG
 ) -> DataFrame:
-    """Write the tables to a compact store by audience and day, and return what it holds."""
+    """``adopt_days``, and return all that the store then holds of the log, in the compact schema."""
     rows = combine_layouts(tables, log_name)
-    store = DayStore(rows.sparkSession, root, rows.schema.toNullable().toDDL())
-    store.write(rows)
-    return store.read()
+    adopt_days([rows], root, log_name)
+    if log_name == EXPOSURE_LOG:
+        return DayStore.of_exposures(rows.sparkSession, root).read().select(*rows.columns)
+    return _all_outcomes(rows.sparkSession, root).select(*rows.columns)
+
+
+def adopt_days(tables: Iterable[DataFrame], root: str, log_name: str = EXPOSURE_LOG) -> None:
+    """Write old tables into a customer's store, by audience, day and, for outcomes, revenue event.
+
+    Reports then use these days like any other and never look for their raw files. A day that was
+    upgraded before is left as it is, so that what has since been erased from it stays erased.
+    """
+    rows = combine_layouts(tables, log_name)
+    spark = rows.sparkSession
+    event = "revenue_event" if log_name == OUTCOME_LOG else "''"
+    days_by_event: dict[str, list[Day]] = {}
+    for row in collect_small(rows.selectExpr(event, *_FILE_COLUMNS).distinct(), "stored days"):
+        days_by_event.setdefault(row[0], []).append(row[1:])
+
+    def adopt(name: str) -> None:
+        if log_name == OUTCOME_LOG:
+            store = DayStore.of_outcomes(spark, root, name)
+        else:
+            store = DayStore.of_exposures(spark, root)
+        done = {day for day, stored in store.days().items() if stored.version == UPGRADED}
+        if due := set(days_by_event[name]) - done:
+            # The days passed the size check when they were collected.
+            wanted = F.broadcast(local_frame(spark, due, "audience string, file_day date"))
+            own = rows.where(f"{event} = {literal(name)}").drop("revenue_event")
+            store.write(own.join(wanted, wanted.columns, "left_semi"), dict.fromkeys(due, UPGRADED))
+
+    in_parallel(spark, adopt, days_by_event)
+
+
+def _all_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    stored = (
+        store.read().withColumn("revenue_event", F.lit(event))
+        for event, store in outcome_stores(spark, root).items()
+    )
+    nothing = local_frame(spark, [], f"{OUTCOME_SCHEMA}, revenue_event string")
+    return reduce(DataFrame.union, stored, nothing)

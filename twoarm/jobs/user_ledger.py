@@ -2,26 +2,26 @@
 
     <root>/users      one row per user: first marks, spend and what followed the first mark
     <root>/outcomes   every outcome seen so far, because a mark may arrive after its conversions
+    <root>/files      for weekly merges, the batch that each daily file went into
 
 A first mark can only move earlier, so conversions are only ever added. A batch therefore rewrites
-just the users it changes, and rereads only the old outcomes that are later than one of its marks.
+just the users it changes, and rereads old outcomes only of users whose first mark is new or moved.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from twoarm.frames import SMALL_TABLE_ROWS, named
+from twoarm.frames import broadcast_if_small, collect_small, named
 from twoarm.functions.literals import literal
-from twoarm.functions.times import week_start
+from twoarm.functions.times import WEEK, week_start
 from twoarm.operators.cleaning import IS_MARK, IS_SPEND
 from twoarm.operators.conversions import AFTER_MARK, aggregate_events, conversion_totals
 from twoarm.operators.enrolment import EXPOSURE_SUMMARY, IN_BOTH_ARMS, MARK_TS, with_standing
 from twoarm.operators.skew import HotKeys
-from twoarm.scratch import scratch_folder
-from twoarm.sources.batch_tables import BatchTable, KeyedTable
-from twoarm.sources.filesystem import FileSystem, literal_path
+from twoarm.scratch import materialize, scratch_folder
+from twoarm.sources.batch_tables import BatchTable, History, KeyedTable
+from twoarm.sources.filesystem import literal_path
 
 _OUTCOME_COLUMNS = ("user_id", "ts", "revenue_micros")
 _OUTCOME_SCHEMA = "user_id string, ts bigint, revenue_micros bigint"
@@ -35,9 +35,12 @@ _USER_COLUMNS = (
 )
 _USER_SCHEMA = ", ".join(["user_id string", *(f"{column} bigint" for column in _USER_COLUMNS)])
 _FIRST_MARKS = ("first_test_ts", "first_control_ts")
+_FILE = ["is_outcome", "audience", "file_day"]
+_FILE_SCHEMA = "is_outcome boolean, audience string, file_day date, batch bigint"
 _IS_OUTCOME = "event_type IS NULL"
-# A week's batch number is the days from here to its Monday.
+# A week's batches are numbered from the days between here and its Monday, times the room for each.
 _DAY_ZERO = date.min
+_BATCHES_PER_WEEK = 100_000
 
 
 class UserLedger:
@@ -45,7 +48,8 @@ class UserLedger:
 
     def __init__(self, spark: SparkSession, root: str):
         self._users = KeyedTable(spark, f"{root}/users", _USER_SCHEMA, ["user_id"])
-        self._outcomes = BatchTable(spark, f"{root}/outcomes", _OUTCOME_SCHEMA)
+        self._outcomes = History(spark, f"{root}/outcomes", _OUTCOME_SCHEMA)
+        self._files = BatchTable(spark, f"{root}/files", _FILE_SCHEMA)
 
     def last_batch(self) -> int:
         """The number of the last batch that was merged completely, -1 if there is none."""
@@ -65,7 +69,8 @@ class UserLedger:
 
     def users_replaced_in(self, batch: int) -> DataFrame:
         """The rows of ``users`` that the last batch updated or deleted, as they were before."""
-        previous = self._users.records(among=self._users.changes(batch), before=batch)
+        changed = broadcast_if_small(self._users.changes(batch).select("user_id"))
+        previous = self._users.records(among=changed, before=batch)
         return with_standing(previous.where("NOT deleted"))
 
     def merge(
@@ -78,10 +83,10 @@ class UserLedger:
         mentions = exposures.where(f"{IS_MARK} OR {IS_SPEND}").unionByName(
             arrived.selectExpr("user_id"), allowMissingColumns=True
         )
-        stored, reopened = self._affected_by(batch, mentions)
+        users, reopened = self._affected_by(batch, mentions)
         uncounted = f"{AFTER_MARK} AND (is_new OR (ts > old_mark_ts) IS NOT TRUE)"
         gains = aggregate_events(
-            _with_new_marks(mentions, stored),
+            users,
             arrived.selectExpr("*", "true AS is_new").union(reopened.selectExpr("*", "false")),
             conversion_totals(uncounted, "_gained")
             | {"first_gained_ts": f"min(ts) FILTER (WHERE {uncounted})"},
@@ -100,25 +105,43 @@ class UserLedger:
         )
         self._users.merge(batch, updated, deleted=IN_BOTH_ARMS)
 
-    def _affected_by(self, batch: int, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored users that a batch may change, and the old outcomes that its marks precede."""
-        earlier = self._outcomes.read(before=batch)
-        if self.last_batch() < 0:
-            return self._users.records(), earlier
-        size, first_mark = mentions.selectExpr("count(*)", f"min(if({IS_MARK}, ts, NULL))").first()
-        reopened = earlier.where(f"ts > {literal(first_mark)}")
-        if size > SMALL_TABLE_ROWS:
-            return self._users.records(), reopened
-        # A small batch picks out its users during the scans, so that no others are shuffled.
-        among = F.broadcast(mentions.selectExpr("user_id"))
-        return self._users.records(among), reopened.join(among, "user_id", "left_semi")
+    def schedule(self, files: DataFrame) -> DataFrame:
+        """Give each new daily file a ``batch`` of its week, and return all that are not merged yet.
+
+        The choice is stored first, so that a run which stops halfway is resumed with the same one.
+        A file of a week before the latest one known is merged with that latest week.
+        """
+        known = self._files.read()
+        (last,) = known.selectExpr("coalesce(max(batch), -1)").first()
+        own = f"datediff({week_start('file_day')}, {literal(_DAY_ZERO)}) * {_BATCHES_PER_WEEK}L"
+        new = materialize(files.distinct().join(known, _FILE, "left_anti"))
+        if not new.isEmpty():
+            planned = new.selectExpr(*_FILE, f"greatest({own}, {last + 1}L) AS batch")
+            self._files.append(self._files.last_number() + 1, planned)
+        return self._files.read().where(f"batch > {self.last_batch()}")
 
+    def _affected_by(self, batch: int, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's users with its marks taken in, and the old outcomes that may count only now.
 
-def _with_new_marks(mentions: DataFrame, stored: DataFrame) -> DataFrame:
+        Both are picked out by the batch's distinct ids during the scans, so that no others are
+        shuffled unless the batch has too many users to broadcast.
+        """
+        summary = {f"new_{name}": value for name, value in EXPOSURE_SUMMARY.items()}
+        news = mentions.groupBy("user_id").agg(*named(**summary))
+        if self.last_batch() < 0:
+            return _with_new_marks(news, self._users.records()), self._outcomes.read("false")
+        news = materialize(news)
+        stored = self._users.records(among=broadcast_if_small(news.select("user_id")))
+        users = materialize(_with_new_marks(news, stored))
+        moved = users.where("mark_ts IS DISTINCT FROM old_mark_ts")
+        (first,) = moved.selectExpr("min(mark_ts)").first()
+        weeks = "false" if first is None else f"week >= {first // WEEK}"
+        among = broadcast_if_small(moved.select("user_id"))
+        return users, self._outcomes.read(weeks, before=batch).join(among, "user_id", "left_semi")
+
+
+def _with_new_marks(news: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows of a batch's users, with its marks and spend taken in."""
-    news = mentions.groupBy("user_id").agg(
-        *named(**{f"new_{name}": summary for name, summary in EXPOSURE_SUMMARY.items()})
-    )
     first_marks = {name: f"least({name}, new_{name})" for name in _FIRST_MARKS}
     moved = " OR ".join(f"{name} IS DISTINCT FROM {first}" for name, first in first_marks.items())
     return (
@@ -142,42 +165,37 @@ def _with_new_marks(mentions: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_weeks(ledger: UserLedger, exposures: DataFrame, outcomes: DataFrame) -> list[date]:
-    """Merge each week of file days that follows the last one merged; return their Mondays.
+    """Merge the daily files that the ledger lacks, week by week; return those weeks' Mondays.
 
-    Weeks run from Monday to Sunday and are merged once, so pass only weeks that are complete.
-    However many are due, the logs are read once, condensed and filed by week.
+    Weeks run from Monday to Sunday. A file is merged once, so it must be complete, but a week need
+    not be. However many weeks are due, the logs' rows are read once, condensed and filed by week.
     """
     spark = exposures.sparkSession
-    batch = f"datediff({week_start('file_day')}, {literal(_DAY_ZERO)})"
-    is_due = f"{batch} > {ledger.last_batch()}"
-    purchases = outcomes.where(is_due).selectExpr(f"{batch} AS batch", *_OUTCOME_COLUMNS)
+    exposures = exposures.where(f"{IS_MARK} OR {IS_SPEND}").selectExpr("*", "false AS is_outcome")
+    outcomes = outcomes.selectExpr("*", "true AS is_outcome")
+    due = ledger.schedule(exposures.select(*_FILE).union(outcomes.select(*_FILE)))
+    numbers = sorted(row.batch for row in collect_small(due.select("batch").distinct(), "weeks"))
+    due = broadcast_if_small(due)
+    purchases = outcomes.join(due, _FILE).select("batch", *_OUTCOME_COLUMNS)
     condensed = (
-        exposures.where(f"{is_due} AND ({IS_MARK} OR {IS_SPEND})")
-        .groupBy(*named(batch=batch), "user_id", "event_type", "is_test")
+        exposures.join(due, _FILE)
+        .groupBy("batch", "user_id", "event_type", "is_test")
         .agg(*named(ts="min(ts)", cost_micros="sum(cost_micros)"))
         .unionByName(purchases, allowMissingColumns=True)
     )
     folder = f"{scratch_folder(spark, 'weeks')}/rows"
     condensed.write.partitionBy("batch").parquet(folder)
 
-    reader = spark.read.schema(condensed.drop("batch").schema)
-    weeks = FileSystem(spark, folder).find(folder, "batch=*")
-    numbers = sorted(int(week.removeprefix("batch=")) for week in weeks)
-    hot = HotKeys.find(reader.parquet(literal_path(folder)).where(_IS_OUTCOME), "user_id")
+    weeks = spark.read.schema(condensed.schema).parquet(literal_path(folder))
+    hot = HotKeys.find(weeks.where(_IS_OUTCOME), "user_id")
     for number in numbers:
-        rows = reader.parquet(literal_path(f"{folder}/batch={number}"))
+        rows = weeks.where(f"batch = {number}")
         ledger.merge(number, rows, rows.where(_IS_OUTCOME), hot)
-    return [_DAY_ZERO + timedelta(days=number) for number in numbers]
+    return [_DAY_ZERO + timedelta(days=number // _BATCHES_PER_WEEK) for number in numbers]
 
 
 def weekly_users(ledger: UserLedger) -> DataFrame:
     """The enrolled users of a ledger kept by ``merge_weeks``, with their batches as weeks."""
-    return (
-        ledger.users()
-        .where("mark_ts IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"date_add({literal(_DAY_ZERO)}, int(added_in)) AS added_week",
-            f"date_add({literal(_DAY_ZERO)}, int(changed_in)) AS changed_week",
-        )
-    )
+    monday = f"date_add({literal(_DAY_ZERO)}, int({{}} DIV {_BATCHES_PER_WEEK}))".format
+    weeks = named(added_week=monday("added_in"), changed_week=monday("changed_in"))
+    return ledger.users().where("mark_ts IS NOT NULL").select("*", *weeks)

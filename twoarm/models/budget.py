@@ -1,9 +1,7 @@
 """Propose a better split of the same budget between campaigns.
 
-A campaign's incremental revenue is taken to grow as ``spend ** elasticity``, so each further
-unit earns less. The elasticity is common to all campaigns and is learned from how the lift per
-user varies with the spend per user between a campaign's weekly enrolment cohorts. Spend was not
-randomised between cohorts, so a proposal is a hypothesis for the next test, and moves are limited.
+Budget moves to where its last unit earns most, by the curves that ``response`` learns. Moves are
+limited, since a curve says little about amounts far from those that were tried.
 """
 
 import math
@@ -13,43 +11,61 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import collect_small, named, sums
 from twoarm.functions.literals import array_of, literal
-from twoarm.functions.money import in_units
-from twoarm.functions.times import utc_date, week_start
-from twoarm.models.shrinkage import posterior_mean, posterior_spread, shrink
-from twoarm.operators.metrics import HAS_BOTH_ARMS, TOTALS, arm_totals, incremental
-from twoarm.operators.segments import campaign_outcomes
+from twoarm.functions.money import in_units, total_micros
+from twoarm.models.response import fit_responses, holdout_cells, trial_cells, trial_devices
+from twoarm.models.shrinkage import posterior_spread, shrink
+from twoarm.operators.cleaning import IS_SPEND
+from twoarm.operators.enrolment import first_marks, without_users
 from twoarm.scratch import materialize
 
-_ELASTICITIES = np.linspace(0.1, 0.9, 17)
 _LEVELS_PER_PASS = 64
 _LEVEL_PASSES = 3
 
 
 def reallocate_budget(
-    exposures: DataFrame, outcomes: DataFrame, max_change: float = 2.0
+    exposures: DataFrame, outcomes: DataFrame, max_change: float = 2.0, follow_up_days: int = 7
 ) -> DataFrame:
-    """One row per campaign with spend: its return, and its current and proposed budget.
+    """``propose_budget`` from a holdout test, for the spend that the report counts.
+
+    Spend per user differs between a campaign's cohorts but was not drawn at random, so the proposal
+    is a hypothesis for the next test.
+    """
+    touches = exposures.where(f"{IS_SPEND} AND campaign_id IS NOT NULL")
+    counted = without_users(touches, first_marks(exposures).where("contaminated"))
+    spend = counted.groupBy("campaign_id").agg(*named(spend=in_units(total_micros("cost_micros"))))
+    return propose_budget(spend, holdout_cells(exposures, outcomes, follow_up_days), max_change)
+
+
+def reallocate_trial_budget(
+    trials: DataFrame, purchases: DataFrame, max_change: float = 2.0
+) -> DataFrame:
+    """``propose_budget`` from trials in which each device's spend was drawn at random."""
+    devices = materialize(trial_devices(trials))
+    spend = devices.groupBy("campaign_id").agg(*sums("spend"))
+    return propose_budget(spend, trial_cells(devices, purchases), max_change)
+
+
+def propose_budget(spend: DataFrame, cells: DataFrame, max_change: float) -> DataFrame:
+    """One row per campaign with ``spend``: its response, and its current and proposed budget.
 
     ``expected_iroas`` is the observed return pulled towards the common one, lest budget chase
     noise. No budget is multiplied or divided by more than ``max_change``, and a campaign whose
     return cannot be measured keeps its own. The proposed budgets add up to the current ones.
     """
-    cohorts = materialize(_cohort_totals(exposures, outcomes))
-    noise = _revenue_variance(cohorts)
-    elasticity = learn_elasticity(_returns(cohorts, noise).where("is_measured"))
-
-    returns = _returns(cohorts.groupBy("campaign_id").agg(*sums(*TOTALS)), noise)
-    shrunk = shrink(returns.where("is_measured"), posterior_spread)
+    funded = spend.where("spend > 0")
+    campaigns = materialize(funded.join(fit_responses(cells), "campaign_id", "left"))
+    shrunk = shrink(campaigns.where("estimate IS NOT NULL"), posterior_spread)
     expected = shrunk.selectExpr("*", "greatest(shrunk, 0D) AS expected_iroas")
     return (
-        split_budget(expected, elasticity, max_change)
-        .unionByName(returns.where("NOT is_measured"), allowMissingColumns=True)
+        split_budget(expected, max_change)
+        .unionByName(campaigns.where("estimate IS NULL"), allowMissingColumns=True)
         .selectExpr(
             "campaign_id",
             "spend AS current_spend",
             "estimate AS observed_iroas",
             "expected_iroas",
-            f"{literal(elasticity)} AS elasticity",
+            "elasticity",
+            "elasticity_error",
             "spend * coalesce(factor, 1) AS proposed_spend",
             "spend * expected_iroas AS current_incremental_revenue",
             "current_incremental_revenue * pow(factor, elasticity) AS proposed_incremental_revenue",
@@ -57,38 +73,20 @@ def reallocate_budget(
     )
 
 
-def learn_elasticity(cohorts: DataFrame) -> float:
-    """The posterior mean of the elasticity under a flat prior, which is 0.5 without evidence.
-
-    ``cohorts`` has ``campaign_id``, ``spend_per_user``, and the ``estimate`` and ``variance`` of
-    the return on spend. For each candidate, every campaign's own level is fitted by least squares.
-    """
-    shape = "pow(spend_per_user, elasticity - 1)"
-    explained = f"pow(sum(estimate * {shape} / variance), 2) / sum(pow({shape}, 2) / variance)"
-    likelihoods = (
-        cohorts.selectExpr("*", f"explode({array_of(_ELASTICITIES, 'double')}) AS elasticity")
-        .groupBy("elasticity", "campaign_id")
-        .agg(*named(explained=explained))
-        .groupBy("elasticity")
-        .agg(*named(log_likelihood="sum(explained) / 2"))
-    )
-    return posterior_mean(likelihoods, default=float(_ELASTICITIES.mean()))
-
-
-def split_budget(campaigns: DataFrame, elasticity: float, max_change: float) -> DataFrame:
-    """Add the ``factor`` on each ``spend`` that maximises revenue, given each ``expected_iroas``.
+def split_budget(campaigns: DataFrame, max_change: float) -> DataFrame:
+    """Add the ``factor`` on each ``spend`` that earns most by ``expected_iroas`` and ``elasticity``.
 
     At the optimum, all campaigns not held by a limit earn the same on their last unit of spend.
-    That common level is found by narrowing a grid until the budgets add up.
+    The log of that common level is found by narrowing a grid until the budgets add up.
     """
     if max_change <= 1:
         raise ValueError("max_change must be greater than 1")
     limit = math.log(max_change)
-    # The log of a campaign's factor is its merit less the level, within the limits.
-    merit = f"ln(greatest(expected_iroas, 1e-9)) / {literal(1 - elasticity)}"
+    merit = "ln(greatest(expected_iroas * elasticity, 1e-9))"
 
     def factor_at(level: str) -> str:
-        return f"exp(least(greatest({merit} - {level}, {literal(-limit)}), {literal(limit)}))"
+        growth = f"({merit} - {level}) / (1 - elasticity)"
+        return f"exp(least(greatest({growth}, {literal(-limit)}), {literal(limit)}))"
 
     extent = campaigns.selectExpr("sum(spend)", f"min({merit})", f"max({merit})")
     budget, least, most = extent.first()

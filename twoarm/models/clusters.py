@@ -13,7 +13,6 @@ from twoarm.operators.enrolment import enrolled_users
 from twoarm.operators.metrics import per_arm
 from twoarm.scratch import materialize
 
-_MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -46,26 +45,27 @@ def behaviour_clusters(
     )
 
 
-def k_means(rows: DataFrame, axes: Sequence[str], start: str) -> str:
+def k_means(rows: DataFrame, axes: Sequence[str], start: str, max_passes: int = 1000) -> str:
     """Improve the grouping ``start`` by Lloyd's algorithm; return the new one as an expression.
 
     Equal points are merged and weighted first. Starting from a given grouping, not from random
-    centres, makes the result repeatable and never worse than that grouping.
+    centres, makes the result repeatable and never worse than that grouping. Clusters that have
+    not settled after ``max_passes`` are an ArithmeticError.
     """
     points = materialize(rows.groupBy(*axes).agg(*named(weight="count(*)")))
     centre = f"array({', '.join(f'sum({axis} * weight) / sum(weight)' for axis in axes)})"
     summary = named(centre=centre, size="sum(weight)", joined="sum(if(stayed, 0, weight))")
     previous, current = "NULL", start
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         grouped = points.select("*", *named(cluster=current, stayed=f"cluster <=> {previous}"))
         groups = collect_small(grouped.groupBy("cluster").agg(*summary), "clusters")
         if not groups:
-            break
+            return current
         # Whoever has just moved was not nearest to their own centre in the previous grouping.
         if sum(g.joined for g in groups) <= _SETTLED_SHARE * sum(g.size for g in groups):
             return previous
         previous, current = current, _nearest({g.cluster: g.centre for g in groups}, axes)
-    return current
+    raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
 
 
 def _nearest(centres: Mapping[int, Sequence[float]], axes: Sequence[str]) -> str:

@@ -95,6 +95,8 @@ class ConversionModel:
             penalties += [_INTERCEPT_PENALTY] + [_SHIFT_PENALTY] * (len(terms) - 1)
         held_in = [f"fold <> {fold}" for fold in range(FOLDS)]
         fits = fit_logistic(histories, "converted", features, held_in, penalties, _LAST_STEP)
+        if not all(fit.settled for fit in fits):
+            raise ArithmeticError("the conversion model did not settle")
 
         coefficients = {}
         for fold, fit in enumerate(fits):
@@ -176,7 +178,10 @@ def gain_curve(scores: DataFrame) -> DataFrame:
 def adjusted_odds_ratios(
     exposures: DataFrame, events: DataFrame, revenue_event: str = PURCHASE
 ) -> DataFrame:
-    """How much ads raise the odds of converting when activity before enrolment is held constant."""
+    """How much ads raise the odds of converting when activity before enrolment is held constant.
+
+    The estimates are null if the fit does not settle, as when a term separates the converters.
+    """
     prior, purchase = in_days_before_mark(), is_event(revenue_event)
     measures = {
         "converted": f"count_if({AFTER_MARK} AND {purchase}) > 0",
@@ -193,7 +198,7 @@ def adjusted_odds_ratios(
     }
     (fit,) = fit_logistic(alike, "converted", list(terms.values()), weights=["users"])
     estimates = zip(terms, fit.coefficients, fit.std_errors, strict=True)
-    if not fit.weight:
+    if not (fit.weight and fit.settled):
         estimates = ((term, None, None) for term in terms)
     schema = "term string, coefficient double, std_error double"
     return local_frame(alike.sparkSession, estimates, schema).selectExpr(

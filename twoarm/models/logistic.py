@@ -4,7 +4,6 @@ Fitting the folds one after another would read the users once per fold and itera
 task adds up each model's gradient and information matrix, and only those sums are collected.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,19 +13,21 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import named
 
-logger = logging.getLogger(__name__)
-
 _MAX_PASSES = 40
 _STEP_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """The estimates of one model, and the total weight of the rows that it learned from."""
+    """The estimates of one model, and the total weight of the rows that it learned from.
+
+    A fit that has not ``settled`` is no estimate; its outcome may be perfectly separable.
+    """
 
     coefficients: np.ndarray
     std_errors: np.ndarray
     weight: float
+    settled: bool
 
 
 def fit_logistic(
@@ -62,10 +63,9 @@ def fit_logistic(
         step = np.where(better[:, None], newton_step, step / 2)
         if np.abs(step).max() < tolerance:
             break
-    else:
-        logger.warning("The logistic fit has not settled; the outcome may be perfectly separable")
     std_errors = np.sqrt(np.einsum("mii->mi", covariance).clip(0))
-    return [LogisticFit(*model) for model in zip(best + step, std_errors, weight, strict=True)]
+    settled = (np.abs(step).max(axis=1) < tolerance).tolist()
+    return list(map(LogisticFit, best + step, std_errors, weight, settled))
 
 
 def _sums(table: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -14,6 +14,7 @@ from twoarm.frames import broadcast_if_small, named
 from twoarm.functions.hashing import absorb_digest, absorb_salt, digest_as_longs, unit_score
 from twoarm.functions.literals import literal
 from twoarm.functions.times import DAY
+from twoarm.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -121,3 +122,22 @@ def assign_by_setting(members: DataFrame, settings: DataFrame) -> DataFrame:
         f"{score_under('salt')} AS score",
         f"{arm_of('score', 'control_share')} AS arm",
     )
+
+
+def suppressed_devices(members: DataFrame, settings: DataFrame, start: date) -> DataFrame:
+    """Per audience, its test members whom another audience holds out from ``start`` on.
+
+    Ads shown to them would spoil that holdout. Each audience is judged by its latest valid setting
+    up to ``start``. ``control_audiences`` counts those that hold the device out, and
+    ``held_out_by`` is the first of them by name.
+    """
+    begun = valid_settings(settings).where(f"valid_from <= {literal(start)}")
+    latest = named(latest="max(struct(valid_from, setting_id, control_share, salt))")
+    in_force = begun.groupBy("audience").agg(*latest).select("audience", "latest.*")
+    is_test = f"{score_under('salt')} > control_share AS is_test"
+    governed = distinct_members(members).join(broadcast_if_small(in_force), "audience")
+    arms = materialize(governed.selectExpr("audience", "user_id", is_test))
+    holders = named(control_audiences="count(*)", held_out_by="min(audience)")
+    held_out = arms.where("NOT is_test").groupBy("user_id").agg(*holders)
+    suppressed = arms.where("is_test").join(held_out, "user_id")
+    return suppressed.select("audience", "user_id", "control_audiences", "held_out_by")

@@ -24,6 +24,8 @@ EXPOSURE_SCHEMA = """audience string, file_day date, ts bigint, user_id string,
     is_test boolean, campaign_id bigint, cost_micros bigint, event_type string"""
 OUTCOME_SCHEMA = """audience string, file_day date, ts bigint, user_id string, user_key bigint,
     revenue_micros bigint, upstream_deduped boolean"""
+RAW_MONEY_COLUMNS = {EXPOSURE_LOG: "cost_eur", OUTCOME_LOG: "revenue_eur"}
+MONEY_COLUMNS = {EXPOSURE_LOG: "cost_micros", OUTCOME_LOG: "revenue_micros"}
 
 # What a cleaned exposure row can mean: an enrolment, a paid touch, or a touch that counts as spend.
 IS_MARK = "event_type = 'mark'"

@@ -10,12 +10,11 @@ from twoarm.frames import collect_small, local_frame, named
 from twoarm.operators.metrics import DEFAULT_ALPHA, HAS_BOTH_ARMS, lift_metrics
 from twoarm.operators.segments import Segments, segment_totals
 from twoarm.operators.skew import HotKeys
-from twoarm.scratch import materialize
+from twoarm.scratch import materialize, scratch_folder
+from twoarm.sources.batch_tables import WHOLE, BatchFolders
 
 logger = logging.getLogger(__name__)
 
-_NAMES_PER_WARNING = 20
-
 
 def lift_report(
     exposures: DataFrame,
@@ -27,6 +26,7 @@ def lift_report(
     alpha: float | str = DEFAULT_ALPHA,
     scope: Sequence[str] = (),
     hot: HotKeys | None = None,
+    unmeasured_root: str | None = None,
 ) -> DataFrame:
     """Measure the lift from cleaned exposures and revenue events.
 
@@ -46,11 +46,12 @@ def lift_report(
         scope: Columns of both logs that separate independent reports. The options above may
             then be SQL expressions over them, to differ from report to report.
         hot: The flooding users of ``outcomes``, if already known.
+        unmeasured_root: Where to list the segments that lack an arm, by default a scratch folder.
     """
     totals = materialize(
         segment_totals(exposures, outcomes, segments or Segments(), remove_contaminated, scope, hot)
     )
-    rows = _reportable_segments(totals, scope)
+    rows = _reportable_segments(totals, scope, unmeasured_root)
     keys = [*scope, "segment_kind", "segment", "campaign_id", "hypotheses"]
     return lift_metrics(rows, keys, use_converters=use_converters, alpha=alpha)
 
@@ -61,7 +62,9 @@ def campaign_report(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     return report.where("segment_kind = 'campaign'").drop("segment_kind")
 
 
-def _reportable_segments(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _reportable_segments(
+    totals: DataFrame, scope: Sequence[str], unmeasured_root: str | None
+) -> DataFrame:
     """The segments of every scope whose total has both arms, with the size of their family."""
     family = [*scope, "segment_kind"]
     summary = totals.groupBy(*family).agg(
@@ -81,7 +84,9 @@ def _reportable_segments(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
     # Collecting the families has shown that they are few enough to broadcast.
     sizes = F.broadcast(local_frame(totals.sparkSession, reported, summary.schema.toDDL()))
     rows = totals.where("segment IS NOT NULL").join(sizes.select(*family, "hypotheses"), family)
-    _warn_of_lacking_arms(rows, sum(row.lacking for row in reported), scope)
+    if lacking := sum(row.lacking for row in reported):
+        unmeasured = rows.where(f"NOT {HAS_BOTH_ARMS}").select(*family, "segment")
+        _warn_of_lacking_arms(unmeasured, lacking, unmeasured_root)
     return rows
 
 
@@ -101,14 +106,11 @@ def _log_totals(totals: Sequence[Row], scope: Sequence[str]) -> None:
             logger.warning("The test or the control arm is empty: no report%s", place)
 
 
-def _warn_of_lacking_arms(rows: DataFrame, lacking: int, scope: Sequence[str]) -> None:
-    if lacking:
-        some = rows.where(f"NOT {HAS_BOTH_ARMS}").take(_NAMES_PER_WARNING)
-        logger.warning(
-            "%d segments lack test or control users and have no metrics, among them %s",
-            lacking,
-            ", ".join(f"{row.segment_kind} {row.segment!r}{_place(row, scope)}" for row in some),
-        )
+def _warn_of_lacking_arms(segments: DataFrame, count: int, root: str | None) -> None:
+    spark = segments.sparkSession
+    lists = BatchFolders(spark, root or scratch_folder(spark, "unmeasured"))
+    path = lists.save(lists.last_number() + 1, WHOLE, segments.write)
+    logger.warning("%d segments lack test or control users and have no metrics: see %s", count, path)
 
 
 def _place(row: Row, scope: Sequence[str]) -> str:

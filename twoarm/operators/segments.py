@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twoarm.frames import broadcast_if_small, local_frame, named, sums
+from twoarm.frames import is_small, local_frame, named, sums
 from twoarm.functions.money import total_micros
 from twoarm.operators.cleaning import IS_MARK
 from twoarm.operators.conversions import with_conversions
@@ -54,9 +55,14 @@ class Segments:
 
     @classmethod
     def of(
-        cls, spark: SparkSession, groups: Mapping[str, Sequence[int]], per_campaign: bool = False
+        cls,
+        spark: SparkSession,
+        groups: Mapping[str, Sequence[int]] | DataFrame,
+        per_campaign: bool = False,
     ) -> "Segments":
-        """Build from lists of campaign ids by group name."""
+        """Build from lists of campaign ids by group name, or from a table of group entries."""
+        if isinstance(groups, DataFrame):
+            return cls(groups, per_campaign)
         entries = local_frame(spark, group_entries(groups), GROUP_SCHEMA) if groups else None
         return cls(entries, per_campaign)
 
@@ -79,7 +85,10 @@ class Segments:
             listings = self.groups.groupBy(*scope, "campaign_id").agg(
                 *named(in_groups=f"collect_set({_segment('group', name='group_name')})")
             )
-            rows = rows.join(broadcast_if_small(listings), [*scope, "campaign_id"], "left")
+            # A listing grows with the groups that name its campaign, so the entries are counted.
+            if is_small(self.groups):
+                listings = F.broadcast(listings)
+            rows = rows.join(listings, [*scope, "campaign_id"], "left")
             lists.append("coalesce(in_groups, array())")
         segments = f"inline(concat({', '.join(lists)}))"
         return rows.selectExpr("* EXCEPT (campaign_id)", segments).drop("in_groups")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from twoarm.analysis import assignment_checks
 from twoarm.operators import assignment
 from twoarm.scratch import scratch_folder
-from twoarm.sources.exports import read_arm_lists, write_arm_lists
+from twoarm.sources import exports
 from twoarm.sources.tables import Tables
 
 CONTROL_SHARE = 0.2
 RESHUFFLE_DATE = date(2020, 10, 25)
+NEXT_TEST_START = date(2020, 10, 15)
 
 
 def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,18 @@ def export_arm_user_lists(
 ) -> DataFrame:
     """Export the distinct test and control ids of each audience and day, and read them back."""
     root = work_dir or scratch_folder(spark, "lists")
-    write_arm_lists(Tables(spark, data_dir).exposures(), root)
-    return read_arm_lists(spark, root)
+    exports.write_arm_lists(Tables(spark, data_dir).exposures(), root)
+    return exports.read_arm_lists(spark, root)
+
+
+def export_suppression_lists(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, start: date = NEXT_TEST_START
+) -> DataFrame:
+    """Export per audience the test devices that another audience holds out, and read them back."""
+    root = work_dir or scratch_folder(spark, "lists")
+    suppressed = assignment.suppressed_devices(*_members_and_settings(spark, data_dir), start)
+    exports.write_suppression_lists(suppressed, root)
+    return exports.read_suppression_lists(spark, root)
 
 
 def _members_and_settings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

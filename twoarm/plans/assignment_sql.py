@@ -75,3 +75,12 @@ SAMPLE_RATIO_CHECK = f"""
 
 EXPORT_ARM_USER_LISTS = f"""
     SELECT DISTINCT audience, file_day, {ARM} AS arm, user_id FROM {EXPOSURES}"""
+
+EXPORT_SUPPRESSION_LISTS = f"""
+    WITH arms AS MATERIALIZED (
+        FROM ({ASSIGN_ARMS_BY_SETTING}) WHERE setting_id IN (
+            SELECT DISTINCT ON (audience) setting_id FROM {_SETTINGS}
+            WHERE valid_from <= '2020-10-15' ORDER BY valid_from DESC, setting_id DESC))
+    SELECT t.audience, user_id, count(*) AS control_audiences, min(c.audience) AS held_out_by
+    FROM arms t JOIN arms c USING (user_id) WHERE t.arm = 'test' AND c.arm = 'control'
+    GROUP BY ALL"""

@@ -5,46 +5,54 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twoarm.frames import in_parallel
+from twoarm.functions.literals import is_in
+from twoarm.jobs import erasure
 from twoarm.jobs.ingestion import DAY_KEYS, LogStore
-from twoarm.jobs.quarantine import quarantine
-from twoarm.jobs.upgrade import upgrade_store
+from twoarm.jobs.quarantine import audit_records, quarantine
+from twoarm.jobs.reconciliation import reconcile_outcomes
+from twoarm.jobs.upgrade import adopt_days, combine_layouts, upgrade_store
 from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG, PURCHASE, clean_events
 from twoarm.operators.dedup import collapse_repeats, drop_close_repeats
 from twoarm.operators.enrolment import of_marked_users
 from twoarm.scratch import scratch_folder
 from twoarm.settings import DayRange
-from twoarm.sources.daily_files import RawLogs
+from twoarm.sources.daily_files import DailyFile, RawLogs
+from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.tables import Tables
 
 TEST_PERIOD = DayRange(date(2020, 9, 1), date(2020, 9, 28))
 FIRST_RUN_AT = datetime(2020, 9, 15, tzinfo=UTC)
+ERASED_AUDIENCE = "dormant_90d"
 
 
 def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the latest raw exposure files, typed but not validated, for inspection."""
-    archive = Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG)
-    logs = RawLogs(spark, scratch_folder(spark, "files"))
-    files = archive.lay_out(archive.latest(), logs.root)
+    logs, files = _latest_files(spark, Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG))
     return logs.read(EXPOSURE_LOG, files).selectExpr(
         "audience", "file_day", "unix_seconds(ts) AS ts", "* EXCEPT (audience, file_day, ts)"
     )
 
 
 def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times, amounts, campaigns and flags in the latest raw files that cannot be read."""
-    archive = Tables(spark, data_dir).deliveries()
-    logs = RawLogs(spark, scratch_folder(spark, "files"))
-    files = archive.lay_out(archive.latest(), logs.root)
+    """The records, times, amounts, campaigns and flags in the latest raw files that cannot be read."""
+    logs, files = _latest_files(spark, Tables(spark, data_dir).deliveries())
     first, second = (logs.unreadable_fields(log_name, files) for log_name in LOG_NAMES)
     return first.union(second)
 
 
+def audit_raw_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Account for every record of the latest raw files by verdict, and set the unusable aside."""
+    logs, files = _latest_files(spark, Tables(spark, data_dir).deliveries())
+    return audit_records(logs, files, work_dir or scratch_folder(spark, "quarantine"))
+
+
 def ingest_exposure_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Parse the latest raw exposure files, whatever their headers, into the cleaned store."""
     store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
-    store.ingest_deliveries(Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG))
+    store.ingest_deliveries(Tables(spark, data_dir).deliveries().of_log(EXPOSURE_LOG), refresh=True)
     return store.exposures.read()
 
 
@@ -53,7 +61,7 @@ def ingest_outcome_files(
 ) -> DataFrame:
     """Parse the latest raw app-event files and store their purchases, typed and cleaned."""
     store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
-    store.ingest_deliveries(Tables(spark, data_dir).deliveries().of_log(OUTCOME_LOG))
+    store.ingest_deliveries(Tables(spark, data_dir).deliveries().of_log(OUTCOME_LOG), refresh=True)
     return store.outcomes.read()
 
 
@@ -130,10 +138,38 @@ def upgrade_stored_days(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the stored exposure days of both layouts into one store with the compact schema."""
-    stored = Tables(spark, data_dir).stored_exposures()
+    stored = Tables(spark, data_dir).stored(EXPOSURE_LOG)
     return upgrade_store(stored, work_dir or scratch_folder(spark, "store"))
 
 
+def upgrade_stored_outcomes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the stored outcome days of all four layouts into the store, in the compact schema."""
+    stored = Tables(spark, data_dir).stored(OUTCOME_LOG)
+    return upgrade_store(stored, work_dir or scratch_folder(spark, "store"), OUTCOME_LOG)
+
+
+def reconcile_stored_outcomes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Compare every stored outcome day with the log, and store the rows in which they differ."""
+    tables = Tables(spark, data_dir)
+    stored = combine_layouts(tables.stored(OUTCOME_LOG), OUTCOME_LOG)
+    root = work_dir or scratch_folder(spark, "unpaired")
+    return reconcile_outcomes(stored, tables.read(OUTCOME_LOG), root)
+
+
+def erase_devices(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, audience: str = ERASED_AUDIENCE
+) -> DataFrame:
+    """Erase one audience's listed devices from all upgraded days; account for each day's rows."""
+    tables, root = Tables(spark, data_dir), work_dir or scratch_folder(spark, "store")
+    in_parallel(spark, lambda name: adopt_days(tables.stored(name), root, name), LOG_NAMES)
+    listed = tables.read("audience_members").where(is_in("audience", [audience]))
+    return erasure.erase_devices(root, listed).days
+
+
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -152,6 +188,12 @@ def dedup_outcomes_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_repeats(Tables(spark, data_dir).purchases(), ["user_id"])
 
 
+def _latest_files(spark: SparkSession, archive: DeliveryArchive) -> tuple[RawLogs, list[DailyFile]]:
+    logs, files = RawLogs(spark, scratch_folder(spark, "files")), archive.latest()
+    archive.lay_out(files, logs.root)
+    return logs, files
+
+
 def _ingest_twice(
     spark: SparkSession, data_dir: str, work_dir: str | None, refresh: bool
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from twoarm.plans.shared_sql import (
     MARKS,
     PURCHASES,
     deliveries,
+    field_text,
     file_exposures,
     file_purchases,
     file_records,
@@ -35,6 +36,25 @@ UNREADABLE_FIELDS = f"""
             THEN {integer_from_text("text")} IS NULL END
     GROUP BY ALL"""
 
+
+def _judged_records(log_name: str, money: str, has_arm: str) -> str:
+    return f"""
+        SELECT '{log_name}' AS log_name, audience, file_day,
+               CASE WHEN is_malformed THEN 'malformed'
+                    WHEN ({has_arm}) IS NOT TRUE THEN 'bad_arm'
+                    WHEN length({field_text("user_id")}) IS DISTINCT FROM 36 THEN 'bad_user_id'
+                    WHEN {seconds_from_text(field_text("ts"))} IS NULL THEN 'no_time'
+                    ELSE 'valid' END AS verdict,
+               count(*) AS records,
+               coalesce(sum({integer_from_text(field_text(money))}), 0)::BIGINT AS micros
+        FROM {file_records(deliveries(), log_name, skipped="''")} GROUP BY ALL"""
+
+
+_HAS_ARM = f"{field_text('ab_test_group')} IN ('test', 'control')"
+
+AUDIT_RAW_RECORDS = f"""{_judged_records("marks_and_spend", "cost_eur", _HAS_ARM)}
+    UNION ALL {_judged_records("attributions", "revenue_eur", "true")}"""
+
 INGEST_EXPOSURE_FILES = f"""
     SELECT {_EXPOSURE_COLUMNS} FROM {with_user_key(file_exposures(deliveries()))}"""
 
@@ -94,6 +114,59 @@ UPGRADE_STORED_DAYS = f"""
     SELECT audience, file_day, ts, user_hash, ab_test_group, campaign_id, cost_eur, event_type
     FROM stored_marks"""
 
+_OLD_OUTCOMES = "(FROM stored_outcomes_old UNION ALL BY NAME FROM stored_outcomes_old_noflag)"
+
+UPGRADE_STORED_OUTCOMES = f"""
+    SELECT audience, file_day, revenue_event, {seconds_from_text("ts")} AS ts, user_key,
+           revenue_eur AS revenue_micros, appsflyer_deduplicated IS TRUE AS upstream_deduped
+    FROM {with_user_key(_OLD_OUTCOMES)}
+    UNION ALL
+    SELECT audience, file_day, revenue_event, ts, user_hash, revenue_eur,
+           appsflyer_deduplicated IS TRUE
+    FROM (FROM stored_outcomes UNION ALL BY NAME FROM stored_outcomes_noflag)"""
+
+_SAME_ROW = "audience, file_day, revenue_event, ts, user_key, revenue_micros, upstream_deduped"
+
+RECONCILE_STORED_OUTCOMES = f"""
+    WITH upgraded AS MATERIALIZED ({UPGRADE_STORED_OUTCOMES}),
+    stored AS (FROM upgraded WHERE ts IS NOT NULL AND user_key IS NOT NULL),
+    source AS MATERIALIZED (
+        SELECT {_SAME_ROW}
+        FROM (SELECT *, partner_event AS revenue_event FROM {with_user_key(EVENTS)})),
+    entries AS (
+        SELECT 'stored' AS kind, * FROM stored
+        UNION ALL SELECT 'source', * FROM source
+        UNION ALL SELECT 'missing', * FROM (FROM source EXCEPT ALL FROM stored)
+        UNION ALL SELECT 'surplus', * FROM (FROM stored EXCEPT ALL FROM source))
+    SELECT audience, file_day, revenue_event,
+           CASE WHEN (audience, file_day) NOT IN (SELECT (audience, file_day) FROM attributions)
+                    THEN 'no_source'
+                WHEN bool_or(kind IN ('missing', 'surplus')) THEN 'stale' ELSE 'current' END status,
+           count(*) FILTER (kind = 'stored') AS stored_rows,
+           count(*) FILTER (kind = 'source') AS source_rows,
+           count(*) FILTER (kind = 'missing') AS missing_rows,
+           count(*) FILTER (kind = 'surplus') AS surplus_rows,
+           coalesce(sum(revenue_micros * CASE kind WHEN 'source' THEN 1 WHEN 'stored' THEN -1 END),
+                    0)::BIGINT AS gap_micros
+    FROM (SELECT DISTINCT audience, file_day, revenue_event FROM upgraded)
+    LEFT JOIN entries USING (audience, file_day, revenue_event)
+    GROUP BY audience, file_day, revenue_event"""
+
+_TO_ERASE = "(FROM audience_members WHERE audience = 'dormant_90d' AND user_id IS NOT NULL)"
+
+ERASE_DEVICES = f"""
+    SELECT log_name, audience, file_day, count(*) FILTER (goes) AS erased_rows,
+           count(DISTINCT user_key) FILTER (goes) AS erased_users,
+           count(*) FILTER (NOT goes) AS kept_rows,
+           coalesce(sum(micros) FILTER (NOT goes), 0)::BIGINT AS kept_micros
+    FROM (SELECT *, (user_key IN (SELECT user_key FROM {with_user_key(_TO_ERASE)})) IS TRUE AS goes
+          FROM (SELECT 'marks_and_spend' AS log_name, audience, file_day, user_key,
+                       cost_micros AS micros
+                FROM ({UPGRADE_STORED_DAYS})
+                UNION ALL SELECT 'attributions', audience, file_day, user_key, revenue_micros
+                FROM ({UPGRADE_STORED_OUTCOMES})))
+    GROUP BY ALL"""
+
 QUARANTINE_INVALID_ROWS = """
     SELECT log_name, audience, file_day,
            CASE WHEN NOT has_arm THEN 'bad_arm'

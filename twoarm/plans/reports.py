@@ -1,13 +1,17 @@
 """The lift report in all its forms. Conversions are purchases unless a run says otherwise."""
 
+from datetime import date
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.analysis.significance import with_both_p_values
-from twoarm.jobs.ingestion import LogStore
+from twoarm.frames import collect_small
 from twoarm.jobs.reporting import report_from_files, report_from_stored_days
 from twoarm.jobs.restatement import restatement
-from twoarm.jobs.runs import read_groups, read_runs, reports_for_runs
-from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, PURCHASE
+from twoarm.jobs.runs import read_runs, reports_for_runs
+from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG, PURCHASE
 from twoarm.operators.metrics import HAS_BOTH_ARMS, METRICS, TOTALS
 from twoarm.operators.report import campaign_report, lift_report
 from twoarm.operators.segments import Segments, segment_totals
@@ -18,6 +22,8 @@ from twoarm.sources.tables import Tables
 
 # The tables hold one customer's logs and do not name the customer.
 CUSTOMER = "advertiser"
+ARCHIVE_DAYS = DayRange(date(2020, 9, 3), date(2020, 9, 26))
+ARCHIVE_OUTCOME_DAYS = DayRange(date(2020, 9, 3), date(2020, 9, 30))
 
 _SEGMENT_COLUMNS = ("segment_kind", "segment", "hypotheses", *METRICS)
 
@@ -67,9 +73,13 @@ def lift_reports_for_runs(
 ) -> DataFrame:
     """Every requested report under its own settings, each also exported to a file."""
     tables = Tables(spark, data_dir)
-    runs = read_runs(tables.read("report_runs"), tables.read("campaign_groups"))
-    export_folder = work_dir or scratch_folder(spark, "reports")
-    reports = reports_for_runs(runs, tables.exposures(), tables.events(), export_folder)
+    reports = reports_for_runs(
+        read_runs(tables.read("report_runs")),
+        tables.exposures(),
+        tables.events(),
+        work_dir or scratch_folder(spark, "reports"),
+        tables.read("campaign_groups"),
+    )
     return reports.selectExpr("run_id", *_SEGMENT_COLUMNS)
 
 
@@ -78,26 +88,43 @@ def lift_report_from_files(
 ) -> DataFrame:
     """The whole measurement, from the latest raw daily files to an export of all segments."""
     tables = Tables(spark, data_dir)
-    folder = work_dir or scratch_folder(spark, "report")
-    files_root, store_root = scratch_folder(spark, "files"), f"{folder}/store"
     files = tables.deliveries().latest()
-    tables.deliveries().lay_out(LogStore(spark, store_root).pending(files), files_root)
     settings = ReportSettings(
         customer=CUSTOMER,
         audiences=[file.audience for file in files],
         days=DayRange.spanning(file.day for file in files if file.log_name == EXPOSURE_LOG),
         outcome_days=DayRange.spanning(file.day for file in files if file.log_name == OUTCOME_LOG),
-        groups=read_groups(tables.read("campaign_groups")),
+        groups=tables.read("campaign_groups"),
         per_campaign=True,
     )
-    report = report_from_files(spark, settings, files_root, store_root, f"{folder}/export")
-    return report.selectExpr(*_SEGMENT_COLUMNS)
+    return _from_deliveries(tables, settings, work_dir)
+
+
+def lift_report_from_archive(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """One exported report over old stored days and new raw files, without repeats and refunds."""
+    tables = Tables(spark, data_dir)
+    old_tables = {log_name: tables.stored(log_name) for log_name in LOG_NAMES}
+    sources = chain([tables.read("log_files")], *old_tables.values())
+    audiences = reduce(DataFrame.union, (table.select("audience") for table in sources)).distinct()
+    settings = ReportSettings(
+        customer=CUSTOMER,
+        audiences=sorted(row.audience for row in collect_small(audiences, "audiences")),
+        days=ARCHIVE_DAYS,
+        outcome_days=ARCHIVE_OUTCOME_DAYS,
+        groups=tables.read("campaign_groups"),
+        per_campaign=True,
+        deduplication="gap",
+    )
+    no_refunds = {OUTCOME_LOG: "(revenue_eur < 0) IS NOT TRUE"}
+    return _from_deliveries(tables, settings, work_dir, keep=no_refunds, old_tables=old_tables)
 
 
 def lift_report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total report from stored exposure days of both layouts, joined on hashed ids."""
     tables = Tables(spark, data_dir)
-    report = report_from_stored_days(tables.stored_exposures(), tables.purchases())
+    report = report_from_stored_days(tables.stored(EXPOSURE_LOG), tables.purchases())
     return report.selectExpr(*METRICS)
 
 
@@ -109,13 +136,13 @@ def export_report_matrix(
     bounds = tables.read(EXPOSURE_LOG).selectExpr("min(file_day)", "max(file_day)").first()
     name = exports.report_file_name(CUSTOMER, DayRange.spanning(filter(None, bounds)))
     folder = work_dir or scratch_folder(spark, "export")
-    sheets = exports.write_report(_group_report(tables), f"{folder}/{name}")
-    return exports.read_report(spark, sheets)
+    path = exports.write_report(_group_report(tables), f"{folder}/{name}")
+    return exports.read_report(spark, path)
 
 
 def report_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total and the groups laid out for reading: a row per metric and a column per segment."""
-    return exports.report_matrix(_group_report(Tables(spark, data_dir)))
+    """The total and the groups as a row per metric and segment, in the order of a sheet."""
+    return exports.report_cells(_group_report(Tables(spark, data_dir)))
 
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +150,15 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement(Tables(spark, data_dir).deliveries(), PURCHASE)
 
 
+def _from_deliveries(
+    tables: Tables, settings: ReportSettings, work_dir: str | None, **options
+) -> DataFrame:
+    folder = work_dir or scratch_folder(tables.spark, "report")
+    places = tables.deliveries(), f"{folder}/store", f"{folder}/export"
+    report = report_from_files(tables.spark, settings, *places, refresh=True, **options)
+    return report.selectExpr(*_SEGMENT_COLUMNS)
+
+
 def _group_report(tables: Tables) -> DataFrame:
     groups = Segments(tables.read("campaign_groups"))
     return lift_report(tables.exposures(), tables.purchases(), groups)

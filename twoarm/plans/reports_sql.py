@@ -2,7 +2,7 @@
 
 from twoarm.operators.metrics import METRICS
 from twoarm.plans.hashes_sql import with_user_key
-from twoarm.plans.loading_sql import UPGRADE_STORED_DAYS
+from twoarm.plans.loading_sql import UPGRADE_STORED_DAYS, UPGRADE_STORED_OUTCOMES
 from twoarm.plans.shared_sql import (
     EVENTS,
     EXPOSURES,
@@ -87,6 +87,28 @@ LIFT_REPORTS_FOR_RUNS = f"FROM {segment_reports(_RUNS, _RUN_EXPOSURES, _KEPT_RUN
 LIFT_REPORT_FROM_FILES = f"""
     FROM {full_report(file_exposures(deliveries()), file_purchases(deliveries()))}"""
 
+
+def _stored_or_raw(stored: str, raw: str, last_day: str) -> str:
+    return f"""(
+        SELECT * REPLACE (user_key AS user_id)
+        FROM (FROM {stored} UNION ALL BY NAME
+              FROM {with_user_key(raw)} ANTI JOIN {stored} USING (audience, file_day))
+        WHERE ts IS NOT NULL AND user_key IS NOT NULL
+          AND file_day BETWEEN '2020-09-03' AND '{last_day}')"""
+
+
+_WITHOUT_REFUNDS = f"(FROM {file_purchases(deliveries())} WHERE coalesce(revenue_micros, 0) >= 0)"
+
+LIFT_REPORT_FROM_ARCHIVE = f"""
+    WITH old_exposures AS MATERIALIZED ({UPGRADE_STORED_DAYS}),
+    old_purchases AS MATERIALIZED (
+        FROM ({UPGRADE_STORED_OUTCOMES}) WHERE revenue_event = 'purchase'),
+    all_exposures AS MATERIALIZED
+        {_stored_or_raw("old_exposures", file_exposures(deliveries()), "2020-09-26")},
+    pooled AS {_stored_or_raw("old_purchases", _WITHOUT_REFUNDS, "2020-09-30")},
+    all_purchases AS MATERIALIZED (FROM {with_repeat_verdicts("pooled")} WHERE kept_by_gap)
+    FROM {full_report("all_exposures", "all_purchases")}"""
+
 _STORED_PURCHASES = f"""(
     SELECT user_key AS user_id, ts, revenue_micros FROM {with_user_key(PURCHASES)}
     WHERE audience IN (SELECT audience FROM stored))"""
@@ -107,6 +129,10 @@ EXPORT_REPORT_MATRIX = f"""
     FROM {full_report()}, {_METRIC_NAMES}
     WHERE segment_kind = 'total' OR (segment_kind = 'group' AND segment <> 'total')"""
 
+REPORT_MATRIX = f"""
+    SELECT position, metric, segment_kind, segment, {_METRIC_VALUES}[position] AS metric_value
+    FROM {full_report()}, {_METRIC_NAMES} WHERE segment_kind <> 'campaign'"""
+
 
 def _total_values(files: str) -> str:
     total = total_report(file_exposures(files), file_purchases(files))

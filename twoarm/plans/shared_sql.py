@@ -14,6 +14,7 @@ def day_of(epoch_seconds: str) -> str:
 
 
 def seconds_from_text(text: str) -> str:
+    text = rf"regexp_replace({text}, '^(.{{16}})($|[Z+-])', '\1:00\2')"
     local = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
     zoned = rf"{local}(Z|[+-]\d\d(:?\d\d)?)"
     return seconds(
@@ -200,18 +201,22 @@ def deliveries(newest: bool = True, condition: str = "true") -> str:
                                    ORDER BY delivered_at {direction}, file_id {direction}) = 1)"""
 
 
-def file_records(files: str, log_name: str) -> str:
+def file_records(files: str, log_name: str, skipped: str = "'', header_text") -> str:
+    field = r'("(?:[^"\\]|\\.|"")*"|(?:[^",\\]|\\.)(?:[^,\\]|\\.)*|),'
     return rf"""(
         SELECT audience, file_day, file_id, line_text, header_text,
                string_split(header_text, ',') AS names,
-               [nullif(if(f LIKE '"%', regexp_replace(f[2:-2], '\\(.)', '\1', 'g'), f), '')
-                FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)]
-                   AS fields
+               regexp_extract_all(line_text || ',', '(?s){field}', 1) AS written,
+               len(written) > len(names) OR NOT regexp_full_match(line_text || ',', '(?s)({field})*')
+                   AS is_malformed,
+               [nullif(if(f LIKE '"%', regexp_replace(f[2:-2], '(?s)[\\"](.)', '\1', 'g'),
+                          regexp_replace(f, '(?s)\\(.)', '\1', 'g')), '')
+                FOR f IN written IF NOT is_malformed] AS fields
         FROM {files} JOIN log_lines USING (file_id)
-        WHERE log_name = '{log_name}' AND line_text NOT IN ('', header_text))"""
+        WHERE log_name = '{log_name}' AND line_text NOT IN ({skipped}))"""
 
 
-def _text(name: str) -> str:
+def field_text(name: str) -> str:
     return f"fields[list_position(names, '{name}')]"
 
 
@@ -220,15 +225,15 @@ def integer_from_text(text: str) -> str:
 
 
 def _integer(name: str) -> str:
-    return integer_from_text(_text(name))
+    return integer_from_text(field_text(name))
 
 
 def raw_file_exposures(files: str) -> str:
     return f"""(
-        SELECT file_id, audience, file_day, {seconds_from_text(_text("ts"))} AS ts,
-               {_text("user_id")} AS user_id, {_text("ab_test_group")} AS ab_test_group,
+        SELECT file_id, audience, file_day, {seconds_from_text(field_text("ts"))} AS ts,
+               {field_text("user_id")} AS user_id, {field_text("ab_test_group")} AS ab_test_group,
                {_integer("campaign_id")} AS campaign_id, {_integer("cost_eur")} AS cost_eur,
-               {_text("event_type")} AS event_type
+               {field_text("event_type")} AS event_type
         FROM {file_records(files, "marks_and_spend")})"""
 
 
@@ -242,8 +247,8 @@ def file_exposures(files: str) -> str:
 
 def file_purchases(files: str) -> str:
     return f"""(
-        SELECT file_id, audience, file_day, {seconds_from_text(_text("ts"))} AS ts,
-               {_text("user_id")} AS user_id, {_integer("revenue_eur")} AS revenue_micros,
-               (lower({_text("appsflyer_deduplicated")}) = 'true') IS TRUE AS upstream_deduped
+        SELECT file_id, audience, file_day, {seconds_from_text(field_text("ts"))} AS ts,
+               {field_text("user_id")} AS user_id, {_integer("revenue_eur")} AS revenue_micros,
+               (lower({field_text("appsflyer_deduplicated")}) = 'true') IS TRUE AS upstream_deduped
         FROM {file_records(files, "attributions")}
-        WHERE ts IS NOT NULL AND length(user_id) = 36 AND {_text("partner_event")} = 'purchase')"""
+        WHERE ts IS NOT NULL AND length(user_id) = 36 AND {field_text("partner_event")} = 'purchase')"""

@@ -46,3 +46,10 @@ def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A better split of the same budget, from how each campaign's lift responds to spend."""
     tables = Tables(spark, data_dir)
     return budget.reallocate_budget(tables.exposures(), tables.purchases())
+
+
+def trial_budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A better split of the budget of the trials, whose spend per device was drawn at random."""
+    tables = Tables(spark, data_dir)
+    trials, purchases = tables.read("spend_trials"), tables.read("trial_purchases")
+    return budget.reallocate_trial_budget(trials, purchases)

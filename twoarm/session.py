@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-The library works in any session and never changes one. Its results do not depend on the
-session's time zone or ANSI mode.
+The library works in any session and leaves its settings as they are. Its results do not depend
+on the session's time zone or ANSI mode.
 """
 
 from collections.abc import Mapping
@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No row is dropped for being late, so the state of a stream must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 from twoarm.operators.cleaning import PURCHASE
 from twoarm.operators.dedup import REPEAT_RULES
 from twoarm.operators.metrics import DEFAULT_ALPHA
@@ -42,14 +44,14 @@ class ReportSettings:
         days: File days of the exposure log.
         revenue_event: The app event that counts as a conversion.
         outcome_days: File days of the outcome log; the same as ``days`` if left out.
-        groups: Named lists of campaign ids to report on top of the total. They may overlap.
+        groups: Named lists of campaign ids to report on top of the total, or a table of
+            ``group_name`` and ``campaign_id``. They may overlap.
         per_campaign: Also report every campaign alone.
         use_converters: Always test distinct converters rather than conversions.
         deduplication: ``"gap"`` or ``"collapse"`` to remove repeated revenue events.
         remove_contaminated: Leave out users who were marked in both arms, with their spend.
         export_user_ids: Also export the ids of each arm by audience and day.
         alpha: Significance level of each family of tests.
-        multi_line: Let quoted fields of raw files hold line breaks.
     """
 
     customer: str
@@ -57,14 +59,13 @@ class ReportSettings:
     days: DayRange
     revenue_event: str = PURCHASE
     outcome_days: DayRange | None = None
-    groups: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    groups: Mapping[str, Sequence[int]] | DataFrame = field(default_factory=dict)
     per_campaign: bool = False
     use_converters: bool = False
     deduplication: str | None = None
     remove_contaminated: bool = True
     export_user_ids: bool = False
     alpha: float = DEFAULT_ALPHA
-    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.audiences, str):

@@ -1,28 +1,34 @@
 """Raw daily log files: ``<root>/<audience>/<log name>/<YYYYMMDD>.csv.gz``.
 
-A file has a header and comma-separated records. Within double quotes a backslash escapes the
-next character. Since gzip cannot be split, a large day may instead be a folder of that name
-holding several gzip parts that all start with the same header.
+A file has a header and comma-separated records under ordinary CSV quoting, and a backslash escapes
+the next character. Since gzip cannot be split, a large day may instead be a folder of that name
+holding several gzip parts that each start with a header.
 """
 
-import csv
 import logging
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from itertools import product
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import collect_small, local_frame, named
+from twoarm.frames import collect_small, local_frame, named, shuffle_partitions
 from twoarm.functions.literals import is_in, literal
-from twoarm.functions.parsing import parse_flag, parse_integer, parse_time, split_record
-from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
-from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, for_each_file, literal_path, safe_name
+from twoarm.functions.parsing import (
+    field_value,
+    parse_flag,
+    parse_integer,
+    parse_time,
+    split_record,
+)
+from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG
+from twoarm.scratch import ship_library
+from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, literal_path, safe_name
+from twoarm.sources.records import CHUNK_SCHEMA, Findings, chunks_of, field_values
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +51,12 @@ KNOWN_COLUMNS = {
     },
 }
 OPTIONAL_COLUMN = "appsflyer_deduplicated"
+# Stands for a column's name where a whole record could not be split.
+WHOLE_RECORD = "(record)"
+
+# The URI-encoded ``daily_path`` of the file, or of the folder of parts, that a row was read from.
+_DAILY_URI = """if(endswith(substring_index(substring_index(path, '/', -2), '/', 1), '.csv.gz'),
+    substring_index(substring_index(path, '/', -4), '/', 3), substring_index(path, '/', -3))"""
 
 
 class Version(NamedTuple):
@@ -67,7 +79,6 @@ class DailyFile:
     log_name: str
     day: date
     version: Version
-    in_parts: bool = False
 
     @property
     def relative_path(self) -> str:
@@ -76,73 +87,107 @@ class DailyFile:
 
 def daily_path(audience: str, log_name: str, day: date) -> str:
     """Where a day's file lies below the root."""
-    return f"{safe_name(audience)}/{log_name}/{day.year:04d}{day:%m%d}.csv.gz"
+    return f"{safe_name(audience)}/{log_name}/{_file_name(day)}"
 
 
-@dataclass(frozen=True)
 class RawLogs:
     """Finds and reads the daily files below ``root``.
 
-    By default a record is one line, so a stray quote spoils only its own line. With
-    ``multi_line``, quoted fields may hold line breaks, and a backslash escapes only a quote or
-    another backslash.
+    Empty lines are no records. A record is malformed if it has more fields than the header or its
+    quoting is broken, in which case it spoils only its own line. None is dropped while reading.
     """
 
-    spark: SparkSession
-    root: str
-    multi_line: bool = False
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._findings = {
+            log_name: spark.sparkContext.accumulator({}, Findings()) for log_name in LOG_NAMES
+        }
 
     def find(
         self, log_name: str, audiences: Collection[str], days: Collection[date]
     ) -> list[DailyFile]:
         """List those of the requested files that exist."""
-        present = self._list({f"{safe_name(audience)}/{log_name}" for audience in audiences})
+        present = self._list({f"{safe_name(audience)}/{log_name}" for audience in audiences}, days)
         return [
-            DailyFile(audience, log_name, day, *present[path])
+            DailyFile(audience, log_name, day, present[path])
             for audience, day in sorted(set(product(audiences, days)))
             if (path := daily_path(audience, log_name, day)) in present
         ]
 
+    def records(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+        """Every ``record`` below the header of one log's ``files``, and whether it ``is_malformed``.
+
+        The known columns come as text, matched by each file's own ``header``, with ``audience`` and
+        ``file_day``. They are all null in a malformed record. One task unpacks a file, but all
+        tasks share the splitting of its records.
+        """
+        known = KNOWN_COLUMNS[log_name]
+        places = (f"int(array_position(names, '{name}')) - 1 AS place_of_{name}" for name in known)
+        # Exploding a one-element array splits each record once. Later filters would otherwise be
+        # pushed into the projection and split it again for every field that they test.
+        fields = f"explode(array(if(is_malformed, NULL, {split_record('record')}))) AS fields"
+        values = (f"{field_value(f'get(fields, place_of_{name})')} AS {name}" for name in known)
+        return (
+            self._chunks(log_name, files)
+            .selectExpr("*", *_file_columns(), *places)
+            .selectExpr("*", "explode(records) AS record")
+            .selectExpr("*", fields)
+            .selectExpr(
+                f"inline(array(struct({', '.join(values)})))",
+                "audience",
+                "file_day",
+                "record",
+                "header",
+                "is_malformed",
+            )
+        )
+
     def read(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
         """Read those of ``files`` that belong to one log into typed rows, like the parsed log's.
 
-        Absent, empty and unreadable fields are null.
+        Absent, empty and unreadable fields are null, and a repeated header is skipped.
         """
-        typed = (f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items())
-        return self.read_text(log_name, files).selectExpr(*typed, "audience", "file_day")
+        records = self.records(log_name, files).where("record <> header")
+        return records.selectExpr(*typed_columns(log_name), "audience", "file_day")
 
     def unreadable_fields(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
         """Count, per daily file and column, the values that ``read`` turns into null.
 
         A row with an unreadable amount or campaign still counts, so nothing else shows the loss.
+        Malformed records are counted under ``WHOLE_RECORD``.
         """
-        checks = ", ".join(
-            f"struct('{name}' AS column_name, {name} AS text, ({convert(name)}) IS NULL AS is_lost)"
+        checks = [
+            f"'{name}', {name}, ({convert(name)}) IS NULL"
             for name, convert in KNOWN_COLUMNS[log_name].items()
-        )
+        ]
+        checks.append(f"'{WHOLE_RECORD}', record, is_malformed")
+        stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, text, is_lost)"
         return (
-            self.read_text(log_name, files)
-            .selectExpr("*", f"'{log_name}' AS log_name", f"inline(array({checks}))")
+            self.records(log_name, files)
+            .where("record <> header")
+            .selectExpr("*", f"'{log_name}' AS log_name", stacked)
             .where("is_lost AND text IS NOT NULL")
             .groupBy("audience", "log_name", "file_day", "column_name")
             .agg(*named(unreadable="count(*)", example="min(text)"))
         )
 
-    def read_text(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
-        """Read the known columns of one log's files as text, with ``audience`` and ``file_day``.
-
-        Fields are matched by each file's own header, so columns may come in any order. Files of
-        the same layout share one scan.
-        """
-        layouts = self._by_layout([file for file in files if file.log_name == log_name])
-        if not layouts:
-            schema = ", ".join(f"{name} string" for name in KNOWN_COLUMNS[log_name])
-            return local_frame(self.spark, [], f"{schema}, audience string, file_day date")
-        scans = (self._scan(log_name, paths, *layout) for layout, paths in layouts.items())
-        return reduce(DataFrame.union, scans)
-
-    def _list(self, folders: set[str]) -> dict[str, tuple[Version, bool]]:
-        """The version of each daily file in these folders and whether it is in parts, by path."""
+    def log_findings(self, log_name: str) -> None:
+        """Warn of the missing columns and malformed records that finished reads have met."""
+        headers, malformed = [], Counter()
+        for (uri, _), (header, count) in sorted(self._findings[log_name].value.items()):
+            headers.append(header)
+            malformed[unquote(uri)] += count
+        self._findings[log_name].value = {}
+        required = KNOWN_COLUMNS[log_name].keys() - {OPTIONAL_COLUMN}
+        for header in dict.fromkeys(headers):
+            if absent := ", ".join(sorted(required - set(field_values(header)))):
+                logger.warning("Some %s files lack %s; header: %s", log_name, absent, header)
+        for path, count in (+malformed).items():
+            logger.warning("%d malformed records in %s", count, path)
+
+    def _list(self, folders: set[str], days: Collection[date]) -> dict[str, Version]:
+        """The version of each of these days' files in these folders, by path."""
         existing = folders.intersection(FileSystem(self.spark, self.root).find(self.root, "*/*"))
         if not existing:
             return {}
@@ -153,75 +198,46 @@ class RawLogs:
             recursiveFileLookup=True,
             pathGlobFilter="*.gz",
         )
-        days = (
-            listing.selectExpr(
-                "length",
-                "modificationTime",
-                r"_metadata.file_path RLIKE r'/\d{8}\.csv\.gz/[^/]+$' AS in_parts",
-                f"if(in_parts, {_daily_uri(in_parts=True)}, {_daily_uri(in_parts=False)}) AS uri",
-            )
-            .groupBy("uri", "in_parts")
+        versions = (
+            listing.selectExpr("length", "modificationTime", "_metadata.file_path AS path")
+            .groupBy(*named(uri=_DAILY_URI))
             .agg(*named(modified="max(unix_micros(modificationTime))", size="sum(length)"))
+            .where(is_in("substring_index(uri, '/', -1)", map(_file_name, days)))
         )
-        rows = collect_small(days, "daily files")
-        return {unquote(row.uri): (Version(row.modified, row.size), row.in_parts) for row in rows}
-
-    def _by_layout(self, files: Sequence[DailyFile]) -> dict[tuple[str, bool], list[str]]:
-        """The paths of the files that are not empty, by header and whether they are in parts."""
-        file_system = FileSystem(self.spark, self.root)
-
-        def header_of(file: DailyFile) -> str | None:
-            path = f"{self.root}/{file.relative_path}"
-            if file.in_parts:
-                path = f"{path}/{file_system.find(path, '*.gz')[0]}"
-            return file_system.first_gzip_line(path)
-
-        layouts = defaultdict(list)
-        for file, header in zip(files, for_each_file(header_of, files), strict=True):
-            if header is not None:
-                path = literal_path(f"{self.root}/{file.relative_path}")
-                layouts[header, file.in_parts].append(path)
-        return layouts
-
-    def _scan(self, log_name: str, paths: list[str], header: str, in_parts: bool) -> DataFrame:
-        names = next(csv.reader([header], escapechar="\\"))
-        if absent := sorted(KNOWN_COLUMNS[log_name].keys() - {*names, OPTIONAL_COLUMN}):
-            logger.warning("Some %s files lack %s; header: %s", log_name, ", ".join(absent), header)
-        schema = ", ".join(f"field_{index} string" for index in range(len(names)))
-        if self.multi_line:
-            reader = self.spark.read.options(header=True, multiLine=True, escape="\\")
-            records = reader.csv(paths, schema).selectExpr("*", *_file_columns(in_parts))
-        else:
-            # Going through ``inline`` splits each line once. Later filters would otherwise be
-            # pushed into the projection and split it again for every field that they test.
-            records = (
-                self.spark.read.text(paths)
-                .selectExpr("*", *_file_columns(in_parts))
-                .where(f"NOT {is_in('value', ['', header])}")
-                .selectExpr("*", f"inline(array({split_record('value', schema)}))")
-            )
-        known = {
-            name: f"field_{names.index(name)}" if name in names else "string(NULL)"
-            for name in KNOWN_COLUMNS[log_name]
-        }
-        return records.select(*named(**known), "audience", "file_day")
+        rows = collect_small(versions, "daily files")
+        return {unquote(row.uri): Version(row.modified, row.size) for row in rows}
+
+    def _chunks(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+        paths = [f"{self.root}/{file.relative_path}" for file in files if file.log_name == log_name]
+        if not paths:
+            return local_frame(self.spark, [], CHUNK_SCHEMA)
+        ship_library(self.spark)
+        findings = self._findings[log_name]
+        lines = (
+            self.spark.read.text(list(map(literal_path, paths)), lineSep="\n")
+            .selectExpr("_metadata.file_path AS path", "make_valid_utf8(value) AS line")
+            .selectExpr("xxhash64(path) AS file", f"{_DAILY_URI} AS uri", "line")
+        )
+        chunks = lines.mapInArrow(lambda batches: chunks_of(batches, findings), CHUNK_SCHEMA)
+        return chunks.repartition(shuffle_partitions(chunks))
+
+
+def typed_columns(log_name: str) -> list[str]:
+    """Expressions that convert the text of a log's known columns."""
+    return [f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items()]
 
 
-def _daily_uri(in_parts: bool) -> str:
-    """The URI-encoded ``daily_path`` of the file that a row was read from."""
-    if in_parts:
-        return "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
-    return "substring_index(_metadata.file_path, '/', -3)"
+def _file_name(day: date) -> str:
+    return f"{day.year:04d}{day:%m%d}.csv.gz"
 
 
-def _file_columns(in_parts: bool) -> list[str]:
-    """Expressions that take ``audience`` and ``file_day`` from the path of a row's file."""
+def _file_columns() -> list[str]:
+    """Expressions that take ``audience`` and ``file_day`` from a file's ``uri``."""
     # An audience's name is encoded twice, by ``safe_name`` and in the URI.
     decoded = "url_decode(replace(url_decode(replace(folder, '+', '%2B')), '+', '%2B'))"
-    audience = f"replace({decoded}, url_decode({literal(EMPTY_NAME)}))"
     return [
-        f"substring_index({_daily_uri(in_parts)}, '/', 1) AS folder",
-        f"int(left(substring_index({_daily_uri(in_parts)}, '/', -1), 8)) AS digits",
-        f"if(contains(folder, '%'), {audience}, folder) AS audience",
+        "substring_index(uri, '/', 1) AS folder",
+        "int(left(substring_index(uri, '/', -1), 8)) AS digits",
+        f"replace({decoded}, url_decode({literal(EMPTY_NAME)})) AS audience",
         "make_date(digits DIV 10000, digits DIV 100 % 100, digits % 100) AS file_day",
     ]

@@ -3,15 +3,16 @@
     <root>/load=<name>/audience=<audience>/file_day=<day>/*.parquet
     <root>/_loads/<name>.json
 
-Each write fills a new ``load`` folder and then lists the days it covers under ``_loads``. A day
-is read from the last load that lists it. So an interrupted write is never seen, a day without
-rows can be stored like any other, and files that a running report reads stay where they are.
+Each write fills a new ``load`` folder and then lists, under ``_loads``, the load that every day is
+now to be read from. So an interrupted write is never seen, a day without rows can be stored like
+any other, and files that a running report reads stay where they are.
 One writer may work on a store at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from twoarm.frames import estimated_bytes, local_frame, shuffle_partitions
-from twoarm.functions.literals import is_in
+from twoarm.functions.literals import is_in, literal
 from twoarm.operators.cleaning import EXPOSURE_LOG, EXPOSURE_SCHEMA, OUTCOME_LOG, OUTCOME_SCHEMA
 from twoarm.sources.daily_files import Version
-from twoarm.sources.filesystem import FileSystem, for_each_file, literal_path, safe_name
+from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, literal_path, safe_name
 
 Day = tuple[str, date]
 
@@ -31,7 +32,11 @@ _SMALL_WRITE_BYTES = 8 * 1024**2
 
 # Spark files an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-AUDIENCE_FROM_PARTITION = "coalesce(audience, '') AS audience"
+_AUDIENCE = "coalesce(audience, '')"
+AUDIENCE_FROM_PARTITION = f"{_AUDIENCE} AS audience"
+
+# The load folders that this process has written. No other is ever deleted from.
+_own_loads: set[str] = set()
 
 
 class StoredDay(NamedTuple):
@@ -52,18 +57,15 @@ def by_day(rows: DataFrame, *finer: str) -> DataFrameWriter:
     return spread.write.partitionBy(*columns)
 
 
-def read_by_day(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: str, condition: str = "true"
+def read_partitions(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: str
 ) -> DataFrame:
-    """Read folders ``<root>/<name>=<value>`` that were written ``by_day``, as ``schema``."""
+    """Read folders ``<root>/<name>=<value>`` and the partitions within them, as ``schema``."""
     if not folders:
         return local_frame(spark, [], schema)
     rows = spark.read.schema(schema).option("basePath", root).parquet(*map(literal_path, folders))
     columns = StructType.fromDDL(schema).names
-    if len(rows.columns) == len(columns):
-        # Spark finds no partition columns in folders that hold no rows.
-        return rows
-    return rows.where(condition).selectExpr(
+    return rows.selectExpr(
         *(AUDIENCE_FROM_PARTITION if column == "audience" else column for column in columns)
     )
 
@@ -89,12 +91,11 @@ class DayStore:
 
     def days(self) -> dict[Day, StoredDay]:
         """Every stored day, with or without rows."""
-        loads = self._loads()
-        texts = for_each_file(self._files.read_text, map(self._list_of, loads))
+        lists = [self._files.read_text(self._list_of(load)) for load in self._loads()[-1:]]
         return {
             (audience, date.fromisoformat(day)): StoredDay(load, version and Version(*version))
-            for load, text in zip(loads, texts, strict=True)
-            for audience, day, version in json.loads(text)
+            for text in lists
+            for audience, day, load, version in json.loads(text)
         }
 
     def write(self, rows: DataFrame, versions: Mapping[Day, Version | None] | None = None) -> None:
@@ -103,27 +104,63 @@ class DayStore:
         The days are the keys of ``versions``, even those without rows, or else those of ``rows``.
         """
         load = f"{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.root}/load={load}"
-        by_day(rows).parquet(folder)
+        by_day(rows).parquet(self._folder_of(load))
+        _own_loads.add(self._folder_of(load))
         if versions is None:
-            versions = dict.fromkeys(self._days_in(folder))
-        listed = [[audience, str(day), version] for (audience, day), version in versions.items()]
+            versions = dict.fromkeys(self._day_folders(load))
+        held = self.days() | {day: StoredDay(load, version) for day, version in versions.items()}
+        listed = [[audience, str(day), *stored] for (audience, day), stored in held.items()]
         self._files.publish_text(self._list_of(load), json.dumps(listed))
 
     def read(
         self, audiences: Collection[str] | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
         """The current rows of these audiences and days, by default all; no other file is read."""
-        wanted = {
-            (audience, day): stored.load
-            for (audience, day), stored in self.days().items()
+        return self.read_days(
+            (audience, day)
+            for audience, day in self.days()
             if (audiences is None or audience in audiences) and (days is None or day in days)
-        }
-        folders = [f"{self.root}/load={load}" for load in sorted(set(wanted.values()))]
-        partitions = [f"{load}/{day}/{audience}" for (audience, day), load in wanted.items()]
-        partition = "concat(load, '/', string(file_day), '/', coalesce(audience, ''))"
-        is_current = is_in(partition, partitions)
-        return read_by_day(self.spark, self.root, folders, self.schema, is_current)
+        )
+
+    def read_days(self, days: Iterable[Day]) -> DataFrame:
+        """The current rows of these stored days."""
+        held, days = self.days(), list(days)
+        return self.only_current(self._read({held[day].load for day in days}), days).drop("load")
+
+    def read_every_load(self) -> DataFrame:
+        """The rows of all files with their ``load``, superseded and unfinished ones included."""
+        return self._read(self._begun_loads())
+
+    def only_current(self, rows: DataFrame, days: Iterable[Day]) -> DataFrame:
+        """Keep those rows of these stored days that come from the day's current ``load``."""
+        held, dates, audiences = self.days(), defaultdict(list), defaultdict(list)
+        for audience, day in sorted(days):
+            dates[held[audience, day].load, audience].append(day)
+        # Audiences are mostly loaded together, so that this takes a few terms per load.
+        for (load, audience), own in dates.items():
+            audiences[load, tuple(own)].append(audience)
+        terms = [
+            f"load = {literal(load)} AND {is_in('file_day', own)} AND {is_in(_AUDIENCE, names)}"
+            for (load, own), names in audiences.items()
+        ]
+        return rows.where(f"greatest(false, false{''.join(f', {term}' for term in terms)})")
+
+    def discard(self, copies: Iterable[tuple[str, str, date]]) -> list[str]:
+        """Delete superseded copies (load, audience, day) that this process wrote itself.
+
+        Returns the folders of the others, which stay.
+        """
+        held, folders, left = self.days(), {}, []
+        for load, audience, day in copies:
+            if (audience, day) in held and held[audience, day].load == load:
+                raise ValueError(f"{audience!r} on {day} is still read from load {load}")
+            if load not in folders:
+                folders[load] = self._day_folders(load)
+            if self._folder_of(load) in _own_loads:
+                self._files.delete_folder(folders[load][audience, day])
+            else:
+                left.append(folders[load][audience, day])
+        return left
 
     def unused_folders(self) -> list[str]:
         """Load folders that no day is read from any more, for a retention job to clear.
@@ -132,23 +169,41 @@ class DayStore:
         """
         complete = len(self._loads())
         in_use = {stored.load for stored in self.days().values()}
-        loads = (folder.removeprefix("load=") for folder in self._files.find(self.root, "load=*"))
         return [
-            f"{self.root}/load={load}"
-            for load in loads
+            self._folder_of(load)
+            for load in self._begun_loads()
             if load not in in_use and int(load.partition("-")[0]) <= complete
         ]
 
+    def _read(self, loads: Iterable[str]) -> DataFrame:
+        folders = sorted(map(self._folder_of, loads))
+        return read_partitions(self.spark, self.root, folders, f"{self.schema}, load string")
+
     def _loads(self) -> list[str]:
         lists = self._files.find(f"{self.root}/_loads", "*.json")
         return [name.removesuffix(".json") for name in lists]
 
+    def _begun_loads(self) -> list[str]:
+        return [folder.removeprefix("load=") for folder in self._files.find(self.root, "load=*")]
+
+    def _folder_of(self, load: str) -> str:
+        return f"{self.root}/load={load}"
+
     def _list_of(self, load: str) -> str:
         return f"{self.root}/_loads/{load}.json"
 
-    def _days_in(self, folder: str) -> list[Day]:
-        days = []
-        for partition in self._files.find(folder, "audience=*/file_day=*"):
+    def _day_folders(self, load: str) -> dict[Day, str]:
+        folders = {}
+        for partition in self._files.find(self._folder_of(load), "audience=*/file_day=*"):
             audience, day = (unquote(part.partition("=")[2]) for part in partition.split("/"))
-            days.append(("" if audience == _EMPTY_PARTITION else audience, date.fromisoformat(day)))
-        return days
+            key = "" if audience == _EMPTY_PARTITION else audience, date.fromisoformat(day)
+            folders[key] = f"{self._folder_of(load)}/{partition}"
+        return folders
+
+
+def outcome_stores(spark: SparkSession, root: str) -> dict[str, DayStore]:
+    """The store of every revenue event that is kept within a customer's ``root``."""
+    folders = FileSystem(spark, root).find(f"{root}/{OUTCOME_LOG}", "event=*")
+    names = (folder.removeprefix("event=") for folder in folders)
+    events = ("" if name == EMPTY_NAME else unquote(name) for name in names)
+    return {event: DayStore.of_outcomes(spark, root, event) for event in events}

@@ -4,9 +4,8 @@
 same audience, log and day replaces the earlier one.
 """
 
-import math
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import collect_small, local_frame, named, shuffle_partitions
-from twoarm.functions.literals import array_of, is_in
+from twoarm.functions.literals import array_of, is_in, lookup
 from twoarm.operators.cleaning import LOG_NAMES
 from twoarm.sources.daily_files import DailyFile, Version
 from twoarm.sources.filesystem import FileSystem, for_each_file
@@ -38,6 +37,14 @@ class DeliveryArchive:
         """The deliveries of one of the two logs."""
         return replace(self, files=self.files.where(is_in("log_name", [log_name])))
 
+    def within(
+        self, audiences: Collection[str], days: Mapping[str, Collection[date]]
+    ) -> "DeliveryArchive":
+        """The deliveries of these audiences and, by the name of each log, these file days."""
+        logs = (f"log_name = '{name}' AND {is_in('file_day', days[name])}" for name in LOG_NAMES)
+        chosen = self.files.where(is_in("audience", audiences)).where(" OR ".join(logs))
+        return replace(self, files=chosen)
+
     def latest(self) -> list[DailyFile]:
         """The delivery in force for each audience, log and day."""
         return self._one_per_day("max")
@@ -62,44 +69,39 @@ class DeliveryArchive:
         )
 
     def lay_out(
-        self, chosen: Sequence[DailyFile], root: str, lines_per_part: int = LINES_PER_PART
-    ) -> list[DailyFile]:
-        """Write the chosen deliveries as gzip files below ``root``, which must not hold them yet.
+        self, chosen: Collection[DailyFile], root: str, lines_per_part: int | None = LINES_PER_PART
+    ) -> None:
+        """Write the chosen deliveries as gzip below ``root``, which must not hold them yet.
 
-        A delivery that has more than ``lines_per_part`` lines, and more than a task's share of
-        them all, becomes a folder of parts, so that neither writing nor reading it is one task.
+        Every delivery becomes a folder of parts with about ``lines_per_part`` lines each, so that
+        no day is too large for a task. With None, every delivery becomes one plain file instead.
         """
-        return self.lay_out_apart({root: chosen}, lines_per_part)[root]
+        self.lay_out_apart({root: chosen}, lines_per_part)
 
     def lay_out_apart(
-        self, chosen: Mapping[str, Collection[DailyFile]], lines_per_part: int = LINES_PER_PART
-    ) -> dict[str, list[DailyFile]]:
+        self,
+        chosen: Mapping[str, Collection[DailyFile]],
+        lines_per_part: int | None = LINES_PER_PART,
+    ) -> None:
         """``lay_out`` different deliveries below several roots of one file system, in one pass."""
         file_ids = {file.version.number for files in chosen.values() for file in files}
         if not file_ids:
-            return {root: [] for root in chosen}
-        plan = self._plan_parts(file_ids, lines_per_part)
+            return
         incoming = f"{min(chosen)}/_incoming-{uuid.uuid4().hex[:8]}"
-        self._write_parts(plan, incoming)
-
+        self._write_parts(is_in("file_id", sorted(file_ids)), lines_per_part, incoming)
         file_system = FileSystem(self.files.sparkSession, incoming)
-        split = {file_id for file_id, _, parts in plan if parts > 1}
 
-        def put_in_place(root: str, file: DailyFile) -> DailyFile:
-            file_id = file.version.number
-            written = f"{incoming}/file_id={file_id}"
-            if file_id not in split:
+        def put_in_place(root: str, file: DailyFile) -> None:
+            written = f"{incoming}/file_id={file.version.number}"
+            if lines_per_part is None:
                 (only_part,) = file_system.find(written, "*.gz")
                 written = f"{written}/{only_part}"
             file_system.rename(written, f"{root}/{file.relative_path}")
-            return replace(file, in_parts=file_id in split)
 
-        placed = {}
         for root, files in chosen.items():
             for folder in {file.relative_path.rpartition("/")[0] for file in files}:
                 file_system.make_folder(f"{root}/{folder}")
-            placed[root] = for_each_file(partial(put_in_place, root), files)
-        return placed
+            for_each_file(partial(put_in_place, root), files)
 
     def _one_per_day(self, pick: str) -> list[DailyFile]:
         days = (
@@ -112,28 +114,20 @@ class DeliveryArchive:
             for audience, log_name, day, version in sorted(collect_small(days, "daily files"))
         ]
 
-    def _plan_parts(self, file_ids: set[int], lines_per_part: int) -> list[tuple[int, str, int]]:
-        """The id, header and number of parts of each delivery."""
-        sizes = self.files.join(self.lines.groupBy("file_id").count(), "file_id", "left")
-        listed = sizes.selectExpr("file_id", "header_text", "coalesce(count, 1) AS lines")
-        chosen = [row for row in collect_small(listed, "deliveries") if row.file_id in file_ids]
-        half_a_task = sum(row.lines for row in chosen) / (2 * shuffle_partitions(sizes))
-        part_size = max(lines_per_part, half_a_task)
-        return [(id_, header, math.ceil(lines / part_size)) for id_, header, lines in chosen]
-
-    def _write_parts(self, plan: list[tuple[int, str, int]], folder: str) -> None:
-        spark = self.files.sparkSession
-        deliveries = local_frame(spark, plan, "file_id bigint, header_text string, parts int")
-        headers = deliveries.selectExpr(
+    def _write_parts(self, is_chosen: str, lines_per_part: int | None, folder: str) -> None:
+        lines = self.lines.where(is_chosen)
+        parts = {}
+        if lines_per_part is not None:
+            sizes = lines.groupBy("file_id").agg(*named(parts=f"ceil(count(*) / {lines_per_part})"))
+            parts = dict(collect_small(sizes.where("parts > 1"), "large deliveries"))
+        count = lookup("file_id", parts, default=1)
+        headers = self.files.where(is_chosen).selectExpr(
             "file_id",
-            "explode(sequence(0, parts - 1)) AS part",
+            f"explode(sequence(0, {count} - 1)) AS part",
             "bigint(NULL) AS line_id",
             "header_text AS line_text",
         )
-        # The plan passed the size check when it was collected.
-        body = self.lines.join(F.broadcast(deliveries), "file_id").selectExpr(
-            "file_id", "pmod(hash(line_id), parts) AS part", "line_id", "line_text"
-        )
+        body = lines.selectExpr("file_id", f"pmod(hash(line_id), {count})", "line_id", "line_text")
         (
             headers.union(body)
             .repartition(shuffle_partitions(body), "file_id", "part")

@@ -1,18 +1,17 @@
-"""CSV exports: the report as a sheet of metrics by segments, and the ids of each arm."""
+"""CSV exports: the report as a sheet of metrics by segments, and lists of device ids."""
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, local_frame, named
-from twoarm.functions.literals import array_of
+from twoarm.frames import local_frame, named
+from twoarm.functions.literals import array_of, is_in, lookup
 from twoarm.operators.cleaning import ARM_NAME
 from twoarm.operators.metrics import METRIC_LABELS, METRICS
 from twoarm.operators.segments import SEGMENT_KINDS
-from twoarm.scratch import scratch_folder
+from twoarm.scratch import materialize, scratch_folder
 from twoarm.settings import DayRange
 from twoarm.sources.batch_tables import WHOLE, BatchFolders
 from twoarm.sources.day_store import AUDIENCE_FROM_PARTITION, by_day
@@ -20,14 +19,13 @@ from twoarm.sources.filesystem import FileSystem, literal_path, safe_name
 
 logger = logging.getLogger(__name__)
 
-# Spreadsheets open at most 16,384 columns, and a sheet holds segments of two families.
-SEGMENTS_PER_SHEET = 7_500
-
 CELL_SCHEMA = "position int, metric string, segment string, metric_value double"
 
-_COLUMN_ORDER = f"""
-    array_position({array_of(SEGMENT_KINDS, "string")}, segment_kind), campaign_id, segment"""
+_COLUMN_ORDER = f"""struct(
+    array_position({array_of(SEGMENT_KINDS, "string")}, segment_kind), campaign_id, segment)"""
 _HAS_OWN_COLUMN = "segment_kind <> 'group' OR segment <> 'total'"
+_LOOKS_LIKE_A_CAMPAIGN = r"segment_kind = 'group' AND segment RLIKE r'^c_-?\d+( \(group\))*\z'"
+_QUOTED_OR_PLAIN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -48,58 +46,83 @@ def metric_rows(report: DataFrame, keys: Sequence[str] = ("segment",)) -> DataFr
 
 def in_display_order(report: DataFrame) -> DataFrame:
     """Sort a report: the total, the groups by name, the campaigns by id."""
-    return report.orderBy(F.expr(f"struct({_COLUMN_ORDER})"))
-
-
-def report_matrix(report: DataFrame) -> DataFrame:
-    """Lay one report out for display: a row per metric and a column per segment."""
-    shown = report.where(_HAS_OWN_COLUMN)
-    ordered = in_display_order(shown).selectExpr("segment")
-    segments = [row.segment for row in collect_small(ordered, "segments", SEGMENTS_PER_SHEET)]
-    if len(set(segments)) < len(segments):
-        raise ValueError("a group is named like a campaign; rename it to get a column for each")
-    cells = metric_rows(shown).selectExpr("struct(position, metric) AS _row", "*")
-    matrix = cells.groupBy("_row").pivot("segment", segments).max("metric_value")
+    return report.orderBy(F.expr(_COLUMN_ORDER))
+
+
+def report_cells(report: DataFrame) -> DataFrame:
+    """One report as a row per metric and segment, in the order in which a sheet is read."""
+    cells = metric_rows(report, ["segment_kind", "segment", "campaign_id"])
+    in_order = cells.orderBy("position", F.expr(_COLUMN_ORDER))
+    return in_order.select("position", "metric", "segment_kind", "segment", "metric_value")
+
+
+def report_matrix(report: DataFrame, segments: Sequence[str] = ("total",)) -> DataFrame:
+    """Lay a report out for display: a row per metric and a column for each of these headings."""
+    shown = _with_headings(report.selectExpr("*", "0 AS run_id")).where(is_in("heading", segments))
+    cells = metric_rows(shown, ["heading"]).selectExpr("struct(position, metric) AS _row", "*")
+    matrix = cells.groupBy("_row").pivot("heading", list(segments)).max("metric_value")
     return matrix.orderBy("_row").selectExpr("_row.*", "* EXCEPT (_row)")
 
 
-def write_report(
-    report: DataFrame, path: str, segments_per_sheet: int = SEGMENTS_PER_SHEET
-) -> list[str]:
-    """Write one report to the CSV file ``path``; see ``write_reports``."""
-    one_run = report.selectExpr("*", "0 AS run_id")
-    return write_reports(one_run, {0: path}, segments_per_sheet)
+def write_report(report: DataFrame, path: str) -> str | None:
+    """Write one report to the CSV file ``path`` and return that, or None if the report is empty."""
+    written = write_reports(report.selectExpr("*", "0 AS run_id"), {0: path})
+    return path if written else None
+
 
+def write_reports(reports: DataFrame, paths: Mapping[int, str]) -> list[str]:
+    """Write the report of each ``run_id`` to its one CSV file, and return the files written.
 
-def write_reports(
-    reports: DataFrame, paths: Mapping[int, str], segments_per_sheet: int = SEGMENTS_PER_SHEET
-) -> list[str]:
-    """Write the report of each ``run_id`` to its CSV file, and return the files written.
+    Rows are the labelled metrics. Columns are the total, the groups by name and the campaigns by
+    id, however many there are. A group named ``total`` gets none, and beside campaigns a group
+    named like one is headed ``<name> (group)``. An empty report gives no file.
 
-    Rows are the labelled metrics. Columns are the total, the groups by name and the campaigns
-    by id; a group named ``total`` gets none. A family of more than ``segments_per_sheet``
-    segments is spread over further files, ``<name>.2.csv`` and so on. An empty report gives none.
+    The cells are sorted and written in parallel, and their parts then streamed into the file.
     """
     spark = reports.sparkSession
     staging = f"{scratch_folder(spark, 'sheets')}/text"
-    _sheet_texts(reports, segments_per_sheet).write.partitionBy("run_id", "sheet").text(staging)
-    written = []
-    for part in FileSystem(spark, staging).find(staging, "run_id=*/sheet=*/part-*"):
-        run_id, sheet = (int(folder.partition("=")[2]) for folder in part.split("/")[:2])
-        path = paths[run_id]
-        if sheet:
-            path = f"{path.removesuffix('.csv')}.{sheet + 1}.csv"
-        FileSystem(spark, path).copy_file(f"{staging}/{part}", path)
+    _sheet_cells(reports).write.partitionBy("run_id").text(staging, lineSep=",")
+    parts: dict[str, list[str]] = {}
+    found = FileSystem(spark, staging).find(staging, "run_id=*/part-*")
+    for part in sorted(found, key=lambda name: (len(name), name)):
+        run_id = int(part.partition("/")[0].removeprefix("run_id="))
+        parts.setdefault(paths[run_id], []).append(f"{staging}/{part}")
+    for path, pieces in parts.items():
+        FileSystem(spark, path).join_files(pieces, path, last_byte=b"\n")
         logger.info("Wrote the report to %s", path)
-        written.append(path)
-    return written
+    return list(parts)
 
 
-def read_report(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read the sheets of an exported report back as ``CELL_SCHEMA``."""
-    if not paths:
+def read_report(spark: SparkSession, path: str | None) -> DataFrame:
+    """Read an exported report back as ``CELL_SCHEMA``; without a file there are no rows."""
+    if path is None:
         return local_frame(spark, [], CELL_SCHEMA)
-    return reduce(DataFrame.union, (_read_sheet(spark, path) for path in paths))
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    lines = materialize(spark.read.text(literal_path(path), lineSep="\n").selectExpr("value", place))
+    # The metrics are the last lines. All before them are the header, as names may hold line breaks.
+    last = F.broadcast(lines.select("place").orderBy(F.desc("place")).limit(len(METRICS)))
+    header = r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    headings = (
+        lines.join(last, "place", "left_anti")
+        .selectExpr(f"regexp_extract_all({header} || ',', r'{_QUOTED_OR_PLAIN}') AS fields")
+        .selectExpr("posexplode(fields) AS (column, field)")
+        .selectExpr("column", f"""if(startswith(field, '"'), {unquoted}, field) AS segment""")
+    )
+    names = {label: metric for metric, label in METRIC_LABELS.items()}
+    return (
+        lines.join(last.selectExpr("*", "row_number() OVER (ORDER BY place) AS position"), "place")
+        .select("*", *named(metric=lookup("substring_index(value, ',', 1)", names)))
+        .selectExpr("position", "metric", "posexplode(split(value, ',')) AS (column, cell)")
+        .join(headings.where("column > 0"), "column")
+        .selectExpr(
+            "position",
+            "metric",
+            "segment",
+            """CASE WHEN cell IN ('true', 'false') THEN double(boolean(cell))
+                    WHEN cell <> '' THEN double(cell) END AS metric_value""",
+        )
+    )
 
 
 def write_arm_lists(exposures: DataFrame, root: str) -> str:
@@ -107,59 +130,70 @@ def write_arm_lists(exposures: DataFrame, root: str) -> str:
 
     The lists go to a new numbered folder below ``root``, which is returned. Once complete it
     takes the place of all earlier exports, so no reader ever sees old and new lists mixed.
+    Upgraded days have kept no raw ids and give no lists.
     """
-    ids = exposures.selectExpr("audience", "file_day", f"{ARM_NAME} AS arm", "user_id").distinct()
-    exports = BatchFolders(exposures.sparkSession, root)
-    writer = by_day(ids, "arm").options(header=True, **_STANDARD_CSV, quoteAll=True)
-    return exports.save(exports.last_number() + 1, WHOLE, writer, "csv")
+    ids = exposures.selectExpr("audience", "file_day", f"{ARM_NAME} AS arm", "user_id")
+    return _write_lists(ids.sparkSession, by_day(ids.dropna().distinct(), "arm"), root)
 
 
 def read_arm_lists(spark: SparkSession, root: str) -> DataFrame:
     """Read the current export of ``write_arm_lists``."""
-    current = BatchFolders(spark, root).latest()
-    lists = spark.read.options(header=True, multiLine=True, lineSep="\n", **_STANDARD_CSV).csv(
-        literal_path(current.path), "user_id string, audience string, file_day date, arm string"
-    )
+    lists = _read_lists(spark, root, "user_id string, audience string, file_day date, arm string")
     return lists.selectExpr(AUDIENCE_FROM_PARTITION, "file_day", "arm", "user_id")
 
 
-def _sheet_texts(reports: DataFrame, segments_per_sheet: int) -> DataFrame:
-    """The whole text of each sheet. Every segment brings its column, which is then transposed."""
-    quoted = """concat('"', replace(segment, '"', '""'), '"')"""
-    heading = rf"""if(segment RLIKE r'[",\r\n]', {quoted}, segment)"""
-    cells = ", ".join([heading, *(f"string({metric})" for metric in METRICS)])
-    labels = array_of(["metric", *METRIC_LABELS.values()], "string")
-    line = "concat(label, ',', array_join(transform(columns, cells -> cells[line]), ',', ''))"
-    text = rf"array_join(transform({labels}, (label, line) -> {line}), '\n')"
-    sheet = f"pmod(hash(segment), ceil(hypotheses / {segments_per_sheet}))"
-    return (
-        reports.where(_HAS_OWN_COLUMN)
-        .groupBy("run_id", *named(sheet=sheet))
-        .agg(*named(placed=f"collect_list(struct({_COLUMN_ORDER}, array({cells}) AS cells))"))
-        .selectExpr("run_id", "sheet", "sort_array(placed).cells AS columns")
-        .selectExpr("run_id", "sheet", text)
-    )
+def write_suppression_lists(suppressed: DataFrame, root: str) -> str:
+    """Export a list per audience that replaces all earlier ones, as ``write_arm_lists`` does."""
+    rows = suppressed.select("user_id", "control_audiences", "held_out_by", "audience")
+    writer = rows.hint("rebalance", "audience").write.partitionBy("audience")
+    return _write_lists(rows.sparkSession, writer, root)
 
 
-def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    # A multi-line CSV file is read by one task from top to bottom, so its row ids are line numbers.
-    reader = spark.read.options(multiLine=True, lineSep="\n", **_STANDARD_CSV)
-    sheet = reader.csv(literal_path(path))
-    label, *segments = sheet.columns
-    cells = sheet.selectExpr("int(monotonically_increasing_id()) AS position", "*").selectExpr(
-        "position",
-        f"{label} AS label",
-        f"posexplode(array({', '.join(segments)})) AS (place, cell)",
+def read_suppression_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Read the current export of ``write_suppression_lists``."""
+    schema = "user_id string, control_audiences bigint, held_out_by string, audience string"
+    return _read_lists(spark, root, schema).selectExpr(
+        AUDIENCE_FROM_PARTITION,
+        "coalesce(user_id, '') AS user_id",
+        "control_audiences",
+        "coalesce(held_out_by, '') AS held_out_by",
     )
-    headings = cells.where("position = 0").selectExpr("place", "coalesce(cell, '') AS segment")
-    names = " ".join(f"WHEN '{text}' THEN '{metric}'" for metric, text in METRIC_LABELS.items())
+
+
+def _write_lists(spark: SparkSession, writer: DataFrameWriter, root: str) -> str:
+    exports = BatchFolders(spark, root)
+    quoting = writer.options(header=True, **_STANDARD_CSV, quoteAll=True)
+    return exports.save(exports.last_number() + 1, WHOLE, quoting, "csv")
+
+
+def _read_lists(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", **_STANDARD_CSV)
+    return reader.csv(literal_path(BatchFolders(spark, root).latest().path), schema)
+
+
+def _with_headings(reports: DataFrame) -> DataFrame:
+    """The segments that get a column, with its ``place``, ``heading`` and whether it ``is_last``."""
+    shown = reports.where(_HAS_OWN_COLUMN).selectExpr("*", f"{_COLUMN_ORDER} AS place")
+    # There is one row per run, and the caller holds a path for each.
+    ends = F.broadcast(shown.groupBy("run_id").agg(*named(last="max(place)")))
+    clashes = f"last.campaign_id IS NOT NULL AND {_LOOKS_LIKE_A_CAMPAIGN}"
+    heading = f"if({clashes}, segment || ' (group)', segment)"
+    return shown.join(ends, "run_id").select("*", *named(heading=heading, is_last="place = last"))
+
+
+def _sheet_cells(reports: DataFrame) -> DataFrame:
+    """The texts that make up each run's sheet if they are joined by commas, in order.
+
+    A line's last cell brings the line break and the next line's label with it.
+    """
+    quoted = """concat('"', replace(heading, '"', '""'), '"')"""
+    heading = rf"""if(heading RLIKE r'[",\r\n]', {quoted}, heading)"""
+    corner = "if(segment_kind = 'total', 'metric,', '')"
+    cells = ", ".join([f"{corner} || {heading}", *(f"string({metric})" for metric in METRICS)])
+    endings = array_of((f"\n{label}" for label in METRIC_LABELS.values()), "string")
     return (
-        cells.where("position > 0")
-        .join(headings, "place")
-        .selectExpr(
-            "position",
-            f"CASE label {names} END AS metric",
-            "segment",
-            "if(cell IN ('true', 'false'), double(boolean(cell)), double(cell)) AS metric_value",
-        )
+        _with_headings(reports)
+        .selectExpr("run_id", "place", "is_last", f"posexplode(array({cells})) AS (line, cell)")
+        .orderBy("run_id", "line", "place")
+        .selectExpr("run_id", f"concat_ws('', cell, if(is_last, get({endings}, line), NULL))")
     )

@@ -1,8 +1,9 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -73,26 +74,34 @@ class FileSystem:
         if not self._files.rename(self._path(source), new_name):
             raise OSError(f"could not rename {source} to {target}")
 
-    def copy_file(self, source: str, target: str) -> None:
-        """Write the bytes of ``source``, which may be on another file system, to ``target``."""
-        origin = self._path(source)
-        content = origin.getFileSystem(self._configuration).open(origin)
-        copy = self._files.create(self._path(target))
-        self._class("org.apache.hadoop.io.IOUtils").copyBytes(content, copy, self._configuration)
+    def join_files(self, parts: Sequence[str], target: str, last_byte: bytes) -> None:
+        """Stream ``parts``, which may be on another file system, into one file, in order.
+
+        The very last byte, the separator after the last value, is replaced by ``last_byte``.
+        """
+        copy = self._class("org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._files.create(self._path(target))) as joined:
+            for part in parts:
+                source = self._path(part)
+                origin = source.getFileSystem(self._configuration)
+                size = origin.getFileStatus(source).getLen() - (part == parts[-1])
+                with closing(origin.open(source)) as content:
+                    limited = self._class("org.apache.hadoop.util.LimitInputStream")(content, size)
+                    copy(limited, joined, self._configuration, False)
+            joined.write(last_byte)
+
+    def delete_folder(self, path: str) -> None:
+        """Delete a folder that the caller made itself in this run."""
+        if not self._files.delete(self._path(path), True):
+            raise OSError(f"could not delete {path}")
 
     def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
-        try:
+        with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_bytes(self, path: str, content: bytes) -> None:
-        stream = self._files.create(self._path(path))
-        try:
+        with closing(self._files.create(self._path(path))) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Write a new small file that appears complete or not at all."""
@@ -100,16 +109,5 @@ class FileSystem:
         self.write_bytes(draft, text.encode())
         self.rename(draft, path)
 
-    def first_gzip_line(self, path: str) -> str | None:
-        """Read the first line that is not blank, unpacking no more of the file than that."""
-        stream = self._files.open(self._path(path))
-        try:
-            unpacked = self._class("java.util.zip.GZIPInputStream")(stream)
-            text = self._class("java.io.InputStreamReader")(unpacked, "UTF-8")
-            lines = iter(self._class("java.io.BufferedReader")(text).readLine, None)
-            return next(filter(None, (line.removeprefix("\ufeff") for line in lines)), None)
-        finally:
-            stream.close()
-
     def _class(self, name: str):
         return getattr(self._jvm, name)

@@ -33,9 +33,21 @@ SCHEMAS = {
         revenue_event string, first_date date, last_date date, outcome_first_date date,
         outcome_last_date date, group_names array<string>, per_campaign_results boolean,
         use_converters_for_significance boolean, use_deduplication boolean""",
+    "spend_trials": """ts timestamp_ltz, user_id string, campaign_id bigint, spend_eur bigint,
+        file_day date""",
+    "trial_purchases": "ts timestamp_ltz, user_id string, revenue_eur bigint, file_day date",
 }
 
-STORED_EXPOSURE_TABLES = ("stored_marks_old", "stored_marks")
+# Each log's days that were stored in earlier layouts, one table per layout.
+STORED_TABLES = {
+    EXPOSURE_LOG: ("stored_marks_old", "stored_marks"),
+    OUTCOME_LOG: (
+        "stored_outcomes_old",
+        "stored_outcomes_old_noflag",
+        "stored_outcomes",
+        "stored_outcomes_noflag",
+    ),
+}
 _BYTES_PER_CORE_AND_TRIGGER = 256 * 1024**2
 
 
@@ -61,9 +73,9 @@ class Tables:
         pattern = f"{literal_path(str(self.root))}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
-    def stored_exposures(self) -> list[DataFrame]:
-        """The exposure days stored in earlier layouts, each with the schema it was stored in."""
-        paths = (literal_path(self.path(name)) for name in STORED_EXPOSURE_TABLES)
+    def stored(self, log_name: str) -> list[DataFrame]:
+        """A log's days stored in earlier layouts, each with the schema it was stored in."""
+        paths = (literal_path(self.path(name)) for name in STORED_TABLES[log_name])
         return [self.spark.read.parquet(path) for path in paths]
 
     def deliveries(self) -> DeliveryArchive:

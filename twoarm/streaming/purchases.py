@@ -1,15 +1,18 @@
 """Streaming jobs over the purchase feed: removing repeats and matching paid touches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from twoarm.frames import named
-from twoarm.functions.times import DAY, period, utc_date
+from twoarm.frames import collect_small, is_small, named
+from twoarm.functions.literals import is_in
+from twoarm.functions.times import DAY, WEEK, period, utc_date
 from twoarm.operators.cleaning import IS_SPEND, PURCHASE, clean_exposures, clean_outcomes
 from twoarm.operators.dedup import GapRule
 from twoarm.operators.skew import join_to_users, repeat_rows
 from twoarm.operators.touches import with_last_touch
-from twoarm.sources.batch_tables import BatchTable, KeyedTable
+from twoarm.scratch import materialize
+from twoarm.sources.batch_tables import History, KeyedTable
 from twoarm.streaming.job import StreamingJob
 
 
@@ -17,12 +20,15 @@ class PurchaseDedup(StreamingJob):
     """Keeps the purchases that the gap rule leaves, where a late row can displace an earlier one.
 
     The rule needs only a few minima and maxima per time slot, which makes it a plain streaming
-    aggregation. Exempt purchases are counted beside the slots, under their own second.
+    aggregation. Purchases that stay whatever comes later are just appended, and those that are
+    never compared add nothing to the state.
     """
 
-    _KEYS = ("user_id", "exempt_ts", "exempt_flag")
-    _SCHEMA = """user_id string, exempt_ts bigint, exempt_flag boolean, revenue_micros bigint,
-        slot bigint, ts bigint, kept bigint, dropped bigint"""
+    _SLOT = ("user_id", "revenue_micros", "slot")
+    _SLOT_SCHEMA = """user_id string, revenue_micros bigint, slot bigint, ts bigint, kept bigint,
+        dropped bigint"""
+    _PURCHASE = ("user_id", "ts", "revenue_micros", "upstream_deduped")
+    _PURCHASE_SCHEMA = "user_id string, ts bigint, revenue_micros bigint, upstream_deduped boolean"
 
     def __init__(
         self,
@@ -36,41 +42,29 @@ class PurchaseDedup(StreamingJob):
         self.rule = rule or GapRule()
         if DAY % self.rule.seconds:
             raise ValueError("the gap must divide a day, so that no slot spans two days")
-        keys = [*self._KEYS, "revenue_micros", "slot"]
-        self._cells = KeyedTable(spark, f"{root}/purchases", self._SCHEMA, keys)
+        self._slots = KeyedTable(spark, f"{root}/slots", self._SLOT_SCHEMA, self._SLOT)
+        self._exempt = History(spark, f"{root}/exempt", self._PURCHASE_SCHEMA)
 
     def writer(self, outcome_log: DataFrame) -> DataStreamWriter:
         purchases = clean_outcomes(outcome_log, self.revenue_event)
-        exempt = purchases.where(self.rule.is_exempt).selectExpr(
-            "user_id", "revenue_micros", "ts AS exempt_ts", "upstream_deduped AS exempt_flag"
-        )
         entries = self.rule.slot_entries(purchases, ["user_id"])
-        cells = self.rule.judge_slots(
-            entries.unionByName(exempt, allowMissingColumns=True),
-            self._KEYS,
-            exempt="count(exempt_ts)",
-            contested="count_if(NOT upstream_deduped)",
-        )
-        return self._cells.follow(
-            cells.where("exempt + contested > 0").selectExpr(
-                *self._cells.keys,
-                "coalesce(exempt_ts, ts) AS ts",
-                "exempt + int(stays) AS kept",
-                "contested - int(stays) AS dropped",
-            )
+        slots = (
+            self.rule.judge_slots(entries, ["user_id"], contested="count_if(NOT upstream_deduped)")
+            .where("contested > 0")
+            .selectExpr(*self._SLOT, "ts", "bigint(stays) AS kept", "contested - kept AS dropped")
         )
+        exempt = purchases.where(self.rule.is_exempt).select(*self._PURCHASE)
+        changes = slots.unionByName(exempt, allowMissingColumns=True)
+        return changes.writeStream.outputMode("update").foreachBatch(self._store)
 
     def kept_purchases(self) -> DataFrame:
         """One row per purchase that stays, as ``drop_close_repeats`` gives them."""
-        cells = self._cells.read().selectExpr(
-            "user_id", "ts", "revenue_micros", "exempt_flag IS TRUE AS upstream_deduped", "kept"
-        )
-        return repeat_rows(cells, "kept")
+        return self._counted().where("kept > 0").select(*self._PURCHASE)
 
     def daily_totals(self) -> DataFrame:
         """The number and revenue of kept and dropped purchases per UTC day of their event."""
         return (
-            self._cells.read()
+            self._counted()
             .groupBy(*named(event_day=utc_date("ts")))
             .agg(
                 *named(
@@ -82,6 +76,17 @@ class PurchaseDedup(StreamingJob):
             )
         )
 
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        # Computing a batch is what saves its state, so that is done once, also if it is repeated.
+        changes = materialize(changes)
+        self._exempt.append(batch, changes.where("slot IS NULL").select(*self._PURCHASE))
+        self._slots.merge(batch, changes.where("slot IS NOT NULL").drop("upstream_deduped"))
+
+    def _counted(self) -> DataFrame:
+        exempt = self._exempt.read().selectExpr("*", "1L AS kept", "0L AS dropped")
+        slots = self._slots.read().selectExpr("* EXCEPT (slot)", "false AS upstream_deduped")
+        return exempt.unionByName(slots)
+
 
 class TouchMatcher(StreamingJob):
     """Keeps the purchases that followed a paid touch within ``lookback_seconds``, with that touch.
@@ -103,7 +108,7 @@ class TouchMatcher(StreamingJob):
         super().__init__(spark, root)
         self.revenue_event = revenue_event
         self.lookback_seconds = lookback_seconds
-        self._feed = BatchTable(spark, f"{root}/feed", f"{self._PURCHASE_SCHEMA}, is_touch boolean")
+        self._feed = History(spark, f"{root}/feed", f"{self._PURCHASE_SCHEMA}, is_touch boolean")
         self._matches = KeyedTable(
             spark, f"{root}/matches", f"{self._PURCHASE_SCHEMA}, touch_ts bigint", self._PURCHASE
         )
@@ -133,21 +138,22 @@ class TouchMatcher(StreamingJob):
     def _affected_by(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All purchases whose match the new rows could change, and all touches they could match."""
         reach = self.lookback_seconds
-        first, last = arrived.selectExpr("coalesce(min(ts), 0)", "coalesce(max(ts), 0)").first()
         own_period = period("ts", reach)
-        nearby = (
-            self._feed.read()
-            .where(f"ts BETWEEN {first - 2 * reach} AND {last + 2 * reach}")
-            .selectExpr("*", f"{own_period} AS period")
-        )
 
-        def in_periods(rows: DataFrame, back: int) -> DataFrame:
+        def around(is_touch: bool, back: int) -> DataFrame:
             periods = f"sequence({own_period} - {back}, {own_period} + int(is_touch))"
-            affected = arrived.selectExpr("user_id", f"explode({periods}) AS period").distinct()
+            listed = arrived.selectExpr("user_id", f"explode({periods}) AS period")
+            affected = materialize(listed.distinct())
+            first, last = (period(f"(period * {reach} + {end})", WEEK) for end in (0, reach - 1))
+            weeks = affected.selectExpr(f"explode(sequence({first}, {last}))").distinct()
+            rows = (
+                self._feed.read(is_in("week", (week for (week,) in collect_small(weeks, "weeks"))))
+                .where(f"is_touch = {is_touch}")
+                .selectExpr("*", f"{own_period} AS period")
+            )
+            if is_small(affected):
+                return rows.join(F.broadcast(affected), affected.columns, "left_semi")
             return join_to_users(rows, affected, "user_id", "left_semi", scope=["period"])
 
-        purchases = in_periods(nearby.where("NOT is_touch"), back=0)
-        return (
-            purchases.groupBy(*self._PURCHASE).agg(*named(copies="sum(copies)")),
-            in_periods(nearby.where("is_touch"), back=1),
-        )
+        purchases = around(is_touch=False, back=0).groupBy(*self._PURCHASE)
+        return purchases.agg(*named(copies="sum(copies)")), around(is_touch=True, back=1)
