@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import broadcast_if_small, named, sums
+from twoarm.frames import sums
 from twoarm.llm.rows import numbered
 from twoarm.operators.skew import look_up
 from twoarm.scratch import materialize
@@ -14,8 +15,8 @@ from twoarm.scratch import materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 # Stands for a source in joins: it is never null, and sorts by code point with null last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
-# The top 16 of a draw's 63 bits.
-_STRETCH = "shiftright(draw, 47) AS stretch"
+# How many of a draw's 63 bits are left open in each pass of the search for the last draw.
+_OPEN_BITS = (63, 55, 47, 0)
 
 
 @dataclass(frozen=True)
@@ -127,24 +128,18 @@ def _water_fill(sources: DataFrame, budget: float) -> Column:
 def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
     """Find where each source's running size, in the order of the draws, reaches ``missing``.
 
-    The draws are cut into 65,536 stretches. A window over the stretches' totals finds the one in
-    which that happens, and only that one's documents are sorted, however large the source is.
+    The draws are cut into 256 stretches, whose totals show in which one that happens. After a
+    second such pass, only 1 in 65,536 of a source's documents is left to be sorted.
     """
-    drawn = sized.selectExpr("source_key", _STRETCH, "draw", "size")
-    before = "sum(size) OVER (PARTITION BY source_key ORDER BY {}) - size"
-    crossings = materialize(
-        drawn.groupBy("source_key", "stretch")
-        .agg(*sums("size"))
-        .join(quotas.select("source_key", "missing"), "source_key")
-        .withColumn("missing", F.expr(f"missing - ({before.format('stretch')})"))
-        .where("missing > 0 AND missing <= size")
-        .drop("size")
-    )
-    return (
-        drawn.join(broadcast_if_small(crossings), ["source_key", "stretch"])
-        .groupBy("source_key", "missing", "draw")
-        .agg(*sums("size"))
-        .selectExpr("*", f"{before.format('draw')} + size / 2 < missing AS is_taken")
-        .groupBy("source_key")
-        .agg(*named(last_draw="coalesce(max(if(is_taken, draw, NULL)), min(draw) - 1)"))
-    )
+    passed = "sum(size) OVER (PARTITION BY source_key ORDER BY finer) - size"
+    crossings = quotas.selectExpr("source_key", "0L AS stretch", "missing")
+    for bits, finer_bits in pairwise(_OPEN_BITS):
+        crossings = materialize(
+            look_up(sized, crossings.drop("size"), "source_key", by="draw")
+            .where(F.shiftright("draw", bits) == F.col("stretch"))
+            .groupBy("source_key", "missing", F.shiftright("draw", finer_bits).alias("finer"))
+            .agg(*sums("size"))
+            .selectExpr("source_key", "finer AS stretch", f"missing - ({passed}) missing", "size")
+            .where("missing > 0 AND missing <= size")
+        )
+    return crossings.selectExpr("source_key", "stretch - if(missing > size / 2, 0, 1) AS last_draw")

@@ -64,7 +64,7 @@ class NeighbourGraph:
         passes = math.ceil(math.log10(vectors.count + 1)) if passes is None else passes
         for left in reversed(range(passes if vectors.count else 0)):
             pools = _advance(walkers, _as_links(walkers), vectors, degree, F.array("owner"))
-            linked = _with_links(pools, degree)
+            linked = _with_links(pools, degree).coalesce(vectors.tasks)
             via = _sample(F.col("links"), degree, seed=left) if left else F.col("links")
             walkers = materialize_and_release(linked.select(*pools.columns, via.alias("via")))
         return cls(nodes, _as_links(walkers), vectors, max_results)
@@ -194,4 +194,5 @@ def _advance(
     old = "transform(pool, entry -> struct(entry.cost, entry.node, false AS is_new))"
     merged = f"slice(sort_array(concat({old}, coalesce(found, array()))), 1, {width}) AS pool"
     answered = walkers.join(vectors.nearest(askers, width), "owner", "left")
-    return materialize_and_release(answered.selectExpr("owner", "vector", merged))
+    pools = answered.selectExpr("owner", "vector", merged)
+    return materialize_and_release(pools.coalesce(vectors.tasks))

@@ -1,9 +1,10 @@
 """Numbering and sampling of rows, with DataFrame functions only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import named
+from twoarm.frames import collect_small, named
+from twoarm.functions.literals import lookup
 from twoarm.scratch import materialize
 
 
@@ -27,15 +28,16 @@ def labelled_sample(
     share an id count once. Gives ``label``, ``text`` and ``place``, the order of the draw from 1.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    if known.select("label").distinct().count() > max_labels:
-        raise ValueError(f"{label} has more than {max_labels} different values")
-    present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    # Each task's own draw comes first, so that a common label does not fill one task.
-    chosen = present.withColumn("task", F.spark_partition_id())
-    for scope in (["label", "task"], ["label"]):
-        draw = Window.partitionBy(*scope).orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = chosen.withColumn("place", F.row_number().over(draw))
-        chosen = chosen.where(F.col("place") <= rows_per_label)
+    present = materialize(known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
+    counts = collect_small(present.groupBy("label").count(), f"values of {label}", max_labels)
+    # Only the lowest draws can be chosen, so no more than about twice as many rows are ranked.
+    shares = {value: (2 * rows_per_label + 100) / count for value, count in counts}
+    chosen = (
+        present.selectExpr("*", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw")
+        .where(f"draw <= {lookup('label', shares)}")
+        .selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY draw, doc_id) AS place")
+        .where(F.col("place") <= rows_per_label)
+    )
     texts = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     sample = texts.groupBy("label", "place").agg(F.min("text").alias("text"))
     tasks = min(documents.sparkSession.sparkContext.defaultParallelism, -(-rows_per_label // 100))

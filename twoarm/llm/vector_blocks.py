@@ -41,14 +41,26 @@ class VectorBlocks:
         matrices = nodes.groupBy(F.expr(f"node DIV {rows} AS block")).agg(F.expr(matrix))
         return cls(materialize(matrices), count, dimension, rows)
 
+    @property
+    def lanes(self) -> int:
+        """Into how many tasks each block's requests are cut, so that all cores have work."""
+        return math.ceil(self.matrices.sparkSession.sparkContext.defaultParallelism / self._blocks)
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that a step over these vectors deserves."""
+        return self._blocks * self.lanes
+
+    @property
+    def _blocks(self) -> int:
+        return math.ceil(self.count / self.rows)
+
     def nearest(self, askers: DataFrame, keep: int) -> DataFrame:
         """Score each ``owner``'s ``vector`` against its ``wanted`` nodes other than the ``known``.
 
         Gives per owner the ``found`` nodes that cost at most its ``bar``: ``keep`` from each block.
         """
-        blocks = math.ceil(self.count / self.rows)
-        lanes = math.ceil(askers.sparkSession.sparkContext.defaultParallelism / blocks)
-        rows, dimension = self.rows, self.dimension
+        rows, dimension, lanes = self.rows, self.dimension, self.lanes
         carried = askers.select("owner", "vector", "bar").schema.toDDL()
         requests = askers.mapInArrow(
             lambda batches: _by_block(batches, rows), f"{carried}, block bigint, wanted array<int>"
@@ -56,7 +68,7 @@ class VectorBlocks:
         copies = self.matrices.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
         return (
             requests.unionByName(copies, allowMissingColumns=True)
-            .repartitionById(blocks * lanes, F.expr(f"int(block * {lanes} + lane)"))
+            .repartitionById(self._blocks * lanes, F.expr(f"int(block * {lanes} + lane)"))
             .sortWithinPartitions(F.col("wanted").isNotNull())
             .mapInArrow(
                 lambda batches: _score(batches, rows, dimension, keep),
