@@ -42,8 +42,8 @@ def test_the_kernel_counts_shared_ngrams_of_every_length():
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(model):
     unseen = [prose(100, 30, lang) for lang in SYLLABLES]
     targets = np.array(LANGUAGES)[:, None] == np.array(model.languages)
-    dual = np.linalg.solve(kernel_by_hand(TRAINING, TRAINING) + 0.1 * np.eye(len(TRAINING)), targets)
-    expected = kernel_by_hand(unseen, TRAINING) @ dual
+    system = kernel_by_hand(TRAINING, TRAINING) + 0.1 * np.eye(len(TRAINING))
+    expected = kernel_by_hand(unseen, TRAINING) @ np.linalg.solve(system, targets)
     assert model.outputs(pa.array(unseen)) == pytest.approx(expected, abs=0.01)
 
 

@@ -57,7 +57,8 @@ def test_scores_equal_brute_force_on_odd_rows(spark, order):
 
 def test_unseen_text_like_the_target_scores_lower_than_other_text(spark):
     documents = documents_of(spark, [prose(n, 200, "aa" if n < 30 else "bb") for n in range(60)])
-    scores = dict(rows_of(cross_entropy_difference(documents, F.expr("doc_id < 20")), "doc_id", "score"))
+    scored = cross_entropy_difference(documents, F.expr("doc_id < 20"))
+    scores = dict(rows_of(scored, "doc_id", "score"))
     assert max(scores[id_] for id_ in range(20, 30)) < min(scores[id_] for id_ in range(30, 60))
 
 

@@ -63,7 +63,7 @@ def test_odd_rows_are_sized_and_repeated_as_planned(spark):
     sizes = [(id_, len(re.findall("[^ \t-\r]+", text or ""))) for id_, text, _, _ in odd_rows()]
     assert_same_rows(rows_of(plan, "doc_id", "size"), sizes)
     assert plan.where("taken > 3 * size").isEmpty()
-    planned = Counter(id_ for id_, copies in rows_of(plan, "doc_id", "copies") for _ in range(copies))
+    planned = Counter(id_ for id_, n in rows_of(plan, "doc_id", "copies") for _ in range(n))
     assert Counter(id_ for (id_,) in rows_of(mixed, "doc_id")) == planned
     assert mixed.dtypes == documents.dtypes
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()

@@ -54,7 +54,9 @@ def test_every_placement_makes_the_sum_of_squares_smallest(lengths):
         assert squares(gaps) == best
 
 
-@pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_documents_come_back_whole_from_their_sequences(spark, name, by_words):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     expected = []
@@ -67,7 +69,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, name, by_word
     packed = pack_pieces(pieces, 256)
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     found = [
-        (*row[:3], bytes(sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]))
+        (*row[:3], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]))
         for row in packed.collect()
     ]
     assert_same_rows(found, expected)

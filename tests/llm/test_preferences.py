@@ -26,7 +26,8 @@ def trained(row, side):
 def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained_on(spark):
     start = [(1, 0, "user", "Hi 🍂"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
     ending = [(1, 4, "user", "Thanks 🍂"), (1, 5, "assistant", "Bye")]
-    chosen, rejected = [*start, (1, 3, "assistant", "4"), *ending], [*start, (1, 3, "assistant", "5")]
+    chosen = [*start, (1, 3, "assistant", "4"), *ending]
+    rejected = [*start, (1, 3, "assistant", "5")]
     pairs = formatted(spark, chosen[::-1], rejected)
     (pair,) = pairs.collect()
 

@@ -59,7 +59,8 @@ def test_counts_equal_brute_force(texts):
 @pytest.mark.parametrize("length", range(1, 8))
 def test_viterbi_and_forward_backward_agree_with_trying_every_labelling(length):
     draw = np.random.default_rng(length)
-    model, features = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(length, 3))
+    model = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2)))
+    features = draw.normal(size=(length, 3))
     labellings = list(product((0, 1), repeat=length))
     scores = np.array([score(model, features, labels) for labels in labellings])
     assert tuple(model.decode(features)) == labellings[scores.argmax()]

@@ -11,9 +11,9 @@ import corpus_pipeline
 from tests.llm.corpus import documents_of, odd_documents, tokenizer_path
 from tests.llm.test_neighbours import by_hand as exact_neighbours
 from tests.llm.test_packing import assert_gapless
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 from twoarm.frames import local_frame
-from twoarm.llm import queries
+from twoarm.llm import queries, queries_sql
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,12 @@ def documents(folder):
     return table.assign(unseen=[zlib.crc32(str(id_).encode()) % 5 == 0 for id_ in table.doc_id])
 
 
+def test_url_verdicts_equal_their_sql(spark, folder):
+    expected = run_sql(folder, queries_sql.URL_VERDICTS)
+    assert any(expected["listed_as"].to_pylist())
+    assert_same_table(queries.url_verdicts(spark, folder).toArrow(), expected)
+
+
 def test_languages_of_held_out_documents(spark, folder, documents):
     found = queries.document_languages(spark, folder).toPandas().merge(documents)
     assert len(found) == len(documents) and (found.held_out == found.unseen).all()
@@ -53,7 +59,8 @@ def test_held_out_labels_change_no_prediction(spark, folder, documents, tmp_path
     wrong[["doc_id", "text", "lang"]].to_parquet(tmp_path / "documents.parquet")
     wrong[["doc_id", "toxic"]].to_parquet(tmp_path / "labels.parquet")
     for query in (queries.document_languages, queries.toxicity_scores):
-        scores = [dict(rows_of(query(spark, str(f)), "doc_id", "score")) for f in (folder, tmp_path)]
+        results = (query(spark, str(tables)) for tables in (folder, tmp_path))
+        scores = [dict(rows_of(result, "doc_id", "score")) for result in results]
         assert scores[0] == pytest.approx(scores[1], abs=1e-6)
 
 

@@ -72,7 +72,8 @@ def test_equally_long_rules_go_to_the_longer_host_and_then_to_block(spark):
 
 def test_any_table_may_be_empty(spark):
     assert judged(spark, []).isEmpty()
-    assert rows_of(judged(spark, [(1, "http://a/")], [], []), "rule", "verdict") == [(None, "allow")]
+    unruled = judged(spark, [(1, "http://a/")], [], [])
+    assert rows_of(unruled, "rule", "verdict") == [(None, "allow")]
 
 
 def test_domains_with_a_spam_word_are_proposed_once(spark):

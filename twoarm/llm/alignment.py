@@ -1,4 +1,7 @@
-"""Banded alignment of two sequences, after Ukkonen, "Algorithms for Approximate String Matching"."""
+"""Banded alignment of two sequences.
+
+Ukkonen, "Algorithms for Approximate String Matching" (1985).
+"""
 
 import numpy as np
 
@@ -8,7 +11,7 @@ _CELLS_PER_STEP = 2**20
 
 
 def banded_edit_distance(one: np.ndarray, other: np.ndarray, limit: int) -> int | None:
-    """The fewest insertions, deletions and substitutions between two sequences, if within ``limit``.
+    """The fewest insertions, deletions and substitutions between them, if within ``limit``.
 
     For each number of edits in turn, this finds how far each diagonal of the alignment table can
     be followed, in the band of diagonals from which the end is still within reach.

@@ -61,7 +61,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ItemSets:
-    """``count`` sets as a sparse 0/1 matrix: set ``owners[i]`` holds ``items[i]``, sorted by item."""
+    """``count`` sets as a sparse matrix: set ``owners[i]`` holds ``items[i]``, sorted by item."""
 
     items: np.ndarray
     owners: np.ndarray

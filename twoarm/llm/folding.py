@@ -1,4 +1,4 @@
-"""Undo the usual disguises of a word: case, look-alike letters, digits for letters, hidden marks."""
+"""Undo the disguises of a word: case, look-alike letters, digits for letters, hidden marks."""
 
 import re
 import unicodedata

@@ -142,7 +142,7 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
 def _kernel_products(
     sample: DataFrame, basis: ItemSets, languages: tuple[str, ...], longest_ngram: int
 ) -> np.ndarray:
-    """``K.T @ [K, Y]``, for the sample's kernel ``K`` with the landmarks and its 0/1 labels ``Y``."""
+    """``K.T @ [K, Y]``, for the sample's kernel ``K`` with the landmarks and its labels ``Y``."""
     shape = (basis.count, basis.count + len(languages))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

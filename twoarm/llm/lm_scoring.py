@@ -194,7 +194,7 @@ class _Models:
         return chances
 
     def _ngrams(self, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams as numbers, and per length from 0 the one that ends at each token."""
+        """The distinct n-grams as numbers, and per length from 0 the one ending at each token."""
         tokens = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), "<u4")
         starts = offsets_of(_values(block["lengths"]))[:-1]
         numbers, padding = np.zeros(len(tokens), np.int64), 0

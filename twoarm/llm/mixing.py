@@ -21,7 +21,7 @@ _OPEN_BITS = (63, 55, 47, 0)
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``budget`` times the corpus's words, and a source ``max_epochs`` times at most."""
+    """The mix has ``budget`` times the corpus's words, and at most ``max_epochs`` of a source."""
 
     budget: float = 1.0
     max_epochs: float = 3.0

@@ -119,7 +119,7 @@ def _words_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _around_pivots(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Group each bucket's most popular text with all that meet it anywhere; also give the others."""
+    """Group each bucket's most popular text with all that meet it; also give the other members."""
     most_popular = "max(struct(popularity, node, length))"
     pivots = members.groupBy("bucket").agg(*named(pivot=most_popular, held="count(*)"))
     pivots = materialize(pivots.where("held > 1"))
@@ -150,7 +150,7 @@ def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _tiles(groups: DataFrame, words_per_tile: int) -> DataFrame:
-    """Cut each group's table of asking texts by all texts into tiles, and list each tile's texts."""
+    """Cut each group's table of asking texts by all texts into tiles, and list their texts."""
     load = f"least(greatest(length, {_LEAST_WORDS}) / {words_per_tile}, 1)"
     sides = named(height=f"ceil(sum(if(asks, {load}, 0)))", width=f"ceil(sum({load}))")
     groups = materialize(groups)

@@ -102,8 +102,8 @@ class NeighbourGraph:
         own = self.nodes.selectExpr("node", digest)
         placed = join_salted(asked.selectExpr("*", digest), own, "digest", by="owner", how="left")
         via = F.array_append(_random_nodes(_RANDOM_ENTRIES, self.vectors.count), F.col("node"))
-        pool = F.array().cast(POOL).alias("pool")
-        return materialize(placed.select("owner", "vector", pool, F.array_compact(via).alias("via")))
+        start = F.array().cast(POOL).alias("pool"), F.array_compact(via).alias("via")
+        return materialize(placed.select("owner", "vector", *start))
 
     def _ranked(self, found: DataFrame) -> DataFrame:
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

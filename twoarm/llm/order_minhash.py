@@ -74,7 +74,7 @@ class OrderMinHash:
     def links(
         self, texts: Sequence[np.ndarray], asking: np.ndarray, classes: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """Compare the texts at the places ``asking`` with all, and give the pairs that join classes.
+        """Compare the texts at the places ``asking`` with all; give the pairs that join classes.
 
         A text has an edit for each shingle that the other lacks. One matrix product counts those
         for all pairs, so that only pairs that may be alike and are not yet connected are aligned.

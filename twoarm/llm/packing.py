@@ -138,7 +138,9 @@ def _best_placement(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     return min(placements, key=lambda placement: np.count_nonzero(placement[1] == 0))
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     per_document = -(-counts // capacity)
     owners = owners_of(per_document)
     numbers = np.arange(len(owners)) - offsets_of(per_document)[owners]

@@ -1,4 +1,4 @@
-"""Keep documents that are mostly content, as a conditional random field over their lines sees it."""
+"""Keep documents that are mostly content, by a conditional random field over their lines."""
 
 from dataclasses import dataclass
 from itertools import pairwise

@@ -1,4 +1,4 @@
-"""Each operator with production settings, on a folder of Parquet tables named ``<table>.parquet``."""
+"""Each operator with production settings, on a folder of tables named ``<table>.parquet``."""
 
 import os
 

@@ -9,7 +9,7 @@ from twoarm.scratch import materialize
 
 
 def numbered(frame: DataFrame, order: str, name: str) -> DataFrame:
-    """Add the rows' places 0, 1, 2, ... by ``order``. Only a count per partition meets in a task."""
+    """Add the rows' places 0, 1, 2, ... by ``order``. No task sees more than a partition."""
     places = named(band="spark_partition_id()", serial="monotonically_increasing_id()")
     placed = materialize(frame.orderBy(order).select("*", *places))
     bands = placed.groupBy("band").agg(*named(held="count(*)", lowest="min(serial)"))

@@ -185,7 +185,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     """Words and stems whose likelihood ratio for toxic texts no term would reach by chance."""
 
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([set(folded_words(text)) for text in texts.to_pylist()], pa.list_(pa.utf8()))
+        sets = [set(folded_words(text)) for text in texts.to_pylist()]
+        return pa.array(sets, pa.list_(pa.string()))
 
     words = F.explode(from_text(sample.sparkSession, distinct_words, "array<string>"))
     per_word = materialize(

@@ -85,7 +85,7 @@ def _each(lists: pa.ListArray) -> Iterator[np.ndarray]:
 
 
 def _by_block(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """One request for each asker and block, with the wanted nodes counted from the block's first."""
+    """One request for each asker and block, with the wanted nodes' places in the block."""
     for whole in batches:
         for start in range(0, len(whole), _ASKERS_PER_BATCH):
             batch = whole.slice(start, _ASKERS_PER_BATCH)
