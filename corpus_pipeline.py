@@ -39,12 +39,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null included, has its share of the words."""
+    """Leave out or repeat documents until each source, null included, has its share of words."""
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row per piece of every row, repeats too: its token ids and its place in a sequence."""
+    """One row per piece of every row, repeats too: its token ids and its place in a sequence."""
     return pack_pieces(token_pieces(docs))
 
 
