@@ -3,7 +3,6 @@
 import gzip
 import math
 from datetime import UTC, date, datetime, timedelta
-from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -18,7 +17,7 @@ from twoarm.operators.cleaning import (
     clean_outcomes,
 )
 from twoarm.sources.daily_files import daily_path
-from twoarm.sources.tables import SCHEMAS, STORED_TABLES
+from twoarm.sources.tables import SCHEMAS
 
 START = datetime(2019, 1, 1, 10, tzinfo=UTC)
 FIRST_DAY = START.date()
@@ -102,8 +101,8 @@ def by_key(frame, key):
 def run_sql(data_dir, sql) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in chain(SCHEMAS, *STORED_TABLES.values()):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -229,7 +229,7 @@ def test_a_split_budget_equalises_marginal_returns_within_the_limits(spark):
 
 
 def planned(spark, cohorts):
-    """Cohorts are (campaign, week, spend per test user, their extra euros by day since the mark)."""
+    """Cohorts are (campaign, week, spend per test user, their extra euros on each later day)."""
     exposures, purchases = [touch(0, "test", 0, 5 * EURO, campaign=9)], [event(0, 0, file_day=28)]
     for campaign, week, spend, extra in cohorts:
         for arm in ("test", "control") * 100:

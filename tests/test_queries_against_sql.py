@@ -106,7 +106,12 @@ def earlier_dir(awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["ingest_exposure_files", "ingest_outcome_files", "lift_report_from_files", "merge_user_outcomes"],
+    [
+        "ingest_exposure_files",
+        "ingest_outcome_files",
+        "lift_report_from_files",
+        "merge_user_outcomes",
+    ],
 )
 def test_resuming_after_more_has_arrived_equals_a_fresh_run(
     spark, earlier_dir, awkward_dir, tmp_path, name

@@ -130,7 +130,8 @@ def revenue_rank_test(tables):
     test, control = by_arm(tables.users, "micros")
     if pairs := len(test) * len(control):
         wins = ((np.sign(test[:, None] - control) + 1) / 2).sum()
-        ties, n = sum(t**3 - t for t in Counter([*test, *control]).values()), len(test) + len(control)
+        ties = sum(t**3 - t for t in Counter([*test, *control]).values())
+        n = len(test) + len(control)
         z = (wins - pairs / 2) / math.sqrt(pairs / 12 * (n + 1 - ties / (n * (n - 1))))
         yield len(test), len(control), wins, wins / pairs, z, math.erfc(abs(z) / math.sqrt(2))
 
@@ -303,7 +304,8 @@ def results(request, spark, awkward_dir, tmp_path_factory):
     if request.param == "no control arm":
         tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in COLUMNS}
         exposures = [row for row in tables["marks_and_spend"] if row["ab_test_group"] != "control"]
-        folder = write_tables(tmp_path_factory.mktemp("one"), tables | {"marks_and_spend": exposures})
+        tables["marks_and_spend"] = exposures
+        folder = write_tables(tmp_path_factory.mktemp("one_arm"), tables)
     cases = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(case.callspec.params["name"] for case in cases)
     with ThreadPoolExecutor(4) as pool:

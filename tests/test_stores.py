@@ -203,7 +203,7 @@ def files_with_device_1(root):
     return [f for f in files if KEY_OF_DEVICE_1 in pq.ParquetFile(f).read()["user_key"].to_pylist()]
 
 
-def test_erasing_leaves_no_row_in_any_file_and_other_days_untouched(spark, store_to_erase, tmp_path):
+def test_erasing_leaves_no_row_in_any_file_and_other_days_alone(spark, store_to_erase, tmp_path):
     untouched = {f: t for f, t in snapshot(tmp_path).items() if f"file_day={day(2)}" in f.parts}
     erasure = erase_device_1(spark, tmp_path)
 

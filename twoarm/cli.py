@@ -1,4 +1,4 @@
-"""The command line: ``twoarm report``, ``ingest``, ``assign``, ``upgrade``, ``erase``, ``query``."""
+"""The command line: ``report``, ``ingest``, ``assign``, ``upgrade``, ``erase`` and ``query``."""
 
 import argparse
 import inspect

@@ -81,7 +81,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Da
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a Spark job per item side by side, so that one fills the slots that another leaves idle."""
+    """Run a Spark job per item side by side, so that one fills the slots another leaves idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         # Each job is wrapped anew, because a wrapper shares one set of properties among its calls.
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -85,7 +85,7 @@ def combine_layouts(tables: Iterable[DataFrame], log_name: str = EXPOSURE_LOG) -
 def upgrade_store(
     tables: Iterable[DataFrame], root: str, log_name: str = EXPOSURE_LOG
 ) -> DataFrame:
-    """``adopt_days``, and return all that the store then holds of the log, in the compact schema."""
+    """``adopt_days``, and return what the store then holds of the log, in the compact schema."""
     rows = combine_layouts(tables, log_name)
     adopt_days([rows], root, log_name)
     if log_name == EXPOSURE_LOG:

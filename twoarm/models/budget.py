@@ -74,7 +74,7 @@ def propose_budget(spend: DataFrame, cells: DataFrame, max_change: float) -> Dat
 
 
 def split_budget(campaigns: DataFrame, max_change: float) -> DataFrame:
-    """Add the ``factor`` on each ``spend`` that earns most by ``expected_iroas`` and ``elasticity``.
+    """Add the ``factor`` on each ``spend`` that earns most, given each return and elasticity.
 
     At the optimum, all campaigns not held by a limit earn the same on their last unit of spend.
     The log of that common level is found by narrowing a grid until the budgets add up.

@@ -54,7 +54,7 @@ def holdout_cells(exposures: DataFrame, outcomes: DataFrame, follow_up_days: int
 
 
 def trial_devices(trials: DataFrame) -> DataFrame:
-    """The devices that were drawn for exactly one campaign and amount, with their enrolment time."""
+    """The devices drawn for exactly one campaign and amount, with their enrolment time."""
     drawn = _valid(trials).where("campaign_id IS NOT NULL AND spend_eur >= 0")
     return (
         drawn.groupBy("user_key")

@@ -110,7 +110,7 @@ def _warn_of_lacking_arms(segments: DataFrame, count: int, root: str | None) ->
     spark = segments.sparkSession
     lists = BatchFolders(spark, root or scratch_folder(spark, "unmeasured"))
     path = lists.save(lists.last_number() + 1, WHOLE, segments.write)
-    logger.warning("%d segments lack test or control users and have no metrics: see %s", count, path)
+    logger.warning("%d segments lack an arm and have no metrics: see %s", count, path)
 
 
 def _place(row: Row, scope: Sequence[str]) -> str:

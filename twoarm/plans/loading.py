@@ -35,7 +35,7 @@ def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records, times, amounts, campaigns and flags in the latest raw files that cannot be read."""
+    """The unreadable records, times, amounts, campaigns and flags in the latest raw files."""
     logs, files = _latest_files(spark, Tables(spark, data_dir).deliveries())
     first, second = (logs.unreadable_fields(log_name, files) for log_name in LOG_NAMES)
     return first.union(second)

@@ -207,8 +207,8 @@ def file_records(files: str, log_name: str, skipped: str = "'', header_text") ->
         SELECT audience, file_day, file_id, line_text, header_text,
                string_split(header_text, ',') AS names,
                regexp_extract_all(line_text || ',', '(?s){field}', 1) AS written,
-               len(written) > len(names) OR NOT regexp_full_match(line_text || ',', '(?s)({field})*')
-                   AS is_malformed,
+               len(written) > len(names)
+                   OR NOT regexp_full_match(line_text || ',', '(?s)({field})*') AS is_malformed,
                [nullif(if(f LIKE '"%', regexp_replace(f[2:-2], '(?s)[\\"](.)', '\1', 'g'),
                           regexp_replace(f, '(?s)\\(.)', '\1', 'g')), '')
                 FOR f IN written IF NOT is_malformed] AS fields
@@ -251,4 +251,5 @@ def file_purchases(files: str) -> str:
                {field_text("user_id")} AS user_id, {_integer("revenue_eur")} AS revenue_micros,
                (lower({field_text("appsflyer_deduplicated")}) = 'true') IS TRUE AS upstream_deduped
         FROM {file_records(files, "attributions")}
-        WHERE ts IS NOT NULL AND length(user_id) = 36 AND {field_text("partner_event")} = 'purchase')"""
+        WHERE ts IS NOT NULL AND length(user_id) = 36
+          AND {field_text("partner_event")} = 'purchase')"""

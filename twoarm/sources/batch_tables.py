@@ -148,8 +148,8 @@ class History(BatchFolders):
             while sum(batch.tier == tier for batch in current) >= self._fan_in - 1:
                 tier += 1
             filed = rows.selectExpr("*", f"{number}L AS batch", f"{period('ts', WEEK)} AS week")
-            merged = self._rows([batch for batch in current if batch.tier < tier]).unionByName(filed)
-            writer = merged.hint("rebalance", "week").write.partitionBy("week")
+            merged = self._rows([batch for batch in current if batch.tier < tier])
+            writer = merged.unionByName(filed).hint("rebalance", "week").write.partitionBy("week")
             self.save(number, f"{PARTIAL}{tier or ''}", writer)
         own = self._rows(self.batches(before=number + 1)[-1:])
         return own.where(f"batch = {number}").drop("batch", "week")

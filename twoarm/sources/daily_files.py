@@ -116,7 +116,7 @@ class RawLogs:
         ]
 
     def records(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
-        """Every ``record`` below the header of one log's ``files``, and whether it ``is_malformed``.
+        """Every ``record`` in one log's ``files``, and whether it ``is_malformed``.
 
         The known columns come as text, matched by each file's own ``header``, with ``audience`` and
         ``file_day``. They are all null in a malformed record. One task unpacks a file, but all

@@ -98,7 +98,8 @@ def read_report(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return local_frame(spark, [], CELL_SCHEMA)
     place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-    lines = materialize(spark.read.text(literal_path(path), lineSep="\n").selectExpr("value", place))
+    text = spark.read.text(literal_path(path), lineSep="\n")
+    lines = materialize(text.selectExpr("value", place))
     # The metrics are the last lines. All before them are the header, as names may hold line breaks.
     last = F.broadcast(lines.select("place").orderBy(F.desc("place")).limit(len(METRICS)))
     header = r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')"
@@ -172,7 +173,7 @@ def _read_lists(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def _with_headings(reports: DataFrame) -> DataFrame:
-    """The segments that get a column, with its ``place``, ``heading`` and whether it ``is_last``."""
+    """The segments that get a column, with its ``place``, ``heading`` and ``is_last``."""
     shown = reports.where(_HAS_OWN_COLUMN).selectExpr("*", f"{_COLUMN_ORDER} AS place")
     # There is one row per run, and the caller holds a path for each.
     ends = F.broadcast(shown.groupBy("run_id").agg(*named(last="max(place)")))
