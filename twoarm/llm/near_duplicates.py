@@ -183,8 +183,7 @@ def _links(
         yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["node", "other"])
 
     return (
-        _tiles(groups, words_per_tile)
-        .join(words, "node")
+        join_salted(materialize(_tiles(groups, words_per_tile)), words, "node", by="tile")
         .select("group", "tile", "node", "component", "asks", "words")
         .repartition(shuffle_partitions(words), "group", "tile")
         .sortWithinPartitions("group", "tile")
