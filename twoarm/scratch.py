@@ -27,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="twoarm-"))
+    folder = f"file:{tempfile.gettempdir()}/twoarm-{uuid.uuid4().hex}"
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
