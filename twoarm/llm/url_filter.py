@@ -28,7 +28,7 @@ def url_path(url: Column) -> Column:
 
 
 def suspect_domains(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """A blocklist (``host``, ``path``) of the pages' domains that are named with one of ``words``."""
+    """A blocklist (``host``, ``path``) of the pages' domains named with one of ``words``."""
     any_word = "|".join(map(re.escape, words))
     pattern = rf"(?:^|\.)((?:[^.]*-)?(?:{any_word})(?:-[^.]*)?\..+)"
     domains = pages.select(F.regexp_extract(url_host(F.col("url")), pattern, 1).alias("host"))
