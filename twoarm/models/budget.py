@@ -108,44 +108,3 @@ def split_budget(campaigns: DataFrame, max_change: float) -> DataFrame:
     blend = literal((budget - spend_at_high) / spread if spread > 0 else 0.0)
     factor = f"{blend} * {factor_at(literal(low))} + (1 - {blend}) * {factor_at(literal(high))}"
     return campaigns.selectExpr("*", f"{factor} AS factor")
-
-
-def _cohort_totals(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Arm totals per campaign and enrolment week.
-
-    In both arms a user's revenue is shared among the campaigns that marked them. The report
-    gives each of them all of it, which flatters a cheap campaign beside an expensive one.
-    """
-    sharing = "greatest(count(mark_ts) OVER (PARTITION BY user_key), 1)"
-    users = (
-        campaign_outcomes(exposures, outcomes)
-        .where("campaign_id IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (revenue_micros)",
-            f"revenue_micros DIV {sharing} AS revenue_micros",
-            f"{week_start(utc_date('mark_ts'))} AS cohort",
-        )
-    )
-    squares = f"sum(pow({in_units('revenue_micros')}, 2))"
-    return arm_totals(users, ["campaign_id", "cohort"], squares=squares)
-
-
-def _returns(totals: DataFrame, revenue_variance: float) -> DataFrame:
-    """The return on spend of each row of arm totals, with the variance that sampling gives it."""
-    spread = f"{literal(revenue_variance)} * (1 / test_users + 1 / control_users)"
-    return totals.where("spend_micros > 0").selectExpr(
-        "campaign_id",
-        f"{in_units('spend_micros')} AS spend",
-        "try_divide(spend, test_users) AS spend_per_user",
-        f"try_divide({in_units(incremental('micros'))}, spend) AS estimate",
-        f"if({HAS_BOTH_ARMS}, try_divide({spread}, pow(spend_per_user, 2)), NULL) AS variance",
-        "(variance > 0) IS TRUE AS is_measured",
-    )
-
-
-def _revenue_variance(cohorts: DataFrame) -> float:
-    """The variance of one user's revenue, pooled because small campaigns cannot estimate theirs."""
-    users = "sum(test_users + control_users)"
-    mean = f"try_divide({in_units('sum(test_micros + control_micros)')}, {users})"
-    (variance,) = cohorts.selectExpr(f"try_divide(sum(squares), {users}) - pow({mean}, 2)").first()
-    return variance or 0.0

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twoarm.frames import is_small, local_frame, named, sums
+from twoarm.frames import is_small, local_frame, named
 from twoarm.functions.money import total_micros
 from twoarm.operators.cleaning import IS_MARK
 from twoarm.operators.conversions import with_conversions
@@ -115,16 +115,6 @@ def segment_members(exposures: DataFrame, segments: Segments, user: str = "user_
     )
 
 
-def campaign_outcomes(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per campaign and uncontaminated user seen in it: arm, spend and conversions there."""
-    return (
-        _credited_summaries(exposures, outcomes, (), HotKeys.find(outcomes, "user_key"))
-        .where("NOT contaminated")
-        .groupBy("user_key", "campaign_id", *named(is_test=FIRST_MARK_IS_TEST, mark_ts=MARK_TS))
-        .agg(*sums("spend_micros", "conversions", "revenue_micros"))
-    )
-
-
 def segment_totals(
     exposures: DataFrame,
     outcomes: DataFrame,
