@@ -160,9 +160,11 @@ def test_overlaps_are_exact_when_bots_are_in_every_set(spark):
     assert 0 < len(close) < len(expected)
 
 
-def test_components_follow_long_chains(spark):
+@pytest.mark.parametrize("links_per_task", [15, 1000])
+def test_components_follow_long_chains(spark, links_per_task):
     chain = random.Random(0).sample(range(100, 200), 100)
     edges = [*zip(chain, chain[1:]), (1, 2), (2, 3), (3, 1), (3, 1), (-4, 9), (7, 7)]
-    labels = dict(connected_components(local_frame(spark, edges, "a bigint, b bigint")).collect())
+    links = local_frame(spark, edges, "a bigint, b bigint")
+    labels = dict(connected_components(links, links_per_task).collect())
     assert labels == dict.fromkeys(chain, 100) | {1: 1, 2: 1, 3: 1, -4: -4, 9: -4}
     assert connected_components(local_frame(spark, [], "a bigint, b bigint")).isEmpty()

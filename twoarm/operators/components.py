@@ -4,47 +4,69 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains of
 shrink in a logarithmic number of passes, and no neighbourhood is ever gathered in one row.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from twoarm.frames import named
-from twoarm.scratch import materialize
+from twoarm.operators.skew import join_salted
+from twoarm.scratch import materialize, materialize_and_release, ship_library
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of a two-column edge table its least connected node as ``component``."""
-    one, other = edges.columns
-    links = edges.where(f"{one} <> {other}").selectExpr(
-        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS neighbour"
-    )
-    links = materialize(links.distinct())
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Give each ``node`` of a two-column edge table its least connected node as ``component``.
+
+    Each task first contracts its own ``links_per_task`` links, which saves passes over all of them.
+    """
+    ship_library(edges.sparkSession)
+    given = materialize(edges.selectExpr(*(f"bigint({end})" for end in edges.columns)).dropna())
+    dealt = given.repartition(given.count() // links_per_task + 1)
+    links = materialize(dealt.mapInArrow(_contract, "node bigint, neighbour bigint"))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = _small_star(_large_star(links))
     members = links.selectExpr("explode(array(node, neighbour)) AS node", "neighbour AS component")
     return members.distinct()
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node to the least one that this task's links connect it with."""
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(batch.columns for batch in batches)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    places, roots = places.reshape(ends.shape), np.arange(len(nodes))
+    while not np.array_equal(*roots[places]):
+        np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    links = pa.record_batch({"node": nodes, "neighbour": nodes[roots]})
+    yield links.filter(nodes != nodes[roots])
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(*named(centre="least(node, min(neighbour))"))
-    return links.join(least, "node")
+    return join_salted(links, materialize(least), "node", by="neighbour")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node of its neighbourhood."""
     around = _with_least_neighbour(_both_ways(links)).where("neighbour > node")
-    return around.selectExpr("neighbour AS node", "centre AS neighbour").distinct()
+    relinked = around.selectExpr("neighbour AS node", "centre AS neighbour")
+    return materialize_and_release(relinked.distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    return (
-        _with_least_neighbour(links)
-        .selectExpr("if(neighbour = centre, node, neighbour) AS node", "centre AS neighbour")
-        .distinct()
+    relinked = _with_least_neighbour(links).selectExpr(
+        "if(neighbour = centre, node, neighbour) AS node", "centre AS neighbour"
     )
+    return materialize_and_release(relinked.distinct())
 
 
 def _are_stars(links: DataFrame) -> bool:
