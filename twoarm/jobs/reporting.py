@@ -100,6 +100,7 @@ def _measure_and_export(
         hot=hot,
         unmeasured_root=f"{export_folder}/unmeasured_segments",
     )
+    report = materialize(report)
     write_report(report, f"{export_folder}/{report_file_name(settings.customer, settings.days)}")
     if settings.export_user_ids:
         write_arm_lists(exposures, f"{export_folder}/user_ids")

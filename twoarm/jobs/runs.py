@@ -67,6 +67,7 @@ def reports_for_runs(
         hot=HotKeys.find(revenue, "user_key"),
         unmeasured_root=f"{export_folder}/unmeasured_segments",
     )
+    reports = materialize(reports)
     _export(runs, reports, exposures, export_folder)
     return reports
 
