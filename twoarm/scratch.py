@@ -1,7 +1,9 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import atexit
 import io
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -27,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    folder = f"file:{tempfile.gettempdir()}/twoarm-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
+    folder = tempfile.mkdtemp(prefix="twoarm-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
