@@ -101,6 +101,21 @@ def test_labels_teach_a_new_kind_of_boilerplate(spark):
     assert rows_of(assess_quality(documents, rules), "doc_id", "int(kept)") == labels
 
 
+def test_clean_passages_in_bad_documents_do_not_cost_framed_or_short_good_ones(spark):
+    frame = "Thank you for visiting our friendly little site."
+
+    def text(id_):
+        body = prose(id_, 25 + id_ % 5 * 20)
+        junk = prose(-id_, 200).replace(" ", " | ")
+        return f"{frame}\n{body}\n{frame}!" if id_ % 2 else f"{frame}\n{junk}\n{body}"
+
+    all_short = [prose(seed, 30).replace(". ", ".\n") for seed in range(1000, 1020)]
+    documents = documents_of(spark, [*map(text, range(300)), *all_short])
+    labels = [(id_, int(id_ % 2 or id_ >= 300)) for id_ in range(320)]
+    rules = QualityRules(fit_line_model(documents, local_frame(spark, labels[100:310], LABELS)))
+    assert rows_of(assess_quality(documents, rules), "doc_id", "int(kept)") == labels
+
+
 def test_odd_rows_and_odd_labels(spark):
     documents = odd_documents(spark)
     labels = [(None, 1), (3, None), (4, 7), (9, 1), *((id_, int(id_ > 8)) for id_ in range(20))]

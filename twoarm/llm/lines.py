@@ -19,6 +19,8 @@ SENTENCE_ENDS = '.!?"”»…。！？'
 WINDOW_WORDS = 8
 
 _SHORT_LINE = 40
+# A line with this share of marks is as cluttered as can be, so that all features span 0 to 1.
+_CLUTTERED_SHARE = 0.125
 _KINDS = _PLAIN, _CAPITAL, _DIGIT, _SYMBOL, _OTHER_MARK = range(5)
 
 
@@ -48,7 +50,12 @@ class Lines:
         is_duplicate = _seen_before(owners * len(lines) + _codes(lines))
         last = pc.utf8_slice_codeunits(pc.ascii_rtrim_whitespace(lines), -1)
         is_first = differs_from_previous(owners)
+        marks = (kinds[:, _SYMBOL] + kinds[:, _OTHER_MARK]) / word_chars
         shortness = _SHORT_LINE / (_SHORT_LINE + word_chars)
+        # Headers and footers frame something longer, unlike the lines of a text that is all short.
+        longest = np.zeros(len(texts))
+        np.maximum.at(longest, owners, word_chars)
+        is_frame = (is_first | np.roll(is_first, -1)) & (2 * word_chars < longest[owners])
 
         counts = {
             "n_words": n_words,
@@ -60,9 +67,9 @@ class Lines:
         features = {
             "constant": np.ones(len(lines)),
             "shortness": shortness,
-            "shortness_at_edge": shortness * (is_first | np.roll(is_first, -1)),
+            "short_frame": shortness * is_frame,
             "ends_sentence": np.asarray(pc.is_in(last, pa.array(list(SENTENCE_ENDS)))),
-            "marks": (kinds[:, _SYMBOL] + kinds[:, _OTHER_MARK]) / word_chars,
+            "marks": np.minimum(marks / _CLUTTERED_SHARE, 1),
             "capitals": kinds[:, _CAPITAL] / word_chars,
             "digits": kinds[:, _DIGIT] / word_chars,
             "echoed_words": sums_of(is_echo, n_words) / n_words,

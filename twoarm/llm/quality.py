@@ -20,9 +20,9 @@ from twoarm.scratch import materialize
 STARTING_WEIGHTS = {
     "constant": 2.5,
     "shortness": -3.5,
-    "shortness_at_edge": -1.0,
+    "short_frame": -1.0,
     "ends_sentence": 1.5,
-    "marks": -30.0,
+    "marks": -6.0,
     "capitals": -4.0,
     "digits": -3.0,
     "echoed_words": -8.0,
@@ -34,6 +34,7 @@ STARTING_MODEL = ChainModel(np.array(list(STARTING_WEIGHTS.values())), np.eye(2)
 _LINES_PER_CHAIN = 16
 _SHARED_BY_TEXTS = 3
 _LONGEST_SHARED_LINE = 120
+_CLEAR_LOG_ODDS = 2.0
 _PRIOR_PRECISION = 0.1
 _ASSESSMENT = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
     n_repeat_words bigint, base_failed boolean, kept boolean, content_share double,
@@ -100,13 +101,14 @@ def fit_line_model(
 ) -> ChainModel:
     """Learn to label lines from ``labels`` of whole documents (``doc_id``, ``quality`` 0 or 1).
 
-    All lines of a bad document count as boilerplate. Those of a good one count as content, except
-    short ones that it shares with other texts, such as headers and licences. The fit uses at most
-    ``rows_per_label`` documents of each label, and of them ``max_chains`` stretches of 16 lines.
+    The lines of a good document count as content, except for short ones that it shares with other
+    texts, such as headers and licences. Those of a bad one count as boilerplate, except for any
+    that ``start`` finds to be clearly content. The fit uses at most ``rows_per_label`` documents of
+    each label, and of them ``max_chains`` stretches of 16 lines.
     Null and other labels are ignored. Unless both kinds of line occur, ``start`` is returned.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
-    lines = _labelled_lines(labelled_sample(documents, known, "quality", rows_per_label))
+    lines = _labelled_lines(labelled_sample(documents, known, "quality", rows_per_label), start)
     in_order = F.sort_array(F.collect_list(F.struct("number", "is_content", "features")))
     chains = (
         lines.groupBy("text_id", F.expr(f"number DIV {_LINES_PER_CHAIN} AS chain"))
@@ -140,8 +142,8 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
     return lists_of(described, lines.per_text)
 
 
-def _labelled_lines(sample: DataFrame) -> DataFrame:
-    """One row per line of each distinct text. A text that is mostly shared is a near copy."""
+def _labelled_lines(sample: DataFrame, start: ChainModel) -> DataFrame:
+    """One row per line of each distinct text. Exceptions may cover less than half of it."""
     described = from_text(sample.sparkSession, _describe_lines, _LINES)
     lines = materialize(
         sample.groupBy("text")
@@ -152,7 +154,13 @@ def _labelled_lines(sample: DataFrame) -> DataFrame:
     )
     is_short = F.min("size") <= _LONGEST_SHARED_LINE
     is_shared = (is_short & (F.count_distinct("text_id") >= _SHARED_BY_TEXTS)).alias("is_shared")
-    balance = F.sum(F.expr("if(is_shared, -size, size)")).over(Window.partitionBy("text_id"))
-    is_content = (F.col("label") == 1) & ~(F.col("is_shared") & (balance > 0))
-    marked = lines.join(lines.groupBy("line").agg(is_shared), "line")
-    return marked.withColumn("is_content", is_content)
+    terms = F.zip_with("features", F.lit(start.weights.tolist()), lambda a, b: a * b)
+    is_clear = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) > _CLEAR_LOG_ODDS
+    is_good = F.col("label") == 1
+    is_exception = F.when(F.col("is_shared"), is_good).otherwise(~is_good & is_clear)
+    balance = F.sum(F.expr("if(is_exception, -size, size)")).over(Window.partitionBy("text_id"))
+    return (
+        lines.join(lines.groupBy("line").agg(is_shared), "line")
+        .withColumn("is_exception", is_exception)
+        .withColumn("is_content", is_good != (F.col("is_exception") & (balance > 0)))
+    )
