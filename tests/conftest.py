@@ -1,12 +1,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from twoarm.operators.skew import HOT_ROWS_SETTING
 from twoarm.session import build_session
 
+# Spark keeps the machine busy in the background, so the time of an example says nothing.
+hypothesis.settings.register_profile("beside_spark", deadline=None)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
