@@ -55,5 +55,6 @@ def test_queries_need_not_be_indexed_and_either_table_may_be_empty(spark):
     query = local_frame(spark, [(-1, [3 * np.cos(angles[77]), 3 * np.sin(angles[77])])], SCHEMA)
 
     assert rows_of(graph.search(query), "vec_id") == [(77,)]
+    assert rows_of(NeighbourGraph.build(embeddings.limit(1)).search(query), "vec_id") == [(0,)]
     assert graph.search(nothing).isEmpty()
     assert NeighbourGraph.build(nothing).search(query).isEmpty()

@@ -1,19 +1,18 @@
 """Approximate nearest neighbours by inner product, on a graph that stays spread over the cluster.
 
-The graph is built by NN-descent (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
-Construction for Generic Similarity Measures", 2011). Building and searching repeat one step: a
-walker holds a pool of the nearest nodes that it has met, is joined to the links of some of them,
-and keeps the nearest of what it reaches. Nodes are the walkers at first, and later the queries.
+All queries search it together, a step at a time. Each holds a pool of the nearest nodes that it has
+met, is joined to the links of those that are new in it, and keeps the nearest of what it reaches.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twoarm.frames import named
+from twoarm.llm.nn_descent import descend, random_nodes
 from twoarm.llm.rows import numbered
 from twoarm.llm.vector_blocks import POOL, VectorBlocks
 from twoarm.operators.skew import join_salted
@@ -46,9 +45,8 @@ class NeighbourGraph:
     ) -> "NeighbourGraph":
         """Index every usable row of ``vec_id`` and ``embedding``.
 
-        Starting from random links, each pass samples ``degree`` of every node's links and reverse
-        links and tries the neighbours of those neighbours. By default there is one pass for each
-        decimal digit of the number of nodes.
+        From random links on, each pass of NN-descent improves every node's ``degree`` nearest.
+        By default there is one pass for each decimal digit of the number of nodes.
 
         Rows with equal vectors share one node, so that copies cannot crowd out other links. A row
         takes no part if its id is null, or its vector is null, zero, has a null or non-finite
@@ -59,15 +57,9 @@ class NeighbourGraph:
         dimension = usable.select(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         nodes = _distinct_vectors(usable.where(F.size("vector") == dimension), max_results)
         vectors = VectorBlocks.of(nodes, nodes.count(), dimension)
-        walkers = nodes.selectExpr("node AS owner", "vector", f"CAST(array() AS {POOL}) AS pool")
-        walkers = walkers.withColumn("via", _random_nodes(degree, vectors.count))
         passes = math.ceil(math.log10(vectors.count + 1)) if passes is None else passes
-        for left in reversed(range(passes if vectors.count else 0)):
-            pools = _advance(walkers, _as_links(walkers), vectors, degree, F.array("owner"))
-            linked = _with_links(pools, degree).coalesce(vectors.tasks)
-            via = _sample(F.col("links"), degree, seed=left) if left else F.col("links")
-            walkers = materialize_and_release(linked.select(*pools.columns, via.alias("via")))
-        return cls(nodes, _as_links(walkers), vectors, max_results)
+        links = descend(nodes, vectors.count, degree, passes, vectors.tasks)
+        return cls(nodes, links, vectors, max_results)
 
     def search(self, queries: DataFrame, beam: int = 256) -> DataFrame:
         """Give each query (``vec_id``, ``embedding``) its nearest rows, other than its own id.
@@ -90,7 +82,7 @@ class NeighbourGraph:
         best = f"slice(pool, 1, {self.max_results + 1})"
         has_moved = F.expr(f"array_contains({best}.is_new, true)")
         while not (settled and walkers.isEmpty()):
-            pools = _advance(walkers, self.links, self.vectors, beam, F.array())
+            pools = _advance(walkers, self.links, self.vectors, beam)
             settled.append(pools.where(~has_moved).selectExpr("owner", f"inline({best})"))
             via = F.expr("filter(pool, entry -> entry.is_new).node")
             walkers = pools.where(has_moved).withColumn("via", via)
@@ -101,7 +93,8 @@ class NeighbourGraph:
         digest = "xxhash64(CAST(vector AS array<double>)) AS digest"
         own = self.nodes.selectExpr("node", digest)
         placed = join_salted(asked.selectExpr("*", digest), own, "digest", by="owner", how="left")
-        via = F.array_append(_random_nodes(_RANDOM_ENTRIES, self.vectors.count), F.col("node"))
+        entries = random_nodes("owner", _RANDOM_ENTRIES, self.vectors.count)
+        via = F.array_append(entries, F.col("node"))
         start = F.array().cast(POOL).alias("pool"), F.array_compact(via).alias("via")
         return materialize(placed.select("owner", "vector", *start))
 
@@ -140,56 +133,20 @@ def _distinct_vectors(rows: DataFrame, max_results: int) -> DataFrame:
     return materialize(nodes.drop("least_id"))
 
 
-def _random_nodes(wanted: int, count: int) -> Column:
-    """Evenly spaced nodes from a random start, which are all of them if there are few."""
-    count = max(count, 1)
-    stride = f"1 + pmod(hash(owner), {max(1, count // wanted)})"
-    node = f"pmod(pmod(xxhash64(owner), {count}) + step * ({stride}), {count})"
-    return F.expr(f"transform(sequence(1L, {min(wanted, count)}), step -> {node})")
-
-
-def _sample(nodes: Column, wanted: int, seed: int) -> Column:
-    def drawn(node: Column) -> Column:
-        return F.struct(F.hash(F.lit(seed), "owner", node), node.alias("node"))
-
-    return F.slice(F.sort_array(F.transform(nodes, drawn)), 1, wanted)["node"]
-
-
-def _as_links(walkers: DataFrame) -> DataFrame:
-    return walkers.selectExpr("owner AS node", "via AS links")
-
-
-def _with_links(pools: DataFrame, degree: int) -> DataFrame:
-    """Add each node's links both ways. A hub takes only the nearest that point to it."""
-    place = F.row_number().over(Window.partitionBy("node").orderBy("cost", "owner"))
-    pointing = (
-        pools.selectExpr("owner", "inline(pool)")
-        .withColumn("place", place)
-        .where(F.col("place") <= degree)
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list("owner")).alias("pointing"))
-        .withColumnRenamed("node", "owner")
-    )
-    links = "array_union(pool.node, coalesce(pointing, array())) AS links"
-    return pools.join(pointing, "owner", "left").selectExpr("*", links)
-
-
-def _advance(
-    walkers: DataFrame, links: DataFrame, vectors: VectorBlocks, width: int, barred: Column
-) -> DataFrame:
-    """Let each walker try its ``via`` nodes and their links, and keep the ``width`` nearest."""
+def _advance(walkers: DataFrame, links: DataFrame, vectors: VectorBlocks, width: int) -> DataFrame:
+    """Let each query try its ``via`` nodes and their links, and keep the ``width`` nearest."""
     steps = walkers.select("owner", F.explode("via").alias("node"))
     reached = (
         join_salted(steps, links, "node", by="owner")
         .groupBy("owner")
         .agg(F.flatten(F.collect_list("links")).alias("reached"))
     )
-    askers = walkers.join(reached, "owner").select(
+    askers = walkers.join(reached, "owner", "left").select(
         "owner",
         "vector",
         F.expr(f"coalesce(get(pool, {width - 1}).cost, double('inf'))").alias("bar"),
-        F.concat("via", "reached").alias("wanted"),
-        F.concat("pool.node", barred).alias("known"),
+        F.concat("via", F.coalesce("reached", F.array())).alias("wanted"),
+        F.col("pool.node").alias("known"),
     )
     old = "transform(pool, entry -> struct(entry.cost, entry.node, false AS is_new))"
     merged = f"slice(sort_array(concat({old}, coalesce(found, array()))), 1, {width}) AS pool"

@@ -53,7 +53,7 @@ class VectorBlocks:
 
     @property
     def _blocks(self) -> int:
-        return math.ceil(self.count / self.rows)
+        return max(1, math.ceil(self.count / self.rows))
 
     def nearest(self, askers: DataFrame, keep: int) -> DataFrame:
         """Score each ``owner``'s ``vector`` against its ``wanted`` nodes other than the ``known``.
