@@ -1,3 +1,5 @@
+"""All hosts and URLs here are made up for the tests."""
+
 import re
 from itertools import product
 
