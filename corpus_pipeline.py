@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept and the folder of the
-tables. All but the last return rows of the documents, unchanged.
+tables. All but the last return rows of the documents, unchanged. Each stage reads long texts whole,
+turns an empty table into an empty one, and is not disturbed by further columns of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from twoarm.sources.filesystem import literal_path
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are clearly in one of the languages that ``lang`` names.
 
-    Null texts and texts without a letter go, and so does everything if no row has a language.
+    Null texts and texts without a letter go, and so does everything if no row has a language. A
+    tie goes to the first language by name, and repeated rows stay or go together.
     """
     return keep_languages(docs, fit_language_model(docs.where(~is_held_out())))
 
@@ -27,24 +29,36 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are long enough, not repetitive and mostly content.
 
-    The line model learns from the folder's ``labels``, or stays at its defaults without any.
+    The line model learns from the folder's ``labels``, or stays at its defaults without any. Null
+    and empty texts go, a tie on a line counts as content, and repeated rows stay or go together.
     """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return keep_quality(docs, QualityRules(fit_line_model(docs, labels)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies. Rows without an id go."""
+    """Keep the document with the least id of each group of copies.
+
+    Null and empty texts are copies of each other, rows without an id go, and of the rows that share
+    an id one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null included, has its share of words."""
+    """Leave out or repeat documents until each source, null included, has its share of words.
+
+    A repeat keeps its id. Null and empty texts count no words, and equal rows are drawn together.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, repeats too: its token ids and its place in a sequence."""
+    """One row per piece of every row, repeats too: its token ids and its place in a sequence.
+
+    A null or empty text is the end token alone, a null id is carried along, and of equally good
+    places the tightest is taken. Other columns are left behind.
+    """
     return pack_pieces(token_pieces(docs))
 
 
