@@ -22,7 +22,7 @@ from twoarm.scratch import materialize, ship_library
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 50_000
 
-_BYTES_PER_RUN = 4 * 2**20
+_BYTES_PER_RUN = 2 * 2**20
 _TEXTS_PER_RUN = 10_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "serial bigint, sequence_id bigint, offset bigint"

@@ -31,6 +31,8 @@ def runs(
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + max_texts)
         yield slice(start, stop)
+        # Workers outlive their tasks, and Arrow would keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
