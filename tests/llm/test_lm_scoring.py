@@ -2,13 +2,17 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, odd_documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 from twoarm.llm.lm_scoring import cross_entropy_difference, shared_vocabulary
+from twoarm.llm.varints import pack_ascending, unpack_ascending
 
 
 def by_hand(rows, order, prior_weight):
@@ -48,6 +52,13 @@ def by_hand(rows, order, prior_weight):
         yield id_, len(words) + 1, *losses, losses[0] - losses[1]
 
 
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1), min_size=1).map(sorted), min_size=1))
+def test_packed_integers_come_back(lists):
+    values, lengths = sum(lists, []), list(map(len, lists))
+    unpacked = unpack_ascending(pack_ascending(np.array(values), np.array(lengths)))
+    assert [part.tolist() for part in unpacked] == [values, lengths]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_equal_brute_force_on_odd_rows(spark, order):
     scored = cross_entropy_difference(odd_documents(spark), F.expr("doc_id % 2 = 0"), order, 5.0)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from twoarm.frames import shuffle_partitions, sums
 from twoarm.llm.arrays import lists_of, offsets_of, owners_of, scramble
 from twoarm.llm.texts import Words, runs, whole_text
-from twoarm.scratch import materialize, ship_library
+from twoarm.llm.varints import pack, pack_ascending, unpack, unpack_ascending
+from twoarm.scratch import materialize_and_release, ship_library
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _BYTES_PER_BLOCK = 3 * 2**20
@@ -29,9 +30,8 @@ _TEXTS_PER_BLOCK = 10_000
 _NGRAMS_PER_SHARD = 3_000_000
 _MODELS = ("target", "background")
 _BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
-_COUNTS = """block bigint, shard bigint, ngrams array<bigint>,
-    target array<int>, background array<int>"""
-_TOTALS = "block bigint, shard bigint, target array<bigint>, background array<bigint>"
+_COUNTS = "block bigint, shard bigint, ngrams binary, target binary, background binary"
+_TOTALS = "block bigint, shard bigint, target binary, background binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -69,7 +69,7 @@ def cross_entropy_difference(
     symbols = _FIRST_WORD + len(vocabulary)
     if order < 1 or symbols**order >= 2**63:
         raise ValueError(f"cannot number the {order}-grams of {len(vocabulary):,} words")
-    blocks = materialize(_encode(rows, vocabulary))
+    blocks = materialize_and_release(_encode(rows, vocabulary))
     tokens = blocks.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
     shards = max(shuffle_partitions(rows), math.ceil(tokens * order / _NGRAMS_PER_SHARD))
     models = _Models(order, symbols, shards, prior_weight)
@@ -96,7 +96,7 @@ def shared_vocabulary(target: DataFrame, min_count: int, min_share: float) -> pa
 
     ship_library(target.sparkSession)
     partial = target.select(whole_text()).mapInArrow(count, "word string, uses bigint")
-    uses = materialize(partial.groupBy("word").agg(*sums("uses")))
+    uses = materialize_and_release(partial.groupBy("word").agg(*sums("uses")))
     total = uses.selectExpr("sum(uses)").first()[0] or 0
     common = uses.where(F.col("uses") >= max(min_count, total * min_share)).toArrow()
     return common.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
@@ -131,10 +131,10 @@ def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _add_up(counts: pa.Table) -> pa.Table:
     """Answer each block with the totals of the n-grams that it sent to this shard, in its order."""
-    codes = pa.array(_values(counts["ngrams"])).dictionary_encode().indices.to_numpy()
-    lengths = pc.list_value_length(counts["ngrams"]).to_numpy()
+    ngrams, lengths = unpack_ascending(counts["ngrams"])
+    codes = pc.dictionary_encode(ngrams).indices.to_numpy()
     totals = {
-        model: lists_of(np.bincount(codes, _values(counts[model])).astype(np.int64)[codes], lengths)
+        model: pack(np.bincount(codes, unpack(counts[model])[0]).astype(np.int64)[codes], lengths)
         for model in _MODELS
     }
     return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
@@ -158,10 +158,10 @@ class _Models:
             sent = np.argsort(shard, kind="stable")
             shards, sizes = np.unique(shard, return_counts=True)
             counts = (
-                np.bincount(used.ravel(), minlength=len(ngrams)).astype(np.int32)
+                np.bincount(used.ravel(), minlength=len(ngrams))[sent]
                 for used in (codes[:, in_target], codes)
             )
-            lists = [lists_of(values[sent], sizes) for values in (ngrams, *counts)]
+            lists = [pack_ascending(ngrams[sent], sizes), *(pack(uses, sizes) for uses in counts)]
             address = [np.full(len(shards), block["block"][0].as_py()), shards.astype(np.int64)]
             yield pa.record_batch([*address, *lists], ["block", "shard", "ngrams", *_MODELS])
 
@@ -177,7 +177,7 @@ class _Models:
         result = {"doc_id": pc.list_flatten(block["doc_ids"]), "n_tokens": lengths}
         for model in _MODELS:
             totals = np.empty(len(ngrams), np.int64)
-            totals[sent] = _values(answers[model])
+            totals[sent] = unpack(answers[model])[0]
             chances = self._chances(totals[codes] - own * counted[model], lengths)
             result[f"{model}_loss"] = np.bincount(owners, -np.log2(chances)) / lengths
         return pa.table(result)
