@@ -39,16 +39,17 @@ def test_tokenizing_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts
     assert by_words == whole
 
 
-@given(st.lists(st.integers(1, 12), min_size=1, max_size=60))
-def test_every_placement_makes_the_sum_of_squares_smallest(lengths):
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=60), st.booleans())
+def test_every_placement_makes_the_sum_of_squares_smallest(lengths, opens_freely):
     def squares(gaps):
         return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap)
 
-    openers, offsets = sum_of_squares(np.array(lengths), 12)
+    openers, offsets = sum_of_squares(np.array(lengths), 12, opens_freely)
     assert_gapless(zip(openers, offsets, lengths), 12)
     gaps = {}
     for piece, (length, opener) in enumerate(zip(lengths, openers)):
-        room = gaps | {piece: 12}
+        may_open = opens_freely or max(gaps.values(), default=0) < length
+        room = gaps | ({piece: 12} if may_open else {})
         best = min(squares(gaps | {at: gap - length}) for at, gap in room.items() if gap >= length)
         gaps[opener] = room[opener] - length
         assert squares(gaps) == best
@@ -84,6 +85,13 @@ def test_groups_waste_little_and_share_no_sequence(strained_spark):
     assert assert_gapless(places, 2048) <= 1.01 * math.ceil(sum(lengths) / 2048)
 
 
+def test_pieces_of_similar_length_are_combined_well(spark):
+    lengths = np.random.default_rng(0).integers(400, 900, 20_000).tolist()
+    pieces = local_frame(spark, ([n] for n in lengths), "length bigint")
+    places = rows_of(pack_pieces(pieces), "sequence_id", "offset", "length")
+    assert assert_gapless(places, 2048) <= 1.02 * sum(lengths) / 2048
+
+
 def test_impossible_lengths_clashing_columns_and_empty_tables(spark):
     rows = [(length, "x", "y", "z") for length in (None, 0, 9, 8)]
     pieces = local_frame(spark, rows, "length int, offset string, serial string, row string")

@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
+import math
 import zlib
 
 import numpy as np
@@ -79,7 +80,7 @@ def test_checksums_and_tightness_of_the_packing(spark, folder, documents):
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + 2048]) for p in pieces)
     assert sum(piece.length for piece in pieces) == tokens
     places = [(piece.sequence_id, piece.offset, piece.length) for piece in pieces]
-    assert assert_gapless(places, 2048) <= 1.02 * tokens / 2048
+    assert assert_gapless(places, 2048) == math.ceil(tokens / 2048)
 
 
 def test_recall_of_the_nearest_embeddings(spark, folder):

@@ -27,6 +27,7 @@ _TEXTS_PER_RUN = 10_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "serial bigint, sequence_id bigint, offset bigint"
 _NO_SUCH_GAP = 2**40
+_LAST_RESORT = _NO_SUCH_GAP // 2
 
 
 def cut_into_pieces(
@@ -103,16 +104,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(
+    lengths: np.ndarray, capacity: int, opens_freely: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in turn; give for each the piece that opened its sequence, and its offset.
 
     A piece goes where the sum, over all gap sizes, of the squared number of open sequences with
-    that gap becomes smallest. Ties go to the tightest fit.
+    that gap becomes smallest. Ties go to the tightest fit. Unless the rule ``opens_freely``, a new
+    sequence is a choice only for a piece that fits no open one.
     """
     open_with_gap: dict[int, list[int]] = defaultdict(list)
     # What the sum gains when a sequence leaves or reaches a gap. New and full ones do not count.
     leaving, reaching = np.full(capacity + 1, _NO_SUCH_GAP), np.ones(capacity + 1, np.int64)
-    leaving[capacity] = reaching[0] = 0
+    leaving[capacity], reaching[0] = 0 if opens_freely else _LAST_RESORT, 0
     openers, offsets = np.empty((2, len(lengths)), np.int64)
     for piece, length in enumerate(lengths.tolist()):
         rest = int((leaving[length:] + reaching[:-length]).argmin())
@@ -128,11 +132,16 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 def _best_placement(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Longest first suits few pieces and a random order suits many, so both are tried."""
+    """The better of two runs of the rule.
+
+    Longest first, opening no sequence before it is needed, wins if there are short pieces to fill
+    the gaps. If lengths are much alike, a random order that opens freely combines them better.
+    """
     placements = []
     longest_first = np.argsort(-lengths, kind="stable")
-    for order in (longest_first, np.random.default_rng(0).permutation(longest_first)):
-        openers, offsets = sum_of_squares(lengths[order], capacity)
+    shuffled = np.random.default_rng(0).permutation(longest_first)
+    for order, opens_freely in ((longest_first, False), (shuffled, True)):
+        openers, offsets = sum_of_squares(lengths[order], capacity, opens_freely)
         back = np.argsort(order)
         placements.append((order[openers][back], offsets[back]))
     return min(placements, key=lambda placement: np.count_nonzero(placement[1] == 0))
