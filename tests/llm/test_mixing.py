@@ -55,6 +55,14 @@ def test_a_hot_source_meets_its_target_whatever_the_partitioning(spark, strained
     assert rows_of(planned(spark, 3, seed=1), digest) != rows_of(plan, digest)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    documents = corpus(spark, dict.fromkeys("abcdefgh", [1000] + [10] * 30))
+    weights = weights_of(spark, dict.fromkeys("abcdefgh", 1.0))
+    for budget, nearest in ((0.21, 270), (0.19, 250)):
+        plan = plan_mix(documents, weights, MixSettings(budget=budget))
+        assert set(dict(plan.groupBy("source").sum("taken").collect()).values()) == {nearest}
+
+
 def test_odd_rows_are_sized_and_repeated_as_planned(spark):
     documents = odd_documents(spark)
     weights = cycling_weights(documents, (1, 2, 3))

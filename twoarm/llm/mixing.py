@@ -17,6 +17,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
 # How many of a draw's 63 bits are left open in each pass of the search for the last draw.
 _OPEN_BITS = (63, 55, 47, 0)
+# So many of the following draws are tried for the words that are missing after the last one.
+_SPARE_DRAWS = 32
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ def plan_mix(
     Sources share the budget by their ``weights`` (``source``, ``weight``). One that would exceed
     its epochs is held there and the excess is shared out again, until none does. Every document is
     taken once per whole epoch of its source. The fraction left is filled in a seeded random order,
-    which meets the target to within half a document however the input is partitioned.
+    passing over documents that no longer fit. That misses the target by half a document at most,
+    usually half of a short one, however the input is partitioned.
 
     Gives ``doc_id``, ``size`` (words), ``source_size``, ``target`` (the source's, in words),
     ``taken`` (words, repeats counted), ``copies`` and ``source``.
@@ -81,7 +84,7 @@ def _draw(settings: MixSettings) -> Column:
 
 
 def _copies() -> Column:
-    return F.expr("epochs + if(draw <= last_draw, 1, 0)")
+    return F.expr("epochs + if(draw <= last_draw OR array_contains(spare_draws, draw), 1, 0)")
 
 
 def _sized(documents: DataFrame, settings: MixSettings) -> DataFrame:
@@ -91,7 +94,7 @@ def _sized(documents: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """Per source: its size, its target, its whole epochs and the last draw that is taken again."""
+    """Per source: its size, its target, its whole epochs and the draws that are taken again."""
     usable = weights.where("weight > 0 AND weight < double('inf')")
     per_source = usable.selectExpr(_SOURCE_KEY, "double(weight) AS weight").groupBy("source_key")
     sources = materialize(
@@ -106,8 +109,12 @@ def _quotas(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
         .selectExpr("*", "coalesce(floor(try_divide(target, source_size)), 0) AS epochs")
         .selectExpr("*", "target - epochs * source_size AS missing")
     )
-    whole = quotas.join(_last_draws(sized, quotas), "source_key", "left")
-    return materialize(whole.select("source_key", "source_size", "target", "epochs", "last_draw"))
+    cutoffs = _last_draws(sized, quotas)
+    return materialize(
+        quotas.select("source_key", "source_size", "target", "epochs")
+        .join(cutoffs.drop("missing"), "source_key", "left")
+        .join(_spare_draws(sized, cutoffs), "source_key", "left")
+    )
 
 
 def _water_fill(sources: DataFrame, budget: float) -> Column:
@@ -126,7 +133,7 @@ def _water_fill(sources: DataFrame, budget: float) -> Column:
 
 
 def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Find where each source's running size, in the order of the draws, reaches ``missing``.
+    """Find each source's last draw before its running size reaches ``missing``, and what is left.
 
     The draws are cut into 256 stretches, whose totals show in which one that happens. After a
     second such pass, only 1 in 65,536 of a source's documents is left to be sorted.
@@ -142,4 +149,32 @@ def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
             .selectExpr("source_key", "finer AS stretch", f"missing - ({passed}) missing", "size")
             .where("missing > 0 AND missing <= size")
         )
-    return crossings.selectExpr("source_key", "stretch - if(missing > size / 2, 0, 1) AS last_draw")
+    return crossings.selectExpr("source_key", "stretch - 1 AS last_draw", "missing")
+
+
+def _spare_draws(sized: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Close each source's gap with the next draws that fit it.
+
+    The shortest of those that did not fit is added, if going over is nearer than staying under.
+    Spark trims a source to its first draws in every task, before they are brought together.
+    """
+    place = "row_number() OVER (PARTITION BY source_key ORDER BY draw) AS place"
+    filled = """aggregate(spares, struct(missing, CAST(array() AS array<bigint>) AS draws),
+        (so_far, spare) -> if(spare.size > so_far.missing, so_far, struct(
+            so_far.missing - spare.size AS missing, array_append(so_far.draws, spare.draw) AS draws
+        ))) AS filled"""
+    is_nearer = "spare.size < 2 * filled.missing AND NOT array_contains(filled.draws, spare.draw)"
+    over = f"transform(filter(spares, spare -> {is_nearer}), spare -> (spare.size, spare.draw))"
+    draws = f"array_compact(array_append(filled.draws, array_min({over}).draw)) AS spare_draws"
+    return (
+        look_up(sized, cutoffs, "source_key", by="draw")
+        .where("draw > last_draw AND size > 0 AND size < 2 * missing")
+        .groupBy("source_key", "missing", "draw")
+        .agg(*sums("size"))
+        .selectExpr("*", place)
+        .where(F.col("place") <= _SPARE_DRAWS)
+        .groupBy("source_key", "missing")
+        .agg(F.expr("sort_array(collect_list(struct(draw, size))) AS spares"))
+        .selectExpr("source_key", "spares", filled)
+        .selectExpr("source_key", draws)
+    )
