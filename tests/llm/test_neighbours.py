@@ -36,6 +36,25 @@ def test_recall_over_several_blocks_with_uneven_norms_and_a_third_of_copies(spar
     assert graph.vectors.count == 6001 and graph.vectors.matrices.count() == 7
     assert len(found) == len(exact) and len(hits) >= 0.95 * len(exact)
     assert hits == pytest.approx({pair: exact[pair] for pair in hits}, rel=1e-12)
+    scanned = rows_of(graph.search_exactly(embeddings.where("vec_id % 50 = 0")))
+    assert_same_rows(scanned, by_hand(vectors, range(0, 9000, 50), 20))
+
+
+def test_the_beam_is_widened_until_the_measured_recall_is_reached(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(600, 24)).tolist()))
+    embeddings = local_frame(spark, vectors.items(), SCHEMA)
+    queries = embeddings.where("vec_id % 20 = 0")
+    exact = {(row[0], row[2]) for row in by_hand(vectors, range(0, 600, 20), 5)}
+    poor = NeighbourGraph.build(embeddings, max_results=5, degree=8, passes=0)
+
+    def recall_with(max_beam):
+        found = poor.search_to_recall(queries, beam=128, max_beam=max_beam)
+        recall = len(exact.intersection(rows_of(found, "query_id", "vec_id"))) / len(exact)
+        assert found.first().sample_recall == recall
+        return recall
+
+    assert recall_with(max_beam=4096) >= 0.93 and "A beam of" not in caplog.text
+    assert recall_with(max_beam=128) < 0.93 and "A beam of 128 finds" in caplog.text
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(strained_spark):
@@ -58,3 +77,4 @@ def test_queries_need_not_be_indexed_and_either_table_may_be_empty(spark):
     assert rows_of(NeighbourGraph.build(embeddings.limit(1)).search(query), "vec_id") == [(0,)]
     assert graph.search(nothing).isEmpty()
     assert NeighbourGraph.build(nothing).search(query).isEmpty()
+    assert NeighbourGraph.build(nothing).search_to_recall(query).isEmpty()

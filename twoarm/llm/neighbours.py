@@ -4,6 +4,7 @@ All queries search it together, a step at a time. Each holds a pool of the neare
 met, is joined to the links of those that are new in it, and keeps the nearest of what it reaches.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -11,15 +12,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twoarm.frames import named
+from twoarm.frames import collect_small, named
 from twoarm.llm.nn_descent import descend, random_nodes
 from twoarm.llm.rows import numbered
 from twoarm.llm.vector_blocks import POOL, VectorBlocks
 from twoarm.operators.skew import join_salted
 from twoarm.scratch import materialize, materialize_and_release
 
+logger = logging.getLogger(__name__)
+
+MAX_EXACT_QUERIES = 1000
+
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-_RANDOM_ENTRIES = 8
+_BEAM_PER_RANDOM_ENTRY = 32
+_BEAM_PER_WATCHED_NODE = 12
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,8 @@ class NeighbourGraph:
 
         A query enters at a few random nodes and at the node with its own vector, if there is one.
         It keeps the ``beam`` nearest nodes met so far and follows the links of all new ones, until
-        a step no longer changes its results. A wider beam finds more of the true neighbours.
+        a step changes neither its results nor the nearest twelfth of the beam. A wider beam finds
+        more of the true neighbours.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
         precision; ties go to the smaller id. Queries that could not be indexed get no rows, and
@@ -76,29 +83,74 @@ class NeighbourGraph:
             raise ValueError("the beam must be wider than the number of results")
         if not self.vectors.count:
             return queries.sparkSession.createDataFrame([], _RESULT)
-        usable = _usable(queries).where(F.size("vector") == self.vectors.dimension).distinct()
-        asked = materialize(usable.withColumn("owner", F.xxhash64("vec_id", "vector")))
-        walkers, settled = self._entering(asked), []
+        asked = self._asking(queries)
+        walkers, settled = self._entering(asked, math.ceil(beam / _BEAM_PER_RANDOM_ENTRY)), []
         best = f"slice(pool, 1, {self.max_results + 1})"
-        has_moved = F.expr(f"array_contains({best}.is_new, true)")
+        watched = max(self.max_results + 1, beam // _BEAM_PER_WATCHED_NODE)
+        has_moved = F.expr(f"array_contains(slice(pool, 1, {watched}).is_new, true)")
         while not (settled and walkers.isEmpty()):
             pools = _advance(walkers, self.links, self.vectors, beam)
             settled.append(pools.where(~has_moved).selectExpr("owner", f"inline({best})"))
             via = F.expr("filter(pool, entry -> entry.is_new).node")
             walkers = pools.where(has_moved).withColumn("via", via)
-        ids = asked.selectExpr("owner", "vec_id AS query_id")
-        return self._ranked(reduce(DataFrame.union, settled).join(ids, "owner"))
+        return self._ranked(reduce(DataFrame.union, settled), asked)
+
+    def search_exactly(self, queries: DataFrame) -> DataFrame:
+        """What ``search`` should find, by one scan of all vectors, to measure it against.
+
+        The queries go to every block, so more than ``MAX_EXACT_QUERIES`` raise ValueError.
+        """
+        asked, keep = self._asking(queries), self.max_results + 1
+        askers = collect_small(asked.select("owner", "vector"), "queries", MAX_EXACT_QUERIES)
+        place = F.row_number().over(Window.partitionBy("owner").orderBy("cost", "node"))
+        placed = self.vectors.scan(dict(askers), keep).withColumn("place", place)
+        return self._ranked(materialize(placed.where(F.col("place") <= keep)), asked)
+
+    def search_to_recall(
+        self,
+        queries: DataFrame,
+        min_recall: float = 0.93,
+        probes: int = 200,
+        beam: int = 256,
+        max_beam: int = 4096,
+    ) -> DataFrame:
+        """``search``, doubling the beam until it finds ``min_recall`` of the true neighbours.
+
+        That share is measured against ``search_exactly`` on a seeded sample of ``probes`` queries,
+        and added to every row as ``sample_recall``. If even ``max_beam`` falls short, its results
+        are returned with a warning; the graph then needs a higher degree or more passes.
+        """
+        drawn = self._asking(queries).orderBy("owner").limit(probes)
+        exact = self.search_exactly(drawn.selectExpr("vec_id", "vector AS embedding"))
+        pairs = materialize(exact.select("query_id", "vec_id"))
+        wanted = pairs.count()
+        while True:
+            found = materialize_and_release(self.search(queries, beam))
+            # There are at most ``max_results`` pairs per probe.
+            hits = found.join(F.broadcast(pairs), pairs.columns, "left_semi").count()
+            recall = hits / wanted if wanted else 1.0
+            if recall >= min_recall or beam >= max_beam:
+                break
+            beam = min(2 * beam, max_beam)
+        level = logging.INFO if recall >= min_recall else logging.WARNING
+        logger.log(level, "A beam of %d finds %.1f%% of the true neighbours", beam, 100 * recall)
+        return found.withColumn("sample_recall", F.lit(recall))
+
+    def _asking(self, queries: DataFrame) -> DataFrame:
+        usable = _usable(queries).where(F.size("vector") == self.vectors.dimension).distinct()
+        return materialize(usable.withColumn("owner", F.xxhash64("vec_id", "vector")))
 
-    def _entering(self, asked: DataFrame) -> DataFrame:
+    def _entering(self, asked: DataFrame, random_entries: int) -> DataFrame:
         digest = "xxhash64(CAST(vector AS array<double>)) AS digest"
         own = self.nodes.selectExpr("node", digest)
         placed = join_salted(asked.selectExpr("*", digest), own, "digest", by="owner", how="left")
-        entries = random_nodes("owner", _RANDOM_ENTRIES, self.vectors.count)
+        entries = random_nodes("owner", random_entries, self.vectors.count)
         via = F.array_append(entries, F.col("node"))
         start = F.array().cast(POOL).alias("pool"), F.array_compact(via).alias("via")
         return materialize(placed.select("owner", "vector", *start))
 
-    def _ranked(self, found: DataFrame) -> DataFrame:
+    def _ranked(self, found: DataFrame, asked: DataFrame) -> DataFrame:
+        found = found.join(asked.selectExpr("owner", "vec_id AS query_id"), "owner")
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             join_salted(found, self.nodes.select("node", "vec_ids"), "node", by="owner")

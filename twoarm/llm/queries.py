@@ -94,7 +94,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the 20 nearest of all embeddings for every row whose id is divisible by 20."""
     embeddings = read_table(spark, sf_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0)
-    return NeighbourGraph.build(embeddings, max_results=20).search(queries)
+    return NeighbourGraph.build(embeddings, max_results=20).search_to_recall(queries)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

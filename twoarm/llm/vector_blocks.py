@@ -5,7 +5,7 @@ the list of nodes that it wants there, instead of once per node as it would in a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,6 +78,23 @@ class VectorBlocks:
             .agg(F.flatten(F.collect_list("found")).alias("found"))
         )
 
+    def scan(self, askers: Mapping[int, Sequence[float]], keep: int) -> DataFrame:
+        """Score a few vectors, by ``owner``, against every node; give ``keep`` from each block."""
+        rows, dimension = self.rows, self.dimension
+        vectors = {owner: np.array(vector, float) for owner, vector in askers.items()}
+
+        def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, values in zip(batch["block"], _each(batch["vector"]), strict=True):
+                    matrix = values.astype(float).reshape(-1, dimension)
+                    for owner, vector in vectors.items():
+                        cost = -(matrix @ vector)
+                        best = np.argsort(cost, kind="stable")[:keep]
+                        owners, nodes = np.full(len(best), owner), best + block.as_py() * rows
+                        yield pa.record_batch({"owner": owners, "cost": cost[best], "node": nodes})
+
+        return self.matrices.mapInArrow(score_all, "owner bigint, cost double, node bigint")
+
 
 def _each(lists: pa.ListArray) -> Iterator[np.ndarray]:
     values, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
