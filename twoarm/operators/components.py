@@ -20,11 +20,15 @@ LINKS_PER_TASK = 500_000
 def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each ``node`` of a two-column edge table its least connected node as ``component``.
 
-    Each task first contracts its own ``links_per_task`` links, which saves passes over all of them.
+    The links are first dealt out to all cores, at most about ``links_per_task`` to a task, and each
+    task contracts its own, which saves passes over all of them. Ranges of links keep those of an
+    ordinary node together and cut up those of a hub.
     """
     ship_library(edges.sparkSession)
-    given = materialize(edges.selectExpr(*(f"bigint({end})" for end in edges.columns)).dropna())
-    dealt = given.repartition(given.count() // links_per_task + 1)
+    ends = named(low="bigint(least(one, other))", high="bigint(greatest(one, other))")
+    given = materialize(edges.toDF("one", "other").dropna().select(*ends))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    dealt = given.repartitionByRange(max(cores, given.count() // links_per_task + 1), "low", "high")
     links = materialize(dealt.mapInArrow(_contract, "node bigint, neighbour bigint"))
     while not _are_stars(links):
         links = _small_star(_large_star(links))
