@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, odd_documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
-from twoarm.llm.lm_scoring import cross_entropy_difference, shared_vocabulary
+from twoarm.llm.lm_scoring import _distinct, cross_entropy_difference
 from twoarm.llm.varints import pack_ascending, unpack_ascending
 
 
@@ -59,7 +59,13 @@ def test_packed_integers_come_back(lists):
     assert [part.tolist() for part in unpacked] == [values, lengths]
 
 
-@pytest.mark.parametrize("order", [2, 3])
+@given(st.lists(st.integers(0, 2**63 - 1)), st.integers(0, 63))
+def test_distinct_integers_of_any_width_are_placed(values, shift):
+    values = np.array(values * 2, np.int64) >> shift
+    np.testing.assert_equal(_distinct(values), np.unique(values, return_inverse=True))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_brute_force_on_odd_rows(spark, order):
     scored = cross_entropy_difference(odd_documents(spark), F.expr("doc_id % 2 = 0"), order, 5.0)
     rows = [(id_, text, id_ is not None and id_ % 2 == 0) for id_, text, _, _ in odd_rows()]
@@ -73,10 +79,31 @@ def test_unseen_text_like_the_target_scores_lower_than_other_text(spark):
     assert max(scores[id_] for id_ in range(20, 30)) < min(scores[id_] for id_ in range(30, 60))
 
 
-def test_the_vocabulary_is_bounded_by_the_least_share(spark):
-    target = documents_of(spark, ["a A a a b b b c c d"])
-    assert shared_vocabulary(target, 2, 0.01).to_pylist() == ["a", "b", "c"]
-    assert shared_vocabulary(target, 2, 0.3).to_pylist() == ["a", "b"]
+def test_a_word_used_twice_is_modelled_however_large_the_target(spark):
+    filler = 2_100_000
+    texts = ["a " * filler, "rare Rare once", "rare", "once", "never"]
+    scored = cross_entropy_difference(documents_of(spark, texts), F.expr("doc_id < 2"), order=1)
+    losses = dict(rows_of(scored, "doc_id", "target_loss"))
+
+    def bits(uses):
+        return -math.log2((uses + 1000 / 4) / (filler + 5 + 1000))
+
+    assert losses[2] == pytest.approx(bits(2), rel=1e-12)
+    assert losses[3] == losses[4] == pytest.approx((bits(1) + bits(2)) / 2, rel=1e-12)
+
+
+def test_long_ngrams_of_many_words_over_many_blocks_equal_brute_force(strained_spark):
+    draws = np.random.default_rng(0).integers(0, 4000, (40, 200))
+    texts = [" ".join(f"w{word}" for word in draws[at % 40]) for at in range(60)]
+    documents = documents_of(strained_spark, texts).repartition(7)
+    scored = cross_entropy_difference(documents, F.expr("doc_id % 3 > 0"), 6, 5.0)
+    rows = [(id_, text, id_ % 3 > 0) for id_, text in enumerate(texts)]
+    assert_same_rows(rows_of(scored), by_hand(rows, 6, 5.0))
+
+
+def test_blocks_without_any_word(spark):
+    scored = cross_entropy_difference(documents_of(spark, [" ", None]), F.lit(True))
+    assert_same_rows(rows_of(scored), by_hand([(0, " ", True), (1, None, True)], 2, 1000.0))
 
 
 def test_without_a_target_or_any_rows(spark):

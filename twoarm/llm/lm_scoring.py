@@ -5,6 +5,7 @@ Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 The models are never in one place. Documents are packed into blocks of a few megabytes. Each block
 sends its n-gram counts to the shards that own those n-grams, and each shard answers with the
 totals over all blocks. So even the most common n-gram costs one entry per block, not one per use.
+The vocabulary is spread over shards in the same way.
 """
 
 import math
@@ -18,19 +19,22 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import shuffle_partitions, sums
-from twoarm.llm.arrays import lists_of, offsets_of, owners_of, scramble
+from twoarm.frames import shuffle_partitions
+from twoarm.llm.arrays import differs_from_previous, lists_of, offsets_of, owners_of, scramble
 from twoarm.llm.texts import Words, runs, whole_text
 from twoarm.llm.varints import pack, pack_ascending, unpack, unpack_ascending
+from twoarm.llm.vocabulary import number_words, spelled, word_numbers
 from twoarm.scratch import materialize_and_release, ship_library
 
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+_START, _END, _UNKNOWN = 1, 2, 3
 _BYTES_PER_BLOCK = 3 * 2**20
 _TEXTS_PER_BLOCK = 10_000
 _NGRAMS_PER_SHARD = 3_000_000
 _MODELS = ("target", "background")
-_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
-_COUNTS = "block bigint, shard bigint, ngrams binary, target binary, background binary"
+_BLOCKS = """doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary,
+    words binary, uses binary"""
+_COUNTS = """block bigint, shard bigint, lasts binary, contexts binary, target binary,
+    background binary"""
 _TOTALS = "block bigint, shard bigint, target binary, background binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
@@ -41,7 +45,6 @@ def cross_entropy_difference(
     order: int = 2,
     prior_weight: float = 1000.0,
     min_count: int = 2,
-    min_share: float = 1e-6,
 ) -> DataFrame:
     """Give each document ``n_tokens``, its loss under both models and their difference ``score``.
 
@@ -49,9 +52,10 @@ def cross_entropy_difference(
     rows. Losses are in bits per token, and a lower ``score`` means more like the target. Tokens
     are the lower-cased words of ``text`` and an end mark.
 
-    The models are matched. They have the same ``order``, the vocabulary of ``shared_vocabulary``
-    with one token for all other words, and the same Dirichlet smoothing, in which the next shorter
-    context counts as ``prior_weight`` observations. A row's own n-grams are taken out of the counts
+    The models are matched. They have the same ``order``, the same vocabulary and the same Dirichlet
+    smoothing, in which the next shorter context counts as ``prior_weight`` observations. The
+    vocabulary is every word that the target uses at least ``min_count`` times, however large the
+    target is, and one token for all other words. A row's own n-grams are taken out of the counts
     when it is scored, so that it gains nothing from being in the target.
 
     A null or empty text is the end mark alone, a null ``in_target`` is false, and a null ``doc_id``
@@ -59,20 +63,19 @@ def cross_entropy_difference(
     target model is uniform. Long texts are read whole, other columns are ignored, and an empty
     table gives no rows.
     """
+    if order < 1:
+        raise ValueError("order must be at least 1")
     ship_library(documents.sparkSession)
     rows = documents.select(
         F.col("doc_id").cast("bigint"),
         whole_text(),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
-    vocabulary = shared_vocabulary(rows.where("in_target"), min_count, min_share)
-    symbols = _FIRST_WORD + len(vocabulary)
-    if order < 1 or symbols**order >= 2**63:
-        raise ValueError(f"cannot number the {order}-grams of {len(vocabulary):,} words")
-    blocks = materialize_and_release(_encode(rows, vocabulary))
-    tokens = blocks.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
+    encoded = materialize_and_release(_encode(rows))
+    tokens = encoded.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
+    blocks, known_words = number_words(encoded, min_count)
     shards = max(shuffle_partitions(rows), math.ceil(tokens * order / _NGRAMS_PER_SHARD))
-    models = _Models(order, symbols, shards, prior_weight)
+    models = _Models(order, known_words, shards, prior_weight)
     counts = blocks.mapInArrow(models.count, _COUNTS)
     totals = counts.groupBy("shard").applyInArrow(_add_up, _TOTALS)
     answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
@@ -80,45 +83,27 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.expr("target_loss - background_loss"))
 
 
-def shared_vocabulary(target: DataFrame, min_count: int, min_share: float) -> pa.Array:
-    """The words that occur ``min_count`` times in ``target`` and make up ``min_share`` of it.
+def _encode(rows: DataFrame) -> DataFrame:
+    """One row per block of documents, with its distinct ``words`` and their ``uses`` in the target.
 
-    There cannot be more than ``1 / min_share`` of them, which makes it safe to send them around.
+    ``tokens`` are the places of the documents' words among those, compressed.
     """
-    if min_share <= 0:
-        raise ValueError("min_share must be positive")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch["text"], _BYTES_PER_BLOCK, _TEXTS_PER_BLOCK):
-                words = Words.of(pc.utf8_lower(batch["text"][run]))
-                yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
-
-    ship_library(target.sparkSession)
-    partial = target.select(whole_text()).mapInArrow(count, "word string, uses bigint")
-    uses = materialize_and_release(partial.groupBy("word").agg(*sums("uses")))
-    total = uses.selectExpr("sum(uses)").first()[0] or 0
-    common = uses.where(F.col("uses") >= max(min_count, total * min_share)).toArrow()
-    return common.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
-
-def _encode(rows: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """One row per block of documents, with their tokens compressed."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch["text"], _BYTES_PER_BLOCK, _TEXTS_PER_BLOCK):
                 words = Words.of(pc.utf8_lower(batch["text"][run]))
-                known = pc.add(pc.index_in(words.distinct, vocabulary), _FIRST_WORD)
-                symbols = known.fill_null(_UNKNOWN).to_numpy().astype("<u4")
-                tokens = np.insert(symbols[words.codes], np.cumsum(words.per_text), _END)
+                in_target = np.repeat(np.asarray(batch["in_target"][run]), words.per_text)
+                uses = np.bincount(words.codes[in_target], minlength=len(words.distinct))
                 whole = [len(words.per_text)]
                 yield pa.record_batch(
                     {
                         "doc_ids": lists_of(batch["doc_id"][run], whole),
                         "in_target": lists_of(batch["in_target"][run], whole),
                         "lengths": lists_of(words.per_text + 1, whole),
-                        "tokens": [zstandard.compress(tokens.tobytes())],
+                        "tokens": [zstandard.compress(words.codes.astype("<u4").tobytes())],
+                        "words": spelled(words.distinct, [len(uses)]),
+                        "uses": pack(uses, [len(uses)]),
                     }
                 )
 
@@ -129,10 +114,21 @@ def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists))
 
 
+def _tokens(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct symbols, ``_START`` and ``_END`` first, and each token's place in them."""
+    symbols = np.concatenate(([_START, _END], _UNKNOWN + word_numbers(block)))
+    distinct, places = _distinct(symbols)
+    words = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), "<u4")
+    ends = np.cumsum(_values(block["lengths"]) - 1)
+    return distinct, np.insert(places[2:][words], ends, places[1])
+
+
 def _add_up(counts: pa.Table) -> pa.Table:
     """Answer each block with the totals of the n-grams that it sent to this shard, in its order."""
-    ngrams, lengths = unpack_ascending(counts["ngrams"])
-    codes = pc.dictionary_encode(ngrams).indices.to_numpy()
+    lasts, lengths = unpack_ascending(counts["lasts"])
+    distinct, codes = _distinct(lasts)
+    for earlier in unpack(counts["contexts"])[0].reshape(len(lasts), -1).T:
+        distinct, codes = _distinct(earlier * len(distinct) + codes)
     totals = {
         model: pack(np.bincount(codes, unpack(counts[model])[0]).astype(np.int64)[codes], lengths)
         for model in _MODELS
@@ -145,7 +141,7 @@ class _Models:
     """What a block needs to know of the two models besides their counts."""
 
     order: int
-    symbols: int
+    known_words: int
     shards: int
     prior_weight: float
 
@@ -155,20 +151,23 @@ class _Models:
             ngrams, codes = self._ngrams(block)
             in_target = np.repeat(_values(block["in_target"]), _values(block["lengths"]))
             shard = self._shard(ngrams)
-            sent = np.argsort(shard, kind="stable")
+            sent = np.lexsort((ngrams[:, 0], shard))
             shards, sizes = np.unique(shard, return_counts=True)
             counts = (
                 np.bincount(used.ravel(), minlength=len(ngrams))[sent]
-                for used in (codes[:, in_target], codes)
+                for used in (codes.compress(in_target, axis=1), codes)
             )
-            lists = [pack_ascending(ngrams[sent], sizes), *(pack(uses, sizes) for uses in counts)]
+            lasts = pack_ascending(ngrams[sent, 0], sizes)
+            contexts = pack(ngrams[sent, 1:].ravel(), sizes * (self.order - 1))
+            lists = [lasts, contexts, *(pack(uses, sizes) for uses in counts)]
             address = [np.full(len(shards), block["block"][0].as_py()), shards.astype(np.int64)]
-            yield pa.record_batch([*address, *lists], ["block", "shard", "ngrams", *_MODELS])
+            names = ["block", "shard", "lasts", "contexts", *_MODELS]
+            yield pa.record_batch([*address, *lists], names)
 
     def losses(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss per token of each document of a block, given the shards' totals."""
         ngrams, codes = self._ngrams(block)
-        sent = np.argsort(self._shard(ngrams), kind="stable")
+        sent = np.lexsort((ngrams[:, 0], self._shard(ngrams)))
         answers = answers.sort_by("shard")
         lengths = _values(block["lengths"])
         owners = owners_of(lengths)
@@ -185,7 +184,8 @@ class _Models:
     def _chances(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each token's probability, from how often the n-grams that end in it were ``seen``."""
         offsets = offsets_of(lengths)
-        chances, context = 1 / (self.symbols - _END), seen[0]
+        # Besides the known words, a token can be the unknown word or the end mark.
+        chances, context = 1 / (self.known_words + 2), seen[0]
         for level in seen[1:]:
             chances = (level + self.prior_weight * chances) / (context + self.prior_weight)
             context = np.roll(level, 1)
@@ -194,25 +194,50 @@ class _Models:
         return chances
 
     def _ngrams(self, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams as numbers, and per length from 0 the one ending at each token."""
-        tokens = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), "<u4")
+        """The distinct n-grams, and per length from 0 the one ending at each token.
+
+        An n-gram is a row of ``order`` symbols: its own from the last backwards, then zeros.
+        """
+        symbols, earliest = _tokens(block)
         starts = offsets_of(_values(block["lengths"]))[:-1]
-        numbers, padding = np.zeros(len(tokens), np.int64), 0
-        ngrams, codes = [np.zeros(1, np.int64)], np.zeros((self.order + 1, len(tokens)), np.int32)
+        ngrams, places = [np.zeros((1, self.order), np.int64)], 0
+        codes = np.zeros((self.order + 1, len(earliest)), np.int32)
         for length in range(1, self.order + 1):
-            context = np.roll(numbers, 1)
-            context[starts] = padding
-            numbers, padding = context * self.symbols + tokens, padding * self.symbols + _START
-            distinct, places = np.unique(numbers, return_inverse=True)
+            distinct, places = _distinct(places * len(symbols) + earliest)
+            shorter, added = np.divmod(distinct, len(symbols))
+            longer = ngrams[-1][shorter]
+            longer[:, length - 1] = symbols[added]
             codes[length] = places + sum(map(len, ngrams))
-            ngrams.append(distinct)
+            ngrams.append(longer)
+            earliest = np.roll(earliest, 1)
+            earliest[starts] = np.searchsorted(symbols, _START)
         return np.concatenate(ngrams), codes
 
     def _shard(self, ngrams: np.ndarray) -> np.ndarray:
-        shard = scramble(ngrams.view(np.uint64)) % self.shards
+        digests = np.zeros(len(ngrams), np.uint64)
+        for symbols in ngrams.view(np.uint64).T:
+            digests = scramble(digests + symbols)
+        shard = digests % self.shards
         return shard.astype(np.min_scalar_type(self.shards))
 
 
 def _times_present(values: np.ndarray) -> np.ndarray:
-    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts.astype(np.int32)[places]
+    places = _distinct(values)[1]
+    return np.bincount(places).astype(np.int32)[places]
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones of 64-bit integers, none negative, and each one's place in them."""
+    bits = len(values).bit_length()
+    if values.max(initial=0) >> (63 - bits):
+        return np.unique(values, return_inverse=True)
+    # Sorting with each position in the spare low bits is much faster than an argsort.
+    ordered = values << bits
+    ordered |= np.arange(len(values))
+    ordered.sort()
+    positions = ordered & (2**bits - 1)
+    ordered >>= bits
+    is_first = differs_from_previous(ordered)
+    places = np.empty_like(values)
+    places[positions] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], places

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from twoarm.llm.arrays import offsets_of, owners_of, sums_of
+from twoarm.llm.arrays import offsets_of
 
 # This bit marks a value's last byte.
 _LAST = 128
@@ -13,11 +13,17 @@ _LIMITS = _LAST ** np.arange(1, 9)
 
 def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """One byte string for each consecutive stretch of integers, none of them negative."""
-    sizes = np.searchsorted(_LIMITS, values, "right") + 1
-    owners, offsets = owners_of(sizes), offsets_of(sizes)
-    shifts = 7 * (np.arange(len(owners)) - offsets[owners])
-    data = (values[owners] >> shifts & (_LAST - 1)).astype(np.uint8)
-    data[offsets[1:] - 1] |= _LAST
+    sizes = np.ones(len(values), np.uint8)
+    for limit in _LIMITS[_LIMITS <= values.max(initial=0)]:
+        sizes += values >= limit
+    offsets = offsets_of(sizes)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(at):
+        data[at] = values.astype(np.uint8) | _LAST
+        longer = np.flatnonzero(values >= _LAST)
+        at, values = at[longer], values[longer] >> 7
+        data[at] ^= _LAST
+        at += 1
     buffers = [None, *map(pa.py_buffer, (offsets[offsets_of(lengths)].astype(np.int32), data))]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
@@ -26,11 +32,17 @@ def unpack(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     """The values of all byte strings in a row, and how many each held."""
     data = np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
     is_last = data >= _LAST
-    sizes = np.diff(np.flatnonzero(is_last), prepend=-1)
-    starts = offsets_of(sizes)[:-1]
-    shifts = 7 * (np.arange(len(data)) - np.repeat(starts, sizes))
-    values = np.add.reduceat((data & (_LAST - 1)).astype(np.int64) << shifts, starts)
-    return values, sums_of(is_last, np.asarray(pc.binary_length(strings)))
+    ends = np.flatnonzero(is_last)
+    values = (data[ends] ^ _LAST).astype(np.int64)
+    # Values are read from their last byte backwards, until the last byte of another is met.
+    longer = np.flatnonzero(~np.roll(is_last, 1)[ends])
+    at = ends[longer] - 1
+    while len(at):
+        values[longer] = values[longer] << 7 | data[at]
+        at -= 1
+        further = np.flatnonzero(~is_last[at])
+        longer, at = longer[further], at[further]
+    return values, np.diff(np.searchsorted(ends, offsets_of(np.asarray(pc.binary_length(strings)))))
 
 
 def pack_ascending(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
