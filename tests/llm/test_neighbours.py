@@ -54,7 +54,21 @@ def test_the_beam_is_widened_until_the_measured_recall_is_reached(spark, caplog)
         return recall
 
     assert recall_with(max_beam=4096) >= 0.93 and "A beam of" not in caplog.text
-    assert recall_with(max_beam=128) < 0.93 and "A beam of 128 finds" in caplog.text
+    assert recall_with(max_beam=128) >= 0.93 and "A beam of 128 finds" in caplog.text
+    assert "all vectors" not in caplog.text
+
+
+def test_all_queries_are_answered_exactly_if_no_graph_reaches_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "_VALUES_PER_BLOCK", 8 * 4)
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(1100, 8)).tolist()))
+    queries = local_frame(spark, vectors.items(), SCHEMA)
+    graph = NeighbourGraph.build(queries.where("vec_id < 9"), max_results=3, degree=1, passes=0)
+    nothing = local_frame(spark, [], "query_id bigint, rank int, vec_id bigint, score double")
+    monkeypatch.setattr(NeighbourGraph, "search", lambda *_: nothing)
+
+    indexed = {id_: vectors[id_] for id_ in range(9)}
+    exact = [row for id_ in vectors for row in by_hand(indexed | {id_: vectors[id_]}, [id_], 3)]
+    assert_same_rows(rows_of(graph.search_to_recall(queries)), [(*row, 1.0) for row in exact])
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(strained_spark):

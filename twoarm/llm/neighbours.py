@@ -6,13 +6,14 @@ met, is joined to the links of those that are new in it, and keeps the nearest o
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, named
+from twoarm.frames import named
 from twoarm.llm.nn_descent import descend, random_nodes
 from twoarm.llm.rows import numbered
 from twoarm.llm.vector_blocks import POOL, VectorBlocks
@@ -21,8 +22,6 @@ from twoarm.scratch import materialize, materialize_and_release
 
 logger = logging.getLogger(__name__)
 
-MAX_EXACT_QUERIES = 1000
-
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _BEAM_PER_RANDOM_ENTRY = 32
 _BEAM_PER_WATCHED_NODE = 12
@@ -40,6 +39,8 @@ class NeighbourGraph:
     links: DataFrame
     vectors: VectorBlocks
     max_results: int
+    degree: int
+    passes: int
 
     @classmethod
     def build(
@@ -63,9 +64,9 @@ class NeighbourGraph:
         dimension = usable.select(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         nodes = _distinct_vectors(usable.where(F.size("vector") == dimension), max_results)
         vectors = VectorBlocks.of(nodes, nodes.count(), dimension)
-        passes = math.ceil(math.log10(vectors.count + 1)) if passes is None else passes
+        passes = _usual_passes(vectors.count) if passes is None else passes
         links = descend(nodes, vectors.count, degree, passes, vectors.tasks)
-        return cls(nodes, links, vectors, max_results)
+        return cls(nodes, links, vectors, max_results, degree, passes)
 
     def search(self, queries: DataFrame, beam: int = 256) -> DataFrame:
         """Give each query (``vec_id``, ``embedding``) its nearest rows, other than its own id.
@@ -96,14 +97,13 @@ class NeighbourGraph:
         return self._ranked(reduce(DataFrame.union, settled), asked)
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
-        """What ``search`` should find, by one scan of all vectors, to measure it against.
+        """What ``search`` should find, by one scan of all vectors.
 
-        The queries go to every block, so more than ``MAX_EXACT_QUERIES`` raise ValueError.
+        Each query goes to every block, so the work grows with the queries times the vectors.
         """
         asked, keep = self._asking(queries), self.max_results + 1
-        askers = collect_small(asked.select("owner", "vector"), "queries", MAX_EXACT_QUERIES)
         place = F.row_number().over(Window.partitionBy("owner").orderBy("cost", "node"))
-        placed = self.vectors.scan(dict(askers), keep).withColumn("place", place)
+        placed = self.vectors.scan(asked, keep).withColumn("place", place)
         return self._ranked(materialize(placed.where(F.col("place") <= keep)), asked)
 
     def search_to_recall(
@@ -117,24 +117,36 @@ class NeighbourGraph:
         """``search``, doubling the beam until it finds ``min_recall`` of the true neighbours.
 
         That share is measured against ``search_exactly`` on a seeded sample of ``probes`` queries,
-        and added to every row as ``sample_recall``. If even ``max_beam`` falls short, its results
-        are returned with a warning; the graph then needs a higher degree or more passes.
+        and added to every row as ``sample_recall``. If even ``max_beam`` falls short, the search is
+        repeated on a graph of twice the degree and more passes. If that falls short too, all
+        queries are answered by ``search_exactly``, with a warning about its cost.
         """
         drawn = self._asking(queries).orderBy("owner").limit(probes)
         exact = self.search_exactly(drawn.selectExpr("vec_id", "vector AS embedding"))
         pairs = materialize(exact.select("query_id", "vec_id"))
         wanted = pairs.count()
-        while True:
-            found = materialize_and_release(self.search(queries, beam))
+        for graph, width in self._attempts(beam, max_beam):
+            found = materialize_and_release(graph.search(queries, width))
             # There are at most ``max_results`` pairs per probe.
             hits = found.join(F.broadcast(pairs), pairs.columns, "left_semi").count()
             recall = hits / wanted if wanted else 1.0
-            if recall >= min_recall or beam >= max_beam:
-                break
+            logger.info("A beam of %d finds %.1f%% of the true neighbours", width, 100 * recall)
+            if recall >= min_recall:
+                return found.withColumn("sample_recall", F.lit(recall))
+        logger.warning("The graph finds too few neighbours; comparing all queries with all vectors")
+        return self.search_exactly(queries).withColumn("sample_recall", F.lit(1.0))
+
+    def _attempts(self, beam: int, max_beam: int) -> Iterator[tuple["NeighbourGraph", int]]:
+        """Graphs and beams to search with, the cheapest first."""
+        yield self, beam
+        while beam < max_beam:
             beam = min(2 * beam, max_beam)
-        level = logging.INFO if recall >= min_recall else logging.WARNING
-        logger.log(level, "A beam of %d finds %.1f%% of the true neighbours", beam, 100 * recall)
-        return found.withColumn("sample_recall", F.lit(recall))
+            yield self, beam
+        logger.warning("A beam of %d finds too few neighbours; building a denser graph", beam)
+        count, degree = self.vectors.count, 2 * self.degree
+        passes = self.passes + _usual_passes(count)
+        links = descend(self.nodes, count, degree, passes, self.vectors.tasks)
+        yield replace(self, links=links, degree=degree, passes=passes), beam
 
     def _asking(self, queries: DataFrame) -> DataFrame:
         usable = _usable(queries).where(F.size("vector") == self.vectors.dimension).distinct()
@@ -163,6 +175,10 @@ class NeighbourGraph:
         )
 
 
+def _usual_passes(nodes: int) -> int:
+    return math.ceil(math.log10(nodes + 1))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
     # Spark sorts NaN above infinity, and a null component makes the condition null.

@@ -5,7 +5,7 @@ the list of nodes that it wants there, instead of once per node as it would in a
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,11 +60,28 @@ class VectorBlocks:
 
         Gives per owner the ``found`` nodes that cost at most its ``bar``: ``keep`` from each block.
         """
-        rows, dimension, lanes = self.rows, self.dimension, self.lanes
-        carried = askers.select("owner", "vector", "bar").schema.toDDL()
+        rows, carried = self.rows, askers.select("owner", "vector", "bar").schema.toDDL()
         requests = askers.mapInArrow(
             lambda batches: _by_block(batches, rows), f"{carried}, block bigint, wanted array<int>"
-        ).selectExpr("*", f"pmod(hash(owner), {lanes}) AS lane")
+        )
+        found = F.flatten(F.collect_list("found")).alias("found")
+        return self._answers(requests, keep).groupBy("owner").agg(found)
+
+    def scan(self, askers: DataFrame, keep: int) -> DataFrame:
+        """Score each ``owner``'s ``vector`` against every node; give ``keep`` from each block."""
+        requests = askers.selectExpr(
+            "owner",
+            "vector",
+            "double('inf') AS bar",
+            f"explode(sequence(0L, {self._blocks - 1}L)) AS block",
+            "CAST(array() AS array<int>) AS wanted",
+        )
+        return self._answers(requests, keep).selectExpr("owner", "inline(found)").drop("is_new")
+
+    def _answers(self, requests: DataFrame, keep: int) -> DataFrame:
+        """What each request has ``found`` in its ``block``; an empty ``wanted`` means all of it."""
+        rows, dimension, lanes = self.rows, self.dimension, self.lanes
+        requests = requests.selectExpr("*", f"pmod(hash(owner), {lanes}) AS lane")
         copies = self.matrices.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
         return (
             requests.unionByName(copies, allowMissingColumns=True)
@@ -74,27 +91,8 @@ class VectorBlocks:
                 lambda batches: _score(batches, rows, dimension, keep),
                 f"owner bigint, found {POOL}",
             )
-            .groupBy("owner")
-            .agg(F.flatten(F.collect_list("found")).alias("found"))
         )
 
-    def scan(self, askers: Mapping[int, Sequence[float]], keep: int) -> DataFrame:
-        """Score a few vectors, by ``owner``, against every node; give ``keep`` from each block."""
-        rows, dimension = self.rows, self.dimension
-        vectors = {owner: np.array(vector, float) for owner, vector in askers.items()}
-
-        def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, values in zip(batch["block"], _each(batch["vector"]), strict=True):
-                    matrix = values.astype(float).reshape(-1, dimension)
-                    for owner, vector in vectors.items():
-                        cost = -(matrix @ vector)
-                        best = np.argsort(cost, kind="stable")[:keep]
-                        owners, nodes = np.full(len(best), owner), best + block.as_py() * rows
-                        yield pa.record_batch({"owner": owners, "cost": cost[best], "node": nodes})
-
-        return self.matrices.mapInArrow(score_all, "owner bigint, cost double, node bigint")
-
 
 def _each(lists: pa.ListArray) -> Iterator[np.ndarray]:
     values, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
@@ -132,10 +130,11 @@ def _score(
         nodes, costs = [], []
         requests = _each(batch["vector"]), _each(batch["wanted"]), batch["bar"].to_pylist()
         for vector, wanted, bar in zip(*requests, strict=True):
-            cost = -(matrix.take(wanted, axis=0) @ vector.astype(float))
+            stored = matrix.take(wanted, axis=0) if len(wanted) else matrix
+            cost = -(stored @ vector.astype(float))
             good = np.flatnonzero(cost <= bar)
             best = good[np.argsort(cost[good], kind="stable")[:keep]]
-            nodes.append(wanted[best])
+            nodes.append(wanted[best] if len(wanted) else best)
             costs.append(cost[best])
         if nodes:
             found = np.concatenate(nodes).astype(np.int64) + first_node
