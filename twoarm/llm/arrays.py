@@ -26,6 +26,12 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all stretches with these starts and lengths, in a row."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Add up integers or flags over consecutive stretches, which may be empty."""
     return np.diff(offsets_of(values)[offsets_of(lengths)])
@@ -36,6 +42,14 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def put_together(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """Undo a split: each part has the flags of its places, and a value for each of those."""
+    places = np.concatenate([np.flatnonzero(flags) for flags, _ in parts])
+    order = np.empty_like(places)
+    order[places] = np.arange(len(places))
+    return pa.concat_arrays([values for _, values in parts]).take(order)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Put arrays of equal length side by side."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

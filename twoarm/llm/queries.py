@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twoarm.frames import local_frame
+from twoarm.llm.bpe import compile_codec, round_trip
 from twoarm.llm.language_id import fit_language_model, identify_languages
+from twoarm.llm.lexical_search import LexicalIndex
 from twoarm.llm.lm_scoring import cross_entropy_difference
+from twoarm.llm.manifest import DOCUMENT_FIELDS, build_manifest, fold_proof, proof_text, row_digest
 from twoarm.llm.mixing import cycling_weights, plan_mix
 from twoarm.llm.near_duplicates import near_duplicate_classes
 from twoarm.llm.neighbours import NeighbourGraph
@@ -28,7 +31,9 @@ URL_RULES = (
 )
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 QUERY_ID_DIVISOR = 20
+TAMPERING_DIVISOR = 7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +112,42 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document its class of exact and near copies."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prove each document against the corpus's root, and show that a changed one fails its proof.
+
+    The proofs of about a seventh of the documents are tried with ``n_chars`` one too high.
+    """
+    is_tampered = F.crc32(F.col("doc_id").cast("string")) % TAMPERING_DIVISOR == 0
+    changed = {"n_chars": F.col("n_chars").cast("decimal(20, 0)") + 1}
+    tampered = F.when(is_tampered, row_digest(*(changed.get(f, f) for f in DOCUMENT_FIELDS)))
+    manifest = build_manifest(read_table(spark, sf_dir, "documents"), carry={"tampered": tampered})
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).selectExpr("*", "folded_root = root AS verified")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, by BM25."""
+    index = LexicalIndex.build(read_table(spark, sf_dir, "documents"))
+    return index.search(read_table(spark, sf_dir, "benchmark"), results=10)
+
+
+def token_round_trips(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, with digests in place of its ids and its decoded text."""
+    documents = read_table(spark, sf_dir, "documents")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE)
+    return round_trip(documents, compile_codec(documents, path)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

@@ -23,3 +23,28 @@ URL_VERDICTS = r"""
     LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, folder)
     LEFT JOIN blocklist ON ends_with('.' || host, '.' || name)
     GROUP BY page_id, host, path"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_MATCHES = f"""
+    WITH postings AS (
+        SELECT doc_id, term, count(*) AS tf
+        FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+    lengths AS (SELECT doc_id, sum(tf) AS length FROM postings GROUP BY ALL),
+    corpus AS (SELECT count(*) AS documents, sum(length) AS terms FROM lengths),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM postings, corpus GROUP BY term, documents),
+    norms AS (SELECT doc_id, 25 + 75 * length * documents // terms AS m FROM lengths, corpus),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(weight * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+        FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+        JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+        GROUP BY ALL)
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""

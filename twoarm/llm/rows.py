@@ -8,7 +8,7 @@ from twoarm.functions.literals import lookup
 from twoarm.scratch import materialize
 
 
-def numbered(frame: DataFrame, order: str, name: str) -> DataFrame:
+def numbered(frame: DataFrame, order: str | list[str], name: str) -> DataFrame:
     """Add the rows' places 0, 1, 2, ... by ``order``. No task sees more than a partition."""
     places = named(band="spark_partition_id()", serial="monotonically_increasing_id()")
     placed = materialize(frame.orderBy(order).select("*", *places))

@@ -46,6 +46,16 @@ def from_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], retu
     return F.arrow_udf(by_runs, returns)(whole_text())
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, uncopied, and where each text begins and the last ends."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
+    texts = texts.cast(pa.binary())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts in a row, and how many belong to each text."""
     joined = "".join(texts.to_pylist()).encode("utf-32-le")
