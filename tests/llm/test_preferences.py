@@ -3,8 +3,6 @@
 import random
 from itertools import takewhile
 
-import pytest
-
 from tests.llm.corpus import with_clashing_columns
 from tests.support import by_key
 from twoarm.frames import local_frame
@@ -37,12 +35,11 @@ def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained_on(spar
     )
     assert pair.rejected == "<|im_start|>assistant\n5<|im_end|>\n"
     assert trained(pair, "chosen") == ["4<|im_end|>\n", "Bye<|im_end|>\n"]
-    assert (pair.part, pair.prompt_turns, pair.is_usable) == (0, 3, True)
+    assert (pair.prompt_turns, pair.is_usable) == (3, True)
     assert "Python" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("turns_per_part", [512, 3])
-def test_random_pairs_equal_brute_force_also_when_cut_into_parts(strained_spark, turns_per_part):
+def test_random_pairs_of_any_length_are_one_row_each_and_equal_brute_force(strained_spark):
     draw = random.Random(0)
 
     def turns(count):
@@ -52,25 +49,22 @@ def test_random_pairs_equal_brute_force_also_when_cut_into_parts(strained_spark,
         return "".join(f"[{role}]{text};" for role, text in conversation)
 
     pairs = []
-    for length in [*range(1, 40), 400]:
-        start, end = turns(length), turns(draw.randrange(8))
+    for length in [*range(1, 40), 511, 513, 2000]:
+        start, end = turns(length), turns(draw.randrange(length))
         pairs.append([start + turns(draw.randrange(3)) + end for _ in range(2)])
     sides = (
         [(id_, n, *turn) for id_, pair in enumerate(pairs) for n, turn in enumerate(pair[side])]
         for side in range(2)
     )
-    result = formatted(strained_spark, *sides, template=TEMPLATE, turns_per_part=turns_per_part)
-    rows = sorted(result.collect(), key=lambda row: row.part)
+    rows = sorted(formatted(strained_spark, *sides, template=TEMPLATE).collect())
 
-    for id_, pair in enumerate(pairs):
-        parts = [row for row in rows if row.conv_id == id_]
+    for row, pair in zip(rows, pairs, strict=True):
         shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
-        assert "".join(row.prompt for row in parts) == written(pair[0][:shared])
-        assert max(row.prompt_turns for row in parts) <= turns_per_part
+        assert (row.prompt, row.prompt_turns) == (written(pair[0][:shared]), shared)
         for side, conversation in zip(("chosen", "rejected"), pair):
-            assert "".join(row[side] for row in parts) == written(conversation[shared:])
+            assert row[side] == written(conversation[shared:])
             answers = [f"{text};" for role, text in conversation[shared:] if role == "bot"]
-            assert [span for row in parts for span in trained(row, side)] == answers
+            assert trained(row, side) == answers
 
 
 def test_nulls_repeats_ties_long_texts_and_missing_sides(spark):
@@ -80,6 +74,6 @@ def test_nulls_repeats_ties_long_texts_and_missing_sides(spark):
     pairs = by_key(formatted(spark, chosen, both, template=TEMPLATE), "conv_id")
 
     assert pairs.keys() == {1, 2}
-    assert pairs[1][2:] == (3, "[unknown];[me]a;[me]b;", "", "", [], [], False)
-    assert pairs[2][2:] == (0, "", f"[bot]{long};", "", [(5, 10**6 + 6)], [], False)
+    assert pairs[1][1:] == (3, "[unknown];[me]a;[me]b;", "", "", [], [], False)
+    assert pairs[2][1:] == (0, "", f"[bot]{long};", "", [(5, 10**6 + 6)], [], False)
     assert formatted(spark, [], []).isEmpty()

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURNS_PER_PART = 512
-
 _SIDES = ("chosen", "rejected")
 
 
@@ -21,22 +19,21 @@ class ChatTemplate:
 
     def render(self, turns: Column) -> Column:
         """An array of turns as one text."""
-        written = F.transform(turns, lambda turn: F.concat(self._head(turn), self._body(turn)))
-        return F.array_join(written, "")
+        return F.array_join(F.transform(turns, self._written), "")
 
     def mask(self, turns: Column) -> Column:
         """The spans of the rendered text that hold a trained turn's text and closing marker."""
+        sizes = F.transform(turns, lambda turn: F.length(self._written(turn)).cast("bigint"))
+
+        def span(turn: Column, end: Column) -> Column:
+            start = end - F.length(self._body(turn))
+            own = F.struct(start.alias("start"), end.alias("end"))
+            return F.when(turn["role"] == self.trained_role, own)
 
-        def step(so_far: Column, turn: Column) -> Column:
-            start = so_far["length"] + F.length(self._head(turn))
-            end = start + F.length(self._body(turn))
-            more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"] == self.trained_role, more).otherwise(so_far["spans"])
-            return F.struct(end.alias("length"), spans.alias("spans"))
+        return F.array_compact(F.zip_with(turns, _running_totals(sizes), span))
 
-        no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>").alias("spans")
-        nothing = F.struct(F.lit(0).cast("bigint").alias("length"), no_spans)
-        return F.aggregate(turns, nothing, step)["spans"]
+    def _written(self, turn: Column) -> Column:
+        return F.concat(self._head(turn), self._body(turn))
 
     def _head(self, turn: Column) -> Column:
         return F.concat(F.lit(self.before_role), turn["role"], F.lit(self.after_role))
@@ -46,10 +43,7 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Turn two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) into training pairs.
 
@@ -58,9 +52,8 @@ def format_preferences(
     ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` list the spans to train on,
     in characters from 0 with the end left out, and ``is_usable`` says that both have one.
 
-    A conversation is one row, with ``part`` 0. So that no row grows without bound, turns numbered
-    from ``turns_per_part`` on continue in parts 1, 2, ...; each text is then that of the parts in
-    order, and spans count from the start of their part.
+    A conversation is one row however many turns it has, since a completion is of no use without its
+    whole prompt. Each task merges repeated turns first, so only what that row holds is gathered.
 
     A null text is empty, a null role is ``unknown``, and a null number comes first. Repeated rows
     count once, and turns that share a number are ordered by role and text. Rows without
@@ -69,21 +62,16 @@ def format_preferences(
     ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) DIV {turns_per_part}"))
-    parts = _side_by_side(turns, F.struct("turn", "role", "text"))
-    first = parts.where("part = 0").withColumn("prompt_turns", _common_turns())
-    has_forked = F.col("part") > F.col("fork")
-    later = (
-        parts.where("part > 0")
-        .join(_forks(turns), "conv_id", "left")
-        .withColumn("prompt_turns", F.when(has_forked, 0).otherwise(_common_turns()))
-        .drop("fork")
+    turn = F.struct("turn", "role", "text")
+    sides = (
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)
+        for side in _SIDES
     )
+    both = turns.groupBy("conv_id").agg(*sides).withColumn("prompt_turns", _common_turns())
     shared = F.col("prompt_turns")
     rest = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
-    pairs = first.unionByName(later).select(
+    pairs = both.select(
         "conv_id",
-        "part",
         "prompt_turns",
         template.render(F.slice("chosen", 1, shared)).alias("prompt"),
         *(template.render(rest[side]).alias(side) for side in _SIDES),
@@ -102,21 +90,17 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _side_by_side(turns: DataFrame, value: Column) -> DataFrame:
-    """One row per part of a conversation, with each side's distinct values in order."""
-    sides = (
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, value))).alias(side)
-        for side in _SIDES
-    )
-    return turns.groupBy("conv_id", "part").agg(*sides)
-
-
 def _common_turns() -> Column:
     same = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """The first part in which a conversation's sides differ, found without shuffling texts."""
-    digests = _side_by_side(turns, F.struct("turn", F.xxhash64("role", "text")))
-    return digests.where("chosen <> rejected").groupBy("conv_id").agg(F.min("part").alias("fork"))
+def _running_totals(values: Column) -> Column:
+    """Sum up an array in a logarithmic number of passes, each reaching twice as far back."""
+
+    def reach_back(totals: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
+
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
+    return F.aggregate(levels, values, reach_back)
