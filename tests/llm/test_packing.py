@@ -102,3 +102,8 @@ def test_impossible_lengths_clashing_columns_and_empty_tables(spark):
         (9, None, "y", "z"),
     ]
     assert pack_pieces(cut_into_pieces(documents_of(spark, []), tokenizer_path())).isEmpty()
+
+
+def test_of_equally_good_places_the_tightest_is_taken():
+    openers, offsets = sum_of_squares(np.array([60, 70, 25]), 100)
+    assert (openers.tolist(), offsets.tolist()) == ([0, 1, 1], [0, 0, 70])

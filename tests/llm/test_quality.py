@@ -130,3 +130,8 @@ def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     assert fit_line_model(nothing, local_frame(spark, [], LABELS)) is STARTING_MODEL
     assert assess_quality(nothing).isEmpty()
+
+
+def test_lines_that_tie_count_as_content():
+    indifferent = ChainModel(np.zeros(1), np.zeros((2, 2)))
+    assert indifferent.decode(np.ones((3, 1))) == [True] * 3
