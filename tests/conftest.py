@@ -5,6 +5,7 @@ import hypothesis
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from twoarm.operators.prefilter import PREFILTER_SETTING
 from twoarm.operators.skew import HOT_ROWS_SETTING
 from twoarm.session import build_session
 
@@ -32,6 +33,7 @@ def strained_spark(spark):
     """A session that plans as for large data, treats busy users as hot, and is far from UTC."""
     session = spark.newSession()
     session.conf.set(HOT_ROWS_SETTING, "3")
+    session.conf.set(PREFILTER_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")

@@ -94,6 +94,10 @@ def rows_of(frame, *columns):
     return _sorted(map(tuple, chosen.collect()))
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(frame, key):
     return {row[key]: row for row in frame.collect()}
 

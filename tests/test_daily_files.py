@@ -1,20 +1,26 @@
 import gzip
-from unittest.mock import Mock
+import random
+import re
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from tests.support import at, day, device, epoch, rows_of, write_daily_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    device,
+    epoch,
+    plan_of,
+    rows_of,
+    write_daily_file,
+)
 from twoarm.frames import local_frame
 from twoarm.jobs.quarantine import audit_records
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.settings import DayRange
 from twoarm.sources.batch_tables import read_published
-from twoarm.sources.daily_files import KNOWN_COLUMNS, RawLogs
+from twoarm.sources.daily_files import IS_DATA, KNOWN_COLUMNS, RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
-from twoarm.sources.records import chunks_of, field_values
 from twoarm.sources.tables import SCHEMAS
 
 DAYS = DayRange(day(0), day(2))
@@ -54,7 +60,6 @@ def test_fields_are_matched_by_each_files_own_header(spark, tmp_path, caplog):
         (day(1), epoch(0), device(1), 5, True),
         (day(2), epoch(0), device(1), None, None),
     ]
-    logs.log_findings(OUTCOME_LOG)
     assert [message.partition(";")[0] for message in caplog.messages] == [
         "Some attributions files lack partner_event",
         "Some attributions files lack partner_event, revenue_eur",
@@ -94,21 +99,76 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     assert rows_of(scan(spark, tmp_path), "revenue_eur") == [(None,), (2,)]
 
 
-@settings(deadline=None)
-@given(
-    st.lists(st.lists(st.text('a",\\\r\né'), min_size=2, max_size=3)),
-    st.sampled_from(["\n", "\r\n", "\r"]),
-    st.integers(1, 5),
-)
-def test_records_come_back_whole_wherever_the_batches_of_lines_end(table, ending, batch_size):
-    def quoted(value):
-        return '"' + value.replace("\\", "\\\\").replace('"', '""') + '"'
+def end_of_record(text, start):
+    """Where the record from ``start`` ends, read by characters; None if its quoting is broken."""
+    state, characters = "start", enumerate(text[start:], start)
+    for place, character in characters:
+        if state == "closed" and character not in '",\r\n':
+            return None
+        if character == "\\":
+            state = "quoted" if state == "quoted" else "plain"
+            next(characters, None)
+        elif character == '"':
+            state = {"quoted": "closed", "plain": "plain"}.get(state, "quoted")
+        elif state != "quoted":
+            if character in "\r\n":
+                return place
+            state = "start" if character == "," else "plain"
+    return None
+
+
+def test_records_come_back_whole_under_any_quoting_and_line_ending(spark, tmp_path):
+    draw, expected = random.Random(0), []
+
+    def written(value):
+        if draw.random() < 0.3:
+            return "".join("\\" * (letter != "a") + letter for letter in value)
+        return '"' + value.replace("\\", "\\\\").replace('"', draw.choice(['""', '\\"'])) + '"'
+
+    columns = ["user_id", "partner_event"]
+    for file_day, ending in enumerate(["\n", "\r\n", "\r"]):
+        table = [
+            ["".join(draw.choices('a",\\\r\né', k=draw.randrange(5))) for _ in range(3)]
+            for _ in range(1000)
+        ]
+        text = ending.join(",".join(map(written, row)) for row in [["a\nb", *columns], *table])
+        write_daily_file(tmp_path, "a", OUTCOME_LOG, file_day, [text])
+        expected += [(row[1] or None, row[2] or None) for row in table]
+    assert_same_rows(rows_of(scan(spark, tmp_path), *columns), expected)
+
+
+def test_broken_quoting_is_cut_up_as_by_a_reader_that_goes_back_a_line(spark, tmp_path):
+    draw, expected = random.Random(1), []
+    for audience in map(str, range(20)):
+        # Everything below the header is deliberately corrupted.
+        text = "".join(draw.choices('aa"",\n\n', k=300)) + "\n"
+        write_daily_file(tmp_path, audience, OUTCOME_LOG, 0, ["user_id" + ",x" * 300, text])
+        start = 0
+        while start < len(text):
+            whole = end_of_record(text, start)
+            end = text.index("\n", start) if whole is None else whole
+            expected += [(audience, text[start:end], whole is None)] * (end > start)
+            start = end + 1
+    logs = RawLogs(spark, str(tmp_path))
+    records = logs.records(OUTCOME_LOG, logs.find(OUTCOME_LOG)).where(IS_DATA)
+    assert_same_rows(rows_of(records, "audience", "record", "is_malformed"), expected)
+
+
+def test_a_quoted_record_of_twenty_megabytes_is_one_record(spark, tmp_path):
+    lookalikes = f"\n{'x' * 96},1" * 210_000
+    write_daily_file(tmp_path, "a", OUTCOME_LOG, 0, ["user_id,revenue_eur", f'"{lookalikes}",7'])
+    write_daily_file(tmp_path, "a", OUTCOME_LOG, 1, ["user_id", '"' + '\\,""' * 10**6 + '"'])
+    found = rows_of(scan(spark, tmp_path), "length(user_id)", "revenue_eur")
+    assert found == [(2 * 10**6, None), (len(lookalikes), 7)]
+
 
-    text = "".join(",".join(map(quoted, row)) + ending for row in [["x", "y", "z"], *table])
-    lines = [{"file": 0, "uri": "", "line": line} for line in text.removesuffix("\n").split("\n")]
-    chunks = list(chunks_of(pa.Table.from_pylist(lines).to_batches(batch_size), Mock()))
-    assert [field_values(r) for chunk in chunks for r in chunk["records"][0].as_py()] == table
-    assert not any(chunk["is_malformed"][0].as_py() for chunk in chunks)
+def test_many_plain_files_are_parsed_where_they_are_read_and_without_python(spark, tmp_path):
+    audiences = list(map(str, range(spark.sparkContext.defaultParallelism)))
+    for audience in audiences:
+        write_daily_file(tmp_path, audience, OUTCOME_LOG, 0, ["user_id,revenue_eur", '"a,b",1'])
+    rows = scan(spark, tmp_path, audiences)
+    assert not re.search("Python|Arrow|Window|Exchange hash", plan_of(rows))
+    assert rows_of(rows, "user_id", "revenue_eur") == [("a,b", 1)] * len(audiences)
 
 
 def test_every_record_is_accounted_for_and_rejects_are_kept_as_written(spark, tmp_path, caplog):
@@ -183,8 +243,8 @@ def test_the_latest_delivery_is_laid_out_line_for_line(spark, tmp_path):
 
     assert text_of("20190101.csv.gz").splitlines() == ["user_id,revenue_eur", *lines]
     assert text_of("20190102.csv.gz") == "user_id,revenue_eur\n"
-    assert [file.version.number for file in archive.earliest()] == [2, 3]
-    assert [file.version.number for file in archive.before(at(5)).latest()] == [3]
+    assert rows_of(archive.earliest(), "version.number") == [(2,), (3,)]
+    assert rows_of(archive.before(at(5)).latest(), "version.number") == [(3,)]
     with pytest.raises(FileExistsError):
         archive.lay_out(archive.earliest(), str(tmp_path))
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import plan_of
 from twoarm.jobs import runs
 from twoarm.operators.assignment import assign_arms
 from twoarm.operators.segments import Segments, segment_totals
@@ -13,10 +14,6 @@ from twoarm.scratch import materialize
 from twoarm.sources.tables import Tables
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def scanned_columns(frame):
     schemas = re.findall(r"ReadSchema: struct<(.*?)>", plan_of(frame))
     return [re.findall(r"(\w+):", schema) for schema in schemas]

@@ -104,7 +104,9 @@ def test_runs_in_one_pass_equal_the_same_runs_alone(spark, tmp_path, caplog):
         3: replace(
             SETTINGS, deduplication="collapse", outcome_days=longer, remove_contaminated=False
         ),
-        4: replace(SETTINGS, revenue_event="app_open", use_converters=True),
+        4: replace(
+            SETTINGS, revenue_event="app_open", use_converters=True, groups={"z": [1], "a": [2]}
+        ),
         5: replace(SETTINGS, audiences=["nobody"]),
     }
     with caplog.at_level(logging.WARNING, "twoarm"):
@@ -118,8 +120,8 @@ def test_runs_in_one_pass_equal_the_same_runs_alone(spark, tmp_path, caplog):
         assert sheet(paths[0]) == sheet(paths[1]) if run_id < 5 else not paths[0].exists()
 
 
-def test_awkward_segment_names_survive_the_export(spark, tmp_path):
-    names = ["", " x ", 'Vidéo, "premium"', "a.b", "metric", "two\nlines"]
+def test_awkward_segment_names_survive_the_export_in_the_callers_order(spark, tmp_path):
+    names = ["metric", "", 'Vidéo, "premium"', "two\nlines", " x ", "a.b"]
     settings = replace(SETTINGS, groups=dict.fromkeys([*names, "total"], [1]), per_campaign=False)
     logs = exposures_of(spark, example.EXPOSURES), events_of(spark, example.EVENTS)
     report = report_from_logs(settings, *logs, str(tmp_path))
@@ -164,7 +166,7 @@ def test_old_stored_days_outrank_raw_files_and_only_raw_rows_are_filtered(spark,
     cheap = {OUTCOME_LOG: lambda raw: raw.where(f"revenue_eur < {100 * EURO}")}
 
     assert revenue(old_tables={OUTCOME_LOG: [old]}, keep=cheap) == 701
-    assert revenue() == 701
+    assert (revenue(), revenue(keep=cheap)) == (1201, 701)
 
 
 def test_a_rerun_replaces_the_arm_lists(spark, tmp_path):

@@ -1,5 +1,8 @@
+import logging
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     DAY,
@@ -8,14 +11,16 @@ from tests.support import (
     epoch,
     event,
     mark,
+    plan_of,
     raw_events,
     raw_exposures,
     rows_of,
     snapshot,
     write_daily_file,
 )
+from twoarm import cli
 from twoarm.frames import local_frame
-from twoarm.jobs.erasure import erase_devices
+from twoarm.jobs.erasure import UnfinishedErasure, erase_devices
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reconciliation import reconcile_outcomes
 from twoarm.jobs.upgrade import to_compact_layout, upgrade_store
@@ -23,7 +28,8 @@ from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.settings import DayRange
 from twoarm.sources.batch_tables import BatchTable, History, KeyedTable, publish, read_published
 from twoarm.sources.daily_files import RawLogs
-from twoarm.sources.filesystem import FileSystem
+from twoarm.sources.deliveries import DeliveryArchive
+from twoarm.streaming.files import FileIngest
 
 DAYS = DayRange(day(0), day(2))
 KEY_OF_DEVICE_1 = -2733230575043377727
@@ -40,13 +46,13 @@ class Ingestion:
         header = "ts,user_id,ab_test_group,campaign_id,cost_eur,event_type"
         return write_daily_file(self.files, "a", EXPOSURE_LOG, file_day, [header, *lines])
 
-    def store(self):
-        return LogStore(self.spark, str(self.root))
+    def store(self, **options):
+        return LogStore(self.spark, str(self.root), **options)
 
-    def run(self, refresh=False):
+    def run(self, refresh=False, **options):
         logs = RawLogs(self.spark, str(self.files))
-        parsed = self.store().ingest_days(logs, ["a"], DAYS, DAYS, refresh)
-        return [file.day for file in parsed]
+        parsed = self.store(**options).ingest_days(logs, ["a"], DAYS, DAYS, refresh)
+        return [file_day for (file_day,) in rows_of(parsed, "file_day")]
 
     def campaigns(self):
         return [campaign for (campaign,) in rows_of(self.store().exposures.read(), "campaign_id")]
@@ -105,13 +111,105 @@ def test_a_refresh_replaces_redelivered_days_whole_even_by_nothing(ingestion):
     assert sizes == [(day(0), 2), (day(1), 1), (day(2), 0)]
 
 
-def test_a_half_written_day_does_not_count_as_stored(ingestion, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+def stop_before_entry(patch, number):
+    """Interrupt a run after it has written the rows of that load, but not yet its ledger."""
+    write = DataFrameWriter.parquet
+
+    def stopping(writer, path):
+        if f"/ledger/load={number:09d}" in path:
+            raise KeyboardInterrupt
+        write(writer, path)
+
+    patch.setattr(DataFrameWriter, "parquet", stopping)
+
+
+def test_a_run_that_stops_between_waves_keeps_the_earlier_ones(ingestion, monkeypatch):
+    for file_day in range(3):
+        ingestion.deliver(file_day, [file_day])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_before_entry(patch, 2)
+        ingestion.run(files_per_load=1)
+    assert ingestion.campaigns() == [0]
+    assert ingestion.run() == [day(1), day(2)]
+    assert ingestion.campaigns() == [0, 1, 2]
+
+
+def test_a_quarter_of_a_million_days_resume_without_being_fetched(spark, tmp_path, monkeypatch):
+    files = spark.range(250_003).selectExpr(
+        "id AS file_id",
+        "string(id % 700) AS audience",
+        f"'{EXPOSURE_LOG}' AS log_name",
+        "date_from_unix_date(int(id DIV 700)) AS file_day",
+        "timestamp_seconds(0) AS delivered_at",
+        "'ts,user_id,ab_test_group' AS header_text",
+    )
+    line = f"'2019-01-01T10:00,{device(1)},test' AS line_text"
+    archive = DeliveryArchive(files, files.selectExpr("file_id AS line_id", "file_id", line))
+    store = LogStore(spark, str(tmp_path))
+    store.exposures.write(store.exposures.read(), archive.latest().where("version.number >= 3"))
+
+    fetched, collect = [], type(files).collect
+
+    def counting(frame):
+        fetched.append(rows := collect(frame))
+        return rows
+
+    monkeypatch.setattr(type(files), "collect", counting)
+    assert store.ingest_deliveries(archive, refresh=True).count() == 3
+    assert (store.days().count(), store.exposures.read().count()) == (250_003, 3)
+    assert max(map(len, fetched)) <= 3
+
+
+def test_many_superseded_days_are_removed_by_a_join_with_the_same_result(ingestion, monkeypatch):
+    monkeypatch.setattr("twoarm.sources.day_store.ROWS_PER_WAVE", 0)
+    for campaign, days in ((1, (0, 1)), (2, (1,))):
+        marks = [mark(1, "test", campaign=campaign, file_day=n) for n in days]
+        ingestion.store().load(EXPOSURE_LOG, raw_exposures(ingestion.spark, marks))
+    assert "LeftAnti" in plan_of(ingestion.store().exposures.read())
+    assert ingestion.campaigns() == [1, 2]
 
+
+def test_a_stream_stores_new_files_and_days_that_gain_a_part(ingestion, tmp_path):
+    def catch_up():
+        logs = RawLogs(ingestion.spark, str(ingestion.files))
+        FileIngest(logs, ingestion.store(), str(tmp_path)).catch_up(logs.arrivals())
+        return ingestion.campaigns()
+
+    parts = ingestion.deliver(0, [1]).with_name("20190102.csv.gz")
+    parts.mkdir()
+    ingestion.deliver(9, [2]).rename(parts / "first.gz")
+    assert catch_up() == [1, 2]
+    ingestion.deliver(9, [3]).rename(parts / "second.gz")
+    assert catch_up() == [1, 2, 3]
+    stored = snapshot(ingestion.root)
+    assert catch_up() == [1, 2, 3] and snapshot(ingestion.root) == stored
+
+
+def test_verdicts_are_counted_in_the_pass_that_stores_the_rows(spark, tmp_path, caplog):
+    rows = [mark(1, "test")] * 2 + [mark(1, "x"), mark("id", "test"), mark(1, "test", None)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    raw, store = raw_exposures(spark, rows), LogStore(spark, str(tmp_path))
+    with caplog.at_level(logging.INFO, "twoarm"):
+        store.load(EXPOSURE_LOG, raw.mapInArrow(counting, raw.schema))
+    assert seen.value == len(rows)
+    assert store.counts[EXPOSURE_LOG] == {"valid": 2, "bad_arm": 1, "bad_user_id": 1, "no_time": 1}
+    assert "2 valid, 1 bad_arm, 1 bad_user_id, 1 no_time" in caplog.text
+
+    for rejected in ([], [event("id", 0)]):
+        store.load(OUTCOME_LOG, raw_events(spark, rejected))
+    assert +store.counts[OUTCOME_LOG] == {"bad_user_id": 1}
+
+
+def test_a_half_written_day_does_not_count_as_stored(ingestion, monkeypatch):
     ingestion.deliver(0, [1])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(FileSystem, "rename", stop)
+        stop_before_entry(patch, 1)
         ingestion.run()
     assert list(ingestion.root.rglob("*.parquet"))
     assert ingestion.campaigns() == []
@@ -199,7 +297,7 @@ def erase_device_1(spark, root):
 
 
 def files_with_device_1(root):
-    files = (path for path in root.rglob("*.parquet") if path.is_file())
+    files = (path for path in root.rglob("*.parquet") if "ledger" not in path.parts)
     return [f for f in files if KEY_OF_DEVICE_1 in pq.ParquetFile(f).read()["user_key"].to_pylist()]
 
 
@@ -214,7 +312,7 @@ def test_erasing_leaves_no_row_in_any_file_and_other_days_alone(spark, store_to_
         (EXPOSURE_LOG, "a", day(2), 0, 0, 1, 0),
     ]
     assert not files_with_device_1(tmp_path) and not erasure.folders_to_clear
-    assert ("a", day(1)) in store_to_erase.exposures.days()
+    assert ("a", day(1)) in rows_of(store_to_erase.exposures.days(), "audience", "file_day")
     after = snapshot(tmp_path)
     assert untouched and untouched.items() <= after.items()
     assert erase_device_1(spark, tmp_path).days.where("erased_rows > 0").isEmpty()
@@ -228,11 +326,30 @@ def test_erasing_lists_rather_than_deletes_the_files_of_earlier_runs(
     folders = sorted({str(path.parent) for path in files_with_device_1(tmp_path)})
     before = snapshot(tmp_path)
 
-    assert erase_device_1(spark, tmp_path).folders_to_clear == folders
+    with pytest.raises(UnfinishedErasure) as unfinished:
+        erase_device_1(spark, tmp_path).confirmed()
+    assert unfinished.value.folders == folders
     assert before.items() <= snapshot(tmp_path).items()
     assert rows_of(store_to_erase.exposures.read(), "user_id") == [(device(2),)] * 2
 
 
+def test_erasing_reaches_filtered_days_and_fails_while_a_bucketed_copy_remains(
+    spark, tmp_path, capsys
+):
+    root, ids = tmp_path / "store", str(tmp_path / "ids")
+    store = LogStore(spark, str(root), keep={EXPOSURE_LOG: "campaign_id = 1"})
+    store.load(EXPOSURE_LOG, raw_exposures(spark, [mark(1, "test"), mark(2, "test")]))
+    store.by_user(buckets=1)
+    local_frame(spark, [[device(1)]], "user_id string").write.parquet(ids)
+
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["erase", ids, "--store", str(root)])
+    (copy,) = root.glob("by_user/*")
+    assert capsys.readouterr().out.splitlines()[-1] == str(copy)
+    assert all(copy in file.parents for file in files_with_device_1(root))
+    assert store.exposures.read().count() == store.by_user(buckets=1).exposures.count() == 1
+
+
 def test_reconciling_pairs_repeats_one_to_one_and_stores_the_rest(spark, tmp_path):
     schema = "ts int, user_id string, revenue_eur bigint, audience string, file_day date"
     held = [(5, 0), (None, 0), (7, 1), (7, 1), (7, 1), (9, 2)]
@@ -250,16 +367,16 @@ def test_reconciling_pairs_repeats_one_to_one_and_stores_the_rest(spark, tmp_pat
     assert unpaired == [("source", 1), ("stored", 7), ("stored", 7)]
 
 
-def test_a_history_is_compacted_and_read_by_week(spark, tmp_path):
-    history = History(spark, str(tmp_path), "ts bigint", fan_in=2)
-    folders = []
+def test_a_history_takes_each_batch_once_and_is_read_by_week(spark, tmp_path):
+    history = History(spark, str(tmp_path), "ts bigint")
     for number in range(6):
+        before = snapshot(tmp_path)
         for second in (number * 4 * DAY, -1):
             stored = history.append(number, local_frame(spark, [[second]], "ts bigint"))
         assert rows_of(stored) == [(number * 4 * DAY,)]
-        folders.append(len(history.batches()))
+        assert before.items() < snapshot(tmp_path).items()
 
-    assert folders == [1, 1, 2, 1, 2, 2]
+    assert spark.read.parquet(str(tmp_path)).count() == 6
     assert (history.read().count(), history.read(before=3).count()) == (6, 3)
     # Deliberately corrupted files show that they are never opened.
     for path in tmp_path.glob("*/week=0/*.parquet"):

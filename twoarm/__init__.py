@@ -1,5 +1,6 @@
 """Measure what advertising causes, from holdout tests with a test and a control arm, on Spark."""
 
+from twoarm.jobs.cache_import import import_day_caches
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files, report_from_logs
 from twoarm.jobs.runs import reports_for_runs
@@ -7,6 +8,7 @@ from twoarm.operators.assignment import assign_arms
 from twoarm.operators.cleaning import clean_events, clean_exposures, clean_outcomes
 from twoarm.operators.dedup import GapRule, collapse_repeats, drop_close_repeats
 from twoarm.operators.enrolment import drop_contaminated
+from twoarm.operators.filters import NamedFilter
 from twoarm.operators.report import lift_report
 from twoarm.operators.segments import Segments
 from twoarm.session import build_session
@@ -14,12 +16,13 @@ from twoarm.settings import DayRange, ReportSettings
 from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.exports import report_matrix, write_report
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "DayRange",
     "GapRule",
     "LogStore",
+    "NamedFilter",
     "RawLogs",
     "ReportSettings",
     "Segments",
@@ -31,6 +34,7 @@ __all__ = [
     "collapse_repeats",
     "drop_close_repeats",
     "drop_contaminated",
+    "import_day_caches",
     "lift_report",
     "report_from_files",
     "report_from_logs",

@@ -1,4 +1,4 @@
-"""The command line: ``report``, ``ingest``, ``assign``, ``upgrade``, ``erase`` and ``query``."""
+"""The command line: a command per job, and ``query`` for the ready-made queries."""
 
 import argparse
 import inspect
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twoarm import __version__
 from twoarm.frames import local_frame
-from twoarm.jobs.erasure import erase_devices
+from twoarm.jobs.cache_import import import_day_caches
+from twoarm.jobs.erasure import UnfinishedErasure, erase_devices
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files
 from twoarm.jobs.upgrade import upgrade_store
@@ -37,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(build_session(), options)
     except ValueError as problem:
         parser.error(str(problem))
+    except UnfinishedErasure as problem:
+        parser.exit(1, f"{problem}; delete them and run again\n")
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,20 +59,33 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
         alpha=options.alpha,
     )
     result = report_from_files(
-        spark, settings, options.files, options.store, options.export, options.refresh
+        spark,
+        settings,
+        options.files,
+        options.store,
+        options.export,
+        options.refresh,
+        keep=dict(options.keep),
+        detect_times=options.detect_times,
+        by_user=options.by_user,
     )
     _deliver(report_matrix(result), output=None)
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Parse the raw daily files that are not in the store yet."""
-    store = LogStore(spark, options.store, options.revenue_event)
+    store = _store(spark, options)
     outcome_days = DayRange(*(options.outcome_days or options.days))
     logs = RawLogs(spark, options.files)
     days = DayRange(*options.days)
     store.ingest_days(logs, options.audiences, days, outcome_days, options.refresh)
 
 
+def publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a customer's stored logs as two tables of the catalog, for plain SQL."""
+    _store(spark, options).publish(options.exposure_table, options.outcome_table)
+
+
 def assign(spark: SparkSession, options: argparse.Namespace) -> None:
     """Assign device ids to test or control."""
     if options.table:
@@ -88,11 +104,17 @@ def upgrade(spark: SparkSession, options: argparse.Namespace) -> None:
     upgrade_store(map(spark.read.parquet, options.tables), options.store, options.log)
 
 
+def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over caches of per-day Parquet files, in any mix of layouts, into a customer's store."""
+    _deliver(import_day_caches(spark, options.caches, options.store), options.output)
+
+
 def erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Erase devices from a customer's store, and print the superseded folders left to delete."""
+    """Erase devices from a customer's store; fail and print the folders if any remain to delete."""
     erasure = erase_devices(options.store, spark.read.parquet(options.table), options.id_column)
     _deliver(erasure.days.where("erased_rows > 0"), options.output)
     print(*erasure.folders_to_clear, sep="\n")
+    erasure.confirmed()
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,6 +125,11 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(QUERIES[options.name](spark, options.tables, **lasting), options.output)
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> LogStore:
+    keep = dict(options.keep)
+    return LogStore(spark, options.store, options.revenue_event, keep, options.detect_times)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -135,6 +162,16 @@ def _parser() -> argparse.ArgumentParser:
     upgrading.add_argument("--store", required=True, help="folder of the customer's cleaned days")
     upgrading.add_argument("--log", choices=LOG_NAMES, default=EXPOSURE_LOG)
 
+    publishing = add(publish)
+    publishing.add_argument("exposure_table", help="name for the exposure log")
+    publishing.add_argument("outcome_table", help="name for the revenue events")
+    _add_store_options(publishing)
+
+    adopting = add(adopt)
+    adopting.add_argument("caches", nargs="+", help="folders of <audience>/<log>/<day>.parquet")
+    adopting.add_argument("--store", required=True, help="folder of the customer's cleaned days")
+    adopting.add_argument("--output", help="new Parquet folder; without it, first rows are shown")
+
     erasing = add(erase)
     erasing.add_argument("table", help="Parquet table of the devices' raw ids")
     erasing.add_argument("--store", required=True, help="folder of the customer's cleaned days")
@@ -152,14 +189,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_store_options(parser: argparse.ArgumentParser) -> None:
+    filters = {"action": "append", "default": [], "nargs": 2, "metavar": ("LOG", "CONDITION")}
+    parser.add_argument("--store", required=True, help="folder for the customer's cleaned days")
+    parser.add_argument("--revenue-event", default=PURCHASE, help="the event that converts")
+    parser.add_argument("--keep", help="SQL filter on the raw rows of a log", **filters)
+    parser.add_argument("--detect-times", action="store_true", help="accept more than ISO 8601")
+
+
 def _add_file_options(parser: argparse.ArgumentParser) -> None:
+    _add_store_options(parser)
     days = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
     parser.add_argument("--files", required=True, help="root of the customer's raw daily files")
-    parser.add_argument("--store", required=True, help="folder for the customer's cleaned days")
     parser.add_argument("--audiences", required=True, nargs="+")
     parser.add_argument("--days", required=True, help="file days of the exposure log", **days)
     parser.add_argument("--outcome-days", help="file days of the outcome log, if others", **days)
-    parser.add_argument("--revenue-event", default=PURCHASE, help="the event that converts")
     parser.add_argument("--refresh", action="store_true", help="parse changed files again")
 
 
@@ -173,6 +217,7 @@ def _add_report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--deduplication", choices=REPEAT_RULES, help="rule for repeated events")
     parser.add_argument("--keep-contaminated", action="store_true", help="keep users in both arms")
     parser.add_argument("--export-user-ids", action="store_true", help="export each arm's ids")
+    parser.add_argument("--by-user", action="store_true", help="bucket the store for more reports")
     parser.add_argument("--alpha", type=float, default=DEFAULT_ALPHA, help="significance level")
 
 

@@ -1,17 +1,21 @@
 """Small DataFrame helpers, among them the size checks on what is collected or broadcast."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from itertools import chain
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from twoarm.scratch import materialize
+
 SMALL_TABLE_ROWS = 200_000
+ROWS_PER_WAVE = 10_000
 TASKS_PER_LANE = 512
 
 _CONCURRENT_JOBS = 4
@@ -68,6 +72,46 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS)
     return rows
 
 
+def in_waves(
+    frame: DataFrame, order: Sequence[str], size: int = ROWS_PER_WAVE
+) -> Iterator[list[Row]]:
+    """Fetch a list of any length, such as of files to work on, about ``size`` rows at a time.
+
+    Waves are ranges of ``order``, so rows that are equal in it come together.
+    """
+    waves = [frame.take(size + 1)]
+    if len(waves[0]) > size:
+        # Ranges come from a sample, so they aim lower, and are fixed before the first is fetched.
+        count = 5 * frame.count() // (4 * size) + 1
+        ranges = frame.repartitionByRange(count, *order)
+        numbered = materialize(ranges.selectExpr("*", "spark_partition_id() AS wave"))
+        waves = (numbered.where(f"wave = {wave}").drop("wave").collect() for wave in range(count))
+    return filter(None, waves)
+
+
+def each_row(frame: DataFrame) -> Iterator[Row]:
+    """The rows of a table without nulls in ascending order, fetched ``in_waves``."""
+    return chain.from_iterable(map(sorted, in_waves(frame, frame.columns)))
+
+
+class Tally:
+    """Aggregates that are taken on the side, by the first job that reads ``rows``.
+
+    A stage that is run again may count twice, unless it is the job's last.
+    """
+
+    def __init__(self, rows: DataFrame, **aggregates: str):
+        self._observation = Observation()
+        self._source, self._columns = rows, named(**aggregates)
+        self.rows = rows.observe(self._observation, *self._columns)
+
+    def result(self) -> dict[str, Any]:
+        """Wait for that job. If it had no output, Spark may have dropped the step, so ask again."""
+        if self._observation._jo.getRow().length():
+            return self._observation.get
+        return self._source.agg(*self._columns).first().asDict()
+
+
 def is_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
     """Whether a table has at most ``max_rows`` rows, found without reading further than that."""
     return frame.offset(max_rows).isEmpty()

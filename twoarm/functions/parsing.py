@@ -3,24 +3,57 @@
 The patterns come first because a plain cast also accepts padding, bare years and fractions.
 """
 
+from twoarm.functions.literals import literal
+
 ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 WHOLE_NUMBER = r"^[+-]?\d+(\.0+)?\z"
 
-# The grammar of a CSV field. A backslash escapes the next character anywhere. Within quotes a
-# doubled quote is one quote, and commas and line breaks are data.
-IN_QUOTES = r'[^"\\]*(?:(?:\\.|"")[^"\\]*)*'
-UNQUOTED = r'(?:[^",\\\r\n]|\\.)[^,\\\r\n]*(?:\\.[^,\\\r\n]*)*'
-ANY_FIELD = f'"{IN_QUOTES}"|{UNQUOTED}|'
+# The grammar of a CSV field, in a form that needs neither backtracking nor stack at any length. A
+# backslash escapes the next character anywhere. Within quotes a doubled quote is one quote, and
+# commas and line breaks are data.
+_OPEN_QUOTE = r'"(?:[^"\\]++|\\.|"")*+'
+_FIELD = rf'{_OPEN_QUOTE}"|(?!")(?:[^,\\]++|\\.)*+'
+_EARLIER_FIELDS = f"(?s)^(?:(?:{_FIELD}),)*+"
+
+_MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+# How the formats other than ISO 8601 write a date, and how all of them write the time of day.
+_DATES = {
+    "year_first": r"(?<year>\d{4})[/.](?<month>\d\d?)[/.](?<day>\d\d?)",
+    "month_first": r"(?<month>\d\d?)[/.-](?<day>\d\d?)[/.-](?<year>\d{4})",
+    "day_first": r"(?<day>\d\d?)[/.-](?<month>\d\d?)[/.-](?<year>\d{4})",
+    "month_name": r"(?<month>[A-Z][a-z]{2})[a-z]* (?<day>\d\d?), (?<year>\d{4})",
+}
+_CLOCK = r"(?<hour>\d\d?):(?<minute>\d\d)(:(?<second>[0-5]\d)(\.\d+)?)?( (?<half>[AP]M))?"
+TIME_FORMATS = ("iso", *_DATES)
+
+
+def is_record(text: str) -> str:
+    """Whether a text is fields and commas from start to end, with no quote or escape left open."""
+    return rf"({_is_plain(text)} OR ({text}) RLIKE r'{_EARLIER_FIELDS}(?:{_FIELD})\z')"
+
+
+def ends_in_quotes(text: str) -> str:
+    """Whether a text is well formed up to a quoted field that it does not close."""
+    return rf"""(contains({text}, '"') AND ({text}) RLIKE r'{_EARLIER_FIELDS}{_OPEN_QUOTE}\z')"""
+
+
+def ends_in_escape(text: str) -> str:
+    """Whether a text ends with a backslash that is not itself escaped."""
+    backslashes = rf"length({text}) - length(trim(TRAILING '\\' FROM {text}))"
+    return rf"(endswith({text}, '\\') AND ({backslashes}) % 2 = 1)"
 
-# The same for a record that is known to be well formed, in a form that needs no backtracking.
-_FIELD_AND_COMMA = r'(?s)("(?:[^"\\]++|\\.|"")*+"|(?:[^,\\]++|\\.)*+),'
+
+def field_count(text: str) -> str:
+    """The number of fields in a record, null if the text is none."""
+    commas = f"octet_length({text}) - octet_length(replace({text}, ','))"
+    return f"""CASE WHEN {_is_plain(text)} THEN {commas} + 1
+        WHEN {is_record(text)} THEN regexp_count({text} || ',', r'(?s)({_FIELD}),') END"""
 
 
 def split_record(record: str) -> str:
     """The fields of a well-formed record as they are written, quotes and escapes included."""
-    is_plain = rf"""NOT contains({record}, '"') AND NOT contains({record}, '\\')"""
-    fields = f"regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}')"
-    return f"if({is_plain}, split({record}, ','), {fields})"
+    fields = f"regexp_extract_all({record} || ',', r'(?s)({_FIELD}),')"
+    return f"if({_is_plain(record)}, split({record}, ','), {fields})"
 
 
 def field_value(field: str) -> str:
@@ -40,6 +73,26 @@ def parse_time(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN try_cast({full} AS timestamp_ltz) END"
 
 
+def parse_time_as(text: str, time_format: str) -> str:
+    """A time in one of the ``TIME_FORMATS``. All but ``iso`` are in UTC and lose any fraction."""
+    if time_format == "iso":
+        return parse_time(text)
+    pattern = rf"r'^{_DATES[time_format]},? {_CLOCK}\z'"
+    groups = literal("${year} ${month} ${day} ${hour} ${minute} 0${second} ${half}")
+    month = f"find_in_set(p[1], '{_MONTH_NAMES}')" if time_format == "month_name" else "int(p[1])"
+    hour = """CASE WHEN p[6] = '' THEN int(p[3])
+        WHEN int(p[3]) BETWEEN 1 AND 12 THEN int(p[3]) % 12 + if(p[6] = 'PM', 12, 0) END"""
+    parts = f"int(p[0]), {month}, int(p[2]), {hour}, int(p[4]), int(p[5])"
+    split = f"array(split(regexp_replace({text}, {pattern}, {groups}), ' '))"
+    time = f"transform({split}, p -> try_make_timestamp_ltz({parts}, 'UTC'))[0]"
+    return f"CASE WHEN {text} RLIKE {pattern} THEN {time} END"
+
+
+def parse_day(digits: str) -> str:
+    """A date written as ``YYYYMMDD``."""
+    return f"try_cast(regexp_replace({digits}, '^(....)(..)(..)', '$1-$2-$3') AS date)"
+
+
 def parse_integer(text: str) -> str:
     """A 64-bit integer, which spreadsheet-style writers may have ended in ``.0``."""
     digits = f"substring_index({text}, '.', 1)"
@@ -49,3 +102,7 @@ def parse_integer(text: str) -> str:
 def parse_flag(text: str) -> str:
     """``true`` or ``false`` in any letter case."""
     return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def _is_plain(text: str) -> str:
+    return rf"""(NOT contains({text}, '"') AND NOT contains({text}, '\\'))"""

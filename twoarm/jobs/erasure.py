@@ -6,30 +6,47 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from twoarm.frames import collect_small, in_parallel, named, sums
+from twoarm.frames import broadcast_if_small, in_parallel, named, sums
 from twoarm.functions.hashing import user_key
 from twoarm.operators.cleaning import EXPOSURE_LOG, MONEY_COLUMNS, OUTCOME_LOG
 from twoarm.operators.skew import look_up
 from twoarm.scratch import materialize
-from twoarm.sources.day_store import DayStore, outcome_stores
+from twoarm.sources.catalog_tables import refresh_tables
+from twoarm.sources.day_store import COPY, DayStore, outcome_stores
+from twoarm.sources.user_buckets import bucketed_copies
 
 logger = logging.getLogger(__name__)
 
 _DAY = ["log_name", "audience", "file_day"]
 
 
+class UnfinishedErasure(RuntimeError):
+    """Erased rows are still on disk, in ``folders`` that the library may not delete."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"erased rows remain in {len(folders)} folders, such as {folders[0]}")
+        self.folders = folders
+
+
 class Erasure(NamedTuple):
     """What ``erase_devices`` did.
 
     Attributes:
         days: Per log, audience and file day that held rows: ``erased_rows``, ``erased_users``,
-            and the ``kept_rows`` and ``kept_micros`` that the store has now.
-        folders_to_clear: Superseded folders from earlier runs that still hold erased rows.
+            and the ``kept_rows`` and ``kept_micros`` that the store has now. A day that is stored
+            for several events or filters counts for each.
+        folders_to_clear: Folders that no report reads any more, but that still hold erased rows.
     """
 
     days: DataFrame
     folders_to_clear: list[str]
 
+    def confirmed(self) -> DataFrame:
+        """``days``, if no erased row is left in any file; otherwise ``UnfinishedErasure``."""
+        if self.folders_to_clear:
+            raise UnfinishedErasure(self.folders_to_clear)
+        return self.days
+
 
 def erase_devices(root: str, devices: DataFrame, id_column: str = "user_id") -> Erasure:
     """Delete the rows of these raw ids from all exposure and outcome days stored below ``root``.
@@ -38,8 +55,8 @@ def erase_devices(root: str, devices: DataFrame, id_column: str = "user_id") ->
     Null, repeated and unknown ids change nothing.
 
     The files that held the rows are deleted if this process wrote them. The library never deletes
-    what an earlier run left, so such folders are logged and returned: the erasure is complete once
-    the caller has cleared them, which a second run confirms by returning none.
+    what an earlier run left, nor copies bucketed by user, so such folders are logged and returned:
+    the erasure is complete once the caller has cleared them, which a second run confirms.
     """
     spark = devices.sparkSession
     hashed = devices.select(*named(user_key=user_key(f"`{id_column}`")))
@@ -53,6 +70,9 @@ def erase_devices(root: str, devices: DataFrame, id_column: str = "user_id") ->
     remains = reduce(DataFrame.union, kept).groupBy(*_DAY).agg(*sums("kept_rows", "kept_micros"))
     days = reduce(DataFrame.union, erased).groupBy(*_DAY).agg(*losses).join(remains, _DAY, "full")
     to_clear = sorted(folder for of_store in folders for folder in of_store)
+    for folder, rows in bucketed_copies(spark, root).items():
+        if not look_up(rows, keys, "user_key", by="ts", how="left_semi").isEmpty():
+            to_clear.append(folder)
     for folder in to_clear:
         logger.warning("Superseded, but still holds erased rows; delete it: %s", folder)
     return Erasure(days.fillna(0), to_clear)
@@ -64,14 +84,19 @@ def _erase_from(
     """One store's erased rows by day and key, its remaining rows, and its folders to clear."""
     day = [f"'{log_name}' AS log_name", "audience", "file_day"]
     anywhere = look_up(store.read_every_load(), keys, "user_key", by="ts", how="left_semi")
-    found = materialize(anywhere.groupBy("load", "audience", "file_day", "user_key").count())
-    copies = collect_small(found.drop("user_key", "count").distinct(), "stored days")
-    held = store.days()
-    current = {copy[1:] for copy in copies if copy[1:] in held and held[copy[1:]].load == copy.load}
-    erased = store.only_current(found, current).selectExpr(*day, "user_key", "count")
-    if current:
-        remaining = look_up(store.read_days(current), keys, "user_key", by="ts", how="left_anti")
-        store.write(remaining, {key: held[key].version for key in current})
+    found = materialize(anywhere.groupBy(*COPY, "user_key").count())
+    copies = found.select(*COPY).distinct()
+    variants = store.variants() or [store]
+    touched = [materialize(own.own_days().join(copies, COPY, "left_semi")) for own in variants]
+    for variant, days in zip(variants, touched, strict=True):
+        if not days.isEmpty():
+            remaining = look_up(variant.read_days(days), keys, "user_key", by="ts", how="left_anti")
+            variant.write(remaining, days)
+    refresh_tables(store)
     left = store.discard(copies)
+
+    current = broadcast_if_small(reduce(DataFrame.union, touched).select(*COPY))
+    erased = found.join(current, COPY, "left_semi").selectExpr(*day, "user_key", "count")
+    kept = reduce(DataFrame.union, (own.read_days(own.own_days()) for own in variants))
     money = f"{MONEY_COLUMNS[log_name]} AS kept_micros"
-    return erased, store.read().selectExpr(*day, "1L AS kept_rows", money), left
+    return erased, kept.selectExpr(*day, "1L AS kept_rows", money), left

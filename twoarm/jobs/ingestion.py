@@ -1,40 +1,69 @@
 """Bring log rows into the store of cleaned days, from raw files or from parsed tables."""
 
+import hashlib
 import logging
-from collections.abc import Collection, Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Collection, Mapping
 from datetime import date
-from itertools import product
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twoarm.frames import in_parallel, local_frame, named
+from twoarm.frames import ROWS_PER_WAVE, Tally, each_row, in_parallel, in_waves, local_frame, named
+from twoarm.functions.literals import array_of
 from twoarm.operators.cleaning import (
     EXPOSURE_LOG,
+    IS_USABLE,
+    LOG_NAMES,
     MONEY_COLUMNS,
     OUTCOME_LOG,
     PURCHASE,
-    RawFilter,
     clean_exposures,
     clean_outcomes,
     from_files,
+    is_event,
+    validity_checks,
+    with_verdict,
 )
+from twoarm.operators.filters import RawFilter, apply_filter, filter_identity
 from twoarm.scratch import scratch_folder
-from twoarm.sources.daily_files import DailyFile, RawLogs, daily_path
-from twoarm.sources.day_store import DayStore
+from twoarm.sources.catalog_tables import publish_table, refresh_tables
+from twoarm.sources.daily_files import (
+    DAY,
+    FILE_KEYS,
+    FILE_SCHEMA,
+    IS_DATA,
+    RawLogs,
+    path_of,
+    typed_rows,
+)
+from twoarm.sources.day_store import IS_UPGRADED, UNFILTERED, DayStore
 from twoarm.sources.deliveries import DeliveryArchive
+from twoarm.sources.tables import SCHEMAS
+from twoarm.sources.time_formats import detect_time_formats
+from twoarm.sources.user_buckets import UserBuckets
 
 logger = logging.getLogger(__name__)
 
-DAY_KEYS = ("audience", "log_name", "file_day")
-_INVENTORY_SCHEMA = """audience string, log_name string, file_day date,
-    version struct<delivered_at: bigint, number: bigint>"""
+Source = RawLogs | DeliveryArchive
 
 
 class LogStore:
-    """The cleaned days of both logs below ``root``; outcomes are kept for one revenue event.
+    """The cleaned days of both logs below ``root``, for one revenue event and one way of loading.
+
+    Any number of these may share a root: days are kept apart by event, filter and ``detect_times``,
+    and reused by whoever loads in the same way. Upgraded days are shared, and never filtered.
+
+    Args:
+        keep: By the name of a log, the caller's filter on its raw rows before they are validated.
+            Days of a filter that has no ``filter_identity`` are reused by this object only.
+        detect_times: Find out each raw file's time format instead of expecting ISO 8601.
+        files_per_load: About how many raw files are stored in one step, which a restart keeps.
 
-    ``keep`` gives, by the name of a log, the caller's filter on its raw rows. It is applied before
-    they are validated and stored, so days that are stored already are not filtered again.
+    Attributes:
+        counts: By log, how many of the rows that this object has loaded got each verdict.
     """
 
     def __init__(
@@ -43,78 +72,82 @@ class LogStore:
         root: str,
         revenue_event: str = PURCHASE,
         keep: Mapping[str, RawFilter] | None = None,
+        detect_times: bool = False,
+        files_per_load: int = ROWS_PER_WAVE,
     ):
         self.spark = spark
+        self.root = root
         self.revenue_event = revenue_event
-        self.exposures = DayStore.of_exposures(spark, root)
-        self.outcomes = DayStore.of_outcomes(spark, root, revenue_event)
-        self._stores = {EXPOSURE_LOG: self.exposures, OUTCOME_LOG: self.outcomes}
+        self.counts = {log_name: Counter() for log_name in LOG_NAMES}
         self._keep = dict(keep or {})
-        if unknown := self._keep.keys() - self._stores.keys():
+        self._detect_times = detect_times
+        self._files_per_load = files_per_load
+        if unknown := self._keep.keys() - {*LOG_NAMES}:
             raise ValueError(f"filters are given for unknown logs: {sorted(unknown)}")
+        outcomes = DayStore.of_outcomes(spark, root, revenue_event)
+        self.exposures = DayStore.of_exposures(spark, root).as_variant(self._variant(EXPOSURE_LOG))
+        self.outcomes = outcomes.as_variant(self._variant(OUTCOME_LOG))
+        self._stores = {EXPOSURE_LOG: self.exposures, OUTCOME_LOG: self.outcomes}
 
-    def pending(self, files: Sequence[DailyFile], refresh: bool = False) -> list[DailyFile]:
-        """The files whose day is not stored yet or, with ``refresh``, is from an older delivery."""
-        stored = {name: store.days() for name, store in self._stores.items()}
-
-        def is_due(file: DailyFile) -> bool:
-            held = stored[file.log_name].get((file.audience, file.day))
-            if held is None:
-                return True
-            return refresh and (held.version is None or file.version > held.version)
+    def days(self) -> DataFrame:
+        """The ledger of both logs: each stored day's entry, with its ``log_name``."""
+        ledgers = (self._stores[log].days().withColumn("log_name", F.lit(log)) for log in LOG_NAMES)
+        return reduce(DataFrame.union, ledgers)
 
-        return [file for file in files if is_due(file)]
+    def pending(self, files: DataFrame, refresh: bool = False) -> DataFrame:
+        """The files whose day is not stored yet or, with ``refresh``, is from an older delivery."""
+        is_done = [f"file.{key} = held.{key}" for key in FILE_KEYS]
+        if refresh:
+            is_done.append(f"({IS_UPGRADED} OR held.version >= file.version)")
+        held = self.days().alias("held")
+        return files.alias("file").join(held, F.expr(" AND ".join(is_done)), "left_anti")
 
-    def ingest(
-        self, logs: RawLogs, files: Sequence[DailyFile], refresh: bool = False
-    ) -> list[DailyFile]:
-        """Parse, clean and store the ``pending`` files, and return them.
+    def ingest(self, source: Source, files: DataFrame, refresh: bool = False) -> DataFrame:
+        """Parse, clean and store the ``pending`` ones of a source's files, and return those.
 
         What is done is known from the store alone, so a stopped run is resumed by repeating it.
+        An archive's deliveries are laid out as files first.
         """
         due = self.pending(files, refresh)
-
-        def store_log(log_name: str) -> None:
-            versions = {(f.audience, f.day): f.version for f in due if f.log_name == log_name}
-            if versions:
-                cleaned = self._clean(log_name, logs.read(log_name, due))
-                self._stores[log_name].write(cleaned, versions)
-                logs.log_findings(log_name)
-
-        in_parallel(self.spark, store_log, self._stores)
-        logger.info("Parsed %d daily files and reused %d", len(due), len(files) - len(due))
+        for wave in in_waves(due, ["file_day", "audience"], self._files_per_load):
+            logs, chosen = source, local_frame(self.spark, wave, FILE_SCHEMA)
+            if isinstance(source, DeliveryArchive):
+                logs = RawLogs(self.spark, scratch_folder(self.spark, "files"))
+                source.lay_out(chosen, logs.root)
+            log_names = {file.log_name for file in wave}
+            in_parallel(self.spark, partial(self._store_files, logs, chosen), log_names)
+            logger.info("Parsed %d daily files", len(wave))
+        for store in self._stores.values():
+            refresh_tables(store)
         return due
 
     def ingest_days(
         self,
-        source: RawLogs | DeliveryArchive,
+        source: Source,
         audiences: Collection[str],
         days: Collection[date],
         outcome_days: Collection[date],
         refresh: bool = False,
-    ) -> list[DailyFile]:
+    ) -> DataFrame:
         """``ingest`` the files, or the latest deliveries, of these audiences and days.
 
         A day that has no file and is not in the store either is logged and skipped.
         """
-        wanted = {EXPOSURE_LOG: days, OUTCOME_LOG: outcome_days}
-        if isinstance(source, DeliveryArchive):
-            parsed = self.ingest_deliveries(source.within(audiences, wanted), refresh)
-        else:
-            files = [file for log in wanted for file in source.find(log, audiences, wanted[log])]
-            parsed = self.ingest(source, files, refresh)
-        for log_name, store in self._stores.items():
-            missing = set(product(audiences, wanted[log_name])) - store.days().keys()
-            for audience, day in sorted(missing):
-                logger.warning("Missing file, skipped: %s", daily_path(audience, log_name, day))
-        return parsed
-
-    def ingest_deliveries(self, archive: DeliveryArchive, refresh: bool = False) -> list[DailyFile]:
-        """``ingest`` an archive's latest deliveries, laying out as files only the pending ones."""
-        logs = RawLogs(self.spark, scratch_folder(self.spark, "files"))
-        files = archive.latest()
-        archive.lay_out(self.pending(files, refresh), logs.root)
-        return self.ingest(logs, files, refresh)
+        wanted = {EXPOSURE_LOG: days, OUTCOME_LOG: outcome_days}.items()
+        files = reduce(DataFrame.union, (source.find(log, audiences, own) for log, own in wanted))
+        asked = reduce(DataFrame.union, (self._grid(log, audiences, own) for log, own in wanted))
+        known = files.select(*FILE_KEYS).union(self.days().select(*FILE_KEYS))
+
+        def warn_of_missing_files() -> None:
+            for file in each_row(asked.join(known, FILE_KEYS, "left_anti")):
+                logger.warning("Missing file, skipped: %s", path_of(file))
+
+        steps = partial(self.ingest, source, files, refresh), warn_of_missing_files
+        return in_parallel(self.spark, lambda step: step(), steps)[0]
+
+    def ingest_deliveries(self, archive: DeliveryArchive, refresh: bool = False) -> DataFrame:
+        """``ingest`` all of an archive's latest deliveries."""
+        return self.ingest(archive, archive.latest(), refresh)
 
     def load(
         self,
@@ -124,46 +157,86 @@ class LogStore:
         days: Collection[date] | None = None,
     ) -> DataFrame:
         """Clean, store and read back some audiences and days of a parsed log, by default all."""
-        store = self._stores[log_name]
         asked = None
         if audiences is not None and days is not None:
-            asked = dict.fromkeys(product(audiences, days))
-        store.write(self._clean(log_name, from_files(parsed, audiences, days)), asked)
-        return store.read(audiences, days)
+            asked = self._grid(log_name, audiences, days)
+        self._store(log_name, from_files(parsed, audiences, days), asked, regroup=True)
+        refresh_tables(self._stores[log_name])
+        return self._stores[log_name].read(audiences, days)
+
+    def publish(self, exposure_table: str, outcome_table: str) -> None:
+        """Show both logs as tables of the session's catalog, which later writes keep current."""
+        publish_table(self.exposures, exposure_table)
+        publish_table(self.outcomes, outcome_table)
+
+    def by_user(self, buckets: int | None = None) -> UserBuckets:
+        """All stored days bucketed by user. That copy is made anew only after a change."""
+        state = _digest(*self.exposures.loads(), *self.outcomes.loads())
+        if found := UserBuckets.find(self.spark, self.root, state):
+            return found
+        logs = (store.read().where(IS_USABLE) for store in self._stores.values())
+        return UserBuckets.write(*logs, self.root, state, buckets)
 
     def inventory(self) -> DataFrame:
-        """One row per stored day: its file's ``version``, ``stored_rows`` and ``stored_micros``.
-
-        The result describes the store as it is now, even if it is evaluated after further writes.
-        """
-        days = (
-            (audience, log_name, day, held.version)
-            for log_name, store in self._stores.items()
-            for (audience, day), held in store.days().items()
-        )
+        """``days`` with the ``stored_rows`` and ``stored_micros`` that each has now."""
         exposures, outcomes = (
             store.read().selectExpr(
                 "audience", f"'{name}' AS log_name", "file_day", f"{MONEY_COLUMNS[name]} AS micros"
             )
             for name, store in self._stores.items()
         )
-        sizes = (
-            exposures.union(outcomes)
-            .groupBy(*DAY_KEYS)
-            .agg(*named(row_count="count(*)", micros="sum(micros)"))
-        )
-        return (
-            local_frame(self.spark, days, _INVENTORY_SCHEMA)
-            .join(sizes, list(DAY_KEYS), "left")
-            .selectExpr(
-                *DAY_KEYS,
-                "version",
-                "coalesce(row_count, 0) AS stored_rows",
-                "coalesce(micros, 0) AS stored_micros",
-            )
-        )
+        totals = named(stored_rows="count(*)", stored_micros="sum(micros)")
+        sizes = exposures.union(outcomes).groupBy(*FILE_KEYS).agg(*totals)
+        return self.days().join(sizes, FILE_KEYS, "left").fillna(0, sizes.columns)
 
-    def _clean(self, log_name: str, raw: DataFrame) -> DataFrame:
-        if log_name == EXPOSURE_LOG:
-            return clean_exposures(raw, self._keep.get(log_name))
-        return clean_outcomes(raw, self.revenue_event, self._keep.get(log_name))
+    def time_formats(self, log_name: str) -> DataFrame:
+        """What ``detect_times`` found for each day of a log, and what became of its file's rows."""
+        store = self._stores[log_name]
+        times = named(kept="count(*)", first_ts="min(ts)", last_ts="max(ts)", ts_sum="sum(ts)")
+        rows = named(stored_rows="coalesce(kept, 0)", rejected_rows="records - coalesce(kept, 0)")
+        days = store.own_days().join(store.read().groupBy(*DAY).agg(*times), DAY, "left")
+        return days.select(*DAY, "time_format", "ambiguous", *rows, "first_ts", "last_ts", "ts_sum")
+
+    def _store_files(self, logs: RawLogs, files: DataFrame, log_name: str) -> None:
+        records, formats = logs.records(log_name, files).where(IS_DATA), None
+        days = files.where(F.col("log_name") == log_name)
+        if self._detect_times:
+            formats = detect_time_formats(records)
+            days = days.join(formats, DAY, "left").fillna({"ambiguous": False, "records": 0})
+        self._store(log_name, typed_rows(records, log_name, formats), days, regroup=False)
+
+    def _store(self, log_name: str, raw: DataFrame, days: DataFrame | None, regroup: bool) -> None:
+        """Filter, validate and write raw rows, counting the verdicts in that same pass."""
+        wanted = apply_filter(raw, self._keep.get(log_name))
+        clean = clean_exposures
+        if log_name == OUTCOME_LOG:
+            wanted = wanted.where(is_event(self.revenue_event))
+            clean = partial(clean_outcomes, revenue_event=self.revenue_event)
+        verdicts = ("valid", *validity_checks(log_name))
+        counters = {verdict: f"count_if(verdict = '{verdict}')" for verdict in verdicts}
+        tally = Tally(with_verdict(wanted, log_name), **counters)
+        self._stores[log_name].write(clean(tally.rows), days, regroup)
+        counts = tally.result()
+        self.counts[log_name].update(counts)
+        summary = ", ".join(f"{count} {verdict}" for verdict, count in counts.items())
+        level = logging.INFO if counts["valid"] else logging.WARNING
+        logger.log(level, "Loaded %s rows: %s", log_name, summary)
+
+    def _variant(self, log_name: str) -> str:
+        """Name all that decides which of a log's raw rows are stored, apart from the event."""
+        choices = ["detected times"] if self._detect_times else []
+        if (keep := self._keep.get(log_name)) is not None:
+            identity = filter_identity(keep, local_frame(self.spark, [], SCHEMAS[log_name]))
+            if identity is None:
+                logger.warning("Name the filter on %s, so that its days can be reused", log_name)
+            choices.append(identity or uuid.uuid4().hex)
+        return _digest(*choices) if choices else UNFILTERED
+
+    def _grid(self, log_name: str, audiences: Collection[str], days: Collection[date]) -> DataFrame:
+        names = local_frame(self.spark, ([name] for name in set(audiences)), "audience string")
+        each_day = f"explode({array_of(set(days), 'date')}) AS file_day"
+        return names.selectExpr("*", f"'{log_name}' AS log_name", each_day)
+
+
+def _digest(*texts: str) -> str:
+    return hashlib.sha256(repr(texts).encode()).hexdigest()[:24]

@@ -1,6 +1,7 @@
 """One whole report, from raw files, cleaned logs or stored days."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from twoarm.frames import broadcast_if_small, in_parallel
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.upgrade import adopt_days, combine_layouts
-from twoarm.operators.cleaning import OUTCOME_LOG, RawFilter, from_files, revenue_events
+from twoarm.operators.cleaning import IS_USABLE, OUTCOME_LOG, from_files, revenue_events
 from twoarm.operators.dedup import REPEAT_RULES
+from twoarm.operators.filters import RawFilter
+from twoarm.operators.prefilter import of_likely_marked
 from twoarm.operators.report import lift_report
 from twoarm.operators.segments import Segments
 from twoarm.operators.skew import HotKeys
@@ -18,9 +21,7 @@ from twoarm.settings import ReportSettings
 from twoarm.sources.daily_files import RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.exports import report_file_name, write_arm_lists, write_report
-
-# Upgraded days keep even the rows that no report can use.
-_IS_USABLE = "ts IS NOT NULL AND user_key IS NOT NULL"
+from twoarm.sources.user_buckets import UserBuckets
 
 
 def report_from_files(
@@ -32,6 +33,8 @@ def report_from_files(
     refresh: bool = False,
     keep: Mapping[str, RawFilter] | None = None,
     old_tables: Mapping[str, Iterable[DataFrame]] | None = None,
+    detect_times: bool = False,
+    by_user: bool = False,
 ) -> DataFrame:
     """Run the whole measurement on one customer's raw daily files and return the report.
 
@@ -44,6 +47,9 @@ def report_from_files(
         keep: The caller's filters on raw rows, by the name of the log; see ``LogStore``.
         old_tables: Days stored in earlier layouts, by the name of the log. Those that the report
             needs are upgraded into the store, where they take the place of any raw file.
+        detect_times: Find out each raw file's time format instead of expecting ISO 8601.
+        by_user: Report from a copy of the store that is bucketed by user, which pays from the
+            second report on the same stored days on.
     """
     audiences = settings.audiences
 
@@ -55,11 +61,15 @@ def report_from_files(
         adopt_days([from_files(rows, audiences, days)], store_root, log_name)
 
     in_parallel(spark, adopt, old_tables or {})
-    store = LogStore(spark, store_root, settings.revenue_event, keep)
+    store = LogStore(spark, store_root, settings.revenue_event, keep, detect_times)
     source = files if isinstance(files, DeliveryArchive) else RawLogs(spark, files)
     store.ingest_days(source, audiences, settings.days, settings.outcome_days, refresh)
-    exposures = store.exposures.read(audiences, settings.days).where(_IS_USABLE)
-    outcomes = store.outcomes.read(audiences, settings.outcome_days).where(_IS_USABLE)
+    if settings.export_user_ids:
+        write_arm_lists(store.exposures.read(audiences, settings.days), f"{export_folder}/user_ids")
+    if by_user:
+        return report_from_buckets(settings, store.by_user(), export_folder)
+    exposures = store.exposures.read(audiences, settings.days).where(IS_USABLE)
+    outcomes = store.outcomes.read(audiences, settings.outcome_days).where(IS_USABLE)
     return _measure_and_export(settings, exposures, outcomes, export_folder)
 
 
@@ -67,41 +77,60 @@ def report_from_logs(
     settings: ReportSettings, exposures: DataFrame, events: DataFrame, export_folder: str
 ) -> DataFrame:
     """Run one report on the cleaned logs of all audiences, days and app events."""
-    chosen_events = from_files(events, settings.audiences, settings.outcome_days)
-    return _measure_and_export(
-        settings,
-        from_files(exposures, settings.audiences, settings.days),
-        revenue_events(chosen_events, settings.revenue_event),
-        export_folder,
-    )
+    exposures = from_files(exposures, settings.audiences, settings.days)
+    events = from_files(events, settings.audiences, settings.outcome_days)
+    if settings.export_user_ids:
+        write_arm_lists(exposures, f"{export_folder}/user_ids")
+    outcomes = revenue_events(events, settings.revenue_event)
+    return _measure_and_export(settings, exposures, outcomes, export_folder)
+
+
+def report_from_buckets(
+    settings: ReportSettings, buckets: UserBuckets, export_folder: str
+) -> DataFrame:
+    """Run one report on logs that are bucketed by user, for the revenue event that they hold.
+
+    Neither log is shuffled, except for the outcomes if repeats are to be removed.
+    """
+    exposures = from_files(buckets.exposures, settings.audiences, settings.days)
+    outcomes = from_files(buckets.outcomes, settings.audiences, settings.outcome_days)
+    return _measure_and_export(settings, exposures, outcomes, export_folder, buckets.hot)
 
 
 def report_from_stored_days(stored: Iterable[DataFrame], outcomes: DataFrame) -> DataFrame:
     """Report on stored exposure tables of any layouts, with the outcomes of their audiences."""
-    exposures = combine_layouts(stored).where(_IS_USABLE)
+    exposures = combine_layouts(stored).where(IS_USABLE)
     present = broadcast_if_small(materialize(exposures.selectExpr("audience").distinct()))
     theirs = outcomes.join(present, "audience", "left_semi")
     return lift_report(exposures, theirs, hot=HotKeys.find(outcomes, "user_key"))
 
 
 def _measure_and_export(
-    settings: ReportSettings, exposures: DataFrame, outcomes: DataFrame, export_folder: str
+    settings: ReportSettings,
+    exposures: DataFrame,
+    outcomes: DataFrame,
+    export_folder: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    hot = HotKeys.find(outcomes, "user_key")
+    if hot is None:
+        hot = HotKeys.find(outcomes, "user_key")
+        outcomes = of_likely_marked(outcomes, exposures)
     if settings.deduplication:
         outcomes = REPEAT_RULES[settings.deduplication](outcomes)
+        if hot.is_stored:
+            outcomes = replace(hot, is_stored=False).scatter(outcomes)
+    segments = Segments.of(exposures.sparkSession, settings.groups, settings.per_campaign)
     report = lift_report(
         exposures,
         outcomes,
-        Segments.of(exposures.sparkSession, settings.groups, settings.per_campaign),
+        segments,
         use_converters=settings.use_converters,
         remove_contaminated=settings.remove_contaminated,
         alpha=settings.alpha,
         hot=hot,
+        prefilter=False,
         unmeasured_root=f"{export_folder}/unmeasured_segments",
     )
-    report = materialize(report)
+    report = materialize(segments.with_places(report))
     write_report(report, f"{export_folder}/{report_file_name(settings.customer, settings.days)}")
-    if settings.export_user_ids:
-        write_arm_lists(exposures, f"{export_folder}/user_ids")
-    return report
+    return report.drop("group_place")

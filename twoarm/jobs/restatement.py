@@ -1,24 +1,23 @@
 """Check figures that were reported from first deliveries against the files as they are now."""
 
-from collections.abc import Mapping
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from twoarm.frames import local_frame, named
+from twoarm.frames import in_parallel, local_frame, named
 from twoarm.functions.literals import array_of
-from twoarm.operators.cleaning import LOG_NAMES, clean_exposures, clean_outcomes
+from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, clean_exposures, clean_outcomes
 from twoarm.operators.metrics import METRICS
 from twoarm.operators.report import lift_report
 from twoarm.scratch import materialize, scratch_folder
-from twoarm.sources.daily_files import RawLogs
+from twoarm.sources.daily_files import FILE_KEYS, RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.exports import metric_rows
 
 _SIDES = ("reported", "restated")
-# The sides that a delivery can count for.
-_USES = (_SIDES, _SIDES[:1], _SIDES[1:])
+# The sides that a delivery counts for, by whether it is its day's only, first or last one.
+_USES = {"only": _SIDES, "first": _SIDES[:1], "last": _SIDES[1:]}
 
 
 def restatement(archive: DeliveryArchive, revenue_event: str) -> DataFrame:
@@ -26,11 +25,7 @@ def restatement(archive: DeliveryArchive, revenue_event: str) -> DataFrame:
 
     There is always one row per metric, with ``reported``, ``restated`` and their ``difference``.
     """
-    spark = archive.files.sparkSession
-    readers = {sides: RawLogs(spark, scratch_folder(spark, "files")) for sides in _USES}
-    reports = lift_report(*_both_sides(archive, readers, revenue_event), scope=["side"])
-    for logs, log_name in product(readers.values(), LOG_NAMES):
-        logs.log_findings(log_name)
+    reports = lift_report(*_both_sides(archive, revenue_event), scope=["side"], prefilter=False)
     figures = metric_rows(reports, keys=["side"])
     names = local_frame(figures.sparkSession, ([metric] for metric in METRICS), "metric string")
     sides = {side: f"max(metric_value) FILTER (WHERE side = '{side}')" for side in _SIDES}
@@ -42,22 +37,26 @@ def restatement(archive: DeliveryArchive, revenue_event: str) -> DataFrame:
     )
 
 
-def _both_sides(
-    archive: DeliveryArchive, readers: Mapping[tuple[str, ...], RawLogs], revenue_event: str
-) -> tuple[DataFrame, DataFrame]:
+def _both_sides(archive: DeliveryArchive, revenue_event: str) -> tuple[DataFrame, DataFrame]:
     """Exposures and outcomes by ``side``. A file delivered only once is parsed once for both."""
-    earliest, latest = set(archive.earliest()), set(archive.latest())
-    files_by_sides = dict(
-        zip(_USES, (earliest & latest, earliest - latest, latest - earliest), strict=True)
-    )
-    archive.lay_out_apart({readers[sides].root: files for sides, files in files_by_sides.items()})
-    exposures, outcomes = [], []
-    for sides in files_by_sides:
-        logs, files = readers[sides], list(files_by_sides[sides])
-        side = f"explode({array_of(sides, 'string')}) AS side"
-        raw_exposures, raw_events = (logs.read(log_name, files) for log_name in LOG_NAMES)
-        exposures.append(clean_exposures(raw_exposures).selectExpr("*", side))
-        revenue = clean_outcomes(raw_events, revenue_event)
-        outcomes.append(revenue.selectExpr("user_key", "ts", "revenue_micros", side))
+    spark = archive.files.sparkSession
+    first = archive.earliest().withColumnRenamed("version", "first")
+    uses = "if(first = version, map('only', first), map('first', first, 'last', version))"
+    both = first.join(archive.latest(), FILE_KEYS)
+    files = materialize(both.selectExpr(*FILE_KEYS, f"explode({uses}) AS (folder, version)"))
+    root = scratch_folder(spark, "files")
+    archive.lay_out(files, root)
+
+    def cleaned(source: tuple[str, str]) -> DataFrame:
+        log_name, use = source
+        raw = RawLogs(spark, f"{root}/{use}").read(log_name, files.where(f"folder = '{use}'"))
+        side = f"explode({array_of(_USES[use], 'string')}) AS side"
+        if log_name == EXPOSURE_LOG:
+            return clean_exposures(raw).selectExpr("*", side)
+        revenue = clean_outcomes(raw, revenue_event)
+        return revenue.selectExpr("user_key", "ts", "revenue_micros", side)
+
+    parts = in_parallel(spark, cleaned, product(LOG_NAMES, _USES))
+    exposures, outcomes = parts[: len(_USES)], parts[len(_USES) :]
     # The report samples its outcomes before it joins them, and parsing is the costly part.
     return reduce(DataFrame.union, exposures), materialize(reduce(DataFrame.union, outcomes))

@@ -4,15 +4,17 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from twoarm.frames import broadcast_if_small, collect_small, local_frame, named
+from twoarm.frames import broadcast_if_small, collect_small, local_frame
 from twoarm.functions.literals import Value, is_in, literal, lookup
-from twoarm.operators.cleaning import IS_MARK, IS_SPEND, from_files
+from twoarm.operators.cleaning import from_files
 from twoarm.operators.dedup import REPEAT_RULES
+from twoarm.operators.enrolment import condense
+from twoarm.operators.prefilter import of_likely_marked
 from twoarm.operators.report import lift_report
 from twoarm.operators.segments import GROUP_SCHEMA, Segments, group_entries
 from twoarm.operators.skew import HotKeys
@@ -52,35 +54,33 @@ def reports_for_runs(
         return lookup("run_id", {run_id: option(run) for run_id, run in runs.items()})
 
     wanted = events.where(is_in("partner_event", {run.revenue_event for run in runs.values()}))
+    wanted = of_likely_marked(wanted, exposures)
     selections = _Selections(exposures.sparkSession, runs, lambda run: run.outcome_days)
     revenue = materialize(selections.label(wanted).select("selection", "partner_event", *_OUTCOME))
     is_own_event = f"partner_event = {by_run(lambda run: run.revenue_event)}"
     groups = _groups(exposures.sparkSession, runs, campaign_groups)
+    segments = Segments(groups, by_run(lambda run: run.per_campaign))
     reports = lift_report(
         exposures_of_runs(exposures, runs),
         _without_repeats(selections.copy_to_runs(revenue).where(is_own_event), runs),
-        Segments(groups, by_run(lambda run: run.per_campaign)),
+        segments,
         use_converters=by_run(lambda run: run.use_converters),
         remove_contaminated=by_run(lambda run: run.remove_contaminated),
         alpha=by_run(lambda run: run.alpha),
         scope=["run_id"],
         hot=HotKeys.find(revenue, "user_key"),
+        prefilter=False,
         unmeasured_root=f"{export_folder}/unmeasured_segments",
     )
-    reports = materialize(reports)
+    reports = materialize(segments.with_places(reports, ["run_id"]))
     _export(runs, reports, exposures, export_folder)
-    return reports
+    return reports.drop("group_place")
 
 
 def exposures_of_runs(exposures: DataFrame, runs: Runs) -> DataFrame:
     """Each run's first marks and spend per user and campaign, reduced before they are copied."""
     selections = _Selections(exposures.sparkSession, runs, lambda run: run.days)
-    kind = named(event_type=f"if({IS_MARK} OR {IS_SPEND}, event_type, NULL)")
-    return selections.copy_to_runs(
-        selections.label(exposures)
-        .groupBy("selection", "user_key", "campaign_id", "is_test", *kind)
-        .agg(*named(ts="min(ts)", cost_micros=f"sum(cost_micros) FILTER (WHERE {IS_SPEND})"))
-    )
+    return selections.copy_to_runs(condense(selections.label(exposures), "selection", "user_key"))
 
 
 class _Selections:
@@ -143,14 +143,15 @@ def _groups(spark: SparkSession, runs: Runs, campaign_groups: DataFrame | None)
     entries, tables = [], []
     for run_id, run in runs.items():
         if isinstance(run.groups, DataFrame):
-            tables.append(run.groups.selectExpr(literal(run_id), "group_name", "campaign_id"))
+            tables.append(run.groups.drop("run_id").selectExpr("*", f"{literal(run_id)} run_id"))
         else:
             entries += [(run_id, *entry) for entry in group_entries(run.groups)]
     listed = local_frame(spark, entries, f"run_id bigint, {GROUP_SCHEMA}")
-    own = reduce(DataFrame.union, tables, listed)
+    add = partial(DataFrame.unionByName, allowMissingColumns=True)
+    own = reduce(add, tables, listed).select(listed.columns)
     if campaign_groups is None:
         return own
-    names = own.select("run_id", "group_name")
+    names = own.drop("campaign_id")
     return materialize(own.unionByName(names.join(campaign_groups, "group_name")))
 
 

@@ -9,21 +9,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, in_parallel, local_frame
+from twoarm.frames import broadcast_if_small, each_row, in_parallel, local_frame
 from twoarm.functions.hashing import user_key
 from twoarm.functions.literals import literal
 from twoarm.functions.parsing import parse_time
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, OUTCOME_SCHEMA, PURCHASE
-from twoarm.sources.daily_files import Version
-from twoarm.sources.day_store import Day, DayStore, outcome_stores
-
-# The version of an upgraded day. No delivery of a raw file is later, so none replaces it.
-UPGRADED = Version(2**63 - 1, 0)
+from twoarm.scratch import materialize
+from twoarm.sources.catalog_tables import refresh_tables
+from twoarm.sources.daily_files import DAY
+from twoarm.sources.day_store import UPGRADED, DayStore, outcome_stores
 
 _NUMBER = dict.fromkeys(("int", "bigint", "double"), "try_cast({} AS bigint)".format)
 _TIME = {
     "string": lambda text: f"unix_seconds({parse_time(text)})",
     "timestamp": "unix_seconds({})".format,
+    "timestamp_ntz": lambda local: f"unix_seconds({parse_time(f'string({local})')})",
     **_NUMBER,
 }
 _ARM = {"string": "{} <=> 'test'".format, "boolean": str}
@@ -90,7 +90,7 @@ def upgrade_store(
     adopt_days([rows], root, log_name)
     if log_name == EXPOSURE_LOG:
         return DayStore.of_exposures(rows.sparkSession, root).read().select(*rows.columns)
-    return _all_outcomes(rows.sparkSession, root).select(*rows.columns)
+    return all_outcomes(rows.sparkSession, root).select(*rows.columns)
 
 
 def adopt_days(tables: Iterable[DataFrame], root: str, log_name: str = EXPOSURE_LOG) -> None:
@@ -100,28 +100,32 @@ def adopt_days(tables: Iterable[DataFrame], root: str, log_name: str = EXPOSURE_
     upgraded before is left as it is, so that what has since been erased from it stays erased.
     """
     rows = combine_layouts(tables, log_name)
-    spark = rows.sparkSession
-    event = "revenue_event" if log_name == OUTCOME_LOG else "''"
-    days_by_event: dict[str, list[Day]] = {}
-    for row in collect_small(rows.selectExpr(event, *_FILE_COLUMNS).distinct(), "stored days"):
-        days_by_event.setdefault(row[0], []).append(row[1:])
-
-    def adopt(name: str) -> None:
-        if log_name == OUTCOME_LOG:
-            store = DayStore.of_outcomes(spark, root, name)
-        else:
-            store = DayStore.of_exposures(spark, root)
-        done = {day for day, stored in store.days().items() if stored.version == UPGRADED}
-        if due := set(days_by_event[name]) - done:
-            # The days passed the size check when they were collected.
-            wanted = F.broadcast(local_frame(spark, due, "audience string, file_day date"))
-            own = rows.where(f"{event} = {literal(name)}").drop("revenue_event")
-            store.write(own.join(wanted, wanted.columns, "left_semi"), dict.fromkeys(due, UPGRADED))
-
-    in_parallel(spark, adopt, days_by_event)
-
-
-def _all_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    if log_name == EXPOSURE_LOG:
+        rows = rows.withColumn("revenue_event", F.lit(""))
+    days = materialize(rows.select("revenue_event", *DAY).distinct())
+
+    def adopt(event: str) -> None:
+        store = upgraded_days(rows.sparkSession, root, log_name, event)
+        of_event = F.col("revenue_event") == event
+        due = days.where(of_event).join(store.days(), DAY, "left_anti").select(*DAY)
+        if not due.isEmpty():
+            own = rows.where(of_event).drop("revenue_event")
+            store.write(own.join(broadcast_if_small(due), DAY, "left_semi"), due)
+        refresh_tables(store)
+
+    events = each_row(days.select("revenue_event").distinct())
+    in_parallel(rows.sparkSession, adopt, (event for (event,) in events))
+
+
+def upgraded_days(spark: SparkSession, root: str, log_name: str, event: str | None) -> DayStore:
+    """Where a customer's store keeps the upgraded days of one log and, for outcomes, one event."""
+    if log_name == EXPOSURE_LOG:
+        return DayStore.of_exposures(spark, root).as_variant(UPGRADED)
+    return DayStore.of_outcomes(spark, root, event).as_variant(UPGRADED)
+
+
+def all_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The unfiltered outcome days of every stored ``revenue_event``."""
     stored = (
         store.read().withColumn("revenue_event", F.lit(event))
         for event, store in outcome_stores(spark, root).items()

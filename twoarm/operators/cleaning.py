@@ -4,13 +4,14 @@ Text is matched exactly: nothing is trimmed or case-folded, and length is the on
 Cleaned times are epoch seconds and money is in micros, millionths of the currency unit.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from twoarm.functions.hashing import user_key
 from twoarm.functions.literals import is_in, literal
+from twoarm.operators.filters import RawFilter, apply_filter
 
 # The names under which the two logs are delivered, and the length of an advertising id (a UUID).
 EXPOSURE_LOG = "marks_and_spend"
@@ -32,8 +33,8 @@ IS_MARK = "event_type = 'mark'"
 IS_TOUCH = "event_type = 'buying_conversion'"
 IS_SPEND = f"({IS_TOUCH} AND is_test)"
 ARM_NAME = "if(is_test, 'test', 'control')"
-
-RawFilter = Column | str | Callable[[DataFrame], DataFrame]
+# Upgraded days keep even the rows that no report can use.
+IS_USABLE = "ts IS NOT NULL AND user_key IS NOT NULL"
 
 
 def validity_checks(log_name: str, id_length: int = USER_ID_LENGTH) -> dict[str, str]:
@@ -122,11 +123,7 @@ def clean_outcomes(
 
 
 def _valid_rows(raw: DataFrame, log_name: str, keep: RawFilter | None, id_length: int) -> DataFrame:
-    if isinstance(keep, Column | str):
-        raw = raw.where(keep)
-    elif keep is not None:
-        raw = raw.transform(keep)
-    return raw.where(is_valid(log_name, id_length))
+    return apply_filter(raw, keep).where(is_valid(log_name, id_length))
 
 
 def _shared_columns() -> list[str]:

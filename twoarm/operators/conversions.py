@@ -12,6 +12,7 @@ from twoarm.frames import named
 from twoarm.functions.literals import Value, literal
 from twoarm.functions.times import DAY
 from twoarm.operators.enrolment import enrolled_users, users_with_spend
+from twoarm.operators.prefilter import of_likely_marked
 from twoarm.operators.skew import HotKeys, join_to_users
 
 AFTER_MARK = "ts > mark_ts"
@@ -86,9 +87,10 @@ def with_conversion_variants(
 def user_outcomes(exposures: DataFrame, outcomes: DataFrame, user: str = "user_key") -> DataFrame:
     """The table behind the report: arm, first mark, spend and conversions of each enrolled user."""
     enrolled = users_with_spend(exposures, user).where("mark_ts IS NOT NULL")
-    return with_conversions(enrolled, outcomes, user)
+    return with_conversions(enrolled, of_likely_marked(outcomes, exposures, user), user)
 
 
 def conversion_rows(exposures: DataFrame, outcomes: DataFrame, user: str = "user_key") -> DataFrame:
     """The outcomes that the report counts, each with its user's ``is_test`` and ``mark_ts``."""
-    return join_to_users(outcomes, enrolled_users(exposures, user), user).where(AFTER_MARK)
+    likely = of_likely_marked(outcomes, exposures, user)
+    return join_to_users(likely, enrolled_users(exposures, user), user).where(AFTER_MARK)

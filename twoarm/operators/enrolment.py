@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import named
 from twoarm.operators.cleaning import IS_MARK, IS_SPEND, IS_TOUCH
+from twoarm.operators.prefilter import of_likely_marked
 from twoarm.operators.skew import join_to_users
 
 # A summary of exposure rows, and how two summaries of the same user combine.
@@ -42,6 +43,13 @@ def with_standing(summaries: DataFrame) -> DataFrame:
     return summaries.select("*", *standing)
 
 
+def condense(exposures: DataFrame, *keys: str) -> DataFrame:
+    """Exposure rows that give the same reports: per key, campaign and arm, a mark and the spend."""
+    kind = named(event_type=f"if({IS_MARK} OR {IS_SPEND}, event_type, NULL)")
+    figures = named(ts="min(ts)", cost_micros=f"sum(cost_micros) FILTER (WHERE {IS_SPEND})")
+    return exposures.groupBy(*keys, "campaign_id", "is_test", *kind).agg(*figures)
+
+
 def roster(
     exposures: DataFrame, user: str = "user_key", scope: Sequence[str] = (), **extra: str
 ) -> DataFrame:
@@ -104,4 +112,5 @@ def drop_contaminated(exposures: DataFrame, user: str = "user_key") -> DataFrame
 def of_marked_users(outcomes: DataFrame, exposures: DataFrame, user: str = "user_key") -> DataFrame:
     """Keep the outcomes of users with a mark in either arm, at any time."""
     marked = exposures.where(IS_MARK).selectExpr(user).distinct()
-    return join_to_users(outcomes, marked, user, "left_semi").selectExpr(*outcomes.columns)
+    likely = of_likely_marked(outcomes, exposures, user)
+    return join_to_users(likely, marked, user, "left_semi").selectExpr(*outcomes.columns)

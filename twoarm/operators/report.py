@@ -6,15 +6,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, local_frame, named
+from twoarm.frames import Tally, collect_small, local_frame, named
 from twoarm.operators.metrics import DEFAULT_ALPHA, HAS_BOTH_ARMS, lift_metrics
-from twoarm.operators.segments import Segments, segment_totals
+from twoarm.operators.prefilter import of_likely_marked
+from twoarm.operators.segments import SEGMENT_KINDS, Segments, segment_totals
 from twoarm.operators.skew import HotKeys
 from twoarm.scratch import materialize, scratch_folder
 from twoarm.sources.batch_tables import WHOLE, BatchFolders
 
 logger = logging.getLogger(__name__)
 
+# What each segment adds to the figures of its family of tests.
+_FAMILY_FIGURES = {
+    "hypotheses": "1",
+    "lacking": f"int(segment IS NOT NULL AND NOT {HAS_BOTH_ARMS})",
+    "seen_users": "seen_users",
+    "removed_users": "removed_users",
+}
+
 
 def lift_report(
     exposures: DataFrame,
@@ -26,6 +35,7 @@ def lift_report(
     alpha: float | str = DEFAULT_ALPHA,
     scope: Sequence[str] = (),
     hot: HotKeys | None = None,
+    prefilter: bool | None = None,
     unmeasured_root: str | None = None,
 ) -> DataFrame:
     """Measure the lift from cleaned exposures and revenue events.
@@ -46,11 +56,14 @@ def lift_report(
         scope: Columns of both logs that separate independent reports. The options above may
             then be SQL expressions over them, to differ from report to report.
         hot: The flooding users of ``outcomes``, if already known.
+        prefilter: Whether a Bloom filter drops unmarked users' outcomes before they are shuffled,
+            by default if there are many outcomes. It changes no figure.
         unmeasured_root: Where to list the segments that lack an arm, by default a scratch folder.
     """
-    totals = materialize(
-        segment_totals(exposures, outcomes, segments or Segments(), remove_contaminated, scope, hot)
-    )
+    hot = hot or HotKeys.find(outcomes, "user_key")
+    likely = of_likely_marked(outcomes, exposures, wanted=prefilter)
+    segments = segments or Segments()
+    totals = segment_totals(exposures, likely, segments, remove_contaminated, scope, hot)
     rows = _reportable_segments(totals, scope, unmeasured_root)
     keys = [*scope, "segment_kind", "segment", "campaign_id", "hypotheses"]
     return lift_metrics(rows, keys, use_converters=use_converters, alpha=alpha)
@@ -67,29 +80,39 @@ def _reportable_segments(
 ) -> DataFrame:
     """The segments of every scope whose total has both arms, with the size of their family."""
     family = [*scope, "segment_kind"]
-    summary = totals.groupBy(*family).agg(
-        *named(
-            hypotheses="count(*)",
-            lacking=f"count(segment) FILTER (WHERE NOT {HAS_BOTH_ARMS})",
-            seen_users="sum(seen_users)",
-            removed_users="sum(removed_users)",
-        )
-    )
-    families = collect_small(summary, "families of tests")
+    totals, families = _computed_with_families(totals, scope)
     whole_tests = [row for row in families if row.segment_kind == "total"]
     _log_totals(whole_tests, scope)
 
     with_both_arms = {row[: len(scope)] for row in whole_tests if not row.lacking}
     reported = [row for row in families if row[: len(scope)] in with_both_arms]
     # Collecting the families has shown that they are few enough to broadcast.
-    sizes = F.broadcast(local_frame(totals.sparkSession, reported, summary.schema.toDDL()))
-    rows = totals.where("segment IS NOT NULL").join(sizes.select(*family, "hypotheses"), family)
+    schema = f"{totals.select(*family).schema.toNullable().toDDL()}, hypotheses bigint"
+    sizes = local_frame(totals.sparkSession, (row[: len(family) + 1] for row in reported), schema)
+    rows = totals.where("segment IS NOT NULL").join(F.broadcast(sizes), family)
     if lacking := sum(row.lacking for row in reported):
         unmeasured = rows.where(f"NOT {HAS_BOTH_ARMS}").select(*family, "segment")
         _warn_of_lacking_arms(unmeasured, lacking, unmeasured_root)
     return rows
 
 
+def _computed_with_families(totals: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, list[Row]]:
+    """Materialize the totals. The three families of a lone report are counted in that same pass."""
+    if scope:
+        totals = materialize(totals)
+        figures = named(**{name: f"sum({share})" for name, share in _FAMILY_FIGURES.items()})
+        summary = totals.groupBy(*scope, "segment_kind").agg(*figures)
+        return totals, collect_small(summary, "families of tests")
+
+    def family(kind: str) -> str:
+        is_own = f"int(segment_kind = '{kind}')"
+        figures = (f"sum({is_own} * {share}) AS {name}" for name, share in _FAMILY_FIGURES.items())
+        return f"struct('{kind}' AS segment_kind, {', '.join(figures)})"
+
+    tally = Tally(totals, **{f"of_{kind}": family(kind) for kind in SEGMENT_KINDS})
+    return materialize(tally.rows), [row for row in tally.result().values() if row.hypotheses]
+
+
 def _log_totals(totals: Sequence[Row], scope: Sequence[str]) -> None:
     if not totals:
         logger.warning("The test or the control arm is empty: no report")

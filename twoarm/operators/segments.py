@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twoarm.frames import is_small, local_frame, named
+from twoarm.frames import broadcast_if_small, is_small, local_frame, named
 from twoarm.functions.money import total_micros
 from twoarm.operators.cleaning import IS_MARK
 from twoarm.operators.conversions import with_conversions
@@ -27,7 +27,7 @@ from twoarm.operators.enrolment import (
 from twoarm.operators.metrics import arm_totals, sums_per_arm
 from twoarm.operators.skew import HotKeys
 
-GROUP_SCHEMA = "group_name string, campaign_id bigint"
+GROUP_SCHEMA = "group_name string, campaign_id bigint, group_place int"
 SEGMENT_KINDS = ("total", "group", "campaign")
 
 _SEGMENT_KEYS = ("segment_kind", "group_name", "campaign_id")
@@ -35,9 +35,10 @@ _SEGMENT_NAME = """CASE segment_kind WHEN 'total' THEN 'total' WHEN 'group' THEN
                                      ELSE concat('c_', campaign_id) END"""
 
 
-def group_entries(groups: Mapping[str, Sequence[int]]) -> list[tuple[str, int | None]]:
-    """List (group name, campaign id) pairs; an empty group has one entry without an id."""
-    return [(name, id_) for name, ids in groups.items() for id_ in list(ids) or [None]]
+def group_entries(groups: Mapping[str, Sequence[int]]) -> list[tuple[str, int | None, int]]:
+    """List rows of ``GROUP_SCHEMA``; an empty group has one entry without an id."""
+    placed = enumerate(groups.items(), 1)
+    return [(name, id_, place) for place, (name, ids) in placed for id_ in list(ids) or [None]]
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class Segments:
 
     Attributes:
         groups: Rows of ``GROUP_SCHEMA``, with any scope columns. Groups may overlap, and an
-            entry without an id declares a group without adding a campaign.
+            entry without an id declares a group without adding a campaign. ``group_place`` orders
+            the groups in a sheet; without that column they go by name.
         per_campaign: Whether every campaign is a segment, or a SQL condition over the scope.
     """
 
@@ -70,6 +72,15 @@ class Segments:
     def only_total(self) -> bool:
         return self.groups is None and not self.per_campaign
 
+    def with_places(self, report: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """Add ``group_place`` to a report, if the groups have one. It is null on other rows."""
+        if self.groups is None or "group_place" not in self.groups.columns:
+            return report
+        segment = named(segment_kind="'group'", segment="group_name")
+        places = self.groups.groupBy(*scope, *segment).agg(*named(group_place="min(group_place)"))
+        placed = report.join(broadcast_if_small(places), places.columns[:-1], "left")
+        return placed.select(*report.columns, "group_place")
+
     def expand(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """Copy each row to every segment that holds its ``campaign_id``.
 
@@ -128,11 +139,12 @@ def segment_totals(
     Rows without a campaign form a campaign whose ``segment`` is null. The total also counts
     all ``seen_users`` and the ``removed_users`` among them, who were marked in both arms.
     """
+    hot = hot or HotKeys.find(outcomes, "user_key")
     if segments.only_total:
-        everyone = with_conversions(roster(exposures, scope=scope), outcomes, scope=scope, hot=hot)
-        users = everyone.selectExpr("*", f"inline(array({_segment('total')}))", "1 AS users")
+        parts = _total_parts(exposures, outcomes, scope, hot)
     else:
-        users = _segment_users(exposures, outcomes, segments, scope, hot)
+        parts = _segment_parts(exposures, outcomes, segments, scope, hot)
+    users = _with_parts_met(parts, scope, hot) if hot.parts else _each_alone(parts)
     counted = users.selectExpr(
         *scope,
         *_SEGMENT_KEYS,
@@ -156,20 +168,30 @@ def segment_totals(
     return totals.selectExpr("* EXCEPT (group_name)", f"{_SEGMENT_NAME} AS segment")
 
 
-def _segment_users(
+def _total_parts(
+    exposures: DataFrame, outcomes: DataFrame, scope: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """The summary and conversions in the total of each user, or each part of a hot one."""
+    summaries = hot.replicate(roster(exposures, scope=hot.with_stored_part(scope)))
+    as_they_are = HotKeys("user_key", {})
+    credited = with_conversions(
+        summaries, hot.scatter(outcomes), scope=hot.with_part(scope), hot=as_they_are
+    )
+    return credited.selectExpr(
+        "* EXCEPT (spend_micros, is_test)",
+        f"if({hot.is_first_part()}, spend_micros, 0) AS spend_micros",
+        f"inline(array({_segment('total')}))",
+    )
+
+
+def _segment_parts(
     exposures: DataFrame,
     outcomes: DataFrame,
     segments: Segments,
     scope: Sequence[str],
-    hot: HotKeys | None,
+    hot: HotKeys,
 ) -> DataFrame:
-    """Each segment's users, summed into rows of ``users`` who all converted or all did not.
-
-    An ordinary user's rows are all in one task, which can sum them up at once. Only the parts of
-    hot users have to meet before it is known whether they converted, so little is shuffled.
-    """
-    hot = hot or HotKeys.find(outcomes, "user_key")
-    is_split = hot.is_hot()
+    """The summary and conversions in each segment of each user, or each part of a hot one."""
     return (
         segments.expand(_credited_summaries(exposures, outcomes, scope, hot), scope)
         .groupBy(*hot.with_part([*scope, "user_key"]), "contaminated", *_SEGMENT_KEYS)
@@ -180,7 +202,22 @@ def _segment_users(
                 revenue_micros=f"min_by(revenue_micros, {MARK_TS})",
             )
         )
-        .groupBy(
+    )
+
+
+def _each_alone(users: DataFrame) -> DataFrame:
+    return users.select("*", *named(is_test=FIRST_MARK_IS_TEST, users="1"))
+
+
+def _with_parts_met(parts: DataFrame, scope: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Each segment's users, summed into rows of ``users`` who all converted or all did not.
+
+    An ordinary user's rows are all in one task, which can sum them up at once. Only the parts of
+    hot users have to meet before it is known whether they converted, so little is shuffled.
+    """
+    is_split = hot.is_hot()
+    return (
+        parts.groupBy(
             *scope,
             "contaminated",
             *_SEGMENT_KEYS,
@@ -212,8 +249,9 @@ def _credited_summaries(
     ``contaminated`` looks beyond the campaign, at all of the user's marks.
     """
     user = [*scope, "user_key"]
-    summaries = _campaign_summaries(exposures, user).selectExpr("*", f"{MARK_TS} AS ts")
-    purchases = outcomes.selectExpr(*user, "ts", "revenue_micros", "true AS is_outcome")
+    stored = hot.with_stored_part(user)
+    summaries = _campaign_summaries(exposures, stored).selectExpr("*", f"{MARK_TS} AS ts")
+    purchases = outcomes.selectExpr(*stored, "ts", "revenue_micros", "true AS is_outcome")
     timeline = hot.replicate(summaries).unionByName(
         hot.scatter(purchases), allowMissingColumns=True
     )

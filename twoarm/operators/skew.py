@@ -29,10 +29,12 @@ class HotKeys:
     ``scatter`` the many rows per key, ``replicate`` the few rows that they must meet, and join or
     partition on ``with_part(keys)``. Only the spread of the work depends on which keys are listed,
     never the result, and without hot keys all three leave their argument as it is.
+    ``is_stored`` says that both sides were scattered and replicated before they were stored.
     """
 
     column: str
     parts: Mapping[str | int, int]
+    is_stored: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
@@ -65,14 +67,14 @@ class HotKeys:
         The input partition separates copies of one row. Nothing random is used, so a task that
         is run again deals its rows the same way.
         """
-        if not self.parts:
+        if self.is_stored or not self.parts:
             return events
         part = f"pmod(hash({by}, spark_partition_id()), {self._part_count()})"
         return events.selectExpr("*", f"{part} AS part")
 
     def replicate(self, users: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its parts."""
-        if not self.parts:
+        if self.is_stored or not self.parts:
             return users
         return users.selectExpr("*", f"explode(sequence(0, {self._part_count()} - 1)) AS part")
 
@@ -80,6 +82,10 @@ class HotKeys:
         """The columns on which scattered and replicated rows meet."""
         return [*keys, "part"] if self.parts else list(keys)
 
+    def with_stored_part(self, keys: Sequence[str]) -> list[str]:
+        """The columns by which to aggregate rows that are yet to pass through ``replicate``."""
+        return self.with_part(keys) if self.is_stored else list(keys)
+
     def is_hot(self) -> str:
         """The condition that a row belongs to a hot key."""
         return is_in(self.column, self.parts)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.analysis import assignment_checks
+from twoarm.analysis.intent_to_treat import lift_by_setting
 from twoarm.operators import assignment
 from twoarm.scratch import scratch_folder
 from twoarm.sources import exports
@@ -48,6 +49,12 @@ def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment_checks.sample_ratios(tables.exposures(), tables.read("audience_settings"))
 
 
+def intent_to_treat_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lift in each setting's period, with all members' arms from the hash, not from marks."""
+    logs = Tables(spark, data_dir).logs().values()
+    return lift_by_setting(*_members_and_settings(spark, data_dir), *logs)
+
+
 def export_arm_user_lists(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

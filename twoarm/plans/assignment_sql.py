@@ -1,7 +1,17 @@
 """The results of ``assignment`` in DuckDB SQL."""
 
 from twoarm.plans.hashes_sql import with_score
-from twoarm.plans.shared_sql import ARM, EXPOSURES, MARKS, chi2_tail, day_of
+from twoarm.plans.shared_sql import (
+    ARM,
+    EXPOSURES,
+    HEADLINE,
+    MARKS,
+    PURCHASES,
+    chi2_tail,
+    day_of,
+    metrics,
+    seconds,
+)
 
 _SETTINGS = """(
     FROM (SELECT setting_id, audience, valid_from, control_share,
@@ -45,7 +55,7 @@ RESHUFFLE_TRANSITIONS = f"""
 _IDS_BY_SALTS = f"(SELECT DISTINCT user_id, salt FROM {_MEMBERS}, {_SETTINGS})"
 
 ASSIGNMENT_UNIFORMITY = f"""
-    SELECT salt::BIGINT AS salt, users, avg(score) AS mean_score,
+    SELECT (salt - (salt >> 63 << 64))::BIGINT AS salt, users, avg(score) AS mean_score,
            max(greatest(place / users - score, score - (place - 1) / users)) AS max_gap
     FROM (SELECT *, count(*) OVER (PARTITION BY salt) AS users,
                  row_number() OVER (PARTITION BY salt ORDER BY score) AS place
@@ -73,6 +83,31 @@ SAMPLE_RATIO_CHECK = f"""
     SELECT *, p_value < 0.05 / count(*) OVER () AS mismatch
     FROM (SELECT *, {chi2_tail("chi2")} AS p_value FROM splits)"""
 
+_MARKED_BY_HASH = f"""(
+    SELECT part, user_id, is_test, 0 AS ts, 'mark' AS event_type, NULL AS cost_micros FROM arms
+    UNION ALL SELECT part, user_id, is_test, 0, event_type, cost_eur
+    FROM arms JOIN marks_and_spend USING (audience, user_id)
+    WHERE event_type = 'buying_conversion' AND {day_of(seconds("ts"))} >= valid_from
+      AND ({day_of(seconds("ts"))} >= valid_until) IS NOT TRUE)"""
+_PURCHASES_IN_PERIOD = f"""(
+    SELECT part, user_id, 1 AS ts, revenue_micros
+    FROM arms JOIN {PURCHASES} p USING (audience, user_id)
+    WHERE {day_of("p.ts")} >= valid_from AND ({day_of("p.ts")} >= valid_until) IS NOT TRUE)"""
+
+INTENT_TO_TREAT_LIFT = f"""
+    WITH periods AS (
+        SELECT setting_id, audience, valid_from,
+               lead(valid_from) OVER (PARTITION BY audience ORDER BY valid_from, setting_id)
+                   AS valid_until
+        FROM {_SETTINGS}),
+    arms AS MATERIALIZED (
+        SELECT *, setting_id AS part, arm = 'test' AS is_test
+        FROM ({ASSIGN_ARMS_BY_SETTING}) JOIN periods USING (setting_id, audience)
+        WHERE length(user_id) = 36 AND user_id <> '00000000-0000-0000-0000-000000000000')
+    SELECT periods.*, {HEADLINE}
+    FROM periods JOIN {metrics(_MARKED_BY_HASH, _PURCHASES_IN_PERIOD, "p.part = m.part")}
+        ON part = setting_id"""
+
 EXPORT_ARM_USER_LISTS = f"""
     SELECT DISTINCT audience, file_day, {ARM} AS arm, user_id FROM {EXPOSURES}"""
 

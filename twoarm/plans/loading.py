@@ -1,23 +1,32 @@
 """Getting the logs into shape: parsing, cleaning, storing and removing repeats."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.frames import in_parallel
+from twoarm.frames import in_parallel, local_frame
 from twoarm.functions.literals import is_in
+from twoarm.functions.times import utc_date
 from twoarm.jobs import erasure
-from twoarm.jobs.ingestion import DAY_KEYS, LogStore
+from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.quarantine import audit_records, quarantine
 from twoarm.jobs.reconciliation import reconcile_outcomes
 from twoarm.jobs.upgrade import adopt_days, combine_layouts, upgrade_store
-from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG, PURCHASE, clean_events
+from twoarm.operators.cleaning import (
+    EXPOSURE_LOG,
+    LOG_NAMES,
+    MONEY_COLUMNS,
+    OUTCOME_LOG,
+    PURCHASE,
+    clean_events,
+)
 from twoarm.operators.dedup import collapse_repeats, drop_close_repeats
 from twoarm.operators.enrolment import of_marked_users
-from twoarm.scratch import scratch_folder
+from twoarm.scratch import materialize, scratch_folder
 from twoarm.settings import DayRange
-from twoarm.sources.daily_files import DailyFile, RawLogs
+from twoarm.sources.daily_files import FILE_KEYS, RawLogs
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.tables import Tables
 
@@ -68,7 +77,7 @@ def ingest_outcome_files(
 def resume_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest what had come by ``FIRST_RUN_AT``, then resume with only the days not stored yet."""
     return _ingest_twice(spark, data_dir, work_dir, refresh=False).selectExpr(
-        *DAY_KEYS,
+        *FILE_KEYS,
         "version.number AS file_id",
         "if(previous_version IS NULL, 2, 1) AS stored_in_run",
         "stored_rows",
@@ -81,7 +90,7 @@ def refresh_redelivered_days(
 ) -> DataFrame:
     """Ingest what had come by ``FIRST_RUN_AT``, then add new days and replace redelivered ones."""
     return _ingest_twice(spark, data_dir, work_dir, refresh=True).selectExpr(
-        *DAY_KEYS,
+        *FILE_KEYS,
         "version.number AS file_id",
         """CASE WHEN previous_version IS NULL THEN 'added'
                 WHEN previous_version = version THEN 'kept'
@@ -92,6 +101,43 @@ def refresh_redelivered_days(
     )
 
 
+def pending_daily_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Ingest what had come by ``FIRST_RUN_AT``, then list the deliveries that a refresh needs."""
+    archive = Tables(spark, data_dir).deliveries()
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
+    store.ingest_deliveries(archive.before(FIRST_RUN_AT))
+    due = store.pending(archive.latest(), refresh=True)
+    held = store.days().selectExpr(*FILE_KEYS, "version.number AS stored_file_id")
+    return due.selectExpr(*FILE_KEYS, "version.number AS file_id").join(held, FILE_KEYS, "left")
+
+
+def publish_store_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish the store as two tables, and query them by plain SQL before and after a refresh."""
+    archive, root = Tables(spark, data_dir).deliveries(), work_dir or scratch_folder(spark, "store")
+    names = {log: f"{log}_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}" for log in LOG_NAMES}
+
+    def by_event_day(run: int) -> DataFrame:
+        statements = (
+            f"""SELECT {run} AS after_run, '{log_name}' AS log_name, audience,
+                {utc_date("ts")} AS event_day, count(*) AS row_count,
+                count(DISTINCT file_day) AS file_days, count(DISTINCT user_id) AS users,
+                coalesce(sum({MONEY_COLUMNS[log_name]}), 0) AS micros
+            FROM {name} GROUP BY audience, event_day"""
+            for log_name, name in names.items()
+        )
+        return materialize(spark.sql(" UNION ALL ".join(statements)))
+
+    LogStore(spark, root).ingest_deliveries(archive.before(FIRST_RUN_AT), refresh=True)
+    LogStore(spark, root).publish(*names.values())
+    before = by_event_day(run=1)
+    LogStore(spark, root).ingest_deliveries(archive, refresh=True)
+    return before.union(by_event_day(run=2))
+
+
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files of ``TEST_PERIOD`` that were never delivered."""
     return Tables(spark, data_dir).deliveries().missing(TEST_PERIOD)
@@ -124,6 +170,14 @@ def load_outcomes(
     return of_marked_users(stored, tables.exposures(), "user_id")
 
 
+def load_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the exposures and purchases, and give the verdicts that were counted on the way."""
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
+    in_parallel(spark, lambda log: store.load(*log), Tables(spark, data_dir).logs().items())
+    counts = ((log, *entry) for log in LOG_NAMES for entry in (+store.counts[log]).items())
+    return local_frame(spark, counts, "log_name string, verdict string, row_count bigint")
+
+
 def load_with_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid purchases and subscriptions, chosen by a filter that is handed to the loader."""
 
@@ -167,7 +221,7 @@ def erase_devices(
     tables, root = Tables(spark, data_dir), work_dir or scratch_folder(spark, "store")
     in_parallel(spark, lambda name: adopt_days(tables.stored(name), root, name), LOG_NAMES)
     listed = tables.read("audience_members").where(is_in("audience", [audience]))
-    return erasure.erase_devices(root, listed).days
+    return erasure.erase_devices(root, listed).confirmed()
 
 
 def quarantine_invalid_rows(
@@ -188,7 +242,7 @@ def dedup_outcomes_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_repeats(Tables(spark, data_dir).purchases(), ["user_id"])
 
 
-def _latest_files(spark: SparkSession, archive: DeliveryArchive) -> tuple[RawLogs, list[DailyFile]]:
+def _latest_files(spark: SparkSession, archive: DeliveryArchive) -> tuple[RawLogs, DataFrame]:
     logs, files = RawLogs(spark, scratch_folder(spark, "files")), archive.latest()
     archive.lay_out(files, logs.root)
     return logs, files
@@ -204,9 +258,9 @@ def _ingest_twice(
     first_run = LogStore(spark, root)
     first_run.ingest_deliveries(archive.before(FIRST_RUN_AT), refresh)
     previous = first_run.inventory().selectExpr(
-        *DAY_KEYS, "version AS previous_version", "stored_rows AS previous_rows"
+        *FILE_KEYS, "version AS previous_version", "stored_rows AS previous_rows"
     )
 
     second_run = LogStore(spark, root)
     second_run.ingest_deliveries(archive, refresh)
-    return second_run.inventory().join(previous, list(DAY_KEYS), "left")
+    return second_run.inventory().join(previous, FILE_KEYS, "left")

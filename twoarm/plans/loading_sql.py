@@ -6,6 +6,7 @@ from twoarm.plans.shared_sql import (
     EXPOSURES,
     MARKS,
     PURCHASES,
+    day_of,
     deliveries,
     field_text,
     file_exposures,
@@ -61,6 +62,8 @@ INGEST_EXPOSURE_FILES = f"""
 INGEST_OUTCOME_FILES = f"""
     SELECT {_OUTCOME_COLUMNS} FROM {with_user_key(file_purchases(deliveries()))}"""
 
+_EARLY_DELIVERIES = deliveries(condition="delivered_at < '2020-09-15 00:00:00+00'")
+
 _TWO_RUNS = f"""
     WITH kept_lines AS (
         SELECT file_id, ts, cost_micros AS micros FROM {file_exposures("log_files")}
@@ -71,8 +74,7 @@ _TWO_RUNS = f"""
     days AS (
         SELECT audience, log_name, file_day, early.file_id AS early_id, late.file_id AS late_id
         FROM {deliveries()} late
-        LEFT JOIN {deliveries(condition="delivered_at < '2020-09-15 00:00:00+00'")} early
-            USING (audience, log_name, file_day))"""
+        LEFT JOIN {_EARLY_DELIVERIES} early USING (audience, log_name, file_day))"""
 
 RESUME_INGEST = f"""{_TWO_RUNS}
     SELECT audience, log_name, file_day, file_id, if(early_id IS NULL, 2, 1) AS stored_in_run,
@@ -88,6 +90,25 @@ REFRESH_REDELIVERED_DAYS = f"""{_TWO_RUNS}
     JOIN sizes held ON held.file_id = late_id
     LEFT JOIN sizes previous ON previous.file_id = early_id"""
 
+PENDING_DAILY_FILES = f"""{_TWO_RUNS}
+    SELECT audience, log_name, file_day, late_id AS file_id, early_id AS stored_file_id
+    FROM days WHERE late_id IS DISTINCT FROM early_id"""
+
+
+def _by_event_day(run: int, files: str) -> str:
+    return f"""
+        SELECT {run} AS after_run, log_name, audience, {day_of("ts")} AS event_day,
+               count(*) AS row_count, count(DISTINCT file_day) AS file_days,
+               count(DISTINCT user_id) AS users,
+               sum(coalesce(cost_micros, revenue_micros, 0))::BIGINT AS micros
+        FROM (SELECT 'marks_and_spend' AS log_name, * FROM {file_exposures(files)}
+              UNION ALL BY NAME SELECT 'attributions' AS log_name, * FROM {file_purchases(files)})
+        GROUP BY log_name, audience, event_day"""
+
+
+PUBLISH_STORE_TABLES = f"""
+    {_by_event_day(1, _EARLY_DELIVERIES)} UNION ALL {_by_event_day(2, deliveries())}"""
+
 MISSING_DAYS = """
     SELECT *, audience || '/' || log_name || strftime(file_day, '/%Y%m%d.csv.gz') AS path
     FROM (SELECT audience, name AS log_name, DATE '2020-09-01' + later::INT AS file_day
@@ -181,6 +202,11 @@ QUARANTINE_INVALID_ROWS = """
           FROM attributions)
     GROUP BY ALL"""
 
+LOAD_COUNTS = f"""
+    WITH attributions AS (FROM main.attributions WHERE partner_event = 'purchase')
+    SELECT log_name, verdict, sum(row_count)::BIGINT AS row_count
+    FROM ({QUARANTINE_INVALID_ROWS}) GROUP BY ALL"""
+
 _JUDGED_PURCHASES = f"""
     SELECT user_id, ts, revenue_micros, upstream_deduped FROM {with_repeat_verdicts(PURCHASES)}"""
 

@@ -7,15 +7,17 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.analysis.significance import with_both_p_values
-from twoarm.frames import collect_small
+from twoarm.frames import collect_small, in_parallel, named
+from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files, report_from_stored_days
 from twoarm.jobs.restatement import restatement
 from twoarm.jobs.runs import read_runs, reports_for_runs
 from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG, PURCHASE
 from twoarm.operators.metrics import HAS_BOTH_ARMS, METRICS, TOTALS
+from twoarm.operators.ordering import Ordered, Running
 from twoarm.operators.report import campaign_report, lift_report
 from twoarm.operators.segments import Segments, segment_totals
-from twoarm.scratch import scratch_folder
+from twoarm.scratch import materialize, scratch_folder
 from twoarm.settings import DayRange, ReportSettings
 from twoarm.sources import exports
 from twoarm.sources.tables import Tables
@@ -24,6 +26,10 @@ from twoarm.sources.tables import Tables
 CUSTOMER = "advertiser"
 ARCHIVE_DAYS = DayRange(date(2020, 9, 3), date(2020, 9, 26))
 ARCHIVE_OUTCOME_DAYS = DayRange(date(2020, 9, 3), date(2020, 9, 30))
+LARGE_ORDERS = {OUTCOME_LOG: "revenue_eur >= 10000000"}
+PAID_IN_CAMPAIGNS = {OUTCOME_LOG: "revenue_eur >= 1", EXPOSURE_LOG: "campaign_id IS NOT NULL"}
+# The filters on raw rows that successive requests bring to one store.
+SHARED_STORE_REQUESTS = (LARGE_ORDERS, PAID_IN_CAMPAIGNS, {}, LARGE_ORDERS)
 
 _SEGMENT_COLUMNS = ("segment_kind", "segment", "hypotheses", *METRICS)
 
@@ -88,18 +94,49 @@ def lift_report_from_files(
 ) -> DataFrame:
     """The whole measurement, from the latest raw daily files to an export of all segments."""
     tables = Tables(spark, data_dir)
-    files = tables.deliveries().latest()
-    settings = ReportSettings(
-        customer=CUSTOMER,
-        audiences=[file.audience for file in files],
-        days=DayRange.spanning(file.day for file in files if file.log_name == EXPOSURE_LOG),
-        outcome_days=DayRange.spanning(file.day for file in files if file.log_name == OUTCOME_LOG),
-        groups=tables.read("campaign_groups"),
-        per_campaign=True,
-    )
+    settings = _for_all_deliveries(tables, groups=tables.read("campaign_groups"), per_campaign=True)
     return _from_deliveries(tables, settings, work_dir)
 
 
+def lift_reports_shared_store(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Requests with different filters, served in turn from one store, with groups from Z to A."""
+    tables, folder = Tables(spark, data_dir), work_dir or scratch_folder(spark, "requests")
+    entries = tables.read("campaign_groups")
+    names = Ordered.by(entries.select("group_name").distinct(), "group_name")
+    places = names.with_running(group_place=Running("sum", "1", "onward")).rows.drop("band")
+    groups = materialize(entries.join(places, "group_name"))
+    settings = _for_all_deliveries(tables, groups=groups)
+    reports = (
+        _from_deliveries(tables, settings, folder, f"request-{number}", keep=keep).selectExpr(
+            "*", f"{number} AS request_id"
+        )
+        for number, keep in enumerate(SHARED_STORE_REQUESTS, 1)
+    )
+    placed = Segments(groups).with_places(reduce(DataFrame.union, reports))
+    position = "int(coalesce(group_place, 0) + 1) AS position"
+    return placed.selectExpr("request_id", position, *_SEGMENT_COLUMNS)
+
+
+def lift_report_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total report, with unmarked users' purchases dropped by a Bloom filter at any size."""
+    tables = Tables(spark, data_dir)
+    return lift_report(tables.exposures(), tables.purchases(), prefilter=True).selectExpr(*METRICS)
+
+
+def lift_report_from_buckets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store both parsed logs, bucket them by user, and report all segments without moving them."""
+    tables = Tables(spark, data_dir)
+    store = LogStore(spark, work_dir or scratch_folder(spark, "store"))
+    in_parallel(spark, lambda log: store.load(*log), tables.logs().items())
+    logs, segments = store.by_user(), Segments(tables.read("campaign_groups"), per_campaign=True)
+    report = lift_report(logs.exposures, logs.outcomes, segments, hot=logs.hot, prefilter=False)
+    return report.selectExpr(*_SEGMENT_COLUMNS)
+
+
 def lift_report_from_archive(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -150,11 +187,28 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement(Tables(spark, data_dir).deliveries(), PURCHASE)
 
 
+def _for_all_deliveries(tables: Tables, **options) -> ReportSettings:
+    """Settings that take in every audience that has delivered, and each log's whole span."""
+    own_day = {name: f"if(log_name = '{name}', file_day, NULL)" for name in LOG_NAMES}
+    bounds = {log: f"array_compact(array(min({day}), max({day})))" for log, day in own_day.items()}
+    per_audience = tables.read("log_files").groupBy("audience").agg(*named(**bounds))
+    senders = collect_small(per_audience, "audiences")
+    days, outcome_days = (
+        DayRange.spanning(day for sender in senders for day in sender[name]) for name in LOG_NAMES
+    )
+    audiences = sorted(sender.audience for sender in senders)
+    return ReportSettings(CUSTOMER, audiences, days, outcome_days=outcome_days, **options)
+
+
 def _from_deliveries(
-    tables: Tables, settings: ReportSettings, work_dir: str | None, **options
+    tables: Tables,
+    settings: ReportSettings,
+    work_dir: str | None,
+    export: str = "export",
+    **options,
 ) -> DataFrame:
     folder = work_dir or scratch_folder(tables.spark, "report")
-    places = tables.deliveries(), f"{folder}/store", f"{folder}/export"
+    places = tables.deliveries(), f"{folder}/store", f"{folder}/{export}"
     report = report_from_files(tables.spark, settings, *places, refresh=True, **options)
     return report.selectExpr(*_SEGMENT_COLUMNS)
 

@@ -19,6 +19,8 @@ from twoarm.plans.shared_sql import (
 
 LIFT_REPORT_TOTAL = total_report()
 
+LIFT_REPORT_PREFILTERED = LIFT_REPORT_TOTAL
+
 LIFT_REPORT_BY_GROUP = f"""
     SELECT * EXCLUDE segment_kind FROM {full_report()} WHERE segment_kind = 'group'"""
 
@@ -29,6 +31,8 @@ LIFT_REPORT_BY_CAMPAIGN = f"""
 
 LIFT_REPORT_ALL_SEGMENTS = f"FROM {full_report()}"
 
+LIFT_REPORT_FROM_BUCKETS = LIFT_REPORT_ALL_SEGMENTS
+
 SEGMENT_ARM_TOTALS = f"""
     WITH kept AS {uncontaminated(EXPOSURES)},
     segment_rows AS (
@@ -87,6 +91,24 @@ LIFT_REPORTS_FOR_RUNS = f"FROM {segment_reports(_RUNS, _RUN_EXPOSURES, _KEPT_RUN
 LIFT_REPORT_FROM_FILES = f"""
     FROM {full_report(file_exposures(deliveries()), file_purchases(deliveries()))}"""
 
+_REQUESTS = """(
+    SELECT range AS run_id, (SELECT list(group_name) FROM campaign_groups) AS group_names,
+           false AS per_campaign, false AS use_converters
+    FROM range(1, 5))"""
+_REQUEST_EXPOSURES = f"""(
+    SELECT range AS run_id, e.* FROM range(1, 5), {file_exposures(deliveries())} e
+    WHERE range <> 2 OR campaign_id IS NOT NULL)"""
+_REQUEST_PURCHASES = f"""(
+    SELECT range AS run_id, p.* FROM range(1, 5), {file_purchases(deliveries())} p
+    WHERE range = 3 OR revenue_micros >= if(range = 2, 1, 10000000))"""
+
+LIFT_REPORTS_SHARED_STORE = f"""
+    SELECT run_id::INT AS request_id,
+           row_number() OVER (PARTITION BY run_id ORDER BY segment_kind DESC, segment DESC)::INT
+               AS position,
+           * EXCLUDE run_id
+    FROM {segment_reports(_REQUESTS, _REQUEST_EXPOSURES, _REQUEST_PURCHASES)}"""
+
 
 def _stored_or_raw(stored: str, raw: str, last_day: str) -> str:
     return f"""(

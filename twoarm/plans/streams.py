@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twoarm.jobs.ingestion import LogStore
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.scratch import scratch_folder
+from twoarm.sources.daily_files import FILE_KEYS, RawLogs
 from twoarm.sources.tables import Tables
 from twoarm.streaming.exposures import ControlLeaks, EnrolmentRegister, ExposureIngest, HourlySpend
+from twoarm.streaming.files import FileIngest
 from twoarm.streaming.monitor import LiftMonitor
 from twoarm.streaming.purchases import PurchaseDedup, TouchMatcher
 
@@ -18,6 +21,18 @@ def stream_ingest_exposures(
     return job.catch_up(Tables(spark, data_dir).stream(EXPOSURE_LOG)).daily_summary()
 
 
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Notice raw daily files as they appear in a folder and store each once; sum up every day."""
+    archive, root = Tables(spark, data_dir).deliveries(), work_dir or scratch_folder(spark, "watch")
+    logs, store = RawLogs(spark, f"{root}/files"), LogStore(spark, f"{root}/store")
+    present = logs.find(EXPOSURE_LOG).union(logs.find(OUTCOME_LOG))
+    archive.lay_out(archive.latest().join(present, FILE_KEYS, "left_anti"), logs.root)
+    FileIngest(logs, store, root).catch_up(logs.arrivals())
+    return store.inventory().select(*FILE_KEYS, "stored_rows", "stored_micros")
+
+
 def stream_enrolment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live register of each user's first mark and arm, flagging users seen in both arms."""
     job = EnrolmentRegister(spark, work_dir or scratch_folder(spark, "register"))

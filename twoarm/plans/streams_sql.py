@@ -1,5 +1,6 @@
 """The final results of ``streams`` in DuckDB SQL, computed from the whole logs at once."""
 
+from twoarm.plans.loading_sql import REFRESH_REDELIVERED_DAYS
 from twoarm.plans.shared_sql import (
     ARM,
     MARKS,
@@ -20,6 +21,10 @@ STREAM_INGEST_EXPOSURES = """
           FROM marks_and_spend)
     GROUP BY audience, file_day"""
 
+STREAM_INGEST_FILES = f"""
+    SELECT audience, log_name, file_day, stored_rows, stored_micros
+    FROM ({REFRESH_REDELIVERED_DAYS})"""
+
 STREAM_ENROLMENT = f"""
     SELECT user_id, if(count(DISTINCT is_test) = 2, 'both', any_value({ARM})) AS status,
            min(ts) AS mark_ts, count(*) AS marks

@@ -45,7 +45,8 @@ class ReportSettings:
         revenue_event: The app event that counts as a conversion.
         outcome_days: File days of the outcome log; the same as ``days`` if left out.
         groups: Named lists of campaign ids to report on top of the total, or a table of
-            ``group_name`` and ``campaign_id``. They may overlap.
+            ``group_name`` and ``campaign_id``. They may overlap. The export keeps their order,
+            which a table gives by a column ``group_place``, or else by name.
         per_campaign: Also report every campaign alone.
         use_converters: Always test distinct converters rather than conversions.
         deduplication: ``"gap"`` or ``"collapse"`` to remove repeated revenue events.

@@ -5,7 +5,6 @@ counts once Spark has put its ``_SUCCESS`` file there. Writing a number that alr
 nothing, so a job or stream that stopped halfway can simply repeat its last batch.
 """
 
-import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,17 +22,12 @@ PARTIAL = "partial"
 
 
 class Batch(NamedTuple):
-    """One attempt's folder; ``kind`` is ``WHOLE``, or ``PARTIAL`` followed by any tier above 0."""
+    """One attempt's folder; ``kind`` is ``WHOLE`` or ``PARTIAL``."""
 
     number: int
     kind: str
     path: str
 
-    @property
-    def tier(self) -> float:
-        """A batch includes, and so makes obsolete, the batches of lower tiers just before it."""
-        return math.inf if self.kind == WHOLE else int(self.kind.removeprefix(PARTIAL) or 0)
-
 
 class BatchFolders:
     """The batches below ``root``. A ``WHOLE`` batch makes all earlier ones obsolete."""
@@ -46,14 +40,13 @@ class BatchFolders:
     def batches(self, before: int | None = None) -> list[Batch]:
         """The batches that make up the table, now or as it was ``before`` a batch number."""
         current = []
-        for batch in map(self._batch_in, reversed(self._files.find(self.root, "attempt=*"))):
-            is_obsolete = current and batch.tier < current[-1].tier
-            is_early = before is None or batch.number < before
-            if is_early and not is_obsolete and self._files.exists(f"{batch.path}/_SUCCESS"):
-                current.append(batch)
+        for marker in self._files.find(self.root, "attempt=*/_SUCCESS"):
+            batch = self._batch_in(marker.partition("/")[0])
+            if before is None or batch.number < before:
                 if batch.kind == WHOLE:
-                    break
-        return current[::-1]
+                    current.clear()
+                current.append(batch)
+        return current
 
     def latest(self) -> Batch:
         """The last complete batch."""
@@ -129,38 +122,27 @@ class DailyBatchTable(BatchTable):
 
 
 class History(BatchFolders):
-    """Timed rows that are only ever added to, filed by the ``week`` of their ``ts``.
-
-    Whenever ``fan_in`` folders of one tier have come together they are rewritten as one of the next
-    tier. Both the folders to read and the rewrites of a row grow with the logarithm of the batches.
-    """
+    """Timed rows that are only ever added to, as Parquet by batch and the ``week`` of ``ts``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, fan_in: int = 8):
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         super().__init__(spark, root)
-        self._stored_schema = f"{schema}, batch bigint, week bigint"
-        self._fan_in = fan_in
+        self._stored_schema = f"{schema}, week bigint"
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows, unless that was done before, and return them as stored."""
-        current = self.batches()
-        if not current or number > current[-1].number:
-            tier = 0
-            while sum(batch.tier == tier for batch in current) >= self._fan_in - 1:
-                tier += 1
-            filed = rows.selectExpr("*", f"{number}L AS batch", f"{period('ts', WEEK)} AS week")
-            merged = self._rows([batch for batch in current if batch.tier < tier])
-            writer = merged.unionByName(filed).hint("rebalance", "week").write.partitionBy("week")
-            self.save(number, f"{PARTIAL}{tier or ''}", writer)
-        own = self._rows(self.batches(before=number + 1)[-1:])
-        return own.where(f"batch = {number}").drop("batch", "week")
+        if number > self.last_number():
+            filed = rows.selectExpr("*", f"{period('ts', WEEK)} AS week")
+            self.save(number, PARTIAL, filed.hint("rebalance", "week").write.partitionBy("week"))
+        return self._rows([batch for batch in self.batches() if batch.number == number], "true")
 
     def read(self, weeks: str = "true", before: int | None = None) -> DataFrame:
         """The rows whose ``week`` meets a condition; the files of other weeks are not opened."""
-        return self._rows(self.batches(before)).where(weeks).drop("batch", "week")
+        return self._rows(self.batches(before), weeks)
 
-    def _rows(self, batches: Sequence[Batch]) -> DataFrame:
+    def _rows(self, batches: Sequence[Batch], weeks: str) -> DataFrame:
         folders = [batch.path for batch in batches]
-        return read_partitions(self.spark, self.root, folders, self._stored_schema)
+        rows = read_partitions(self.spark, self.root, folders, self._stored_schema)
+        return rows.where(weeks).drop("week")
 
 
 class KeyedTable(BatchFolders):

@@ -3,32 +3,50 @@
 A file has a header and comma-separated records under ordinary CSV quoting, and a backslash escapes
 the next character. Since gzip cannot be split, a large day may instead be a folder of that name
 holding several gzip parts that each start with a header.
+
+Sets of files are tables of ``FILE_SCHEMA``. Their paths are fetched a wave at a time.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
-from itertools import product
-from typing import NamedTuple
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-from twoarm.frames import collect_small, local_frame, named, shuffle_partitions
-from twoarm.functions.literals import is_in, literal
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from twoarm.frames import (
+    SMALL_TABLE_ROWS,
+    broadcast_if_small,
+    in_waves,
+    local_frame,
+    named,
+    shuffle_partitions,
+    sums,
+)
+from twoarm.functions.literals import array_of, is_in
 from twoarm.functions.parsing import (
     field_value,
+    is_record,
+    parse_day,
     parse_flag,
     parse_integer,
     parse_time,
     split_record,
 )
-from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG
-from twoarm.scratch import ship_library
-from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, literal_path, safe_name
-from twoarm.sources.records import CHUNK_SCHEMA, Findings, chunks_of, field_values
+from twoarm.operators.cleaning import EXPOSURE_LOG, LOG_NAMES, OUTCOME_LOG, from_files
+from twoarm.scratch import materialize
+from twoarm.sources.filesystem import (
+    LISTING_SCHEMA,
+    FileSystem,
+    list_files,
+    literal_path,
+    original_name,
+    safe_name,
+)
+from twoarm.sources.records import join_lines, read_lines, survey
+from twoarm.sources.time_formats import parse_detected_time
 
 logger = logging.getLogger(__name__)
 
@@ -53,41 +71,38 @@ KNOWN_COLUMNS = {
 OPTIONAL_COLUMN = "appsflyer_deduplicated"
 # Stands for a column's name where a whole record could not be split.
 WHOLE_RECORD = "(record)"
-
+IS_DATA = "header_of IS NULL"
+
+DAY = ["audience", "file_day"]
+FILE_KEYS = ["audience", "log_name", "file_day"]
+# A version orders the deliveries of one daily file by their time, in epoch microseconds, and their
+# id. For a file in a folder, these are when it was last modified and its size.
+VERSION = "struct<delivered_at: bigint, number: bigint>"
+FILE_SCHEMA = f"audience string, log_name string, file_day date, version {VERSION}"
+
+_FOLDERS_PER_LISTING = 100
+_LEAST_SHARE = 5000
+_SHOWN_CHARACTERS = 1000
+_HEADED_SCHEMA = """record string, header_of bigint, width int, places array<int>,
+    audience string, file_day date"""
 # The URI-encoded ``daily_path`` of the file, or of the folder of parts, that a row was read from.
 _DAILY_URI = """if(endswith(substring_index(substring_index(path, '/', -2), '/', 1), '.csv.gz'),
     substring_index(substring_index(path, '/', -4), '/', 3), substring_index(path, '/', -3))"""
-
-
-class Version(NamedTuple):
-    """Orders the deliveries of one daily file.
-
-    Attributes:
-        delivered_at: Epoch microseconds; for a plain file, when it was last modified.
-        number: The delivery's id; for a plain file, its size.
-    """
-
-    delivered_at: int
-    number: int
-
-
-@dataclass(frozen=True)
-class DailyFile:
-    """One delivery of a day's file, which may be a folder of parts."""
-
-    audience: str
-    log_name: str
-    day: date
-    version: Version
-
-    @property
-    def relative_path(self) -> str:
-        return daily_path(self.audience, self.log_name, self.day)
+_FROM_URI = {
+    "audience": original_name("split_part(uri, '/', 1)"),
+    "log_name": "split_part(uri, '/', 2)",
+    "file_day": parse_day(r"regexp_extract(uri, r'/(\d{8})\.csv\.gz\z')"),
+}
 
 
 def daily_path(audience: str, log_name: str, day: date) -> str:
     """Where a day's file lies below the root."""
-    return f"{safe_name(audience)}/{log_name}/{_file_name(day)}"
+    return f"{safe_name(audience)}/{log_name}/{day.year:04d}{day:%m%d}.csv.gz"
+
+
+def path_of(file: Row) -> str:
+    """The ``daily_path`` of a row with the ``FILE_KEYS``."""
+    return daily_path(file.audience, file.log_name, file.file_day)
 
 
 class RawLogs:
@@ -100,58 +115,79 @@ class RawLogs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._findings = {
-            log_name: spark.sparkContext.accumulator({}, Findings()) for log_name in LOG_NAMES
-        }
 
     def find(
-        self, log_name: str, audiences: Collection[str], days: Collection[date]
-    ) -> list[DailyFile]:
-        """List those of the requested files that exist."""
-        present = self._list({f"{safe_name(audience)}/{log_name}" for audience in audiences}, days)
-        return [
-            DailyFile(audience, log_name, day, present[path])
-            for audience, day in sorted(set(product(audiences, days)))
-            if (path := daily_path(audience, log_name, day)) in present
-        ]
+        self,
+        log_name: str,
+        audiences: Collection[str] | None = None,
+        days: Collection[date] | None = None,
+    ) -> DataFrame:
+        """The files of one log that exist for these audiences and days, by default for all.
+
+        Folders are listed a hundred at a time, and each listing is checkpointed.
+        """
+        folders = FileSystem(self.spark, self.root).find(self.root, f"*/{log_name}")
+        if audiences is not None:
+            folders = sorted({f"{safe_name(name)}/{log_name}" for name in audiences} & {*folders})
+        starts = range(0, len(folders), _FOLDERS_PER_LISTING)
+        listed = self._versions(folders[start : start + _FOLDERS_PER_LISTING] for start in starts)
+        return from_files(listed, days=days)
+
+    def arrivals(self) -> DataFrame:
+        """A stream with the ``FILE_KEYS`` of each file or part that appears, however old it is."""
+        listing = self.spark.readStream.load(
+            f"{literal_path(self.root)}/*/{{{','.join(LOG_NAMES)}}}",
+            "binaryFile",
+            LISTING_SCHEMA,
+            recursiveFileLookup=True,
+            pathGlobFilter="*.gz",
+            maxFileAge="36500d",
+        )
+        return _daily_parts(listing).select(*FILE_KEYS)
 
-    def records(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+    def with_versions(self, files: DataFrame) -> DataFrame:
+        """Those of some distinct ``FILE_KEYS`` that exist, as they are now."""
+        return self._versions(list(map(path_of, wave)) for wave in in_waves(files, FILE_KEYS))
+
+    def records(self, log_name: str, files: DataFrame) -> DataFrame:
         """Every ``record`` in one log's ``files``, and whether it ``is_malformed``.
 
-        The known columns come as text, matched by each file's own ``header``, with ``audience`` and
-        ``file_day``. They are all null in a malformed record. One task unpacks a file, but all
-        tasks share the splitting of its records.
+        The known columns come as text, matched by each file's own header, with ``audience`` and
+        ``file_day``. They are all null in a malformed record. A header and its repeats are among
+        the records, with a number for their file or part in ``header_of``.
+
+        The files are surveyed when this is called, to log missing columns and malformed records.
         """
-        known = KNOWN_COLUMNS[log_name]
-        places = (f"int(array_position(names, '{name}')) - 1 AS place_of_{name}" for name in known)
+        waves = in_waves(files.where(is_in("log_name", [log_name])), DAY)
+        parts = [part for wave in waves for part in self._headed(log_name, {*map(path_of, wave)})]
         # Exploding a one-element array splits each record once. Later filters would otherwise be
         # pushed into the projection and split it again for every field that they test.
-        fields = f"explode(array(if(is_malformed, NULL, {split_record('record')}))) AS fields"
-        values = (f"{field_value(f'get(fields, place_of_{name})')} AS {name}" for name in known)
+        fields = f"explode(array(if({is_record('record')}, {split_record('record')}, NULL)))"
+        values = (
+            f"{field_value(f'get(fields, if(is_malformed, -1, places[{number}]))')} AS {name}"
+            for number, name in enumerate(KNOWN_COLUMNS[log_name])
+        )
         return (
-            self._chunks(log_name, files)
-            .selectExpr("*", *_file_columns(), *places)
-            .selectExpr("*", "explode(records) AS record")
-            .selectExpr("*", fields)
+            reduce(DataFrame.union, parts or [local_frame(self.spark, [], _HEADED_SCHEMA)])
+            .selectExpr("*", f"{fields} AS fields")
+            .selectExpr("*", "(array_size(fields) <= width) IS NOT TRUE AS is_malformed")
             .selectExpr(
                 f"inline(array(struct({', '.join(values)})))",
-                "audience",
-                "file_day",
+                *DAY,
                 "record",
-                "header",
+                "header_of",
                 "is_malformed",
             )
         )
 
-    def read(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+    def read(self, log_name: str, files: DataFrame) -> DataFrame:
         """Read those of ``files`` that belong to one log into typed rows, like the parsed log's.
 
         Absent, empty and unreadable fields are null, and a repeated header is skipped.
         """
-        records = self.records(log_name, files).where("record <> header")
-        return records.selectExpr(*typed_columns(log_name), "audience", "file_day")
+        return typed_rows(self.records(log_name, files).where(IS_DATA), log_name)
 
-    def unreadable_fields(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
+    def unreadable_fields(self, log_name: str, files: DataFrame) -> DataFrame:
         """Count, per daily file and column, the values that ``read`` turns into null.
 
         A row with an unreadable amount or campaign still counts, so nothing else shows the loss.
@@ -165,61 +201,38 @@ class RawLogs:
         stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, text, is_lost)"
         return (
             self.records(log_name, files)
-            .where("record <> header")
+            .where(IS_DATA)
             .selectExpr("*", f"'{log_name}' AS log_name", stacked)
             .where("is_lost AND text IS NOT NULL")
-            .groupBy("audience", "log_name", "file_day", "column_name")
+            .groupBy(*FILE_KEYS, "column_name")
             .agg(*named(unreadable="count(*)", example="min(text)"))
         )
 
-    def log_findings(self, log_name: str) -> None:
-        """Warn of the missing columns and malformed records that finished reads have met."""
-        headers, malformed = [], Counter()
-        for (uri, _), (header, count) in sorted(self._findings[log_name].value.items()):
-            headers.append(header)
-            malformed[unquote(uri)] += count
-        self._findings[log_name].value = {}
-        required = KNOWN_COLUMNS[log_name].keys() - {OPTIONAL_COLUMN}
-        for header in dict.fromkeys(headers):
-            if absent := ", ".join(sorted(required - set(field_values(header)))):
-                logger.warning("Some %s files lack %s; header: %s", log_name, absent, header)
-        for path, count in (+malformed).items():
-            logger.warning("%d malformed records in %s", count, path)
-
-    def _list(self, folders: set[str], days: Collection[date]) -> dict[str, Version]:
-        """The version of each of these days' files in these folders, by path."""
-        existing = folders.intersection(FileSystem(self.spark, self.root).find(self.root, "*/*"))
-        if not existing:
-            return {}
-        # Listing through this source runs on the cluster and opens no file.
-        listing = self.spark.read.load(
-            [literal_path(f"{self.root}/{folder}") for folder in existing],
-            format="binaryFile",
-            recursiveFileLookup=True,
-            pathGlobFilter="*.gz",
-        )
-        versions = (
-            listing.selectExpr("length", "modificationTime", "_metadata.file_path AS path")
-            .groupBy(*named(uri=_DAILY_URI))
-            .agg(*named(modified="max(unix_micros(modificationTime))", size="sum(length)"))
-            .where(is_in("substring_index(uri, '/', -1)", map(_file_name, days)))
-        )
-        rows = collect_small(versions, "daily files")
-        return {unquote(row.uri): Version(row.modified, row.size) for row in rows}
-
-    def _chunks(self, log_name: str, files: Sequence[DailyFile]) -> DataFrame:
-        paths = [f"{self.root}/{file.relative_path}" for file in files if file.log_name == log_name]
-        if not paths:
-            return local_frame(self.spark, [], CHUNK_SCHEMA)
-        ship_library(self.spark)
-        findings = self._findings[log_name]
-        lines = (
-            self.spark.read.text(list(map(literal_path, paths)), lineSep="\n")
-            .selectExpr("_metadata.file_path AS path", "make_valid_utf8(value) AS line")
-            .selectExpr("xxhash64(path) AS file", f"{_DAILY_URI} AS uri", "line")
-        )
-        chunks = lines.mapInArrow(lambda batches: chunks_of(batches, findings), CHUNK_SCHEMA)
-        return chunks.repartition(shuffle_partitions(chunks))
+    def _versions(self, listings: Iterable[Sequence[str]]) -> DataFrame:
+        """The daily files at or below each list of relative paths."""
+        version = f"CAST(struct(max(unix_micros(modificationTime)), sum(length)) AS {VERSION})"
+        found = local_frame(self.spark, [], FILE_SCHEMA)
+        for paths in listings:
+            listing = list_files(self.spark, [f"{self.root}/{path}" for path in paths], "*.gz")
+            files = _daily_parts(listing).groupBy(*FILE_KEYS).agg(*named(version=version))
+            found = found.union(materialize(files))
+        return found
+
+    def _headed(self, log_name: str, paths: set[str], joined: bool = False) -> Iterator[DataFrame]:
+        """One wave's records as ``_HEADED_SCHEMA``: those of lines that had to be joined apart."""
+        records = materialize(join_lines(self._lines(paths))) if joined else self._lines(paths)
+        parts = materialize(_with_columns_placed(survey(records), log_name))
+        days = {unquote(day.uri): day for day in _by_daily_file(parts).collect()}
+        if not joined and (unsplit := {path for path, day in days.items() if day.unsplit}):
+            yield from self._headed(log_name, unsplit, joined=True)
+            days = {path: day for path, day in days.items() if path not in unsplit}
+            records = self._lines(days) if days else records
+        if days:
+            _log_findings(log_name, days)
+            yield _with_headers(records, parts, days.values())
+
+    def _lines(self, paths: Iterable[str]) -> DataFrame:
+        return read_lines(self.spark, (f"{self.root}/{path}" for path in sorted(paths)))
 
 
 def typed_columns(log_name: str) -> list[str]:
@@ -227,17 +240,69 @@ def typed_columns(log_name: str) -> list[str]:
     return [f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items()]
 
 
-def _file_name(day: date) -> str:
-    return f"{day.year:04d}{day:%m%d}.csv.gz"
-
-
-def _file_columns() -> list[str]:
-    """Expressions that take ``audience`` and ``file_day`` from a file's ``uri``."""
-    # An audience's name is encoded twice, by ``safe_name`` and in the URI.
-    decoded = "url_decode(replace(url_decode(replace(folder, '+', '%2B')), '+', '%2B'))"
-    return [
-        "substring_index(uri, '/', 1) AS folder",
-        "int(left(substring_index(uri, '/', -1), 8)) AS digits",
-        f"replace({decoded}, url_decode({literal(EMPTY_NAME)})) AS audience",
-        "make_date(digits DIV 10000, digits DIV 100 % 100, digits % 100) AS file_day",
-    ]
+def typed_rows(records: DataFrame, log_name: str, formats: DataFrame | None = None) -> DataFrame:
+    """Convert the known columns. Times are ISO 8601, unless ``formats`` has each day's own."""
+    time, *others = typed_columns(log_name)
+    if formats is not None:
+        records = records.join(broadcast_if_small(formats), DAY)
+        time = f"{parse_detected_time('ts')} AS ts"
+    return records.selectExpr(time, *others, *DAY)
+
+
+def _daily_parts(listing: DataFrame) -> DataFrame:
+    """Give listed files their ``FILE_KEYS``, and leave out those that are not named like logs."""
+    return (
+        listing.selectExpr("length", "modificationTime", "_metadata.file_path AS path")
+        .select("*", *named(uri=_DAILY_URI))
+        .select("*", *named(**_FROM_URI))
+        .where(f"file_day IS NOT NULL AND {is_in('log_name', LOG_NAMES)}")
+    )
+
+
+def _with_columns_placed(surveyed: DataFrame, log_name: str) -> DataFrame:
+    """Add where each known column stands in a part's header, -1 if it is ``absent``."""
+    known = array_of(KNOWN_COLUMNS[log_name], "string")
+    required = array_of(sorted(KNOWN_COLUMNS[log_name].keys() - {OPTIONAL_COLUMN}), "string")
+    names = f"transform({split_record('header')}, field -> {field_value('field')})"
+    return surveyed.select("*", *named(uri=_DAILY_URI, names=names)).select(
+        "uri",
+        "width",
+        "records",
+        "unsplit",
+        "malformed",
+        *named(
+            **_FROM_URI,
+            part="xxhash64(path)",
+            header_digest="xxhash64(header)",
+            shown=f"left(header, {_SHOWN_CHARACTERS})",
+            places=f"transform({known}, name -> int(array_position(names, name)) - 1)",
+            absent=f"array_join(array_except({required}, names), ', ')",
+        ),
+    )
+
+
+def _by_daily_file(parts: DataFrame) -> DataFrame:
+    figures = named(parts="count(*)", largest="max(records)", lack="max(struct(absent, shown))")
+    return parts.groupBy("uri").agg(*sums("records", "unsplit", "malformed"), *figures)
+
+
+def _with_headers(records: DataFrame, parts: DataFrame, days: Collection[Row]) -> DataFrame:
+    """Give records what their header says. Those of a part too large for one core are dealt out."""
+    records = records.where("record <> ''").selectExpr("xxhash64(path) AS part", "place", "record")
+    if sum(day.parts for day in days) <= SMALL_TABLE_ROWS:
+        parts = F.broadcast(parts)
+    headed, tasks = records.join(parts, "part"), shuffle_partitions(records)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    share = max(sum(day.records for day in days) // cores, _LEAST_SHARE)
+    if max(day.largest for day in days) > share:
+        task = f"int(pmod(hash(part) + place % ceil(records / {share}), {tasks}))"
+        headed = headed.repartitionById(tasks, F.expr(task))
+    header_of = "if(xxhash64(record) = header_digest, part, NULL) AS header_of"
+    return headed.selectExpr("record", header_of, "width", "places", *DAY)
+
+
+def _log_findings(log_name: str, days: dict[str, Row]) -> None:
+    for absent, header in sorted({day.lack for day in days.values() if day.lack.absent}):
+        logger.warning("Some %s files lack %s; header: %s", log_name, absent, header)
+    for path in sorted(path for path, day in days.items() if day.malformed):
+        logger.warning("%d malformed records in %s", days[path].malformed, path)

@@ -1,51 +1,65 @@
 """Cleaned log rows as Parquet by audience and day, where a day is always replaced whole.
 
-    <root>/load=<name>/audience=<audience>/file_day=<day>/*.parquet
-    <root>/_loads/<name>.json
+    <root>/load=<number>-<variant>-<id>/audience=<audience>/file_day=<day>/*.parquet
+    <root>/ledger/load=<number>-<variant>-<id>/*.parquet
 
-Each write fills a new ``load`` folder and then lists, under ``_loads``, the load that every day is
-now to be read from. So an interrupted write is never seen, a day without rows can be stored like
-any other, and files that a running report reads stay where they are.
-One writer may work on a store at a time.
+Each write fills a new ``load`` folder and then adds that load's days to the ledger, a plain table
+in which a day's latest entry counts. So an interrupted write is never seen, a day without rows can
+be stored like any other, and files that a running report reads stay where they are.
+
+A variant stands for one way of thinning the raw rows, and never sees the days of another. Only the
+upgraded days, whose raw files are gone, belong to all. One writer may work on a store at a time.
 """
 
-import json
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from twoarm.frames import estimated_bytes, local_frame, shuffle_partitions
-from twoarm.functions.literals import is_in, literal
-from twoarm.operators.cleaning import EXPOSURE_LOG, EXPOSURE_SCHEMA, OUTCOME_LOG, OUTCOME_SCHEMA
-from twoarm.sources.daily_files import Version
-from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, literal_path, safe_name
-
-Day = tuple[str, date]
+from twoarm.frames import (
+    ROWS_PER_WAVE,
+    broadcast_if_small,
+    each_row,
+    estimated_bytes,
+    local_frame,
+    named,
+    shuffle_partitions,
+)
+from twoarm.functions.literals import is_in
+from twoarm.operators.cleaning import (
+    EXPOSURE_LOG,
+    EXPOSURE_SCHEMA,
+    OUTCOME_LOG,
+    OUTCOME_SCHEMA,
+    from_files,
+)
+from twoarm.sources.daily_files import DAY, VERSION
+from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, list_files, literal_path, safe_name
+
+UNFILTERED = "all"
+UPGRADED = "upgraded"
+# One stored copy of a day.
+COPY = ["load", *DAY]
+# All but the day are null unless it came from a raw file, and the last three unless that file's
+# time format was detected.
+LEDGER_SCHEMA = f"""audience string, file_day date, version {VERSION}, time_format string,
+    ambiguous boolean, records bigint"""
+IS_UPGRADED = f"split_part(load, '-', 2) = '{UPGRADED}'"
 
 _SMALL_WRITE_BYTES = 8 * 1024**2
+_COPY_NAME = "concat_ws('/', load, file_day, audience)"
 
 # Spark files an empty partition value under this name and reads it back as null.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_AUDIENCE = "coalesce(audience, '')"
-AUDIENCE_FROM_PARTITION = f"{_AUDIENCE} AS audience"
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+AUDIENCE_FROM_PARTITION = "coalesce(audience, '') AS audience"
 
 # The load folders that this process has written. No other is ever deleted from.
 _own_loads: set[str] = set()
 
 
-class StoredDay(NamedTuple):
-    """Where a day's rows are, and the version of the raw file that they came from, if any."""
-
-    load: str
-    version: Version | None
-
-
 def by_day(rows: DataFrame, *finer: str) -> DataFrameWriter:
     """A writer that partitions by audience and day into few files, splitting large days."""
     columns = ("audience", "file_day", *finer)
@@ -71,12 +85,16 @@ def read_partitions(
 
 
 class DayStore:
-    """One log's store below ``root``; ``schema`` includes ``audience`` and ``file_day``."""
+    """One variant of one log below ``root``; ``schema`` includes ``audience`` and ``file_day``.
+
+    A table that it returns describes the store as it was then, even after further writes.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, variant: str = UNFILTERED):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.variant = variant
         self._files = FileSystem(spark, root)
 
     @classmethod
@@ -89,99 +107,139 @@ class DayStore:
         """The store of one revenue event within a customer's ``root``."""
         return cls(spark, f"{root}/{OUTCOME_LOG}/event={safe_name(revenue_event)}", OUTCOME_SCHEMA)
 
-    def days(self) -> dict[Day, StoredDay]:
-        """Every stored day, with or without rows."""
-        lists = [self._files.read_text(self._list_of(load)) for load in self._loads()[-1:]]
-        return {
-            (audience, date.fromisoformat(day)): StoredDay(load, version and Version(*version))
-            for text in lists
-            for audience, day, load, version in json.loads(text)
-        }
+    def as_variant(self, variant: str) -> "DayStore":
+        """The same log under another variant, which is named by letters and digits."""
+        return DayStore(self.spark, self.root, self.schema, variant)
 
-    def write(self, rows: DataFrame, versions: Mapping[Day, Version | None] | None = None) -> None:
-        """Replace some days and leave the others untouched.
+    def variants(self) -> list["DayStore"]:
+        """Every variant that has days of its own."""
+        return list(map(self.as_variant, sorted({*map(_variant_of, self._complete_loads())})))
 
-        The days are the keys of ``versions``, even those without rows, or else those of ``rows``.
+    def loads(self) -> list[str]:
+        """The complete loads that this variant sees, oldest first."""
+        seen = (self.variant, UPGRADED)
+        return [load for load in self._complete_loads() if _variant_of(load) in seen]
+
+    def days(self) -> DataFrame:
+        """Every stored day, with or without rows: ``LEDGER_SCHEMA``, ``load`` and ``copies``."""
+        return self._entries(self.loads()).where("is_current").drop("is_current")
+
+    def own_days(self) -> DataFrame:
+        """Those ``days`` that were stored under this very variant."""
+        return self.days().where(is_in("split_part(load, '-', 2)", [self.variant]))
+
+    def write(self, rows: DataFrame, days: DataFrame | None = None, regroup: bool = True) -> None:
+        """Replace some days and leave the others untouched. An upgraded day outranks all others.
+
+        ``days`` has a row for each, even if it has no rows, with any columns of ``LEDGER_SCHEMA``.
+        By default the days are those of ``rows``. Rows that come from daily files need no shuffle
+        to ``regroup`` them.
         """
-        load = f"{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        by_day(rows).parquet(self._folder_of(load))
+        number = max(map(_number_of, self._begun_loads()), default=0) + 1
+        load = f"{number:09d}-{self.variant}-{uuid.uuid4().hex[:8]}"
+        (by_day(rows) if regroup else rows.write.partitionBy(*DAY)).parquet(self._folder_of(load))
         _own_loads.add(self._folder_of(load))
-        if versions is None:
-            versions = dict.fromkeys(self._day_folders(load))
-        held = self.days() | {day: StoredDay(load, version) for day, version in versions.items()}
-        listed = [[audience, str(day), *stored] for (audience, day), stored in held.items()]
-        self._files.publish_text(self._list_of(load), json.dumps(listed))
+        blank = local_frame(self.spark, [], LEDGER_SCHEMA)
+        listed = self.folders([load]) if days is None else days
+        entries = blank.unionByName(listed, allowMissingColumns=True).select(blank.columns)
+        writer = entries.hint("rebalance").write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.root}/ledger/load={load}")
 
     def read(
         self, audiences: Collection[str] | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
-        """The current rows of these audiences and days, by default all; no other file is read."""
-        return self.read_days(
-            (audience, day)
-            for audience, day in self.days()
-            if (audiences is None or audience in audiences) and (days is None or day in days)
-        )
-
-    def read_days(self, days: Iterable[Day]) -> DataFrame:
-        """The current rows of these stored days."""
-        held, days = self.days(), list(days)
-        return self.only_current(self._read({held[day].load for day in days}), days).drop("load")
+        """The current rows of these audiences and days, by default all; no other day is read."""
+        loads = self.loads()
+        if len(loads) > 1:
+            rows = self._read_current(from_files(self._entries(loads), audiences, days))
+        else:
+            rows = self._read(loads)
+        return from_files(rows, audiences, days).drop("load")
+
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The current rows of the distinct days in a table of ``audience`` and ``file_day``."""
+        wanted = days.selectExpr(*DAY, "true AS is_wanted")
+        entries = self._entries(self.loads()).join(wanted, DAY, "left")
+        chosen = entries.select(*COPY, *named(is_current="is_current AND is_wanted IS TRUE"))
+        return self._read_current(chosen).drop("load")
 
     def read_every_load(self) -> DataFrame:
-        """The rows of all files with their ``load``, superseded and unfinished ones included."""
+        """The rows of all files with their ``load``: of any variant, superseded or unfinished."""
         return self._read(self._begun_loads())
 
-    def only_current(self, rows: DataFrame, days: Iterable[Day]) -> DataFrame:
-        """Keep those rows of these stored days that come from the day's current ``load``."""
-        held, dates, audiences = self.days(), defaultdict(list), defaultdict(list)
-        for audience, day in sorted(days):
-            dates[held[audience, day].load, audience].append(day)
-        # Audiences are mostly loaded together, so that this takes a few terms per load.
-        for (load, audience), own in dates.items():
-            audiences[load, tuple(own)].append(audience)
-        terms = [
-            f"load = {literal(load)} AND {is_in('file_day', own)} AND {is_in(_AUDIENCE, names)}"
-            for (load, own), names in audiences.items()
-        ]
-        return rows.where(f"greatest(false, false{''.join(f', {term}' for term in terms)})")
-
-    def discard(self, copies: Iterable[tuple[str, str, date]]) -> list[str]:
-        """Delete superseded copies (load, audience, day) that this process wrote itself.
-
-        Returns the folders of the others, which stay.
+    def folders(self, loads: Sequence[str]) -> DataFrame:
+        """The ``folder`` of each ``COPY`` in these loads that has rows, from a listing alone."""
+        files = list_files(self.spark, map(self._folder_of, loads), "*.parquet")
+        value = "url_decode(replace(regexp_extract(path, '.*/{}=([^/]*)/'), '+', '%2B'))".format
+        copy = named(
+            load=value("load"),
+            audience=f"coalesce(nullif({value('audience')}, '{EMPTY_PARTITION}'), '')",
+            file_day=f"date({value('file_day')})",
+            folder="regexp_replace(path, '/[^/]*$', '')",
+        )
+        return files.select(*copy).distinct()
+
+    def discard(self, copies: DataFrame) -> list[str]:
+        """Delete those of a table of copies that are superseded and that this process wrote itself.
+
+        Returns the folders of the other superseded ones, which stay.
         """
-        held, folders, left = self.days(), {}, []
-        for load, audience, day in copies:
-            if (audience, day) in held and held[audience, day].load == load:
-                raise ValueError(f"{audience!r} on {day} is still read from load {load}")
-            if load not in folders:
-                folders[load] = self._day_folders(load)
+        for variant in self.variants():
+            copies = copies.join(variant.days(), COPY, "left_anti")
+        found, left = self.folders(self._begun_loads()).join(copies, COPY, "left_semi"), []
+        for load, folder in each_row(found.select("load", "folder")):
+            path = "/".join([self._folder_of(load), *folder.split("/")[-len(DAY) :]])
             if self._folder_of(load) in _own_loads:
-                self._files.delete_folder(folders[load][audience, day])
+                self._files.delete_folder(path)
             else:
-                left.append(folders[load][audience, day])
+                left.append(path)
         return left
 
     def unused_folders(self) -> list[str]:
-        """Load folders that no day is read from any more, for a retention job to clear.
+        """Load folders that no variant reads a day from any more, for a retention job to clear.
 
-        It spares folders numbered beyond the last complete load, which may be being written.
+        It spares the last complete load and those after it, which may be being written.
+        """
+        last = max(map(_number_of, self._complete_loads()), default=0)
+        current = (variant.days().select("load").distinct() for variant in self.variants())
+        in_use = {load for loads in current for (load,) in each_row(loads)}
+        unused = (load for load in self._begun_loads() if load not in in_use)
+        return [self._folder_of(load) for load in unused if _number_of(load) < last]
+
+    def _entries(self, loads: Sequence[str]) -> DataFrame:
+        """The ledger of these loads, with each day's ``copies`` and which one ``is_current``."""
+        ledger = f"{self.root}/ledger"
+        folders = [f"{ledger}/load={load}" for load in loads]
+        entries = read_partitions(self.spark, ledger, folders, f"{LEDGER_SCHEMA}, load string")
+        if len(loads) <= 1:
+            return entries.select("*", *named(copies="1L", is_current="true"))
+        of_day = "OVER (PARTITION BY audience, file_day)"
+        is_current = f"load = max_by(load, struct({IS_UPGRADED}, load)) {of_day}"
+        return entries.select("*", *named(copies=f"count(*) {of_day}", is_current=is_current))
+
+    def _read_current(self, entries: DataFrame) -> DataFrame:
+        """Read the loads that have a current entry, less the days of their other entries.
+
+        A few such days are pruned from the scan, and many are removed by a join.
         """
-        complete = len(self._loads())
-        in_use = {stored.load for stored in self.days().values()}
-        return [
-            self._folder_of(load)
-            for load in self._begun_loads()
-            if load not in in_use and int(load.partition("-")[0]) <= complete
-        ]
+        counts = named(current="count_if(is_current)", others="count_if(NOT is_current)")
+        by_load = entries.groupBy("load").agg(*counts).where("current > 0")
+        others = dict(each_row(by_load.select("load", "others")))
+        rows = self._read(others)
+        skipped = entries.where(f"NOT is_current AND {is_in('load', others)}").select(*COPY)
+        if sum(others.values()) > ROWS_PER_WAVE:
+            return rows.join(broadcast_if_small(skipped), COPY, "left_anti").select(rows.columns)
+        names = skipped.selectExpr(_COPY_NAME).collect() if any(others.values()) else []
+        return rows.where(f"NOT ({is_in(_COPY_NAME, (name for (name,) in names))})")
 
     def _read(self, loads: Iterable[str]) -> DataFrame:
         folders = sorted(map(self._folder_of, loads))
         return read_partitions(self.spark, self.root, folders, f"{self.schema}, load string")
 
-    def _loads(self) -> list[str]:
-        lists = self._files.find(f"{self.root}/_loads", "*.json")
-        return [name.removesuffix(".json") for name in lists]
+    def _complete_loads(self) -> list[str]:
+        markers = self._files.find(f"{self.root}/ledger", "load=*/_SUCCESS")
+        return [marker.removeprefix("load=").partition("/")[0] for marker in markers]
 
     def _begun_loads(self) -> list[str]:
         return [folder.removeprefix("load=") for folder in self._files.find(self.root, "load=*")]
@@ -189,17 +247,6 @@ class DayStore:
     def _folder_of(self, load: str) -> str:
         return f"{self.root}/load={load}"
 
-    def _list_of(self, load: str) -> str:
-        return f"{self.root}/_loads/{load}.json"
-
-    def _day_folders(self, load: str) -> dict[Day, str]:
-        folders = {}
-        for partition in self._files.find(self._folder_of(load), "audience=*/file_day=*"):
-            audience, day = (unquote(part.partition("=")[2]) for part in partition.split("/"))
-            key = "" if audience == _EMPTY_PARTITION else audience, date.fromisoformat(day)
-            folders[key] = f"{self._folder_of(load)}/{partition}"
-        return folders
-
 
 def outcome_stores(spark: SparkSession, root: str) -> dict[str, DayStore]:
     """The store of every revenue event that is kept within a customer's ``root``."""
@@ -207,3 +254,11 @@ def outcome_stores(spark: SparkSession, root: str) -> dict[str, DayStore]:
     names = (folder.removeprefix("event=") for folder in folders)
     events = ("" if name == EMPTY_NAME else unquote(name) for name in names)
     return {event: DayStore.of_outcomes(spark, root, event) for event in events}
+
+
+def _number_of(load: str) -> int:
+    return int(load.split("-")[0])
+
+
+def _variant_of(load: str) -> str:
+    return load.split("-")[1]

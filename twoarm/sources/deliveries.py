@@ -5,18 +5,17 @@ same audience, log and day replaces the earlier one.
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, local_frame, named, shuffle_partitions
+from twoarm.frames import in_waves, local_frame, named, shuffle_partitions
 from twoarm.functions.literals import array_of, is_in, lookup
-from twoarm.operators.cleaning import LOG_NAMES
-from twoarm.sources.daily_files import DailyFile, Version
+from twoarm.operators.cleaning import LOG_NAMES, from_files
+from twoarm.sources.daily_files import FILE_KEYS, VERSION, path_of
 from twoarm.sources.filesystem import FileSystem, for_each_file
 
 LINES_PER_PART = 100_000
@@ -37,20 +36,21 @@ class DeliveryArchive:
         """The deliveries of one of the two logs."""
         return replace(self, files=self.files.where(is_in("log_name", [log_name])))
 
-    def within(
-        self, audiences: Collection[str], days: Mapping[str, Collection[date]]
-    ) -> "DeliveryArchive":
-        """The deliveries of these audiences and, by the name of each log, these file days."""
-        logs = (f"log_name = '{name}' AND {is_in('file_day', days[name])}" for name in LOG_NAMES)
-        chosen = self.files.where(is_in("audience", audiences)).where(" OR ".join(logs))
-        return replace(self, files=chosen)
-
-    def latest(self) -> list[DailyFile]:
-        """The delivery in force for each audience, log and day."""
+    def find(
+        self,
+        log_name: str,
+        audiences: Collection[str] | None = None,
+        days: Collection[date] | None = None,
+    ) -> DataFrame:
+        """The ``latest`` deliveries of one log for these audiences and days, by default for all."""
+        return from_files(self.of_log(log_name).latest(), audiences, days)
+
+    def latest(self) -> DataFrame:
+        """The delivery in force for each audience, log and day, as ``FILE_SCHEMA``."""
         return self._one_per_day("max")
 
-    def earliest(self) -> list[DailyFile]:
-        """The first delivery of each audience, log and day."""
+    def earliest(self) -> DataFrame:
+        """The first delivery of each audience, log and day, as ``FILE_SCHEMA``."""
         return self._one_per_day("min")
 
     def missing(self, days: Iterable[date], audiences: Collection[str] | None = None) -> DataFrame:
@@ -64,62 +64,52 @@ class DeliveryArchive:
         return (
             senders.selectExpr("*", f"explode({array_of(LOG_NAMES, 'string')}) AS log_name")
             .selectExpr("*", f"explode({array_of(days, 'date')}) AS file_day")
-            .join(self.files, ["audience", "log_name", "file_day"], "left_anti")
+            .join(self.files, FILE_KEYS, "left_anti")
             .selectExpr("*", f"{path} AS path")
         )
 
     def lay_out(
-        self, chosen: Collection[DailyFile], root: str, lines_per_part: int | None = LINES_PER_PART
+        self, chosen: DataFrame, root: str, lines_per_part: int | None = LINES_PER_PART
     ) -> None:
         """Write the chosen deliveries as gzip below ``root``, which must not hold them yet.
 
         Every delivery becomes a folder of parts with about ``lines_per_part`` lines each, so that
         no day is too large for a task. With None, every delivery becomes one plain file instead.
+        If ``chosen`` has a column ``folder``, each goes below that folder of the root.
         """
-        self.lay_out_apart({root: chosen}, lines_per_part)
-
-    def lay_out_apart(
-        self,
-        chosen: Mapping[str, Collection[DailyFile]],
-        lines_per_part: int | None = LINES_PER_PART,
-    ) -> None:
-        """``lay_out`` different deliveries below several roots of one file system, in one pass."""
-        file_ids = {file.version.number for files in chosen.values() for file in files}
-        if not file_ids:
-            return
-        incoming = f"{min(chosen)}/_incoming-{uuid.uuid4().hex[:8]}"
-        self._write_parts(is_in("file_id", sorted(file_ids)), lines_per_part, incoming)
+        if "folder" not in chosen.columns:
+            chosen = chosen.withColumn("folder", F.lit("."))
+        for wave in in_waves(chosen, ["version"]):
+            self._lay_out_wave(wave, root, lines_per_part)
+
+    def _lay_out_wave(self, wave: Sequence[Row], root: str, lines_per_part: int | None) -> None:
+        targets = {file.version.number: f"{root}/{file.folder}/{path_of(file)}" for file in wave}
+        incoming = f"{root}/_incoming-{uuid.uuid4().hex[:8]}"
+        self._write_parts(is_in("file_id", sorted(targets)), lines_per_part, incoming)
         file_system = FileSystem(self.files.sparkSession, incoming)
 
-        def put_in_place(root: str, file: DailyFile) -> None:
-            written = f"{incoming}/file_id={file.version.number}"
+        def put_in_place(file_id: int) -> None:
+            written = f"{incoming}/file_id={file_id}"
             if lines_per_part is None:
                 (only_part,) = file_system.find(written, "*.gz")
                 written = f"{written}/{only_part}"
-            file_system.rename(written, f"{root}/{file.relative_path}")
-
-        for root, files in chosen.items():
-            for folder in {file.relative_path.rpartition("/")[0] for file in files}:
-                file_system.make_folder(f"{root}/{folder}")
-            for_each_file(partial(put_in_place, root), files)
-
-    def _one_per_day(self, pick: str) -> list[DailyFile]:
-        days = (
-            self.files.where(is_in("log_name", LOG_NAMES))
-            .groupBy("audience", "log_name", "file_day")
-            .agg(*named(version=f"{pick}(struct(unix_micros(delivered_at), file_id))"))
-        )
-        return [
-            DailyFile(audience, log_name, day, Version(*version))
-            for audience, log_name, day, version in sorted(collect_small(days, "daily files"))
-        ]
+            file_system.rename(written, targets[file_id])
+
+        for folder in {target.rpartition("/")[0] for target in targets.values()}:
+            file_system.make_folder(folder)
+        for_each_file(put_in_place, targets)
+
+    def _one_per_day(self, pick: str) -> DataFrame:
+        version = f"{pick}(CAST(struct(unix_micros(delivered_at), file_id) AS {VERSION}))"
+        known = self.files.where(is_in("log_name", LOG_NAMES))
+        return known.groupBy(*FILE_KEYS).agg(*named(version=version))
 
     def _write_parts(self, is_chosen: str, lines_per_part: int | None, folder: str) -> None:
         lines = self.lines.where(is_chosen)
         parts = {}
         if lines_per_part is not None:
             sizes = lines.groupBy("file_id").agg(*named(parts=f"ceil(count(*) / {lines_per_part})"))
-            parts = dict(collect_small(sizes.where("parts > 1"), "large deliveries"))
+            parts = dict(sizes.where("parts > 1").collect())
         count = lookup("file_id", parts, default=1)
         headers = self.files.where(is_chosen).selectExpr(
             "file_id",

@@ -21,8 +21,6 @@ logger = logging.getLogger(__name__)
 
 CELL_SCHEMA = "position int, metric string, segment string, metric_value double"
 
-_COLUMN_ORDER = f"""struct(
-    array_position({array_of(SEGMENT_KINDS, "string")}, segment_kind), campaign_id, segment)"""
 _HAS_OWN_COLUMN = "segment_kind <> 'group' OR segment <> 'total'"
 _LOOKS_LIKE_A_CAMPAIGN = r"segment_kind = 'group' AND segment RLIKE r'^c_-?\d+( \(group\))*\z'"
 _QUOTED_OR_PLAIN = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -45,15 +43,15 @@ def metric_rows(report: DataFrame, keys: Sequence[str] = ("segment",)) -> DataFr
 
 
 def in_display_order(report: DataFrame) -> DataFrame:
-    """Sort a report: the total, the groups by name, the campaigns by id."""
-    return report.orderBy(F.expr(_COLUMN_ORDER))
+    """Sort a report: the total, the groups by any ``group_place`` and name, the campaigns."""
+    return report.orderBy(F.expr(_column_order(report)))
 
 
 def report_cells(report: DataFrame) -> DataFrame:
     """One report as a row per metric and segment, in the order in which a sheet is read."""
-    cells = metric_rows(report, ["segment_kind", "segment", "campaign_id"])
-    in_order = cells.orderBy("position", F.expr(_COLUMN_ORDER))
-    return in_order.select("position", "metric", "segment_kind", "segment", "metric_value")
+    placed = report.select("*", *named(place=_column_order(report)))
+    cells = metric_rows(placed, ["segment_kind", "segment", "place"]).orderBy("position", "place")
+    return cells.select("position", "metric", "segment_kind", "segment", "metric_value")
 
 
 def report_matrix(report: DataFrame, segments: Sequence[str] = ("total",)) -> DataFrame:
@@ -73,9 +71,9 @@ def write_report(report: DataFrame, path: str) -> str | None:
 def write_reports(reports: DataFrame, paths: Mapping[int, str]) -> list[str]:
     """Write the report of each ``run_id`` to its one CSV file, and return the files written.
 
-    Rows are the labelled metrics. Columns are the total, the groups by name and the campaigns by
-    id, however many there are. A group named ``total`` gets none, and beside campaigns a group
-    named like one is headed ``<name> (group)``. An empty report gives no file.
+    Rows are the labelled metrics. Columns are the segments ``in_display_order``, however many there
+    are. A group named ``total`` gets none, and beside campaigns a group named like one is headed
+    ``<name> (group)``. An empty report gives no file.
 
     The cells are sorted and written in parallel, and their parts then streamed into the file.
     """
@@ -172,9 +170,15 @@ def _read_lists(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return reader.csv(literal_path(BatchFolders(spark, root).latest().path), schema)
 
 
+def _column_order(report: DataFrame) -> str:
+    kind = f"array_position({array_of(SEGMENT_KINDS, 'string')}, segment_kind)"
+    chosen = "group_place" if "group_place" in report.columns else "0"
+    return f"struct({kind}, campaign_id, {chosen}, segment)"
+
+
 def _with_headings(reports: DataFrame) -> DataFrame:
     """The segments that get a column, with its ``place``, ``heading`` and ``is_last``."""
-    shown = reports.where(_HAS_OWN_COLUMN).selectExpr("*", f"{_COLUMN_ORDER} AS place")
+    shown = reports.where(_HAS_OWN_COLUMN).selectExpr("*", f"{_column_order(reports)} AS place")
     # There is one row per run, and the caller holds a path for each.
     ends = F.broadcast(shown.groupBy("run_id").agg(*named(last="max(place)")))
     clashes = f"last.campaign_id IS NOT NULL AND {_LOOKS_LIKE_A_CAMPAIGN}"

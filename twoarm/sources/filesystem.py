@@ -6,12 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _UNSAFE_IN_NAME = re.compile(r"[%/:\\*?\[\]{}\x00-\x1f]|^[._]")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _CONCURRENT_REQUESTS = 16
 EMPTY_NAME = "%00"
+LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 File = TypeVar("File")
 Result = TypeVar("Result")
@@ -22,11 +23,28 @@ def safe_name(text: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", text) or EMPTY_NAME
 
 
+def original_name(in_uri: str) -> str:
+    """SQL for the text whose ``safe_name`` stands in a URI; a name that is none stays as it is."""
+    decode = "try_url_decode(replace({}, '+', '%2B'))".format
+    name = decode(in_uri)
+    return f"if({name} = '{EMPTY_NAME}', '', coalesce({decode(name)}, {name}))"
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that readers, which take patterns, match it and nothing else."""
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def list_files(spark: SparkSession, paths: Iterable[str], pattern: str) -> DataFrame:
+    """The files at or below existing ``paths`` whose name matches a glob, as ``LISTING_SCHEMA``.
+
+    The listing runs on the cluster, and opens no file unless ``content`` is used.
+    """
+    if not (patterns := list(map(literal_path, paths))):
+        return spark.createDataFrame([], f"{LISTING_SCHEMA}, _metadata struct<file_path: string>")
+    return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
 def for_each_file(request: Callable[[File], Result], files: Iterable[File]) -> list[Result]:
     """Make one small request per file, several at a time, since each mostly waits for storage."""
     with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:

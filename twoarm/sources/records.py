@@ -1,127 +1,101 @@
-"""Find where the records of a CSV file end, which only a reader that goes in order can tell.
+"""Find the records of CSV files with SQL functions alone.
 
-This is all that the task which unpacks a file has to do. It hands the records on in chunks, and
-other tasks split and convert their fields.
+Spark's CSV reader binds all files of a scan to one header, and knows either doubled quotes or
+backslashes but not both. So files are read as lines. Nearly always each line is a record, which a
+``survey`` confirms; only the files where it is not are put in order by ``join_lines``.
 """
 
-import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Accumulator, AccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
 
-from twoarm.functions.parsing import ANY_FIELD, IN_QUOTES, UNQUOTED
+from twoarm.frames import named, shuffle_partitions
+from twoarm.functions.parsing import ends_in_escape, ends_in_quotes, field_count, is_record
+from twoarm.sources.filesystem import literal_path
 
-CHUNK_SCHEMA = """uri string, header string, names array<string>, is_malformed boolean,
-    records array<string>"""
-# A quote that is not closed within so many characters is taken for a stray one.
-LONGEST_RECORD = 2**24
+_IN_ORDER = "PARTITION BY path ORDER BY place"
+_SO_FAR = f"OVER ({_IN_ORDER} ROWS UNBOUNDED PRECEDING)"
+_FROM_THE_END = f"OVER ({_IN_ORDER} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-_RECORDS_PER_CHUNK = 2000
-_FIELDS = re.compile(f"(?s)({ANY_FIELD}),")
-_ESCAPE = re.compile(r"(?s)\\(.)")
-_ESCAPE_IN_QUOTES = re.compile(r'(?s)[\\"](.)')
-_WHOLE = re.compile(rf"(?s)((?:(?>{ANY_FIELD}),)*+(?>{ANY_FIELD}))(?:\r\n|\n|\r)")
-_UNFINISHED = re.compile(rf'(?s)(?:(?>{ANY_FIELD}),)*+(?>"{IN_QUOTES}|{UNQUOTED})\Z')
 
+def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Each line as ``record``, with its file's ``path``, a rising ``place`` and its ``ending``.
 
-class Findings(AccumulatorParam):
-    """Collects one finding per file, so that a task which is run again adds nothing."""
-
-    def zero(self, value: dict) -> dict:
-        return {}
-
-    def addInPlace(self, value1: dict, value2: dict) -> dict:
-        value1.update(value2)
-        return value1
-
-
-def field_values(record: str) -> list[str]:
-    """The fields of a well-formed record, without their quotes and escapes."""
-    return [
-        _ESCAPE_IN_QUOTES.sub(r"\1", field[1:-1]) if field[:1] == '"' else _ESCAPE.sub(r"\1", field)
-        for field in _FIELDS.findall(f"{record},")
-    ]
-
-
-def chunks_of(batches: Iterable[pa.RecordBatch], findings: Accumulator) -> Iterator[pa.RecordBatch]:
-    """Turn lines (``file``, ``uri``, ``line``) into rows of ``CHUNK_SCHEMA``.
-
-    ``findings`` gets each file's header and number of malformed records, by ``uri`` and ``file``.
+    A line ends at a line feed or a carriage return, so between the two there is an empty one.
     """
-    for (uri, file), pieces in groupby(_by_file(batches), key=lambda piece: piece[0]):
-        reader, malformed = _FileReader(), 0
-        for good, bad in reader.read(lines for _, lines in pieces):
-            malformed += len(bad)
-            for is_malformed, records in ((False, good), (True, bad)):
-                for start in range(0, len(records), _RECORDS_PER_CHUNK):
-                    chunk = records[start : start + _RECORDS_PER_CHUNK]
-                    yield pa.record_batch(
-                        {
-                            "uri": [uri],
-                            "header": [reader.header],
-                            "names": [reader.names],
-                            "is_malformed": [is_malformed],
-                            "records": pa.ListArray.from_arrays([0, len(chunk)], chunk),
-                        }
-                    )
-        if reader.header is not None:
-            findings.add({(uri, file): (reader.header, malformed)})
-
-
-def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array]]:
-    for batch in batches:
-        start = 0
-        for end in pc.run_end_encode(batch["file"]).run_ends.to_pylist():
-            file = batch["uri"][start].as_py(), batch["file"][start].as_py()
-            yield file, batch["line"][start:end]
-            start = end
-
-
-class _FileReader:
-    """Sorts one file's text into the header, well-formed records and malformed ones."""
-
-    def __init__(self) -> None:
-        self.header: str | None = None
-        self.names: list[str] = []
-        self._pending = ""
-
-    def read(self, batches: Iterable[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        for lines in batches:
-            while self.header is None and len(lines):
-                yield self._one_by_one(lines[:1].to_pylist())
-                lines = lines[1:]
-            records = pc.ascii_rtrim(lines, "\r")
-            if not self._pending and self._are_records(records):
-                yield records.filter(pc.not_equal(records, "")), records[:0]
-            else:
-                yield self._one_by_one(lines.to_pylist())
-        yield self._one_by_one([], at_end=True)
-
-    def _are_records(self, lines: pa.Array) -> bool:
-        """Whether every line is one well-formed record, as nearly always."""
-        further = len(self.names) - 1
-        pattern = f"(?s)^(?:{ANY_FIELD}){f'(?:,(?:{ANY_FIELD})' * further}{')?' * further}$"
-        matches = pc.match_substring_regex(lines.cast(pa.binary()), pattern)
-        return pc.all(matches, min_count=0).as_py()
-
-    def _one_by_one(self, lines: list[str], at_end: bool = False) -> tuple[pa.Array, pa.Array]:
-        """Records may span lines here. One with broken quoting spoils only its first line."""
-        text, at, good, bad = self._pending + "".join(f"{line}\n" for line in lines), 0, [], []
-        while at < len(text):
-            if whole := _WHOLE.match(text, at):
-                record, at = whole[1], whole.end()
-            elif not at_end and len(text) - at < LONGEST_RECORD and _UNFINISHED.match(text, at):
-                break
-            else:
-                end = text.index("\n", at)
-                record, at = text[at:end], end + 1
-            if record and self.header is None:
-                self.header, self.names = record, field_values(record)
-            elif record:
-                fits = whole and len(_FIELDS.findall(f"{record},")) <= len(self.names)
-                (good if fits else bad).append(record)
-        self._pending = text[at:]
-        return pa.array(good, pa.string()), pa.array(bad, pa.string())
+    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n")
+    lines = r"if(contains(text, '\r'), split(text, '\r'), array(text))"
+    return (
+        text.selectExpr("_metadata.file_path AS path", "make_valid_utf8(value) AS text")
+        .selectExpr("path", f"{lines} AS lines")
+        .selectExpr("path", "size(lines) - 1 AS last", "posexplode_outer(lines) (number, record)")
+        .selectExpr(
+            "path",
+            "monotonically_increasing_id() AS place",
+            "record",
+            r"if(number = last, '\n', '\r') AS ending",
+        )
+    )
+
+
+def survey(records: DataFrame) -> DataFrame:
+    """Per ``path``: its ``header`` and that one's ``width`` in fields, and three counts.
+
+    Of its ``records``, those with broken or unfinished quoting are ``unsplit``. These and the ones
+    wider than the header are ``malformed``. Empty lines are no records.
+    """
+    # With a collecting aggregate among them, Spark hashes the lines instead of sorting them.
+    first = named(path="collect_set(path)[0]", first="min_by(record, place)", place="min(place)")
+    by_width = (
+        records.where("record <> ''")
+        .groupBy(*named(part="xxhash64(path)", width=field_count("record")))
+        .agg(*first, *named(records="count(*)"))
+    )
+    files = by_width.groupBy("path").agg(
+        *named(
+            header="min_by(first, place)",
+            width="min_by(width, place)",
+            records="sum(records)",
+            unsplit="sum(if(width IS NULL, records, 0))",
+            widths="collect_list(struct(width, records))",
+        )
+    )
+    wider = "aggregate(widths, 0L, (total, own) -> total + if(own.width > width, own.records, 0))"
+    return files.selectExpr("* EXCEPT (widths)", f"unsplit + {wider} AS malformed")
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines whose break is quoted or escaped, however many and long they are.
+
+    A quote opens a field across lines only if the quote that would end it leaves a well-formed
+    record. Otherwise it is a stray one, and spoils just its own line.
+
+    A line takes a reader from outside quotes to where it ``opens`` says, and from inside to where
+    it ``stays`` says. If both agree it settles the matter, and otherwise it keeps or flips it. So
+    counting the flips since the last settling line tells which breaks lie within quotes.
+    """
+    # An escaped break is an ordinary character, for which a letter stands in on either side.
+    letter = "if({}, 'x', '')".format
+    padded = f"{letter(f'lag(is_escaped) OVER ({_IN_ORDER})')} || record || {letter('is_escaped')}"
+    resumed = """'"' || text"""
+    closes_well = f"last(if(stays, NULL, {is_record(resumed)})) IGNORE NULLS {_FROM_THE_END}"
+    settled = f"last(if(opens = stays, flips + int(stays), NULL)) IGNORE NULLS {_SO_FAR}"
+    whole = "array_join(sort_array(collect_list(struct(place, piece))).piece, '')"
+    return (
+        lines.select("*", *named(is_escaped=ends_in_escape("record")))
+        .select("*", *named(text=padded))
+        .select("*", *named(stays=ends_in_quotes(resumed)))
+        .select("*", *named(opens=f"{ends_in_quotes('text')} AND ({closes_well}) IS TRUE"))
+        .select("*", *named(flips=f"count_if(opens AND NOT stays) {_SO_FAR}"))
+        .select("*", *named(goes_on=f"is_escaped OR (flips + coalesce({settled}, 0)) % 2 = 1"))
+        .selectExpr(
+            "path",
+            "place",
+            f"count_if(NOT goes_on) {_SO_FAR} + int(goes_on) AS number",
+            "if(goes_on, record || ending, record) AS piece",
+        )
+        .repartition(shuffle_partitions(lines), "path", "number")
+        .groupBy("path", "number")
+        .agg(*named(record=whole))
+        .withColumnRenamed("number", "place")
+    )
