@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import SCHEMA, documents_of, edited, odd_documents, prose
 from tests.support import rows_of
 from twoarm.frames import local_frame
+from twoarm.llm import near_duplicates
 from twoarm.llm.alignment import banded_edit_distance
 from twoarm.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from twoarm.llm.order_minhash import OrderMinHash
@@ -25,11 +28,10 @@ def edit_distance(one, other):
 
 def classes_by_hand(texts):
     words = [text.lower().split() for text in texts]
-    shingles = [[tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))] for w in words]
     classes = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        a, b = shingles[one], shingles[other]
-        if classes[one] != classes[other] and set(a) & set(b):
+        a, b = words[one], words[other]
+        if classes[one] != classes[other] and 5 * (Counter(a) - Counter(b)).total() <= 2 * len(a):
             if 5 * edit_distance(a, b) <= max(len(a), len(b)):
                 low, high = sorted((classes[one], classes[other]))
                 classes = [low if class_ == high else class_ for class_ in classes]
@@ -69,10 +71,10 @@ def test_classes_equal_brute_force_with_hot_groups_cut_into_tiles(strained_spark
     base, passage = prose(0, 70), prose(1, 45)
     chain = [prose(2, 70)]
     for seed in range(12):
-        chain.append(edited(chain[-1], seed, 2))
+        chain.append(edited(chain[-1], seed, 6))
     texts = [
-        *(edited(base, seed, seed % 5) for seed in range(90)),
-        *(edited(edited(base, 1000 + seed // 3, 4), seed, 1) for seed in range(30)),
+        *(edited(base, seed, seed % 10) for seed in range(90)),
+        *(edited(edited(base, 1000 + seed // 3, 24), seed, 2) for seed in range(30)),
         *(f"{passage} {prose(seed, 25)}" for seed in range(100, 130)),
         *chain,
         *[prose(3, 30)] * 80,
@@ -86,6 +88,53 @@ def test_classes_equal_brute_force_with_hot_groups_cut_into_tiles(strained_spark
     assert 40 < len(set(expected)) < 120
 
 
+def test_heavily_edited_and_unspaced_copies_are_found(spark):
+    draw, edits = random.Random(0), [15, 30, 45] * 40
+    pairs = [(text, edited(text, n, edits[n])) for n in range(120) for text in [prose(n, 300)]]
+    for letters in ["abcdefghij", "日本語のテキスト。"] * 10:
+        text = "".join(draw.choices(letters, k=1000))
+        pairs.append((text, f"{text[:400]}z{text[401:]}"))
+    found = near_duplicate_classes(documents_of(spark, [text for pair in pairs for text in pair]))
+    classes = dict(rows_of(found, "doc_id", "class_id"))
+    assert all(class_ in (id_, id_ // 2 * 2) for id_, class_ in classes.items())
+    assert len({*classes.values()}) <= len(pairs) + 2
+    assert all(classes[id_] % 2 == 0 for id_ in range(240, 280))
+
+
+@given(st.integers(0, 2**32))
+def test_prefixes_meet_whenever_common_shingles_cover_enough(seed):
+    draw, method = np.random.default_rng(seed), OrderMinHash()
+    one = draw.integers(0, 4, draw.integers(5, 60)).astype("<u4")
+    other = np.where(draw.random(len(one)) < 0.08, 9, one).astype("<u4")
+    own = [method.shingles(words).view(np.int64) for words in (one, other)]
+    covered = (np.convolve(np.isin(a, b), np.ones(5)) > 0 for a, b in (own, own[::-1]))
+    order = draw.permutation(np.union1d(*own))
+    first, second = (method.prefix(w, order[np.isin(order, s)]) for w, s in zip((one, other), own))
+    assert min(map(np.mean, covered)) < 0.8 or {*first} & {*second}
+
+
+def test_pages_on_one_template_are_not_compared_unless_they_share_more(spark, monkeypatch):
+    template, sent = prose(0, 150), []
+    texts = [f"{template} {prose(seed, 60)}" for seed in range(1, 1501)]
+    texts += [f"{text} and an ending" for text in texts[:20]]
+    tiles, members = near_duplicates._tiles, near_duplicates._bucket_members
+
+    def counting(*arguments):
+        sent.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    def crowded_only(*arguments):
+        """Leaves the copies no bucket of their own, so that only the prefix filter finds them."""
+        sized = members(*arguments).selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS size")
+        return sized.where("size > 100").drop("size")
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "_bucket_members", crowded_only)
+    copies = near_duplicate_classes(documents_of(spark, texts)).where("NOT kept")
+    assert rows_of(copies, "doc_id", "class_id") == [(1500 + n, n) for n in range(20)]
+    assert sent[0] < 15 * len(texts) and sent[1] < 200
+
+
 def test_one_unchanged_row_of_each_class_of_odd_rows_stays(spark):
     more = [(60, edited(prose(1, 200_000), 0, 50)), (61, "X "), (70, "second"), (70, "first")]
     extra = local_frame(spark, [(*row, None, None) for row in more], SCHEMA)

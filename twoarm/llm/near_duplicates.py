@@ -1,9 +1,12 @@
 """Find classes of near-duplicate documents: Order MinHash proposes, banded alignment decides.
 
 No step lists the pairs of a bucket. Exact copies are merged first. Then each bucket's most typical
-text is aligned with the others, which connects most of a group of near copies at linear cost. In
-buckets that still hold several classes, the texts outside the largest class are compared with all
-the rest, tile by tile, so that no link is lost.
+text is aligned with the others, which connects nearly all near copies at linear cost.
+
+Some buckets then still hold several classes, as do those of pages on one template. Their texts go
+through an exact prefix filter, which brings two together only if they share one of their rarest
+shingles. It loses no pair whose common shingles cover the threshold's share of both, and lets a
+page that shares nothing but its template meet no other.
 """
 
 from collections.abc import Iterator
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import named, shuffle_partitions
+from twoarm.llm.arrays import lists_of, sorted_distinct
 from twoarm.llm.order_minhash import OrderMinHash, word_hashes
 from twoarm.llm.texts import from_text
 from twoarm.operators.components import connected_components
@@ -53,7 +57,8 @@ def near_duplicate_classes(
     words = _words_of(identified, members.select("node").distinct())
     stars, others = _around_pivots(members)
     known = materialize(connected_components(_links(stars, words, method, words_per_tile)))
-    missed = _links(_unsettled(others, known), words, method, words_per_tile)
+    prefixes = _prefixes(words.join(_in_mixed_buckets(others, known), "node"), method)
+    missed = _links(_unsettled(prefixes), words, method, words_per_tile)
     classes = connected_components(known.union(missed).union(exact))
     return (
         sketches.select("doc_id")
@@ -88,21 +93,20 @@ def _digest() -> Column:
 def _bucket_members(originals: DataFrame, method: OrderMinHash) -> DataFrame:
     """The shared buckets of each text, and its ``popularity``, the sum of their sizes.
 
-    Texts that agree in n tables still meet in the smallest of those buckets after each has left
-    its n - 1 largest. That empties most buckets that exist only because of a common passage.
+    Texts that agree in n tables still meet in the smallest of those buckets if each leaves its
+    n - 1 largest, which mostly exist because of a common passage. Any other ``is_telling``.
     """
     entries = originals.select("node", F.explode("buckets").alias("bucket"))
     sizes = materialize_and_release(entries.groupBy("bucket").count().where("count > 1"))
     smallest_first = "sort_array(collect_list(struct(count, bucket))).bucket"
-    skipped = method.min_agreements - 1
+    is_telling = f"place <= size(shared) - {method.sure_agreements} AS is_telling"
     return materialize_and_release(
         join_salted(entries, sizes, "bucket", by="node")
         .groupBy("node")
         .agg(*named(shared=smallest_first, popularity="sum(count)"))
-        .where(F.size("shared") > skipped)
         .join(originals.groupBy("node").agg(F.sum("length").alias("length")), "node")
-        .withColumn("bucket", F.explode(F.slice("shared", 1, F.size("shared") - skipped)))
-        .drop("shared")
+        .selectExpr("*", "posexplode(shared) AS (place, bucket)")
+        .selectExpr("node", "popularity", "length", "bucket", is_telling)
     )
 
 
@@ -124,16 +128,61 @@ def _around_pivots(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     pivots = members.groupBy("bucket").agg(*named(pivot=most_popular, held="count(*)"))
     pivots = materialize(pivots.where("held > 1"))
     others = join_salted(members, pivots, "bucket", by="node").where("node <> pivot.node")
-    others = materialize(others.selectExpr("bucket", "pivot.node AS group", "node", "length"))
+    others = others.selectExpr("bucket", "pivot.node AS group", "node", "length", "is_telling")
+    others = materialize_and_release(others)
     centres = pivots.selectExpr("pivot.node AS group", "pivot.node", "pivot.length", "true AS asks")
     stars = centres.union(others.selectExpr("group", "node", "length", "false")).distinct()
     return stars.withColumn("component", F.col("node")), others.drop("group")
 
 
-def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts that have a telling bucket in common with one of another ``component``."""
+    classed = members.where("is_telling").join(known, "node", "left")
+    classed = classed.withColumn("component", F.coalesce("component", "node"))
+    classed = materialize_and_release(classed)
+    mixed = look_up(classed, _held_by_several(classed, "bucket"), "bucket", by="node")
+    return mixed.select("node", "length", "component").distinct()
+
+
+def _held_by_several(entries: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one component, with their ``holders``."""
+    spread = named(holders="count(*)", is_mixed="min(component) < max(component)")
+    return materialize_and_release(entries.groupBy(key).agg(*spread).where("is_mixed"))
+
+
+def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Put each text in a ``bucket`` for every shingle of its prefix, rarest first.
+
+    A shingle that no other class has can join nothing, and is left out from the start.
+    """
+
+    def as_lists(arrays: list[np.ndarray]) -> pa.Array:
+        return lists_of(np.concatenate(arrays).view(np.int64), list(map(len, arrays)))
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(packed: pa.Array) -> pa.Array:
+        return as_lists([sorted_distinct(method.shingles(words)) for words in _unpacked(packed)])
+
+    @F.arrow_udf("array<bigint>")
+    def prefix(packed: pa.Array, shared: pa.Array) -> pa.Array:
+        pairs = zip(_unpacked(packed), shared, strict=True)
+        return as_lists([method.prefix(words, own.values.to_numpy()) for words, own in pairs])
+
+    texts = materialize_and_release(texts.repartition(shuffle_partitions(texts), "node"))
+    entries = texts.select("node", "component", F.explode(shingles("words")).alias("shingle"))
+    rarest_first = named(shared="sort_array(collect_set(struct(holders, shingle))).shingle")
+    shared = look_up(entries, _held_by_several(entries, "shingle"), "shingle", by="node")
+    buckets = F.explode(prefix("words", "shared")).alias("bucket")
+    ordered = texts.join(shared.groupBy("node").agg(*rarest_first), "node")
+    return materialize_and_release(ordered.select("node", "length", "component", buckets))
+
+
+def _unpacked(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(words, "<u4") for words in packed.to_pylist()]
+
+
+def _unsettled(classed: DataFrame) -> DataFrame:
     """The buckets that hold several classes, as groups in which all but the largest class ask."""
-    classed = members.join(known, "node", "left")
-    classed = materialize(classed.withColumn("component", F.coalesce("component", "node")))
     mixed = (
         classed.groupBy("bucket", "component")
         .agg(*named(held="count(*)", digest="bit_xor(xxhash64(node))"))

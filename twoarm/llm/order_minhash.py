@@ -14,43 +14,69 @@ import pyarrow.compute as pc
 import xxhash
 
 from twoarm.llm.alignment import banded_edit_distance
-from twoarm.llm.arrays import ItemSets, lists_of, offsets_of, owners_of, scramble, struct_of
-from twoarm.llm.texts import Words
+from twoarm.llm.arrays import (
+    ItemSets,
+    lists_of,
+    offsets_of,
+    owners_of,
+    put_together,
+    scramble,
+    struct_of,
+    sums_of,
+)
+from twoarm.llm.texts import Words, code_points
 
 _HASHES_PER_STEP = 2**17
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# Scripts that are written without spaces, and the length from which any stretch is taken for such.
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+_UNSPACED_CHARACTERS = 100
 
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's lower-cased words, split at ASCII white space, as 32-bit hashes."""
+    """Each text's lower-cased words, split at ASCII white space, as 32-bit hashes.
+
+    In a stretch that is written without spaces, every character is a word.
+    """
     words = Words.of(pc.utf8_lower(texts))
     distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), "<u4")[words.codes]
-    return [hashes[start:end] for start, end in pairwise(offsets_of(words.per_text))]
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), "<u4")
+    is_unspaced = pc.utf8_length(words.distinct).to_numpy() >= _UNSPACED_CHARACTERS
+    is_unspaced |= np.asarray(pc.match_substring_regex(words.distinct, _UNSPACED_SCRIPTS))
+    if is_unspaced.any():
+        whole = lists_of(hashes[~is_unspaced], np.ones((~is_unspaced).sum(), int))
+        cut = lists_of(*code_points(words.distinct.filter(is_unspaced)))
+        parts = put_together((~is_unspaced, whole), (is_unspaced, cut)).take(words.codes)
+        lengths = sums_of(pc.list_value_length(parts).to_numpy(), words.per_text)
+        in_order = parts.flatten().to_numpy()
+    else:
+        in_order, lengths = hashes[words.codes], words.per_text
+    return [in_order[start:end] for start, end in pairwise(offsets_of(lengths))]
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Two texts are alike if their sequences of shingles have an edit similarity of ``threshold``.
+    """Two texts are alike if their sequences of words have an edit similarity of ``threshold``.
 
-    A shingle is ``shingle_words`` consecutive words, or all words of a shorter text. The edit
-    similarity is one minus the edit distance as a share of the longer sequence.
+    That is one minus the edit distance as a share of the longer sequence. A shingle is
+    ``shingle_words`` consecutive words, or all words of a shorter text.
 
     Each of the ``tables`` samples the ``samples`` shingles with the least hashes, telling repeats
-    apart by their occurrence number, and keeps them in text order. Texts are compared if they agree
-    in ``min_agreements`` tables. With the defaults, a pair right at the threshold agrees in about
-    three tables in ten, and fails to be compared about once in 100,000 times.
+    apart by their occurrence number, and keeps them in text order. With the defaults and changes in
+    random places, texts agree in about 11 tables if a tenth of their words differ. Even right at
+    the threshold, nine pairs in ten agree in one. ``sure_agreements`` is the number from which a
+    pair is followed up however crowded its buckets are.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    samples: int = 3
-    tables: int = 48
-    min_agreements: int = 3
+    samples: int = 2
+    tables: int = 64
+    sure_agreements: int = 4
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 1 <= self.min_agreements <= self.tables):
-            raise ValueError("threshold must be in (0, 1] and min_agreements from 1 to tables")
+        if not (0 < self.threshold <= 1 and 1 <= self.sure_agreements <= self.tables):
+            raise ValueError("threshold must be in (0, 1] and sure_agreements from 1 to tables")
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's number of words and its bucket in every table."""
@@ -71,29 +97,46 @@ class OrderMinHash:
             hashes = (hashes + words[offset : offset + len(hashes)]) * _GOLDEN_RATIO
         return hashes
 
+    def prefix(self, words: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """The first of a text's ``shared`` shingles, as far as the rest still cover ``threshold``.
+
+        If the shingles that two texts have in common cover that share of the words of both, then
+        the first of those is in both prefixes, provided that all texts use one order.
+        """
+        shingles, by_hash = self.shingles(words).view(np.int64), np.argsort(shared)
+        nearest = by_hash[shared[by_hash][:-1].searchsorted(shingles)]
+        places = np.where(shared[nearest] == shingles, nearest, -1)
+        last_cover = np.full(max(len(words), 1), -1)
+        for offset in range(len(last_cover) - len(places) + 1):
+            covered = last_cover[offset : offset + len(places)]
+            np.maximum(covered, places, out=covered)
+        return shared[: np.sort(last_cover)[self._most_edits(len(words))] + 1]
+
     def links(
         self, texts: Sequence[np.ndarray], asking: np.ndarray, classes: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Compare the texts at the places ``asking`` with all; give the pairs that join classes.
 
-        A text has an edit for each shingle that the other lacks. One matrix product counts those
+        A text has an edit for each word that the other lacks. One matrix product counts those
         for all pairs, so that only pairs that may be alike and are not yet connected are aligned.
         """
-        shingles = [self.shingles(words) for words in texts]
-        labelled = list(map(_with_occurrence, shingles))
-        lengths = np.array(list(map(len, shingles)))
+        labelled = [_with_occurrence(words.astype(np.uint64) << 32) for words in texts]
+        lengths = np.array(list(map(len, texts)))
         shared = _as_sets([labelled[place] for place in asking]).overlaps(_as_sets(labelled))
         classes = classes.copy()
         for one, overlaps in zip(asking, shared, strict=True):
             longer = np.maximum(lengths, lengths[one])
-            limits = np.floor(np.round((1 - self.threshold) * longer, 6)).astype(int)
+            limits = self._most_edits(longer)
             for other in np.flatnonzero((longer - overlaps <= limits) & (classes != classes[one])):
                 if classes[other] == classes[one]:
                     continue
-                if banded_edit_distance(shingles[one], shingles[other], limits[other]) is not None:
+                if banded_edit_distance(texts[one], texts[other], limits[other]) is not None:
                     classes[classes == classes[other]] = classes[one]
                     yield one, other
 
+    def _most_edits(self, words: np.ndarray | int) -> np.ndarray:
+        return np.floor(np.round((1 - self.threshold) * words, 6)).astype(int)
+
     def _sample(self, shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         """A row per table with its least shingles in text order."""
         labelled = _with_occurrence(shingles)
