@@ -11,18 +11,19 @@ from tests.support import assert_same_rows, rows_of
 from twoarm.frames import local_frame
 from twoarm.llm.bloom_cascade import BloomCascade
 from twoarm.llm.queries import URL_RULES
-from twoarm.llm.url_filter import judge_urls, suspect_domains
+from twoarm.llm.url_filter import judge_urls, suspect_domains, suspect_folders
 
 BLOCKLIST = [("Bad.example.org", None), ("example.net", "/de/1"), ("bad.example.com", "")]
 IGNORED_RULES = [(None, "/", "block"), ("", "", "block"), ("org", "/", None), ("or", "g", "block")]
 
 
-def judged(spark, urls, rules=URL_RULES, blocklist=BLOCKLIST):
+def judged(spark, urls, rules=URL_RULES, blocklist=BLOCKLIST, **options):
     pages = local_frame(spark, urls, "page_id bigint, url string")
     return judge_urls(
         with_clashing_columns(pages),
         local_frame(spark, rules, "host string, path string, verdict string"),
         local_frame(spark, blocklist, "host string, path string"),
+        **options,
     )
 
 
@@ -47,18 +48,17 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
     assert rows_of(found, "id") == [(id_,) for id_ in range(0, 200_000, 50)]
     assert len(cascade.levels) > 2
     assert sum(level.bits.nbytes for level in cascade.levels) < 2 * listed.count()
-    with pytest.raises(ValueError, match="more than 100 bytes"):
-        BloomCascade.build(listed, universe, max_bytes=100)
 
 
-def test_verdicts_equal_a_plain_reading_of_rules_and_blocklist(spark):
+@pytest.mark.parametrize("max_bytes", [10**6, 60])
+def test_verdicts_equal_a_plain_reading_of_the_lists_also_in_shards(spark, max_bytes):
     hosts = """com example.com WWW.Example.com a.www.example.com notexample.com example.com:80 net
         x.bad.example.org bad.example.com notbad.example.org É.example.net .net example.net."""
     paths = ["", "/", "/en", "/en/", "/EN/1", "/es/1?x=/en/", "/de/12#top", "?/en/", "/fr/ a\nb"]
     urls = [f"https://{host}{path}" for host, path in product(hosts.split(), paths)]
     urls += [None, "", "example.com/en/", "://", "a://b://net/es/", "http://net/es/" + "x" * 10**6]
     pages = [*enumerate(urls), (0, urls[0]), (None, urls[3])]
-    result = judged(spark, pages, [*URL_RULES, *URL_RULES, *IGNORED_RULES])
+    result = judged(spark, pages, [*URL_RULES, *URL_RULES, *IGNORED_RULES], max_bytes=max_bytes)
 
     expected = [(id_, *by_hand(url)) for id_, url in pages]
     assert_same_rows(rows_of(result.drop("listed_as")), expected)
@@ -66,6 +66,21 @@ def test_verdicts_equal_a_plain_reading_of_rules_and_blocklist(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_paths_are_spelled_out_only_for_listed_hosts(spark, monkeypatch):
+    entries = [("x." * a + "org", "/" + "p" * b) for a, b in product(range(1, 21), repeat=2)]
+    pages = [(n, f"http://www.site{n}.org/{'p' * 30}") for n in range(1000)]
+    universes, build = [], BloomCascade.build
+
+    def counting(listed, universe):
+        universes.append(universe.dropna().count())
+        return build(listed, universe)
+
+    monkeypatch.setattr(BloomCascade, "build", counting)
+    result = judged(spark, [*pages, (-1, "http://y.x.x.org/ppp")], [], entries)
+    assert rows_of(result.where("verdict = 'block'"), "listed_as") == [("x.x.org/ppp",)]
+    assert universes == [2 * len(pages) + 3, 6]
+
+
 def test_equally_long_rules_go_to_the_longer_host_and_then_to_block(spark):
     rules = [("a.b", "/", "allow"), ("b", "/cd", "block"), ("z", "", "allow"), ("z", "", "block")]
     result = judged(spark, [(1, "http://a.b/cd"), (2, "http://z")], rules, [])
@@ -82,3 +97,9 @@ def test_domains_with_a_spam_word_are_proposed_once(spark):
     hosts = ["www.free-bets.example.org", "m.free-bets.example.org", "alphabets.example.org"]
     pages = local_frame(spark, [[f"http://{host}/"] for host in hosts] + [[None]], "url string")
     assert rows_of(suspect_domains(pages)) == [("free-bets.example.org", "")]
+
+
+def test_folders_with_a_spam_word_are_proposed(spark):
+    paths = ["/en/best-casino/1", "/en/best-casino/2", "/uploads/1", "/en/casino"]
+    pages = local_frame(spark, [[f"http://example.org{path}"] for path in paths], "url string")
+    assert rows_of(suspect_folders(pages)) == [("example.org", "/en/best-casino/")]

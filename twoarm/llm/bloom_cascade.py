@@ -22,6 +22,8 @@ MAX_CASCADE_BYTES = 256 * 2**20
 
 # Every level costs Spark jobs, so fewer keys get through each than would be best for size alone.
 _FALSE_POSITIVE_RATE = 1 / 16
+# All levels together take less than this, for up to 2**36 times as many other keys as listed ones.
+_BYTES_PER_KEY = 8
 
 
 @dataclass(frozen=True)
@@ -61,13 +63,11 @@ class BloomCascade:
     levels: tuple[_Filter, ...]
 
     @classmethod
-    def build(
-        cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
-    ) -> "BloomCascade":
+    def build(cls, listed: DataFrame, universe: DataFrame) -> "BloomCascade":
         """Build from two tables with a string column ``key``; nulls and repeats are ignored.
 
         The universe is only scanned: just the keys that pass the first filter are shuffled. The
-        bits go to every executor, so a cascade beyond ``max_bytes`` is refused with ValueError.
+        bits go to every executor, so a list of unknown length should go through ``keep_listed``.
         """
         ship_library(listed.sparkSession)
         inside, outside = materialize(_digests(listed).distinct()), _digests(universe)
@@ -75,10 +75,7 @@ class BloomCascade:
         levels: list[_Filter] = []
         while keys := inside.count():
             rate = min(_FALSE_POSITIVE_RATE, 1.0 if levels else keys / max(universe_size, 1))
-            layout = _Layout.sized_for(len(levels), keys, rate)
-            if 8 * layout.words + sum(level.bits.nbytes for level in levels) > max_bytes:
-                raise ValueError(f"the cascade needs more than {max_bytes:,} bytes")
-            level = _fill(layout, inside)
+            level = _fill(_Layout.sized_for(len(levels), keys, rate), inside)
             passed = outside.where(cls((level,))._flags(F.array("digest"))[0])
             mistakes = passed if levels else passed.distinct().join(inside, "digest", "left_anti")
             levels.append(level)
@@ -95,7 +92,8 @@ class BloomCascade:
             found = self._contains(_as_pairs(lists.flatten()))
             return lists_of(found, pc.list_value_length(lists).to_numpy())
 
-        return F.arrow_udf(look_up, "array<boolean>")(digests)
+        # Declared so, the lookup is not repeated inside every later filter on its result.
+        return F.arrow_udf(look_up, "array<boolean>").asNondeterministic()(digests)
 
     def _contains(self, digests: np.ndarray) -> np.ndarray:
         """A key is listed if it gets through an odd number of levels."""
@@ -106,6 +104,29 @@ class BloomCascade:
         return listed
 
 
+def keep_listed(
+    rows: DataFrame, listed: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
+    """Reduce each row's array of ``keys`` to those that are a ``key`` of ``listed``, exactly.
+
+    A list whose cascade could exceed ``max_bytes`` is cut into shards by hash. Each gets its own
+    cascade and its own pass over the rows, so that only one is on the executors at a time.
+    """
+    shards = max(math.ceil(listed.count() * _BYTES_PER_KEY / max_bytes), 1)
+
+    def is_in_shard(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), shards) == shard
+
+    for shard in range(shards):
+        rows = materialize(rows) if shard else rows
+        own = F.filter("keys", is_in_shard)
+        universe = rows.select(F.explode_outer(own).alias("key"))
+        cascade = BloomCascade.build(listed.where(is_in_shard(F.col("key"))), universe)
+        others = F.filter("keys", lambda key: ~is_in_shard(key))
+        rows = rows.withColumn("keys", F.concat(others, cascade.listed_among(own)))
+    return rows
+
+
 def _digest(key: Column) -> Column:
     return F.unhex(F.md5(key))
 

@@ -17,7 +17,7 @@ from twoarm.llm.neighbours import NeighbourGraph
 from twoarm.llm.packing import cut_into_pieces, pack_pieces
 from twoarm.llm.quality import QualityRules, assess_quality, fit_line_model
 from twoarm.llm.toxicity import fit_lexicon, score_toxicity
-from twoarm.llm.url_filter import judge_urls, suspect_domains
+from twoarm.llm.url_filter import judge_urls, suspect_domains, suspect_folders
 from twoarm.operators.skew import look_up
 from twoarm.sources.filesystem import literal_path
 
@@ -53,10 +53,10 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page by the rules, or else by a blocklist of the spam domains seen."""
+    """Allow or block every page by the rules, or else by a list of spam domains and folders."""
     pages = read_table(spark, sf_dir, "pages")
     rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(pages, rules, suspect_domains(pages))
+    return judge_urls(pages, rules, suspect_domains(pages).union(suspect_folders(pages)))
 
 
 def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,18 +10,21 @@ URL_VERDICTS = r"""
                translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
         FROM pages),
-    blocklist AS (
-        SELECT DISTINCT nullif(regexp_extract(host, '(?:^|\.)((?:[^.]*-)?'
-            || '(?:ads|adult|bets|casino|pills|poker|porn|spam|viagra|xxx)'
-            || '(?:-[^.]*)?\..+)', 1), '') AS name
-        FROM urls)
+    spam(word) AS (VALUES ('(?:ads|adult|bets|casino|pills|poker|porn|spam|viagra|xxx)')),
+    blocklist(name, start) AS (
+        SELECT nullif(regexp_extract(
+            host, '(?:^|\.)((?:[^.]*-)?' || word || '(?:-[^.]*)?\..+)', 1), ''), ''
+        FROM urls, spam
+        UNION SELECT nullif(host, ''),
+            nullif(regexp_extract(path, '(?s)^.*?[/-]' || word || '(?:-[^/]*)?/'), '')
+        FROM urls, spam)
     SELECT page_id, host, path, arg_max(domain || folder, length(domain || folder)) AS rule,
            coalesce(arg_max(verdict, length(domain || folder)),
                     if(count(name) > 0, 'block', 'allow')) AS verdict,
-           arg_max(name, length(name)) AS listed_as
+           arg_max(name || start, length(name || start)) AS listed_as
     FROM urls
     LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, folder)
-    LEFT JOIN blocklist ON ends_with('.' || host, '.' || name)
+    LEFT JOIN blocklist ON ends_with('.' || host, '.' || name) AND starts_with(path, start)
     GROUP BY page_id, host, path"""
 
 _TERMS = r"""unnest(regexp_extract_all(

@@ -7,8 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, named
-from twoarm.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
+from twoarm.frames import each_row, named
+from twoarm.functions.literals import array_of
+from twoarm.llm.bloom_cascade import MAX_CASCADE_BYTES, keep_listed
 from twoarm.scratch import materialize
 
 # Words that mark a domain name as advertising, gambling, adult content or spam.
@@ -35,6 +36,14 @@ def suspect_domains(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> Data
     return domains.where("host <> ''").distinct().withColumn("path", F.lit(""))
 
 
+def suspect_folders(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """A blocklist (``host``, ``path``) of the pages' folders named with one of ``words``."""
+    any_word = "|".join(map(re.escape, words))
+    pattern = rf"(?s)^(.*?[/-](?:{any_word})(?:-[^/]*)?/)"
+    folder = F.regexp_extract(url_path(F.col("url")), pattern, 1).alias("path")
+    return pages.select(url_host(F.col("url")).alias("host"), folder).where("path <> ''").distinct()
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, blocklist: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
 ) -> DataFrame:
@@ -45,8 +54,9 @@ def judge_urls(
     rule decides; of equally long ones that with the longer host, then ``block``. Without a rule, a
     page is blocked if the blocklist has a fitting entry, which is returned as ``listed_as``.
 
-    Each page spells out every entry that could fit it. A Bloom filter cascade over all those keys
-    then tells exactly which ones exist, so nothing is joined to the pages.
+    Each page spells out the endings of its host, and a Bloom filter cascade over all those keys
+    tells exactly which have entries. Only for those does it spell out the beginnings of its path,
+    for a second cascade. So nothing is joined to the pages, and the list's variety costs little.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. An entry's null
     path is empty. Entries without a host, with a path that does not start with ``/`` or with a
@@ -56,13 +66,11 @@ def judge_urls(
     entries = materialize(_entries(rules, blocklist))
     url = F.col("url")
     parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    keyed = parts.withColumn("keys", _possible_keys(entries))
-    cascade = BloomCascade.build(
-        entries.selectExpr("concat(kind, ' ', host, path) AS key"),
-        keyed.select(F.explode("keys").alias("key")),
-        max_bytes,
-    )
-    found = keyed.withColumn("found", F.transform(cascade.listed_among(F.col("keys")), _ranked))
+    hosts = entries.selectExpr("concat(kind, ' ', host) AS key")
+    whole = entries.selectExpr("concat(kind, ' ', host, path) AS key")
+    at_hosts = keep_listed(parts.withColumn("keys", _host_keys(entries)), hosts, max_bytes)
+    keyed = materialize(at_hosts).withColumn("keys", _with_paths(entries))
+    found = keep_listed(keyed, whole, max_bytes).withColumn("found", F.transform("keys", _ranked))
     best = named(
         best="array_max(filter(found, entry -> entry.kind <> 'listed'))",
         listed_as="array_max(filter(found, entry -> entry.kind = 'listed')).name",
@@ -89,14 +97,32 @@ def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
 
 
-def _possible_keys(entries: DataFrame) -> Column:
-    """A page's host and path, cut to each number of labels and path length that an entry has."""
-    sizes = entries.selectExpr("kind", "size(split(host, '[.]'))", "length(path)").distinct()
-    keys = ", ".join(
-        f"concat('{kind} ', substring_index(host, '.', -{labels}), left(path, {length}))"
-        for kind, labels, length in sorted(collect_small(sizes, "sizes of entries"))
+def _sizes_by_kind(entries: DataFrame, size: str) -> dict[str, str]:
+    """The distinct sizes in each kind of entry, which the longest entry bounds, as SQL arrays."""
+    sizes = {"allow": [], "block": [], "listed": []}
+    for kind, own in each_row(entries.selectExpr("kind", f"{size} AS size").distinct()):
+        sizes[kind].append(own)
+    return {kind: array_of(own, "int") for kind, own in sizes.items()}
+
+
+def _host_keys(entries: DataFrame) -> Column:
+    """A page's host, cut to each number of labels that both it and a kind of entry have."""
+    labels = "length(host) - length(replace(host, '.')) + 1"
+    keys = (
+        f"""transform(filter({sizes}, n -> n <= {labels}),
+            n -> '{kind} ' || substring_index(host, '.', -n))"""
+        for kind, sizes in _sizes_by_kind(entries, labels).items()
     )
-    return F.expr(f"array_distinct(CAST(array({keys}) AS array<string>))")
+    return F.expr(f"concat({', '.join(keys)})")
+
+
+def _with_paths(entries: DataFrame) -> Column:
+    """Each of a page's ``keys``, with its path cut to each length that such entries have."""
+    sizes = _sizes_by_kind(entries, "length(path)")
+    cases = " ".join(f"WHEN '{kind}' THEN {own}" for kind, own in sizes.items())
+    lengths = f"filter(CASE substring_index(key, ' ', 1) {cases} END, n -> n <= length(path))"
+    keys = f"transform(keys, key -> transform({lengths}, n -> key || left(path, n)))"
+    return F.flatten(F.expr(keys))
 
 
 def _ranked(key: Column) -> Column:
