@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -47,6 +49,18 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(model):
     assert model.outputs(pa.array(unseen)) == pytest.approx(expected, abs=0.01)
 
 
+def test_three_hundred_languages_are_told_apart(spark):
+    def text(language, seed):
+        letters = [chr(0x4E00 + 8 * language + letter) for letter in range(12)]
+        return "".join(random.Random(seed).choices(letters, k=60))
+
+    rows = [(n, text(n % 300, n), f"l{n % 300}", None) for n in range(1200)]
+    model = fit_language_model(local_frame(spark, rows[:900], SCHEMA))
+    predicted = identify_languages(local_frame(spark, rows[900:], SCHEMA), model)
+    assert model.landmarks.count == 600
+    assert rows_of(predicted, "doc_id", "lang_pred") == [(row[0], row[2]) for row in rows[900:]]
+
+
 def test_the_whole_text_decides(spark, model):
     text = "kalo " * 300_000 + prose(1, 500, "cc")
     assert identify_languages(documents_of(spark, [text]), model).first().lang_pred == "cc"

@@ -1,7 +1,12 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
 import math
+import os
+import subprocess
+import sys
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import documents_of, odd_documents, tokenizer_path
+from tests.llm.corpus import documents_of, odd_documents, odd_rows, tokenizer_path
 from tests.llm.test_neighbours import by_hand as exact_neighbours
 from tests.llm.test_packing import assert_gapless
 from tests.support import assert_same_table, rows_of, run_sql
@@ -106,11 +111,60 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder, tmp
     assert sorted(pieces[pieces.piece == 0].doc_id) == sorted(mixed.doc_id)
 
 
-@pytest.mark.parametrize("is_empty", [False, True])
-def test_the_pipeline_on_odd_and_on_empty_tables(spark, tmp_path, is_empty):
-    documents = documents_of(spark, []) if is_empty else odd_documents(spark)
-    documents.write.parquet(str(tmp_path / "documents.parquet"))
-    labels = local_frame(spark, [], "doc_id bigint, quality int")
-    labels.write.parquet(str(tmp_path / "labels.parquet"))
-    packed = {id_ for (id_,) in rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")}
-    assert packed <= {*range(9, 20), 50} and bool(packed) != is_empty
+def test_the_pipeline_on_an_empty_table(spark, unlabelled):
+    documents_of(spark, []).write.parquet(f"{unlabelled}/documents.parquet")
+    assert corpus_pipeline.run(spark, unlabelled).isEmpty()
+
+
+@pytest.fixture
+def unlabelled(spark, tmp_path):
+    local_frame(spark, [], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.language_id, [None, 3, *range(5, 20), 19, 19, 50]),
+        (corpus_pipeline.quality_rules, [None, *range(9, 20), 19, 19, 50]),
+        (corpus_pipeline.near_dedup, [0, *range(3, 20), 50]),
+    ],
+)
+def test_a_filtering_stage_keeps_just_these_odd_rows_unchanged(spark, unlabelled, stage, kept):
+    documents = odd_documents(spark)
+    result = stage(spark, documents, unlabelled)
+    rows = rows_of(result)
+    assert result.dtypes == documents.dtypes and {*rows} <= {*rows_of(documents)}
+    assert [row[0] for row in rows] == kept
+
+
+def test_the_mixing_stage_repeats_small_sources_up_to_their_limit(spark, unlabelled):
+    mixed = Counter(rows_of(corpus_pipeline.source_mixing(spark, odd_documents(spark), unlabelled)))
+    given = Counter(rows_of(odd_documents(spark).where("source IS DISTINCT FROM 'source 0'")))
+    assert all(mixed[row] == 3 * count for row, count in given.items())
+    assert {count for row, count in mixed.items() if row not in given} == {1}
+
+
+def test_the_packing_stage_places_every_token_of_odd_rows(spark, unlabelled):
+    tokenizer, tokens = Tokenizer.from_file(tokenizer_path()), Counter()
+    for id_, text, _, _ in odd_rows():
+        tokens[id_] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    pieces = corpus_pipeline.packing(spark, odd_documents(spark), unlabelled)
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == tokens
+    assert_gapless(rows_of(pieces, "sequence_id", "offset", "length"), 2048)
+
+
+FIRST_IN_A_SESSION = """
+import sys
+sys.path.insert(0, sys.argv[1])
+import corpus_pipeline, twoarm
+spark = twoarm.build_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
+documents = spark.sql("SELECT id AS doc_id, 'some text' AS text, 'en' AS lang FROM range(9)")
+print(corpus_pipeline.STAGES[0][1](spark, documents, "").count())"""
+
+
+def test_the_first_stage_runs_where_workers_cannot_import_the_library(tmp_path):
+    command = [sys.executable, "-c", FIRST_IN_A_SESSION, Path(corpus_pipeline.__file__).parent]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    said = subprocess.check_output(command, cwd=tmp_path, env=environment, timeout=600)
+    assert said.split()[-1] == b"9"

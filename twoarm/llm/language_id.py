@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import sums
-from twoarm.llm.arrays import ItemSets, owners_of, sorted_distinct, struct_of
+from twoarm.llm.arrays import ItemSets, lists_of, owners_of, sorted_distinct, struct_of
 from twoarm.llm.rows import labelled_sample
 from twoarm.llm.texts import TEXTS_PER_RUN, code_points, from_text, runs, whole_text
+from twoarm.scratch import ship_library
 
 UNDETERMINED = "und"
 
@@ -26,6 +27,8 @@ _TEXT_BITS = (TEXTS_PER_RUN - 1).bit_length()
 _TEXT_MASK = np.uint32(2**_TEXT_BITS - 1)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _LANDMARK_CHARACTERS = 20_000
+_LANDMARKS_PER_LANGUAGE = 2
+_MOST_FOLDED_WEIGHTS = 2**22
 _LEAST_OUTPUT = 1e-12
 _LETTER = r"\p{L}"
 
@@ -36,16 +39,21 @@ class LanguageModel:
 
     A prediction is ``presence(text) @ presence(landmarks).T @ coefficients``. The last two factors
     are multiplied once, which leaves one row of ``weights`` for each of the landmarks' ``ngrams``.
+    For many languages that product outgrows its factors, so the model keeps the ``landmarks``
+    instead, with a row of ``weights`` for each. The outputs are the same.
     """
 
     languages: tuple[str, ...]
     longest_ngram: int
     ngrams: np.ndarray
     weights: np.ndarray
+    landmarks: ItemSets | None = None
 
     def outputs(self, texts: pa.Array) -> np.ndarray:
         """Each text's regression output for each language: near 1 for its own, else near 0."""
         present = spectrum(texts, self.longest_ngram)
+        if self.landmarks is not None:
+            return present.overlaps(self.landmarks) @ self.weights / _norms(present)[:, None]
         return present.times(self.ngrams, self.weights) / _norms(present)[:, None]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -67,24 +75,28 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``rows_per_language`` documents per language.
 
-    ``doc_id`` only steers the draw. The ``landmarks`` are dealt evenly among the languages, so
-    there must be no more languages than that. Rows with a null id, language or text, or without a
-    letter, teach nothing. A model that had no rows to learn from calls every text ``und``.
+    ``doc_id`` only steers the draw. The ``landmarks`` are dealt evenly among the languages, and
+    there are more of them if any would get fewer than two. Texts of over 20,000 characters make
+    a model large, and become landmarks only after all others of their language.
+
+    Rows with a null id, language or text, or without a letter, teach nothing. A model that had no
+    rows to learn from calls every text ``und``.
     """
-    if landmarks > TEXTS_PER_RUN:
-        raise ValueError(f"at most {TEXTS_PER_RUN} landmarks are supported")
-    sample = labelled_sample(documents, documents, "lang", rows_per_language, landmarks)
+    ship_library(documents.sparkSession)
+    sample = labelled_sample(documents, documents, "lang", rows_per_language)
     sample = sample.select("label", "place", whole_text()).where(F.col("text").rlike(_LETTER))
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
         return LanguageModel((), longest_ngram, np.zeros(0, np.uint32), np.zeros((0, 0)))
-    preferred = sample.orderBy(F.length("text") > _LANDMARK_CHARACTERS, "place", "label")
-    basis = spectrum(preferred.limit(landmarks).toArrow()["text"].combine_chunks(), longest_ngram)
+    count = max(landmarks, _LANDMARKS_PER_LANGUAGE * len(languages))
+    basis = _landmark_spectra(sample, count, longest_ngram)
     products = _kernel_products(sample, basis, languages, longest_ngram)
     system = products[:, : basis.count] + ridge * kernel(basis, basis)
     coefficients = np.linalg.lstsq(system, products[:, basis.count :], rcond=1e-10)[0]
     per_landmark = coefficients / _norms(basis)[:, None]
     ngrams, places = np.unique(basis.items, return_inverse=True)
+    if len(ngrams) * len(languages) > _MOST_FOLDED_WEIGHTS:
+        return LanguageModel(languages, longest_ngram, ngrams[:0], per_landmark, basis)
     weights = [np.bincount(places, column[basis.owners]) for column in per_landmark.T]
     return LanguageModel(languages, longest_ngram, ngrams, np.column_stack(weights))
 
@@ -139,6 +151,22 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     return from_text(documents.sparkSession, model.predict, "lang_pred string, score double")
 
 
+def _landmark_spectra(sample: DataFrame, count: int, longest_ngram: int) -> ItemSets:
+    """Take texts from the languages in turn, and fetch only their hashed n-grams."""
+
+    def ngrams_by_text(texts: pa.Array) -> pa.Array:
+        present = spectrum(texts, longest_ngram)
+        return lists_of(present.items[np.argsort(present.owners)].astype(np.int32), present.sizes())
+
+    order = f"PARTITION BY label ORDER BY length(text) > {_LANDMARK_CHARACTERS}, place"
+    turns = sample.selectExpr("*", f"row_number() OVER ({order}) AS turn")
+    ngrams = from_text(sample.sparkSession, ngrams_by_text, "array<int>")
+    (lists,) = turns.orderBy("turn", "label").limit(count).select(ngrams).toArrow().columns
+    items = pc.list_flatten(lists).to_numpy().astype(np.uint32)
+    owners, by_item = owners_of(pc.list_value_length(lists).to_numpy()), np.argsort(items)
+    return ItemSets(items[by_item], owners[by_item].astype(np.uint32), len(lists))
+
+
 def _kernel_products(
     sample: DataFrame, basis: ItemSets, languages: tuple[str, ...], longest_ngram: int
 ) -> np.ndarray:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import collect_small, named
-from twoarm.functions.literals import lookup
+from twoarm.frames import broadcast_if_small, named
+from twoarm.operators.skew import look_up
 from twoarm.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def numbered(frame: DataFrame, order: str | list[str], name: str) -> DataFrame:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, rows_per_label: int, max_labels: int = 2
+    documents: DataFrame, labels: DataFrame, label: str, rows_per_label: int
 ) -> DataFrame:
     """Draw at most ``rows_per_label`` texts for each value of a label, the same ones in every run.
 
@@ -29,16 +29,16 @@ def labelled_sample(
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
     present = materialize(known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
-    counts = collect_small(present.groupBy("label").count(), f"values of {label}", max_labels)
     # Only the lowest draws can be chosen, so no more than about twice as many rows are ranked.
-    shares = {value: (2 * rows_per_label + 100) / count for value, count in counts}
-    chosen = (
-        present.selectExpr("*", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw")
-        .where(f"draw <= {lookup('label', shares)}")
+    shares = present.groupBy("label").agg(*named(share=f"{2 * rows_per_label + 100} / count(*)"))
+    chosen = materialize(
+        look_up(present, shares, "label", by="doc_id")
+        .selectExpr("*", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw")
+        .where("draw <= share")
         .selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY draw, doc_id) AS place")
         .where(F.col("place") <= rows_per_label)
     )
-    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", "text").dropna().join(broadcast_if_small(chosen), "doc_id")
     sample = texts.groupBy("label", "place").agg(F.min("text").alias("text"))
     tasks = min(documents.sparkSession.sparkContext.defaultParallelism, -(-rows_per_label // 100))
     return materialize(sample.repartition(tasks))
