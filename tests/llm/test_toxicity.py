@@ -1,6 +1,8 @@
 """The insults and their disguised spellings are made up for the tests."""
 
 import math
+import random
+import re
 
 import pytest
 from hypothesis import given
@@ -39,6 +41,46 @@ def test_matches_equal_a_plain_search(words):
     assert matcher.rates(",\n ".join(words)) == expected
 
 
+@pytest.mark.parametrize(
+    "text, terms",
+    [
+        ("@idiot go", ["idiot"]),
+        ("stupid!idiot", ["idiot", "stupid"]),
+        ("idiot1", ["idiot"]),
+        ("@1d10t$$$", ["idiot"]),
+        ("you a$$", ["ass"]),
+        ("ki11 yourself", ["kill yourself"]),
+        ("k!l1 yourse1f", ["kill yourself"]),
+        ("kill! yourself", ["kill yourself"]),
+        ("cl@ss a55ist 455 idiotic", []),
+    ],
+)
+def test_a_sign_is_read_as_a_letter_and_as_a_break(text, terms):
+    assert list(Matcher(["ass", "idiot", "kill yourself", "stupid"], []).rates(text)) == terms
+
+
+def test_scores_of_raw_texts_equal_a_search_by_regular_expressions(spark):
+    spellings = {"loser": "[li1!][oо0][s5$][e3]r", "scum": "[s5$][cс]um"}
+    pieces = "loser LOSER 1o5er lоser $cum сscum sсum closer scummy pond ok 5".split()
+    draw, lexicon = random.Random(0), Lexicon({"loser": 1.5, "scum": 0.7}, ("pond scum",), -2.0)
+    lists = [draw.choices(pieces, k=draw.randrange(12)) for _ in range(200)]
+    texts = ["".join(word + draw.choice([" ", ", ", ".\n", "-"]) for word in own) for own in lists]
+
+    def by_hand(words):
+        line = re.sub(f"pond {spellings['scum']}(?= |$)", "", " ".join(words).lower())
+        found = {term: re.findall(f" {own}(?= )", f" {line} ") for term, own in spellings.items()}
+        weight = sum(lexicon.weights[term] * len(matches) for term, matches in found.items())
+        return 1 / (1 + math.exp(2 - weight * 100 / (len(words) + 100)))
+
+    scores = rows_of(score_toxicity(documents_of(spark, texts), lexicon), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(map(by_hand, lists)))
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    scored = score_toxicity(documents_of(spark, ["word"]), Lexicon(bias=0.0))
+    assert rows_of(scored, "score", "predicted") == [(0.5, 1)]
+
+
 def test_scores_follow_weights_length_and_exceptions(spark):
     texts = ["you 1oser, you m0r0n", "loser moron " + "word " * 5000, "an idiot-proof plan"]
     lexicon = Lexicon({"loser": 3.0, "moron": 2.0, "idiot": 9.0}, bias=-4.0)

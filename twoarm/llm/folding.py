@@ -43,11 +43,11 @@ SUBSTITUTES = {
     "$": "s",
     "!": "i",
 }
+SIGNS = "".join(sign for sign in SUBSTITUTES if not sign.isdigit())
 
 _LATIN = {other: latin for latin, others in HOMOGLYPHS.items() for other in others}
-_SIGNS = "".join(sign for sign in SUBSTITUTES if not sign.isdigit())
 _TO_LETTERS = str.maketrans(SUBSTITUTES)
-_ANY_SUBSTITUTE = re.compile(f"[{re.escape(''.join(SUBSTITUTES))}]")
+_SUBSTITUTE_RUN = re.compile(f"[{re.escape(''.join(SUBSTITUTES))}]+")
 
 
 class _Characters(dict):
@@ -69,18 +69,30 @@ class _Characters(dict):
 _CHARACTERS = _Characters()
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text in plain lower-case letters. Accented letters keep their accents.
+def plain_words(text: str) -> list[str]:
+    """The words of a text in lower-case letters, digits and signs. Accents are kept."""
+    return unicodedata.normalize("NFKC", text).translate(_CHARACTERS).split()
+
+
+def skeleton(line: str) -> str:
+    """Plain words with a letter for each substitute, and ``i`` for ``l``, as ``1`` is either."""
+    for written, letter in (*SUBSTITUTES.items(), ("l", "i")):
+        line = line.replace(written, letter)
+    return line
+
 
-    Numbers stay numbers, and signs at the end of a word are punctuation.
-    """
-    plain = unicodedata.normalize("NFKC", text).translate(_CHARACTERS)
-    words = plain.split()
-    if not _ANY_SUBSTITUTE.search(plain):
-        return words
-    return list(filter(None, (word if word.isalpha() else _spell_out(word) for word in words)))
+def between_substitutes(line: str) -> str:
+    """Plain words with every substitute read as a break between words."""
+    broken, breaks = _SUBSTITUTE_RUN.subn(" ", line)
+    return " ".join(broken.split()) if breaks else line
+
+
+def folded_words(text: str) -> list[str]:
+    """The likeliest reading of each word: numbers stay, and signs at its end are punctuation."""
+    spelled = (word if word.isalpha() else _spell_out(word) for word in plain_words(text))
+    return list(filter(None, spelled))
 
 
 def _spell_out(word: str) -> str:
-    word = word.rstrip(_SIGNS)
+    word = word.rstrip(SIGNS)
     return word.translate(_TO_LETTERS) if any(map(str.isalpha, word)) else word

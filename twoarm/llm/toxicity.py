@@ -1,10 +1,12 @@
 """Score toxicity with a weighted lexicon that is matched in one pass by Aho-Corasick.
 
 A term is a word, a phrase, or a stem followed by ``*``, which stands for every longer word that
-starts with it. Terms and texts are folded alike, so disguised spellings match too.
+starts with it. Terms and texts are folded alike, so disguised spellings match too. A digit or sign
+is read both ways: as the letter that it resembles, and as the end of a word.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -16,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import named, sums
+from twoarm.frames import each_row, named, sums
 from twoarm.llm.arrays import logistic, owners_of
-from twoarm.llm.folding import folded_words
+from twoarm.llm.folding import SIGNS, between_substitutes, folded_words, plain_words, skeleton
 from twoarm.llm.rows import labelled_sample
 from twoarm.llm.texts import from_text
 from twoarm.scratch import materialize
@@ -54,7 +56,8 @@ HARMLESS_PHRASES = (
 _STARTING_WEIGHT = 8.0
 _LEAST_WEIGHT = 0.25
 _PER_WORDS = 100
-_SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 3, 10, 40
+_SHORTEST_STEM, _LONGEST_STEM = 3, 10
+_WORD_GOES_ON = re.compile(f"[{re.escape(SIGNS)}]*+[^ ]")
 _LEAST_RATIO = 10
 _CHANCE_TERMS = 0.1
 _PRIOR_PRECISION = 0.01
@@ -80,24 +83,34 @@ class Matcher:
     """One automaton for all terms and exception phrases."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
-        meanings: dict[str, list[str | None]] = {}
+        meanings: dict[str, list[tuple[str | None, bool, bool]]] = {}
         for phrase, term in [*((term, term) for term in terms), *((e, None) for e in exceptions)]:
-            for pattern in _patterns(phrase):
-                meanings.setdefault(pattern, []).append(term)
+            if words := " ".join(folded_words(phrase)):
+                meant = term, phrase.endswith("*"), _has_letter(words)
+                meanings.setdefault(skeleton(words), []).append(meant)
         self._automaton = ahocorasick.Automaton()
         for pattern, meant in meanings.items():
-            self._automaton.add_word(pattern, (pattern, meant))
+            self._automaton.add_word(pattern, (len(pattern), meant))
         self._automaton.make_automaton()
 
     def rates(self, text: str) -> dict[str, float]:
-        """The matches per hundred words of each term that occurs."""
-        words = folded_words(text)
-        line = f" {' '.join(words)} "
+        """The matches per hundred words of each term that occurs, in the reading with most."""
+        words, counts = plain_words(text), Counter()
+        line = " ".join(words)
+        for reading in {line, between_substitutes(line)} if self._automaton else ():
+            counts |= self._count(f" {reading} ")
+        length = len(words) + _PER_WORDS
+        return {term: count * _PER_WORDS / length for term, count in sorted(counts.items())}
+
+    def _count(self, line: str) -> Counter:
+        """A match has no letter just before it nor, unless it is a stem, just after it."""
         found = [
-            (end - len(pattern), -end, term is not None, term)
-            for end, (pattern, meant) in (self._automaton.iter(line) if self._automaton else ())
-            if pattern.endswith(" ") or line[end + 1] != " "
-            for term in meant
+            (end - length, -end, term is not None, term)
+            for end, (length, meant) in self._automaton.iter(skeleton(line))
+            if not line[end - length].isalpha()
+            for term, is_stem, has_letter in meant
+            if (_WORD_GOES_ON.match(line, end + 1) if is_stem else not line[end + 1].isalpha())
+            and has_letter == _has_letter(line[end - length + 1 : end + 1])
         ]
         # In this order, an exception comes before every match that it covers.
         found.sort(key=lambda match: match[:3])
@@ -107,7 +120,7 @@ class Matcher:
                 excepted_until = max(excepted_until, -negative_end)
             elif -negative_end > excepted_until:
                 counts[term] += 1
-        return {term: n * _PER_WORDS / (len(words) + _PER_WORDS) for term, n in counts.items()}
+        return counts
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -136,24 +149,20 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFr
 
 
 def fit_lexicon(
-    documents: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = Lexicon(),
-    rows_per_label: int = 4000,
-    max_new_terms: int = 2000,
+    documents: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), rows_per_label: int = 4000
 ) -> Lexicon:
     """Extend and reweigh a lexicon from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``rows_per_label`` documents of each label are used. Words and stems that are too common
-    in the toxic ones for chance become terms, the ``max_new_terms`` clearest at most, and logistic
-    regression gives all terms weights that are not negative. Null and other labels are ignored.
-    Unless both labels occur, ``start`` is returned as it is.
+    in the toxic ones for chance all become terms, and logistic regression gives the terms weights
+    that are not negative. Null and other labels are ignored. Unless both labels occur, ``start`` is
+    returned as it is.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     sample = labelled_sample(documents, known, "toxic", rows_per_label)
     if sample.select("label").distinct().count() < 2:
         return start
-    prior = dict.fromkeys(_telling_terms(sample, max_new_terms), 0.0) | dict(start.weights)
+    prior = dict.fromkeys(_telling_terms(sample), 0.0) | dict(start.weights)
     places = {term: place for place, term in enumerate(prior)}
     matcher = Matcher(prior, start.exceptions)
     kind = pa.list_(pa.struct({"term": pa.int64(), "rate": pa.float64()}))
@@ -171,17 +180,11 @@ def fit_lexicon(
     return replace(start, weights=useful, bias=bias)
 
 
-def _patterns(phrase: str) -> set[str]:
-    """What to look for in a folded text. A ``1`` folds to ``i``, but may have meant ``l``."""
-    words = " ".join(folded_words(phrase))
-    if not words:
-        return set()
-    if phrase.endswith("*"):
-        return {f" {words}"}
-    return {f" {words} ", f" {words.replace('l', 'i')} "}
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame) -> list[str]:
     """Words and stems whose likelihood ratio for toxic texts no term would reach by chance."""
 
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -193,7 +196,6 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
         sample.select("label", words.alias("word"))
         .groupBy("word")
         .agg(*named(toxic="sum(label)", uses="count(*)"))
-        .where(F.length("word") <= _LONGEST_WORD)
     )
     toxic, uses, tested = per_word.selectExpr("sum(toxic)", "sum(uses)", "count(*)").first()
     if not toxic or toxic == uses:
@@ -210,17 +212,16 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
         .where(F.col("toxic") / share > _LEAST_RATIO * F.expr("uses - toxic") / (1 - share))
         .selectExpr("term", evidence)
         .where(F.col("evidence") > math.log(tested / _CHANCE_TERMS))
-        .orderBy(F.desc("evidence"), F.desc(F.length(F.expr("replace(term, '*')"))), "term")
+        .selectExpr("-evidence AS doubt", "-length(replace(term, '*')) AS shortness", "term")
     )
-    chosen: list[str] = []
-    for term, _ in ranked.take(limit):
-        if not any(_covers(term, other) or _covers(other, term) for other in chosen):
-            chosen.append(term)
-    return chosen
-
-
-def _covers(term: str, other: str) -> bool:
-    return term.endswith("*") and other.startswith(term[:-1]) and other != term[:-1]
+    # Of a stem and a longer term that it covers, only the clearer one is kept.
+    chosen, covering = {}, set()
+    for _, _, term in each_row(ranked):
+        stems = {f"{term[:length]}*" for length in range(min(len(term), _LONGEST_STEM + 1))}
+        if term not in covering and not any(stem in chosen for stem in stems):
+            chosen[term] = None
+            covering |= stems
+    return list(chosen)
 
 
 def _regress(rows: pa.Table, prior: np.ndarray) -> np.ndarray:
@@ -228,7 +229,9 @@ def _regress(rows: pa.Table, prior: np.ndarray) -> np.ndarray:
     labels, entries = rows["label"].to_numpy(), pc.list_flatten(rows["found"]).combine_chunks()
     owners = owners_of(pc.list_value_length(rows["found"]).to_numpy())
     terms, rates = (entries.field(name).to_numpy() for name in ("term", "rate"))
-    columns = [(owners[terms == term], rates[terms == term], 0.0) for term in range(len(prior) - 1)]
+    ends = np.bincount(terms, minlength=len(prior) - 1).cumsum()
+    by_term = np.split(np.argsort(terms, kind="stable"), ends)[:-1]
+    columns = [(owners[own], rates[own], 0.0) for own in by_term]
     columns.append((np.arange(len(labels)), np.ones(len(labels)), -np.inf))
     weights = prior.copy()
     odds = prior[-1] + np.bincount(owners, prior[terms] * rates, len(labels))
