@@ -1,3 +1,4 @@
+import shutil
 import uuid
 
 import pytest
@@ -51,8 +52,10 @@ def test_plain_sql_sees_each_day_once_after_every_change(spark, tmp_path, names)
 
 def test_publishing_again_or_in_a_new_catalog_touches_no_file(spark, tmp_path, names):
     store = LogStore(spark, str(tmp_path))
-    store_days(store, {0: [1], 1: [2]})
-    store_days(store, {1: [3]})
+    for campaigns in ({0: [9]}, {0: [1], 1: [2]}, {1: [3]}):
+        store_days(store, campaigns)
+    (superseded,) = store.exposures.unused_folders()
+    shutil.rmtree(superseded)
     before = snapshot(tmp_path)
     for forget in (False, True, False):
         cli.main(["publish", *names, "--store", str(tmp_path)])

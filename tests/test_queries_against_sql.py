@@ -19,7 +19,12 @@ def stated_sql(name):
 
 STATED = [name for name in QUERIES if stated_sql(name)]
 # These describe what their own run did to the store, which a repeat rightly changes.
-RUN_ACCOUNTS = ["erase_devices", "refresh_redelivered_days", "resume_ingest"]
+RUN_ACCOUNTS = [
+    "erase_devices",
+    "publish_store_tables",
+    "refresh_redelivered_days",
+    "resume_ingest",
+]
 RESUMABLE = [name for name in STATED if stores_anything(name) and name not in RUN_ACCOUNTS]
 
 

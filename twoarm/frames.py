@@ -1,5 +1,6 @@
 """Small DataFrame helpers, among them the size checks on what is collected or broadcast."""
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
@@ -19,6 +20,7 @@ ROWS_PER_WAVE = 10_000
 TASKS_PER_LANE = 512
 
 _CONCURRENT_JOBS = 4
+_SECONDS_FOR_A_TALLY = 60
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -106,8 +108,15 @@ class Tally:
         self.rows = rows.observe(self._observation, *self._columns)
 
     def result(self) -> dict[str, Any]:
-        """Wait for that job. If it had no output, Spark may have dropped the step, so ask again."""
-        if self._observation._jo.getRow().length():
+        """The aggregates, once that job has ended.
+
+        They take a job of their own after all if Spark dropped the step for want of rows, or if a
+        crowded event queue lost them.
+        """
+        observed, deadline = self._observation._jo, time.monotonic() + _SECONDS_FOR_A_TALLY
+        while not (arrived := observed.future().isCompleted()) and time.monotonic() < deadline:
+            time.sleep(0.005)
+        if arrived and observed.getRow().length():
             return self._observation.get
         return self._source.agg(*self._columns).first().asDict()
 

@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 
 RawFilter = Column | str | Callable[[DataFrame], DataFrame]
@@ -40,11 +41,14 @@ def filter_identity(keep: RawFilter, blank: DataFrame) -> str | None:
     It is the plan that the filter makes of ``blank``, an empty table of raw rows. So a function is
     known by what it does with the values that it captured, not by its name or its code. There is
     none if that plan leaves the result open: if it calls Python, reads another table or the clock,
-    or draws at random. Only a ``NamedFilter`` gives those an identity.
+    draws at random or needs columns that ``blank`` lacks. A ``NamedFilter`` gives those one.
     """
     if isinstance(keep, NamedFilter):
         return f"named {keep.name}"
-    filtered = apply_filter(blank, keep)
+    try:
+        filtered = apply_filter(blank, keep)
+    except AnalysisException:
+        return None
     plan, source = (rows._jdf.queryExecution().analyzed() for rows in (filtered, blank))
     leaves = plan.collectLeaves()
     if not (plan.deterministic() and leaves.equals(source.collectLeaves())):

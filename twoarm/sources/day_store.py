@@ -238,8 +238,8 @@ class DayStore:
         return read_partitions(self.spark, self.root, folders, f"{self.schema}, load string")
 
     def _complete_loads(self) -> list[str]:
-        markers = self._files.find(f"{self.root}/ledger", "load=*/_SUCCESS")
-        return [marker.removeprefix("load=").partition("/")[0] for marker in markers]
+        markers = set(self._files.find(f"{self.root}/ledger", "load=*/_SUCCESS"))
+        return [load for load in self._begun_loads() if f"load={load}/_SUCCESS" in markers]
 
     def _begun_loads(self) -> list[str]:
         return [folder.removeprefix("load=") for folder in self._files.find(self.root, "load=*")]
