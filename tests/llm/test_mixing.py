@@ -1,10 +1,11 @@
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import SCHEMA, odd_documents, odd_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, by_key, rows_of
 from twoarm.frames import local_frame
 from twoarm.llm.mixing import MixSettings, cycling_weights, mix_sources, plan_mix
 
@@ -34,6 +35,45 @@ def test_excess_is_shared_out_again_until_no_source_is_above_its_cap(spark):
     assert dict(plan.groupBy("source").sum("taken").collect()) == pytest.approx(targets)
 
 
+def targets_by_hand(totals, weights):
+    capped = set()
+    while True:
+        free = sum(totals.values()) - sum(3 * totals[source] for source in capped)
+        level = free / sum(weights[source] for source in totals.keys() - capped)
+        over = {s for s in totals.keys() - capped if weights[s] * level > 3 * totals[s]}
+        if not over:
+            return {s: 3 * totals[s] if s in capped else weights[s] * level for s in totals}
+        capped |= over
+
+
+def copies_by_hand(sizes, target):
+    """Whole epochs, then every document that fits in the order of the draw, then the nearest."""
+    epochs, missing = divmod(target, sum(sizes))
+    copies = [int(epochs)] * len(sizes)
+    for place, size in enumerate(sizes):
+        if size <= missing:
+            copies[place], missing = copies[place] + 1, missing - size
+    size, place = min((size, place) for place, size in enumerate(sizes) if copies[place] == epochs)
+    copies[place] += size < 2 * missing
+    return copies
+
+
+def test_the_plan_equals_a_walk_through_every_source_in_the_order_of_the_draw(strained_spark):
+    draw = random.Random(0)
+    counts = {"tiny": 3, "a": 300, "b": 500, "c": 900, None: 400}
+    sizes = {s: draw.choices([1, 2, 9, 3000], [40, 40, 19, 1], k=n) for s, n in counts.items()}
+    weights = dict(zip(counts, [2.0, 1.3, 3.1, 1.0, 0.7]))
+    documents = corpus(strained_spark, sizes)
+    planned = by_key(plan_mix(documents, weights_of(strained_spark, weights)), "doc_id")
+
+    drawn = rows_of(documents, "shiftrightunsigned(xxhash64(0, doc_id, text), 1)", "doc_id")
+    targets = targets_by_hand({source: sum(own) for source, own in sizes.items()}, weights)
+    for source, target in targets.items():
+        rows = [planned[id_] for _, id_ in drawn if planned[id_].source == source]
+        assert rows[0].target == pytest.approx(target)
+        assert [row.copies for row in rows] == copies_by_hand([row.size for row in rows], target)
+
+
 def test_a_hot_source_meets_its_target_whatever_the_partitioning(spark, strained_spark):
     def planned(session, partitions, seed=0):
         documents = session.range(0, 200_000, 1, partitions).selectExpr(

@@ -1,5 +1,6 @@
 """Mix sources to target weights without repeating any too often, with DataFrame functions only."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import sums
+from twoarm.frames import named, shuffle_partitions, sums
 from twoarm.llm.rows import numbered
 from twoarm.operators.skew import look_up
 from twoarm.scratch import materialize
@@ -17,8 +18,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
 # How many of a draw's 63 bits are left open in each pass of the search for the last draw.
 _OPEN_BITS = (63, 55, 47, 0)
-# So many of the following draws are tried for the words that are missing after the last one.
-_SPARE_DRAWS = 32
+# So many draws are tried in the first step that fills a last gap, and ever more in later steps.
+_DRAWS_PER_STEP = 32
 
 
 @dataclass(frozen=True)
@@ -153,28 +154,43 @@ def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _spare_draws(sized: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Close each source's gap with the next draws that fit it.
+    """Close each source's gap with the next draws that fit it, until none is left that does.
 
-    The shortest of those that did not fit is added, if going over is nearer than staying under.
-    Spark trims a source to its first draws in every task, before they are brought together.
+    The shortest of all others is added, if going over is nearer than staying under.
     """
-    place = "row_number() OVER (PARTITION BY source_key ORDER BY draw) AS place"
-    filled = """aggregate(spares, struct(missing, CAST(array() AS array<bigint>) AS draws),
-        (so_far, spare) -> if(spare.size > so_far.missing, so_far, struct(
-            so_far.missing - spare.size AS missing, array_append(so_far.draws, spare.draw) AS draws
-        ))) AS filled"""
-    is_nearer = "spare.size < 2 * filled.missing AND NOT array_contains(filled.draws, spare.draw)"
-    over = f"transform(filter(spares, spare -> {is_nearer}), spare -> (spare.size, spare.draw))"
-    draws = f"array_compact(array_append(filled.draws, array_min({over}).draw)) AS spare_draws"
-    return (
+    spares = materialize(
         look_up(sized, cutoffs, "source_key", by="draw")
         .where("draw > last_draw AND size > 0 AND size < 2 * missing")
-        .groupBy("source_key", "missing", "draw")
+        .groupBy("source_key", "draw")
         .agg(*sums("size"))
-        .selectExpr("*", place)
-        .where(F.col("place") <= _SPARE_DRAWS)
-        .groupBy("source_key", "missing")
-        .agg(F.expr("sort_array(collect_list(struct(draw, size))) AS spares"))
-        .selectExpr("source_key", "spares", filled)
-        .selectExpr("source_key", draws)
     )
+    filled = """aggregate(coalesce(next, array()), struct(missing, draws),
+        (so_far, spare) -> if(spare.size > so_far.missing, so_far, struct(
+            so_far.missing - spare.size AS missing, array_append(so_far.draws, spare.draw) AS draws
+        )))"""
+    step = named(filled=filled, last_draw="coalesce(array_max(next.draw), last_draw)")
+    gaps, count = cutoffs.selectExpr("*", "CAST(array() AS array<bigint>) draws"), _DRAWS_PER_STEP
+    while True:
+        beside_gaps = look_up(spares, gaps, "source_key", by="draw")
+        fitting = beside_gaps.where("draw > last_draw AND size <= missing")
+        if fitting.isEmpty():
+            break
+        tried = gaps.join(_first_draws(fitting, count), "source_key", "left")
+        tried = tried.select("source_key", *step).select("source_key", "last_draw", "filled.*")
+        gaps, count = materialize(tried), 4 * count
+
+    nearer = beside_gaps.where("size < 2 * missing AND NOT array_contains(draws, draw)")
+    over = nearer.groupBy("source_key").agg(*named(over="min(struct(size, draw)).draw"))
+    draws = "array_compact(array_append(draws, over)) AS spare_draws"
+    return gaps.join(over, "source_key", "left").selectExpr("source_key", draws)
+
+
+def _first_draws(spares: DataFrame, count: int) -> DataFrame:
+    """Each source's ``next`` draws, trimmed in every task, then per lane of tasks, then in all."""
+    lane = f"spark_partition_id() DIV {math.isqrt(shuffle_partitions(spares))} AS lane"
+    first = spares.selectExpr("source_key", "draw", "size", lane)
+    for group in ("source_key, lane", "source_key"):
+        place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY draw)")
+        first = first.withColumn("place", place).where(F.col("place") <= count)
+    in_order = named(next="sort_array(collect_list(struct(draw, size)))")
+    return first.groupBy("source_key").agg(*in_order)
