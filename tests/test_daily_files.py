@@ -221,6 +221,14 @@ def test_only_requested_files_are_read_and_some_may_be_missing(spark, tmp_path):
     assert rows_of(rows.groupBy("audience").count()) == [("a", 2), ("b/c", 3)]
 
 
+def test_audiences_are_discovered_under_plain_and_under_safe_names(spark, tmp_path):
+    for audience in ("", "b/c", "50% off"):
+        write_daily_file(tmp_path, audience, OUTCOME_LOG, 0, ["user_id", "x"])
+    (tmp_path / "50%25 off").rename(tmp_path / "50% off")
+    (tmp_path / "50% off" / OUTCOME_LOG / "20191301.csv.gz").write_text("no such day")
+    assert rows_of(scan(spark, tmp_path, None), "audience") == [("",), ("50% off",), ("b/c",)]
+
+
 @pytest.mark.parametrize("log_name", [EXPOSURE_LOG, OUTCOME_LOG])
 def test_no_files_and_empty_files_give_an_empty_typed_table(spark, tmp_path, log_name):
     nothing = scan(spark, tmp_path / "absent", log_name=log_name)

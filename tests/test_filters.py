@@ -52,7 +52,7 @@ def test_a_filter_is_known_by_what_it_does(spark):
         "revenue_eur IN (SELECT id FROM range(3))",
         lambda raw: raw.join(raw.sparkSession.range(3).toDF("revenue_eur"), "revenue_eur"),
         lambda raw: raw.where(F.udf(bool, "boolean")("revenue_eur")),
-        lambda raw: raw.mapInArrow(iter, raw.schema),
+        lambda raw: raw.mapInArrow(lambda batches: batches, raw.schema),
     ],
 )
 def test_a_filter_that_could_change_its_mind_needs_a_name(spark, keep):

@@ -297,8 +297,8 @@ def erase_device_1(spark, root):
 
 
 def files_with_device_1(root):
-    files = (path for path in root.rglob("*.parquet") if "ledger" not in path.parts)
-    return [f for f in files if KEY_OF_DEVICE_1 in pq.ParquetFile(f).read()["user_key"].to_pylist()]
+    columns = {path: pq.ParquetFile(path).read().to_pydict() for path in root.rglob("*.parquet")}
+    return [f for f, own in columns.items() if any(KEY_OF_DEVICE_1 in c for c in own.values())]
 
 
 def test_erasing_leaves_no_row_in_any_file_and_other_days_alone(spark, store_to_erase, tmp_path):

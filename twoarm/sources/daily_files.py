@@ -8,7 +8,7 @@ Sets of files are tables of ``FILE_SCHEMA``. Their paths are fetched a wave at a
 """
 
 import logging
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from functools import reduce
 from urllib.parse import unquote
@@ -42,6 +42,7 @@ from twoarm.sources.filesystem import (
     FileSystem,
     list_files,
     literal_path,
+    name_in_uri,
     original_name,
     safe_name,
 )
@@ -89,7 +90,7 @@ _HEADED_SCHEMA = """record string, header_of bigint, width int, places array<int
 _DAILY_URI = """if(endswith(substring_index(substring_index(path, '/', -2), '/', 1), '.csv.gz'),
     substring_index(substring_index(path, '/', -4), '/', 3), substring_index(path, '/', -3))"""
 _FROM_URI = {
-    "audience": original_name("split_part(uri, '/', 1)"),
+    "audience": name_in_uri("split_part(uri, '/', 1)"),
     "log_name": "split_part(uri, '/', 2)",
     "file_day": parse_day(r"regexp_extract(uri, r'/(\d{8})\.csv\.gz\z')"),
 }
@@ -97,7 +98,7 @@ _FROM_URI = {
 
 def daily_path(audience: str, log_name: str, day: date) -> str:
     """Where a day's file lies below the root."""
-    return f"{safe_name(audience)}/{log_name}/{day.year:04d}{day:%m%d}.csv.gz"
+    return f"{safe_name(audience)}/{log_name}/{_file_name(day)}"
 
 
 def path_of(file: Row) -> str:
@@ -126,9 +127,9 @@ class RawLogs:
 
         Folders are listed a hundred at a time, and each listing is checkpointed.
         """
-        folders = FileSystem(self.spark, self.root).find(self.root, f"*/{log_name}")
-        if audiences is not None:
-            folders = sorted({f"{safe_name(name)}/{log_name}" for name in audiences} & {*folders})
+        found = self._folders(log_name)
+        wanted = found.keys() if audiences is None else found.keys() & {*audiences}
+        folders = sorted(found[audience] for audience in wanted)
         starts = range(0, len(folders), _FOLDERS_PER_LISTING)
         listed = self._versions(folders[start : start + _FOLDERS_PER_LISTING] for start in starts)
         return from_files(listed, days=days)
@@ -146,8 +147,8 @@ class RawLogs:
         return _daily_parts(listing).select(*FILE_KEYS)
 
     def with_versions(self, files: DataFrame) -> DataFrame:
-        """Those of some distinct ``FILE_KEYS`` that exist, as they are now."""
-        return self._versions(list(map(path_of, wave)) for wave in in_waves(files, FILE_KEYS))
+        """The files with these distinct ``FILE_KEYS`` as they are now; all must exist."""
+        return self._versions(paths for name in LOG_NAMES for paths in self._paths(name, files))
 
     def records(self, log_name: str, files: DataFrame) -> DataFrame:
         """Every ``record`` in one log's ``files``, and whether it ``is_malformed``.
@@ -158,8 +159,8 @@ class RawLogs:
 
         The files are surveyed when this is called, to log missing columns and malformed records.
         """
-        waves = in_waves(files.where(is_in("log_name", [log_name])), DAY)
-        parts = [part for wave in waves for part in self._headed(log_name, {*map(path_of, wave)})]
+        waves = self._paths(log_name, files)
+        parts = [part for paths in waves for part in self._headed(log_name, paths)]
         # Exploding a one-element array splits each record once. Later filters would otherwise be
         # pushed into the projection and split it again for every field that they test.
         fields = f"explode(array(if({is_record('record')}, {split_record('record')}, NULL)))"
@@ -208,7 +209,20 @@ class RawLogs:
             .agg(*named(unreadable="count(*)", example="min(text)"))
         )
 
-    def _versions(self, listings: Iterable[Sequence[str]]) -> DataFrame:
+    def _folders(self, log_name: str) -> dict[str, str]:
+        """Each audience's folder for a log, which a sender need not have given a ``safe_name``."""
+        folders = FileSystem(self.spark, self.root).find(self.root, f"*/{log_name}")
+        return {original_name(folder.partition("/")[0]): folder for folder in folders}
+
+    def _paths(self, log_name: str, files: DataFrame) -> Iterator[set[str]]:
+        """The relative paths of one log's files, a wave at a time."""
+        folders = self._folders(log_name)
+        for wave in in_waves(files.where(is_in("log_name", [log_name])), DAY):
+            if absent := [file for file in wave if file.audience not in folders]:
+                raise FileNotFoundError(f"{self.root}/{path_of(absent[0])}")
+            yield {f"{folders[file.audience]}/{_file_name(file.file_day)}" for file in wave}
+
+    def _versions(self, listings: Iterable[Collection[str]]) -> DataFrame:
         """The daily files at or below each list of relative paths."""
         version = f"CAST(struct(max(unix_micros(modificationTime)), sum(length)) AS {VERSION})"
         found = local_frame(self.spark, [], FILE_SCHEMA)
@@ -249,6 +263,10 @@ def typed_rows(records: DataFrame, log_name: str, formats: DataFrame | None = No
     return records.selectExpr(time, *others, *DAY)
 
 
+def _file_name(day: date) -> str:
+    return f"{day.year:04d}{day:%m%d}.csv.gz"
+
+
 def _daily_parts(listing: DataFrame) -> DataFrame:
     """Give listed files their ``FILE_KEYS``, and leave out those that are not named like logs."""
     return (

@@ -21,7 +21,7 @@ from twoarm.frames import each_row, in_parallel, named, shuffle_partitions
 from twoarm.functions.parsing import parse_day
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG
 from twoarm.scratch import materialize, ship_library
-from twoarm.sources.filesystem import FileSystem, list_files, literal_path, original_name
+from twoarm.sources.filesystem import FileSystem, list_files, literal_path, name_in_uri
 
 logger = logging.getLogger(__name__)
 
@@ -29,9 +29,9 @@ _DAY_FILE = rf"r'/([^/]+)/(?:{EXPOSURE_LOG}/(\d{{8}})|{OUTCOME_LOG}/(\d{{8}})-([
 _IN_PATH = f"regexp_extract(uri, {_DAY_FILE}, %d)"
 _FROM_PATH = {
     "log_name": "split_part(uri, '/', -2)",
-    "audience": original_name(_IN_PATH % 1),
+    "audience": name_in_uri(_IN_PATH % 1),
     "file_day": parse_day(f"{_IN_PATH % 2} || {_IN_PATH % 3}"),
-    "revenue_event": f"if(log_name = '{OUTCOME_LOG}', {original_name(_IN_PATH % 4)}, NULL)",
+    "revenue_event": f"if(log_name = '{OUTCOME_LOG}', {name_in_uri(_IN_PATH % 4)}, NULL)",
 }
 CACHE_KEYS = list(_FROM_PATH)
 

@@ -14,7 +14,6 @@ upgraded days, whose raw files are gone, belong to all. One writer may work on a
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -37,7 +36,7 @@ from twoarm.operators.cleaning import (
     from_files,
 )
 from twoarm.sources.daily_files import DAY, VERSION
-from twoarm.sources.filesystem import EMPTY_NAME, FileSystem, list_files, literal_path, safe_name
+from twoarm.sources.filesystem import FileSystem, list_files, literal_path, original_name, safe_name
 
 UNFILTERED = "all"
 UPGRADED = "upgraded"
@@ -251,8 +250,7 @@ class DayStore:
 def outcome_stores(spark: SparkSession, root: str) -> dict[str, DayStore]:
     """The store of every revenue event that is kept within a customer's ``root``."""
     folders = FileSystem(spark, root).find(f"{root}/{OUTCOME_LOG}", "event=*")
-    names = (folder.removeprefix("event=") for folder in folders)
-    events = ("" if name == EMPTY_NAME else unquote(name) for name in names)
+    events = (original_name(folder.removeprefix("event=")) for folder in folders)
     return {event: DayStore.of_outcomes(spark, root, event) for event in events}
 
 

@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _UNSAFE_IN_NAME = re.compile(r"[%/:\\*?\[\]{}\x00-\x1f]|^[._]")
+_LONE_PERCENT = re.compile("%(?![0-9A-Fa-f]{2})")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _CONCURRENT_REQUESTS = 16
 EMPTY_NAME = "%00"
@@ -23,8 +25,15 @@ def safe_name(text: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", text) or EMPTY_NAME
 
 
-def original_name(in_uri: str) -> str:
-    """SQL for the text whose ``safe_name`` stands in a URI; a name that is none stays as it is."""
+def original_name(name: str) -> str:
+    """The text whose ``safe_name`` this is. A name that cannot be one stands for itself."""
+    if name == EMPTY_NAME:
+        return ""
+    return name if _LONE_PERCENT.search(name) else unquote(name)
+
+
+def name_in_uri(in_uri: str) -> str:
+    """SQL for the ``original_name`` of one step of a URI."""
     decode = "try_url_decode(replace({}, '+', '%2B'))".format
     name = decode(in_uri)
     return f"if({name} = '{EMPTY_NAME}', '', coalesce({decode(name)}, {name}))"

@@ -101,10 +101,10 @@ class UserBuckets:
 
 def bucketed_copies(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The ``user_key`` and ``ts`` of all rows in each copy's folder, outdated or unfinished too."""
-    reader = spark.read.schema("user_key bigint, ts bigint")
+    reader = spark.read.schema(f"{_STORED_AS['user_key']} bigint, ts bigint")
     reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    names = FileSystem(spark, root).find(root, "by_user/*")
-    return {f"{root}/{name}": reader.parquet(literal_path(f"{root}/{name}")) for name in names}
+    folders = (f"{root}/{name}" for name in FileSystem(spark, root).find(root, "by_user/*"))
+    return {path: reader.parquet(literal_path(path)).toDF("user_key", "ts") for path in folders}
 
 
 def _bucket_columns(hot: HotKeys) -> list[str]:
