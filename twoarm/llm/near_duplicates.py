@@ -10,6 +10,7 @@ page that shares nothing but its template meet no other.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twoarm.frames import named, shuffle_partitions
-from twoarm.llm.arrays import lists_of, sorted_distinct
+from twoarm.llm.arrays import differs_from_previous, lists_of, owners_of, sorted_distinct
 from twoarm.llm.order_minhash import OrderMinHash, word_hashes
-from twoarm.llm.texts import from_text
+from twoarm.llm.texts import from_text, runs
 from twoarm.operators.components import connected_components
 from twoarm.operators.skew import join_salted, look_up
 from twoarm.scratch import materialize, materialize_and_release
@@ -140,43 +141,59 @@ def _in_mixed_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
     classed = members.where("is_telling").join(known, "node", "left")
     classed = classed.withColumn("component", F.coalesce("component", "node"))
     classed = materialize_and_release(classed)
-    mixed = look_up(classed, _held_by_several(classed, "bucket"), "bucket", by="node")
-    return mixed.select("node", "length", "component").distinct()
-
-
-def _held_by_several(entries: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one component, with their ``holders``."""
-    spread = named(holders="count(*)", is_mixed="min(component) < max(component)")
-    return materialize_and_release(entries.groupBy(key).agg(*spread).where("is_mixed"))
+    spread = classed.groupBy("bucket").agg(*named(is_mixed="min(component) < max(component)"))
+    mixed = materialize_and_release(spread.where("is_mixed"))
+    doubtful = look_up(classed, mixed, "bucket", by="node", how="left_semi")
+    return doubtful.select("node", "length", "component").distinct()
 
 
 def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Put each text in a ``bucket`` for every shingle of its prefix, rarest first.
 
-    A shingle that no other class has can join nothing, and is left out from the start.
+    A shingle that no other class has can join nothing, and is left out from the start. Shingles are
+    counted and looked up as one row per run of texts, however many of those texts hold them.
     """
 
-    def as_lists(arrays: list[np.ndarray]) -> pa.Array:
-        return lists_of(np.concatenate(arrays).view(np.int64), list(map(len, arrays)))
-
-    @F.arrow_udf("array<bigint>")
-    def shingles(packed: pa.Array) -> pa.Array:
-        return as_lists([sorted_distinct(method.shingles(words)) for words in _unpacked(packed)])
-
     @F.arrow_udf("array<bigint>")
     def prefix(packed: pa.Array, shared: pa.Array) -> pa.Array:
         pairs = zip(_unpacked(packed), shared, strict=True)
-        return as_lists([method.prefix(words, own.values.to_numpy()) for words, own in pairs])
-
-    texts = materialize_and_release(texts.repartition(shuffle_partitions(texts), "node"))
-    entries = texts.select("node", "component", F.explode(shingles("words")).alias("shingle"))
-    rarest_first = named(shared="sort_array(collect_set(struct(holders, shingle))).shingle")
-    shared = look_up(entries, _held_by_several(entries, "shingle"), "shingle", by="node")
+        found = [method.prefix(words, own.values.to_numpy()) for words, own in pairs]
+        return lists_of(np.concatenate(found), list(map(len, found)))
+
+    texts = materialize_and_release(texts)
+    schema = "shingle bigint, nodes array<bigint>, low bigint, high bigint"
+    lists = texts.mapInArrow(partial(_holders, method), schema)
+    spread = named(holders="sum(size(nodes))", is_mixed="min(low) < max(high)")
+    mixed = materialize_and_release(lists.groupBy("shingle").agg(*spread).where("is_mixed"))
+    shared = (
+        look_up(lists, mixed, "shingle", by="low")
+        .selectExpr("explode(nodes) AS node", "holders", "shingle")
+        .groupBy("node")
+        .agg(*named(shared="sort_array(collect_set(struct(holders, shingle))).shingle"))
+    )
     buckets = F.explode(prefix("words", "shared")).alias("bucket")
-    ordered = texts.join(shared.groupBy("node").agg(*rarest_first), "node")
+    ordered = texts.join(shared, "node")
     return materialize_and_release(ordered.select("node", "length", "component", buckets))
 
 
+def _holders(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a run of texts, with its ``nodes`` and their lowest and highest component."""
+    for run in (batch[rows] for batch in batches for rows in runs(batch["words"])):
+        own = [sorted_distinct(method.shingles(words)) for words in _unpacked(run["words"])]
+        shingles = np.concatenate(own).view(np.int64)
+        order = np.argsort(shingles)
+        holders = run.select(["node", "component"]).take(owners_of(list(map(len, own)))[order])
+        firsts = np.flatnonzero(differs_from_previous(shingles[order]))
+        yield pa.record_batch(
+            {
+                "shingle": shingles[order[firsts]],
+                "nodes": lists_of(holders["node"], np.diff(firsts, append=len(order))),
+                "low": np.minimum.reduceat(holders["component"].to_numpy(), firsts),
+                "high": np.maximum.reduceat(holders["component"].to_numpy(), firsts),
+            }
+        )
+
+
 def _unpacked(packed: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(words, "<u4") for words in packed.to_pylist()]
 
