@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -14,6 +15,13 @@ hypothesis.settings.register_profile("beside_spark", deadline=None)
 hypothesis.settings.load_profile("beside_spark")
 
 
+@pytest.fixture(autouse=True)
+def default_log_level():
+    """The command line turns on information messages, which must not reach later tests."""
+    yield
+    logging.getLogger("twoarm").setLevel(logging.NOTSET)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -74,8 +74,8 @@ def test_spark_tells_the_layouts_that_executors_cannot_read(spark, caches):
 
     layouts = dict(rows_of(with_layouts(files), "uri", "layout"))
     assert len(layouts) == 6 and len({*layouts.values()} - {None}) == 5
-    told, untold = (read_by_layout(spark, own.items()) for own in (layouts, dict.fromkeys(layouts)))
-    assert all({*told[uri].inputFiles()} == {*untold[uri].inputFiles()} for uri in layouts)
+    told, untold = (read_by_layout(spark, own) for own in (layouts, dict.fromkeys(layouts)))
+    assert [uris for uris, _ in told] == [uris for uris, _ in untold]
 
 
 def test_no_cache_gives_an_empty_account(spark, tmp_path):

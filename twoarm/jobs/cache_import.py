@@ -52,22 +52,22 @@ def import_day_caches(spark: SparkSession, caches: Iterable[str], root: str) ->
 
 def _import_wave(wave: Sequence[Row], log_name: str, store: DayStore) -> DataFrame:
     """Store those days of some files that have no ``load`` yet; count the files of all."""
-    tables = read_by_layout(store.spark, ((file.uri, file.layout) for file in wave))
-    layouts = {id(table): table for table in tables.values()}
-    outdated = {key for key, table in layouts.items() if _is_outdated(table, log_name)}
+    layouts = read_by_layout(store.spark, {file.uri: file.layout for file in wave})
+    outdated = {uri for uris, table in layouts if _is_outdated(table, log_name) for uri in uris}
     described = (
-        (file.uri, file.audience, file.file_day, not file.load, id(tables[file.uri]) in outdated)
+        (file.uri, file.audience, file.file_day, file.load is None, file.uri in outdated)
         for file in wave
     )
     files = local_frame(store.spark, described, _WAVE_SCHEMA)
     if not all(file.load for file in wave):
         due = files.where("is_due").select("uri", *DAY)
-        placed = [
+        # A day without rows may have been cached without columns. A wave is small enough to send.
+        tables = (
             table.selectExpr(*_known(table, log_name), "_metadata.file_path AS uri")
-            .join(F.broadcast(due), "uri")
-            for table in layouts.values()
+            for _, table in layouts
             if table.columns
-        ]
+        )
+        placed = [table.join(F.broadcast(due), "uri") for table in tables]
         rows = combine_layouts(placed, log_name) if placed else store.read([], [])
         store.write(rows.drop("revenue_event"), due.select(*DAY).distinct(), regroup=False)
     counts = named(files="count(*)", outdated_files="count_if(is_outdated)")

@@ -46,7 +46,7 @@ from twoarm.sources.filesystem import (
     original_name,
     safe_name,
 )
-from twoarm.sources.records import join_lines, read_lines, survey
+from twoarm.sources.records import join_lines, profile_files, read_lines
 from twoarm.sources.time_formats import parse_detected_time
 
 logger = logging.getLogger(__name__)
@@ -157,7 +157,7 @@ class RawLogs:
         ``file_day``. They are all null in a malformed record. A header and its repeats are among
         the records, with a number for their file or part in ``header_of``.
 
-        The files are surveyed when this is called, to log missing columns and malformed records.
+        The files are profiled when this is called, to log missing columns and malformed records.
         """
         waves = self._paths(log_name, files)
         parts = [part for paths in waves for part in self._headed(log_name, paths)]
@@ -235,7 +235,7 @@ class RawLogs:
     def _headed(self, log_name: str, paths: set[str], joined: bool = False) -> Iterator[DataFrame]:
         """One wave's records as ``_HEADED_SCHEMA``: those of lines that had to be joined apart."""
         records = materialize(join_lines(self._lines(paths))) if joined else self._lines(paths)
-        parts = materialize(_with_columns_placed(survey(records), log_name))
+        parts = materialize(_with_columns_placed(profile_files(records), log_name))
         days = {unquote(day.uri): day for day in _by_daily_file(parts).collect()}
         if not joined and (unsplit := {path for path, day in days.items() if day.unsplit}):
             yield from self._headed(log_name, unsplit, joined=True)
@@ -277,12 +277,12 @@ def _daily_parts(listing: DataFrame) -> DataFrame:
     )
 
 
-def _with_columns_placed(surveyed: DataFrame, log_name: str) -> DataFrame:
+def _with_columns_placed(profiled: DataFrame, log_name: str) -> DataFrame:
     """Add where each known column stands in a part's header, -1 if it is ``absent``."""
     known = array_of(KNOWN_COLUMNS[log_name], "string")
     required = array_of(sorted(KNOWN_COLUMNS[log_name].keys() - {OPTIONAL_COLUMN}), "string")
     names = f"transform({split_record('header')}, field -> {field_value('field')})"
-    return surveyed.select("*", *named(uri=_DAILY_URI, names=names)).select(
+    return profiled.select("*", *named(uri=_DAILY_URI, names=names)).select(
         "uri",
         "width",
         "records",

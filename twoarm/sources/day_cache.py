@@ -9,7 +9,7 @@ file's footer, and the files are then read in groups of equal layout.
 
 import logging
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -68,8 +68,10 @@ def with_layouts(files: DataFrame) -> DataFrame:
     return materialize(spread.mapInArrow(read_footers, f"{files.schema.toDDL()}, layout string"))
 
 
-def read_by_layout(spark: SparkSession, files: Iterable[Sequence]) -> dict[str, DataFrame]:
-    """For each ``uri`` of some (uri, layout) pairs, the table of all files with its layout.
+def read_by_layout(
+    spark: SparkSession, files: Mapping[str, str | None]
+) -> list[tuple[list[str], DataFrame]]:
+    """Group some URIs by their layout, and give each group with the table of its files.
 
     Files of unknown layout have Spark read their footer, which takes a small job for each.
     """
@@ -83,8 +85,7 @@ def read_by_layout(spark: SparkSession, files: Iterable[Sequence]) -> dict[str,
     groups: dict[str, list[str]] = {}
     for uri, layout in layouts.items():
         groups.setdefault(layout, []).append(uri)
-    tables = dict(zip(groups, in_parallel(spark, read, groups.values()), strict=True))
-    return {uri: tables[layout] for uri, layout in layouts.items()}
+    return list(zip(groups.values(), in_parallel(spark, read, groups.values()), strict=True))
 
 
 def _layout_of(uri: str) -> str | None:

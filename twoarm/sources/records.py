@@ -1,8 +1,8 @@
 """Find the records of CSV files with SQL functions alone.
 
 Spark's CSV reader binds all files of a scan to one header, and knows either doubled quotes or
-backslashes but not both. So files are read as lines. Nearly always each line is a record, which a
-``survey`` confirms; only the files where it is not are put in order by ``join_lines``.
+backslashes but not both. So files are read as lines. Nearly always each line is a record, which
+``profile_files`` confirms; only the files where it is not are put in order by ``join_lines``.
 """
 
 from collections.abc import Iterable
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     )
 
 
-def survey(records: DataFrame) -> DataFrame:
+def profile_files(records: DataFrame) -> DataFrame:
     """Per ``path``: its ``header`` and that one's ``width`` in fields, and three counts.
 
     Of its ``records``, those with broken or unfinished quoting are ``unsplit``. These and the ones
