@@ -68,18 +68,35 @@ def test_all_queries_are_answered_exactly_if_no_graph_reaches_the_recall(spark,
 
     indexed = {id_: vectors[id_] for id_ in range(9)}
     exact = [row for id_ in vectors for row in by_hand(indexed | {id_: vectors[id_]}, [id_], 3)]
-    assert_same_rows(rows_of(graph.search_to_recall(queries)), [(*row, 1.0) for row in exact])
+    found = rows_of(graph.search_to_recall(queries))
+    assert_same_rows(found, [(*row, 1.0, True) for row in exact])
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(strained_spark):
     vectors = {5: [1, 0], 3: [1, 0], 9: [1, 1], -2: [1, -1], 2**40: [-1, 0], 7: [0, 2]}
-    unusable = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1], [1, 2, 3]]
+    unusable = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1]]
     rows = [*vectors.items(), (5, [1, 0]), (None, [4, 4]), *enumerate(unusable, 100)]
     embeddings = with_clashing_columns(local_frame(strained_spark, rows, SCHEMA))
     found = NeighbourGraph.build(embeddings).search(embeddings)
     assert_same_rows(rows_of(found), by_hand(vectors, vectors, 20))
 
 
+def test_vectors_of_any_length_take_part_and_each_query_is_searched_once(spark, monkeypatch):
+    vectors = {id_: [id_ + 1.0, -2.0, 0.5 * id_][: id_ % 3 + 1] for id_ in range(9)}
+    embeddings = local_frame(spark, vectors.items(), SCHEMA)
+    searched, search = [], NeighbourGraph.search
+
+    def counting(graph, queries, beam):
+        searched.append(queries.count())
+        return search(graph, queries, beam)
+
+    monkeypatch.setattr(NeighbourGraph, "search", counting)
+    found = NeighbourGraph.build(embeddings).search_to_recall(embeddings, probes=2)
+    filled = {id_: [*vector, 0, 0][:3] for id_, vector in vectors.items()}
+    assert_same_rows(rows_of(found), [(*row, 1.0, False) for row in by_hand(filled, filled, 20)])
+    assert searched == [2, 7]
+
+
 def test_queries_need_not_be_indexed_and_either_table_may_be_empty(spark):
     angles = np.linspace(0, 6, 300)
     rows = [(id_, [np.cos(angle), np.sin(angle)]) for id_, angle in enumerate(angles)]

@@ -56,13 +56,14 @@ class NeighbourGraph:
         By default there is one pass for each decimal digit of the number of nodes.
 
         Rows with equal vectors share one node, so that copies cannot crowd out other links. A row
-        takes no part if its id is null, or its vector is null, zero, has a null or non-finite
-        component or is not of the most common length. Repeated rows count once, other columns are
-        ignored, and an empty table gives an index in which nothing is found.
+        takes no part if its id is null, or its vector is null, zero or has a null or non-finite
+        component. Shorter vectors are filled up with zeros to the length of the longest. Repeated
+        rows count once, other columns are ignored, and an empty table gives an index in which
+        nothing is found.
         """
         usable = _usable(embeddings)
-        dimension = usable.select(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-        nodes = _distinct_vectors(usable.where(F.size("vector") == dimension), max_results)
+        dimension = usable.select(F.max(F.size("vector"))).first()[0] or 1
+        nodes = _distinct_vectors(_of_length(usable, dimension), max_results)
         vectors = VectorBlocks.of(nodes, nodes.count(), dimension)
         passes = _usual_passes(vectors.count) if passes is None else passes
         links = descend(nodes, vectors.count, degree, passes, vectors.tasks)
@@ -114,27 +115,32 @@ class NeighbourGraph:
         beam: int = 256,
         max_beam: int = 4096,
     ) -> DataFrame:
-        """``search``, doubling the beam until it finds ``min_recall`` of the true neighbours.
+        """``search`` with the narrowest beam that finds ``min_recall`` of the true neighbours.
 
-        That share is measured against ``search_exactly`` on a seeded sample of ``probes`` queries,
-        and added to every row as ``sample_recall``. If even ``max_beam`` falls short, the search is
-        repeated on a graph of twice the degree and more passes. If that falls short too, all
-        queries are answered by ``search_exactly``, with a warning about its cost.
+        The beam is doubled on a seeded sample of ``probes`` queries, measured against
+        ``search_exactly``, and the other queries are then searched once. Every row gets that
+        ``sample_recall``. If even ``max_beam`` falls short, a graph of twice the degree and more
+        passes is tried. If that falls short too, all queries are answered by ``search_exactly``,
+        with a warning about its cost, and their rows say ``is_exact``.
         """
-        drawn = self._asking(queries).orderBy("owner").limit(probes)
-        exact = self.search_exactly(drawn.selectExpr("vec_id", "vector AS embedding"))
-        pairs = materialize(exact.select("query_id", "vec_id"))
+        asked = self._asking(queries).selectExpr("vec_id", "vector AS embedding")
+        ids = asked.select("vec_id").distinct().orderBy(F.xxhash64("vec_id")).limit(probes)
+        drawn = F.broadcast(materialize(ids))
+        sample, others = (asked.join(drawn, "vec_id", how) for how in ("left_semi", "left_anti"))
+        pairs = materialize(self.search_exactly(sample).select("query_id", "vec_id"))
         wanted = pairs.count()
         for graph, width in self._attempts(beam, max_beam):
-            found = materialize_and_release(graph.search(queries, width))
+            found = materialize_and_release(graph.search(sample, width))
             # There are at most ``max_results`` pairs per probe.
             hits = found.join(F.broadcast(pairs), pairs.columns, "left_semi").count()
             recall = hits / wanted if wanted else 1.0
             logger.info("A beam of %d finds %.1f%% of the true neighbours", width, 100 * recall)
             if recall >= min_recall:
-                return found.withColumn("sample_recall", F.lit(recall))
+                if not others.isEmpty():
+                    found = found.union(graph.search(others, width))
+                return found.withColumns({"sample_recall": F.lit(recall), "is_exact": F.lit(False)})
         logger.warning("The graph finds too few neighbours; comparing all queries with all vectors")
-        return self.search_exactly(queries).withColumn("sample_recall", F.lit(1.0))
+        return self.search_exactly(queries).selectExpr("*", "1D sample_recall", "true is_exact")
 
     def _attempts(self, beam: int, max_beam: int) -> Iterator[tuple["NeighbourGraph", int]]:
         """Graphs and beams to search with, the cheapest first."""
@@ -149,7 +155,7 @@ class NeighbourGraph:
         yield replace(self, links=links, degree=degree, passes=passes), beam
 
     def _asking(self, queries: DataFrame) -> DataFrame:
-        usable = _usable(queries).where(F.size("vector") == self.vectors.dimension).distinct()
+        usable = _of_length(_usable(queries), self.vectors.dimension).distinct()
         return materialize(usable.withColumn("owner", F.xxhash64("vec_id", "vector")))
 
     def _entering(self, asked: DataFrame, random_entries: int) -> DataFrame:
@@ -188,6 +194,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _of_length(rows: DataFrame, length: int) -> DataFrame:
+    """Fill up or cut vectors, which changes no inner product with one of that length."""
+    zeros = f"array_repeat(vector[0] - vector[0], {length} - size(vector))"
+    return rows.withColumn("vector", F.expr(f"slice(concat(vector, {zeros}), 1, {length})"))
+
+
 def _distinct_vectors(rows: DataFrame, max_results: int) -> DataFrame:
     """Number the distinct vectors by their least id.
 

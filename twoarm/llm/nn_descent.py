@@ -3,9 +3,11 @@
 Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011). In each pass every node, as a pivot, introduces a sample of its neighbours to each
 other. A vector thus travels once per link, but is compared with the square of that number.
+It travels as 16-bit integers, which is enough to rank links, and only to pivots with a new link.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from twoarm.scratch import materialize_and_release, ship_library
 # On average, one of a node's nearest so far comes from each pivot that introduces it.
 _PROPOSALS_PER_PIVOT = 4
 _GATHERING_TASKS_PER_TASK = 3
+_LARGEST_SHORT = 2**15 - 1
 
 
 def descend(nodes: DataFrame, count: int, degree: int, passes: int, tasks: int) -> DataFrame:
@@ -32,12 +35,17 @@ def descend(nodes: DataFrame, count: int, degree: int, passes: int, tasks: int)
         "node",
         F.array().cast("array<struct<cost: float, other: bigint>>").alias("nearest"),
         random_nodes("node", degree, count).alias("links"),
+        F.lit(True).alias("has_news"),
     )
+    shorts = f"transform(vector, value -> smallint(rint(value / largest * {_LARGEST_SHORT})))"
+    scaled = nodes.selectExpr("*", "greatest(array_max(vector), -array_min(vector)) AS largest")
+    unit = f"largest / {_LARGEST_SHORT} AS unit"
+    coarse = materialize_and_release(scaled.selectExpr("node", f"{shorts} AS vector", unit))
     for seed in range(passes):
         known = graph.selectExpr("node", "inline(nearest)")
-        proposed = _proposals(graph, nodes, degree, seed, tasks)
+        proposed = _proposals(graph, coarse, degree, seed, tasks)
         edges = _nearest(known.unionByName(proposed), degree)
-        graph = _with_links(materialize_and_release(edges.coalesce(tasks)), degree, tasks)
+        graph = _with_links(materialize_and_release(edges.coalesce(tasks)), graph, degree, tasks)
     return graph.select("node", "links")
 
 
@@ -53,18 +61,21 @@ def _proposals(graph: DataFrame, nodes: DataFrame, degree: int, seed: int, tasks
     """Join each pivot to its sampled neighbours, and find new edges among those."""
     drawn = f"sort_array(transform(links, link -> struct(hash({seed}, node, link), link))).link"
     sample = f"array_union(slice({drawn}, 1, {degree}), array(node))"
-    invited = graph.selectExpr("node AS pivot", f"explode({sample}) AS node")
+    invited = graph.where("has_news").selectExpr("node AS pivot", f"explode({sample}) AS node")
+    # Known neighbours travel as remainders. A node mistaken for one gets its turn in the next pass.
+    modulus = _LARGEST_SHORT - seed
     members = graph.join(nodes, "node").selectExpr(
         "node",
         "vector",
-        "nearest.other AS known",
+        "unit",
+        f"transform(nearest, edge -> smallint(edge.other % {modulus})) AS known",
         f"coalesce(get(nearest, {degree - 1}).cost, float('inf')) AS bar",
     )
     return (
         join_salted(invited, materialize_and_release(members.coalesce(tasks)), "node", by="pivot")
         .repartition(_GATHERING_TASKS_PER_TASK * tasks, "pivot")
         .sortWithinPartitions("pivot")
-        .mapInArrow(_introduce, "node bigint, cost float, other bigint")
+        .mapInArrow(partial(_introduce, modulus), "node bigint, cost float, other bigint")
     )
 
 
@@ -76,15 +87,20 @@ def _nearest(edges: DataFrame, degree: int) -> DataFrame:
     return cheapest.groupBy("node").agg(nearest)
 
 
-def _with_links(graph: DataFrame, degree: int, tasks: int) -> DataFrame:
+def _with_links(graph: DataFrame, earlier: DataFrame, degree: int, tasks: int) -> DataFrame:
     reverse = graph.selectExpr("node AS other", "inline(nearest) AS (cost, node)")
     pointing = _nearest(reverse, degree).selectExpr("node", "nearest.other AS pointing")
     links = "array_union(nearest.other, coalesce(pointing, array())) AS links"
-    linked = graph.join(pointing, "node", "left").selectExpr("node", "nearest", links)
+    has_news = "size(array_except(links, coalesce(before, array()))) > 0 AS has_news"
+    linked = (
+        graph.join(pointing, "node", "left")
+        .join(earlier.selectExpr("node", "links AS before"), "node", "left")
+        .selectExpr("node", "nearest", links, has_news)
+    )
     return materialize_and_release(linked.coalesce(tasks))
 
 
-def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _introduce(modulus: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Work through rows that are sorted by pivot, never parting those of one pivot."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
@@ -92,11 +108,11 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = int(np.searchsorted(rows["pivot"], rows["pivot"][-1].as_py()))
         rest = [rows.slice(last)]
         if last:
-            yield _local_join(rows.slice(0, last))
-    yield from map(_local_join, rest)
+            yield _local_join(rows.slice(0, last), modulus)
+    yield from (_local_join(rows, modulus) for rows in rest)
 
 
-def _local_join(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _local_join(rows: pa.RecordBatch, modulus: int) -> pa.RecordBatch:
     """For each member, the nearest others of its pivot that it does not know and would take."""
     starts = np.flatnonzero(differs_from_previous(rows["pivot"].to_numpy()))
     sizes = np.diff(starts, append=len(rows))
@@ -105,10 +121,13 @@ def _local_join(rows: pa.RecordBatch) -> pa.RecordBatch:
     known = rows["known"].flatten().to_numpy(), pc.list_value_length(rows["known"]).to_numpy()
 
     products = np.matmul(vectors, vectors.swapaxes(1, 2), dtype=float)[members >= 0]
+    units = rows["unit"].to_numpy()
+    products *= units[:, None] * np.repeat(_padded(units, sizes), sizes, axis=0)
     nodes, others = rows["node"].to_numpy(), np.repeat(members, sizes, axis=0)
     is_new = (others >= 0) & (others != nodes[:, None])
+    remainders = (others % modulus).astype(np.int16)
     for neighbour in _padded(*known).T:
-        is_new &= others != neighbour[:, None]
+        is_new &= remainders != neighbour[:, None]
     # Single precision makes the cost of a pair the same at whichever pivot it is computed.
     costs = np.where(is_new, -products, np.nan).astype(np.float32)
     best = np.argsort(costs, axis=1)[:, :_PROPOSALS_PER_PIVOT]

@@ -2,6 +2,7 @@
 
 Stored vectors lie in blocks of a few megabytes. An asking vector travels to each block once, with
 the list of nodes that it wants there, instead of once per node as it would in a plain join.
+A block that nobody asks stays where it is.
 """
 
 import math
@@ -13,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twoarm.frames import broadcast_if_small
 from twoarm.llm.arrays import differs_from_previous, lists_of, sorted_distinct, struct_of
-from twoarm.scratch import materialize, ship_library
+from twoarm.scratch import materialize, materialize_and_release, ship_library
 
 # ``cost`` is the negated inner product, so that the nearest sorts first and ties go to low nodes.
 POOL = "array<struct<cost: double, node: bigint, is_new: boolean>>"
@@ -76,13 +78,18 @@ class VectorBlocks:
             f"explode(sequence(0L, {self._blocks - 1}L)) AS block",
             "CAST(array() AS array<int>) AS wanted",
         )
-        return self._answers(requests, keep).selectExpr("owner", "inline(found)").drop("is_new")
+        answers = self._answers(requests, keep, to_all=True)
+        return answers.selectExpr("owner", "inline(found)").drop("is_new")
 
-    def _answers(self, requests: DataFrame, keep: int) -> DataFrame:
+    def _answers(self, requests: DataFrame, keep: int, to_all: bool = False) -> DataFrame:
         """What each request has ``found`` in its ``block``; an empty ``wanted`` means all of it."""
         rows, dimension, lanes = self.rows, self.dimension, self.lanes
         requests = requests.selectExpr("*", f"pmod(hash(owner), {lanes}) AS lane")
         copies = self.matrices.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        if not to_all and self._blocks > 1:
+            requests = materialize_and_release(requests)
+            asked = broadcast_if_small(requests.select("block", "lane").distinct())
+            copies = copies.join(asked, asked.columns, "left_semi")
         return (
             requests.unionByName(copies, allowMissingColumns=True)
             .repartitionById(self._blocks * lanes, F.expr(f"int(block * {lanes} + lane)"))
