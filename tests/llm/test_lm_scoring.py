@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from hypothesis import given
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, odd_documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
+from twoarm.llm.exchange import Exchange
 from twoarm.llm.lm_scoring import _distinct, cross_entropy_difference
 from twoarm.llm.varints import pack_ascending, unpack_ascending
+from twoarm.scratch import ship_library
 
 
 def by_hand(rows, order, prior_weight):
@@ -101,6 +104,33 @@ def test_long_ngrams_of_many_words_over_many_blocks_equal_brute_force(strained_s
     assert_same_rows(rows_of(scored), by_hand(rows, 6, 5.0))
 
 
+@pytest.mark.parametrize("order, fan_in", [(1, 3), (3, 2)])
+def test_counts_that_pass_through_relays_equal_brute_force(spark, order, fan_in):
+    texts = [None, "", *(prose(at % 20, 60, "aa") for at in range(30))]
+    documents = documents_of(spark, texts).repartition(6)
+    scored = cross_entropy_difference(documents, F.expr("doc_id % 3 > 0"), order, 5.0, 2, fan_in)
+    rows = [(id_, text, id_ % 3 > 0) for id_, text in enumerate(texts)]
+    assert_same_rows(rows_of(scored), by_hand(rows, order, 5.0))
+
+
+def test_no_group_hears_from_all_blocks(spark):
+    def merge(asked):
+        most = max(len(asked), pc.max(asked["most"]).as_py())
+        return {"uses": [pc.sum(asked["uses"]).as_py()], "most": [most]}
+
+    def hand_down(asked, answer):
+        repeated = {name: pa.repeat(answer[name][0], len(asked)) for name in ("uses", "most")}
+        return pa.table({"block": asked["block"], "shard": asked["shard"], **repeated})
+
+    ship_library(spark)
+    questions = spark.range(5000).selectExpr("id AS block", "0L AS shard", "1L uses", "0L most")
+    schema = questions.schema.toNullable().toDDL()
+    exchange = Exchange(schema, lambda asked: hand_down(asked, merge(asked)), merge, hand_down)
+    answers = exchange.ask(questions, 5000, fan_in=100)
+    ((uses, most, answered),) = answers.groupBy("uses", "most").count().collect()
+    assert uses == answered == 5000 and most < 150
+
+
 def test_blocks_without_any_word(spark):
     scored = cross_entropy_difference(documents_of(spark, [" ", None]), F.lit(True))
     assert_same_rows(rows_of(scored), by_hand([(0, " ", True), (1, None, True)], 2, 1000.0))

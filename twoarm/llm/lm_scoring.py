@@ -5,7 +5,7 @@ Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 The models are never in one place. Documents are packed into blocks of a few megabytes. Each block
 sends its n-gram counts to the shards that own those n-grams, and each shard answers with the
 totals over all blocks. So even the most common n-gram costs one entry per block, not one per use.
-The vocabulary is spread over shards in the same way.
+Where blocks are many, relays add those entries up first. The vocabulary is spread in the same way.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from twoarm.frames import shuffle_partitions
 from twoarm.llm.arrays import differs_from_previous, lists_of, offsets_of, owners_of, scramble
+from twoarm.llm.exchange import FAN_IN, Exchange
 from twoarm.llm.texts import Words, runs, whole_text
 from twoarm.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 from twoarm.llm.vocabulary import number_words, spelled, word_numbers
@@ -45,6 +46,7 @@ def cross_entropy_difference(
     order: int = 2,
     prior_weight: float = 1000.0,
     min_count: int = 2,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Give each document ``n_tokens``, its loss under both models and their difference ``score``.
 
@@ -62,6 +64,8 @@ def cross_entropy_difference(
     is carried along. Repeated rows are each counted and get equal scores. Without target rows the
     target model is uniform. Long texts are read whole, other columns are ignored, and an empty
     table gives no rows.
+
+    One task adds up the counts of about ``fan_in`` blocks at most, which changes no result.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -72,12 +76,13 @@ def cross_entropy_difference(
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
     encoded = materialize_and_release(_encode(rows))
-    tokens = encoded.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
-    blocks, known_words = number_words(encoded, min_count)
+    all_lengths = "coalesce(sum(aggregate(lengths, 0L, (a, b) -> a + b)), 0)"
+    tokens, block_count = encoded.selectExpr(all_lengths, "count(*)").first()
+    blocks, known_words = number_words(encoded, min_count, fan_in)
     shards = max(shuffle_partitions(rows), math.ceil(tokens * order / _NGRAMS_PER_SHARD))
     models = _Models(order, known_words, shards, prior_weight)
     counts = blocks.mapInArrow(models.count, _COUNTS)
-    totals = counts.groupBy("shard").applyInArrow(_add_up, _TOTALS)
+    totals = Exchange(_TOTALS, _add_up, _merge, _hand_down).ask(counts, block_count, fan_in)
     answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
     losses = answered.applyInArrow(lambda block, answers: models.losses(block, answers), _LOSSES)
     return losses.withColumn("score", F.expr("target_loss - background_loss"))
@@ -123,16 +128,43 @@ def _tokens(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.insert(places[2:][words], ends, places[1])
 
 
+def _received(counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams' last symbols, contexts and ranks, by last symbol first, and each row's count."""
+    lasts, lengths = unpack_ascending(counts["lasts"])
+    contexts = unpack(counts["contexts"])[0].reshape(len(lasts), -1)
+    distinct, codes = [0], 0
+    for symbols in (*contexts.T, lasts):
+        distinct, codes = _distinct(symbols * len(distinct) + codes)
+    return lasts, contexts, codes, lengths
+
+
+def _sums(counts: pa.Table, model: str, codes: np.ndarray) -> np.ndarray:
+    return np.bincount(codes, unpack(counts[model])[0]).astype(np.int64)
+
+
 def _add_up(counts: pa.Table) -> pa.Table:
     """Answer each block with the totals of the n-grams that it sent to this shard, in its order."""
-    lasts, lengths = unpack_ascending(counts["lasts"])
-    distinct, codes = _distinct(lasts)
-    for earlier in unpack(counts["contexts"])[0].reshape(len(lasts), -1).T:
-        distinct, codes = _distinct(earlier * len(distinct) + codes)
-    totals = {
-        model: pack(np.bincount(codes, unpack(counts[model])[0]).astype(np.int64)[codes], lengths)
-        for model in _MODELS
+    codes, lengths = _received(counts)[2:]
+    totals = {model: pack(_sums(counts, model, codes)[codes], lengths) for model in _MODELS}
+    return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
+
+
+def _merge(counts: pa.Table) -> dict[str, pa.Array]:
+    """The distinct n-grams of several blocks by rank, with their summed counts."""
+    lasts, contexts, codes, _ = _received(counts)
+    chosen = np.empty(codes.max() + 1, np.int64)
+    chosen[codes] = np.arange(len(codes))
+    whole = np.array([len(chosen)])
+    return {
+        "lasts": pack_ascending(lasts[chosen], whole),
+        "contexts": pack(contexts[chosen].ravel(), whole * contexts.shape[1]),
+        **{model: pack(_sums(counts, model, codes), whole) for model in _MODELS},
     }
+
+
+def _hand_down(counts: pa.Table, answer: pa.Table) -> pa.Table:
+    codes, lengths = _received(counts)[2:]
+    totals = {model: pack(unpack(answer[model])[0][codes], lengths) for model in _MODELS}
     return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
 
 

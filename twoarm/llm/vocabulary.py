@@ -6,6 +6,7 @@ uses, numbers those that are used often enough, and tells each block the numbers
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from twoarm.frames import named, shuffle_partitions
 from twoarm.llm.arrays import lists_of
+from twoarm.llm.exchange import FAN_IN, Exchange
 from twoarm.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 from twoarm.scratch import materialize_and_release
 
@@ -28,20 +30,19 @@ def spelled(words: pa.Array, lengths: np.ndarray) -> pa.BinaryArray:
     return pc.binary_join(lists_of(words.cast(pa.binary()), lengths), b" ")
 
 
-def number_words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, int]:
+def number_words(blocks: DataFrame, min_count: int, fan_in: int = FAN_IN) -> tuple[DataFrame, int]:
     """Replace each ``block``'s ``spelled`` ``words`` and packed ``uses`` by their numbering.
 
     Also gives the size of the vocabulary: the words with ``min_count`` uses or more, and at least
     one, over all blocks. ``blocks`` is read several times, so it must be materialized.
     """
-    size = blocks.selectExpr("sum(length(words))").first()[0] or 0
+    size, count = blocks.selectExpr("coalesce(sum(length(words)), 0)", "count(*)").first()
     shards = max(shuffle_partitions(blocks), math.ceil(size / _BYTES_PER_SHARD))
-    answers = materialize_and_release(
-        blocks.select("block", "words", "uses")
-        .mapInArrow(lambda batches: _ask(batches, shards), _QUESTIONS)
-        .groupBy("shard")
-        .applyInArrow(lambda questions: _answer(questions, shards, min_count), _ANSWERS)
-    )
+    asking = blocks.select("block", "words", "uses")
+    questions = asking.mapInArrow(lambda batches: _ask(batches, shards), _QUESTIONS)
+    answer = partial(_answer, shards=shards, min_count=min_count)
+    exchange = Exchange(_ANSWERS, answer, _merge, _hand_down)
+    answers = materialize_and_release(exchange.ask(questions, count, fan_in))
     by_shard = answers.groupBy("shard").agg(*named(known="max(known)"))
     known = by_shard.selectExpr("sum(known)").first()[0] or 0
     by_block = answers.groupBy("block").agg(*named(parts="collect_list(struct(places, numbers))"))
@@ -78,7 +79,7 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
 def _answer(questions: pa.Table, shards: int, min_count: int) -> pa.Table:
     """Number a shard's words, the most used first, with numbers that no other shard gives out."""
     uses, lengths = unpack(questions["uses"])
-    words = pc.split_pattern(questions["words"].combine_chunks(), " ").flatten().dictionary_encode()
+    words = _words(questions).dictionary_encode()
     codes = words.indices.to_numpy()
     totals = np.bincount(codes, uses)
     known = np.flatnonzero(totals >= max(min_count, 1))
@@ -91,3 +92,33 @@ def _answer(questions: pa.Table, shards: int, min_count: int) -> pa.Table:
         .append_column("numbers", pack(numbers[codes], lengths))
         .append_column("known", pa.array(np.full(len(questions), len(known))))
     )
+
+
+def _merge(questions: pa.Table) -> dict[str, pa.Array]:
+    """The distinct words of several blocks in sorted order, with their summed uses."""
+    distinct, codes = _ranked(_words(questions))
+    totals, whole = np.bincount(codes, unpack(questions["uses"])[0]), [len(distinct)]
+    return {
+        "places": pack_ascending(np.arange(len(distinct)), whole),
+        "words": spelled(distinct, whole),
+        "uses": pack(totals.astype(np.int64), whole),
+    }
+
+
+def _hand_down(questions: pa.Table, answer: pa.Table) -> pa.Table:
+    numbers = unpack(answer["numbers"])[0][_ranked(_words(questions))[1]]
+    return (
+        questions.select(["block", "shard", "places"])
+        .append_column("numbers", pack(numbers, unpack(questions["uses"])[1]))
+        .append_column("known", pa.repeat(answer["known"][0], len(questions)))
+    )
+
+
+def _words(questions: pa.Table) -> pa.BinaryArray:
+    return pc.split_pattern(questions["words"].combine_chunks(), " ").flatten()
+
+
+def _ranked(words: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The sorted distinct words, and each word's place in them."""
+    distinct = words.unique().sort()
+    return distinct, pc.index_in(words, distinct).to_numpy()
