@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.frames import named, shuffle_partitions
 from twoarm.functions.parsing import ends_in_escape, ends_in_quotes, field_count, is_record
+from twoarm.scratch import materialize
 from twoarm.sources.filesystem import literal_path
 
-_IN_ORDER = "PARTITION BY path ORDER BY place"
-_SO_FAR = f"OVER ({_IN_ORDER} ROWS UNBOUNDED PRECEDING)"
-_FROM_THE_END = f"OVER ({_IN_ORDER} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+LINES_PER_STRETCH = 20_000
+
+_STRETCH = ["path", "stretch"]
+_LINES = "PARTITION BY path, stretch ORDER BY place"
+_STRETCHES = "PARTITION BY path ORDER BY stretch"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Each line as ``record``, with its file's ``path``, a rising ``place`` and its ``ending``.
+    """Each line as ``record``, with its file's ``path``, its ``place`` and its ``ending``.
 
     A line ends at a line feed or a carriage return, so between the two there is an empty one.
+    The places of a gzip file's lines are consecutive.
     """
     text = spark.read.text(list(map(literal_path, paths)), lineSep="\n")
     lines = r"if(contains(text, '\r'), split(text, '\r'), array(text))"
@@ -64,34 +69,26 @@ def profile_files(records: DataFrame) -> DataFrame:
     return files.selectExpr("* EXCEPT (widths)", f"unsplit + {wider} AS malformed")
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
+def join_lines(lines: DataFrame, stretch_lines: int = LINES_PER_STRETCH) -> DataFrame:
     """Join the lines whose break is quoted or escaped, however many and long they are.
 
     A quote opens a field across lines only if the quote that would end it leaves a well-formed
     record. Otherwise it is a stray one, and spoils just its own line.
 
-    A line takes a reader from outside quotes to where it ``opens`` says, and from inside to where
-    it ``stays`` says. If both agree it settles the matter, and otherwise it keeps or flips it. So
-    counting the flips since the last settling line tells which breaks lie within quotes.
+    No task sorts a file. Its lines are dealt out in stretches of ``stretch_lines``, which changes
+    no result. Each stretch is followed both from outside quotes and from inside, and one summary
+    row per stretch then tells which of the two applies.
     """
-    # An escaped break is an ordinary character, for which a letter stands in on either side.
-    letter = "if({}, 'x', '')".format
-    padded = f"{letter(f'lag(is_escaped) OVER ({_IN_ORDER})')} || record || {letter('is_escaped')}"
-    resumed = """'"' || text"""
-    closes_well = f"last(if(stays, NULL, {is_record(resumed)})) IGNORE NULLS {_FROM_THE_END}"
-    settled = f"last(if(opens = stays, flips + int(stays), NULL)) IGNORE NULLS {_SO_FAR}"
+    followed = _followed(_with_openings(_described(lines, stretch_lines)), _LINES)
+    last_end = f"max(if(goes_on, NULL, place)) OVER ({_LINES} {_BEFORE})"
     whole = "array_join(sort_array(collect_list(struct(place, piece))).piece, '')"
     return (
-        lines.select("*", *named(is_escaped=ends_in_escape("record")))
-        .select("*", *named(text=padded))
-        .select("*", *named(stays=ends_in_quotes(resumed)))
-        .select("*", *named(opens=f"{ends_in_quotes('text')} AND ({closes_well}) IS TRUE"))
-        .select("*", *named(flips=f"count_if(opens AND NOT stays) {_SO_FAR}"))
-        .select("*", *named(goes_on=f"is_escaped OR (flips + coalesce({settled}, 0)) % 2 = 1"))
+        followed.join(_beginnings(followed), _STRETCH)
+        .select("*", *named(goes_on="is_escaped OR if(begins_inside, stays, opens)"))
         .selectExpr(
             "path",
             "place",
-            f"count_if(NOT goes_on) {_SO_FAR} + int(goes_on) AS number",
+            f"coalesce({last_end}, earlier_end, -1) + 1 AS number",
             "if(goes_on, record || ending, record) AS piece",
         )
         .repartition(shuffle_partitions(lines), "path", "number")
@@ -99,3 +96,79 @@ def join_lines(lines: DataFrame) -> DataFrame:
         .agg(*named(record=whole))
         .withColumnRenamed("number", "place")
     )
+
+
+def _described(lines: DataFrame, stretch_lines: int) -> DataFrame:
+    """Give each line its ``stretch``, and say what it does to a reader.
+
+    From outside quotes it ``may_open`` a field. From inside the reader ``stays`` there, or else
+    the line ``closes_well`` or badly. Its own break may be ``is_escaped``.
+    """
+    # A stretch also sees the line before it, whose break may be escaped.
+    seen_by = f"explode(sequence(place DIV {stretch_lines}, (place + 1) DIV {stretch_lines}))"
+    # An escaped break is an ordinary character, for which a letter stands in on either side.
+    letter = "if({}, 'x', '')".format
+    padded = f"{letter(f'lag(is_escaped) OVER ({_LINES})')} || record || {letter('is_escaped')}"
+    resumed = """'"' || text"""
+    closes_well = f"if(stays, NULL, {is_record(resumed)})"
+    return materialize(
+        lines.select("*", *named(stretch=seen_by))
+        .repartition(shuffle_partitions(lines), *_STRETCH)
+        .select("*", *named(is_escaped=ends_in_escape("record")))
+        .select("*", *named(text=padded))
+        .where(f"stretch = place DIV {stretch_lines}")
+        .select("*", *named(may_open=ends_in_quotes("text"), stays=ends_in_quotes(resumed)))
+        .select("*", *named(closes_well=closes_well))
+        .drop("text")
+    )
+
+
+def _with_openings(lines: DataFrame) -> DataFrame:
+    """A line ``opens`` a field if it may, and the next line that would close one does so well."""
+    next_in = f"last(closes_well) IGNORE NULLS OVER ({{}} DESC {_BEFORE})".format
+    later = (
+        lines.groupBy(*_STRETCH)
+        .agg(*named(closes_well="min_by(closes_well, place) FILTER (WHERE NOT stays)"))
+        .select(*_STRETCH, *named(closes_later=next_in(_STRETCHES)))
+    )
+    opens = f"may_open AND coalesce({next_in(_LINES)}, closes_later, false)"
+    return lines.join(later, _STRETCH).select("*", *named(opens=opens))
+
+
+def _followed(steps: DataFrame, order: str) -> DataFrame:
+    """Make ``opens`` and ``stays`` speak of each step together with all before it in ``order``.
+
+    A step takes a reader from outside quotes to where ``opens`` says, and from inside to where
+    ``stays`` says. If both agree it settles the matter, and otherwise it keeps or flips it. So
+    counting the flips since the last settling step tells where the reader is.
+    """
+    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
+    settled = f"last(if(opens = stays, flips + int(stays), NULL)) IGNORE NULLS {so_far}"
+    return (
+        steps.select("*", *named(flips=f"count_if(opens AND NOT stays) {so_far}"))
+        .select("*", *named(settled=settled))
+        .selectExpr(
+            "* EXCEPT (opens, stays, flips, settled)",
+            "(flips + coalesce(settled, 0)) % 2 = 1 AS opens",
+            "(flips + coalesce(settled, 1)) % 2 = 1 AS stays",
+        )
+    )
+
+
+def _beginnings(followed: DataFrame) -> DataFrame:
+    """Whether each stretch ``begins_inside`` quotes, and the ``earlier_end`` of the last record."""
+    stretches = followed.groupBy(*_STRETCH).agg(
+        *named(
+            end_from_outside="max(place) FILTER (WHERE NOT (is_escaped OR opens))",
+            end_from_inside="max(place) FILTER (WHERE NOT (is_escaped OR stays))",
+            opens="max_by(opens, place)",
+            stays="max_by(stays, place)",
+        )
+    )
+    end = "if(begins_inside, end_from_inside, end_from_outside)"
+    return (
+        _followed(stretches, _STRETCHES)
+        .select("*", *named(begins_inside=f"lag(opens, 1, false) OVER ({_STRETCHES})"))
+        .select("*", *named(earlier_end=f"max({end}) OVER ({_STRETCHES} {_BEFORE})"))
+        .select(*_STRETCH, "begins_inside", "earlier_end")
+    )
