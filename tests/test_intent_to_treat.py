@@ -70,3 +70,13 @@ def test_a_salt_beyond_a_signed_long_is_shown_with_the_same_bits(spark):
     (row,) = score_uniformity(members_of(spark, [1]), settings).collect()
     assert row.salt == choose_salt(late) - 2**64
     assert row.mean_score == assign_arms(members_of(spark, [1]), 0.5, late).first().score
+
+
+def test_salts_give_the_same_gaps_in_any_number_of_passes(spark):
+    rows = [(number, "a", day(0), 0.5, None, number % 3) for number in range(4)]
+    settings = local_frame(spark, rows, SCHEMAS["audience_settings"])
+    members = members_of(spark, range(50))
+    together, apart = (score_uniformity(members, settings, size) for size in (3, 2))
+    assert rows_of(apart, "salt") == [(0,), (1,), (2,)]
+    assert rows_of(apart, "salt", "max_gap") == rows_of(together, "salt", "max_gap")
+    assert score_uniformity(members, settings.limit(0)).isEmpty()

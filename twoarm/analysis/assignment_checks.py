@@ -1,12 +1,13 @@
 """Check that users were split between the arms as the assignment settings promise."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twoarm.frames import broadcast_if_small, named
-from twoarm.functions.literals import literal
+from twoarm.frames import broadcast_if_small, in_waves, named
+from twoarm.functions.literals import array_of, literal
 from twoarm.functions.statistics import chi2_tail
 from twoarm.functions.times import utc_date
 from twoarm.operators.assignment import distinct_members, score_under, valid_settings, with_id_state
@@ -107,18 +108,27 @@ def arm_transitions(members: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def score_uniformity(members: DataFrame, settings: DataFrame) -> DataFrame:
+def score_uniformity(
+    members: DataFrame, settings: DataFrame, salts_per_pass: int = 1000
+) -> DataFrame:
     """Per salt, the worst gap between any promised control share and the share it really gives.
 
     That is the Kolmogorov-Smirnov distance of the scores from uniform. It is exact without
     sorting them: a histogram bounds the gap inside each cell, and only the few cells that
-    could hold the maximum are looked into.
+    could hold the maximum are looked into. The ids are scored under about ``salts_per_pass``
+    salts at a time, which changes no result.
     """
-    salts = valid_settings(settings).selectExpr("collect_set(salt)")
+    salts = valid_settings(settings).select("salt").distinct()
     ids = members.selectExpr("user_id").dropna().distinct()
     states = materialize(with_id_state(ids).selectExpr("id_state"))
     users = states.count()
-    salted = states.withColumn("salts", salts.scalar()).selectExpr("*", "explode(salts) AS salt")
+    waves = in_waves(salts, ["salt"], salts_per_pass)
+    gaps = [_largest_gaps(states, users, [salt for (salt,) in wave]) for wave in waves]
+    return reduce(DataFrame.union, gaps) if gaps else _largest_gaps(states, users, [])
+
+
+def _largest_gaps(states: DataFrame, users: int, salts: list[int]) -> DataFrame:
+    salted = states.selectExpr("*", f"explode({array_of(salts, 'bigint')}) AS salt")
     scores = salted.selectExpr(
         "salt", f"{score_under('salt')} AS score", f"int(score * {8 * math.isqrt(users)}) AS cell"
     )
