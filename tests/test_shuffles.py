@@ -2,11 +2,13 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, plan_of, rows_of, snapshot
+from twoarm.jobs.erasure import erase_devices
 from twoarm.jobs.ingestion import LogStore
 from twoarm.jobs.reporting import report_from_files
 from twoarm.operators.cleaning import EXPOSURE_LOG, OUTCOME_LOG, clean_exposures, clean_outcomes
@@ -15,6 +17,7 @@ from twoarm.operators.report import lift_report
 from twoarm.operators.skew import HOT_ROWS_SETTING
 from twoarm.scratch import materialize
 from twoarm.settings import DayRange, ReportSettings
+from twoarm.sources.user_buckets import BucketedCopy
 
 SETTINGS = ReportSettings("acme", ["a"], DayRange(day(0), day(2)))
 
@@ -109,3 +112,51 @@ def test_repeated_reports_from_buckets_shuffle_neither_log(session, totals, tmp_
 
     store.load(OUTCOME_LOG, events.limit(0), ["a"], [day(0)])
     assert store.by_user().outcomes.count() == 40_000
+
+
+def steps_of(buckets):
+    """The folders that a bucketed copy is read from."""
+    files = buckets.exposures.inputFiles() + buckets.outcomes.inputFiles()
+    return sorted({Path(file).parents[1].name for file in files})
+
+
+def test_buckets_take_in_only_new_and_replaced_days(session, totals, tmp_path):
+    store = LogStore(session, f"{tmp_path}/store")
+    exposures, events = raw_logs(session, "if(id % 4 = 0, 7, id % 4000)")
+    store.load(EXPOSURE_LOG, exposures, days=[day(0), day(1)])
+    store.load(OUTCOME_LOG, events, days=[day(0), day(1)])
+    earlier = store.by_user()
+    written = snapshot(f"{store.root}/by_user")
+
+    store.load(EXPOSURE_LOG, exposures.where("campaign_id > 0"), days=[day(1), day(2)])
+    store.load(OUTCOME_LOG, events.where("revenue_eur > 0"), days=[day(1), day(2)])
+    _, added = steps_of(store.by_user())
+    assert written.items() <= snapshot(f"{store.root}/by_user").items()
+    assert session.read.parquet(f"{store.root}/by_user/{added}/outcomes").count() == 32_000
+    assert earlier.outcomes.count() == 40_000
+
+    folders = f"{tmp_path}/files", store.root, f"{tmp_path}/export"
+    for settings in (SETTINGS, replace(SETTINGS, per_campaign=True)):
+        reports = (report_from_files(session, settings, *folders, by_user=b) for b in (False, True))
+        assert_same_rows(*map(rows_of, reports))
+        assert not re.search(r"Exchange hashpartitioning\(user_key", plan_of(totals[-1]))
+
+
+def test_buckets_start_over_for_a_new_flood_many_steps_and_an_erasure(session, tmp_path):
+    store = LogStore(session, f"{tmp_path}/a store")
+    copy = BucketedCopy(store.root, store.exposures, store.outcomes, max_steps=2)
+
+    def load(buyer, file_day):
+        store.load(OUTCOME_LOG, raw_logs(session, buyer)[1], days=[day(file_day)])
+        return copy.catch_up()
+
+    calm, flooded = load("id", 0), load("if(id % 2 = 0, 9, id)", 1)
+    assert not calm.hot.parts and len(flooded.hot.parts) == len(steps_of(flooded)) == 1
+    assert [Path(folder).name for folder in copy.unused_folders()] == steps_of(calm)
+    assert [len(steps_of(load("id", 2))) for _ in range(2)] == [2, 1]
+
+    erasure = erase_devices(store.root, session.sql("SELECT lpad(3, 36, '0') AS user_id"))
+    buckets = copy.catch_up()
+    assert buckets.outcomes.count() == 59_999
+    assert len(erasure.folders_to_clear) == 3
+    assert not {Path(folder).name for folder in erasure.folders_to_clear} & {*steps_of(buckets)}

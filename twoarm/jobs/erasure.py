@@ -13,7 +13,7 @@ from twoarm.operators.skew import look_up
 from twoarm.scratch import materialize
 from twoarm.sources.catalog_tables import refresh_tables
 from twoarm.sources.day_store import COPY, DayStore, outcome_stores
-from twoarm.sources.user_buckets import bucketed_copies
+from twoarm.sources.user_buckets import bucketed_copies, retire_copy
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +72,7 @@ def erase_devices(root: str, devices: DataFrame, id_column: str = "user_id") ->
     to_clear = sorted(folder for of_store in folders for folder in of_store)
     for folder, rows in bucketed_copies(spark, root).items():
         if not look_up(rows, keys, "user_key", by="ts", how="left_semi").isEmpty():
+            retire_copy(spark, folder)
             to_clear.append(folder)
     for folder in to_clear:
         logger.warning("Superseded, but still holds erased rows; delete it: %s", folder)

@@ -15,7 +15,6 @@ from twoarm.frames import ROWS_PER_WAVE, Tally, each_row, in_parallel, in_waves,
 from twoarm.functions.literals import array_of
 from twoarm.operators.cleaning import (
     EXPOSURE_LOG,
-    IS_USABLE,
     LOG_NAMES,
     MONEY_COLUMNS,
     OUTCOME_LOG,
@@ -43,7 +42,7 @@ from twoarm.sources.day_store import IS_UPGRADED, UNFILTERED, DayStore
 from twoarm.sources.deliveries import DeliveryArchive
 from twoarm.sources.tables import SCHEMAS
 from twoarm.sources.time_formats import detect_time_formats
-from twoarm.sources.user_buckets import UserBuckets
+from twoarm.sources.user_buckets import BucketedCopy, UserBuckets
 
 logger = logging.getLogger(__name__)
 
@@ -170,12 +169,8 @@ class LogStore:
         publish_table(self.outcomes, outcome_table)
 
     def by_user(self, buckets: int | None = None) -> UserBuckets:
-        """All stored days bucketed by user. That copy is made anew only after a change."""
-        state = _digest(*self.exposures.loads(), *self.outcomes.loads())
-        if found := UserBuckets.find(self.spark, self.root, state):
-            return found
-        logs = (store.read().where(IS_USABLE) for store in self._stores.values())
-        return UserBuckets.write(*logs, self.root, state, buckets)
+        """All stored days bucketed by user. Only the days loaded since the last call are moved."""
+        return BucketedCopy(self.root, self.exposures, self.outcomes).catch_up(buckets)
 
     def inventory(self) -> DataFrame:
         """``days`` with the ``stored_rows`` and ``stored_micros`` that each has now."""

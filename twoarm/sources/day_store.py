@@ -163,6 +163,14 @@ class DayStore:
         chosen = entries.select(*COPY, *named(is_current="is_current AND is_wanted IS TRUE"))
         return self._read_current(chosen).drop("load")
 
+    def read_loads(self, loads: Collection[str]) -> DataFrame:
+        """The current rows of some loads, each with its ``load``."""
+        return self._read_current(self._entries(self.loads()).where(is_in("load", loads)))
+
+    def still_current(self, copied: DataFrame) -> DataFrame:
+        """Of rows that were copied from ``read_loads``, those whose day was not replaced since."""
+        return self._read_current(self._entries(self.loads()), copied).drop("load")
+
     def read_every_load(self) -> DataFrame:
         """The rows of all files with their ``load``: of any variant, superseded or unfinished."""
         return self._read(self._begun_loads())
@@ -217,15 +225,16 @@ class DayStore:
         is_current = f"load = max_by(load, struct({IS_UPGRADED}, load)) {of_day}"
         return entries.select("*", *named(copies=f"count(*) {of_day}", is_current=is_current))
 
-    def _read_current(self, entries: DataFrame) -> DataFrame:
+    def _read_current(self, entries: DataFrame, copied: DataFrame | None = None) -> DataFrame:
         """Read the loads that have a current entry, less the days of their other entries.
 
-        A few such days are pruned from the scan, and many are removed by a join.
+        A few such days are pruned from the scan, and many are removed by a join. The rows come
+        from the store's own files, unless they are given as ``copied``.
         """
         counts = named(current="count_if(is_current)", others="count_if(NOT is_current)")
         by_load = entries.groupBy("load").agg(*counts).where("current > 0")
         others = dict(each_row(by_load.select("load", "others")))
-        rows = self._read(others)
+        rows = self._read(others) if copied is None else copied.where(is_in("load", others))
         skipped = entries.where(f"NOT is_current AND {is_in('load', others)}").select(*COPY)
         if sum(others.values()) > ROWS_PER_WAVE:
             return rows.join(broadcast_if_small(skipped), COPY, "left_anti").select(rows.columns)

@@ -1,8 +1,11 @@
 """Both logs stored in the same buckets by user, so that repeated reports shuffle neither.
 
-    <root>/by_user/<state>-<id>/exposures
-    <root>/by_user/<state>-<id>/outcomes
-    <root>/by_user/<state>-<id>/layout.json    written last, so it marks a complete copy
+    <root>/by_user/<stores>-<number>-<id>/exposures
+    <root>/by_user/<stores>-<number>-<id>/outcomes
+    <root>/by_user/<stores>-<number>-<id>/layout.json    written last, so it marks a complete step
+
+The copy follows the store in steps. Each buckets only the days that were loaded since the last,
+and is one partition of the two tables. Rows of days that were replaced later are filtered out.
 
 A flooding id must not fill one bucket. Exposures are condensed first, and a hot user's outcomes are
 dealt out to parts, each with its own bucket and its own copy of that user's few exposure rows.
@@ -10,23 +13,28 @@ dealt out to parts, each with its own bucket and its own copy of that user's few
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twoarm.frames import in_parallel, shuffle_partitions
 from twoarm.functions.literals import literal
+from twoarm.operators.cleaning import IS_USABLE
 from twoarm.operators.enrolment import condense
 from twoarm.operators.skew import HotKeys
 from twoarm.sources.daily_files import DAY
+from twoarm.sources.day_store import COPY, DayStore
 from twoarm.sources.filesystem import FileSystem, literal_path
 
+STEPS_PER_COPY = 32
+
 _OUTCOME = ("user_key", "ts", "revenue_micros", "upstream_deduped")
 # Parts that meet in a bucket by chance would slow every later report, so they are cut finer.
 _FINER = 4
 # Spark sees that a union of two tables is still in buckets only if it renames their columns.
 _STORED_AS = {"user_key": "bucket_key", "part": "bucket_part"}
+_LAYOUT, _RETIRED = "layout.json", "retired"
 
 
 @dataclass(frozen=True)
@@ -40,81 +48,154 @@ class UserBuckets:
     outcomes: DataFrame
     hot: HotKeys
 
-    @classmethod
-    def write(
-        cls,
-        exposures: DataFrame,
-        outcomes: DataFrame,
-        root: str,
-        state: str,
-        buckets: int | None = None,
-    ) -> "UserBuckets":
-        """Shuffle both cleaned logs once into a new copy, with a file per bucket.
-
-        ``state``, of letters and digits, says what the logs held. The number of buckets is that of
-        the tasks in later reports, and by default that of the session's shuffle partitions.
+
+@dataclass(frozen=True)
+class _Layout:
+    """How a copy is cut, the folders of its ``steps`` and the store's ``loads`` that they cover."""
+
+    buckets: int
+    parts: list[tuple[int, int]]
+    steps: list[str] = field(default_factory=list)
+    loads: list[str] = field(default_factory=list)
+    schemas: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def hot(self) -> HotKeys:
+        return HotKeys("user_key", dict(self.parts))
+
+    @property
+    def columns(self) -> list[str]:
+        return [_STORED_AS[column] for column in self.hot.with_part(["user_key"])]
+
+
+class BucketedCopy:
+    """The copy by user of one store of exposures and one of outcomes, kept below ``root``."""
+
+    def __init__(
+        self, root: str, exposures: DayStore, outcomes: DayStore, max_steps: int = STEPS_PER_COPY
+    ):
+        self.spark = exposures.spark
+        self._stores = {"exposures": exposures, "outcomes": outcomes}
+        self._max_steps = max_steps
+        self._files = FileSystem(self.spark, root)
+        # The catalog would take a relative path to lie in its warehouse.
+        self._folder = f"{unquote(self._files.uri(root))}/by_user"
+        event = outcomes.root.rpartition("/")[2]
+        self._name = _name_of(f"{exposures.variant}/{outcomes.variant}/{event}")
+
+    def catch_up(self, buckets: int | None = None) -> UserBuckets:
+        """Bucket the days that the copy lacks, and give both logs as the stores hold them now.
+
+        All days are bucketed anew if the number of ``buckets`` changes, if a new id floods the new
+        outcomes, or after ``max_steps`` steps. That number is the one of the tasks in later
+        reports; by default it stays as it is, and starts as that of the shuffle partitions.
+        """
+        layout = self._latest()
+        if layout is None or buckets not in (None, layout.buckets):
+            layout = self._start(buckets)
+        elif not set(self._loads()) <= set(layout.loads):
+            layout = self._extend(layout)
+        logs = (own.still_current(self._table(layout, log)) for log, own in self._stores.items())
+        return UserBuckets(*logs, replace(layout.hot, is_stored=True))
+
+    def unused_folders(self) -> list[str]:
+        """Steps that reports no longer start from, for a retention job to clear.
+
+        It spares those after the last complete one, which may be being written.
         """
-        spark, buckets = exposures.sparkSession, buckets or shuffle_partitions(exposures)
-        found = HotKeys.find(outcomes, "user_key").parts
-        hot = HotKeys("user_key", {key: _FINER * parts for key, parts in found.items()})
-        keys = _bucket_columns(hot)
+        in_use = layout.steps if (layout := self._latest()) else [""]
+        unused = (step for step in self._steps() if step < in_use[-1] and step not in in_use)
+        return [f"{self._folder}/{step}" for step in unused]
+
+    def _start(self, buckets: int | None) -> _Layout:
+        exposures, outcomes = self._rows(self._loads())
+        parts = [(key, _FINER * n) for key, n in HotKeys.find(outcomes, "user_key").parts.items()]
+        layout = _Layout(buckets or shuffle_partitions(outcomes), parts)
+        return self._add_step(layout, exposures, outcomes)
+
+    def _extend(self, layout: _Layout) -> _Layout:
+        if len(layout.steps) < self._max_steps:
+            exposures, outcomes = self._rows(sorted(set(self._loads()) - set(layout.loads)))
+            if HotKeys.find(outcomes, "user_key").parts.keys() <= layout.hot.parts.keys():
+                return self._add_step(layout, exposures, outcomes)
+        return self._start(layout.buckets)
+
+    def _add_step(self, layout: _Layout, exposures: DataFrame, outcomes: DataFrame) -> _Layout:
+        """Shuffle some rows of both logs once into a new folder, with a file per bucket."""
+        number = max((int(step.split("-")[1]) for step in self._steps()), default=0) + 1
+        step = f"{self._name}-{number:09d}-{uuid.uuid4().hex}"
         logs = {
-            "exposures": hot.replicate(condense(exposures, *DAY, "user_key")),
-            "outcomes": hot.scatter(outcomes.select(*DAY, *_OUTCOME)),
+            "exposures": layout.hot.replicate(condense(exposures, *COPY, "user_key")),
+            "outcomes": layout.hot.scatter(outcomes.select(*COPY, *_OUTCOME)),
         }
-        logs = {name: rows.withColumnsRenamed(_STORED_AS) for name, rows in logs.items()}
-        folder = f"{_copies_folder(spark, root)}/{state}-{uuid.uuid4().hex}"
-
-        def save(name: str) -> None:
-            writer = logs[name].repartition(buckets, *keys).write.bucketBy(buckets, *keys)
-            writer.sortBy(*DAY).option("path", f"{folder}/{name}")
-            writer.saveAsTable(_table(folder, name), "parquet")
-
-        in_parallel(spark, save, logs)
-        schemas = {name: rows.schema.toNullable().toDDL() for name, rows in logs.items()}
-        layout = {"buckets": buckets, "parts": list(hot.parts.items()), "schemas": schemas}
-        FileSystem(spark, root).publish_text(f"{folder}/layout.json", json.dumps(layout))
-        return cls._in_folder(spark, folder)
-
-    @classmethod
-    def find(cls, spark: SparkSession, root: str, state: str) -> "UserBuckets | None":
-        """The complete copy of that ``state``, if any, even if the catalog has forgotten it."""
-        copies = _copies_folder(spark, root)
-        for layout in FileSystem(spark, root).find(copies, f"{state}-*/layout.json"):
-            return cls._in_folder(spark, f"{copies}/{layout.partition('/')[0]}")
+        logs = {log: rows.withColumnsRenamed(_STORED_AS) for log, rows in logs.items()}
+
+        def save(log: str) -> None:
+            # Spark writes buckets only as a table. It is external, so its files outlast it.
+            table, cut = f"new_{log}_{_name_of(step)}", (layout.buckets, *layout.columns)
+            writer = logs[log].repartition(*cut).write.bucketBy(*cut).sortBy(*DAY)
+            writer.option("path", f"{self._folder}/{step}/{log}").saveAsTable(table, "parquet")
+            self.spark.sql(f"DROP TABLE {table}")
+
+        in_parallel(self.spark, save, logs)
+        schemas = {log: rows.schema.toNullable().toDDL() for log, rows in logs.items()}
+        layout = replace(layout, steps=[*layout.steps, step], loads=self._loads(), schemas=schemas)
+        self._files.publish_text(f"{self._folder}/{step}/{_LAYOUT}", json.dumps(asdict(layout)))
+        return layout
+
+    def _table(self, layout: _Layout, log: str) -> DataFrame:
+        """One log's rows of all steps, even if the catalog has forgotten their table."""
+        home = f"{self._folder}/{layout.steps[-1]}"
+        table = f"{log}_by_user_{_name_of(home)}"
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({layout.schemas[log]}, step int) USING parquet
+            PARTITIONED BY (step) CLUSTERED BY ({", ".join(layout.columns)})
+            INTO {layout.buckets} BUCKETS LOCATION {literal(home)}"""
+        )
+        partitions = (
+            f"PARTITION (step = {number}) LOCATION {literal(f'{self._folder}/{step}/{log}')}"
+            for number, step in enumerate(layout.steps)
+        )
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        # Only a condition on the partitions makes Spark look up how large their files are.
+        rows = self.spark.table(table).where("step >= 0").drop("step")
+        return rows.withColumnsRenamed({stored: name for name, stored in _STORED_AS.items()})
+
+    def _latest(self) -> _Layout | None:
+        """The last layout all of whose steps are complete, still there and not retired."""
+        usable = set(self._steps(f"/{_LAYOUT}")) - set(self._steps(f"/{_RETIRED}"))
+        for step in sorted(usable, reverse=True):
+            text = self._files.read_text(f"{self._folder}/{step}/{_LAYOUT}")
+            layout = _Layout(**json.loads(text))
+            if usable.issuperset(layout.steps):
+                return layout
         return None
 
-    @classmethod
-    def _in_folder(cls, spark: SparkSession, folder: str) -> "UserBuckets":
-        layout = json.loads(FileSystem(spark, folder).read_text(f"{folder}/layout.json"))
-        hot = HotKeys("user_key", dict(layout["parts"]), is_stored=True)
-        for name, schema in layout["schemas"].items():
-            spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {_table(folder, name)} ({schema}) USING parquet
-                CLUSTERED BY ({", ".join(_bucket_columns(hot))})
-                INTO {layout["buckets"]} BUCKETS LOCATION {literal(f"{folder}/{name}")}"""
-            )
-        names = {stored: name for name, stored in _STORED_AS.items()}
-        tables = (spark.table(_table(folder, name)) for name in layout["schemas"])
-        return cls(*(table.withColumnsRenamed(names) for table in tables), hot)
+    def _steps(self, with_file: str = "") -> list[str]:
+        found = self._files.find(self._folder, f"{self._name}-*{with_file}")
+        return [path.partition("/")[0] for path in found]
+
+    def _loads(self) -> list[str]:
+        return [load for store in self._stores.values() for load in store.loads()]
+
+    def _rows(self, loads: list[str]) -> list[DataFrame]:
+        return [store.read_loads(loads).where(IS_USABLE) for store in self._stores.values()]
 
 
 def bucketed_copies(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The ``user_key`` and ``ts`` of all rows in each copy's folder, outdated or unfinished too."""
+    """The ``user_key`` and ``ts`` of all rows in each step's folder, outdated or unfinished too."""
     reader = spark.read.schema(f"{_STORED_AS['user_key']} bigint, ts bigint")
     reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     folders = (f"{root}/{name}" for name in FileSystem(spark, root).find(root, "by_user/*"))
     return {path: reader.parquet(literal_path(path)).toDF("user_key", "ts") for path in folders}
 
 
-def _bucket_columns(hot: HotKeys) -> list[str]:
-    return [_STORED_AS[column] for column in hot.with_part(["user_key"])]
-
-
-def _copies_folder(spark: SparkSession, root: str) -> str:
-    # The catalog would take a relative path to lie in its warehouse.
-    return f"{unquote(FileSystem(spark, root).uri(root))}/by_user"
+def retire_copy(spark: SparkSession, folder: str) -> None:
+    """Keep later reports away from a step's folder, so that it can be deleted at any time."""
+    files = FileSystem(spark, folder)
+    if not files.exists(f"{folder}/{_RETIRED}"):
+        files.publish_text(f"{folder}/{_RETIRED}", "")
 
 
-def _table(folder: str, name: str) -> str:
-    return f"{name}_by_user_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+def _name_of(text: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_URL, text).hex
