@@ -49,7 +49,7 @@ def report_from_files(
             needs are upgraded into the store, where they take the place of any raw file.
         detect_times: Find out each raw file's time format instead of expecting ISO 8601.
         by_user: Report from a copy of the store that is bucketed by user, which pays from the
-            second report on the same stored days on.
+            second report on. Only days that the copy lacks are bucketed.
     """
     audiences = settings.audiences
 
