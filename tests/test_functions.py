@@ -1,5 +1,6 @@
 import math
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 import xxhash
@@ -10,7 +11,14 @@ from tests.support import device
 from twoarm.frames import local_frame
 from twoarm.functions.hashing import user_key
 from twoarm.functions.literals import is_in, literal, lookup
-from twoarm.functions.parsing import parse_flag, parse_integer, parse_time
+from twoarm.functions.parsing import (
+    is_record,
+    is_wholly_split,
+    parse_flag,
+    parse_integer,
+    parse_time,
+    split_record,
+)
 from twoarm.functions.statistics import chi2_tail, cross_difference
 from twoarm.functions.times import utc_date, week_start
 
@@ -65,6 +73,12 @@ def test_flags_ignore_letter_case(spark):
     assert_maps(spark, parse_flag("x"), {"true": True, "TRUE": True, "False": False, "1": None})
 
 
+def test_a_text_splits_wholly_just_if_it_is_a_record(spark):
+    texts = ["".join(own) for size in range(1, 7) for own in product('é,"\\\n', repeat=size)]
+    agree = f"({is_wholly_split('x', split_record('x'))}) = {is_record('x')}"
+    assert all(evaluate(spark, agree, texts))
+
+
 def test_chi2_tail_agrees_with_the_error_function(spark):
     values = [0.0, 1e-12, 0.375, 3.84, 7.999, 8.0, 8.001, 50.0, 700.0, 1300.0]
     expected = [math.erfc(math.sqrt(value / 2)) for value in values]

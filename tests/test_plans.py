@@ -4,13 +4,17 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, write_daily_file
+from twoarm.frames import Tally
 from twoarm.jobs import runs
+from twoarm.jobs.ingestion import LogStore
 from twoarm.operators.assignment import assign_arms
+from twoarm.operators.cleaning import LOG_NAMES, RAW_MONEY_COLUMNS
 from twoarm.operators.segments import Segments, segment_totals
 from twoarm.plans import loading
 from twoarm.plans.catalog import QUERIES
 from twoarm.scratch import materialize
+from twoarm.sources.daily_files import KNOWN_COLUMNS, RawLogs
 from twoarm.sources.tables import Tables
 
 
@@ -67,6 +71,25 @@ def test_a_raw_line_is_split_once_however_it_is_filtered(tables):
     assert plan.count("regexp_extract_all(") == plan.count("FileScan text") == 1
 
 
+@pytest.mark.parametrize("log_name", LOG_NAMES)
+def test_a_filtered_load_has_no_method_too_long_for_the_jvm_to_compile(
+    tables, tmp_path, monkeypatch, capsys, log_name
+):
+    def explaining(rows, **counters):
+        rows.explain("codegen")
+        return Tally(rows, **counters)
+
+    monkeypatch.setattr("twoarm.jobs.ingestion.Tally", explaining)
+    tables.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    write_daily_file(tmp_path, "a", log_name, 0, [",".join(KNOWN_COLUMNS[log_name]), ","])
+    logs = RawLogs(tables.spark, str(tmp_path))
+    keep = {log_name: f"hour(ts) BETWEEN 8 AND 20 AND {RAW_MONEY_COLUMNS[log_name]} > 0"}
+    LogStore(tables.spark, str(tmp_path / "store"), keep=keep).ingest(logs, logs.find(log_name))
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_many_runs_scan_each_log_once_and_reduce_before_they_copy(tables, monkeypatch):
     plans = []
 

@@ -31,6 +31,16 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
+def own_step(**formulas: str) -> Column:
+    """Like ``named``, for a ``select`` that the optimizer must not merge with its neighbours.
+
+    Each formula is computed once per row, however often later filters and projections use it, and
+    gets generated code of its own. Merged steps can outgrow the 8,000 bytes beyond which the JVM
+    only interprets a method.
+    """
+    return F.inline(F.array(F.struct(*named(**formulas))))
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under its own name, for ``agg``."""
     return named(**{column: f"sum({column})" for column in columns})

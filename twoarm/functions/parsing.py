@@ -51,11 +51,16 @@ def field_count(text: str) -> str:
 
 
 def split_record(record: str) -> str:
-    """The fields of a well-formed record as they are written, quotes and escapes included."""
-    fields = f"regexp_extract_all({record} || ',', r'(?s)({_FIELD}),')"
+    """A record's fields up to the first broken one, as written: quotes and escapes included."""
+    fields = rf"regexp_extract_all({record} || ',', r'(?s)\G({_FIELD}),')"
     return f"if({_is_plain(record)}, split({record}, ','), {fields})"
 
 
+def is_wholly_split(record: str, fields: str) -> str:
+    """``is_record`` for a text that is not empty, told from its ``split_record`` alone."""
+    return f"octet_length(concat_ws(',', {fields})) = octet_length({record})"
+
+
 def field_value(field: str) -> str:
     """The text that a field stands for, null if it is empty."""
     inside = f"substr({field}, 2, length({field}) - 2)"

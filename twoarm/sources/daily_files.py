@@ -8,7 +8,7 @@ Sets of files are tables of ``FILE_SCHEMA``. Their paths are fetched a wave at a
 """
 
 import logging
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import date
 from functools import reduce
 from urllib.parse import unquote
@@ -22,13 +22,14 @@ from twoarm.frames import (
     in_waves,
     local_frame,
     named,
+    own_step,
     shuffle_partitions,
     sums,
 )
 from twoarm.functions.literals import array_of, is_in
 from twoarm.functions.parsing import (
     field_value,
-    is_record,
+    is_wholly_split,
     parse_day,
     parse_flag,
     parse_integer,
@@ -161,24 +162,18 @@ class RawLogs:
         """
         waves = self._paths(log_name, files)
         parts = [part for paths in waves for part in self._headed(log_name, paths)]
-        # Exploding a one-element array splits each record once. Later filters would otherwise be
-        # pushed into the projection and split it again for every field that they test.
-        fields = f"explode(array(if({is_record('record')}, {split_record('record')}, NULL)))"
-        values = (
-            f"{field_value(f'get(fields, if(is_malformed, -1, places[{number}]))')} AS {name}"
-            for number, name in enumerate(KNOWN_COLUMNS[log_name])
-        )
+        names, carried = KNOWN_COLUMNS[log_name], [*DAY, "record", "header_of", "is_malformed"]
+        is_sound = f"array_size(fields) <= width AND {is_wholly_split('record', 'fields')}"
+        written = {
+            name: f"get(fields, if(is_malformed, -1, places[{number}]))"
+            for number, name in enumerate(names)
+        }
         return (
             reduce(DataFrame.union, parts or [local_frame(self.spark, [], _HEADED_SCHEMA)])
-            .selectExpr("*", f"{fields} AS fields")
-            .selectExpr("*", "(array_size(fields) <= width) IS NOT TRUE AS is_malformed")
-            .selectExpr(
-                f"inline(array(struct({', '.join(values)})))",
-                *DAY,
-                "record",
-                "header_of",
-                "is_malformed",
-            )
+            .select("*", own_step(fields=split_record("record")))
+            .selectExpr("*", f"({is_sound}) IS NOT TRUE AS is_malformed")
+            .select(own_step(**written), *carried)
+            .select(own_step(**{name: field_value(name) for name in names}), *carried)
         )
 
     def read(self, log_name: str, files: DataFrame) -> DataFrame:
@@ -249,18 +244,22 @@ class RawLogs:
         return read_lines(self.spark, (f"{self.root}/{path}" for path in sorted(paths)))
 
 
-def typed_columns(log_name: str) -> list[str]:
-    """Expressions that convert the text of a log's known columns."""
-    return [f"{convert(name)} AS {name}" for name, convert in KNOWN_COLUMNS[log_name].items()]
+def with_types(
+    records: DataFrame, log_name: str, read_time: Callable[[str], str] = parse_time
+) -> DataFrame:
+    """Convert a log's known columns. Later filters on those that stay text are applied first."""
+    conversions = KNOWN_COLUMNS[log_name] | {"ts": read_time}
+    typed = {name: convert(name) for name, convert in conversions.items() if convert is not str}
+    others = (column for column in records.columns if column not in typed)
+    return records.select(own_step(**typed), *others).select(records.columns)
 
 
 def typed_rows(records: DataFrame, log_name: str, formats: DataFrame | None = None) -> DataFrame:
     """Convert the known columns. Times are ISO 8601, unless ``formats`` has each day's own."""
-    time, *others = typed_columns(log_name)
+    read_time = parse_time
     if formats is not None:
-        records = records.join(broadcast_if_small(formats), DAY)
-        time = f"{parse_detected_time('ts')} AS ts"
-    return records.selectExpr(time, *others, *DAY)
+        records, read_time = records.join(broadcast_if_small(formats), DAY), parse_detected_time
+    return with_types(records, log_name, read_time).select(*KNOWN_COLUMNS[log_name], *DAY)
 
 
 def _file_name(day: date) -> str:
