@@ -20,7 +20,7 @@ from twoarm.operators.conversions import AFTER_MARK, aggregate_events, conversio
 from twoarm.operators.enrolment import EXPOSURE_SUMMARY, IN_BOTH_ARMS, MARK_TS, with_standing
 from twoarm.operators.skew import HotKeys
 from twoarm.scratch import materialize, scratch_folder
-from twoarm.sources.batch_tables import BatchTable, History, KeyedTable
+from twoarm.sources.batch_tables import BatchTable, History, LookupTable
 from twoarm.sources.filesystem import literal_path
 
 _OUTCOME_COLUMNS = ("user_id", "ts", "revenue_micros")
@@ -47,7 +47,7 @@ class UserLedger:
     """The per-user table below ``root``. Batches must be merged in the order of their numbers."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._users = KeyedTable(spark, f"{root}/users", _USER_SCHEMA, ["user_id"])
+        self._users = LookupTable(spark, f"{root}/users", _USER_SCHEMA, ["user_id"])
         self._outcomes = History(spark, f"{root}/outcomes", _OUTCOME_SCHEMA)
         self._files = BatchTable(spark, f"{root}/files", _FILE_SCHEMA)
 

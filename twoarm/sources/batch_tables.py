@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from twoarm.frames import local_frame
+from twoarm.functions.literals import is_in
 from twoarm.functions.times import WEEK, period
 from twoarm.sources.day_store import by_day, read_partitions
 from twoarm.sources.filesystem import FileSystem, literal_path
 
 WHOLE = "whole"
 PARTIAL = "partial"
+SHARDS = 2**16
+ROWS_PER_ROW_GROUP = 50_000
 
 
 class Batch(NamedTuple):
@@ -84,6 +87,9 @@ class BatchFolders:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(literal_path(b.path) for b in batches))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
 
 class BatchTable(BatchFolders):
     """A table that each batch either adds rows to or replaces."""
@@ -107,9 +113,6 @@ class BatchTable(BatchFolders):
         """All rows, now or as they were ``before`` a batch number."""
         return self._scan(self.batches(before), self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
-
 
 class DailyBatchTable(BatchTable):
     """A ``BatchTable`` whose batches are partitioned by audience and file day."""
@@ -172,10 +175,10 @@ class KeyedTable(BatchFolders):
             return
         rows = changes.selectExpr("*", f"{deleted} AS deleted", f"{number}L AS batch")
         if len(current) < self._rewrite_every:
-            self.save(number, PARTIAL, rows.write)
+            self.save(number, PARTIAL, self._writer(rows))
         else:
             stored = self._scan(current, self._stored_schema)
-            self.save(number, WHOLE, self._latest(stored.unionByName(rows)).write)
+            self.save(number, WHOLE, self._writer(self._latest(stored.unionByName(rows))))
 
     def follow(self, aggregate: DataFrame) -> DataStreamWriter:
         """A stream writer that merges the changed rows of a streaming aggregate into the table."""
@@ -199,9 +202,10 @@ class KeyedTable(BatchFolders):
         ``among`` narrows the keys, none of them null, before the latest rows are picked.
         """
         current = self.batches(before)
-        rows = self._scan(current, self._stored_schema)
-        if among is not None:
-            rows = rows.join(among, self.keys, "left_semi")
+        if among is None:
+            rows = self._scan(current, self._stored_schema)
+        else:
+            rows = self._scan_for(among, current).join(among, self.keys, "left_semi")
         return self._latest(rows) if len(current) > 1 else rows
 
     def changes(self, number: int) -> DataFrame:
@@ -209,11 +213,46 @@ class KeyedTable(BatchFolders):
         written = [batch for batch in self.batches() if batch.number == number]
         return self._scan(written, self._stored_schema).where(f"batch = {number}")
 
+    def _scan_for(self, keys: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+        """Stored rows that include all those of some keys."""
+        return self._scan(batches, self._stored_schema)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         is_latest = f"batch = max(batch) OVER (PARTITION BY {', '.join(self.keys)}) AS is_latest"
         return rows.selectExpr("*", is_latest).where("is_latest").drop("is_latest")
 
 
+class LookupTable(KeyedTable):
+    """A ``KeyedTable`` in which the ``records`` of a few keys are found without reading the rest.
+
+    Each row is stored with its ``shard``, a hash of its key, and a shard's rows lie together. The
+    wanted shards are pushed into the scan, where Parquet skips every row group whose dictionary has
+    none of them. So a key costs about one row group per batch, however large the table is.
+    """
+
+    rows_per_row_group = ROWS_PER_ROW_GROUP
+
+    @property
+    def _shard(self) -> str:
+        return f"pmod(xxhash64({', '.join(self.keys)}), {SHARDS}L) AS shard"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        filed = rows.selectExpr("*", self._shard).repartition("shard").sortWithinPartitions("shard")
+        return filed.write.option("parquet.block.row.count.limit", self.rows_per_row_group)
+
+    def _scan_for(self, keys: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+        rows = self._scan(batches, f"{self._stored_schema}, shard bigint")
+        # A hash depends on the type, so the keys take that of the stored ones.
+        wanted = keys.to(rows.select(self.keys).schema).selectExpr(self._shard).distinct()
+        shards = [shard for (shard,) in wanted.collect()] if batches else []
+        # More shards would leave hardly a row group to skip.
+        if len(shards) <= SHARDS // 4:
+            # Rows that a plain ``KeyedTable`` wrote have no shard, and are always read. They get a
+            # scan of their own, because Parquet skips nothing by dictionary if nulls may match.
+            rows = rows.where(is_in("shard", shards)).union(rows.where("shard IS NULL"))
+        return rows.drop("shard")
+
+
 def publish(rows: DataFrame, root: str) -> DataFrame:
     """Make ``rows`` the whole table below ``root`` in one step, and return them as stored."""
     table = BatchTable(rows.sparkSession, root, rows.schema.toNullable().toDDL())
